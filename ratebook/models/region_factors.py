@@ -16,7 +16,7 @@ from ratebook.operators.offers import is_consumption
 from ratebook.operators.prices import in_currency
 from ratebook.operators.regions import region_grids, regional_offers
 from ratebook.schemas import BASE_CURRENCY, DOUBLE, LONG, TEXT, schema_of
-from ratebook.sources.inputs import local_table
+from ratebook.sources.local import local_table
 from ratebook.sources.scratch import Scratch
 
 # Up to here the matrix (32 MB) is solved directly; beyond, it stays on the cluster.

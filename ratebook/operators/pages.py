@@ -112,14 +112,21 @@ def pull_progress(facts: DataFrame) -> DataFrame:
 
 def member_kinds(pages: DataFrame) -> DataFrame:
     """Per snapshot, how many items send each JSON member with each kind of value."""
-    members = (
+    # Items come in few shapes. Counting those first leaves little to take apart member by member.
+    shapes = (
         _decoded(pages.dropDuplicates(["page_id"]), "map<string, variant>")
         .selectExpr("snapshot_id", "explode_outer(items) AS item")
-        .selectExpr("snapshot_id", "explode(item) AS (member_name, value)")
+        .groupBy(
+            "snapshot_id",
+            F.expr("reverse(map_keys(item))").alias("names"),
+            F.expr("reverse(transform(map_values(item), v -> schema_of_variant(v)))").alias("types"),
+        )
+        .count()
+    )
+    # Of a member that an item repeats, the last value counts.
+    by_type = shapes.withColumn("member_name", F.explode(F.array_distinct("names"))).withColumn(
+        "sql_type", F.expr("types[int(array_position(names, member_name)) - 1]")
     )
-    by_type = members.groupBy(
-        "snapshot_id", "member_name", F.schema_of_variant("value").alias("sql_type")
-    ).count()
     json_kind = F.expr(
         "CASE substring_index(sql_type, '<', 1) WHEN 'STRING' THEN 'string' "
         "WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' WHEN 'ARRAY' THEN 'array' "

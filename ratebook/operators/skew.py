@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from ratebook.schemas import INT, LONG, schema_of
-from ratebook.sources.inputs import local_table
+from ratebook.sources.local import local_table
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HEAVY_ROWS_SETTING = "spark.ratebook.skew.minHeavyRows"

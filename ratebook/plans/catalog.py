@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.schemas import TABLE_SCHEMAS
 from ratebook.sources.folders import Folder
-from ratebook.sources.inputs import table_path
+from ratebook.sources.plain import table_path
 
 TABLES = ("retail_prices", "snapshot_runs", "snapshot_map")
 VIEWS = ("current_prices", "price_history", "snapshot_run_summary", "service_pricing_summary")
@@ -16,7 +16,8 @@ def deploy(spark: SparkSession, data_dir: str, database: str, location: str) ->
     """Register the tables of `data_dir`, the views and the function in the session's catalog.
 
     The database, at `location`, and the tables are created only if they are missing. The tables
-    are external, so no data is copied or touched and deploying again is always safe.
+    are external, so no data is copied or touched and deploying again is always safe. Spark takes
+    no database in a table function's name, so `USE` the database before calling the function.
     """
     name = _quoted_name(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted_text(location)}")

@@ -28,7 +28,7 @@ from ratebook.operators.pages import (
 )
 from ratebook.schemas import DEFAULT_CURRENCIES, FAILED, LONG, PULL_KEY, SUCCEEDED, TEXT, schema_of
 from ratebook.session import run_together
-from ratebook.sources.inputs import local_table
+from ratebook.sources.local import local_table
 from ratebook.sources.scratch import Scratch
 from ratebook.sources.store import PriceStore
 

@@ -7,8 +7,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.sources.inputs import read_prices, read_table, stream_table
+from ratebook.sources.inputs import read_prices, read_table
 from ratebook.sources.landing import count_landed_files, land_pages, stream_landed_pages
+from ratebook.sources.plain import stream_table
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.alerts import PriceAlerts
 from ratebook.streaming.current_prices import CurrentPrices

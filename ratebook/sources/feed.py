@@ -63,11 +63,12 @@ class PriceService:
         with self.connect() as session:
             while url and url not in visited:
                 visited.add(url)
-                body = self._fetch(session, url)
+                body = self.fetch(session, url)
                 yield url, body
                 url = _next_link(body)
 
-    def _fetch(self, session: requests.Session, url: str) -> str | None:
+    def fetch(self, session: requests.Session, url: str) -> str | None:
+        """The body of one page, or None once the retries are used up."""
         try:
             response = session.get(url, timeout=self.timeout_seconds)
             response.raise_for_status()

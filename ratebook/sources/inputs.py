@@ -1,46 +1,24 @@
-"""The input tables: one Parquet file or folder named `<table>.parquet` per table."""
+"""The tables of a data folder, which may hold plain Parquet tables, a price store or both."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from ratebook.schemas import TABLE_SCHEMAS
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table `name` lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+from ratebook.sources.plain import read_plain_table
+from ratebook.sources.store import PriceStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The table as a store in the folder last wrote it, or else the plain table of that name."""
+    stored = PriceStore(spark, str(data_dir)).table_named(name)
+    if stored is not None and stored.is_written():
+        return stored.read()
+    return read_plain_table(spark, data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order of their names."""
+    """Several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table, which most questions are about."""
     return read_table(spark, data_dir, "retail_prices")
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**40
-) -> DataFrame:
-    """An input table as a stream of its files, those that are added later included."""
-    # A stream must start from a folder or a pattern, and a pattern also fits a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows as a DataFrame that Spark can size and read without Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -13,15 +13,22 @@ from ratebook.schemas import (
     SNAPSHOT_MAP,
     TABLE_SCHEMAS,
 )
-from ratebook.sources.inputs import read_table
+from ratebook.sources.plain import read_plain_table
 from ratebook.sources.scratch import new_folder
 from ratebook.sources.tables import KeyedTable, Table, without_repeats
 
+_ATTRIBUTES = {
+    "retail_prices": "prices",
+    "snapshot_map": "snapshot_map",
+    "snapshot_runs": "runs",
+    "run_diagnostics": "diagnostics",
+}
+
 
 class PriceStore:
     """The store at `path`, by default a new folder in the cluster's shared folder.
 
-    A table that has never been written starts as the input table of its name in `seed_dir`, or
+    A table that has never been written starts as the plain table of its name in `seed_dir`, or
     empty. The seed is only read.
     """
 
@@ -80,6 +87,11 @@ class PriceStore:
         path = f"{self.path}/rejected_pages"
         return KeyedTable(self.spark, path, REJECTED_PAGES, without_repeats)
 
+    def table_named(self, name: str) -> Table | None:
+        """The store's counterpart of an input table, if it has one."""
+        attribute = _ATTRIBUTES.get(name)
+        return getattr(self, attribute) if attribute else None
+
     def _single_file_table(self, name: str) -> Table:
         """A table that gains a few rows per load, however large the catalog is."""
         return Table(
@@ -91,4 +103,4 @@ class PriceStore:
         )
 
     def _seed(self, name: str) -> DataFrame | None:
-        return read_table(self.spark, self._seed_dir, name) if self._seed_dir else None
+        return read_plain_table(self.spark, self._seed_dir, name) if self._seed_dir else None

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ratebook.schemas import TEXT, schema_of
 from ratebook.sources.folders import Folder
-from ratebook.sources.inputs import local_table
+from ratebook.sources.local import local_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
