@@ -19,6 +19,7 @@ from ratebook.schemas import DEFAULT_CURRENCIES
 from ratebook.session import build_session
 from ratebook.sources.feed import PriceService
 from ratebook.sources.landing import read_landed_pages, stream_landed_pages
+from ratebook.sources.scratch import discard_scratch
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.ingest import IncrementalIngest
 
@@ -58,6 +59,7 @@ def _query(options: argparse.Namespace) -> int:
         result.write.save(options.save, format=options.format)
     else:
         result.show(options.rows, truncate=40)
+    discard_scratch(result.sparkSession)
     return 0
 
 
@@ -66,7 +68,9 @@ def _download(options: argparse.Namespace) -> int:
     service = PriceService(options.url, slices=options.slice)
     pulls = download_snapshot(_store(options), service, options.landing, options.currencies)
     pulls.show(len(options.currencies))
-    return 0 if pulls.where("NOT landed").isEmpty() else 1
+    all_landed = pulls.where("NOT landed").isEmpty()
+    discard_scratch(pulls.sparkSession)
+    return 0 if all_landed else 1
 
 
 def _load(options: argparse.Namespace) -> int:
@@ -136,5 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
     load.add_argument("--now", type=datetime.fromisoformat, help="load as if at this UTC time")
-    follow.add_argument("--every", help="keep running with a batch every so often, like '5 minutes'")
+    follow.add_argument(
+        "--every", help="keep running with a batch every so often, like '5 minutes'"
+    )
     return parser

@@ -47,7 +47,9 @@ def suggest_families(
     families = IndexToString(
         inputCol="prediction", outputCol="predicted_family", labels=model.stages[0].labels
     )
-    predicted = families.transform(model.transform(wanted.withColumnRenamed("actual_family", "known")))
+    predicted = families.transform(
+        model.transform(wanted.withColumnRenamed("actual_family", "known"))
+    )
     return predicted.selectExpr("meter_id", "known AS actual_family", "predicted_family")
 
 

@@ -32,11 +32,7 @@ _MIN_PEERS_FOR_REGION_EFFECT = 3
 
 def fit_price_model(meters: DataFrame) -> DataFrame:
     """The model learned from paid meters: a `log_effect` per `group`."""
-    known = materialize(
-        meters.select(*_folded_names(), F.expr("ln(retail_price) AS log_price")).selectExpr(
-            "log_price", f"{_groups_sql()} AS groups"
-        )
-    )
+    known = materialize(_with_groups(meters, "ln(retail_price) AS log_price"))
     medians = materialize(
         known.selectExpr("log_price", "inline(groups)")
         .where(f"level != {_REGION}")
@@ -44,6 +40,7 @@ def fit_price_model(meters: DataFrame) -> DataFrame:
         .agg(_median("log_price"), F.count("*").alias("peers"))
     )
     placed = known.selectExpr(
+        "meter_id",
         "log_price",
         f"groups[{_FINEST}].group AS group",
         f"element_at(groups, {_REGION}).group AS region",
@@ -59,34 +56,29 @@ def fit_price_model(meters: DataFrame) -> DataFrame:
 
 def predict_prices(model: DataFrame, meters: DataFrame, *keep: str) -> DataFrame:
     """`meter_id`, the `keep` columns and a `predicted_price`, which is 1 if nothing is known."""
-    memberships = materialize(
-        meters.select("meter_id", *keep, *_folded_names()).selectExpr(
-            "meter_id", *keep, f"inline({_groups_sql()})"
-        )
-    )
-    typical = f"max_by(log_effect, level) FILTER (WHERE level != {_REGION} AND log_effect IS NOT NULL)"
+    memberships = materialize(_with_groups(meters, *keep)).selectExpr("*", "inline(groups)")
+    is_known_group = f"level != {_REGION} AND log_effect IS NOT NULL"
+    typical = f"max_by(log_effect, level) FILTER (WHERE {is_known_group})"
     regional = f"max(log_effect) FILTER (WHERE level = {_REGION})"
     return (
         HeavyKeys(memberships, ["group"])
-        .join(memberships, model, "left")
+        .join(memberships.drop("groups"), model, "left")
         .groupBy("meter_id", *keep)
         .agg(F.expr(f"exp(coalesce({typical}, 0) + coalesce({regional}, 0)) AS predicted_price"))
     )
 
 
-def held_out_prices(prices: DataFrame, held_out: Column, currency: str = BASE_CURRENCY) -> DataFrame:
+def held_out_prices(
+    prices: DataFrame, held_out: Column, currency: str = BASE_CURRENCY
+) -> DataFrame:
     """Actual and predicted price of the `held_out` meters, from a model of all the others."""
     meters = paid_current_rows(in_currency(prices, currency)).where(is_consumption())
     unseen = meters.where(held_out).withColumnRenamed("retail_price", "actual_price")
     return predict_prices(fit_price_model(meters.where(~held_out)), unseen, "actual_price")
 
 
-def _folded_names() -> list[Column]:
-    return [folded(name).alias(name) for name in _NAMES]
-
-
-def _groups_sql() -> str:
-    """The `(level, group)` of a meter at every level, with the region last."""
+def _with_groups(meters: DataFrame, *keep: str) -> DataFrame:
+    """Each meter with its `groups`: a `(level, group)` for every level, and the region last."""
 
     def group(level: int, names: list[str]) -> str:
         # The hash skips nulls, so whether a name is null is hashed along with it.
@@ -94,7 +86,9 @@ def _groups_sql() -> str:
         return f"struct({level} AS level, xxhash64({', '.join(values)}) AS group)"
 
     levels = [*enumerate(_LEVELS), (_REGION, ["arm_region_name"])]
-    return f"array({', '.join(group(level, names) for level, names in levels)})"
+    groups = ", ".join(group(level, names) for level, names in levels)
+    named = meters.withColumns({name: folded(name) for name in _NAMES})
+    return named.selectExpr("meter_id", *keep, f"array({groups}) AS groups")
 
 
 def _median(value: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.names import folded
 from ratebook.operators.ledger import load_times
-from ratebook.operators.skew import OrderedGroups, last_known, spread_by
+from ratebook.operators.skew import OrderedGroups, last_known
 from ratebook.operators.snapshots import loads_after
 from ratebook.schemas import SERIES_KEY
 from ratebook.sources.scratch import materialize
@@ -35,6 +35,8 @@ _NAME_RULES = {
     "same_product": (["product_name"], r"\s"),
 }
 
+_BLOCK = ["names", "rule", "handover"]
+
 # Prices are placed on a scale of whole numbers, with free and unpriced meters far below the rest.
 _STEPS_PER_LOG = 1_000_000
 _UNPAID = -100 * _STEPS_PER_LOG
@@ -45,7 +47,7 @@ def meter_successors(prices: DataFrame, runs: DataFrame) -> DataFrame:
     lives = materialize(_lives(prices, runs))
     retired = lives.where("loads_missed > 0")
     best = (
-        _nearest_candidates(retired, lives)
+        _nearest_candidates(retired, lives.where("is_new"))
         .where(f"gap <= {round(math.log(MAX_PRICE_FACTOR) * _STEPS_PER_LOG) + 1}")
         .groupBy(SERIES_KEY)
         .agg(F.expr("min(struct(rule, gap, candidate)) AS best"))
@@ -62,52 +64,52 @@ def meter_successors(prices: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _lives(prices: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each series with its first and last version, and how many loads ago it began and ended."""
-    names = (folded(name).alias(name) for name in [*_SHARED_NAMES, *_COMPARED_NAMES])
-    version = F.struct("effective_start_date", "retail_price", *names)
+    """The series that came or went: their first and last version, and how many loads ago.
+
+    A series that was there before the first load and is still sold takes no part in a handover.
+    """
+    start = "effective_start_date"
+    version = F.struct(start, "retail_price", *_SHARED_NAMES, *_COMPARED_NAMES)
     return (
-        prices.withColumn("version", version)
-        .groupBy(SERIES_KEY)
+        prices.groupBy(SERIES_KEY)
         .agg(
-            F.min("version").alias("first"),
-            F.max("version").alias("last"),
+            F.min_by(version, start).alias("first"),
+            F.max_by(version, start).alias("last"),
             F.max("last_seen_utc").alias("last_seen_utc"),
         )
         .join(load_times(runs), "currency_code")
-        .withColumn("loads_since_start", loads_after("first.effective_start_date"))
+        .withColumn("loads_since_start", loads_after(f"first.{start}"))
         .withColumn("loads_missed", loads_after("last_seen_utc"))
+        .withColumn("is_new", F.expr("loads_since_start < size(loads)"))
+        .where("is_new OR loads_missed > 0")
         .drop("loads")
     )
 
 
-def _nearest_candidates(retired: DataFrame, lives: DataFrame) -> DataFrame:
-    """Per retired series and rule, the nearest `candidate` from below and from above."""
+def _nearest_candidates(retired: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Per retired series and rule, the nearest `candidate` from below and from above.
+
+    Both sides must agree on the `handover`: the last load that saw the retired series.
+    """
     seekers = _in_blocks(retired.selectExpr(*SERIES_KEY, "last.*", "loads_missed AS handover"))
-    newcomers = lives.selectExpr(
-        *SERIES_KEY,
-        "first.*",
-        "loads_missed",
-        "explode(sequence(loads_since_start - 1, loads_since_start + 1)) AS handover",
-    ).where("handover > loads_missed")
+    handovers = F.expr("explode(sequence(loads_since_start - 1, loads_since_start + 1))")
+    candidate = F.struct("meter_id", "effective_start_date", "retail_price", "place")
     candidates = (
-        _in_blocks(newcomers)
-        .groupBy("block", "place")
-        .agg(F.expr("min(struct(meter_id, effective_start_date, retail_price, place)) AS candidate"))
-    )
-    entries = materialize(
-        seekers.select("block", "place", "rule", *SERIES_KEY).unionByName(candidates, True)
+        _in_blocks(newcomers.select("*", "first.*"))
+        .withColumn("handover", handovers)
+        .where("handover > loads_missed")
+        .groupBy(*_BLOCK, "place")
+        .agg(F.min(candidate).alias("candidate"))
     )
-    both_ways = entries.selectExpr("*", "explode(array(1, -1)) AS direction").withColumn(
-        "position", F.expr("direction * place")
+    entries = seekers.select(*_BLOCK, "place", *SERIES_KEY)
+    both_ways = (
+        materialize(entries.unionByName(candidates, allowMissingColumns=True))
+        .withColumn("direction", F.expr("explode(array(1, -1))"))
+        .withColumn("position", F.expr("direction * place"))
     )
     # Candidates have no `meter_id` here, so they sort before retired meters of the same price.
-    blocks = OrderedGroups(
-        both_ways,
-        ["block", "direction"],
-        ["position", "meter_id"],
-        F.col("position"),
-        spread_by("meter_id"),
-    )
+    order = ["position", "meter_id"]
+    blocks = OrderedGroups(both_ways, [*_BLOCK, "direction"], order, F.col("position"), "meter_id")
     return (
         blocks.with_columns(both_ways, candidate=last_known("candidate"))
         .where("meter_id IS NOT NULL")
@@ -116,17 +118,21 @@ def _nearest_candidates(retired: DataFrame, lives: DataFrame) -> DataFrame:
 
 
 def _in_blocks(versions: DataFrame) -> DataFrame:
-    """One row per version and name `rule`, with its `block` and its `place` on the price scale."""
+    """One row per version and `rule`, with hashed `names` and a `place` on the price scale."""
 
-    def block(rule: int, names: list[str], ignored: str) -> str:
-        stems = [f"regexp_replace({name}, r'{ignored}', '')" for name in names]
-        key = [str(rule), "currency_code", "handover", *_SHARED_NAMES, *stems]
+    def names_hash(names: list[str], ignored: str) -> str:
+        stems = (f"regexp_replace({name}, r'{ignored}', '')" for name in names)
+        parts = (f"coalesce({part}, '')" for part in [*_SHARED_NAMES, *stems])
         is_nameless = " AND ".join(f"{name} IS NULL" for name in names)
-        return f"if({is_nameless}, NULL, unhex(md5(to_json(struct({', '.join(key)})))))"
-
-    blocks = (block(rule, *terms) for rule, terms in enumerate(_NAME_RULES.values()))
-    return versions.selectExpr(
-        "*",
-        f"coalesce(bigint(ln(retail_price) * {_STEPS_PER_LOG}), {_UNPAID}) AS place",
-        f"posexplode(array({', '.join(blocks)})) AS (rule, block)",
-    ).where("block IS NOT NULL")
+        return f"if({is_nameless}, NULL, xxhash64(currency_code, {', '.join(parts)}))"
+
+    hashes = ", ".join(names_hash(*terms) for terms in _NAME_RULES.values())
+    return (
+        versions.withColumns({name: folded(name) for name in [*_SHARED_NAMES, *_COMPARED_NAMES]})
+        .selectExpr(
+            "*",
+            f"coalesce(bigint(ln(retail_price) * {_STEPS_PER_LOG}), {_UNPAID}) AS place",
+            f"posexplode(array({hashes})) AS (rule, names)",
+        )
+        .where("names IS NOT NULL")
+    )

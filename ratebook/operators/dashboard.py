@@ -157,7 +157,9 @@ def panels(prices: DataFrame, services: int = TOP_SERVICES) -> DataFrame:
     panel = ["currency_code", "panel"]
     largest_first = Window.partitionBy(panel).orderBy(F.desc("meter_count"), "folded_name")
     return (
-        _price_stats(entries.where("name IS NOT NULL OR panel = 'category'"), ["name", "leaf"], panel)
+        _price_stats(
+            entries.where("name IS NOT NULL OR panel = 'category'"), ["name", "leaf"], panel
+        )
         .fillna(NO_FAMILY, ["name"])
         .groupBy(*panel, folded("name").alias("folded_name"))
         .agg(

@@ -4,6 +4,8 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 than its share of one pass.
 """
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,15 +16,19 @@ from pyspark.sql import functions as F
 from ratebook.operators.skew import HeavyKeys
 from ratebook.sources.scratch import Scratch, materialize
 
-_MAX_NODES_PER_TASK = 1_000_000
+_MAX_EDGES_IN_MEMORY = 1_000_000
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
     """The `distance` of every `node` that can be reached along `(source, target, length)` edges.
 
-    An edge with a null source is a way in from outside. Cycles, forks and merges are fine. Each
-    pass doubles the reach along plain chains and crosses at least one merge.
+    An edge with a null source is a way in from outside. Cycles, forks and merges are fine.
+
+    First each task follows the edges that it happens to hold, so it pays to partition related
+    edges together. After that, each pass doubles the reach along chains that span tasks.
     """
+    edges = edges.selectExpr("bigint(source)", "bigint(target)", "bigint(length)")
+    edges = edges.mapInArrow(_follow_locally, "source long, target long, length long")
     with Scratch(edges.sparkSession) as scratch:
         reached_before = None
         while True:
@@ -37,9 +43,27 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
             edges = _jump_back(edges, open_edges)
 
 
+def _follow_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges, and an edge from outside to every node that they reach among themselves."""
+    for edges in _bounded_tables(batches):
+        onward = defaultdict(list)
+        for source, target, length in _rows(edges):
+            onward[source].append((length, target))
+        distances, frontier = {}, sorted(onward[None])
+        while frontier:
+            distance, node = heapq.heappop(frontier)
+            if node not in distances:
+                distances[node] = distance
+                for length, target in onward[node]:
+                    heapq.heappush(frontier, (distance + length, target))
+        yield from edges.to_batches()
+        reached = [[None] * len(distances), list(distances), list(distances.values())]
+        yield pa.record_batch(reached, edges.schema.set(0, edges.field(0).with_nullable(True)))
+
+
 def _shortest_edges(edges: DataFrame) -> DataFrame:
     useful = edges.where("length IS NOT NULL AND source IS DISTINCT FROM target")
-    return useful.groupBy("source", "target").agg(F.expr("min(bigint(length)) AS length"))
+    return useful.groupBy("source", "target").agg(F.expr("min(length) AS length"))
 
 
 def _jump_back(edges: DataFrame, open_edges: int) -> DataFrame:
@@ -106,25 +130,33 @@ def _local_clusters(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
+    for edges in _bounded_tables(batches):
+        parents = {}
+        for a_rank, a, b_rank, b in _rows(edges):
+            low, high = sorted([_root(parents, (a_rank, a)), _root(parents, (b_rank, b))])
+            parents[high] = low
+        clusters = [_root(parents, node)[1] for node in parents]
+        yield pa.record_batch({"node": [name for _, name in parents], "cluster": clusters})
 
-    def root(node: tuple[int, str]) -> tuple[int, str]:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
 
-    def flush() -> pa.RecordBatch:
-        nodes = [name for _, name in parents]
-        clusters = [root(node)[1] for node in parents]
-        parents.clear()
-        return pa.record_batch({"node": nodes, "cluster": clusters})
+def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parents[node]
+    return node
 
+
+def _bounded_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's edges in pieces that fit its memory, however large the partition is."""
+    held = []
     for batch in batches:
-        for a_rank, a, b_rank, b in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted([root((a_rank, a)), root((b_rank, b))])
-            parents[high] = low
-        if len(parents) >= _MAX_NODES_PER_TASK:
-            yield flush()
-    if parents:
-        yield flush()
+        held.append(batch)
+        if sum(map(len, held)) >= _MAX_EDGES_IN_MEMORY:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _rows(table: pa.Table) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in table.columns))

@@ -58,7 +58,7 @@ def valid_items(raw_items: DataFrame) -> DataFrame:
 
 def normalized_items(raw_items: DataFrame) -> DataFrame:
     """Every valid item once, with its place in the feed and the price table's typed columns."""
-    return valid_items(raw_items).select(*ITEM_PLACE, *PRICE_ITEM.names).distinct()
+    return valid_items(raw_items.select(*ITEM_PLACE, *PRICE_ITEM.names).distinct())
 
 
 def rejected_items(raw_items: DataFrame) -> DataFrame:

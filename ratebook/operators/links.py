@@ -26,10 +26,11 @@ def follow_links(facts: DataFrame) -> DataFrame:
             targets, [*PULL_KEY, "next_page_link"], "left"
         )
     )
-    links = pages.where("target IS NOT NULL").selectExpr(
-        "if(is_start, NULL, node) AS source", "target", "1 AS length"
+    distances = shortest_distances(
+        pages.where("target IS NOT NULL")
+        .selectExpr(*PULL_KEY, "if(is_start, NULL, node) AS source", "target", "1 AS length")
+        .hint("rebalance", *PULL_KEY)
     )
-    distances = shortest_distances(links)
     return (
         pages.join(distances, "node", "left")
         .withColumn("distance", F.expr("if(is_start, 0, distance)"))

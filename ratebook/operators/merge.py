@@ -14,9 +14,6 @@ from ratebook.schemas import PRICE_ITEM, PRICE_KEY, PULL_KEY
 CHUNK_SIZE = 90
 MAX_CHUNK_SIZE = 95
 
-# The order in which the price table is stored.
-PRICE_ORDER = ["currency_code", "meter_id", "effective_start_date"]
-
 _PRICE_FIELDS = [name for name in PRICE_ITEM.names if name not in PRICE_KEY]
 
 
@@ -33,29 +30,22 @@ def chunk(chunk_size: int = CHUNK_SIZE) -> Column:
 
 def precedence(chunk_size: int = CHUNK_SIZE) -> Column:
     """A value that is greatest for the item that wins among those of one key."""
-    return F.expr(
-        f"struct(snapshot_id, page_id, item_pos DIV {chunk_size} AS chunk, -item_pos AS earliness)"
-    )
+    return F.expr(f"struct({', '.join(_precedence_sql(chunk_size))})")
+
+
+def winner_first(chunk_size: int = CHUNK_SIZE) -> list[Column]:
+    """Falling `precedence` as separate sort keys, which Spark compares faster than a struct."""
+    return [F.desc(F.expr(part)) for part in _precedence_sql(chunk_size)]
 
 
 def winners(items: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The one item per price key that loading all `items` in order would leave."""
-    return first_per_group(items, PRICE_KEY, [precedence(chunk_size).desc()])
+    return first_per_group(items, PRICE_KEY, winner_first(chunk_size))
 
 
 def snapshot_winners(items: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The winner of each price key within each snapshot."""
-    return first_per_group(items, [*PRICE_KEY, "snapshot_id"], [precedence(chunk_size).desc()])
-
-
-def last_write_per_key(prices: DataFrame) -> DataFrame:
-    """The upsert: per price key, the whole row with the greatest `write`.
-
-    Shuffling by ranges of the key brings the versions of a row together and yields the order in
-    which the table is stored, so a merge moves the data once. A meter with very many versions is
-    split by date like any other range.
-    """
-    return first_per_group(prices.repartitionByRange(*PRICE_ORDER), PRICE_ORDER, [F.desc("write")])
+    return first_per_group(items, [*PRICE_KEY, "snapshot_id"], winner_first(chunk_size))
 
 
 def chunk_survivors(items: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -109,7 +99,9 @@ def ingest_counts(checked: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame
             *_item_totals(),
             F.sum("deliveries").alias("deliveries"),
             F.count_distinct("page_id").alias("pages"),
-            F.expr("count(DISTINCT meter_id, effective_start_date) FILTER (WHERE is_valid) AS keys"),
+            F.expr(
+                "count(DISTINCT meter_id, effective_start_date) FILTER (WHERE is_valid) AS keys"
+            ),
         )
     )
     return totals.selectExpr(
@@ -163,6 +155,10 @@ def pull_effects(stored: DataFrame, by_snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _precedence_sql(chunk_size: int) -> list[str]:
+    return ["snapshot_id", "page_id", f"item_pos DIV {chunk_size}", "-item_pos"]
+
+
 def _item_totals() -> list[Column]:
     return [
         F.expr("sum(items) AS received"),

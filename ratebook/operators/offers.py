@@ -30,7 +30,9 @@ def is_base_rate() -> Column:
 
 def restated_prices(items: DataFrame) -> DataFrame:
     """The prices that a snapshot changed under a key that an earlier snapshot had priced."""
-    compared = with_overwritten(snapshot_winners(items), "snapshot_id", "retail_price", "price_type")
+    compared = with_overwritten(
+        snapshot_winners(items), "snapshot_id", "retail_price", "price_type"
+    )
     return compared.where(
         "overwritten IS NOT NULL AND overwritten.retail_price IS DISTINCT FROM retail_price"
     ).selectExpr(
@@ -46,7 +48,9 @@ def restated_prices(items: DataFrame) -> DataFrame:
 
 def collapsed_offers(items: DataFrame) -> DataFrame:
     """The keys under which a snapshot makes several different offers, and the price that stays."""
-    names = (folded(name).alias(name) for name in ["price_type", "reservation_term", "arm_region_name"])
+    names = (
+        folded(name).alias(name) for name in ["price_type", "reservation_term", "arm_region_name"]
+    )
     offer = F.struct(*names, "sku_id", "tier_minimum_units").alias("offer")
     once = items.select(*_SNAPSHOT_KEY, offer, "retail_price", "page_id", "item_pos").distinct()
     return (
@@ -74,7 +78,9 @@ def reservation_savings(items: DataFrame) -> DataFrame:
     reservations = (
         F.struct(
             F.lit(years).alias("term_years"),
-            least_price(is_reservation & is_named("reservation_term", term)).alias("reserved_price"),
+            least_price(is_reservation & is_named("reservation_term", term)).alias(
+                "reserved_price"
+            ),
         )
         for term, years in RESERVATION_YEARS.items()
     )

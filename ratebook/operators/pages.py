@@ -119,7 +119,9 @@ def member_kinds(pages: DataFrame) -> DataFrame:
         .groupBy(
             "snapshot_id",
             F.expr("reverse(map_keys(item))").alias("names"),
-            F.expr("reverse(transform(map_values(item), v -> schema_of_variant(v)))").alias("types"),
+            F.expr(
+                "reverse(transform(map_values(item), v -> schema_of_variant(v)))"
+            ).alias("types"),
         )
         .count()
     )

@@ -20,7 +20,10 @@ _MAX_ROWS_TRIMMED_BY_SPARK = 1000
 
 
 def search_prices(
-    prices: DataFrame, text: str | None, currency: str = BASE_CURRENCY, limit: int = DEFAULT_MAX_ROWS
+    prices: DataFrame,
+    text: str | None,
+    currency: str = BASE_CURRENCY,
+    limit: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """The dearest current prices with `text` in one of their names. No text finds nothing."""
     return (

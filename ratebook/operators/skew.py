@@ -28,6 +28,8 @@ _SAMPLES_PER_PARTITION = 32
 _MIN_HEAVY_SAMPLES = 8
 _MAX_SAMPLES = 200_000
 
+_MAX_BROADCAST_SLICES = 100_000
+_SPREAD_WAYS = 1024
 _EXACT_DOUBLES = 2**53
 _LIGHT = -1.0
 
@@ -82,7 +84,9 @@ class HeavyKeys:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(_SAMPLES_PER_PARTITION * partitions, _MAX_SAMPLES, total) / total
         position = F.lit(None) if position is None else position
-        narrow = rows.sample(fraction, seed=1).select(F.expr(self._key_hash), position.cast("double"))
+        narrow = rows.sample(fraction, seed=1).select(
+            F.expr(self._key_hash), position.cast("double")
+        )
         sample = [tuple(row) for row in narrow.collect()]
         counts = Counter(key for key, _ in sample)
         threshold = max(_MIN_HEAVY_SAMPLES, min_rows * fraction)
@@ -107,7 +111,7 @@ class OrderedGroups(HeavyKeys):
     but nothing is carried between them.
 
     Rows at one position cannot be cut apart. Where there can be many, `position` must be a whole
-    number and `spread` a number in [0, 1) by which such rows may be ordered.
+    number and `spread_by` a column: rows where it is null come first, the others in any order.
     """
 
     def __init__(
@@ -116,12 +120,12 @@ class OrderedGroups(HeavyKeys):
         keys: Sequence[str],
         order: Sequence[str],
         position: Column,
-        spread: Column | None = None,
+        spread_by: str | None = None,
     ):
         super().__init__(rows, keys, position)
         self._order = list(order)
         self._position = position
-        self._spread = spread
+        self._spread_by = spread_by
 
     def with_columns(self, rows: DataFrame, **functions: GroupFunction) -> DataFrame:
         """`rows` with a column for each of the named functions."""
@@ -132,13 +136,15 @@ class OrderedGroups(HeavyKeys):
         one_slice = Window.partitionBy(slice_key).orderBy(self._order)
         all_slices = Window.partitionBy(self.keys).orderBy("_slice")
         carries = {f"_carried_{name}": fn for name, fn in functions.items()}
-        sliced = self._sliced(rows)
+        sliced, max_slices = self._sliced(rows)
         carried = (
             sliced.where(self._is_heavy())
             .groupBy(slice_key)
             .agg(*(fn.summary(F.struct(*self._order)).alias(name) for name, fn in carries.items()))
             .withColumns({name: fn.across(name, all_slices) for name, fn in carries.items()})
         )
+        if max_slices * len(self._shares) <= _MAX_BROADCAST_SLICES:
+            carried = F.broadcast(carried)
         results = {
             name: fn.combine(fn.within(one_slice), F.col(f"_carried_{name}"))
             for name, fn in functions.items()
@@ -148,23 +154,27 @@ class OrderedGroups(HeavyKeys):
     def _is_heavy(self) -> Column:
         return _is_in(self._key_hash, (f"{key}L" for key in self._shares))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+    def _sliced(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`rows` with their `_slice`, and the most slices that a group can have."""
         cuts = {place for _, place in self._sample}
         slice_no = F.col("_range")
         if crowded := self._crowded_positions():
+            # A crowded position gets a range to itself, which is then divided by a hash.
             cuts |= {math.nextafter(place, math.inf) for place in crowded}
             is_crowded = _is_in("_position", (f"{place!r}D" for place in crowded))
-            slice_no += F.when(is_crowded, self._spread).otherwise(0)
+            part = (1 + F.pmod(F.xxhash64(self._spread_by), _SPREAD_WAYS - 1)) / _SPREAD_WAYS
+            slice_no += F.when(is_crowded & F.isnotnull(self._spread_by), part).otherwise(0)
         splits = [-math.inf, *sorted(cuts), math.inf]
         ranges = Bucketizer(splits=splits, inputCol="_position", outputCol="_range")
-        return (
+        sliced = (
             ranges.transform(rows.withColumn("_position", self._position.cast("double")))
             .withColumn("_slice", F.when(self._is_heavy(), slice_no).otherwise(_LIGHT))
             .drop("_position", "_range")
         )
+        return sliced, len(splits) + _SPREAD_WAYS * len(crowded)
 
     def _crowded_positions(self) -> set[float]:
-        if self._spread is None:
+        if self._spread_by is None:
             return set()
         return {
             place
@@ -173,12 +183,6 @@ class OrderedGroups(HeavyKeys):
         }
 
 
-def spread_by(column: str, ways: int = 1024) -> Column:
-    """A `spread` that puts rows where `column` is null first and scatters the others."""
-    scattered = f"(1 + pmod(xxhash64({column}), {ways - 1})) / {ways}"
-    return F.expr(f"if({column} IS NULL, 0, {scattered})")
-
-
 def running_sum(value: Column) -> GroupFunction:
     """The sum of `value` up to and including this row. The running sum of 1 numbers the rows."""
     return GroupFunction(

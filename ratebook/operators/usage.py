@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.money import weighted_sum
 from ratebook.functions.times import epoch_micros, month_start, time_literal
 from ratebook.operators.prices import paid_current_rows
-from ratebook.operators.skew import HeavyKeys, OrderedGroups, last_known, over_group, spread_by
+from ratebook.operators.skew import HeavyKeys, OrderedGroups, last_known, over_group
 from ratebook.schemas import SERIES_KEY
 
 
@@ -115,11 +115,11 @@ def _with_version_in_force(usage: DataFrame, prices: DataFrame, **series_max: Co
         return lines.unionByName(versions, allowMissingColumns=True)
 
     # A version has no usage id, so it sorts before the lines of its own first moment.
-    series = OrderedGroups(
-        timeline(usage), SERIES_KEY, ["time", "usage_id"], epoch_micros("time"), spread_by("usage_id")
-    )
+    order = ["time", "usage_id"]
+    series = OrderedGroups(timeline(usage), SERIES_KEY, order, epoch_micros("time"), "usage_id")
     maxima = {name: over_group(F.max, value) for name, value in series_max.items()}
-    carried = series.with_columns(timeline(usage.distinct()), version=last_known("version"), **maxima)
+    events = timeline(usage.distinct())
+    carried = series.with_columns(events, version=last_known("version"), **maxima)
     return carried.where("usage_id IS NOT NULL")
 
 

@@ -36,7 +36,9 @@ def download_snapshot(
         with Scratch(store.spark) as scratch:
             first_id = _first_page_id(started)
             # Written before anything reads it, so that the service is asked once per page.
-            pages = scratch.keep(fetch_pages(store.spark, service, load.snapshot_id, currencies, first_id))
+            pages = scratch.keep(
+                fetch_pages(store.spark, service, load.snapshot_id, currencies, first_id)
+            )
             pulls = materialize(pull_progress(account_for_pages(store, pages)))
             broken = [pull.currency_code for pull in pulls.where("NOT is_complete").collect()]
             land_pages(pages.where(~F.col("currency_code").isin(broken)), landing_dir)
@@ -44,8 +46,12 @@ def download_snapshot(
         load.abort()
         raise
     if broken:
-        load.close_runs([Outcome(currency, problem="the download broke off") for currency in broken])
-    report = pulls.selectExpr(*PULL_KEY, "pages", "unreadable_pages", "item_count AS items", "is_complete AS landed")
+        load.close_runs(
+            [Outcome(currency, problem="the download broke off") for currency in broken]
+        )
+    report = pulls.selectExpr(
+        *PULL_KEY, "pages", "unreadable_pages", "item_count AS items", "is_complete AS landed"
+    )
     return report.join(store.runs.read().drop("item_count"), PULL_KEY)
 
 
@@ -62,5 +68,5 @@ def account_for_pages(store: PriceStore, pages: DataFrame) -> DataFrame:
 
 
 def _first_page_id(started: datetime) -> int:
-    """Leaves two billion ids per second, so a later download has greater ids than an earlier one."""
+    """Leaves two billion ids per second, so a later download has the greater ids."""
     return int((as_utc(started) - datetime(1970, 1, 1)).total_seconds()) << 31

@@ -154,7 +154,9 @@ class SnapshotLoad:
         """The outcomes of the currencies that start, from one summary row per currency."""
         progress = pull_progress(facts_of(unpacked)).select(*PULL_KEY, "is_complete")
         totals = pull_totals(typed_items(items_of(unpacked)), self.chunk_size)
-        pulls = {pull.currency_code: pull for pull in progress.join(totals, PULL_KEY, "left").collect()}
+        pulls = {
+            pull.currency_code: pull for pull in progress.join(totals, PULL_KEY, "left").collect()
+        }
         outcomes = []
         for currency in currencies:
             pull = pulls.get(currency)
@@ -184,15 +186,19 @@ class SnapshotLoad:
 def load_report(store: PriceStore, snapshot_id: str, seen_at: datetime) -> DataFrame:
     """Per currency of the price table, what the store holds after the load at `seen_at`."""
     in_snapshot = F.col("snapshot_id") == snapshot_id
-    prices = store.prices.read().groupBy("currency_code").agg(
-        F.count("*").alias("price_rows"),
-        F.count_if(F.col("last_seen_utc") == time_literal(seen_at)).alias("refreshed_rows"),
-        F.sum("retail_price").alias("price_sum"),
-    )
-    mapped = store.snapshot_map.read().where(in_snapshot).groupBy("currency_code").count()
+    listed = store.snapshot_map.read().where(in_snapshot).distinct()
+    mapped = listed.groupBy("currency_code").agg(F.count("*").alias("mapped_keys"))
     runs = store.runs.read().where(in_snapshot)
+    runs = runs.select("currency_code", "status", "started_utc", "item_count")
     return (
-        prices.join(mapped.withColumnRenamed("count", "mapped_keys"), "currency_code", "left")
+        store.prices.read()
+        .groupBy("currency_code")
+        .agg(
+            F.count("*").alias("price_rows"),
+            F.count_if(F.col("last_seen_utc") == time_literal(seen_at)).alias("refreshed_rows"),
+            F.sum("retail_price").alias("price_sum"),
+        )
+        .join(mapped, "currency_code", "left")
         .fillna(0, ["mapped_keys"])
-        .join(runs.select("currency_code", "status", "started_utc", "item_count"), "currency_code", "left")
+        .join(runs, "currency_code", "left")
     )

@@ -45,4 +45,6 @@ def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
     )
     store.runs.update(ledger.record_pulls, totals, F.lit(True))
     effects = merge.pull_effects(before, by_snapshot)
-    return totals.select(*PULL_KEY, "received", "rejected").join(effects, PULL_KEY, "left").fillna(0)
+    return totals.select(
+        *PULL_KEY, "received", "rejected"
+    ).join(effects, PULL_KEY, "left").fillna(0)

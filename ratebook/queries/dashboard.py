@@ -80,12 +80,16 @@ def batch_price_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.batch_search(*read_tables(spark, data_dir, "retail_prices", "price_searches"))
 
 
-def hierarchical_pricing(spark: SparkSession, data_dir: str, currency: str = BASE_CURRENCY) -> DataFrame:
+def hierarchical_pricing(
+    spark: SparkSession, data_dir: str, currency: str = BASE_CURRENCY
+) -> DataFrame:
     """The price tree: each service family with its nested SKU families."""
     return dashboard.price_tree(read_prices(spark, data_dir), currency)
 
 
-def sku_family_stats(spark: SparkSession, data_dir: str, currency: str = BASE_CURRENCY) -> DataFrame:
+def sku_family_stats(
+    spark: SparkSession, data_dir: str, currency: str = BASE_CURRENCY
+) -> DataFrame:
     """The leaves of the price tree, one row each."""
     return dashboard.sku_family_stats(read_prices(spark, data_dir), currency)
 

@@ -16,7 +16,9 @@ def price_model(spark: SparkSession, data_dir: str, held_out_endings: str = "012
     return held_out_prices(read_prices(spark, data_dir), _ends_in("meter_id", held_out_endings))
 
 
-def reprice_risk(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 1)) -> DataFrame:
+def reprice_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
     """Each meter's chance of a new price version within a year, beside what really happened."""
     return repricing.reprice_risk(read_prices(spark, data_dir), cutoff)
 
@@ -28,7 +30,9 @@ def service_family_classifier(
     return suggest_families(read_prices(spark, data_dir), _ends_in("product_id", held_out_endings))
 
 
-def price_path_clusters(spark: SparkSession, data_dir: str, years: range = range(2023, 2027)) -> DataFrame:
+def price_path_clusters(
+    spark: SparkSession, data_dir: str, years: range = range(2023, 2027)
+) -> DataFrame:
     """Meters grouped by how their price developed."""
     return price_paths.price_path_clusters(read_prices(spark, data_dir), years)
 

@@ -28,7 +28,9 @@ def top_price_movers(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
     return history.top_price_movers(read_prices(spark, data_dir), limit)
 
 
-def service_price_index(spark: SparkSession, data_dir: str, quarters: Quarters = QUARTERS) -> DataFrame:
+def service_price_index(
+    spark: SparkSession, data_dir: str, quarters: Quarters = QUARTERS
+) -> DataFrame:
     """A like-for-like quarterly price index per service and currency."""
     return history.service_price_index(read_prices(spark, data_dir), quarters)
 

@@ -40,7 +40,9 @@ def snapshot_prices(
     return prices.snapshot_prices(*tables, snapshot_id, currency)
 
 
-def snapshot_prices_sql(spark: SparkSession, data_dir: str, snapshot_id: str = SNAPSHOT) -> DataFrame:
+def snapshot_prices_sql(
+    spark: SparkSession, data_dir: str, snapshot_id: str = SNAPSHOT
+) -> DataFrame:
     """The prices that one snapshot saw in all currencies, through the SQL table function."""
     for name in ("retail_prices", "snapshot_map"):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -11,8 +11,8 @@ WITH tokenized AS (
     FROM tokenized WHERE NOT list_contains(tokens, '[')
 )
 SELECT search_id,
-       row_number() OVER (PARTITION BY search_id ORDER BY retail_price DESC NULLS LAST, meter_id)::INT
-           AS hit_rank,
+       row_number() OVER (PARTITION BY search_id
+                          ORDER BY retail_price DESC NULLS LAST, meter_id)::INT AS hit_rank,
        meter_id, retail_price
 FROM patterns JOIN newest_prices USING (currency_code)
 WHERE regexp_matches(lower(product_name), pattern) OR regexp_matches(lower(sku_name), pattern)

@@ -13,7 +13,10 @@ prices AS (
           UNION SELECT meter_id, effective_start_date, currency_code FROM merged)
     GROUP BY ALL
 ), runs AS (
-    SELECT currency_code, status, started_utc, item_count
+    SELECT currency_code,
+           if(lower(rtrim(status, ' ')) = 'running' AND started_utc < TIMESTAMP '2027-01-01 03:00',
+              'FAILED', status) AS status,
+           started_utc, item_count
     FROM snapshot_runs ANTI JOIN started USING (currency_code) WHERE snapshot_id = '202701'
     UNION ALL SELECT currency_code, status, TIMESTAMP '2027-01-01 05:00:00', item_count FROM started
 )

@@ -4,6 +4,7 @@ SELECT * EXCLUDE (body, doc),
        CASE WHEN readable THEN nullif(doc ->> '$.NextPageLink', '') END AS link
 FROM (
     SELECT *, coalesce(json_type(doc) = 'OBJECT'
-                       AND coalesce(json_type(doc, '$.Items'), 'ARRAY') = 'ARRAY', false) AS readable
+                       AND coalesce(json_type(doc, '$.Items'), 'ARRAY') = 'ARRAY',
+                       false) AS readable
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_pages)
 )

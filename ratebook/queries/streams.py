@@ -26,7 +26,9 @@ def incremental_ingest(
     landing_dir = f"{store.path}/landing"
     land_pages(read_table(spark, data_dir, "feed_pages"), landing_dir)
     files_per_batch = max(math.ceil(count_landed_files(spark, landing_dir) / batches), 1)
-    return IncrementalIngest(store).catch_up(stream_landed_pages(spark, landing_dir, files_per_batch))
+    return IncrementalIngest(store).catch_up(
+        stream_landed_pages(spark, landing_dir, files_per_batch)
+    )
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +36,9 @@ def stream_run_progress(spark: SparkSession, data_dir: str, output: str | None =
     return RunProgress(spark, output).catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
-def stream_current_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_current_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The current price of every meter after the staged items have streamed in."""
     job = CurrentPrices(spark, read_prices(spark, data_dir), output)
     return job.catch_up(stream_table(spark, data_dir, "feed_items"))
@@ -48,6 +52,8 @@ def stream_price_alerts(
     return job.catch_up(stream_table(spark, data_dir, "feed_items"))
 
 
-def stream_feed_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_throughput(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Items and invalid items per minute and currency."""
     return FeedThroughput(spark, output).catch_up(stream_table(spark, data_dir, "feed_items"))

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A page body can be half a megabyte, so the default of 4,096 rows per batch is too many.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A load runs more stages than the default of 100 generated classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column costs more than most plans take to optimize.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

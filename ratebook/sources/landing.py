@@ -18,7 +18,9 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def land_pages(pages: DataFrame, landing_dir: str, pages_per_file: int = PAGES_PER_FILE) -> None:
     """Add `pages` to the landing zone. Landing a page twice only makes a harmless copy."""
     writer = pages.select(FEED_PAGES.names).write.mode("append").partitionBy(PULL_KEY)
-    writer.options(maxRecordsPerFile=pages_per_file, timestampNTZFormat=_TIME_FORMAT).json(landing_dir)
+    writer.options(
+        maxRecordsPerFile=pages_per_file, timestampNTZFormat=_TIME_FORMAT
+    ).json(landing_dir)
 
 
 def count_landed_files(spark: SparkSession, landing_dir: str) -> int:

@@ -9,6 +9,8 @@ from ratebook.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_THIS_RUN = f"ratebook-{uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -23,9 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nobody has used, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/ratebook-{application}/{purpose}-{uuid4().hex}"
+    """A path in the shared folder that nobody has used, grouped by run and purpose."""
+    return f"{shared_folder(spark)}/{_THIS_RUN}/{purpose}/{uuid4().hex}"
 
 
 class Scratch:
@@ -45,10 +46,19 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        files, location = hadoop_path(self._spark, self._path)
-        files.delete(location, True)
+        _remove(self._spark, self._path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.keep` for rows that a lazy result still needs after its function has returned."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove this run's intermediate tables. Call it once all results have been used or saved."""
+    _remove(spark, f"{shared_folder(spark)}/{_THIS_RUN}/scratch")
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files, location = hadoop_path(spark, own_folder)
+    files.delete(location, True)

@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators.merge import PRICE_ORDER, last_write_per_key
 from ratebook.schemas import (
     PULL_KEY,
     REJECTED_ITEMS,
@@ -15,7 +14,7 @@ from ratebook.schemas import (
 )
 from ratebook.sources.plain import read_plain_table
 from ratebook.sources.scratch import new_folder
-from ratebook.sources.tables import KeyedTable, Table, without_repeats
+from ratebook.sources.tables import KeyedTable, Table, last_write_wins, without_repeats
 
 _ATTRIBUTES = {
     "retail_prices": "prices",
@@ -41,15 +40,17 @@ class PriceStore:
     def prices(self) -> KeyedTable:
         """One row per price key, in a folder per currency.
 
-        Each file holds one range of meters in order, so a lookup skips nearly all row groups.
+        Each file holds one range of meters in order, so a lookup skips nearly all row groups. A
+        meter with very many versions is split by date like any other range.
         """
+        key = ["currency_code", "meter_id", "effective_start_date"]
         return KeyedTable(
             self.spark,
             f"{self.path}/retail_prices",
             RETAIL_PRICES,
-            last_write_per_key,
+            last_write_wins(key),
             partition_by=["currency_code"],
-            layout=lambda rows: rows.sortWithinPartitions(PRICE_ORDER),
+            sort_by=key,
             initial=self._seed("retail_prices"),
         )
 

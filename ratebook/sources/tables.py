@@ -9,7 +9,7 @@ which now make up the table:
     retail_prices/write=00000002-9a41b7c3/currency_code=USD/part-*.parquet
 
 A write that fails creates no version, and a DataFrame keeps the version it was read from.
-Nothing is ever deleted here. A table has one writer at a time.
+Nothing is ever deleted here. A table has one writer at a time; a second one fails on commit.
 """
 
 import json
@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,20 +75,38 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._scan(self._version()).drop("write")
+        return self._read(self._version())
 
     def folders(self) -> list[str]:
-        """The folders that hold the table now. Files outside them belong to older versions."""
+        """The folders that hold the table now."""
         return [f"{self.path}/{folder}" for folder in self._version().folders]
 
+    def obsolete_writes(self) -> list[str]:
+        """The folders of earlier or failed writes that the table no longer uses at all.
+
+        A retention job may remove them once no reader of an older version is left.
+        """
+        version = self._version()
+        in_use = {folder.partition("/")[0] for folder in version.folders}
+        under_way = f"write={version.number + 1:08d}"
+        writes = self._folder.matching("write=*")
+        return [f"{self.path}/{name}" for name in writes if name not in in_use and name < under_way]
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        number = self._version().number + 1
-        self._commit(_Version(number, [self._write(rows, number)]))
+        self._replace(rows, self._version())
 
     def update(self, change: Callable[..., DataFrame], *arguments) -> None:
         """Replace the table by `change(table, *arguments)`."""
-        self.replace(change(self.read(), *arguments))
+        version = self._version()
+        self._replace(change(self._read(version), *arguments), version)
+
+    def _read(self, version: _Version) -> DataFrame:
+        return self._scan(version).drop("write")
+
+    def _replace(self, rows: DataFrame, version: _Version) -> None:
+        number = version.number + 1
+        self._commit(_Version(number, [self._write(self._as_write(rows, number), number)]))
 
     def _version(self) -> _Version:
         name = self._folder.last_matching("_versions/*.json")
@@ -123,7 +141,7 @@ class Table:
 
     def _write(self, rows: DataFrame, number: int) -> str:
         folder = f"write={number:08d}-{uuid4().hex[:8]}"
-        self._layout(rows.select(self.schema.names)).write.save(
+        self._layout(rows.drop("write")).write.save(
             f"{self.path}/{folder}",
             format=self._format.name,
             partitionBy=self._partition_by or None,
@@ -141,23 +159,28 @@ class KeyedTable(Table):
     `fold` reduces rows to one per key; it sees the `write` column, so it can prefer newer rows.
     Folding the same rows in twice must change nothing, which makes every write safe to repeat.
     Partition columns must be part of the key.
+
+    `sort_by`, the key's columns in some order, makes every file a sorted range of keys. The same
+    shuffle that forms the ranges serves the fold, so a merge moves the data only once.
     """
 
     MAX_UNFOLDED_APPENDS = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, fold: Transform, **options
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fold: Transform,
+        *,
+        sort_by: Sequence[str] = (),
+        **options,
     ):
+        if sort_by:
+            options["layout"] = lambda rows: rows.sortWithinPartitions(*sort_by)
         super().__init__(spark, path, schema, **options)
         self._fold = fold
-
-    def read(self) -> DataFrame:
-        version = self._version()
-        rows = self._scan(version)
-        return (self._fold(rows) if version.unfolded_appends else rows).select(self.schema.names)
-
-    def replace(self, rows: DataFrame) -> None:
-        super().replace(self._fold(self._as_write(rows, 0)))
+        self._sort_by = sort_by
 
     def merge(self, rows: DataFrame, partitions: Column | None = None) -> None:
         """Fold `rows` in now, which suits a large load.
@@ -174,7 +197,7 @@ class KeyedTable(Table):
             rows = rows.where(partitions)
         if partial:
             stored = stored.where(partitions)
-        folder = self._write(self._fold(stored.union(self._as_write(rows, number))), number)
+        folder = self._write(stored.union(self._as_write(rows, number)), number)
         if partial:
             kept = self._partitions_not_in(folder, version.folders)
             self._commit(_Version(number, [*kept, folder], version.unfolded_appends))
@@ -191,9 +214,18 @@ class KeyedTable(Table):
             self.merge(rows)
             return
         number = version.number + 1
-        folder = self._write(self._fold(self._as_write(rows, number)), number)
+        folder = self._write(self._as_write(rows, number), number)
         self._commit(_Version(number, [*version.folders, folder], version.unfolded_appends + 1))
 
+    def _read(self, version: _Version) -> DataFrame:
+        rows = self._scan(version)
+        return (self._fold(rows) if version.unfolded_appends else rows).drop("write")
+
+    def _write(self, rows: DataFrame, number: int) -> str:
+        if self._sort_by:
+            rows = rows.repartitionByRange(*self._sort_by)
+        return super()._write(self._fold(rows), number)
+
     def _partitions_not_in(self, new_write: str, folders: Sequence[str]) -> list[str]:
         """The partition folders within `folders` whose partition `new_write` does not hold."""
         rewritten = {leaf.partition("/")[2] for leaf in self._partition_folders(new_write)}
@@ -207,6 +239,16 @@ class KeyedTable(Table):
         return self._folder.matching("/".join([folder, *levels]))
 
 
+def last_write_wins(key: Sequence[str]) -> Transform:
+    """The fold of an upsert: a row replaces the whole earlier row with its key, nulls included."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("write")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    return fold
+
+
 def without_repeats(rows: DataFrame) -> DataFrame:
     """The fold of a table whose rows are their own key."""
     return rows.drop("write").distinct()

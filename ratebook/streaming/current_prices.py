@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.groups import first_per_group
 from ratebook.operators.items import valid_items
-from ratebook.operators.merge import precedence
+from ratebook.operators.merge import winner_first
 from ratebook.schemas import INT, LONG, MONEY, SERIES_KEY, TEXT, TIME, schema_of
 from ratebook.sources.tables import KeyedTable
 from ratebook.streaming.job import StreamJob
@@ -38,9 +38,10 @@ class CurrentPrices(StreamJob):
         self._table.append(valid_items(batch))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("page_id", "item_pos")
+        rows = self._table.read()
+        return (rows if self._table.is_written() else _newest(rows)).drop("page_id", "item_pos")
 
 
 def _newest(candidates: DataFrame) -> DataFrame:
-    order = [F.desc("effective_start_date"), precedence().desc()]
+    order = [F.desc("effective_start_date"), *winner_first()]
     return first_per_group(candidates, SERIES_KEY, order)

@@ -36,7 +36,9 @@ class IncrementalIngest(StreamJob):
         super().__init__(store.spark, f"{store.path}/incremental_ingest")
         self._store = store
         self._pages = KeyedTable(self.spark, f"{self.path}/page_log", PAGE_LOG, without_repeats)
-        self._places = KeyedTable(self.spark, f"{self.path}/winning_places", _WINNING_PLACES, winners)
+        self._places = KeyedTable(
+            self.spark, f"{self.path}/winning_places", _WINNING_PLACES, winners
+        )
 
     def add_batch(self, batch: DataFrame) -> None:
         store = self._store
@@ -50,12 +52,16 @@ class IncrementalIngest(StreamJob):
                 lambda: store.prices.append(_unbeaten(winners(items), places_before)),
                 lambda: self._places.append(items),
                 lambda: store.snapshot_map.append(items),
-                lambda: store.rejected_items.append(rejected_items(raw_items.where("NOT is_valid"))),
+                lambda: store.rejected_items.append(
+                    rejected_items(raw_items.where("NOT is_valid"))
+                ),
                 lambda: store.rejected_pages.append(unreadable_pages(unpacked)),
                 lambda: self._pages.append(_with_ledger_counts(facts_of(unpacked), items)),
             )
             # The ledger comes last, so that no run is SUCCEEDED before its prices are readable.
-            pulls = pull_progress(self._pages.read().join(pulls_in(unpacked), PULL_KEY, "left_semi"))
+            pulls = pull_progress(
+                self._pages.read().join(pulls_in(unpacked), PULL_KEY, "left_semi")
+            )
             store.runs.update(ledger.record_pulls, pulls, F.col("is_complete"))
 
     def result(self) -> DataFrame:

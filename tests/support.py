@@ -70,7 +70,9 @@ def body(*prices, link=None) -> str:
     return json.dumps({"Items": items, "NextPageLink": link})
 
 
-def run(snapshot="202601", currency="USD", status="SUCCEEDED", started=None, finished=None, count=None):
+def run(
+    snapshot="202601", currency="USD", status="SUCCEEDED", started=None, finished=None, count=None
+):
     return {
         "snapshot_id": snapshot,
         "currency_code": currency,

@@ -36,7 +36,10 @@ def test_the_price_sheet_survives_csv(prices, tmp_path):
     names = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null", "#x", "é🌱"]
     names += ["a\nb", "a\r\nb", "\r", "\n", "\t", "a\\", ",", "\x00", "﻿"]
     rows = prices(
-        *(price(f"m{i}", amount="1e-10", service_name=name, unit_of_measure=name) for i, name in enumerate(names)),
+        *(
+            price(f"m{i}", amount="1e-10", service_name=name, unit_of_measure=name)
+            for i, name in enumerate(names)
+        ),
         *(price(name, amount="-1234567890123456789012345678.0123456789") for name in names[1:]),
     )
     exports.export_price_sheet(prices(price("earlier")), str(tmp_path))

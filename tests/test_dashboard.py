@@ -37,7 +37,9 @@ def test_the_cheapest_region_goes_by_the_exact_mean(prices):
         )
     )
     assert dashboard.cheapest_region(rows, "k ").first().region == "b"
-    assert values(dashboard.sku_drill_down(rows), "cheapest_region", "dearest_meter_id") == [("b", "c1")]
+    assert values(
+        dashboard.sku_drill_down(rows), "cheapest_region", "dearest_meter_id"
+    ) == [("b", "c1")]
     assert dashboard.cheapest_region(rows, "unknown").isEmpty()
 
 
@@ -58,7 +60,9 @@ def test_the_tree_labels_nulls_last_and_averages_means(prices):
 
 
 def test_a_trend_shows_unpaid_versions_and_a_history_does_not(prices):
-    rows = prices(price(start="2023-01-01", amount=2), price(start="2024-01-01", amount=0), price(amount=None))
+    rows = prices(
+        price(start="2023-01-01", amount=2), price(start="2024-01-01", amount=0), price(amount=None)
+    )
     trend = dashboard.price_trend(rows, meter_id="M ", service="ignored")
     assert [row.price for row in trend.collect()] == [0, 0, 2]
     assert values(dashboard.meter_price_history(rows, "m"), "price") == [(2,)]
@@ -95,15 +99,21 @@ HITS = {
 
 
 def test_wildcards(table, prices):
-    rows = prices(*(price(str(i), meter_name=name) for i, name in enumerate(NAMES)), price("nameless"))
-    searches = table("price_searches", *({"search_id": i, "search_text": t} for i, t in enumerate(HITS)))
+    rows = prices(
+        *(price(str(i), meter_name=name) for i, name in enumerate(NAMES)), price("nameless")
+    )
+    searches = table(
+        "price_searches", *({"search_id": i, "search_text": t} for i, t in enumerate(HITS))
+    )
     assert values(search.batch_search(rows, searches), "search_id", "meter_id") == [
         (i, str(meter)) for i, meters in enumerate(HITS.values()) for meter in meters
     ]
 
 
 def test_a_null_price_ranks_last_and_shows_as_zero(prices):
-    rows = prices(*(price(meter, amount=n, sku_name="x") for meter, n in [("a", None), ("b", -1), ("c", 1)]))
+    rows = prices(
+        *(price(meter, amount=n, sku_name="x") for meter, n in [("a", None), ("b", -1), ("c", 1)])
+    )
     hits = search.search_prices(rows, "X").collect()
     assert [(hit.meter_id, hit.price) for hit in hits] == [("c", 1), ("b", -1), ("a", 0)]
     assert search.search_prices(rows, "").isEmpty()

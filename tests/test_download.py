@@ -63,7 +63,11 @@ def test_a_page_that_cannot_be_had_ends_its_chain(answers, failures):
 
 def test_only_complete_pulls_land_and_a_later_attempt_adds_the_rest(spark, store, tmp_path):
     (usd,), (eur,) = SERVICE.start_urls("USD"), SERVICE.start_urls("EUR")
-    site = {usd: body(("a", 1), link="more"), "more": body(("a", 2)), eur: body(("a", 3), link="down")}
+    site = {
+        usd: body(("a", 1), link="more"),
+        "more": body(("a", 2)),
+        eur: body(("a", 3), link="down"),
+    }
 
     class CannedService(PriceService):
         def fetch(self, session, url):

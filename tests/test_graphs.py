@@ -36,7 +36,9 @@ def read_as_a_client(links: dict, urls: dict, starts: set) -> list[tuple]:
 def assert_followed(table, links, urls, starts):
     rows = [page(i, body(link=links[i]), url=urls[i], start=i in starts) for i in urls]
     followed = follow_links(page_facts(table("feed_pages", *rows)))
-    assert values(followed, "page_id", "page_no", "outcome") == read_as_a_client(links, urls, starts)
+    assert values(followed, "page_id", "page_no", "outcome") == read_as_a_client(
+        links, urls, starts
+    )
 
 
 @pytest.mark.parametrize("seed", range(4))

@@ -6,7 +6,7 @@ import pytest
 
 from ratebook.operators import anomalies, history, offers, regions, snapshots, usage
 from ratebook.operators.items import valid_items
-from tests.support import at, item, listing, mapping, money, price, run, use, values
+from tests.support import item, listing, mapping, money, price, run, use, values
 
 YEAR_2025 = history.Quarters(date(2025, 1, 1), date(2025, 10, 1))
 
@@ -52,14 +52,19 @@ def test_new_meters_do_not_move_the_index(prices):
         price("b", "2024-01-01", 7, service_name="s"),
         price("new", "2025-05-01", 1000, service_name="s"),
     )
-    assert values(history.service_price_index(rows, YEAR_2025), "service", "matched_meters", "price_index") == [
+    index = history.service_price_index(rows, YEAR_2025)
+    assert values(index, "service", "matched_meters", "price_index") == [
         ("s", matched, pytest.approx(200)) for matched in (2, 2, 3)
     ]
 
 
 def test_a_failed_load_makes_no_gap_in_presence(table):
-    runs = table("snapshot_runs", *(run(n, status="FAILED" if n == "2" else "succeeded") for n in "123456"))
-    listed = table("snapshot_map", *(listing("a", n) for n in "1335"), *(listing("b", n) for n in "24"))
+    runs = table(
+        "snapshot_runs", *(run(n, status="FAILED" if n == "2" else "succeeded") for n in "123456")
+    )
+    listed = table(
+        "snapshot_map", *(listing("a", n) for n in "1335"), *(listing("b", n) for n in "24")
+    )
     assert values(snapshots.presence_spans(listed, runs).drop("currency_code")) == [
         ("a", "1", "3", 2, False),
         ("a", "5", "5", 1, True),
@@ -82,20 +87,30 @@ def test_offers_differ_by_folded_names_and_parsed_tiers(table):
 def test_outliers_are_strictly_beyond_five_times_the_median(prices):
     amounts = ["0.1999999999", "0.2", 1, 1, "5", "5.0000000001"]
     rows = prices(*(price(f"m{i}", amount=n, sku_id="s") for i, n in enumerate(amounts)))
-    assert mapping(anomalies.price_outliers(rows), "meter_id", "direction") == {"m0": "low", "m5": "high"}
+    assert mapping(anomalies.price_outliers(rows), "meter_id", "direction") == {
+        "m0": "low",
+        "m5": "high",
+    }
 
 
 def test_regions_compare_on_shared_skus_with_exact_prices(prices):
     sold = [("x", "A", "1e20"), ("x", "", "100000000000000000000.0000000001"), ("y", "a ", 8)]
     sold += [("y", "a", 4), ("y", "", 1), ("z", "a", 1), ("w", "b", 1)]
     rows = prices(
-        *(price(f"m{i}", amount=n, sku_id=sku, arm_region_name=region) for i, (sku, region, n) in enumerate(sold))
+        *(
+            price(f"m{i}", amount=n, sku_id=sku, arm_region_name=region)
+            for i, (sku, region, n) in enumerate(sold)
+        )
     )
-    assert values(regions.region_pair_comparison(rows)) == [("USD", "", "a", 2, 1, 1, pytest.approx(2))]
+    assert values(regions.region_pair_comparison(rows)) == [
+        ("USD", "", "a", 2, 1, 1, pytest.approx(2))
+    ]
 
 
 def test_usage_gets_the_price_in_force_or_a_reason(table, prices):
-    versions = prices(price(start="2025-03-09T02:30", amount="0.0000005"), price(start="2025-07-01", amount=None))
+    versions = prices(
+        price(start="2025-03-09T02:30", amount="0.0000005"), price(start="2025-07-01", amount=None)
+    )
     lines = table(
         "meter_usage",
         *[use(1, used="2025-03-09T02:30", quantity=-1)] * 2,
@@ -119,10 +134,17 @@ def test_tiers_charge_only_the_units_within_them(table):
     tiers = [("10", "3"), ("10", "2"), ("100", "1")]
     raw = table(
         "feed_items",
-        *(item(i, amount=amount, tier_minimum_units=start) for i, (start, amount) in enumerate(tiers)),
+        *(
+            item(i, amount=amount, tier_minimum_units=start)
+            for i, (start, amount) in enumerate(tiers)
+        ),
         item(7, amount="99", start="2020-01-01"),
         item(8, amount=None, start="2030-01-01"),
     ).fillna("Consumption", ["price_type"])
     lines = table("meter_usage", *(use(n, quantity=n, account=n) for n in (-4, 5, 100, 150)))
     costs = usage.tiered_costs(lines, offers.tariffs(valid_items(raw), "202601"))
-    assert values(costs, "account_id", "tiers_used", "cost") == [(5, 0, 0), (100, 1, 180), (150, 2, 230)]
+    assert values(costs, "account_id", "tiers_used", "cost") == [
+        (5, 0, 0),
+        (100, 1, 180),
+        (150, 2, 230),
+    ]

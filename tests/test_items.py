@@ -51,7 +51,9 @@ NUMBERS = {
 
 
 def test_dates(table):
-    rows = checked_items(table("feed_items", *(item(i, start=text) for i, text in enumerate(DATES))))
+    rows = checked_items(
+        table("feed_items", *(item(i, start=text) for i, text in enumerate(DATES)))
+    )
     assert values(rows, "item_pos", "effective_start_date", "is_valid") == [
         (i, at(parsed), parsed is not None) for i, parsed in enumerate(DATES.values())
     ]
@@ -67,7 +69,12 @@ def test_numbers(table):
 def test_lengths_count_code_points_without_trailing_spaces(table):
     names = ["🌱" * 50, "x" * 50 + "   ", "x" * 50 + "\t", " " + "x" * 50]
     raw = table("feed_items", *(item(i, price_type=name) for i, name in enumerate(names)))
-    assert mapping(checked_items(raw), "item_pos", "is_valid") == {0: True, 1: True, 2: False, 3: False}
+    assert mapping(checked_items(raw), "item_pos", "is_valid") == {
+        0: True,
+        1: True,
+        2: False,
+        3: False,
+    }
 
 
 def test_every_problem_of_an_item_is_reported(table):
@@ -89,4 +96,6 @@ def test_every_problem_of_an_item_is_reported(table):
 def test_normalizing_cleans_only_the_meter_and_the_flag(table):
     sent = item(0, meter=" AB ", sku_name="K4 G2 ")
     rows = normalized_items(table("feed_items", sent, sent, item(1, meter=None)))
-    assert values(rows, "meter_id", "sku_name", "is_primary_meter_region") == [(" ab", "K4 G2 ", False)]
+    assert values(rows, "meter_id", "sku_name", "is_primary_meter_region") == [
+        (" ab", "K4 G2 ", False)
+    ]

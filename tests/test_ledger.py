@@ -10,7 +10,9 @@ NOW = at("2026-03-08T05:00")
 
 
 def test_the_snapshot_is_the_utc_month():
-    assert snapshot_id_at(datetime(2027, 1, 1, 0, 30, tzinfo=timezone(timedelta(hours=2)))) == "202612"
+    assert snapshot_id_at(
+        datetime(2027, 1, 1, 0, 30, tzinfo=timezone(timedelta(hours=2)))
+    ) == "202612"
 
 
 def test_runs_expire_by_hour_boundaries(table):
@@ -69,7 +71,8 @@ def test_durations_count_second_boundaries(table):
         run("d", status="FAILED", started="2026-01-01", finished="2026-01-01T00:01", count=5),
         run("e", started="2026-01-01", count=5),
     )
-    assert values(ledger.run_summary(runs), "snapshot_id", "duration_seconds", "items_per_second") == [
+    summary = ledger.run_summary(runs)
+    assert values(summary, "snapshot_id", "duration_seconds", "items_per_second") == [
         ("a", 1, 5.0),
         ("b", 0, None),
         ("c", -2, -2.5),
@@ -79,10 +82,15 @@ def test_durations_count_second_boundaries(table):
 
 
 def test_missed_loads_tell_why(table):
-    runs = table("snapshot_runs", run(status="succeeded "), run("202604", status=None), run("202607", "usd"))
+    runs = table(
+        "snapshot_runs", run(status="succeeded "), run("202604", status=None), run("202607", "usd")
+    )
     calls = table("run_diagnostics", {"diagnostic_id": 1, "created_utc": at("2026-04-30T23:59")})
     missed = ledger.missed_loads(runs, calls, date(2026, 1, 1), date(2026, 7, 1), ["USD"])
-    assert values(missed) == [("202604", "USD", "unknown", 1), ("202607", "USD", "never_started", 0)]
+    assert values(missed) == [
+        ("202604", "USD", "unknown", 1),
+        ("202607", "USD", "never_started", 0),
+    ]
 
 
 def test_diagnostics_take_the_next_id(table):
@@ -106,8 +114,16 @@ def test_the_greatest_status_need_not_be_the_latest(table, prices):
 def test_audits_find_orphans_and_keys_that_differ_only_in_spelling(table, prices):
     stored = prices(price("m"), price("M "))
     runs = table("snapshot_runs", run("202601"))
-    listed = table("snapshot_map", listing("m", "202601"), listing("m", "202604"), *[listing("x", "202601")] * 3)
+    listed = table(
+        "snapshot_map",
+        listing("m", "202601"),
+        listing("m", "202604"),
+        *[listing("x", "202601")] * 3,
+    )
     orphans = audits.orphan_memberships(listed, stored, runs)
-    assert values(orphans, "meter_id", "missing_price", "missing_run") == [("m", False, True), ("x", True, False)]
+    assert values(orphans, "meter_id", "missing_price", "missing_run") == [
+        ("m", False, True),
+        ("x", True, False),
+    ]
     repeats = audits.duplicate_keys(stored, runs, listed)
     assert mapping(repeats, "table_name", "occurrences") == {"retail_prices": 2, "snapshot_map": 3}

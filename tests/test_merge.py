@@ -26,14 +26,18 @@ def load_in_order(items: list[dict], chunk_size: int) -> tuple[dict, int]:
 def test_winners_and_counts_equal_a_load_in_order(table, chunk_size):
     draw = random.Random(chunk_size)
     items = [
-        item(pos, f"m{draw.randrange(25)}", str(draw.randrange(10**6)), page=page, snapshot=snapshot)
+        item(
+            pos, f"m{draw.randrange(25)}", str(draw.randrange(10**6)), page=page, snapshot=snapshot
+        )
         for snapshot, page in [("202601", 7), ("202601", 9), ("202604", 2)]
         for pos in range(draw.randrange(20, 220))
     ]
     delivered = draw.sample(items * 2, 2 * len(items))
     raw = table("feed_items", *delivered)
     stored, count = load_in_order(items, chunk_size)
-    assert mapping(merge.winners(valid_items(raw), chunk_size), "meter_id", "retail_price") == stored
+    assert mapping(
+        merge.winners(valid_items(raw), chunk_size), "meter_id", "retail_price"
+    ) == stored
     totals = merge.ingest_counts(checked_items(raw), chunk_size).groupBy().sum().first()
     assert totals["sum(item_count)"] == count
     assert totals["sum(received)"] == totals["sum(copies)"] == len(items)
@@ -55,7 +59,10 @@ def test_a_key_survives_once_per_chunk(table):
 def test_upsert_overwrites_with_nulls_and_is_repeatable(table, prices, store):
     held = {"start": "2026-01-01", "is_primary_meter_region": False}
     store.prices.replace(
-        prices(*(price(name, **held) for name in ["same", "nulled", "absent"]), price("cased", sku_name="a", **held))
+        prices(
+            *(price(name, **held) for name in ["same", "nulled", "absent"]),
+            price("cased", sku_name="a", **held),
+        )
     )
     raw = table(
         "feed_items",
@@ -96,7 +103,9 @@ def test_backfill_writes_everything_and_is_repeatable(table, prices, store):
     ]
     assert mapping(store.prices.read(), "meter_id", "last_seen_utc") == {"held": late, "new": late}
     assert store.snapshot_map.read().count() == 4
-    assert values(store.runs.read(), "status", "item_count") == [("SUCCEEDED", n) for n in (0, 2, 2)]
+    assert values(store.runs.read(), "status", "item_count") == [
+        ("SUCCEEDED", n) for n in (0, 2, 2)
+    ]
     assert store.rejected_items.read().first().problems == [("meter_id", "missing")]
 
     tables = [store.prices, store.snapshot_map, store.runs, store.rejected_items]

@@ -46,14 +46,18 @@ def test_held_out_prices_reach_no_prediction(prices, split_heavy_keys):
         ]
         rows = prices(*known, *unseen).fillna("Consumption", ["price_type"])
         predicted = held_out_prices(rows, F.col("meter_id").startswith("x"))
-        assert mapping(predicted, "meter_id", "predicted_price") == pytest.approx({"x1": 8, "x2": 4})
+        assert mapping(predicted, "meter_id", "predicted_price") == pytest.approx(
+            {"x1": 8, "x2": 4}
+        )
     assert set(values(held_out_prices(rows, F.lit(True)), "predicted_price")) == {(1.0,)}
 
 
 def test_risk_ranks_repriced_meters_higher_without_seeing_the_future(spark, data_root):
     prices = read_prices(spark, f"{data_root}/sf0.01")
     scored = reprice_risk(prices, CUTOFF).toPandas()
-    gaps = np.subtract.outer(*(scored.risk[scored.repriced == flag].values for flag in (True, False)))
+    gaps = np.subtract.outer(
+        *(scored.risk[scored.repriced == flag].values for flag in (True, False))
+    )
     assert (np.sign(gaps).mean() + 1) / 2 > 0.7
     past = prices.where("year(effective_start_date) < 2025").drop("last_seen_utc")
     blind = mapping(reprice_risk(past, CUTOFF), "meter_id", "risk")
@@ -62,7 +66,9 @@ def test_risk_ranks_repriced_meters_higher_without_seeing_the_future(spark, data
 
 @pytest.mark.parametrize("starts", [["2024-12-31"], ["2020-01-01"], ["2020-01-01", "2024-06-01"]])
 def test_risk_exists_with_nothing_or_one_outcome_to_learn_from(prices, starts):
-    rows = prices(*(price(start=start) for start in starts), price(start="2025-01-01"), price("later"))
+    rows = prices(
+        *(price(start=start) for start in starts), price(start="2025-01-01"), price("later")
+    )
     (meter,) = reprice_risk(rows, CUTOFF).collect()
     assert (meter.past_versions, meter.repriced) == (len(starts), True)
     assert 0 <= meter.risk <= 1
@@ -78,7 +84,10 @@ def test_families_of_unseen_products(spark, data_root):
 def test_families_with_odd_names_or_no_training(prices):
     wanted = [price("x", meter_name="DISK space"), price("y")]
     assert values(suggest_families(prices(*wanted)), "predicted_family") == [(None,), (None,)]
-    known = [price("a", meter_name="Disk Space", service_family="Storage "), price("b", service_family="")]
+    known = [
+        price("a", meter_name="Disk Space", service_family="Storage "),
+        price("b", service_family=""),
+    ]
     suggested = suggest_families(prices(*wanted, *known))
     assert mapping(suggested, "meter_id", "predicted_family") == {"x": "storage", "y": ""}
 
@@ -88,7 +97,9 @@ def test_clusters_are_tight_and_settled(spark, data_root):
     moves = rows.filter(like="move_")
     centres = moves.groupby(rows.cluster_id).mean().values
     distances = ((moves.values[:, None] - centres) ** 2).sum(axis=2)
-    assert distances[rows.index, rows.cluster_id].sum() < 0.35 * ((moves - moves.mean()) ** 2).values.sum()
+    assert distances[rows.index, rows.cluster_id].sum() < 0.35 * (
+        (moves - moves.mean()) ** 2
+    ).values.sum()
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() > 0.99
 
 
@@ -108,15 +119,24 @@ def test_moves_are_clipped_and_equal_ones_share_a_cluster(prices):
 @pytest.mark.parametrize("max_direct", [100, 0])
 def test_region_factors_equal_the_full_least_squares_fit(prices, max_direct):
     draw, regions, skus = random.Random(0), ["", "a", "b", "c", "lonely"], 12
-    sold = [(draw.randrange(skus - 1), draw.randrange(4), draw.randrange(1, 999)) for _ in range(60)]
+    sold = [
+        (draw.randrange(skus - 1), draw.randrange(4), draw.randrange(1, 999)) for _ in range(60)
+    ]
     sold.append((skus - 1, 4, 50))
     unknowns = np.identity(skus + len(regions))
-    design = [unknowns[sku] + unknowns[skus + region] for sku, region, _ in sold] + list(unknowns[skus:])
+    design = [unknowns[sku] + unknowns[skus + region] for sku, region, _ in sold] + list(
+        unknowns[skus:]
+    )
     targets = [np.log(amount) for *_, amount in sold] + [0] * len(regions)
     effects = np.linalg.lstsq(np.array(design), np.array(targets))[0][skus:]
     rows = prices(
         *(
-            price(f"m{i}", amount=amount, sku_id=str(sku), arm_region_name=f"{regions[region].upper()} ")
+            price(
+                f"m{i}",
+                amount=amount,
+                sku_id=str(sku),
+                arm_region_name=f"{regions[region].upper()} ",
+            )
             for i, (sku, region, amount) in enumerate(sold)
         ),
         price("no region", sku_id="0"),
@@ -130,7 +150,15 @@ def test_successors_are_the_best_named_and_then_the_nearest_priced(table, prices
     runs = table("snapshot_runs", *(run(day, started=day) for day in loads))
 
     def meter(name, product, sku, amount, start="2024-08-15", seen="2025-10-02", region="north"):
-        return price(name, start, amount, seen=seen, product_name=product, sku_name=sku, arm_region_name=region)
+        return price(
+            name,
+            start,
+            amount,
+            seen=seen,
+            product_name=product,
+            sku_name=sku,
+            arm_region_name=region,
+        )
 
     def retired(name, product, amount=10):
         return meter(name, product, f"{product}4 g2", amount, "2023-01-01", "2024-07-02")

@@ -96,7 +96,8 @@ def test_a_pull_is_complete_only_with_start_and_every_linked_page(table):
         page(6, "{", "CHF"),
     )
     progress = pages.pull_progress(pages.page_facts(rows))
-    assert values(progress, "currency_code", "pages", "unreadable_pages", "open_links", "is_complete") == [
+    shown = ["currency_code", "pages", "unreadable_pages", "open_links", "is_complete"]
+    assert values(progress, *shown) == [
         ("CHF", 2, 1, 0, False),
         ("EUR", 1, 0, 1, False),
         ("GBP", 1, 0, 0, False),
@@ -119,7 +120,9 @@ def test_member_kinds_look_only_at_the_top_level(table):
 
 def test_landing_keeps_pages_exactly(spark, table, tmp_path):
     rows = landed(table, [*UNREADABLE, *READABLE, " \x00🌱\r"]).union(
-        table("feed_pages", page(98, "{}", "", snapshot="007"), page(99, "{}", "u/d ", snapshot="1e3"))
+        table(
+            "feed_pages", page(98, "{}", "", snapshot="007"), page(99, "{}", "u/d ", snapshot="1e3")
+        )
     )
     land_pages(rows, str(tmp_path))
     assert values(read_landed_pages(spark, str(tmp_path))) == values(rows)

@@ -22,24 +22,34 @@ def test_distinct_counts_are_within_five_percent(spark, data_root):
 
 def test_distinct_counts_skip_null_but_not_empty_text(table):
     raw = table("feed_items", item(0, "A "), item(1, "a"), item(2, ""), item(3, None))
-    assert set(values(profiling.approx_catalog_counts(raw), "approx_meters", "approx_skus")) == {(2, 0)}
+    assert set(
+        values(profiling.approx_catalog_counts(raw), "approx_meters", "approx_skus")
+    ) == {(2, 0)}
 
 
 def test_heavy_meters_are_found_whether_bunched_or_scattered(table):
     meters = ["SCATTERED "] * 400 + ["nearly"] * 199 + [f"m{n % 9000}" for n in range(39_001)]
     random.Random(0).shuffle(meters)
     meters += ["bunched"] * 400
-    rows = [item(i, meter) for i, meter in enumerate([*meters, None])] + [item(snapshot="alone", page=2)]
+    rows = [item(i, meter) for i, meter in enumerate([*meters, None])] + [
+        item(snapshot="alone", page=2)
+    ]
     heavy = values(profiling.approx_heavy_meters(table("feed_items", *rows)))
     exact = Counter(meter.lower().rstrip() for meter in meters) + Counter(["m"])
-    assert [(meter, total) for _, meter, _, total in heavy] == [("bunched", 40_000), ("scattered", 40_000), ("m", 1)]
+    assert [(meter, total) for _, meter, _, total in heavy] == [
+        ("bunched", 40_000),
+        ("scattered", 40_000),
+        ("m", 1),
+    ]
     assert all(abs(count - exact[meter]) <= 0.001 * total for _, meter, count, total in heavy)
 
 
 def test_quantiles_are_stored_prices_of_the_right_rank(prices):
     draw, services = random.Random(0), defaultdict(list)
     for name, size in {"a": 1, "b": 2, "c": 37, "d": 6000}.items():
-        services[name] = [money(f"{draw.choice([5, draw.randrange(10**22)])}e-10") for _ in range(size)]
+        services[name] = [
+            money(f"{draw.choice([5, draw.randrange(10**22)])}e-10") for _ in range(size)
+        ]
     rows = [
         price(f"{name}{i}", amount=amount, service_name=draw.choice([name, f"{name.upper()} "]))
         for name, amounts in services.items()
@@ -47,7 +57,9 @@ def test_quantiles_are_stored_prices_of_the_right_rank(prices):
     ]
     ignored = [price("free", amount=0, service_name="a"), price("nameless")]
     quantiles = profiling.approx_price_quantiles(prices(*rows, *ignored)).collect()
-    assert {row.service: row.meter_count for row in quantiles} == {k: len(v) for k, v in services.items()}
+    assert {row.service: row.meter_count for row in quantiles} == {
+        k: len(v) for k, v in services.items()
+    }
     for row in quantiles:
         amounts = services[row.service]
         for share, found in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():

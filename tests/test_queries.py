@@ -6,6 +6,7 @@ import pytest
 
 from ratebook.cli import named_queries
 from ratebook.queries.duckdb_sql import stated_queries
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_as_stated, write_tables
 
 QUERIES = named_queries()
@@ -54,6 +55,16 @@ def test_query_matches_its_statement(spark, data_root, name, capsys):
     assert_as_stated(rows, name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=2)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, split_heavy_keys, name):
+    assert_as_stated(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_splitting_heavy_keys_changes_no_result(spark, data_root, split_heavy_keys, settings, name):
     data_dir = f"{data_root}/sf0.01"

@@ -11,7 +11,10 @@ from ratebook.operators import skew
 from ratebook.operators.groups import middle_values
 from tests.support import mapping, values
 
-FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_PARTITIONS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture
@@ -59,11 +62,16 @@ def test_salted_joins_equal_plain_ones(spark, rows, settings, split_heavy_keys,
         assert values(salted) == values(rows.join(lookup, "key", how))
 
 
-def test_rows_at_one_position_are_spread_behind_what_they_look_up(spark, settings, split_heavy_keys):
+def test_rows_at_one_position_are_spread_behind_what_they_look_up(
+    spark, settings, split_heavy_keys
+):
     rows = spark.range(9000).selectExpr(
-        "1 AS key", "if(id < 9, id, 5) AS time", "if(id < 9, NULL, id) AS line", "if(id < 9, id, NULL) AS version"
+        "1 AS key",
+        "if(id < 9, id, 5) AS time",
+        "if(id < 9, NULL, id) AS line",
+        "if(id < 9, id, NULL) AS version",
     )
-    groups = skew.OrderedGroups(rows, ["key"], ["time", "line"], F.col("time"), skew.spread_by("line"))
+    groups = skew.OrderedGroups(rows, ["key"], ["time", "line"], F.col("time"), spread_by="line")
     with settings(FIXED_PARTITIONS):
         carried = groups.with_columns(rows, version=skew.last_known("version"))
         assert largest_share(carried) < 0.25
@@ -72,9 +80,16 @@ def test_rows_at_one_position_are_spread_behind_what_they_look_up(spark, setting
 
 def test_medians_are_exact_for_heavy_groups_with_ties(spark, split_heavy_keys):
     draw = random.Random(1)
-    groups = {size: [draw.choice([7, draw.randrange(500)]) for _ in range(size)] for size in (1, 2, 3000, 3001)}
+    groups = {
+        size: [draw.choice([7, draw.randrange(500)]) for _ in range(size)]
+        for size in (1, 2, 3000, 3001)
+    }
     groups[0] = list(range(2000))
-    rows = spark.createDataFrame([(k, v) for k, group in groups.items() for v in group], "key int, value int")
-    middles = middle_values(skew.OrderedGroups(rows, ["key"], ["value"], F.col("value")), rows, "value")
+    rows = spark.createDataFrame(
+        [(k, v) for k, group in groups.items() for v in group], "key int, value int"
+    )
+    middles = middle_values(
+        skew.OrderedGroups(rows, ["key"], ["value"], F.col("value")), rows, "value"
+    )
     medians = middles.selectExpr("key", "(lower_middle + upper_middle) / 2 AS median")
     assert mapping(medians, "key", "median") == {k: statistics.median(v) for k, v in groups.items()}

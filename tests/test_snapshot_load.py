@@ -42,9 +42,12 @@ def test_a_sound_snapshot_is_merged_and_recorded(spark, table, tmp_path):
     )
     store = PriceStore(spark, seed_dir=seed)
     empty_pull = page(4, "{}", "GBP", start=True)
-    outcomes = load(store, table("feed_pages", *USD_PAGES, EUR_PAGE, empty_pull), [" usd", "EUR", "GBP"])
+    outcomes = load(
+        store, table("feed_pages", *USD_PAGES, EUR_PAGE, empty_pull), [" usd", "EUR", "GBP"]
+    )
     assert list(map(str, outcomes)) == ["USD: 3 items", "EUR: 1 items", "GBP: 0 items"]
-    assert values(store.prices.read(), "currency_code", "meter_id", "retail_price", "last_seen_utc") == [
+    shown = ["currency_code", "meter_id", "retail_price", "last_seen_utc"]
+    assert values(store.prices.read(), *shown) == [
         ("EUR", "a", 5, NOW),
         ("USD", "a", 3, NOW),
         ("USD", "b", None, NOW),
@@ -105,7 +108,9 @@ def test_a_killed_load_is_repaired_by_starting_again(spark, table, store, monkey
     load(reopened, pages)
     load(undisturbed, pages)
     for name in ("retail_prices", "snapshot_map", "snapshot_runs"):
-        assert values(reopened.table_named(name).read()) == values(undisturbed.table_named(name).read())
+        assert values(reopened.table_named(name).read()) == values(
+            undisturbed.table_named(name).read()
+        )
     assert reopened.diagnostics.read().count() == 2
 
 

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 
 from ratebook.sources.folders import Folder
 from ratebook.sources.inputs import read_prices
-from ratebook.sources.scratch import Scratch, shared_folder
+from ratebook.sources.scratch import Scratch, discard_scratch, materialize, shared_folder
 from ratebook.sources.store import PriceStore
 from tests.support import mapping, price, values, write_tables
 
 
 def test_a_rewrite_replaces_the_table_and_spares_earlier_readers(prices, store):
     store.prices.replace(prices(price("old")))
-    earlier = store.prices.read()
+    earlier, earlier_folders = store.prices.read(), store.prices.folders()
     store.prices.replace(prices(price("new", currency="EUR"), price("odd", currency="")))
     assert mapping(store.prices.read(), "meter_id", "currency_code") == {"new": "EUR", "odd": ""}
     assert values(earlier, "meter_id") == [("old",)]
+    assert store.prices.obsolete_writes() == earlier_folders
 
 
 def test_a_failed_write_leaves_the_previous_table(prices, store):
     store.prices.replace(prices(price("kept")))
-    failing = prices(price("lost")).repartition(2).withColumn("sku_name", F.raise_error("disk full"))
+    failing = prices(price("lost")).repartition(2).withColumn(
+        "sku_name", F.raise_error("disk full")
+    )
     with pytest.raises(Exception, match="disk full"):
         store.prices.merge(failing)
     assert values(store.prices.read(), "meter_id") == [("kept",)]
@@ -58,7 +61,20 @@ def test_appends_read_like_merges_and_get_folded_in(prices, store):
 
     table.append(prices(price("m0", amount=7, currency="EUR")))
     table.merge(prices(price(amount=8)), F.col("currency_code") == "USD")
-    assert mapping(table.read(), "meter_id", "retail_price") == {"m": 8, "m0": 7, "m1": 1, "m2": 1, "m3": 1}
+    assert mapping(table.read(), "meter_id", "retail_price") == {
+        "m": 8,
+        "m0": 7,
+        "m1": 1,
+        "m2": 1,
+        "m3": 1,
+    }
+
+
+def test_empty_writes_mix_with_others(prices, store):
+    for rows in ([], [price()], []):
+        store.prices.append(prices(*rows))
+    store.prices.merge(prices(), F.col("currency_code") == "EUR")
+    assert values(store.prices.read(), "meter_id", "currency_code") == [("m", "USD")]
 
 
 def test_prices_are_stored_exactly_by_currency_in_key_order(spark, data_root, store):
@@ -88,6 +104,15 @@ def test_scratch_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not file.exists()
 
 
+def test_discarding_scratch_spares_results(spark, prices):
+    result = PriceStore(spark).prices
+    intermediate = materialize(prices(price()))
+    result.replace(intermediate)
+    discard_scratch(spark)
+    assert not Path(intermediate.inputFiles()[0].removeprefix("file:")).exists()
+    assert result.read().count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
