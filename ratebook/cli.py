@@ -18,7 +18,7 @@ from ratebook.plans.snapshot_load import load_snapshot
 from ratebook.schemas import DEFAULT_CURRENCIES
 from ratebook.session import build_session
 from ratebook.sources.feed import PriceService
-from ratebook.sources.landing import read_landed_pages, stream_landed_pages
+from ratebook.sources.landing import JSON_TIME_FORMAT, read_landed_pages, stream_landed_pages
 from ratebook.sources.scratch import discard_scratch
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.ingest import IncrementalIngest
@@ -56,7 +56,7 @@ def _query(options: argparse.Namespace) -> int:
     """run a ready-made query and show or save its result"""
     result = named_queries()[options.name](_session(), options.data_dir)
     if options.save:
-        result.write.save(options.save, format=options.format)
+        result.write.save(options.save, options.format, timestampNTZFormat=JSON_TIME_FORMAT)
     else:
         result.show(options.rows, truncate=40)
     discard_scratch(result.sparkSession)
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (download, load, follow):
         command.add_argument("--store", required=True, help="the folder of the price store")
         command.add_argument("--landing", required=True, help="the folder of the landed pages")
-        command.add_argument("--seed", help="a folder of tables that a new store starts from")
+        command.add_argument("--seed", help="plain tables that unwritten ones of the store start as")
     for command in (download, load):
         command.add_argument(
             "--currencies",

@@ -47,10 +47,11 @@ def suggest_families(
     families = IndexToString(
         inputCol="prediction", outputCol="predicted_family", labels=model.stages[0].labels
     )
-    predicted = families.transform(
-        model.transform(wanted.withColumnRenamed("actual_family", "known"))
+    # Under another name, a family that training never saw cannot trip the indexer.
+    scored = model.transform(wanted.withColumnRenamed("actual_family", "known"))
+    return families.transform(scored).selectExpr(
+        "meter_id", "known AS actual_family", "predicted_family"
     )
-    return predicted.selectExpr("meter_id", "known AS actual_family", "predicted_family")
 
 
 def _words() -> Column:

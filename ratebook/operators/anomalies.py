@@ -1,6 +1,6 @@
 """Prices that are out of line with their peers or with their price in the base currency."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.money import is_paid, weighted_sum
@@ -40,7 +40,7 @@ def price_outliers(prices: DataFrame, factor: int = 5, min_peers: int = 3) -> Da
     peers = OrderedGroups(prices.where(comparable), sku, ["retail_price"], F.col("retail_price"))
     offers = paid_current_rows(prices).where(comparable).select("meter_id", *sku, "retail_price")
 
-    def against_median(price_weight: int, median_weight: int):
+    def against_median(price_weight: int, median_weight: int) -> Column:
         middles = ((-median_weight, middle) for middle in ["lower_middle", "upper_middle"])
         return weighted_sum((2 * price_weight, "retail_price"), *middles)
 

@@ -154,12 +154,11 @@ def panels(prices: DataFrame, services: int = TOP_SERVICES) -> DataFrame:
         "stack(3, 'service', service_name, NULL, 'region', arm_region_name, NULL, "
         "'category', service_family, sku_name) AS (panel, name, leaf)",
     )
+    shown = entries.where("name IS NOT NULL OR panel = 'category'")
     panel = ["currency_code", "panel"]
     largest_first = Window.partitionBy(panel).orderBy(F.desc("meter_count"), "folded_name")
     return (
-        _price_stats(
-            entries.where("name IS NOT NULL OR panel = 'category'"), ["name", "leaf"], panel
-        )
+        _price_stats(shown, ["name", "leaf"], panel)
         .fillna(NO_FAMILY, ["name"])
         .groupBy(*panel, folded("name").alias("folded_name"))
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.names import is_named
 from ratebook.functions.times import HOUR, SECOND, as_utc, boundaries_between, time_literal
+from ratebook.operators.groups import first_per_group
 from ratebook.schemas import FAILED, PULL_KEY, RUNNING, SNAPSHOT_RUNS, SUCCEEDED
 
 MAX_RUN_HOURS = 2
@@ -24,9 +25,9 @@ def has_status(status: str) -> Column:
 
 def put_runs(runs: DataFrame, new_runs: DataFrame) -> DataFrame:
     """The ledger with `new_runs` added, each in place of the row with exactly its key."""
-    others = runs.join(F.broadcast(new_runs.select(PULL_KEY)), PULL_KEY, "left_anti")
-    new_runs = new_runs.withColumn("item_count", _ledger_count("item_count"))
-    return others.unionByName(new_runs.select(SNAPSHOT_RUNS.names))
+    added = new_runs.withColumns({"item_count": _ledger_count("item_count"), "is_new": F.lit(True)})
+    both = added.select(*SNAPSHOT_RUNS.names, "is_new").unionByName(runs, allowMissingColumns=True)
+    return first_per_group(both, PULL_KEY, [F.desc_nulls_last("is_new")]).drop("is_new")
 
 
 def start_runs(runs: DataFrame, pulls: DataFrame, now: datetime) -> DataFrame:

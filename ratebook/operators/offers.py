@@ -16,6 +16,7 @@ HOURS_PER_YEAR = 8760
 RESERVATION_YEARS = {"1 Year": 1, "3 Years": 3}
 
 _SNAPSHOT_KEY = ["snapshot_id", *PRICE_KEY]
+_OFFER_NAMES = ["price_type", "reservation_term", "arm_region_name"]
 
 
 def is_consumption() -> Column:
@@ -48,9 +49,7 @@ def restated_prices(items: DataFrame) -> DataFrame:
 
 def collapsed_offers(items: DataFrame) -> DataFrame:
     """The keys under which a snapshot makes several different offers, and the price that stays."""
-    names = (
-        folded(name).alias(name) for name in ["price_type", "reservation_term", "arm_region_name"]
-    )
+    names = (folded(name).alias(name) for name in _OFFER_NAMES)
     offer = F.struct(*names, "sku_id", "tier_minimum_units").alias("offer")
     once = items.select(*_SNAPSHOT_KEY, offer, "retail_price", "page_id", "item_pos").distinct()
     return (
@@ -70,17 +69,15 @@ def collapsed_offers(items: DataFrame) -> DataFrame:
 def reservation_savings(items: DataFrame) -> DataFrame:
     """What each reservation saves against paying the hourly base rate for its whole term."""
 
-    def least_price(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col("retail_price")))
+    def least_price(condition: Column, name: str) -> Column:
+        return F.min(F.when(condition, F.col("retail_price"))).alias(name)
 
-    hourly = least_price(is_base_rate() & is_named("unit_of_measure", "1 Hour"))
+    hourly = least_price(is_base_rate() & is_named("unit_of_measure", "1 Hour"), "hourly_price")
     is_reservation = is_named("price_type", "Reservation")
     reservations = (
         F.struct(
             F.lit(years).alias("term_years"),
-            least_price(is_reservation & is_named("reservation_term", term)).alias(
-                "reserved_price"
-            ),
+            least_price(is_reservation & is_named("reservation_term", term), "reserved_price"),
         )
         for term, years in RESERVATION_YEARS.items()
     )
@@ -88,7 +85,7 @@ def reservation_savings(items: DataFrame) -> DataFrame:
     return (
         items.where(is_paid())
         .groupBy(_SNAPSHOT_KEY)
-        .agg(hourly.alias("hourly_price"), F.array(*reservations).alias("reservations"))
+        .agg(hourly, F.array(*reservations).alias("reservations"))
         .select("*", F.inline("reservations"))
         .where("hourly_price IS NOT NULL AND reserved_price IS NOT NULL")
         .selectExpr(

@@ -118,9 +118,9 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 1000) -> DataFrame
     service = ["currency_code", "service"]
     named = prices.withColumn("service", folded("service_name"))
     offers = (
-        paid_current_rows(named).where("service IS NOT NULL").select(
-            *service, "retail_price", "meter_id"
-        )
+        paid_current_rows(named)
+        .where("service IS NOT NULL")
+        .select("meter_id", *service, "retail_price")
     )
     price = F.col("retail_price").cast("double")
     sketched = offers.groupBy(service).agg(

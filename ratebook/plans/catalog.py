@@ -13,7 +13,7 @@ VIEWS = ("current_prices", "price_history", "snapshot_run_summary", "service_pri
 
 
 def deploy(spark: SparkSession, data_dir: str, database: str, location: str) -> None:
-    """Register the tables of `data_dir`, the views and the function in the session's catalog.
+    """Register the plain tables of `data_dir`, the views and the function in a database.
 
     The database, at `location`, and the tables are created only if they are missing. The tables
     are external, so no data is copied or touched and deploying again is always safe. Spark takes
@@ -27,6 +27,7 @@ def deploy(spark: SparkSession, data_dir: str, database: str, location: str) ->
             f"CREATE TABLE IF NOT EXISTS {name}.{table} ({TABLE_SCHEMAS[table].toDDL()}) "
             f"USING parquet LOCATION {_quoted_text(path)}"
         )
+        spark.catalog.refreshTable(f"{name}.{table}")
     create_views(spark, database)
     create_snapshot_function(spark, database)
 

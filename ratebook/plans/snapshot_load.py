@@ -12,7 +12,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import snapshot_id_at, time_literal, utc_now
@@ -147,7 +147,7 @@ class SnapshotLoad:
         except Exception:
             log.exception("Could not write the diagnostics; the load goes on")
 
-    def _is_pull_of(self, currencies: Sequence[str]):
+    def _is_pull_of(self, currencies: Sequence[str]) -> Column:
         return (F.col("snapshot_id") == self.snapshot_id) & F.col("currency_code").isin(currencies)
 
     def _check(self, unpacked: DataFrame, currencies: Sequence[str]) -> list[Outcome]:

@@ -44,7 +44,5 @@ def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
         lambda: store.snapshot_map.merge(by_snapshot),
     )
     store.runs.update(ledger.record_pulls, totals, F.lit(True))
-    effects = merge.pull_effects(before, by_snapshot)
-    return totals.select(
-        *PULL_KEY, "received", "rejected"
-    ).join(effects, PULL_KEY, "left").fillna(0)
+    received = totals.select(*PULL_KEY, "received", "rejected")
+    return received.join(merge.pull_effects(before, by_snapshot), PULL_KEY, "left").fillna(0)

@@ -11,6 +11,7 @@ from ratebook.queries.defaults import METER, SNAPSHOT
 from ratebook.schemas import BASE_CURRENCY
 from ratebook.sources.inputs import read_prices, read_table, read_tables
 from ratebook.sources.scratch import new_folder
+from ratebook.sources.store import PriceStore
 
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,14 @@ def snapshot_prices_sql(
 
 
 def deploy_catalog(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Set the tables, views and function up for SQL, by default in a database per data folder."""
+    """Set the tables, views and snapshot function up for SQL, and count the rows of each.
+
+    Plain tables go into `database`, by default one per data folder. The files of a store move
+    with every load, so its tables are offered to this session only.
+    """
+    if PriceStore(spark, str(data_dir)).is_written():
+        catalog.expose(*read_tables(spark, data_dir, *catalog.TABLES))
+        return catalog.row_counts(spark)
     database = database or f"ratebook_{sha256(str(data_dir).encode()).hexdigest()[:12]}"
     catalog.deploy(spark, data_dir, database, new_folder(spark, "database"))
     return catalog.row_counts(spark, database)

@@ -26,9 +26,8 @@ def incremental_ingest(
     landing_dir = f"{store.path}/landing"
     land_pages(read_table(spark, data_dir, "feed_pages"), landing_dir)
     files_per_batch = max(math.ceil(count_landed_files(spark, landing_dir) / batches), 1)
-    return IncrementalIngest(store).catch_up(
-        stream_landed_pages(spark, landing_dir, files_per_batch)
-    )
+    pages = stream_landed_pages(spark, landing_dir, files_per_batch)
+    return IncrementalIngest(store).catch_up(pages)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

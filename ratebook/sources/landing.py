@@ -12,15 +12,19 @@ from ratebook.sources.folders import Folder
 PAGES_PER_FILE = 500
 
 # By default Spark writes times to JSON with milliseconds only.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land_pages(pages: DataFrame, landing_dir: str, pages_per_file: int = PAGES_PER_FILE) -> None:
     """Add `pages` to the landing zone. Landing a page twice only makes a harmless copy."""
-    writer = pages.select(FEED_PAGES.names).write.mode("append").partitionBy(PULL_KEY)
-    writer.options(
-        maxRecordsPerFile=pages_per_file, timestampNTZFormat=_TIME_FORMAT
-    ).json(landing_dir)
+    pages.select(FEED_PAGES.names).write.save(
+        landing_dir,
+        format="json",
+        mode="append",
+        partitionBy=PULL_KEY,
+        maxRecordsPerFile=pages_per_file,
+        timestampNTZFormat=JSON_TIME_FORMAT,
+    )
 
 
 def count_landed_files(spark: SparkSession, landing_dir: str) -> int:

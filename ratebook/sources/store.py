@@ -88,6 +88,10 @@ class PriceStore:
         path = f"{self.path}/rejected_pages"
         return KeyedTable(self.spark, path, REJECTED_PAGES, without_repeats)
 
+    def is_written(self) -> bool:
+        """Whether any load has written to the store."""
+        return any(self.table_named(name).is_written() for name in _ATTRIBUTES)
+
     def table_named(self, name: str) -> Table | None:
         """The store's counterpart of an input table, if it has one."""
         attribute = _ATTRIBUTES.get(name)

@@ -33,9 +33,8 @@ class PriceAlerts(StreamJob):
 
     def add_batch(self, batch: DataFrame) -> None:
         raised = price_alerts(valid_items(batch), self._baseline.read(), self._percent)
-        self._alerts.append(
-            raised.join(self._alerts.read(), [*PRICE_KEY, "new_price"], "left_anti")
-        )
+        new = raised.join(self._alerts.read(), [*PRICE_KEY, "new_price"], "left_anti")
+        self._alerts.append(new)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -36,46 +36,41 @@ class IncrementalIngest(StreamJob):
         super().__init__(store.spark, f"{store.path}/incremental_ingest")
         self._store = store
         self._pages = KeyedTable(self.spark, f"{self.path}/page_log", PAGE_LOG, without_repeats)
-        self._places = KeyedTable(
-            self.spark, f"{self.path}/winning_places", _WINNING_PLACES, winners
-        )
+        self._places = KeyedTable(self.spark, f"{self.path}/places", _WINNING_PLACES, winners)
 
     def add_batch(self, batch: DataFrame) -> None:
         store = self._store
         with Scratch(self.spark) as scratch:
             unpacked = scratch.keep(unpacked_pages(batch).withColumn("is_valid", is_valid()))
-            raw_items = items_of(unpacked)
-            items = typed_items(raw_items.where("is_valid"))
-            places_before = self._places.read()
+            items = typed_items(items_of(unpacked).where("is_valid"))
+            rejected = rejected_items(items_of(unpacked).where("NOT is_valid"))
+            new_prices = self._unbeaten_winners(items)
             run_together(
                 self.spark,
-                lambda: store.prices.append(_unbeaten(winners(items), places_before)),
+                lambda: store.prices.append(new_prices),
                 lambda: self._places.append(items),
                 lambda: store.snapshot_map.append(items),
-                lambda: store.rejected_items.append(
-                    rejected_items(raw_items.where("NOT is_valid"))
-                ),
+                lambda: store.rejected_items.append(rejected),
                 lambda: store.rejected_pages.append(unreadable_pages(unpacked)),
                 lambda: self._pages.append(_with_ledger_counts(facts_of(unpacked), items)),
             )
             # The ledger comes last, so that no run is SUCCEEDED before its prices are readable.
-            pulls = pull_progress(
-                self._pages.read().join(pulls_in(unpacked), PULL_KEY, "left_semi")
-            )
-            store.runs.update(ledger.record_pulls, pulls, F.col("is_complete"))
+            logged = self._pages.read().join(pulls_in(unpacked), PULL_KEY, "left_semi")
+            store.runs.update(ledger.record_pulls, pull_progress(logged), F.col("is_complete"))
 
     def result(self) -> DataFrame:
         return self._store.prices.read()
 
-
-def _unbeaten(batch_winners: DataFrame, places: DataFrame) -> DataFrame:
-    """The price rows of those winners of a batch that no item of an earlier batch outranks."""
-    rivals = places.select(*PRICE_KEY, precedence().alias("rival"))
-    return (
-        batch_winners.join(rivals, PRICE_KEY, "left")
-        .where(F.isnull("rival") | (precedence() >= F.col("rival")))
-        .withColumnRenamed("fetched_utc", "last_seen_utc")
-    )
+    def _unbeaten_winners(self, items: DataFrame) -> DataFrame:
+        """The price rows of those winners of a batch that no item of an earlier batch outranks."""
+        # Narrowed to the batch's keys first, the history of a small batch is scanned, not shuffled.
+        earlier = self._places.read().join(items.select(PRICE_KEY).distinct(), PRICE_KEY, "semi")
+        return (
+            winners(items)
+            .join(earlier.select(*PRICE_KEY, precedence().alias("rival")), PRICE_KEY, "left")
+            .where(F.isnull("rival") | (precedence() >= F.col("rival")))
+            .withColumnRenamed("fetched_utc", "last_seen_utc")
+        )
 
 
 def _with_ledger_counts(facts: DataFrame, items: DataFrame) -> DataFrame:

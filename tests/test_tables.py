@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratebook.sources.folders import Folder
 from ratebook.sources.inputs import read_prices
 from ratebook.sources.scratch import Scratch, discard_scratch, materialize, shared_folder
 from ratebook.sources.store import PriceStore
-from tests.support import mapping, price, values, write_tables
+from tests.support import mapping, price, run, values, write_tables
 
 
 def test_a_rewrite_replaces_the_table_and_spares_earlier_readers(prices, store):
@@ -89,6 +90,13 @@ def test_prices_are_stored_exactly_by_currency_in_key_order(spark, data_root, st
         assert keys == sorted(keys)
 
 
+def test_a_missing_table_is_empty_only_in_a_store(spark, table, store):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_prices(spark, store.path)
+    store.runs.replace(table("snapshot_runs", run(status="RUNNING")))
+    assert read_prices(spark, store.path).isEmpty()
+
+
 def test_a_version_cannot_be_created_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")
