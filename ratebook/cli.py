@@ -126,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (download, load, follow):
         command.add_argument("--store", required=True, help="the folder of the price store")
         command.add_argument("--landing", required=True, help="the folder of the landed pages")
-        command.add_argument("--seed", help="plain tables that unwritten ones of the store start as")
+        command.add_argument(
+            "--seed", help="plain tables that unwritten ones of the store start as"
+        )
     for command in (download, load):
         command.add_argument(
             "--currencies",

@@ -49,20 +49,31 @@ def restated_prices(items: DataFrame) -> DataFrame:
 
 def collapsed_offers(items: DataFrame) -> DataFrame:
     """The keys under which a snapshot makes several different offers, and the price that stays."""
-    names = (folded(name).alias(name) for name in _OFFER_NAMES)
-    offer = F.struct(*names, "sku_id", "tier_minimum_units").alias("offer")
-    once = items.select(*_SNAPSHOT_KEY, offer, "retail_price", "page_id", "item_pos").distinct()
-    return (
-        once.groupBy(*PRICE_KEY, "snapshot_id")
+    offer = [*PRICE_KEY, "snapshot_id", *_OFFER_NAMES, "sku_id", "tier_minimum_units"]
+    offers = (
+        items.withColumns({name: folded(name) for name in _OFFER_NAMES})
+        .select(*offer, "retail_price", "page_id", "item_pos")
+        .distinct()
+        .groupBy(offer)
         .agg(
-            F.count("*").alias("item_count"),
-            F.count_distinct("offer").alias("offer_count"),
-            F.min("retail_price").alias("min_price"),
-            F.max("retail_price").alias("max_price"),
-            F.max_by("retail_price", precedence()).alias("kept_price"),
+            F.expr("count(*) AS item_count"),
+            F.expr("min(retail_price) AS min_price"),
+            F.expr("max(retail_price) AS max_price"),
+            F.max(F.struct(precedence(), "retail_price")).alias("winner"),
         )
+    )
+    figures = {
+        "item_count": "sum(item_count)",
+        "offer_count": "count(*)",
+        "min_price": "min(min_price)",
+        "max_price": "max(max_price)",
+        "kept_price": "max(winner).retail_price",
+    }
+    return (
+        offers.groupBy(*PRICE_KEY, "snapshot_id")
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in figures.items()))
         .where("offer_count > 1")
-        .select(*_SNAPSHOT_KEY, "item_count", "offer_count", "min_price", "max_price", "kept_price")
+        .select(*_SNAPSHOT_KEY, *figures)
     )
 
 

@@ -73,20 +73,40 @@ def price_history(prices: DataFrame) -> DataFrame:
 
 
 def service_pricing_summary(prices: DataFrame) -> DataFrame:
-    """Meters and price range per family, service, currency and region, over all paid versions."""
+    """Meters and price range per family, service, currency and region, over all paid versions.
+
+    Counting distinct meters shuffles a row per meter. It is done apart, so that those rows need
+    not carry the spellings and the sums.
+    """
+    paid = prices.where(is_paid())
     names = ["service_family", "service_name", "arm_region_name"]
+    folded_names = {f"folded_{name}": folded(name) for name in names}
+    group = [*folded_names, "currency_code"]
+    meters = (
+        paid.withColumns(folded_names)
+        .groupBy(group)
+        .agg(F.expr("count(DISTINCT meter_id) AS meters"))
+    )
+    spellings = paid.groupBy(*names, "currency_code").agg(
+        F.expr("count(*) AS versions"),
+        F.expr("sum(retail_price) AS price_sum"),
+        F.expr("min(retail_price) AS min_price"),
+        F.expr("max(retail_price) AS max_price"),
+        F.expr("max(last_seen_utc) AS last_updated"),
+    )
     figures = {
-        "meter_count": F.count_distinct("meter_id"),
-        "min_price": F.min("retail_price"),
-        "max_price": F.max("retail_price"),
-        "avg_price": mean_price("sum(retail_price)", "count(*)"),
-        "last_updated": F.max("last_seen_utc"),
+        "meter_count": F.max("meters"),
+        "min_price": F.min("min_price"),
+        "max_price": F.max("max_price"),
+        "avg_price": mean_price("sum(price_sum)", "sum(versions)"),
+        "last_updated": F.max("last_updated"),
     }
-    spellings = {name: F.min(name) for name in names}
+    least_spellings = {name: F.min(name) for name in names}
     return (
-        prices.where(is_paid())
-        .groupBy(*map(folded, names), "currency_code")
-        .agg(*(value.alias(name) for name, value in (spellings | figures).items()))
+        spellings.withColumns(folded_names)
+        .unionByName(meters, allowMissingColumns=True)
+        .groupBy(group)
+        .agg(*(value.alias(name) for name, value in (least_spellings | figures).items()))
         .select("service_family", "service_name", "currency_code", "arm_region_name", *figures)
     )
 

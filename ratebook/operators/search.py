@@ -1,7 +1,7 @@
 """Searching the current prices by product, SKU, service or meter name, dearest hits first."""
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from ratebook.functions.wildcards import contains_sql, text_sql
 from ratebook.operators.groups import top_per_group
 from ratebook.operators.prices import current_rows, in_currency
 from ratebook.schemas import BASE_CURRENCY
+from ratebook.sources.scratch import materialize
 
 DEFAULT_MAX_ROWS = 50
-MAX_SEARCHES_PER_JOB = 10_000
 
 _SEARCHED = ["product_name", "sku_name", "service_name", "meter_name"]
 _SEARCHES_PER_PASS = 100
@@ -45,44 +45,44 @@ def search_prices(
 def batch_search(prices: DataFrame, searches: DataFrame) -> DataFrame:
     """The ranked hits of a whole table of searches.
 
-    The searches become constants of the plan: each pattern is compiled once, and a price row is
-    tested against all of them where it lies, without a join.
+    The searches become constants of the plan, a hundred at a time: each pattern is compiled once,
+    and a price row is tested against all of them where it lies, without a join. Passes after the
+    first are written out, so that no plan grows with the number of searches.
     """
-    requests = _requests(searches)
     searchable = _searchable(prices)
-    passes = (
-        _hits(searchable, requests[start : start + _SEARCHES_PER_PASS])
-        for start in range(0, max(len(requests), 1), _SEARCHES_PER_PASS)
-    )
-    hits = reduce(DataFrame.union, passes)
+    passes = batched(_requests(searches).toLocalIterator(), _SEARCHES_PER_PASS)
+    answers = _ranked_hits(searchable, next(passes, ()))
+    for number, requests in enumerate(passes):
+        if number == 0:
+            searchable = materialize(searchable)
+        answers = answers.union(materialize(_ranked_hits(searchable, requests)))
+    return answers
+
+
+def _requests(searches: DataFrame) -> DataFrame:
+    """The searches that can find anything, with their defaults filled in."""
+    return searches.selectExpr(
+        "search_id",
+        "search_text",
+        f"coalesce(upper(rtrim(currency_code)), '{BASE_CURRENCY}') AS currency_code",
+        f"coalesce(max_rows, {DEFAULT_MAX_ROWS}) AS max_rows",
+    ).where("search_text != '' AND max_rows > 0")
+
+
+def _ranked_hits(searchable: DataFrame, requests: Sequence[Row]) -> DataFrame:
     deepest = max((request.max_rows for request in requests), default=1)
 
     def best(rows: DataFrame, *keys: Column | str) -> DataFrame:
         ranked = top_per_group(rows, keys, _dearest_first(), deepest, "hit_rank")
         return ranked.where("hit_rank <= max_rows")
 
+    hits = _hits(searchable, requests)
     if deepest > _MAX_ROWS_TRIMMED_BY_SPARK:
+        # The best hits overall are among the best of each salted part of a search.
         hits = best(hits, "search_id", F.expr("pmod(xxhash64(meter_id), 1024)"))
     return best(hits, "search_id").select("search_id", "hit_rank", "meter_id", "retail_price")
 
 
-def _requests(searches: DataFrame) -> list[Row]:
-    """The searches that can find anything, with their defaults filled in."""
-    requests = (
-        searches.selectExpr(
-            "search_id",
-            "search_text",
-            f"coalesce(upper(rtrim(currency_code)), '{BASE_CURRENCY}') AS currency_code",
-            f"coalesce(max_rows, {DEFAULT_MAX_ROWS}) AS max_rows",
-        )
-        .where("search_text != '' AND max_rows > 0")
-        .take(MAX_SEARCHES_PER_JOB + 1)
-    )
-    if len(requests) > MAX_SEARCHES_PER_JOB:
-        raise ValueError(f"split the searches into jobs of at most {MAX_SEARCHES_PER_JOB}")
-    return requests
-
-
 def _hits(searchable: DataFrame, requests: Sequence[Row]) -> DataFrame:
     matched = [
         f"if(currency_code = {text_sql(currency)} AND ({_matches_sql(text)}), "

@@ -1,6 +1,6 @@
 """What successive snapshots saw: membership, differences, presence and retirement."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.ledger import has_status, load_times
@@ -40,31 +40,31 @@ def snapshot_diff(snapshot_map: DataFrame, prices: DataFrame, old: str, new: str
 
 
 def presence_spans(snapshot_map: DataFrame, runs: DataFrame) -> DataFrame:
-    """The unbroken stretches of successful snapshots in which each series was listed."""
+    """The unbroken stretches of successful snapshots in which each series was listed.
+
+    Every array here holds each successful run of one currency at most once, so none is longer
+    than the ledger, however many versions a meter has.
+    """
     succeeded = F.broadcast(runs.where(has_status(SUCCEEDED)))
-    in_turn = Window.partitionBy("currency_code").orderBy("snapshot_id")
-    # The timeline is a subset of the ledger, and a series has at most one row per step of it.
-    timeline = (
-        snapshot_map.select(PULL_KEY)
-        .distinct()
-        .join(succeeded, PULL_KEY, "left_semi")
-        .withColumn("step", F.row_number().over(in_turn))
-        .withColumn("is_latest", F.lead("snapshot_id").over(in_turn).isNull())
-    )
-    appearances = F.row_number().over(Window.partitionBy(SERIES_KEY).orderBy("step"))
+    listed = snapshot_map.join(succeeded, PULL_KEY, "left_semi")
+    snapshots = F.sort_array(F.collect_set("snapshot_id"))
+    pulls = listed.select(PULL_KEY).distinct()
+    timelines = pulls.groupBy("currency_code").agg(snapshots.alias("timeline"))
+    openings = "filter(steps, step -> NOT array_contains(steps, step - 1))"
+    closings = "filter(steps, step -> NOT array_contains(steps, step + 1))"
     return (
-        snapshot_map.select("meter_id", *PULL_KEY)
-        .distinct()
-        .join(F.broadcast(timeline), PULL_KEY)
-        .withColumn("steps_missed", F.col("step") - appearances)
-        .groupBy(*SERIES_KEY, "steps_missed")
-        .agg(
-            F.min("snapshot_id").alias("first_snapshot_id"),
-            F.max("snapshot_id").alias("last_snapshot_id"),
-            F.count("*").alias("snapshots"),
-            F.max("is_latest").alias("still_listed"),
+        listed.groupBy(SERIES_KEY)
+        .agg(snapshots.alias("seen"))
+        .join(F.broadcast(timelines), "currency_code")
+        .withColumn("steps", F.expr("transform(seen, id -> int(array_position(timeline, id)))"))
+        .selectExpr("*", f"inline(arrays_zip({openings}, {closings})) AS (first, last)")
+        .selectExpr(
+            *SERIES_KEY,
+            "element_at(timeline, first) AS first_snapshot_id",
+            "element_at(timeline, last) AS last_snapshot_id",
+            "bigint(last - first + 1) AS snapshots",
+            "last = size(timeline) AS still_listed",
         )
-        .drop("steps_missed")
     )
 
 

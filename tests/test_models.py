@@ -17,6 +17,7 @@ from ratebook.sources.inputs import read_prices
 from tests.support import at, duck, mapping, price, run, values
 
 CUTOFF = at("2025-01-01")
+LOADS = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in (1, 4, 7, 10)]
 
 
 def test_predicted_prices_beat_the_mean_of_the_service(spark, data_root):
@@ -146,8 +147,7 @@ def test_region_factors_equal_the_full_least_squares_fit(prices, max_direct):
 
 
 def test_successors_are_the_best_named_and_then_the_nearest_priced(table, prices, split_heavy_keys):
-    loads = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in (1, 4, 7, 10)]
-    runs = table("snapshot_runs", *(run(day, started=day) for day in loads))
+    runs = table("snapshot_runs", *(run(day, started=day) for day in LOADS))
 
     def meter(name, product, sku, amount, start="2024-08-15", seen="2025-10-02", region="north"):
         return price(
@@ -183,3 +183,49 @@ def test_successors_are_the_best_named_and_then_the_nearest_priced(table, prices
         ("free", "still free", "same_names"),
         ("renewed", "next", "next_generation"),
     ]
+
+
+def test_successors_equal_a_comparison_of_all_pairs(table, prices, split_heavy_keys):
+    draw = random.Random(0)
+    days = ["2023-06-01", *(f"{load[:8]}20" for load in LOADS)]
+    meters = []
+    for number in range(400):
+        began, ended = sorted(draw.choices(range(len(days)), k=2))
+        names = draw.choice("AB"), draw.choice("KP"), draw.choice("248"), draw.choice("12")
+        meters.append((f"m{number}", began, ended, round(2 ** draw.uniform(0, 40), 4), names))
+
+    def name_rule(old, new):
+        rules = {
+            "same_names": old == new,
+            "next_generation": old[:3] == new[:3],
+            "moved_product": old[1:] == new[1:],
+            "resized": old[:2] == new[:2],
+            "same_product": old[0] == new[0],
+        }
+        return next(((rank, rule) for rank, rule in enumerate(rules) if rules[rule]), None)
+
+    def best_match(last_load, last_price, last_names):
+        matches = [
+            (rule, abs(np.log(amount / last_price)), meter)
+            for meter, began, ended, amount, names in meters
+            if began > 0 and abs(began - last_load) <= 1 and ended > last_load
+            if 0.5 <= amount / last_price <= 2 and (rule := name_rule(last_names, names))
+        ]
+        (_, rule), _, meter = min(matches, default=((0, None), 0, None))
+        return meter, rule
+
+    rows = prices(
+        *(
+            price(meter, days[began], amount, seen=days[ended], product_name=names[0])
+            | {"sku_name": "{}{} g{}".format(*names[1:])}
+            for meter, began, ended, amount, names in meters
+        )
+    )
+    runs = table("snapshot_runs", *(run(day, started=day) for day in LOADS))
+    matched = values(meter_successors(rows, runs), "meter_id", "successor_meter_id", "matched_by")
+    assert len({rule for _, _, rule in matched}) == 6
+    assert matched == sorted(
+        (meter, *best_match(ended, amount, names))
+        for meter, _, ended, amount, names in meters
+        if ended < len(LOADS)
+    )
