@@ -3,6 +3,7 @@
 The log price is the median of the most specific group of known meters that the meter falls into,
 plus an effect of its region. Medians shrug off the unit mistakes in the catalog. The model is a
 table with a row per group, so it grows with the catalog and never has to fit into one machine.
+Fitting and predicting read their meters several times, so those should be a written table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ _MIN_PEERS_FOR_REGION_EFFECT = 3
 
 def fit_price_model(meters: DataFrame) -> DataFrame:
     """The model learned from paid meters: a `log_effect` per `group`."""
-    known = materialize(_with_groups(meters, "ln(retail_price) AS log_price"))
+    known = _with_groups(meters, "ln(retail_price) AS log_price")
     medians = materialize(
         known.selectExpr("log_price", "inline(groups)")
         .where(f"level != {_REGION}")
@@ -56,13 +57,13 @@ def fit_price_model(meters: DataFrame) -> DataFrame:
 
 def predict_prices(model: DataFrame, meters: DataFrame, *keep: str) -> DataFrame:
     """`meter_id`, the `keep` columns and a `predicted_price`, which is 1 if nothing is known."""
-    memberships = materialize(_with_groups(meters, *keep)).selectExpr("*", "inline(groups)")
+    memberships = _with_groups(meters, *keep).selectExpr("meter_id", *keep, "inline(groups)")
     is_known_group = f"level != {_REGION} AND log_effect IS NOT NULL"
     typical = f"max_by(log_effect, level) FILTER (WHERE {is_known_group})"
     regional = f"max(log_effect) FILTER (WHERE level = {_REGION})"
     return (
         HeavyKeys(memberships, ["group"])
-        .join(memberships.drop("groups"), model, "left")
+        .join(memberships, model, "left")
         .groupBy("meter_id", *keep)
         .agg(F.expr(f"exp(coalesce({typical}, 0) + coalesce({regional}, 0)) AS predicted_price"))
     )
@@ -72,7 +73,8 @@ def held_out_prices(
     prices: DataFrame, held_out: Column, currency: str = BASE_CURRENCY
 ) -> DataFrame:
     """Actual and predicted price of the `held_out` meters, from a model of all the others."""
-    meters = paid_current_rows(in_currency(prices, currency)).where(is_consumption())
+    offers = paid_current_rows(in_currency(prices, currency)).where(is_consumption())
+    meters = materialize(offers.select("meter_id", "retail_price", *_NAMES))
     unseen = meters.where(held_out).withColumnRenamed("retail_price", "actual_price")
     return predict_prices(fit_price_model(meters.where(~held_out)), unseen, "actual_price")
 

@@ -14,12 +14,12 @@ def product_lineage(prices: DataFrame) -> DataFrame:
     A meter links each of its products to the least of them, its anchor. That connects the same
     products as all pairs would, and it gives each meter exactly one place to be counted.
     """
-    listings = prices.where("product_id IS NOT NULL").select("meter_id", "product_id")
-    distinct_listings = listings.distinct()
-    anchors = distinct_listings.groupBy("meter_id").agg(F.min("product_id").alias("anchor"))
+    listed = prices.where("product_id IS NOT NULL")
+    listings = materialize(listed.select("meter_id", "product_id").distinct())
+    anchors = listings.groupBy("meter_id").agg(F.min("product_id").alias("anchor"))
     links = materialize(
         HeavyKeys(listings, ["meter_id"])
-        .join(distinct_listings, anchors)
+        .join(listings, anchors)
         .groupBy("product_id", "anchor")
         .agg(F.expr("count_if(product_id = anchor) AS meters"))
     )

@@ -47,8 +47,10 @@ def price_change_impact(usage: DataFrame, prices: DataFrame, base_time: datetime
 def region_move_savings(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """What each account would save on each meter by moving to the cheapest one of the same SKU."""
     sku = ["sku_id", "currency_code"]
+    # The joins below imply this filter for one use of the offers only. With it on both, Spark
+    # shares one scan and shuffle between them.
     offers = (
-        paid_current_rows(prices)
+        paid_current_rows(prices.where("meter_id IS NOT NULL"))
         .where("sku_id IS NOT NULL AND arm_region_name IS NOT NULL")
         .selectExpr(*SERIES_KEY, "sku_id", "arm_region_name", "retail_price AS current_price")
     )

@@ -46,9 +46,7 @@ def download_snapshot(
         load.abort()
         raise
     if broken:
-        load.close_runs(
-            [Outcome(currency, problem="the download broke off") for currency in broken]
-        )
+        load.close_runs([Outcome(currency, problem="missing_pages") for currency in broken])
     report = pulls.selectExpr(
         *PULL_KEY, "pages", "unreadable_pages", "item_count AS items", "is_complete AS landed"
     )

@@ -17,16 +17,11 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import snapshot_id_at, time_literal, utc_now
 from ratebook.operators import ledger
-from ratebook.operators.items import is_valid, rejected_items, typed_items
-from ratebook.operators.merge import CHUNK_SIZE, check_chunk_size, pull_totals, winners
-from ratebook.operators.pages import (
-    facts_of,
-    items_of,
-    pull_progress,
-    unpacked_pages,
-    unreadable_pages,
-)
-from ratebook.schemas import DEFAULT_CURRENCIES, FAILED, LONG, PULL_KEY, SUCCEEDED, TEXT, schema_of
+from ratebook.operators.items import rejected_items, typed_items
+from ratebook.operators.merge import CHUNK_SIZE, check_chunk_size, winners
+from ratebook.operators.pages import items_of, unreadable_pages
+from ratebook.operators.pulls import checked_pages, pull_verdicts
+from ratebook.schemas import DEFAULT_CURRENCIES, FAILED, LONG, SUCCEEDED, TEXT, schema_of
 from ratebook.session import run_together
 from ratebook.sources.local import local_table
 from ratebook.sources.scratch import Scratch
@@ -109,8 +104,7 @@ class SnapshotLoad:
             # and then they are merged in one job rather than one after the other.
             self.open_runs(currencies[:1])
             with Scratch(self.store.spark) as scratch:
-                unpacked = unpacked_pages(pages.where(self._is_pull_of(currencies)))
-                unpacked = scratch.keep(unpacked.withColumn("is_valid", is_valid()))
+                unpacked = scratch.keep(checked_pages(pages.where(self._is_pull_of(currencies))))
                 outcomes = self._check(unpacked, currencies)
                 self.open_runs([outcome.currency for outcome in outcomes[1:]])
                 self._write(unpacked, outcomes)
@@ -152,19 +146,14 @@ class SnapshotLoad:
 
     def _check(self, unpacked: DataFrame, currencies: Sequence[str]) -> list[Outcome]:
         """The outcomes of the currencies that start, from one summary row per currency."""
-        progress = pull_progress(facts_of(unpacked)).select(*PULL_KEY, "is_complete")
-        totals = pull_totals(typed_items(items_of(unpacked)), self.chunk_size)
-        pulls = {
-            pull.currency_code: pull for pull in progress.join(totals, PULL_KEY, "left").collect()
-        }
+        pulls = pull_verdicts(unpacked, self.chunk_size).collect()
+        verdicts = {pull.currency_code: (pull.item_count, pull.problem) for pull in pulls}
         outcomes = []
         for currency in currencies:
-            pull = pulls.get(currency)
-            if pull is None or not pull.is_complete:
-                return [*outcomes, Outcome(currency, problem="pages are missing or unreadable")]
-            if pull.rejected:
-                return [*outcomes, Outcome(currency, problem=f"{pull.rejected} invalid items")]
-            outcomes.append(Outcome(currency, pull.item_count or 0))
+            item_count, problem = verdicts.get(currency, (0, "no_pages"))
+            if problem:
+                return [*outcomes, Outcome(currency, problem=problem)]
+            outcomes.append(Outcome(currency, item_count))
         return outcomes
 
     def _write(self, unpacked: DataFrame, outcomes: Sequence[Outcome]) -> None:

@@ -1,11 +1,13 @@
 """Plain DuckDB statements of what the queries return, which the tests compare them with.
 
 `sql/<query>.sql` states one query over the input tables. It may use the relations in
-`sql/shared/`, which are put in front of it as common table expressions.
+`sql/shared/`, which are put in front of it as common table expressions. Within those, `{{name}}`
+stands for the text of another shared file.
 """
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
@@ -27,11 +29,16 @@ def _shared_by(text: str) -> dict[str, str]:
     needed = {}
     for name in _names_in(_FOLDER / "shared"):
         if re.search(rf"(FROM|JOIN) {name}\b", text):
-            definition = (_FOLDER / "shared" / f"{name}.sql").read_text()
+            definition = _shared_text(name)
             needed |= _shared_by(definition) | {name: definition}
     return needed
 
 
-def _names_in(folder) -> list[str]:
+def _shared_text(name: str) -> str:
+    text = (_FOLDER / "shared" / f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: _shared_text(included[1]), text)
+
+
+def _names_in(folder: Traversable) -> list[str]:
     names = (entry.name for entry in folder.iterdir())
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

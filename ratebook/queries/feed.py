@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import items, links, merge, offers, pages, profiling
+from ratebook.operators import items, links, merge, offers, pages, profiling, pulls
 from ratebook.plans.download import scan_landing_zone
 from ratebook.schemas import PRICE_ITEM, PULL_KEY
 from ratebook.sources.inputs import read_table
 from ratebook.sources.landing import land_pages
+from ratebook.sources.scratch import materialize
 from ratebook.sources.store import PriceStore
 
 
@@ -30,6 +31,12 @@ def explode_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.checked_items(raw_items).drop("fetched_utc")
 
 
+def load_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: what would fail each landed pull, not only the first."""
+    checked = pulls.checked_pages(read_table(spark, data_dir, "feed_pages"))
+    return pulls.pull_verdicts(materialize(checked))
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON members and value kinds that each snapshot sends, stored or not."""
     return pages.member_kinds(read_table(spark, data_dir, "feed_pages"))

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators import ledger
-from ratebook.operators.items import is_valid, rejected_items, typed_items
+from ratebook.operators.items import rejected_items, typed_items
 from ratebook.operators.merge import chunk_tallies, precedence, winners
-from ratebook.operators.pages import (
-    facts_of,
-    items_of,
-    pull_progress,
-    unpacked_pages,
-    unreadable_pages,
-)
+from ratebook.operators.pages import facts_of, items_of, pull_progress, unreadable_pages
+from ratebook.operators.pulls import checked_pages
 from ratebook.schemas import INT, LONG, PRICE_KEY, PULL_KEY, SNAPSHOT_MAP, schema_of
 from ratebook.session import run_together
 from ratebook.sources.scratch import Scratch
@@ -41,7 +36,7 @@ class IncrementalIngest(StreamJob):
     def add_batch(self, batch: DataFrame) -> None:
         store = self._store
         with Scratch(self.spark) as scratch:
-            unpacked = scratch.keep(unpacked_pages(batch).withColumn("is_valid", is_valid()))
+            unpacked = scratch.keep(checked_pages(batch))
             items = typed_items(items_of(unpacked).where("is_valid"))
             rejected = rejected_items(items_of(unpacked).where("NOT is_valid"))
             new_prices = self._unbeaten_winners(items)

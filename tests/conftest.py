@@ -18,9 +18,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
-            # Tiny jobs end before optimized code would pay for its compilation.
+            # Thousands of tiny jobs run fastest on a heap that is never resized.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:+UseParallelGC -Xms2g -Xmn400m -XX:MetaspaceSize=1g"
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
