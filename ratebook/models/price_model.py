@@ -1,4 +1,4 @@
-"""What a meter should cost, judged by the meters that are named like it.
+"""What a meter should cost, going by the meters that are named like it.
 
 The log price is the median of the most specific group of known meters that the meter falls into,
 plus an effect of its region. Medians shrug off the unit mistakes in the catalog. The model is a

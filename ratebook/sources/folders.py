@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path belongs to: local, HDFS or object store."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,10 @@ class Folder:
         found = self._glob(pattern)
         return self._name(found[len(found) - 1], pattern) if found else None
 
+    def size_of(self, names: Iterable[str]) -> int:
+        """The bytes in and below some names."""
+        return sum(self._files.getContentSummary(self._child(name)).getLength() for name in names)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -38,8 +38,12 @@ class FileFormat(NamedTuple):
 
 class _Version(NamedTuple):
     number: int = 0
-    folders: Sequence[str] = ()
-    unfolded_appends: int = 0
+    merged: Sequence[str] = ()
+    appended: Sequence[str] = ()
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.merged, *self.appended]
 
 
 class Table:
@@ -164,7 +168,8 @@ class KeyedTable(Table):
     shuffle that forms the ranges serves the fold, so a merge moves the data only once.
     """
 
-    MAX_UNFOLDED_APPENDS = 16
+    MAX_APPENDED_FOLDERS = 16
+    MAX_APPENDED_SHARE = 0.25
 
     def __init__(
         self,
@@ -199,27 +204,36 @@ class KeyedTable(Table):
             stored = stored.where(partitions)
         folder = self._write(stored.union(self._as_write(rows, number)), number)
         if partial:
-            kept = self._partitions_not_in(folder, version.folders)
-            self._commit(_Version(number, [*kept, folder], version.unfolded_appends))
+            merged = [*self._partitions_not_in(folder, version.merged), folder]
+            appended = self._partitions_not_in(folder, version.appended)
+            self._commit(_Version(number, merged, appended))
         else:
             self._commit(_Version(number, [folder]))
 
     def append(self, rows: DataFrame) -> None:
         """Write only `rows` and let readers fold them in, which suits a stream's small batches.
 
-        Readers see the same table as after `merge`. Every so often an append is a full merge.
+        Readers see the same table as after `merge`. Every so often the appended folders are
+        combined into one, and only once they are a fair share of the table is all of it rewritten.
         """
         version = self._version()
-        if version.number == 0 or version.unfolded_appends >= self.MAX_UNFOLDED_APPENDS:
+        is_crowded = len(version.appended) >= self.MAX_APPENDED_FOLDERS
+        if version.number == 0 or (is_crowded and self._is_worth_merging(version)):
             self.merge(rows)
             return
         number = version.number + 1
-        folder = self._write(self._as_write(rows, number), number)
-        self._commit(_Version(number, [*version.folders, folder], version.unfolded_appends + 1))
+        rows, earlier = self._as_write(rows, number), version.appended
+        if is_crowded:
+            rows, earlier = rows.union(self._scan(version._replace(merged=()))), []
+        self._commit(_Version(number, version.merged, [*earlier, self._write(rows, number)]))
+
+    def _is_worth_merging(self, version: _Version) -> bool:
+        merged_bytes = self._folder.size_of(version.merged)
+        return self._folder.size_of(version.appended) >= self.MAX_APPENDED_SHARE * merged_bytes
 
     def _read(self, version: _Version) -> DataFrame:
         rows = self._scan(version)
-        return (self._fold(rows) if version.unfolded_appends else rows).drop("write")
+        return (self._fold(rows) if version.appended else rows).drop("write")
 
     def _write(self, rows: DataFrame, number: int) -> str:
         if self._sort_by:

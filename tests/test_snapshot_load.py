@@ -4,6 +4,7 @@ import pytest
 
 from ratebook.cli import main
 from ratebook.plans.snapshot_load import load_snapshot
+from ratebook.queries import loads
 from ratebook.sources.landing import land_pages
 from ratebook.sources.store import PriceStore
 from tests.support import at, body, mapping, page, price, run, values, write_tables
@@ -114,6 +115,21 @@ def test_a_killed_load_is_repaired_by_starting_again(spark, table, store, monkey
     assert reopened.diagnostics.read().count() == 2
 
 
+def test_the_recovery_drill_restarts_from_a_half_finished_store(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", feed_pages=[*USD_PAGES, EUR_PAGE])
+    output, left_behind = str(tmp_path / "store"), []
+
+    def second_attempt(store, *arguments, **options):
+        left_behind.append((ledger_of(store), store.prices.read().count()))
+        return load_snapshot(store, *arguments, **options)
+
+    monkeypatch.setattr(loads, "load_snapshot", second_attempt)
+    report = loads.restart_ingest(spark, data_dir, output=output)
+    assert left_behind == [([("EUR", "RUNNING", None), ("USD", "SUCCEEDED", 3)], 2)]
+    assert mapping(report, "currency_code", "refreshed_rows") == {"USD": 2, "EUR": 1}
+    assert values(PriceStore(spark, output).diagnostics.read(), "diagnostic_id") == [(1,), (2,)]
+
+
 def test_the_command_line_loads_and_then_queries_the_store(spark, table, store, tmp_path, capsys):
     landing, saved = str(tmp_path / "landing"), str(tmp_path / "saved")
     land_pages(table("feed_pages", *USD_PAGES), landing)

@@ -15,7 +15,17 @@ from ratebook.streaming.current_prices import CurrentPrices
 from ratebook.streaming.ingest import IncrementalIngest
 from ratebook.streaming.progress import RunProgress
 from ratebook.streaming.throughput import FeedThroughput
-from tests.support import assert_as_stated, body, item, mapping, page, price, values, write_tables
+from tests.support import (
+    arrow_table,
+    assert_as_stated,
+    body,
+    item,
+    mapping,
+    page,
+    price,
+    values,
+    write_tables,
+)
 
 JOBS = {
     "incremental_ingest": (
@@ -102,3 +112,28 @@ def test_a_query_resumes_in_its_output_folder(spark, tmp_path):
         counts = streams.stream_feed_throughput(spark, data_dir, str(tmp_path / "job"))
         assert values(counts, "item_count", "invalid_count") == [(2, 1)]
     assert len(list(tmp_path.glob("job/*/write=*"))) == 1
+
+
+def test_the_incremental_query_takes_its_pages_in_several_batches(spark, tmp_path):
+    pages = [page(1, body(("a", 1)), start=True), page(2, body(("a", 2)), "EUR", start=True)]
+    data_dir = write_tables(tmp_path / "data", feed_pages=pages)
+    stored = streams.incremental_ingest(spark, data_dir, output=str(tmp_path / "store"))
+    assert mapping(stored, "currency_code", "retail_price") == {"USD": 1, "EUR": 2}
+    assert len(list(tmp_path.glob("store/*/checkpoint/commits/[0-9]"))) == 2
+
+
+def test_a_started_job_follows_new_files(spark, tmp_path):
+    inbox = tmp_path / "feed_items.parquet"
+    inbox.mkdir()
+    job = FeedThroughput(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path), "feed_items"), "100 milliseconds")
+    try:
+        for count in (1, 2):
+            pq.write_table(arrow_table("feed_items", [item(count)]), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{count}.parquet")
+            # The first call may end with a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(job.result(), "item_count") == [(count,)]
+    finally:
+        query.stop()

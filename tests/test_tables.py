@@ -1,5 +1,6 @@
 """Rewritable tables and the shared scratch folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from ratebook.sources.folders import Folder
 from ratebook.sources.inputs import read_prices
 from ratebook.sources.scratch import Scratch, discard_scratch, materialize, shared_folder
 from ratebook.sources.store import PriceStore
-from tests.support import mapping, price, run, values, write_tables
+from tests.support import listing, mapping, price, run, values, write_tables
 
 
 def test_a_rewrite_replaces_the_table_and_spares_earlier_readers(prices, store):
@@ -50,15 +51,16 @@ def test_a_confined_merge_rewrites_only_its_partitions(spark, prices, tmp_path):
     assert euro_files() == before != []
 
 
-def test_appends_read_like_merges_and_get_folded_in(prices, store):
+@pytest.mark.parametrize("share, folders_left", [(0.25, 1), (100, 2)])
+def test_appends_read_like_merges_and_get_folded_in(prices, store, share, folders_left):
     table = store.prices
-    table.MAX_UNFOLDED_APPENDS = 2
+    table.MAX_APPENDED_FOLDERS, table.MAX_APPENDED_SHARE = 2, share
     folder_counts = []
     for amount in range(4):
         table.append(prices(price(amount=amount), price(f"m{amount}", currency="EUR")))
         assert mapping(table.read(), "meter_id", "retail_price")["m"] == amount
         folder_counts.append(len(table.folders()))
-    assert folder_counts == [1, 2, 3, 1]
+    assert folder_counts == [1, 2, 3, folders_left]
 
     table.append(prices(price("m0", amount=7, currency="EUR")))
     table.merge(prices(price(amount=8)), F.col("currency_code") == "USD")
@@ -90,6 +92,19 @@ def test_prices_are_stored_exactly_by_currency_in_key_order(spark, data_root, st
         assert keys == sorted(keys)
 
 
+def test_one_pull_of_the_map_is_read_alone(table, store, capsys):
+    listed = [
+        listing("a", "202601"),
+        listing("b", "202604"),
+        listing("c", "202604", currency="EUR"),
+    ]
+    store.snapshot_map.merge(table("snapshot_map", *listed))
+    pull = store.snapshot_map.read().where("snapshot_id = '202604' AND currency_code = 'USD'")
+    pull.explain("formatted")
+    assert re.search("PartitionFilters: .*202604.*USD", capsys.readouterr().out)
+    assert values(pull, "meter_id") == [("b",)]
+
+
 def test_a_missing_table_is_empty_only_in_a_store(spark, table, store):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_prices(spark, store.path)
