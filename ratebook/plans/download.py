@@ -26,7 +26,8 @@ def download_snapshot(
     """Fetch this month's pulls and land the complete ones; returns each pull with its run.
 
     A pull that breaks off is FAILED and lands nothing, so it cannot spoil the next attempt. A
-    complete one stays RUNNING: only the load that merges it may call it SUCCEEDED.
+    complete one stays RUNNING: only the load that merges it may call it SUCCEEDED. Where a
+    pull lands twice in one zone, the later prices win but a load counts the items of both.
     """
     currencies = checked_currencies(currencies)
     started = clock()

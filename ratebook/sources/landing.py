@@ -5,6 +5,7 @@ a damaged page survives exactly as it came, and many pages share one splittable
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratebook.schemas import FEED_PAGES, PULL_KEY
 from ratebook.sources.folders import Folder
@@ -14,6 +15,9 @@ PAGES_PER_FILE = 500
 # By default Spark writes times to JSON with milliseconds only.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Folder columns go last. A stream that starts on an empty zone cannot find that out by itself.
+_LANDED = StructType(sorted(FEED_PAGES, key=lambda field: field.name in PULL_KEY))
+
 
 def land_pages(pages: DataFrame, landing_dir: str, pages_per_file: int = PAGES_PER_FILE) -> None:
     """Add `pages` to the landing zone. Landing a page twice only makes a harmless copy."""
@@ -34,7 +38,7 @@ def count_landed_files(spark: SparkSession, landing_dir: str) -> int:
 
 def read_landed_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All pages in the landing zone."""
-    return _as_pages(spark.read.json(landing_dir, FEED_PAGES, mode="FAILFAST"))
+    return _as_pages(spark.read.json(landing_dir, _LANDED, mode="FAILFAST"))
 
 
 def stream_landed_pages(
@@ -42,7 +46,7 @@ def stream_landed_pages(
 ) -> DataFrame:
     """The pages in the landing zone, and those that land later, as a stream."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_pages(reader.json(landing_dir, FEED_PAGES, mode="FAILFAST"))
+    return _as_pages(reader.json(landing_dir, _LANDED, mode="FAILFAST"))
 
 
 def _as_pages(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = TABLE_SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    # Spark moves the columns by which a folder is partitioned to the end.
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def stream_table(

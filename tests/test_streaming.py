@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from ratebook.queries import streams
 from ratebook.sources.inputs import read_prices
+from ratebook.sources.landing import land_pages, stream_landed_pages
 from ratebook.sources.plain import stream_table
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.alerts import PriceAlerts
@@ -45,6 +46,12 @@ JOBS = {
 }
 
 
+def wait_for(query) -> None:
+    # The first call may end with a listing that began before the newest file was there.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_overlapping_deliveries_and_a_crash(spark, data_root, tmp_path, name):
     source, build = JOBS[name]
@@ -131,9 +138,23 @@ def test_a_started_job_follows_new_files(spark, tmp_path):
         for count in (1, 2):
             pq.write_table(arrow_table("feed_items", [item(count)]), tmp_path / "draft")
             (tmp_path / "draft").rename(inbox / f"{count}.parquet")
-            # The first call may end with a listing that began before the file was there.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            wait_for(query)
             assert values(job.result(), "item_count") == [(count,)]
     finally:
         query.stop()
+
+
+def test_a_stream_may_start_before_the_first_page_lands(spark, table, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = RunProgress(spark, str(tmp_path / "job"))
+    query = job.start(stream_landed_pages(spark, str(landing)), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land_pages(table("feed_pages", page(1, body(("a", 1)), start=True)), str(landing))
+        wait_for(query)
+    finally:
+        query.stop()
+    assert values(job.result(), "snapshot_id", "currency_code", "item_count") == [
+        ("202701", "USD", 1)
+    ]
