@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.graphs import shortest_distances
+from ratebook.operators.skew import HeavyKeys
 from ratebook.schemas import PULL_KEY
 from ratebook.sources.scratch import materialize
 
@@ -12,30 +13,24 @@ def follow_links(facts: DataFrame) -> DataFrame:
     """Every page that links reach from a start page, with its `page_no` and the link's `outcome`.
 
     The nodes of the graph are URLs, since a link leads to all pages of its pull with that URL.
-    Every join here is between written tables, where Spark splits a skewed key by itself.
     """
     facts = materialize(facts)
-    urls = materialize(
-        facts.groupBy(*PULL_KEY, "page_url").agg(
-            F.min("page_id").alias("node"), F.every("is_start").alias("only_starts")
-        )
-    )
-    targets = urls.withColumnsRenamed({"page_url": "next_page_link", "node": "target"})
-    pages = materialize(
-        facts.join(urls.drop("only_starts"), [*PULL_KEY, "page_url"]).join(
-            targets, [*PULL_KEY, "next_page_link"], "left"
-        )
-    )
+    page_count = facts.count()
+    pages = materialize(_with_nodes(facts, page_count))
     distances = shortest_distances(
         pages.where("target IS NOT NULL")
         .selectExpr(*PULL_KEY, "if(is_start, NULL, node) AS source", "target", "1 AS length")
         .hint("rebalance", *PULL_KEY)
     )
-    return (
-        pages.join(distances, "node", "left")
+    reached = (
+        HeavyKeys(pages, ["node"], total=page_count)
+        .join(pages, distances, "left")
         .withColumn("distance", F.expr("if(is_start, 0, distance)"))
         .where("distance IS NOT NULL")
-        .join(distances.toDF("target", "target_distance"), "target", "left")
+    )
+    return (
+        HeavyKeys(pages, ["target"], total=page_count)
+        .join(reached, distances.toDF("target", "target_distance"), "left")
         .selectExpr(
             "page_id",
             *PULL_KEY,
@@ -48,3 +43,14 @@ def follow_links(facts: DataFrame) -> DataFrame:
                     ELSE 'linked' END AS outcome""",
         )
     )
+
+
+def _with_nodes(facts: DataFrame, page_count: int) -> DataFrame:
+    """Pages with a number for their own URL, `node`, and for the one they link to, `target`."""
+    url, link = [*PULL_KEY, "page_url"], [*PULL_KEY, "next_page_link"]
+    nodes = facts.groupBy(url).agg(
+        F.min("page_id").alias("node"), F.every("is_start").alias("only_starts")
+    )
+    targets = nodes.withColumnsRenamed({"page_url": "next_page_link", "node": "target"})
+    placed = HeavyKeys(facts, url, total=page_count).join(facts, nodes.drop("only_starts"))
+    return HeavyKeys(facts, link, total=page_count).join(placed, targets, "left")

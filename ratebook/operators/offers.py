@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.money import change_ratio, is_paid, weighted_sum
 from ratebook.functions.names import folded, is_named
 from ratebook.operators.merge import precedence, snapshot_winners, with_overwritten
+from ratebook.operators.skew import HeavyKeys
 from ratebook.schemas import PRICE_KEY, SERIES_KEY
 
 HOURS_PER_YEAR = 8760
@@ -125,18 +126,23 @@ def tariffs(items: DataFrame, snapshot_id: str) -> DataFrame:
     )
 
 
-def price_alerts(items: DataFrame, current: DataFrame, percent: int = 10) -> DataFrame:
-    """Each distinct base rate that is at least `percent` away from its series' `current` row."""
+def base_rates(items: DataFrame) -> DataFrame:
+    """The distinct base rates that the items give each price key, as `new_price`."""
+    priced = items.where(is_base_rate() & F.isnotnull("retail_price"))
+    return priced.selectExpr(*PRICE_KEY, "retail_price AS new_price").distinct()
+
+
+def price_alerts(rates: DataFrame, current: DataFrame, percent: int = 10) -> DataFrame:
+    """Those `base_rates` that are at least `percent` away from their series' `current` row."""
     stored = current.where(is_paid()).selectExpr(
         *SERIES_KEY, "effective_start_date AS stored_start_date", "retail_price AS stored_price"
     )
-    arriving = items.where(is_base_rate()).selectExpr(*PRICE_KEY, "retail_price AS new_price")
     rose = weighted_sum((100, "new_price"), (-100 - percent, "stored_price")) >= 0
     fell = weighted_sum((100, "new_price"), (-100 + percent, "stored_price")) <= 0
     return (
-        arriving.join(stored, SERIES_KEY)
+        HeavyKeys(rates, SERIES_KEY)
+        .join(rates, stored)
         .where(F.expr("effective_start_date >= stored_start_date") & (rose | fell))
         .select(*PRICE_KEY, "new_price", "stored_price")
-        .distinct()
         .withColumn("change_ratio", change_ratio("stored_price", "new_price"))
     )

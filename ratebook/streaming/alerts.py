@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.items import valid_items
-from ratebook.operators.offers import price_alerts
+from ratebook.operators.offers import base_rates, price_alerts
 from ratebook.operators.prices import current_rows
 from ratebook.schemas import DOUBLE, MONEY, PRICE_KEY, TEXT, TIME, schema_of
+from ratebook.sources.scratch import Scratch
 from ratebook.sources.tables import KeyedTable, Table, without_repeats
 from ratebook.streaming.job import StreamJob
 
@@ -17,8 +18,7 @@ _ALERTS = schema_of(_VERSION, new_price=MONEY, stored_price=MONEY, change_ratio=
 class PriceAlerts(StreamJob):
     """Compares raw feed items with the current `prices` as they were at the job's first start.
 
-    That baseline is written once. Batches then neither recompute it nor join an aggregate, so
-    Spark can split the join where one meter floods a batch.
+    That baseline is written once, so batches do not recompute it and a restart does not move it.
     """
 
     def __init__(
@@ -32,9 +32,11 @@ class PriceAlerts(StreamJob):
             self._baseline.replace(current_rows(prices))
 
     def add_batch(self, batch: DataFrame) -> None:
-        raised = price_alerts(valid_items(batch), self._baseline.read(), self._percent)
-        new = raised.join(self._alerts.read(), [*PRICE_KEY, "new_price"], "left_anti")
-        self._alerts.append(new)
+        with Scratch(self.spark) as scratch:
+            rates = scratch.keep(base_rates(valid_items(batch)))
+            raised = price_alerts(rates, self._baseline.read(), self._percent)
+            new = raised.join(self._alerts.read(), [*PRICE_KEY, "new_price"], "left_anti")
+            self._alerts.append(new)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

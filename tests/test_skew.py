@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import skew
 from ratebook.operators.groups import middle_values
-from tests.support import mapping, values
+from ratebook.operators.offers import base_rates, price_alerts
+from tests.support import mapping, price, values
 
 FIXED_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
@@ -93,3 +94,18 @@ def test_medians_are_exact_for_heavy_groups_with_ties(spark, split_heavy_keys):
     )
     medians = middles.selectExpr("key", "(lower_middle + upper_middle) / 2 AS median")
     assert mapping(medians, "key", "median") == {k: statistics.median(v) for k, v in groups.items()}
+
+
+def test_a_meter_that_floods_the_alerts_is_split(spark, prices, settings, split_heavy_keys):
+    items = spark.range(20_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, string(id), 'm') AS meter_id",
+        "TIMESTAMP_NTZ '2026-01-01' AS effective_start_date",
+        "'USD' AS currency_code",
+        "CAST(id + 1 AS DECIMAL(38, 10)) AS retail_price",
+        "'Consumption' AS price_type",
+        "0 AS tier_minimum_units",
+    )
+    with settings(FIXED_PARTITIONS):
+        alerts = price_alerts(base_rates(items), prices(price()))
+        assert alerts.count() == 13_333
+        assert largest_share(alerts) < 0.25
