@@ -4,19 +4,18 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 than its share of one pass.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.skew import HeavyKeys
 from ratebook.sources.scratch import Scratch, materialize
 
 _MAX_EDGES_IN_MEMORY = 1_000_000
+_UNREACHED = 2**61
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -46,19 +45,29 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 def _follow_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The edges, and an edge from outside to every node that they reach among themselves."""
     for edges in _bounded_tables(batches):
-        onward = defaultdict(list)
-        for source, target, length in _rows(edges):
-            onward[source].append((length, target))
-        distances, frontier = {}, sorted(onward[None])
-        while frontier:
-            distance, node = heapq.heappop(frontier)
-            if node not in distances:
-                distances[node] = distance
-                for length, target in onward[node]:
-                    heapq.heappush(frontier, (distance + length, target))
+        nodes, source, target = _numbered_ends(edges["source"], edges["target"])
+        outside = nodes.is_null().to_numpy(zero_copy_only=False)
+        distance = _local_distances(source, target, edges["length"].to_numpy(), outside)
+        reached = np.flatnonzero(~outside & (distance < _UNREACHED))
         yield from edges.to_batches()
-        reached = [[None] * len(distances), list(distances), list(distances.values())]
-        yield pa.record_batch(reached, edges.schema.set(0, edges.field(0).with_nullable(True)))
+        ways_in = [pa.nulls(len(reached), pa.int64()), nodes.take(reached), distance[reached]]
+        yield pa.record_batch(ways_in, edges.schema.set(0, edges.field(0).with_nullable(True)))
+
+
+def _local_distances(
+    source: np.ndarray, target: np.ndarray, length: np.ndarray, is_start: np.ndarray
+) -> np.ndarray:
+    """The passes of `_jump_back` on arrays, until no distance shrinks."""
+    distance = np.where(is_start, 0, _UNREACHED)
+    has_one_way_in = np.bincount(target, minlength=len(distance)) == 1
+    way_in = np.zeros(len(distance), np.int64)
+    way_in[target] = np.arange(len(target))
+    while (distance[source] + length < distance[target]).any():
+        np.minimum.at(distance, target, distance[source] + length)
+        skip, before = has_one_way_in[source], way_in[source]
+        length = np.where(skip, np.minimum(length + length[before], _UNREACHED), length)
+        source = np.where(skip, source[before], source)
+    return distance
 
 
 def _shortest_edges(edges: DataFrame) -> DataFrame:
@@ -93,57 +102,67 @@ def _jump_back(edges: DataFrame, open_edges: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every `node` of the text `(a, b)` edges with its `component`, named after some member.
+    """Every `node` of the `(a, b)` edges with its `component`, named after some member.
 
     Each task merges the edges that it happens to hold into clusters. Clusters that share a node
-    are the edges of the next, smaller graph.
+    are the edges of the next, smaller graph. Loops and edges with a null end are ignored.
     """
     with Scratch(edges.sparkSession) as scratch:
         levels = []
-        for level in count():
-            clusters = scratch.keep(_local_clusters(edges, seed=level))
-            leaders = clusters.groupBy("node").agg(F.min("cluster").alias("component"))
-            levels.append(scratch.keep(leaders))
-            memberships = clusters.count()
-            if memberships == levels[-1].count():
-                break
-            touching = HeavyKeys(clusters, ["node"], total=memberships).join(clusters, levels[-1])
-            edges = touching.selectExpr("cluster AS a", "component AS b")
-        components = levels.pop()
-        for finer in reversed(levels):
+        while not (clusters := scratch.keep(_local_clusters(edges, seed=len(levels)))).isEmpty():
+            levels.append(clusters)
+            # However many edges a node has, it is in only one cluster per piece of a task.
+            leader = F.min("component").over(Window.partitionBy("node"))
+            edges = clusters.select(F.col("component").alias("a"), leader.alias("b"))
+        components = levels.pop().distinct() if levels else clusters
+        for clusters in reversed(levels):
+            finer = clusters.groupBy("node").agg(F.min("component").alias("component"))
             coarser = components.selectExpr("node AS component", "component AS merged")
-            joined = HeavyKeys(finer, ["component"]).join(finer, coarser, "left")
+            joined = HeavyKeys(clusters, ["component"]).join(finer, coarser, "left")
             components = joined.selectExpr("node", "coalesce(merged, component) AS component")
         return materialize(components)
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the numbers below `nodes`, the least one that the edges `(a, b)` lead to."""
+    least = np.arange(nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while ((further := least[least]) != least).any():
+            least = further
+        a, b = least[a], least[b]
+    return least
+
+
 def _local_clusters(edges: DataFrame, seed: int) -> DataFrame:
     # Clusters are named after their least hash, drawn anew each time. With the order of the ids
     # instead, a sorted chain spread over many tasks would shrink by just one node per pass.
     ranked = (
         edges.where("a != b")
-        .distinct()
         .hint("rebalance", "b")
-        .selectExpr(f"xxhash64({seed}, a)", "a", f"xxhash64({seed}, b)", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
     )
-    return ranked.mapInArrow(_union_find, "node string, cluster string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(_merge_locally, f"node {kind}, component {kind}")
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for edges in _bounded_tables(batches):
-        parents = {}
-        for a_rank, a, b_rank, b in _rows(edges):
-            low, high = sorted([_root(parents, (a_rank, a)), _root(parents, (b_rank, b))])
-            parents[high] = low
-        clusters = [_root(parents, node)[1] for node in parents]
-        yield pa.record_batch({"node": [name for _, name in parents], "cluster": clusters})
+        nodes, a, b = _numbered_ends(edges["a"], edges["b"])
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[a], ranks[b] = edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()
+        by_rank = np.argsort(ranks)
+        nodes, place = nodes.take(by_rank), np.argsort(by_rank)
+        names = nodes.take(least_connected(place[a], place[b], len(nodes)))
+        yield pa.record_batch({"node": nodes, "component": names})
 
 
-def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = parents[parent]
-        node = parents[node]
-    return node
+def _numbered_ends(*ends: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct nodes of some edges, and both ends of the edges as positions among them."""
+    both = pa.concat_arrays([end.combine_chunks() for end in ends])
+    coded = both.dictionary_encode(null_encoding="encode")
+    return coded.dictionary, *np.split(coded.indices.to_numpy(), 2)
 
 
 def _bounded_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -156,7 +175,3 @@ def _bounded_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             held = []
     if held:
         yield pa.Table.from_batches(held)
-
-
-def _rows(table: pa.Table) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in table.columns))

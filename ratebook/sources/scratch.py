@@ -36,10 +36,10 @@ class Scratch:
         self._spark = spark
         self._path = new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back, free of their lineage and with a known size."""
         path = f"{self._path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
