@@ -1,20 +1,24 @@
-"""Suggesting a service family from the words in a meter's names."""
+"""Suggesting a service family from the words in a meter's names.
+
+The model is multinomial naive Bayes. It is a table with a row per word that is joined to the
+meters, so it holds every word of the catalog and never has to fit into one machine.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.names import folded
+from ratebook.operators.groups import first_per_group
 from ratebook.operators.prices import current_rows, in_currency
+from ratebook.operators.skew import HeavyKeys
 from ratebook.schemas import BASE_CURRENCY
 from ratebook.sources.scratch import materialize
 
 _NAMES = ["product_name", "sku_name", "meter_name", "unit_of_measure"]
+_SMOOTHING = 0.5
 
-# The model keeps the most frequent words, so its size does not grow with the catalog.
-_VOCABULARY_SIZE = 2**15
+# Every meter has this word. So its counts are the family sizes, and it offers all families to all.
+_COMMON_WORD = "*"
 
 
 def suggest_families(
@@ -35,22 +39,47 @@ def suggest_families(
             is_wanted.alias("is_wanted"),
         )
     )
-    training, wanted = meters.where("NOT is_wanted"), meters.where("is_wanted")
-    if training.isEmpty():
-        return wanted.selectExpr("meter_id", "actual_family", "string(NULL) AS predicted_family")
-    stages = [
-        StringIndexer(inputCol="actual_family", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.5),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    families = IndexToString(
-        inputCol="prediction", outputCol="predicted_family", labels=model.stages[0].labels
+    wanted = meters.where("is_wanted")
+    counts = materialize(
+        meters.where("NOT is_wanted")
+        .selectExpr("actual_family AS family", "explode(words) AS word")
+        .groupBy("word", "family")
+        .count()
+    )
+    best = first_per_group(_log_odds(wanted, counts), ["meter_id"], [F.desc("log_odds"), "family"])
+    return wanted.join(best, "meter_id", "left").selectExpr(
+        "meter_id", "actual_family", "family AS predicted_family"
+    )
+
+
+def _log_odds(meters: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per meter and family.
+
+    Each known word is first charged as if the family had never used it, and then credited with
+    the `gain` from its real count. So pairs of a word and a family that never met need no row.
+    """
+    vocabulary = counts.select("word").distinct().count()
+    families = counts.groupBy("family").agg(
+        F.expr(f"ln(sum(count) FILTER (WHERE word = '{_COMMON_WORD}')) AS prior"),
+        F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * vocabulary)).alias("unused_word"),
+    )
+    gain = F.log1p(F.col("count") / _SMOOTHING).alias("gain")
+    model = counts.groupBy("word").agg(F.collect_list(F.struct("family", gain)).alias("gains"))
+    words = meters.selectExpr("meter_id", "explode(words) AS word")
+    gains = (
+        HeavyKeys(words, ["word"])
+        .join(words, model)
+        .groupBy("meter_id")
+        # Sorted, the gains of equal names add up to the very same number.
+        .agg(F.expr("count(*) AS known"), F.expr("sort_array(flatten(collect_list(gains))) AS all"))
+        .selectExpr("meter_id", "known", "inline(all)")
+        .groupBy("meter_id", "known", "family")
+        .agg(F.sum("gain").alias("gain"))
     )
-    # Under another name, a family that training never saw cannot trip the indexer.
-    scored = model.transform(wanted.withColumnRenamed("actual_family", "known"))
-    return families.transform(scored).selectExpr(
-        "meter_id", "known AS actual_family", "predicted_family"
+    return (
+        HeavyKeys(counts, ["family"])
+        .join(gains, families)
+        .withColumn("log_odds", F.expr("prior + known * unused_word + gain"))
     )
 
 
@@ -60,4 +89,4 @@ def _words() -> Column:
         rf"transform(split(lower(coalesce({name}, '')), r'\s+'), word -> concat('{name}:', word))"
         for name in _NAMES
     )
-    return F.expr(f"array_distinct(concat({', '.join(tagged)}))")
+    return F.expr(f"array_distinct(concat(array('{_COMMON_WORD}'), {', '.join(tagged)}))")

@@ -2,10 +2,12 @@
 
 The model is `ln price = SKU effect + region effect`, fitted by least squares with a ridge on the
 region effects. The best effect of a SKU is simply its mean residual, so SKUs can be eliminated,
-which leaves one equation per region. Spark sums those equations up in a single pass.
+which leaves one equation per region. Spark sums those equations up in a single pass, and keeps
+their matrix while conjugate gradients solve them; only one number per region is ever collected.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +21,14 @@ from ratebook.schemas import BASE_CURRENCY, DOUBLE, LONG, TEXT, schema_of
 from ratebook.sources.local import local_table
 from ratebook.sources.scratch import Scratch
 
-# Up to here the matrix (32 MB) is solved directly; beyond, it stays on the cluster.
-MAX_REGIONS_SOLVED_DIRECTLY = 2000
+_TOLERANCE = 1e-11
+_MAX_STEPS = 1000
 
 _EQUATIONS = "region string, other string, coefficient double, residual double, meters long"
 _FACTORS = schema_of(region=TEXT, meter_count=LONG, price_factor=DOUBLE)
 
 
-def region_price_factors(
-    prices: DataFrame,
-    currency: str = BASE_CURRENCY,
-    max_direct: int = MAX_REGIONS_SOLVED_DIRECTLY,
-) -> DataFrame:
+def region_price_factors(prices: DataFrame, currency: str = BASE_CURRENCY) -> DataFrame:
     """A `price_factor` per region. The factors multiply to 1."""
     skus = (
         regional_offers(in_currency(prices, currency))
@@ -48,13 +46,13 @@ def region_price_factors(
             .agg(*(F.sum(name).alias(name) for name in ["coefficient", "residual", "meters"]))
         )
         diagonal = equations.where("region = other").collect()
-        index = {row.region: place for place, row in enumerate(diagonal)}
-        residuals = np.array([row.residual for row in diagonal])
-        if len(index) <= max_direct:
-            effects = np.linalg.solve(_collected_matrix(equations, index), residuals)
-        else:
-            effects = _conjugate_gradients(lambda x: _product(equations, index, x), residuals)
-    factors = zip(index, (row.meters for row in diagonal), np.exp(effects))
+        regions = [row.region for row in diagonal]
+        effects = _conjugate_gradients(
+            partial(_product, equations, regions),
+            target=np.array([row.residual for row in diagonal]),
+            scales=np.array([1 + row.coefficient for row in diagonal]),
+        )
+    factors = zip(regions, (row.meters for row in diagonal), np.exp(effects))
     return local_table(prices.sparkSession, factors, _FACTORS)
 
 
@@ -78,31 +76,25 @@ def _partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         )
 
 
-def _collected_matrix(equations: DataFrame, index: dict[str, int]) -> np.ndarray:
-    entries = equations.select("region", "other", "coefficient").toArrow().to_pandas()
-    matrix = np.identity(len(index))
-    cells = tuple(entries[side].map(index).to_numpy(int) for side in ["region", "other"])
-    matrix[cells] += entries["coefficient"].to_numpy()
-    return matrix
-
-
-def _product(equations: DataFrame, index: dict[str, int], vector: np.ndarray) -> np.ndarray:
+def _product(equations: DataFrame, regions: list[str], vector: np.ndarray) -> np.ndarray:
     """The matrix times `vector`, computed on the cluster."""
     schema = schema_of(other=TEXT, value=DOUBLE)
-    values = local_table(equations.sparkSession, zip(index, vector), schema)
+    values = local_table(equations.sparkSession, zip(regions, vector), schema)
     rows = equations.join(values, "other").groupBy("region").agg(F.expr("sum(coefficient * value)"))
     sums = dict(rows.collect())
-    return vector + np.array([sums[region] for region in index])
+    return vector + np.array([sums[region] for region in regions])
 
 
 def _conjugate_gradients(
-    product: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+    product: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scales: np.ndarray
 ) -> np.ndarray:
-    solution, rest, direction = np.zeros_like(target), target, target
-    while np.linalg.norm(rest) > 1e-11 * np.linalg.norm(target):
-        image = product(direction)
-        step = (rest @ rest) / (direction @ image)
-        solution, next_rest = solution + step * direction, rest - step * image
-        direction = next_rest + (next_rest @ next_rest) / (rest @ rest) * direction
-        rest = next_rest
-    return solution
+    """Dividing by the diagonal, `scales`, evens out large and small regions and saves steps."""
+    solution, rest, direction = np.zeros_like(target), target, target / scales
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(rest) <= _TOLERANCE * np.linalg.norm(target):
+            return solution
+        image, progress = product(direction), rest @ (rest / scales)
+        step = progress / (direction @ image)
+        solution, rest = solution + step * direction, rest - step * image
+        direction = rest / scales + rest @ (rest / scales) / progress * direction
+    raise ArithmeticError(f"the region factors did not settle in {_MAX_STEPS} steps")

@@ -8,13 +8,14 @@ so nothing from the cutoff on can reach a risk.
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.names import folded
 from ratebook.functions.times import time_literal
 from ratebook.operators.prices import in_currency
+from ratebook.operators.skew import HeavyKeys
 from ratebook.schemas import BASE_CURRENCY
 from ratebook.sources.scratch import materialize
 
@@ -24,8 +25,8 @@ _FEATURES = {
     "quiet_time": "ln(1 + quiet_days / 365)",
     "age": "ln(1 + age_days / 365)",
 }
-# Services are hashed into buckets, which bounds the model however many there are.
-_SERVICE_BUCKETS = 4096
+# A service's rate is drawn towards the overall one as if by this many average meters.
+_PRIOR_METERS = 20
 
 
 def reprice_risk(prices: DataFrame, cutoff: datetime, currency: str = BASE_CURRENCY) -> DataFrame:
@@ -39,18 +40,24 @@ def _with_risk(meters: DataFrame, training: DataFrame) -> DataFrame:
     """Logistic regression on a meter's own history and on how often its service reprices."""
     if training.isEmpty():
         return meters.withColumn("risk", F.lit(0.5))
-    encoder = TargetEncoder(
-        inputCol="service", outputCol="service_rate", smoothing=20, handleInvalid="keep"
-    ).fit(training)
     features = [*_FEATURES, "service_rate"]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    examples = assembler.transform(encoder.transform(training).withMetadata("service_rate", {}))
+    examples = assembler.transform(with_service_rates(training, training))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
     log_odds = sum(
         (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)),
         F.lit(model.intercept),
     )
-    return encoder.transform(meters).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+    return with_service_rates(meters, training).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+
+
+def with_service_rates(meters: DataFrame, training: DataFrame) -> DataFrame:
+    """`meters` with `service_rate`, the smoothed mean `label` of their `service` in `training`."""
+    [overall] = training.select(F.avg("label")).first()
+    rate = (F.sum("label") + _PRIOR_METERS * overall) / (F.count("*") + _PRIOR_METERS)
+    rates = training.groupBy("service").agg(rate.alias("service_rate"))
+    rated = HeavyKeys(meters, ["service"]).join(meters, rates, "left")
+    return rated.fillna(overall, ["service_rate"])
 
 
 def _histories(versions: DataFrame, cutoff: datetime) -> DataFrame:
@@ -77,7 +84,7 @@ def _histories(versions: DataFrame, cutoff: datetime) -> DataFrame:
             "past_versions",
             "repriced",
             "double(repriced) AS label",
-            f"pmod(hash(service), {_SERVICE_BUCKETS}) AS service",
+            "coalesce(concat('named ', service), 'unnamed') AS service",
             *(f"{value} AS {name}" for name, value in _FEATURES.items()),
         )
     )

@@ -3,10 +3,11 @@
 A successor has the retired meter's currency, region, service and unit, first appears within about
 one load of the retirement, outlives it, and starts at between half and twice its last price.
 Names must agree too, as closely as possible: the rules below are tried in order. Under the first
-rule with any candidate, the one nearest in price wins.
+rule with any candidate, the one with the most similar names and then the nearest price wins.
 
 Meters that agree under a rule form a block. Sorting a block by price puts each retired meter
-between its two nearest candidates, so the best match is found exactly without forming pairs.
+between its two nearest candidates, so the best match is found exactly without forming pairs. For
+reworded names, a similarity join of the distinct names first tells which blocks to look in.
 """
 
 import math
@@ -16,25 +17,36 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.names import folded
 from ratebook.operators.ledger import load_times
-from ratebook.operators.skew import OrderedGroups, last_known
+from ratebook.operators.similarity import similar_sets
+from ratebook.operators.skew import HeavyKeys, OrderedGroups, last_known
 from ratebook.operators.snapshots import loads_after
 from ratebook.schemas import SERIES_KEY
 from ratebook.sources.scratch import materialize
 
 MAX_PRICE_FACTOR = 2.0
 
+# Names are reworded if they share this part of all their word stems, in any order, and the SKU
+# keeps its numbers. Stems forgive shortened words and slips; the numbers rule out other sizes.
+MIN_SHARED_STEMS = 0.5
+_STEM_LETTERS = 4
+
 _SHARED_NAMES = ["arm_region_name", "service_name", "unit_of_measure"]
 _COMPARED_NAMES = ["product_name", "sku_name", "meter_name"]
 
+# Of two such marks in a row, as in "SG4 g2", the first is a size.
+_GENERATION = r"(?:gen|[gv])\d+\b"
+
 # Per rule: the names that must agree, and a pattern for what is ignored in them.
 _NAME_RULES = {
     "same_names": (_COMPARED_NAMES, r"\s"),
-    "next_generation": (_COMPARED_NAMES, r"\s|(?:gen|[gv])\d+\b"),
+    "next_generation": (_COMPARED_NAMES, rf"\s|{_GENERATION}(?!\s*{_GENERATION})"),
+    "reworded": (_COMPARED_NAMES, r"^\s+"),
     "moved_product": (["sku_name", "meter_name"], r"\s"),
     "resized": (_COMPARED_NAMES, r"[\s\d]"),
     "same_product": (["product_name"], r"\s"),
 }
 
+_REWORDED = list(_NAME_RULES).index("reworded")
 _BLOCK = ["names", "rule", "handover"]
 
 # Prices are placed on a scale of whole numbers, with free and unpriced meters far below the rest.
@@ -50,7 +62,7 @@ def meter_successors(prices: DataFrame, runs: DataFrame) -> DataFrame:
         _nearest_candidates(retired, lives.where("is_new"))
         .where(f"gap <= {round(math.log(MAX_PRICE_FACTOR) * _STEPS_PER_LOG) + 1}")
         .groupBy(SERIES_KEY)
-        .agg(F.expr("min(struct(rule, gap, candidate)) AS best"))
+        .agg(F.expr("min(struct(rule, -similarity, gap, candidate)) AS best"))
     )
     return retired.join(best, SERIES_KEY, "left").select(
         *SERIES_KEY,
@@ -94,14 +106,13 @@ def _nearest_candidates(retired: DataFrame, newcomers: DataFrame) -> DataFrame:
     seekers = _in_blocks(retired.selectExpr(*SERIES_KEY, "last.*", "loads_missed AS handover"))
     handovers = F.expr("explode(sequence(loads_since_start - 1, loads_since_start + 1))")
     candidate = F.struct("meter_id", "effective_start_date", "retail_price", "place")
-    candidates = (
+    offers = (
         _in_blocks(newcomers.select("*", "first.*"))
         .withColumn("handover", handovers)
         .where("handover > loads_missed")
-        .groupBy(*_BLOCK, "place")
-        .agg(F.min(candidate).alias("candidate"))
     )
-    entries = seekers.select(*_BLOCK, "place", *SERIES_KEY)
+    candidates = offers.groupBy(*_BLOCK, "place").agg(F.min(candidate).alias("candidate"))
+    entries = _with_rewordings(seekers, offers).select(*_BLOCK, "place", "similarity", *SERIES_KEY)
     both_ways = (
         materialize(entries.unionByName(candidates, allowMissingColumns=True))
         .withColumn("direction", F.expr("explode(array(1, -1))"))
@@ -117,6 +128,26 @@ def _nearest_candidates(retired: DataFrame, newcomers: DataFrame) -> DataFrame:
     )
 
 
+def _with_rewordings(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """`seekers` where, under the rule for reworded names, each stands in all similar blocks."""
+    is_reworded = F.col("rule") == _REWORDED
+    words = rf"regexp_extract_all(concat_ws(' ', {', '.join(_COMPARED_NAMES)}), r'[\pL\pN]+', 0)"
+    numbers = r"sort_array(regexp_extract_all(sku_name, r'\d+', 0))"
+    shared = ", ".join(f"coalesce({name}, '')" for name in _SHARED_NAMES)
+    scope = F.expr(f"xxhash64(handover, currency_code, {shared}, {numbers})")
+
+    def stem_sets(rows: DataFrame) -> DataFrame:
+        stems = F.expr(f"array_distinct(transform({words}, word -> left(word, {_STEM_LETTERS})))")
+        return rows.where(is_reworded).select(scope, "names", stems).toDF("scope", "id", "tokens")
+
+    similar = similar_sets(stem_sets(seekers), stem_sets(offers), MIN_SHARED_STEMS)
+    seeking = seekers.where(is_reworded).withColumn("scope", scope).withColumnRenamed("names", "id")
+    moved = HeavyKeys(seeking, ["scope", "id"]).join(seeking, similar)
+    return seekers.where(~is_reworded).unionByName(
+        moved.withColumnRenamed("other_id", "names"), allowMissingColumns=True
+    )
+
+
 def _in_blocks(versions: DataFrame) -> DataFrame:
     """One row per version and `rule`, with hashed `names` and a `place` on the price scale."""
 

@@ -10,8 +10,9 @@ from ratebook.models.family_classifier import suggest_families
 from ratebook.models.price_model import held_out_prices
 from ratebook.models.price_paths import price_path_clusters
 from ratebook.models.region_factors import region_price_factors
-from ratebook.models.repricing import reprice_risk
+from ratebook.models.repricing import reprice_risk, with_service_rates
 from ratebook.models.successors import meter_successors
+from ratebook.operators.similarity import similar_sets
 from ratebook.queries import estimates
 from ratebook.sources.inputs import read_prices
 from tests.support import at, duck, mapping, price, run, values
@@ -75,6 +76,23 @@ def test_risk_exists_with_nothing_or_one_outcome_to_learn_from(prices, starts):
     assert 0 <= meter.risk <= 1
 
 
+def test_every_service_has_a_rate_of_its_own(spark):
+    training = spark.range(20_000).selectExpr("string(id) AS service", "double(id % 2) AS label")
+    rates = with_service_rates(training, training).select("label", "service_rate").distinct()
+    assert mapping(rates, "label", "service_rate") == pytest.approx({0: 10 / 21, 1: 11 / 21})
+
+
+def test_families_are_learned_from_any_number_of_words(spark, prices, split_heavy_keys):
+    meters = spark.range(4 * 70_000).selectExpr(
+        "string(id) AS meter_id",
+        "'USD' AS currency_code",
+        "concat('word', id DIV 4) AS product_name",
+        "string(id DIV 4 % 5) AS service_family",
+    )
+    suggested = suggest_families(meters.to(prices().schema), F.expr("int(meter_id) % 4 = 0"))
+    assert suggested.where("actual_family = predicted_family").count() == 70_000
+
+
 def test_families_of_unseen_products(spark, data_root):
     rows = estimates.service_family_classifier(spark, f"{data_root}/sf0.1").toPandas()
     known = rows.dropna(subset="actual_family")
@@ -117,8 +135,7 @@ def test_moves_are_clipped_and_equal_ones_share_a_cluster(prices):
     assert paths["soaring"][:3] == (0, 0.5, 0.5) and paths["soaring"][3] != paths["flat"][3]
 
 
-@pytest.mark.parametrize("max_direct", [100, 0])
-def test_region_factors_equal_the_full_least_squares_fit(prices, max_direct):
+def test_region_factors_equal_the_full_least_squares_fit(prices):
     draw, regions, skus = random.Random(0), ["", "a", "b", "c", "lonely"], 12
     sold = [
         (draw.randrange(skus - 1), draw.randrange(4), draw.randrange(1, 999)) for _ in range(60)
@@ -142,7 +159,7 @@ def test_region_factors_equal_the_full_least_squares_fit(prices, max_direct):
         ),
         price("no region", sku_id="0"),
     ).fillna("Consumption", ["price_type"])
-    factors = mapping(region_price_factors(rows, max_direct=max_direct), "region", "price_factor")
+    factors = mapping(region_price_factors(rows), "region", "price_factor")
     assert factors == pytest.approx(dict(zip(regions, np.exp(effects))), rel=1e-9)
 
 
@@ -185,6 +202,50 @@ def test_successors_are_the_best_named_and_then_the_nearest_priced(table, prices
     ]
 
 
+def test_reworded_names_are_found_among_look_alikes(table, prices):
+    runs = table("snapshot_runs", *(run(day, started=day) for day in LOADS))
+    original = ("Docuvane Corkemras SGg4 Dedicated", "Standard SG4 g4", "SG4 g4 Query Units")
+    rewordings = {
+        "shortened": ("D Corkemr SGg4 Dedic.", "Std SG4 g4", "SG4 g4 Query Units"),
+        "reordered": ("Dedicated SGg4 Corkemras Docuvane", "g4 SG4 Standard", "Query Units SG4 g4"),
+        "misspelt": ("Docuvane Crokemras SGg4 Dedicated", "Standrad SG4 g4", "SG4 g4 Querry Units"),
+        "extended": (f"{original[0]} II", f"{original[1]} II", "SG4 g4 II Query Units"),
+        "rebranded": ("Paperly Corkemras SGg4 Lite", "Core SG4 g4", "SG4 g4 Query Units"),
+    }
+    resized = tuple(name.replace("SG4", "SG8") for name in original)
+    unrelated = ("Frostbin Archive Nuvlor Series", "Basic B4 g4", "B4 g4 Data Kept")
+
+    def meter(name, region, names, amount=10, start="2024-08-15", seen="2025-10-02"):
+        named = dict(zip(["product_name", "sku_name", "meter_name"], names))
+        return price(f"{name} {region}", start, amount, seen=seen, arm_region_name=region, **named)
+
+    rows = []
+    for kind, names in rewordings.items():
+        rows += [meter("old", kind, original, 10, "2023-01-01", "2024-07-02")]
+        rows += [meter("new", kind, names, 12), meter("resized", kind, resized)]
+        rows += [meter(f"unrelated {n}", kind, unrelated) for n in range(30)]
+    matched = meter_successors(prices(*rows), runs)
+    assert values(matched, "meter_id", "successor_meter_id", "matched_by") == [
+        (f"old {kind}", f"new {kind}", "reworded") for kind in sorted(rewordings)
+    ]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_the_similarity_join_misses_no_pair(spark, split_heavy_keys, threshold):
+    draw = random.Random(0)
+    sets = [(n % 2, n, sorted(set(draw.choices("aaabbcdefghijk", k=n % 9)))) for n in range(160)]
+    left, right = sets[:80], sets[80:]
+    schema = "scope int, id int, tokens array<string>"
+    tables = (spark.createDataFrame(side, schema) for side in (left, right))
+    assert values(similar_sets(*tables, threshold), "id", "other_id") == [
+        (a, b)
+        for scope, a, ours in left
+        for other_scope, b, theirs in right
+        if scope == other_scope and ours
+        if len({*ours} & {*theirs}) / len({*ours, *theirs}) >= threshold
+    ]
+
+
 def test_successors_equal_a_comparison_of_all_pairs(table, prices, split_heavy_keys):
     draw = random.Random(0)
     days = ["2023-06-01", *(f"{load[:8]}20" for load in LOADS)]
@@ -198,6 +259,7 @@ def test_successors_equal_a_comparison_of_all_pairs(table, prices, split_heavy_k
         rules = {
             "same_names": old == new,
             "next_generation": old[:3] == new[:3],
+            "reworded": old[2:] == new[2:] and (old[0] == new[0] or old[1] == new[1]),
             "moved_product": old[1:] == new[1:],
             "resized": old[:2] == new[:2],
             "same_product": old[0] == new[0],
