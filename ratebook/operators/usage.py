@@ -87,14 +87,18 @@ def region_move_savings(usage: DataFrame, prices: DataFrame) -> DataFrame:
 def tiered_costs(usage: DataFrame, tariffs: DataFrame) -> DataFrame:
     """The monthly cost per account and meter under volume tiers, from `offers.tariffs`."""
     monthly = _positive_totals(usage, month_start("used_utc").alias("usage_month"))
-    units_in_tier = "greatest(double(least(quantity, tier_end) - tier_start), 0)"
+    # Spark rounds decimals of 38 digits to compare or subtract them. A month's sum needs fewer.
+    used = "CAST(quantity AS DECIMAL(36, 10))"
+    units_in_tier = " - ".join(
+        f"CAST(least({used}, {bound}) AS DECIMAL(36, 10))" for bound in ("tier_end", "tier_start")
+    )
     return (
         HeavyKeys(usage, SERIES_KEY)
         .join(monthly, tariffs)
         .groupBy("account_id", *SERIES_KEY, "usage_month", "quantity")
         .agg(
-            F.expr("int(count_if(tier_start < quantity)) AS tiers_used"),
-            F.expr(f"sum({units_in_tier} * double(tier_price)) AS cost"),
+            F.expr(f"int(count_if(tier_start < {used})) AS tiers_used"),
+            F.expr(f"sum(double({units_in_tier}) * double(tier_price)) AS cost"),
         )
     )
 

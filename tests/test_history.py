@@ -6,7 +6,7 @@ import pytest
 
 from ratebook.operators import anomalies, history, offers, regions, snapshots, usage
 from ratebook.operators.items import valid_items
-from tests.support import item, listing, mapping, money, price, run, use, values
+from tests.support import at, item, listing, mapping, money, price, run, use, values
 
 YEAR_2025 = history.Quarters(date(2025, 1, 1), date(2025, 10, 1))
 
@@ -148,3 +148,124 @@ def test_tiers_charge_only_the_units_within_them(table):
         (100, 1, 180),
         (150, 2, 230),
     ]
+
+
+@pytest.mark.parametrize(
+    "second_start, cost", [("0.99996", 99.99604), ("0.0009765625", 1.0966796875)]
+)
+def test_tier_bounds_keep_all_their_decimals(table, second_start, cost):
+    tiers = [item(0, amount="100"), item(1, amount="1", tier_minimum_units=second_start)]
+    tiers.append(item(2, amount="5", tier_minimum_units="9e27"))
+    raw = table("feed_items", *tiers).fillna("Consumption", ["price_type"])
+    tariffs = offers.tariffs(valid_items(raw), "202601")
+    costs = usage.tiered_costs(table("meter_usage", use(1)), tariffs)
+    assert values(costs, "tiers_used", "cost") == [(2, pytest.approx(cost, rel=1e-14))]
+
+
+def test_exchange_rates_are_medians_and_the_audit_finds_the_stray(prices):
+    local = {"a": 8, "b": 9, "c": "9.2", "d": "9.555"}
+    rows = prices(
+        *(price(meter, amount=10) for meter in "abcde"),
+        *(price(meter, amount=amount, currency="EUR") for meter, amount in local.items()),
+        price("e", "2025-01-02", 99, "EUR"),
+    )
+    rates = anomalies.implied_exchange_rates(rows)
+    assert values(rates, "pair_count", "min_rate", "median_rate", "max_rate") == [
+        pytest.approx((4, 0.8, 0.91, 0.9555))
+    ]
+    strays = mapping(anomalies.currency_price_audit(rows), "meter_id", "deviation")
+    assert strays == {"a": pytest.approx(-11 / 91)}
+
+
+def test_movers_are_ranked_by_their_ratio(prices):
+    moves = {"a": (2, 3), "b": (1, 4), "c": (3, 1), "d": (4, 3), "free": (0, 9)}
+    rows = prices(
+        *(
+            price(meter, f"{year}-01-01", amount, service_name="Disks ")
+            for meter, amounts in moves.items()
+            for year, amount in enumerate(amounts, 2024)
+        )
+    )
+    assert values(history.top_price_movers(rows, 1), "direction", "meter_id", "price_ratio") == [
+        ("cut", "c", money("0.333333")),
+        ("rise", "b", 4),
+    ]
+
+
+def test_a_diff_compares_the_newest_listed_versions(table, prices):
+    old, new = "2024-01-01", "2025-01-01"
+    listed = [("same", "1", old), ("same", "2", old), ("gone", "1", old), ("came", "2", new)]
+    listed += [("up", "1", old), ("up", "2", old), ("up", "2", new)]
+    listed += [("back", "1", new), ("back", "2", old)]
+    snapshot_map = table("snapshot_map", *(listing(*row) for row in listed))
+    stored = prices(price("up", old, 1), price("up", new, 2), price("gone", old, 3))
+    diff = snapshots.snapshot_diff(snapshot_map, stored, "1", "2")
+    assert values(diff, "meter_id", "change_kind", "old_price", "new_price") == [
+        ("back", "older", None, None),
+        ("came", "added", None, None),
+        ("gone", "removed", 3, None),
+        ("up", "newer", 1, 2),
+    ]
+
+
+def test_only_successful_later_loads_retire_a_meter(table, prices):
+    runs = table(
+        "snapshot_runs",
+        run("1", started="2025-04-01"),
+        run("2", started="2025-07-01"),
+        run("3", status="FAILED", started="2025-10-01"),
+        run("3", "EUR", started="2025-10-01"),
+    )
+    rows = prices(
+        price("gone", "2024-01-01", 1, seen="2025-01-01"),
+        price("gone", "2024-06-01", 2, seen="2024-07-01"),
+        price("sold", seen="2025-07-01"),
+    )
+    retired = snapshots.retired_meters(rows, runs)
+    assert values(retired, "meter_id", "last_seen_utc", "missed_runs", "retail_price") == [
+        ("gone", at("2025-01-01"), 2, 2)
+    ]
+
+
+def test_a_restatement_is_measured_against_the_previous_snapshot(table):
+    amounts = {"202601": "1", "202604": "1.0", "202607": "2", "202610": None}
+    raw = table("feed_items", *(item(snapshot=month, amount=n) for month, n in amounts.items()))
+    shown = ["snapshot_id", "previous_snapshot_id", "old_price", "new_price"]
+    assert values(offers.restated_prices(valid_items(raw)), *shown) == [
+        ("202607", "202604", 1, 2),
+        ("202610", "202607", 2, None),
+    ]
+
+
+def test_a_reservation_saves_against_every_hour_of_its_term(table):
+    hourly = {"price_type": "Consumption", "unit_of_measure": "1 Hour"}
+    raw = table(
+        "feed_items",
+        item(0, amount="1", **hourly),
+        item(1, amount="0.1", tier_minimum_units="100", **hourly),
+        item(2, amount="6570", price_type="Reservation", reservation_term="1 Year"),
+        item(3, amount="13140", price_type="reservation", reservation_term="3 years "),
+    )
+    savings = offers.reservation_savings(valid_items(raw))
+    assert mapping(savings, "term_years", "saving_ratio") == {1: 0.25, 3: 0.5}
+
+
+def test_the_price_effect_leaves_out_meters_without_a_base_price(table, prices):
+    rows = prices(price(amount=2), price(start="2025-06-10", amount=3), price("new", "2025-02-01"))
+    lines = table(
+        "meter_usage", use(1, quantity=10), use(2, used="2025-06-20", quantity=5), use(3, "new")
+    )
+    impact = usage.price_change_impact(lines, rows, at("2025-01-01"))
+    shown = ["usage_month", "line_count", "actual_cost", "base_cost", "price_effect"]
+    assert values(impact, *shown) == [(date(2025, 6, 1), 2, 35, 30, 5)]
+
+
+def test_a_move_goes_to_the_cheapest_paid_meter_of_the_sku(table, prices):
+    regional = {"dear": 5, "cheap": 2, "free": 0}
+    rows = prices(
+        *(price(name, amount=n, sku_id="s", arm_region_name=name) for name, n in regional.items()),
+        price("other", sku_id="t", arm_region_name="x"),
+    )
+    lines = table("meter_usage", *[use(1, "dear", quantity=4)] * 2, use(2, "cheap"))
+    moves = usage.region_move_savings(lines, rows)
+    assert values(moves, "meter_id", "target_region", "saving") == [("dear", "cheap", 12)]
