@@ -39,6 +39,7 @@ def price_outliers(prices: DataFrame, factor: int = 5, min_peers: int = 3) -> Da
     comparable = is_paid() & F.isnotnull("sku_id")
     peers = OrderedGroups(prices.where(comparable), sku, ["retail_price"], F.col("retail_price"))
     offers = paid_current_rows(prices).where(comparable).select("meter_id", *sku, "retail_price")
+    offers = peers.computed_once(offers)
 
     def against_median(price_weight: int, median_weight: int) -> Column:
         middles = ((-median_weight, middle) for middle in ["lower_middle", "upper_middle"])

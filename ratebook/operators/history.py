@@ -84,7 +84,8 @@ def price_periods(prices: DataFrame) -> DataFrame:
         version_no=running_sum(one),
         series_length=over_group(F.sum, one),
     )
-    openers = versions.where("before IS DISTINCT FROM struct(retail_price)")
+    openers = versions.where("before IS DISTINCT FROM struct(retail_price)").drop("before")
+    openers = series.computed_once(openers)
     periods = series.with_columns(openers, next=following("effective_start_date", "version_no"))
     return periods.selectExpr(
         *SERIES_KEY,

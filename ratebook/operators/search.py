@@ -1,7 +1,7 @@
 """Searching the current prices by product, SKU, service or meter name, dearest hits first."""
 
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -47,10 +47,15 @@ def batch_search(prices: DataFrame, searches: DataFrame) -> DataFrame:
 
     The searches become constants of the plan, a hundred at a time: each pattern is compiled once,
     and a price row is tested against all of them where it lies, without a join. Passes after the
-    first are written out, so that no plan grows with the number of searches.
+    first are written out, so that no plan grows with the number of searches. Searches for very
+    many rows get passes of their own, since they would keep the others from being trimmed early.
     """
     searchable = _searchable(prices)
-    passes = batched(_requests(searches).toLocalIterator(), _SEARCHES_PER_PASS)
+    is_deep = F.col("max_rows") > _MAX_ROWS_TRIMMED_BY_SPARK
+    passes = chain.from_iterable(
+        batched(_requests(searches).where(kind).toLocalIterator(), _SEARCHES_PER_PASS)
+        for kind in (~is_deep, is_deep)
+    )
     answers = _ranked_hits(searchable, next(passes, ()))
     for number, requests in enumerate(passes):
         if number == 0:

@@ -18,6 +18,7 @@ from pyspark.sql.window import WindowSpec
 
 from ratebook.schemas import INT, LONG, schema_of
 from ratebook.sources.local import local_table
+from ratebook.sources.scratch import materialize
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HEAVY_ROWS_SETTING = "spark.ratebook.skew.minHeavyRows"
@@ -72,6 +73,10 @@ class HeavyKeys:
         lookup = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
         return rows.join(lookup, [*self.keys, "_salt"], how).drop("_salt")
 
+    def computed_once(self, rows: DataFrame) -> DataFrame:
+        """Splitting reads its input twice, so with heavy keys costly `rows` are written first."""
+        return materialize(rows) if self._shares else rows
+
     def _sample_heavy_rows(
         self, rows: DataFrame, position: Column | None, total: int | None
     ) -> list[tuple[int, float | None]]:
