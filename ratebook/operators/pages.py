@@ -46,21 +46,22 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 
 def unpacked_pages(pages: DataFrame) -> DataFrame:
-    """One row per raw item beside the columns of `scanned_pages`, page copies once.
+    """One row per raw item beside the columns of `scanned_pages`, without a shuffle.
 
     A page without items keeps one row whose `item_pos` is null. So one pass over the JSON serves
-    `items_of`, `facts_of` and `unreadable_pages`.
+    `items_of`, `facts_of` and `unreadable_pages`. Copies of a page give copies of its rows, which
+    the steps of a load ignore at no extra cost.
     """
-    once = pages.dropDuplicates(["page_id"]).withColumn("body", _with_long_numbers_quoted("body"))
     members = (
         f"try_cast(item.{ITEM_MEMBERS[field.name]} AS {field.dataType.simpleString()}) "
         f"AS {field.name}"
         for field in RAW_ITEM
     )
     return (
-        _decoded(once, _RAW_ITEM)
+        _decoded(pages, _RAW_ITEM, _with_long_numbers_quoted("body"))
         .selectExpr("*", "posexplode_outer(items) AS (item_pos, item)")
-        .selectExpr(*PAGE_FACTS, "body", "problem", "item_pos", *members)
+        .selectExpr("*", *members)
+        .drop("items", "item")
     )
 
 
@@ -70,9 +71,10 @@ def items_of(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("item_pos IS NOT NULL").drop(*page_only, "body", "problem")
 
 
-def facts_of(unpacked: DataFrame) -> DataFrame:
-    """The `page_facts` of unpacked pages."""
-    return unpacked.where("item_pos IS NULL OR item_pos = 0").select(PAGE_FACTS)
+def facts_of(unpacked: DataFrame, *further: str) -> DataFrame:
+    """The `page_facts` of unpacked pages, and any `further` columns that the pages came with."""
+    openers = unpacked.where("item_pos IS NULL OR item_pos = 0")
+    return openers.select(*PAGE_FACTS, *further).distinct()
 
 
 def unreadable_pages(decoded: DataFrame) -> DataFrame:
@@ -113,17 +115,23 @@ def pull_progress(facts: DataFrame) -> DataFrame:
 def member_kinds(pages: DataFrame) -> DataFrame:
     """Per snapshot, how many items send each JSON member with each kind of value."""
     # Items come in few shapes. Counting those first leaves little to take apart member by member.
-    shapes = (
-        _decoded(pages.dropDuplicates(["page_id"]), "map<string, variant>")
-        .selectExpr("snapshot_id", "explode_outer(items) AS item")
+    page_shapes = (
+        _decoded(pages, "map<string, variant>")
+        .selectExpr("snapshot_id", "page_id", "posexplode_outer(items) AS (item_pos, item)")
         .groupBy(
             "snapshot_id",
-            F.expr("reverse(map_keys(item))").alias("names"),
-            F.expr(
-                "reverse(transform(map_values(item), v -> schema_of_variant(v)))"
-            ).alias("types"),
+            "page_id",
+            F.expr("reverse(map_keys(item)) AS names"),
+            F.expr("reverse(transform(map_values(item), v -> schema_of_variant(v))) AS types"),
         )
-        .count()
+        .agg(F.expr("count(*) AS deliveries"), F.expr("count_if(item_pos = 0) AS first_items"))
+    )
+    # A page came as often as its first item did.
+    shapes = (
+        page_shapes.withColumn("copies", F.expr("sum(first_items) OVER (PARTITION BY page_id)"))
+        .where("copies > 0")
+        .groupBy("snapshot_id", "names", "types")
+        .agg(F.expr("sum(deliveries DIV copies) AS count"))
     )
     # Of a member that an item repeats, the last value counts.
     by_type = shapes.withColumn("member_name", F.explode(F.array_distinct("names"))).withColumn(
@@ -141,12 +149,15 @@ def member_kinds(pages: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(pages: DataFrame, item_type: str) -> DataFrame:
-    """Pages with their facts, their `problem` and their `items` as an array of `item_type`."""
+def _decoded(pages: DataFrame, item_type: str, json: Column | None = None) -> DataFrame:
+    """Pages with their facts, their `problem` and their `items` as an array of `item_type`.
+
+    `json` is parsed in place of the body, which stays exactly as it was sent.
+    """
 
     def parsed(element_type: str) -> str:
         # Spark ignores whatever follows the first JSON value; inside an envelope it is an error.
-        envelope = """concat('{"pages":[', body, '],"closed":true}')"""
+        envelope = """concat('{"pages":[', json, '],"closed":true}')"""
         page = f"struct<Items: array<{element_type}>, NextPageLink: string>"
         schema = f"pages array<{page}>, closed boolean, _corrupt_record string"
         return f"from_json({envelope}, '{schema}', {_STRICT_JSON})"
@@ -173,12 +184,14 @@ def _decoded(pages: DataFrame, item_type: str) -> DataFrame:
         END"""
     retried = f"if(direct._corrupt_record IS NULL, NULL, {parsed('string')})"
     return (
-        pages.selectExpr("*", f"{parsed(item_type)} AS direct")
+        pages.withColumn("json", F.col("body") if json is None else json)
+        .selectExpr("*", f"{parsed(item_type)} AS direct")
         .selectExpr("*", f"{retried} AS retried")
         .selectExpr("*", f"{page} AS page")
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             *PAGE_HEADER,
+            *(name for name in pages.columns if name not in FEED_PAGES.names),
             "problem IS NULL AS readable",
             "if(problem IS NULL, coalesce(array_size(page.Items), 0), NULL) AS item_count",
             "if(problem IS NULL, nullif(page.NextPageLink, ''), NULL) AS next_page_link",
@@ -194,8 +207,6 @@ def _with_long_numbers_quoted(body: Column | str) -> Column:
 
     Spark reads a JSON number into a text column by way of a double, but a string as it is.
     """
-    for column in NUMBER_COLUMNS:
-        member = f'"{ITEM_MEMBERS[column]}"'
-        number = rf"{member}\s*:\s*{_BEYOND_DOUBLE}({_JSON_NUMBER})"
-        body = F.regexp_replace(body, number, f'{member}:"$1"')
-    return body
+    members = "|".join(ITEM_MEMBERS[column] for column in NUMBER_COLUMNS)
+    number = rf'"({members})"\s*:\s*{_BEYOND_DOUBLE}({_JSON_NUMBER})'
+    return F.regexp_replace(body, number, '"$1":"$2"')

@@ -28,7 +28,7 @@ def paged_feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per item of every readable page, valid or not."""
     raw_items = pages.items_of(pages.unpacked_pages(read_table(spark, data_dir, "feed_pages")))
-    return items.checked_items(raw_items).drop("fetched_utc")
+    return items.checked_items(raw_items.drop("fetched_utc").distinct())
 
 
 def load_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

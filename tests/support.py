@@ -2,8 +2,11 @@
 
 import json
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -127,6 +130,17 @@ def mapping(rows: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """For each shuffle of a plan, the columns that it carries."""
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_text(rows), re.MULTILINE)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
