@@ -56,3 +56,9 @@ def month_start(time: str) -> Column:
 def minute_start(time: str) -> Column:
     """The time cut to the minute."""
     return F.expr(f"{time} - make_dt_interval(0, 0, 0, extract(SECOND FROM {time}))")
+
+
+def iso_text(time: str) -> Column:
+    """The time in ISO 8601, with six digits of fraction only if it has one."""
+    spelled = f"replace(string({time}), ' ', 'T')"
+    return F.expr(f"if(contains({spelled}, '.'), rpad({spelled}, 26, '0'), {spelled})")

@@ -4,6 +4,7 @@ Changes are functions from the old table to the new one, with the time passed in
 one row per snapshot and currency, so it and any list of pulls are safe to broadcast.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -25,7 +26,7 @@ def has_status(status: str) -> Column:
 
 def put_runs(runs: DataFrame, new_runs: DataFrame) -> DataFrame:
     """The ledger with `new_runs` added, each in place of the row with exactly its key."""
-    added = new_runs.withColumns({"item_count": _ledger_count("item_count"), "is_new": F.lit(True)})
+    added = new_runs.withColumn("is_new", F.lit(True))
     both = added.select(*SNAPSHOT_RUNS.names, "is_new").unionByName(runs, allowMissingColumns=True)
     return first_per_group(both, PULL_KEY, [F.desc_nulls_last("is_new")]).drop("is_new")
 
@@ -49,15 +50,20 @@ def finish_runs(runs: DataFrame, outcomes: DataFrame, now: datetime) -> DataFram
         F.isnotnull("outcome"),
         finished_utc=time_literal(now),
         status=F.col("outcome.status"),
-        item_count=_ledger_count("outcome.item_count"),
+        item_count=F.col("outcome.item_count"),
     ).drop("outcome")
 
 
 def record_pulls(runs: DataFrame, pulls: DataFrame, is_complete: Column) -> DataFrame:
     """Record pulls by their fetch times: SUCCEEDED with `item_count` if complete, else RUNNING.
 
-    No clock is involved, so recording the same pulls again changes nothing.
+    No clock is involved, so recording the same pulls again changes nothing. A pull that is not
+    complete never reopens a run that has ended.
     """
+    ended = runs.where(has_status(SUCCEEDED) | has_status(FAILED))
+    pulls = pulls.join(
+        F.broadcast(ended.selectExpr(*PULL_KEY, "true AS has_ended")), PULL_KEY, "left"
+    ).where(is_complete | F.isnull("has_ended"))
     recorded = {
         "started_utc": F.col("first_fetched_utc"),
         "finished_utc": F.when(is_complete, F.col("last_fetched_utc")),
@@ -91,6 +97,17 @@ def run_summary(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"duration_seconds": duration, "items_per_second": rate})
 
 
+def with_short_count(report: DataFrame, runs: DataFrame, count: str = "item_count") -> DataFrame:
+    """A `report` on `runs` with its count as the 32-bit number that dashboards expect.
+
+    If any count is too large for that, the column keeps the ledger's 64 bits and a warning says so.
+    """
+    if runs.where("item_count IS NOT NULL AND try_cast(item_count AS INT) IS NULL").isEmpty():
+        return report.withColumn(count, F.col(count).cast("int"))
+    logging.getLogger(__name__).warning("%s exceeds 32 bits and is returned as a bigint", count)
+    return report
+
+
 def latest_runs(runs: DataFrame, limit: int = 1) -> DataFrame:
     """The most recently started runs, of any status."""
     return runs.orderBy(F.desc_nulls_last("started_utc"), *PULL_KEY).limit(limit)
@@ -157,10 +174,5 @@ def _set_where(rows: DataFrame, condition: Column, **values: Column) -> DataFram
     )
 
 
-def _ledger_count(count: str) -> Column:
-    """The count in the ledger's 32 bits; one that does not fit is unknown rather than fatal."""
-    return F.expr(f"try_cast({count} AS INT)")
-
-
 def _snapshot_id(time: str) -> Column:
     return F.expr(f"CAST(year({time}) * 100 + month({time}) AS STRING)").alias("snapshot_id")

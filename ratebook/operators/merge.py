@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.groups import first_per_group
 from ratebook.schemas import PRICE_ITEM, PRICE_KEY, PULL_KEY
+from ratebook.sources.tables import INCOMING
 
 CHUNK_SIZE = 90
 MAX_CHUNK_SIZE = 95
@@ -116,18 +117,19 @@ def ingest_counts(checked: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame
     )
 
 
-def merge_actions(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
-    """The table `after` a merge, with what the merge did to each row in `merge_action`."""
+def upsert_with_actions(rows: DataFrame) -> DataFrame:
+    """The price table's fold that also tells what the merge does to each row, in `merge_action`."""
     fields = F.expr(f"struct({', '.join(_PRICE_FIELDS)})")
-    compared = incoming.select(*PRICE_KEY, fields.alias("sent")).join(
-        before.select(*PRICE_KEY, fields.alias("held")), PRICE_KEY, "left"
+    newest_first = Window.partitionBy(PRICE_KEY).orderBy(F.desc("write"))
+    held = F.lead(fields).over(newest_first)
+    action = (
+        F.when(F.col("write") != INCOMING, "untouched")
+        .when(held.isNull(), "inserted")
+        .when(held == fields, "refreshed")
+        .otherwise("changed")
     )
-    actions = compared.selectExpr(
-        *PRICE_KEY,
-        "CASE WHEN held IS NULL THEN 'inserted' WHEN held = sent THEN 'refreshed' "
-        "ELSE 'changed' END AS merge_action",
-    )
-    return after.join(actions, PRICE_KEY, "left").fillna("untouched", ["merge_action"])
+    labelled = rows.withColumns({"merge_action": action, "_age": F.row_number().over(newest_first)})
+    return labelled.where("_age = 1").drop("_age")
 
 
 def with_overwritten(by_snapshot: DataFrame, *columns: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The store for ad-hoc SQL: three tables, four views and the `snapshot_prices` table function."""
 
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.schemas import TABLE_SCHEMAS
 from ratebook.sources.folders import Folder
 from ratebook.sources.plain import table_path
+from ratebook.sources.store import PriceStore
+from ratebook.sources.table_views import quoted_name, quoted_text
 
 TABLES = ("retail_prices", "snapshot_runs", "snapshot_map")
 VIEWS = ("current_prices", "price_history", "snapshot_run_summary", "service_pricing_summary")
 
 
+def database_for(folder: str) -> str:
+    """A database name that belongs to one data folder or store."""
+    return f"ratebook_{sha256(str(folder).encode()).hexdigest()[:12]}"
+
+
 def deploy(spark: SparkSession, data_dir: str, database: str, location: str) -> None:
     """Register the plain tables of `data_dir`, the views and the function in a database.
 
@@ -19,19 +27,30 @@ def deploy(spark: SparkSession, data_dir: str, database: str, location: str) ->
     are external, so no data is copied or touched and deploying again is always safe. Spark takes
     no database in a table function's name, so `USE` the database before calling the function.
     """
-    name = _quoted_name(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted_text(location)}")
+    name = _create_database(spark, database, location)
     for table in TABLES:
         path = Folder(spark, table_path(data_dir, table)).uri()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name}.{table} ({TABLE_SCHEMAS[table].toDDL()}) "
-            f"USING parquet LOCATION {_quoted_text(path)}"
+            f"USING parquet LOCATION {quoted_text(path)}"
         )
         spark.catalog.refreshTable(f"{name}.{table}")
     create_views(spark, database)
     create_snapshot_function(spark, database)
 
 
+def publish(store: PriceStore, database: str) -> None:
+    """The same objects over a store. They outlast the session and follow every later write.
+
+    The store remembers the database, and whichever job writes a table moves its view along.
+    Writers must therefore use the same catalog as the analysts.
+    """
+    _create_database(store.spark, database, Folder(store.spark, f"{store.path}/_database").uri())
+    store.publish_tables(database)
+    create_views(store.spark, database)
+    create_snapshot_function(store.spark, database)
+
+
 def expose(prices: DataFrame, runs: DataFrame, snapshot_map: DataFrame) -> None:
     """The same objects for this session only, over any DataFrames, such as a store's tables."""
     for name, rows in zip(TABLES, (prices, runs, snapshot_map)):
@@ -66,6 +85,24 @@ def row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def totals_by_currency(spark: SparkSession, snapshot_id: str) -> DataFrame:
+    """The rows and the sum of prices that each object of the current database shows."""
+    priced = ("retail_prices", "current_prices", "price_history", "snapshot_prices(:snapshot)")
+    totals = (
+        f"SELECT '{source.partition('(')[0]}' AS object_name, currency_code, count(*) AS row_count,"
+        f" {'sum(retail_price)' if source in priced else 'NULL'} AS price_sum"
+        f" FROM {source} GROUP BY currency_code"
+        for source in dict.fromkeys([*priced, *TABLES, *VIEWS])
+    )
+    return spark.sql(" UNION ALL ".join(totals), {"snapshot": snapshot_id})
+
+
+def _create_database(spark: SparkSession, database: str, location: str) -> str:
+    name = quoted_name(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted_text(location)}")
+    return name
+
+
 def _create(kind: str, name: str, database: str | None) -> str:
     return f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} {kind} {_prefix(database)}{name}"
 
@@ -75,12 +112,4 @@ def _definition(name: str, database: str | None) -> str:
 
 
 def _prefix(database: str | None) -> str:
-    return f"{_quoted_name(database)}." if database else ""
-
-
-def _quoted_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _quoted_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{quoted_name(database)}." if database else ""

@@ -3,54 +3,68 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.times import as_utc, snapshot_id_at, utc_now
+from ratebook.functions.times import as_utc, snapshot_id_at, time_literal, utc_now
+from ratebook.operators.groups import first_per_group
+from ratebook.operators.merge import CHUNK_SIZE
 from ratebook.operators.pages import pull_progress, scanned_pages, unreadable_pages
 from ratebook.plans.snapshot_load import Clock, Outcome, SnapshotLoad, checked_currencies
-from ratebook.schemas import DEFAULT_CURRENCIES, PULL_KEY
-from ratebook.sources.feed import PriceService, fetch_pages
-from ratebook.sources.landing import land_pages, read_landed_pages
+from ratebook.schemas import DEFAULT_CURRENCIES, FLAG, LONG, PULL_KEY, TEXT, schema_of
+from ratebook.sources.feed import PageSource
+from ratebook.sources.landing import land_pages, last_attempt, read_landed_pages
+from ratebook.sources.local import local_table
 from ratebook.sources.scratch import Scratch, materialize
 from ratebook.sources.store import PriceStore
 
+_PULLS = schema_of(
+    snapshot_id=TEXT, currency_code=TEXT, pages=LONG, unreadable_pages=LONG, items=LONG, landed=FLAG
+)
+_PAGE_ID_BITS = 31
+
+
+def download_and_load(
+    store: PriceStore,
+    source: PageSource,
+    landing_dir: str,
+    currencies: Sequence[str] = DEFAULT_CURRENCIES,
+    *,
+    chunk_size: int = CHUNK_SIZE,
+    clock: Clock = utc_now,
+) -> list[Outcome]:
+    """The whole refresh under one snapshot id, even if the month ends while it runs.
+
+    It loads only what it has just downloaded. So calling it again doubles nothing, and a clean
+    download repairs a bad one. A currency whose download fails is a failed one of the load.
+    """
+    currencies = checked_currencies(currencies)
+    load = SnapshotLoad(store, snapshot_id_at(clock()), chunk_size, clock)
+    load.prepare()
+    load.open_runs(currencies[:1])
+    attempt, _ = _download(load, source, landing_dir, currencies)
+    return load.run(read_landed_pages(store.spark, landing_dir, attempt), currencies)
+
 
 def download_snapshot(
     store: PriceStore,
-    service: PriceService,
+    source: PageSource,
     landing_dir: str,
     currencies: Sequence[str] = DEFAULT_CURRENCIES,
     clock: Clock = utc_now,
 ) -> DataFrame:
     """Fetch this month's pulls and land the complete ones; returns each pull with its run.
 
-    A pull that breaks off is FAILED and lands nothing, so it cannot spoil the next attempt. A
-    complete one stays RUNNING: only the load that merges it may call it SUCCEEDED. Where a
-    pull lands twice in one zone, the later prices win but a load counts the items of both.
+    A pull that breaks off is FAILED and lands nothing. A complete one takes the place of its
+    earlier attempts and stays RUNNING: only the load that merges it may call it SUCCEEDED.
     """
     currencies = checked_currencies(currencies)
-    started = clock()
-    load = SnapshotLoad(store, snapshot_id_at(started), clock=clock)
+    load = SnapshotLoad(store, snapshot_id_at(clock()), clock=clock)
     load.open_runs(currencies)
-    try:
-        with Scratch(store.spark) as scratch:
-            first_id = _first_page_id(started)
-            # Written before anything reads it, so that the service is asked once per page.
-            pages = scratch.keep(
-                fetch_pages(store.spark, service, load.snapshot_id, currencies, first_id)
-            )
-            pulls = materialize(pull_progress(account_for_pages(store, pages)))
-            broken = [pull.currency_code for pull in pulls.where("NOT is_complete").collect()]
-            land_pages(pages.where(~F.col("currency_code").isin(broken)), landing_dir)
-    except Exception:
-        load.abort()
-        raise
-    if broken:
+    _, pulls = _download(load, source, landing_dir, currencies)
+    if broken := [currency for _, currency, *_, landed in pulls if not landed]:
         load.close_runs([Outcome(currency, problem="missing_pages") for currency in broken])
-    report = pulls.selectExpr(
-        *PULL_KEY, "pages", "unreadable_pages", "item_count AS items", "is_complete AS landed"
-    )
+    report = local_table(store.spark, pulls, _PULLS)
     return report.join(store.runs.read().drop("item_count"), PULL_KEY)
 
 
@@ -66,6 +80,49 @@ def account_for_pages(store: PriceStore, pages: DataFrame) -> DataFrame:
     return scanned.drop("body")
 
 
-def _first_page_id(started: datetime) -> int:
-    """Leaves two billion ids per second, so a later download has the greater ids."""
-    return int((as_utc(started) - datetime(1970, 1, 1)).total_seconds()) << 31
+def _download(
+    load: SnapshotLoad, source: PageSource, landing_dir: str, currencies: Sequence[str]
+) -> tuple[int, list[tuple]]:
+    """Land the complete pulls as a new attempt; returns its number and a row per pull."""
+    spark, started = load.store.spark, as_utc(load.clock())
+    try:
+        seconds = int((started - datetime(1970, 1, 1)).total_seconds())
+        attempt = max(seconds, last_attempt(spark, landing_dir) + 1)
+        with Scratch(spark) as scratch:
+            # Written before anything reads it, so that the service is asked once per page.
+            fetched = scratch.keep(source.pages(spark, currencies))
+            ids = scratch.keep(_page_ids(fetched, first=attempt << _PAGE_ID_BITS))
+            pages = fetched.join(ids, "fetch_id").withColumns(
+                {
+                    "snapshot_id": F.lit(load.snapshot_id),
+                    "is_start": F.col("page_no") == 1,
+                    "fetched_utc": F.coalesce("fetched_utc", time_literal(started)),
+                }
+            )
+            found = {
+                currency: figures
+                for currency, *figures in pull_progress(account_for_pages(load.store, pages))
+                .select("currency_code", "pages", "unreadable_pages", "item_count", "is_complete")
+                .collect()
+            }
+            complete = [currency for currency, (*_, is_complete) in found.items() if is_complete]
+            landing = pages.where(F.col("currency_code").isin(complete))
+            land_pages(landing, landing_dir, attempt=attempt)
+    except Exception:
+        load.abort()
+        raise
+    nothing = (0, 0, 0, False)
+    return attempt, [(load.snapshot_id, code, *found.get(code, nothing)) for code in currencies]
+
+
+def _page_ids(fetched: DataFrame, first: int) -> DataFrame:
+    """One `fetch_id` per URL, with a `page_id` that rises with `page_no` and then with the URL.
+
+    Pages have one link each, so no `page_no` has more pages than there are chains.
+    """
+    url = ["currency_code", "page_url"]
+    once = first_per_group(fetched.drop("body"), url, ["page_no", "fetch_id"])
+    [chains] = once.groupBy("page_no").count().agg(F.zeroifnull(F.max("count"))).first()
+    rank = F.row_number().over(Window.partitionBy("page_no").orderBy(*url))
+    page_id = first + F.col("page_no").cast("long") * chains + rank
+    return once.select("fetch_id", page_id.alias("page_id"))

@@ -1,6 +1,12 @@
-"""Files for people and tools outside Spark. A new export replaces the last one for its readers."""
+"""Files for people and tools outside Spark.
 
-from collections.abc import Sequence
+An export lies in the folder `current` of its output, where any plain reader finds it. The next one
+is written beside it and takes that name once it is whole. If this run wrote the earlier export, it
+is removed; one from another run is kept under a name that starts with `_previous`.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -9,7 +15,18 @@ from pyspark.sql import functions as F
 from ratebook.functions.times import epoch_micros
 from ratebook.operators.dashboard import panels
 from ratebook.schemas import CATALOG_CURRENCIES
-from ratebook.sources.tables import FileFormat, Table
+from ratebook.sources.folders import Folder, own_name
+
+CURRENT = "current"
+
+
+class FileFormat(NamedTuple):
+    """A Spark file format with the options that make its round trip exact."""
+
+    name: str
+    write_options: Mapping[str, object] = {}
+    read_options: Mapping[str, object] = {}
+
 
 _SHEET_NAMES = ["service_name", "product_name", "sku_name", "arm_region_name", "unit_of_measure"]
 
@@ -52,17 +69,30 @@ def price_sheet(prices: DataFrame, currencies: Sequence[str] = CATALOG_CURRENCIE
 
 def export_price_sheet(
     prices: DataFrame, path: str, currencies: Sequence[str] = CATALOG_CURRENCIES
-) -> Table:
-    """Publish the `price_sheet` as CSV."""
-    return _publish(price_sheet(prices, currencies), path, file_format=CSV)
+) -> DataFrame:
+    """Publish the `price_sheet` as CSV, and read it back."""
+    return _publish(price_sheet(prices, currencies), path, CSV)
 
 
-def refresh_dashboard(prices: DataFrame, path: str) -> Table:
-    """Publish the dashboard's panels as JSON, in a folder per currency and panel."""
-    return _publish(panels(prices), path, file_format=JSON, partition_by=["currency_code", "panel"])
+def refresh_dashboard(prices: DataFrame, path: str) -> DataFrame:
+    """Publish the panels as JSON, in a folder per currency and panel, and read them back."""
+    return _publish(panels(prices), path, JSON, "currency_code", "panel")
 
 
-def _publish(rows: DataFrame, path: str, **options) -> Table:
-    table = Table(rows.sparkSession, path, rows.schema.toNullable(), **options)
-    table.replace(rows)
-    return table
+def _publish(rows: DataFrame, path: str, file_format: FileFormat, *partition_by: str) -> DataFrame:
+    output, draft = Folder(rows.sparkSession, path), own_name("_export")
+    if output.exists(CURRENT) and not output.matching(f"{CURRENT}/_export-*"):
+        raise FileExistsError(f"{path}/{CURRENT} is not an earlier export")
+    rows.write.partitionBy(list(partition_by)).save(
+        f"{path}/{draft}", file_format.name, **file_format.write_options
+    )
+    output.create_text(f"{draft}/{draft}", "")
+    if output.exists(CURRENT) and not output.remove_if_own(CURRENT):
+        output.rename(CURRENT, f"_previous-{uuid4().hex}")
+    output.rename(draft, CURRENT)
+    written = rows.sparkSession.read.load(
+        f"{path}/{CURRENT}", file_format.name, rows.schema.toNullable(), **file_format.read_options
+    )
+    # Spark reads the folder of an empty partition value back as null.
+    emptied = {name: F.coalesce(name, F.lit("")) for name in partition_by}
+    return written.withColumns(emptied).select(rows.columns)

@@ -88,9 +88,16 @@ class SnapshotLoad:
         check_chunk_size(self.chunk_size)
 
     def prepare(self) -> None:
-        """Note the call in the diagnostics and fail the runs that earlier calls left hanging."""
-        expire = partial(self.store.runs.update, ledger.expire_hung_runs, self.clock())
-        run_together(self.store.spark, self._log_call, expire)
+        """Note the call in the diagnostics and fail the runs that earlier calls left hanging.
+
+        Neither is needed for loading, so an error in either is only logged.
+        """
+        store, now = self.store, self.clock()
+        run_together(
+            store.spark,
+            partial(_try_to, store.diagnostics.update, ledger.log_call, "price_snapshot", now),
+            partial(_try_to, store.runs.update, ledger.expire_hung_runs, now),
+        )
 
     def run(self, pages: DataFrame, currencies: Sequence[str]) -> list[Outcome]:
         """Load the currencies in order, up to the first that is incomplete or has an invalid item.
@@ -135,12 +142,6 @@ class SnapshotLoad:
         except Exception:
             log.exception("Could not mark the runs of snapshot %s as failed", self.snapshot_id)
 
-    def _log_call(self) -> None:
-        try:
-            self.store.diagnostics.update(ledger.log_call, "price_snapshot", self.clock())
-        except Exception:
-            log.exception("Could not write the diagnostics; the load goes on")
-
     def _is_pull_of(self, currencies: Sequence[str]) -> Column:
         return (F.col("snapshot_id") == self.snapshot_id) & F.col("currency_code").isin(currencies)
 
@@ -165,6 +166,7 @@ class SnapshotLoad:
             rows = winners(items, self.chunk_size).withColumn("last_seen_utc", seen)
             writes.append(partial(store.prices.merge, rows, F.col("currency_code").isin(sound)))
             writes.append(partial(store.snapshot_map.merge, items, self._is_pull_of(sound)))
+            writes.append(partial(store.places.merge, items, self._is_pull_of(sound)))
         if outcomes[-1].problem:
             spoiled = unpacked.where(F.col("currency_code") == outcomes[-1].currency)
             writes.append(partial(store.rejected_items.append, rejected_items(items_of(spoiled))))
@@ -172,14 +174,16 @@ class SnapshotLoad:
         run_together(store.spark, *writes)
 
 
-def load_report(store: PriceStore, snapshot_id: str, seen_at: datetime) -> DataFrame:
-    """Per currency of the price table, what the store holds after the load at `seen_at`."""
+def load_report(
+    store: PriceStore, snapshot_id: str, seen_at: datetime, currencies: DataFrame | None = None
+) -> DataFrame:
+    """What the store holds after the load at `seen_at`, for `currencies` or all with a price."""
     in_snapshot = F.col("snapshot_id") == snapshot_id
     listed = store.snapshot_map.read().where(in_snapshot).distinct()
     mapped = listed.groupBy("currency_code").agg(F.count("*").alias("mapped_keys"))
     runs = store.runs.read().where(in_snapshot)
     runs = runs.select("currency_code", "status", "started_utc", "item_count")
-    return (
+    priced = (
         store.prices.read()
         .groupBy("currency_code")
         .agg(
@@ -187,7 +191,17 @@ def load_report(store: PriceStore, snapshot_id: str, seen_at: datetime) -> DataF
             F.count_if(F.col("last_seen_utc") == time_literal(seen_at)).alias("refreshed_rows"),
             F.sum("retail_price").alias("price_sum"),
         )
+    )
+    return (
+        (priced if currencies is None else currencies.join(priced, "currency_code", "left"))
         .join(mapped, "currency_code", "left")
-        .fillna(0, ["mapped_keys"])
+        .fillna(0, ["price_rows", "refreshed_rows", "mapped_keys"])
         .join(runs, "currency_code", "left")
     )
+
+
+def _try_to(update: Callable[..., None], change: Callable[..., DataFrame], *arguments) -> None:
+    try:
+        update(change, *arguments)
+    except Exception:
+        log.exception("%s failed; the load goes on", change.__name__)

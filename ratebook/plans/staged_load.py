@@ -1,4 +1,7 @@
-"""Loading items that are already decoded. Invalid ones are left out and fail nothing."""
+"""Loading items that are already decoded. Invalid ones are left out and fail nothing.
+
+Each merge is confined to the currencies or pulls that the items belong to.
+"""
 
 from datetime import datetime
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.times import time_literal
 from ratebook.operators import ledger, merge
 from ratebook.operators.items import checked_items, rejected_items, valid_items
-from ratebook.schemas import PULL_KEY
+from ratebook.schemas import PULL_KEY, TEXT, schema_of
 from ratebook.session import run_together
 from ratebook.sources.scratch import materialize
 from ratebook.sources.store import PriceStore
@@ -20,9 +23,19 @@ def upsert_snapshot(
     """Merge one snapshot into the price table; returns the written table with `merge_action`."""
     items = valid_items(raw_items.where(F.col("snapshot_id") == snapshot_id))
     incoming = materialize(merge.winners(items).withColumn("last_seen_utc", time_literal(now)))
-    before = store.prices.read()
-    store.prices.merge(incoming)
-    return merge.merge_actions(before, incoming, store.prices.read())
+    prices, places = store.prices, store.places
+    run_together(
+        store.spark,
+        lambda: prices.merge(incoming, prices.partitions_of(incoming), merge.upsert_with_actions),
+        lambda: places.merge(incoming, places.partitions_of(incoming)),
+    )
+    merged = prices.read_with_notes(schema_of(merge_action=TEXT))
+    return merged.fillna("untouched", ["merge_action"])
+
+
+def extend_snapshot_map(store: PriceStore, raw_items: DataFrame) -> None:
+    """Add the keys that the items' snapshots saw to the snapshot map."""
+    store.snapshot_map.merge(valid_items(raw_items), store.snapshot_map.partitions_of(raw_items))
 
 
 def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
@@ -35,14 +48,17 @@ def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
         store.spark,
         lambda: materialize(merge.snapshot_winners(valid_items(raw_items))),
         lambda: materialize(merge.pull_totals(checked_items(raw_items))),
-        lambda: store.rejected_items.merge(rejected_items(raw_items)),
+        lambda: store.rejected_items.append(rejected_items(raw_items)),
     )
     newest = merge.winners(by_snapshot).withColumnRenamed("fetched_utc", "last_seen_utc")
+    currencies, pulls = store.prices.partitions_of(totals), store.places.partitions_of(totals)
     run_together(
         store.spark,
-        lambda: store.prices.merge(newest),
-        lambda: store.snapshot_map.merge(by_snapshot),
+        lambda: store.prices.merge(newest, currencies),
+        lambda: store.snapshot_map.merge(by_snapshot, pulls),
+        lambda: store.places.merge(by_snapshot, pulls),
     )
     store.runs.update(ledger.record_pulls, totals, F.lit(True))
     received = totals.select(*PULL_KEY, "received", "rejected")
-    return received.join(merge.pull_effects(before, by_snapshot), PULL_KEY, "left").fillna(0)
+    effects = merge.pull_effects(before.where(currencies), by_snapshot)
+    return received.join(effects, PULL_KEY, "left").fillna(0)

@@ -116,4 +116,4 @@ def sku_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the service, region and category panels as JSON; returns the files' rows."""
     path = output or new_folder(spark, "dashboard")
-    return refresh_dashboard(read_prices(spark, data_dir), path).read()
+    return refresh_dashboard(read_prices(spark, data_dir), path)

@@ -48,5 +48,11 @@ def meter_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return successors.meter_successors(prices, runs)
 
 
+def reissue_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successors within the product lines that were withdrawn and issued anew."""
+    prices, runs = read_tables(spark, data_dir, "reissued_prices", "snapshot_runs")
+    return successors.meter_successors(prices, runs)
+
+
 def _ends_in(column: str, endings: str) -> Column:
     return F.substring(column, -1, 1).isin(*endings)

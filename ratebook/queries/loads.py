@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.functions.times import snapshot_id_at
-from ratebook.operators.items import valid_items
+from ratebook.operators.ledger import with_short_count
 from ratebook.operators.status import price_checksums
+from ratebook.plans.maintenance import maintain
 from ratebook.plans.snapshot_load import SnapshotLoad, load_report, load_snapshot
-from ratebook.plans.staged_load import backfill, upsert_snapshot
+from ratebook.plans.staged_load import backfill, extend_snapshot_map, upsert_snapshot
 from ratebook.queries.defaults import LOAD_TIME
 from ratebook.schemas import BASE_CURRENCY, CATALOG_CURRENCIES, DEFAULT_CURRENCIES
 from ratebook.sources.inputs import read_table
@@ -26,7 +27,8 @@ def ingest_snapshot(
     """Run the whole quarterly load and return the ledger afterwards."""
     store = PriceStore(spark, output, seed_dir=data_dir)
     load_snapshot(store, read_table(spark, data_dir, "feed_pages"), currencies, clock=lambda: now)
-    return store.runs.read()
+    runs = store.runs.read()
+    return with_short_count(runs, runs)
 
 
 def ingest_currency(
@@ -61,7 +63,7 @@ def restart_ingest(
 
     reopened = PriceStore(spark, stopped.path, seed_dir=data_dir)
     load_snapshot(reopened, pages, DEFAULT_CURRENCIES, clock=lambda: now)
-    return load_report(reopened, snapshot_id_at(now), now)
+    return with_short_count(load_report(reopened, snapshot_id_at(now), now), reopened.runs.read())
 
 
 def backfill_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,13 +86,14 @@ def upsert_prices(
 
 def snapshot_membership(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the keys that the staged snapshots saw to the snapshot map, and return the map."""
-    snapshot_map = PriceStore(spark, output, seed_dir=data_dir).snapshot_map
-    snapshot_map.merge(valid_items(read_table(spark, data_dir, "feed_items")))
-    return snapshot_map.read()
+    store = PriceStore(spark, output, seed_dir=data_dir)
+    extend_snapshot_map(store, read_table(spark, data_dir, "feed_items"))
+    return store.snapshot_map.read()
 
 
 def write_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the prices for cheap reads by currency and meter; returns checksums of the files."""
-    table = PriceStore(spark, output).prices
-    table.replace(read_table(spark, data_dir, "retail_prices"))
-    return price_checksums(table.read())
+    store = PriceStore(spark, output)
+    store.prices.replace(read_table(spark, data_dir, "retail_prices"))
+    maintain(store)
+    return price_checksums(store.prices.read())

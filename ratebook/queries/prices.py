@@ -1,7 +1,5 @@
 """The stored prices: their views, lookups in them and their SQL catalog."""
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +52,13 @@ def snapshot_prices_sql(
 def deploy_catalog(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Set the tables, views and snapshot function up for SQL, and count the rows of each.
 
-    Plain tables go into `database`, by default one per data folder. The files of a store move
-    with every load, so its tables are offered to this session only.
+    They go into `database`, by default one per data folder. Over a store they follow later loads.
     """
+    database = database or catalog.database_for(data_dir)
     if PriceStore(spark, str(data_dir)).is_written():
-        catalog.expose(*read_tables(spark, data_dir, *catalog.TABLES))
-        return catalog.row_counts(spark)
-    database = database or f"ratebook_{sha256(str(data_dir).encode()).hexdigest()[:12]}"
-    catalog.deploy(spark, data_dir, database, new_folder(spark, "database"))
+        catalog.publish(PriceStore(spark, str(data_dir), seed_dir=data_dir), database)
+    else:
+        catalog.deploy(spark, data_dir, database, new_folder(spark, "database"))
     return catalog.row_counts(spark, database)
 
 
@@ -95,4 +92,4 @@ def recently_seen_prices(spark: SparkSession, data_dir: str, limit: int = 5) ->
 def export_price_sheet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the current prices as CSV with a column per currency; returns the file's rows."""
     path = output or new_folder(spark, "price-sheet")
-    return exports.export_price_sheet(read_prices(spark, data_dir), path).read()
+    return exports.export_price_sheet(read_prices(spark, data_dir), path)

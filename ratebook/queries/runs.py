@@ -21,7 +21,7 @@ def expire_hung_runs(
     runs = PriceStore(spark, output, seed_dir=data_dir).runs
     updated = ledger.expire_hung_runs(runs.read(), now)
     runs.replace(updated)
-    return updated
+    return ledger.with_short_count(updated, updated)
 
 
 def fail_running_runs(
@@ -36,7 +36,7 @@ def fail_running_runs(
     runs = PriceStore(spark, output, seed_dir=data_dir).runs
     updated = ledger.fail_running_runs(runs.read(), snapshot_id, now, currency)
     runs.replace(updated)
-    return updated
+    return ledger.with_short_count(updated, updated)
 
 
 def start_runs(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
@@ -54,12 +54,14 @@ def finish_runs(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -
 
 def snapshot_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration and throughput of every run."""
-    return ledger.run_summary(read_table(spark, data_dir, "snapshot_runs"))
+    runs = read_table(spark, data_dir, "snapshot_runs")
+    return ledger.with_short_count(ledger.run_summary(runs), runs)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The most recently started runs."""
-    return ledger.run_history(read_table(spark, data_dir, "snapshot_runs"), limit)
+    runs = read_table(spark, data_dir, "snapshot_runs")
+    return ledger.with_short_count(ledger.run_history(runs, limit), runs)
 
 
 def missed_snapshots(
@@ -72,7 +74,8 @@ def missed_snapshots(
 
 def progress_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes, freshness and the latest run, in one row."""
-    return status.progress_check(*read_tables(spark, data_dir, "retail_prices", "snapshot_runs"))
+    prices, runs = read_tables(spark, data_dir, "retail_prices", "snapshot_runs")
+    return ledger.with_short_count(status.progress_check(prices, runs), runs, "latest_item_count")
 
 
 def price_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.sources import landing
 from ratebook.sources.inputs import read_prices, read_table
-from ratebook.sources.landing import count_landed_files, land_pages, stream_landed_pages
 from ratebook.sources.plain import stream_table
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.alerts import PriceAlerts
@@ -18,16 +18,17 @@ from ratebook.streaming.progress import RunProgress
 from ratebook.streaming.throughput import FeedThroughput
 
 
-def incremental_ingest(
-    spark: SparkSession, data_dir: str, batches: int = 2, output: str | None = None
-) -> DataFrame:
-    """Land the pages, stream them into the store in `batches` and return the price table."""
+def incremental_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the pages, stream them into the store in several batches and return the price table.
+
+    A batch has a fixed limit in bytes. A smaller input still lands as at least two files, of which
+    the first batch cannot take all.
+    """
     store = PriceStore(spark, output, seed_dir=data_dir)
-    landing_dir = f"{store.path}/landing"
-    land_pages(read_table(spark, data_dir, "feed_pages"), landing_dir)
-    files_per_batch = max(math.ceil(count_landed_files(spark, landing_dir) / batches), 1)
-    pages = stream_landed_pages(spark, landing_dir, files_per_batch)
-    return IncrementalIngest(store).catch_up(pages)
+    pages, zone = read_table(spark, data_dir, "feed_pages"), f"{store.path}/landing"
+    landing.land_pages(pages, zone, min(landing.PAGES_PER_FILE, math.ceil(pages.count() / 2)))
+    batch_bytes = min(landing.MAX_BATCH_BYTES, landing.landed_bytes(spark, zone) * 3 // 4 + 1)
+    return IncrementalIngest(store).catch_up(landing.stream_landed_pages(spark, zone, batch_bytes))
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

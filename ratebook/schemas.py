@@ -122,7 +122,7 @@ SNAPSHOT_RUNS = schema_of(
     started_utc=TIME,
     finished_utc=TIME,
     status=TEXT,
-    item_count=INT,
+    item_count=LONG,
 )
 RUN_DIAGNOSTICS = schema_of(diagnostic_id=LONG, function_name=TEXT, message=TEXT, created_utc=TIME)
 PRICE_SEARCHES = schema_of(search_id=LONG, search_text=TEXT, currency_code=TEXT, max_rows=INT)
@@ -134,7 +134,17 @@ METER_USAGE = schema_of(
     used_utc=TIME,
     quantity=DecimalType(18, 4),
 )
+SERVICE_RESPONSES = schema_of(
+    response_id=LONG,
+    currency_code=TEXT,
+    page_url=TEXT,
+    is_start=FLAG,
+    http_status=INT,
+    wait_ms=INT,
+    body=TEXT,
+)
 
+WINNING_PLACES = schema_of(SNAPSHOT_MAP, page_id=LONG, item_pos=INT)
 REJECTED_ITEMS = schema_of(
     FEED_ITEMS, problems=ArrayType(schema_of(column_name=TEXT, problem=TEXT))
 )
@@ -149,4 +159,6 @@ TABLE_SCHEMAS = {
     "run_diagnostics": RUN_DIAGNOSTICS,
     "price_searches": PRICE_SEARCHES,
     "meter_usage": METER_USAGE,
+    "service_responses": SERVICE_RESPONSES,
+    "reissued_prices": RETAIL_PRICES,
 }

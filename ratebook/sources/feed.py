@@ -2,21 +2,35 @@
 
 import json
 import logging
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 from urllib.parse import urlencode
 
 import pyarrow as pa
 import requests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from requests.adapters import HTTPAdapter, Retry
 
 from ratebook.functions.times import utc_now
-from ratebook.schemas import FEED_PAGES
+from ratebook.schemas import INT, LONG, TEXT, TIME, schema_of
 
-# Answers that mean "ask again later".
-RETRIED_STATUSES = (429, 500, 502, 503, 504)
+API_VERSION = "2023-01-01-preview"
+REQUESTS_PER_FETCH = 5
+TIMEOUT_SECONDS = 120
+
+# `fetch_id` tells fetches apart, and `page_no` counts along the links from 1 at a start page.
+FETCHED_PAGES = schema_of(
+    fetch_id=LONG, currency_code=TEXT, page_url=TEXT, page_no=INT, fetched_utc=TIME, body=TEXT
+)
+
+
+class PageSource(Protocol):
+    """Anything that a download can take a month's pages from."""
+
+    def pages(self, spark: SparkSession, currencies: Sequence[str]) -> DataFrame:
+        """The `FETCHED_PAGES` of the currencies. A page may come twice, and its time be null."""
 
 
 @dataclass(frozen=True)
@@ -28,92 +42,74 @@ class PriceService:
     """
 
     base_url: str
-    api_version: str = "2023-01-01-preview"
+    api_version: str = API_VERSION
     slices: Sequence[str] = ()
-    timeout_seconds: float = 120
-    max_retries: int = 5
+    timeout_seconds: float = TIMEOUT_SECONDS
+    requests_per_fetch: int = REQUESTS_PER_FETCH
     backoff_seconds: float = 2
     max_backoff_seconds: float = 60
 
+    def pages(self, spark: SparkSession, currencies: Sequence[str]) -> DataFrame:
+        """The pages, fetched anew whenever they are read. A task walks one chain, page by page."""
+        chains = [(currency, url) for currency in currencies for url in self.start_urls(currency)]
+        schema = to_arrow_schema(FETCHED_PAGES)
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chain in (chain for batch in batches for chain in batch["id"].to_pylist()):
+                currency, start_url = chains[chain]
+                for number, (url, body) in enumerate(self.walk(start_url), 1):
+                    page = [number * len(chains) + chain, currency, url, number, utc_now(), body]
+                    yield pa.record_batch([[value] for value in page], schema=schema)
+
+        tasks = spark.range(len(chains), numPartitions=max(len(chains), 1))
+        return tasks.mapInArrow(fetch, FETCHED_PAGES)
+
     def start_urls(self, currency: str) -> list[str]:
         """The first page of each of a currency's chains."""
         request = {"api-version": self.api_version, "currencyCode": currency}
         requests_by_slice = [{**request, "$filter": part} for part in self.slices] or [request]
         return [f"{self.base_url}?{urlencode(request)}" for request in requests_by_slice]
 
-    def connect(self) -> requests.Session:
-        """An HTTP session that retries with exponential back-off and honours `Retry-After`."""
-        retry = Retry(
-            total=self.max_retries,
-            status_forcelist=RETRIED_STATUSES,
-            backoff_factor=self.backoff_seconds,
-            backoff_max=self.max_backoff_seconds,
-        )
-        session = requests.Session()
-        for scheme in ("https://", "http://"):
-            session.mount(scheme, HTTPAdapter(max_retries=retry))
-        return session
-
     def walk(self, url: str | None) -> Iterator[tuple[str, str | None]]:
         """The URL and body of each page from `url` on, until the links end or run in a circle.
 
         A page that cannot be had ends the chain with no body, which fails its pull only.
         """
         visited = set()
-        with self.connect() as session:
+        with requests.Session() as session:
             while url and url not in visited:
                 visited.add(url)
                 body = self.fetch(session, url)
                 yield url, body
-                url = _next_link(body)
+                url = body and _next_link(body)
 
     def fetch(self, session: requests.Session, url: str) -> str | None:
-        """The body of one page, or None once the retries are used up."""
-        try:
-            response = session.get(url, timeout=self.timeout_seconds)
-            response.raise_for_status()
-            return response.content.decode("utf-8-sig")
-        except (requests.RequestException, UnicodeDecodeError) as error:
-            logging.getLogger(__name__).error("Giving up on %s: %s", url, error)
-            return None
-
-
-def fetch_pages(
-    spark: SparkSession,
-    service: PriceService,
-    snapshot_id: str,
-    currencies: Sequence[str],
-    first_page_id: int = 0,
-) -> DataFrame:
-    """The currencies' pages, fetched anew by one task per chain whenever the result is read.
-
-    A task holds one page at a time. Page ids start at `first_page_id` and rise along each chain.
-    """
-    chains = [(currency, url) for currency in currencies for url in service.start_urls(currency)]
-    schema = to_arrow_schema(FEED_PAGES)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chain in (chain for batch in batches for chain in batch["id"].to_pylist()):
-            currency, start_url = chains[chain]
-            for number, (url, body) in enumerate(service.walk(start_url)):
-                page = {
-                    "page_id": first_page_id + number * len(chains) + chain,
-                    "snapshot_id": snapshot_id,
-                    "currency_code": currency,
-                    "page_url": url,
-                    "is_start": number == 0,
-                    "fetched_utc": utc_now(),
-                    "body": body,
-                }
-                yield pa.RecordBatch.from_pylist([page], schema)
-
-    return spark.range(len(chains), numPartitions=max(len(chains), 1)).mapInArrow(fetch, FEED_PAGES)
-
-
-def _next_link(body: str | None) -> str | None:
-    try:
-        page = json.loads(body or "")
-    except ValueError:
+        """The body of one page, or None once all requests for it have failed.
+
+        An error status, a timeout, a connection that drops at any point and a body that is no page
+        all fail a request. The pauses between requests double, and honour `Retry-After`.
+        """
+        for failures in range(self.requests_per_fetch):
+            pause = self.backoff_seconds * 2**failures
+            try:
+                response = session.get(url, timeout=self.timeout_seconds)
+                if (asked := response.headers.get("Retry-After", "")).isdigit():
+                    pause = max(pause, int(asked))
+                response.raise_for_status()
+                body = response.content.decode("utf-8-sig")
+                _next_link(body)
+                return body
+            except (requests.RequestException, ValueError) as error:
+                logging.getLogger(__name__).warning("A request for %s failed: %s", url, error)
+            if failures + 1 < self.requests_per_fetch:
+                time.sleep(min(pause, self.max_backoff_seconds))
         return None
-    link = page.get("NextPageLink") if isinstance(page, dict) else None
+
+
+def _next_link(body: str) -> str | None:
+    """The link of a page. Raises ValueError if the body is none."""
+    page = json.loads(body)
+    if not isinstance(page, dict) or not isinstance(page.get("Items", []), list):
+        raise ValueError("the answer is not a page of items")
+    link = page.get("NextPageLink")
     return link if isinstance(link, str) else None

@@ -5,6 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Stands in the name of everything that this run may remove again.
+THIS_RUN = uuid4().hex[:16]
+
+
+def own_name(prefix: str) -> str:
+    """A new name for a file or folder, by which this run knows that it made it."""
+    return f"{prefix}-{THIS_RUN}{uuid4().hex[:8]}"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for `path`, configured as Spark's own are."""
@@ -26,10 +34,6 @@ class Folder:
         """The names that match a glob pattern, in order."""
         return [self._name(status, pattern) for status in self._glob(pattern)]
 
-    def count_matching(self, pattern: str) -> int:
-        """How many names match a glob pattern."""
-        return len(self._glob(pattern))
-
     def last_matching(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching the others."""
         found = self._glob(pattern)
@@ -49,15 +53,32 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. It must not exist."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.rename(draft, name)
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a folder a name that is still free."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a folder only if this run made it, and tell whether it did.
+
+        The proof is an `own_name` on the way to the folder, or as a marker right inside it.
+        """
+        is_own = THIS_RUN in name or bool(self._glob(f"{name}/_*{THIS_RUN}*"))
+        return is_own and self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 

@@ -1,27 +1,8 @@
 """The tables of a data folder, which may hold plain Parquet tables, a price store or both."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.sources.plain import read_plain_table
-from ratebook.sources.store import PriceStore
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a store in the folder last wrote it, or else the plain table of that name.
-
-    In a store whose first load has not got that far, the table is empty.
-    """
-    store = PriceStore(spark, str(data_dir))
-    stored = store.table_named(name)
-    if stored is not None and stored.is_written():
-        return stored.read()
-    try:
-        return read_plain_table(spark, data_dir, name)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND" and stored is not None and store.is_written():
-            return stored.read()
-        raise
+from ratebook.sources.store import read_table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,54 +1,92 @@
-"""The landing zone: fetched pages as JSON-lines files in folders by snapshot and currency.
+"""The landing zone: fetched pages as JSON-lines files, in folders by pull and attempt.
 
 Each line wraps one page with where and when it was fetched. The body stays an opaque string, so
-a damaged page survives exactly as it came, and many pages share one splittable file.
+a damaged page survives exactly as it came, and many pages share one splittable file. Every
+download is an attempt of its own, and a load reads only the newest of each pull.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebook.schemas import FEED_PAGES, PULL_KEY
+from ratebook.schemas import FEED_PAGES, LONG, PULL_KEY, TEXT, schema_of
 from ratebook.sources.folders import Folder
+from ratebook.sources.local import local_table
 
 PAGES_PER_FILE = 500
+MAX_BATCH_BYTES = 2**37
 
 # By default Spark writes times to JSON with milliseconds only.
-JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_FOLDERS = [*PULL_KEY, "attempt"]
+_LINE = schema_of(FEED_PAGES, _corrupt_record=TEXT, attempt=LONG)
 # Folder columns go last. A stream that starts on an empty zone cannot find that out by itself.
-_LANDED = StructType(sorted(FEED_PAGES, key=lambda field: field.name in PULL_KEY))
+_LANDED = StructType(sorted(_LINE, key=lambda field: field.name in _FOLDERS))
 
 
-def land_pages(pages: DataFrame, landing_dir: str, pages_per_file: int = PAGES_PER_FILE) -> None:
-    """Add `pages` to the landing zone. Landing a page twice only makes a harmless copy."""
-    pages.select(FEED_PAGES.names).write.save(
+def land_pages(
+    pages: DataFrame, landing_dir: str, pages_per_file: int = PAGES_PER_FILE, attempt: int = 0
+) -> None:
+    """Add `pages` to an attempt in the landing zone. Landing one twice makes a harmless copy."""
+    pages.select(*FEED_PAGES.names, F.lit(attempt).alias("attempt")).write.save(
         landing_dir,
         format="json",
         mode="append",
-        partitionBy=PULL_KEY,
+        partitionBy=_FOLDERS,
         maxRecordsPerFile=pages_per_file,
-        timestampNTZFormat=JSON_TIME_FORMAT,
+        timestampNTZFormat=_JSON_TIME_FORMAT,
     )
 
 
-def count_landed_files(spark: SparkSession, landing_dir: str) -> int:
-    """How many files of pages the landing zone holds."""
-    return Folder(spark, landing_dir).count_matching("snapshot_id=*/currency_code=*/part-*")
+def last_attempt(spark: SparkSession, landing_dir: str) -> int:
+    """The greatest attempt that has landed anything, or 0."""
+    return max((attempt for attempt, _ in _attempts(spark, landing_dir)), default=0)
 
 
-def read_landed_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """All pages in the landing zone."""
-    return _as_pages(spark.read.json(landing_dir, _LANDED, mode="FAILFAST"))
+def landed_bytes(spark: SparkSession, landing_dir: str) -> int:
+    """The size of the landing zone."""
+    zone = Folder(spark, landing_dir)
+    return zone.size_of(zone.matching("snapshot_id=*"))
+
+
+def read_landed_pages(
+    spark: SparkSession, landing_dir: str, attempt: int | None = None
+) -> DataFrame:
+    """The pages of one attempt, by default of each pull's newest."""
+    chosen = {pull: n for n, pull in sorted(_attempts(spark, landing_dir)) if attempt in (None, n)}
+    if not chosen:
+        return local_table(spark, [], FEED_PAGES)
+    folders = [f"{landing_dir}/{pull}/attempt={number}" for pull, number in chosen.items()]
+    lines = spark.read.load(folders, "json", _LANDED, basePath=landing_dir)
+    return _as_pages(lines).drop("attempt")
 
 
 def stream_landed_pages(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000
+    spark: SparkSession, landing_dir: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The pages in the landing zone, and those that land later, as a stream."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_pages(reader.json(landing_dir, _LANDED, mode="FAILFAST"))
+    """The pages in the landing zone, and those that land later, with their `attempt`."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return _as_pages(reader.json(landing_dir, _LANDED))
+
+
+def _attempts(spark: SparkSession, landing_dir: str) -> list[tuple[int, str]]:
+    """The number of each attempt and the folder of its pull."""
+    folders = Folder(spark, landing_dir).matching("/".join(f"{name}=*" for name in _FOLDERS))
+    return [(int(n), pull) for pull, _, n in (name.rpartition("/attempt=") for name in folders)]
 
 
 def _as_pages(lines: DataFrame) -> DataFrame:
+    """A torn line becomes an unreadable page of its pull, with the line as its body."""
+    line = F.col("_corrupt_record")
+    torn = {
+        "page_id": -1 - F.shiftrightunsigned(F.xxhash64(line, *_FOLDERS), 1),
+        "page_url": F.lit("(torn line)"),
+        "is_start": F.lit(False),
+        "body": line,
+    }
+    pages = lines.withColumns(
+        {name: F.when(line.isNull(), F.col(name)).otherwise(value) for name, value in torn.items()}
+    )
     # Spark reads the folder of an empty partition value back as null.
-    return lines.fillna("", PULL_KEY).select(FEED_PAGES.names)
+    return pages.fillna("", PULL_KEY).select(*FEED_PAGES.names, "attempt")

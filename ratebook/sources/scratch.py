@@ -1,15 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.sources.folders import hadoop_path
+from ratebook.sources.folders import THIS_RUN, hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_THIS_RUN = f"ratebook-{uuid4().hex}"
+_THIS_RUN = f"ratebook-{THIS_RUN}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratebook-"))
+    context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 
@@ -59,6 +60,12 @@ def discard_scratch(spark: SparkSession) -> None:
     _remove(spark, f"{shared_folder(spark)}/{_THIS_RUN}/scratch")
 
 
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the process ends."""
+    return TemporaryDirectory(prefix="ratebook-", ignore_cleanup_errors=True)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     files, location = hadoop_path(spark, own_folder)
     files.delete(location, True)

@@ -1,21 +1,33 @@
 """The price store: the tables that loads maintain, under one folder."""
 
-from functools import cached_property
+import logging
+from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.operators.merge import snapshot_winners
 from ratebook.schemas import (
+    PRICE_KEY,
     PULL_KEY,
     REJECTED_ITEMS,
     REJECTED_PAGES,
     RETAIL_PRICES,
     SNAPSHOT_MAP,
     TABLE_SCHEMAS,
+    WINNING_PLACES,
 )
+from ratebook.sources.folders import Folder
 from ratebook.sources.plain import read_plain_table
 from ratebook.sources.scratch import new_folder
+from ratebook.sources.table_views import point_view_at
 from ratebook.sources.tables import KeyedTable, Table, last_write_wins, without_repeats
 
+log = logging.getLogger(__name__)
+
+# The tables that SQL users see, with the keys that appended rows can repeat.
+_PUBLISHED = {"retail_prices": PRICE_KEY, "snapshot_map": SNAPSHOT_MAP.names, "snapshot_runs": []}
+
 _ATTRIBUTES = {
     "retail_prices": "prices",
     "snapshot_map": "snapshot_map",
@@ -27,8 +39,8 @@ _ATTRIBUTES = {
 class PriceStore:
     """The store at `path`, by default a new folder in the cluster's shared folder.
 
-    A table that has never been written starts as the plain table of its name in `seed_dir`, or
-    empty. The seed is only read.
+    A table that has never been written starts as the table of its name in `seed_dir`, which may
+    hold plain tables or a store, or else empty. The seed is only read.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, seed_dir: str | None = None):
@@ -51,7 +63,8 @@ class PriceStore:
             last_write_wins(key),
             partition_by=["currency_code"],
             sort_by=key,
-            initial=self._seed("retail_prices"),
+            upsert_key=key,
+            **self._options("retail_prices"),
         )
 
     @cached_property
@@ -63,9 +76,18 @@ class PriceStore:
             SNAPSHOT_MAP,
             without_repeats,
             partition_by=PULL_KEY,
-            initial=self._seed("snapshot_map"),
+            **self._options("snapshot_map"),
         )
 
+    @cached_property
+    def places(self) -> KeyedTable:
+        """Where in each pull the winner of each price key stood, in a folder per pull.
+
+        Every load records this, so that a page that is streamed in late can be ranked against it.
+        """
+        path = f"{self.path}/winning_places"
+        return KeyedTable(self.spark, path, WINNING_PLACES, snapshot_winners, partition_by=PULL_KEY)
+
     @cached_property
     def runs(self) -> Table:
         """The run ledger: one row per snapshot and currency."""
@@ -97,6 +119,34 @@ class PriceStore:
         attribute = _ATTRIBUTES.get(name)
         return getattr(self, attribute) if attribute else None
 
+    def write_seeds(self, *names: str) -> None:
+        """Write those of the named tables that are still only their seed."""
+        for table in map(self.table_named, names):
+            if not table.is_written():
+                table.replace(table.read())
+
+    def publish_tables(self, database: str) -> None:
+        """Show prices, map and ledger as views in a database, and keep them current from now on."""
+        self.write_seeds(*_PUBLISHED)
+        if database not in self._databases():
+            Folder(self.spark, self.path).create_text(f"_published/{database}", "")
+        self.update_views()
+
+    def update_views(self, *names: str) -> None:
+        """Point the published views of some tables, or all, at the current files."""
+        for database in self._databases():
+            if not self.spark.catalog.databaseExists(database):
+                log.warning("This catalog has no database %s; its views fall behind", database)
+                continue
+            for name in _PUBLISHED.keys() & (names or _PUBLISHED):
+                table, key = self.table_named(name), _PUBLISHED[name]
+                repeated_key = key if key and not table.is_compact() else ()
+                point_view_at(self.spark, table, database, name, repeated_key)
+
+    def _databases(self) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/_published").matching("*")
+        return [name for name in names if not name.endswith(".draft")]
+
     def _single_file_table(self, name: str) -> Table:
         """A table that gains a few rows per load, however large the catalog is."""
         return Table(
@@ -104,8 +154,26 @@ class PriceStore:
             f"{self.path}/{name}",
             TABLE_SCHEMAS[name],
             layout=lambda rows: rows.coalesce(1),
-            initial=self._seed(name),
+            **self._options(name),
         )
 
-    def _seed(self, name: str) -> DataFrame | None:
-        return read_plain_table(self.spark, self._seed_dir, name) if self._seed_dir else None
+    def _options(self, name: str) -> dict:
+        seed = read_table(self.spark, self._seed_dir, name) if self._seed_dir else None
+        return {"initial": seed, "on_commit": partial(self.update_views, name)}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a store in the folder last wrote it, or else the plain table of that name.
+
+    In a store whose first load has not got that far, the table is empty.
+    """
+    store = PriceStore(spark, str(data_dir))
+    stored = store.table_named(name)
+    if stored is not None and stored.is_written():
+        return stored.read()
+    try:
+        return read_plain_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" and stored is not None and store.is_written():
+            return stored.read()
+        raise

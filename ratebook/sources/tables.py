@@ -9,31 +9,27 @@ which now make up the table:
     retail_prices/write=00000002-9a41b7c3/currency_code=USD/part-*.parquet
 
 A write that fails creates no version, and a DataFrame keeps the version it was read from.
-Nothing is ever deleted here. A table has one writer at a time; a second one fails on commit.
+Superseded folders stay until `plans.maintenance` runs. A table has one writer at a time; a second
+one fails on commit.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratebook.functions.wildcards import text_sql
 from ratebook.schemas import TEXT, schema_of
-from ratebook.sources.folders import Folder
+from ratebook.sources.folders import Folder, own_name
 from ratebook.sources.local import local_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-
-class FileFormat(NamedTuple):
-    """A Spark file format with the options that make its round trip exact."""
-
-    name: str
-    write_options: Mapping[str, object] = {}
-    read_options: Mapping[str, object] = {}
+# The `write` of rows that lie in no folder: the first sorts before all others, the second after.
+_INITIAL, INCOMING = "0", "incoming"
 
 
 class _Version(NamedTuple):
@@ -50,7 +46,8 @@ class Table:
     """A table that is replaced as a whole.
 
     `layout` spreads rows over files; by default a partitioned table gets evenly sized files per
-    partition. Until its first write the table holds the rows of `initial`, or none.
+    partition. Until its first write the table holds the rows of `initial`, or none. `on_commit`
+    is called after every write.
     """
 
     def __init__(
@@ -61,15 +58,15 @@ class Table:
         *,
         partition_by: Sequence[str] = (),
         layout: Transform | None = None,
-        file_format: FileFormat = FileFormat("parquet"),
         initial: DataFrame | None = None,
+        on_commit: Callable[[], None] = lambda: None,
     ):
         self.path = path
         self.schema = schema
         self._spark = spark
-        self._partition_by = list(partition_by)
+        self.partition_by = list(partition_by)
         self._layout = layout or self._rebalanced
-        self._format = file_format
+        self._on_commit = on_commit
         self._initial = initial
         self._folder = Folder(spark, path)
 
@@ -86,15 +83,31 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._version().folders]
 
     def obsolete_writes(self) -> list[str]:
-        """The folders of earlier or failed writes that the table no longer uses at all.
-
-        A retention job may remove them once no reader of an older version is left.
-        """
+        """The folders of earlier or failed writes, or of their partitions, that are out of use."""
         version = self._version()
-        in_use = {folder.partition("/")[0] for folder in version.folders}
+        in_use = set(version.folders)
+        partly_in_use = {folder.partition("/")[0] for folder in in_use}
         under_way = f"write={version.number + 1:08d}"
-        writes = self._folder.matching("write=*")
-        return [f"{self.path}/{name}" for name in writes if name not in in_use and name < under_way]
+        return [
+            f"{self.path}/{folder}"
+            for write in self._folder.matching("write=*")
+            if write not in in_use and write < under_way
+            for folder in (self._partition_folders(write) if write in partly_in_use else [write])
+            if folder not in in_use
+        ]
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in all data files that are still there, superseded ones included."""
+        return self._scan(_Version(1, self._folder.matching("write=*"))).drop("write")
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A condition for the partitions that `rows` fall into, which prunes all others."""
+        touched = rows.select(self.partition_by).distinct().collect()
+        conditions = (
+            " AND ".join(["true", *map("{} = {}".format, self.partition_by, map(text_sql, values))])
+            for values in touched
+        )
+        return F.expr(" OR ".join(conditions) or "false")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -110,7 +123,7 @@ class Table:
 
     def _replace(self, rows: DataFrame, version: _Version) -> None:
         number = version.number + 1
-        self._commit(_Version(number, [self._write(self._as_write(rows, number), number)]))
+        self._commit(_Version(number, [self._write(self._as_write(rows), number)]))
 
     def _version(self) -> _Version:
         name = self._folder.last_matching("_versions/*.json")
@@ -119,42 +132,36 @@ class Table:
     def _commit(self, version: _Version) -> None:
         name = f"_versions/{version.number:08d}.json"
         self._folder.create_text(name, json.dumps(version._asdict()))
+        self._on_commit()
 
-    def _scan(self, version: _Version) -> DataFrame:
+    def _scan(self, version: _Version, schema: StructType | None = None) -> DataFrame:
         """The rows of a version with the `write` that they came from, which sorts by age."""
         if version.number == 0 and self._initial is not None:
-            return self._as_write(self._initial, 0)
+            return self._as_write(self._initial, _INITIAL)
+        schema = schema_of(schema or self.schema, write=TEXT)
         if not version.folders:
-            return self._as_write(local_table(self._spark, [], self.schema), 0)
-        rows = self._spark.read.load(
-            [f"{self.path}/{folder}" for folder in version.folders],
-            format=self._format.name,
-            schema=schema_of(self.schema, write=TEXT),
-            basePath=self.path,
-            **self._format.read_options,
-        )
+            return local_table(self._spark, [], schema)
+        folders = [f"{self.path}/{folder}" for folder in version.folders]
+        rows = self._spark.read.load(folders, "parquet", schema, basePath=self.path)
         # Spark files an empty partition value under null, and partition columns are never null.
-        columns = [
-            f"coalesce({name}, '') AS {name}" if name in self._partition_by else name
-            for name in self.schema.names
-        ]
-        return rows.selectExpr(*columns, "write")
+        return rows.selectExpr(
+            *(
+                f"coalesce({name}, '') AS {name}" if name in self.partition_by else name
+                for name in schema.names
+            )
+        )
 
-    def _as_write(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.selectExpr(*self.schema.names, f"'{number:08d}' AS write")
+    def _as_write(self, rows: DataFrame, write: str = INCOMING) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, f"'{write}' AS write")
 
     def _write(self, rows: DataFrame, number: int) -> str:
-        folder = f"write={number:08d}-{uuid4().hex[:8]}"
-        self._layout(rows.drop("write")).write.save(
-            f"{self.path}/{folder}",
-            format=self._format.name,
-            partitionBy=self._partition_by or None,
-            **self._format.write_options,
-        )
+        folder = own_name(f"write={number:08d}")
+        writer = self._layout(rows.drop("write")).write
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
         return folder
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
 
 class KeyedTable(Table):
@@ -166,6 +173,9 @@ class KeyedTable(Table):
 
     `sort_by`, the key's columns in some order, makes every file a sorted range of keys. The same
     shuffle that forms the ranges serves the fold, so a merge moves the data only once.
+
+    `upsert_key` tells that a newer row simply replaces the one with that key. Readers then fold
+    only the appended rows, and merely filter the others.
     """
 
     MAX_APPENDED_FOLDERS = 16
@@ -179,6 +189,7 @@ class KeyedTable(Table):
         fold: Transform,
         *,
         sort_by: Sequence[str] = (),
+        upsert_key: Sequence[str] = (),
         **options,
     ):
         if sort_by:
@@ -186,12 +197,16 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, **options)
         self._fold = fold
         self._sort_by = sort_by
+        self._upsert_key = list(upsert_key)
 
-    def merge(self, rows: DataFrame, partitions: Column | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, partitions: Column | None = None, fold: Transform | None = None
+    ) -> None:
         """Fold `rows` in now, which suits a large load.
 
         `partitions` is a condition on the partition columns that confines the merge: other
-        partitions are neither read nor rewritten, and rows for them are ignored.
+        partitions are neither read nor rewritten, and rows for them are ignored. A `fold` in place
+        of the table's own may add columns, which only `read_with_notes` shows.
         """
         version = self._version()
         number = version.number + 1
@@ -202,7 +217,7 @@ class KeyedTable(Table):
             rows = rows.where(partitions)
         if partial:
             stored = stored.where(partitions)
-        folder = self._write(stored.union(self._as_write(rows, number)), number)
+        folder = self._write(stored.union(self._as_write(rows)), number, fold)
         if partial:
             merged = [*self._partitions_not_in(folder, version.merged), folder]
             appended = self._partitions_not_in(folder, version.appended)
@@ -214,31 +229,63 @@ class KeyedTable(Table):
         """Write only `rows` and let readers fold them in, which suits a stream's small batches.
 
         Readers see the same table as after `merge`. Every so often the appended folders are
-        combined into one, and only once they are a fair share of the table is all of it rewritten.
+        combined into one, and only once they are a fair share of the table is it compacted.
         """
         version = self._version()
-        is_crowded = len(version.appended) >= self.MAX_APPENDED_FOLDERS
-        if version.number == 0 or (is_crowded and self._is_worth_merging(version)):
+        if version.number == 0:
             self.merge(rows)
             return
+        is_crowded = len(version.appended) >= self.MAX_APPENDED_FOLDERS
+        is_due = is_crowded and self._is_worth_merging(version)
         number = version.number + 1
-        rows, earlier = self._as_write(rows, number), version.appended
-        if is_crowded:
+        rows, earlier = self._as_write(rows), version.appended
+        if is_crowded and not is_due:
             rows, earlier = rows.union(self._scan(version._replace(merged=()))), []
         self._commit(_Version(number, version.merged, [*earlier, self._write(rows, number)]))
+        if is_due:
+            self.compact()
+
+    def is_compact(self) -> bool:
+        """Whether every key is in one folder only, so that readers have nothing to fold."""
+        return not self._version().appended
+
+    def compact(self) -> None:
+        """Fold the appended rows in for good. Partitions without any keep their files."""
+        if not self.is_compact():
+            appended = self._scan(self._version()._replace(merged=()))
+            touched = self.partitions_of(appended) if self.partition_by else None
+            self.merge(appended.limit(0), touched)
+
+    def read_unfolded(self) -> DataFrame:
+        """The table without the shuffle of a fold, for lookups that do not mind outdated rows."""
+        return self._scan(self._version()).drop("write")
+
+    def read_with_notes(self, notes: StructType) -> DataFrame:
+        """The table with the columns that the last merge's fold added; null where it wrote none."""
+        version = self._version()
+        *earlier, last = version.merged
+        noted = self._scan(_Version(version.number, [last]), schema_of(self.schema, notes))
+        rest = self._read(version._replace(merged=earlier))
+        return noted.drop("write").unionByName(rest, allowMissingColumns=True)
 
     def _is_worth_merging(self, version: _Version) -> bool:
         merged_bytes = self._folder.size_of(version.merged)
         return self._folder.size_of(version.appended) >= self.MAX_APPENDED_SHARE * merged_bytes
 
     def _read(self, version: _Version) -> DataFrame:
-        rows = self._scan(version)
-        return (self._fold(rows) if version.appended else rows).drop("write")
-
-    def _write(self, rows: DataFrame, number: int) -> str:
+        merged = self._scan(version._replace(appended=()))
+        if not version.appended:
+            return merged.drop("write")
+        if not self._upsert_key:
+            return self._fold(self._scan(version)).drop("write")
+        appended = self._scan(version._replace(merged=()))
+        unchanged = merged.join(appended, self._upsert_key, "left_anti")
+        return self._fold(appended).unionByName(unchanged).drop("write")
+
+    def _write(self, rows: DataFrame, number: int, fold: Transform | None = None) -> str:
         if self._sort_by:
             rows = rows.repartitionByRange(*self._sort_by)
-        return super()._write(self._fold(rows), number)
+        return super()._write((fold or self._fold)(rows), number)
 
     def _partitions_not_in(self, new_write: str, folders: Sequence[str]) -> list[str]:
         """The partition folders within `folders` whose partition `new_write` does not hold."""
@@ -249,7 +296,7 @@ class KeyedTable(Table):
     def _partition_folders(self, folder: str) -> list[str]:
         if "/" in folder:
             return [folder]
-        levels = (f"{name}=*" for name in self._partition_by)
+        levels = (f"{name}=*" for name in self.partition_by)
         return self._folder.matching("/".join([folder, *levels]))
 
 

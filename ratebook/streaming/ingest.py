@@ -1,6 +1,6 @@
 """Folding pages into the price store as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators import ledger
@@ -8,66 +8,85 @@ from ratebook.operators.items import rejected_items, typed_items
 from ratebook.operators.merge import chunk_tallies, precedence, winners
 from ratebook.operators.pages import facts_of, items_of, pull_progress, unreadable_pages
 from ratebook.operators.pulls import checked_pages
-from ratebook.schemas import INT, LONG, PRICE_KEY, PULL_KEY, SNAPSHOT_MAP, schema_of
+from ratebook.schemas import LONG, PRICE_KEY, PULL_KEY, schema_of
 from ratebook.session import run_together
 from ratebook.sources.scratch import Scratch
 from ratebook.sources.store import PriceStore
-from ratebook.sources.tables import KeyedTable, without_repeats
 from ratebook.streaming.job import StreamJob
-from ratebook.streaming.progress import PAGE_LOG, pulls_in
-
-_WINNING_PLACES = schema_of(SNAPSHOT_MAP, page_id=LONG, item_pos=INT)
+from ratebook.streaming.progress import PAGE_LOG, page_log
 
 
 class IncrementalIngest(StreamJob):
     """Takes in pages and keeps a store's prices, map, quarantine and ledger up to date.
 
     Unlike the snapshot load it does not wait for a whole pull: every valid item counts at once.
-    The price table does not say where in the feed a row came from, so the job keeps that beside
-    it, to stop a late page from overwriting what a later page has already said.
+    A late page does not overwrite what a later page has said, in this job or in any other load.
+    Of the state, a batch reads only the folders of its own pulls and of later snapshots.
     """
 
     def __init__(self, store: PriceStore):
         super().__init__(store.spark, f"{store.path}/incremental_ingest")
+        self.page_log = page_log(self, schema_of(PAGE_LOG, attempt=LONG))
         self._store = store
-        self._pages = KeyedTable(self.spark, f"{self.path}/page_log", PAGE_LOG, without_repeats)
-        self._places = KeyedTable(self.spark, f"{self.path}/places", _WINNING_PLACES, winners)
 
     def add_batch(self, batch: DataFrame) -> None:
         store = self._store
+        if "attempt" not in batch.columns:
+            batch = batch.withColumn("attempt", F.lit(0).cast(LONG))
         with Scratch(self.spark) as scratch:
             unpacked = scratch.keep(checked_pages(batch))
+            pulls = unpacked.select(PULL_KEY).distinct().collect()
+            if not pulls:
+                return
             items = typed_items(items_of(unpacked).where("is_valid"))
             rejected = rejected_items(items_of(unpacked).where("NOT is_valid"))
-            new_prices = self._unbeaten_winners(items)
+            new_prices = self._unbeaten_winners(items, _may_outrank(pulls))
+            facts = _with_ledger_counts(facts_of(unpacked, "attempt"), items)
             run_together(
                 self.spark,
                 lambda: store.prices.append(new_prices),
-                lambda: self._places.append(items),
+                lambda: store.places.append(items),
                 lambda: store.snapshot_map.append(items),
                 lambda: store.rejected_items.append(rejected),
                 lambda: store.rejected_pages.append(unreadable_pages(unpacked)),
-                lambda: self._pages.append(_with_ledger_counts(facts_of(unpacked), items)),
+                lambda: self.page_log.append(facts),
             )
             # The ledger comes last, so that no run is SUCCEEDED before its prices are readable.
-            logged = self._pages.read().join(pulls_in(unpacked), PULL_KEY, "left_semi")
-            store.runs.update(ledger.record_pulls, pull_progress(logged), F.col("is_complete"))
+            logged = self.page_log.read().where(self.page_log.partitions_of(unpacked))
+            newest = logged.groupBy(PULL_KEY).agg(F.max("attempt").alias("attempt"))
+            progress = pull_progress(logged.join(F.broadcast(newest), [*PULL_KEY, "attempt"]))
+            store.runs.update(ledger.record_pulls, progress, F.col("is_complete"))
+
+    def compact(self) -> None:
+        run_together(self.spark, self._store.prices.compact, self._store.snapshot_map.compact)
 
     def result(self) -> DataFrame:
         return self._store.prices.read()
 
-    def _unbeaten_winners(self, items: DataFrame) -> DataFrame:
-        """The price rows of those winners of a batch that no item of an earlier batch outranks."""
+    def _unbeaten_winners(self, items: DataFrame, rival_pulls: Column) -> DataFrame:
+        """The price rows of those winners of a batch that no item loaded before outranks."""
         # Narrowed to the batch's keys first, the history of a small batch is scanned, not shuffled.
-        earlier = self._places.read().join(items.select(PRICE_KEY).distinct(), PRICE_KEY, "semi")
+        rivals = (
+            self._store.places.read_unfolded()
+            .where(rival_pulls)
+            .join(items.select(PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
+            .groupBy(PRICE_KEY)
+            .agg(F.max(precedence()).alias("rival"))
+        )
         return (
             winners(items)
-            .join(earlier.select(*PRICE_KEY, precedence().alias("rival")), PRICE_KEY, "left")
+            .join(rivals, PRICE_KEY, "left")
             .where(F.isnull("rival") | (precedence() >= F.col("rival")))
             .withColumnRenamed("fetched_utc", "last_seen_utc")
         )
 
 
+def _may_outrank(pulls: list[tuple[str, str]]) -> Column:
+    """Whether a pull can hold an item that beats one of these pulls."""
+    snapshots, currencies = zip(*pulls)
+    return (F.col("snapshot_id") >= min(snapshots)) & F.col("currency_code").isin(*set(currencies))
+
+
 def _with_ledger_counts(facts: DataFrame, items: DataFrame) -> DataFrame:
     """Page facts whose `item_count` is what the page adds to its run's count in the ledger."""
     counts = chunk_tallies(items).groupBy("page_id").agg(F.expr("int(count(*)) AS item_count"))

@@ -29,6 +29,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last batch."""
 
+    def compact(self) -> None:
+        """Tidy the tables that other jobs read, once the stream has caught up."""
+
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow the stream until the returned query is stopped."""
         return self._start(stream, processingTime=interval)
@@ -36,6 +39,7 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the `result`."""
         self._start(stream, availableNow=True).awaitTermination()
+        self.compact()
         return self.result()
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:

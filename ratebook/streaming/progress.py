@@ -1,7 +1,7 @@
 """Following each pull while its pages land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratebook.operators.pages import page_facts, pull_progress
 from ratebook.schemas import FLAG, INT, LONG, PULL_KEY, TEXT, TIME, schema_of
@@ -32,9 +32,10 @@ _PROGRESS = schema_of(
 )
 
 
-def pulls_in(rows: DataFrame) -> DataFrame:
-    """The pulls that some rows belong to, marked for broadcast: no more than the ledger holds."""
-    return F.broadcast(rows.select(PULL_KEY).distinct())
+def page_log(job: StreamJob, schema: StructType = PAGE_LOG) -> KeyedTable:
+    """A job's facts about every page, in a folder per pull so that a batch reads only its own."""
+    path = f"{job.path}/page_log"
+    return KeyedTable(job.spark, path, schema, without_repeats, partition_by=PULL_KEY)
 
 
 class RunProgress(StreamJob):
@@ -42,16 +43,16 @@ class RunProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        self._pages = KeyedTable(spark, f"{self.path}/page_log", PAGE_LOG, without_repeats)
+        self._pages = page_log(self)
         self._progress = Table(spark, f"{self.path}/progress", _PROGRESS)
 
     def add_batch(self, batch: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
             facts = scratch.keep(page_facts(batch))
             self._pages.append(facts)
-            touched = pulls_in(facts)
-            recounted = pull_progress(self._pages.read().join(touched, PULL_KEY, "left_semi"))
-            untouched = self._progress.read().join(touched, PULL_KEY, "left_anti")
+            touched = self._pages.partitions_of(facts)
+            recounted = pull_progress(self._pages.read().where(touched))
+            untouched = self._progress.read().where(~touched)
             self._progress.replace(untouched.unionByName(recounted.select(_PROGRESS.names)))
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
@@ -76,6 +77,12 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def another_run():
+    """Within a `with` block, files are written as if by another process."""
+    return lambda: patch("ratebook.sources.folders.THIS_RUN", "another")
+
+
 @pytest.fixture
 def split_heavy_keys(settings):
     """Makes even a small table's largest keys count as heavy."""

@@ -1,11 +1,16 @@
 """The SQL catalog and the exported files."""
 
 import json
-from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from ratebook.plans import catalog, exports
+from ratebook.plans.maintenance import maintain
+from ratebook.queries.prices import deploy_catalog
 from ratebook.sources.inputs import read_tables
-from tests.support import assert_as_stated, price, values
+from ratebook.sources.store import PriceStore
+from tests.support import assert_as_stated, listing, mapping, price, run, values
 
 
 def test_deployed_views_and_function_equal_the_queries(spark, data_root, tmp_path):
@@ -26,6 +31,29 @@ def test_deployed_views_and_function_equal_the_queries(spark, data_root, tmp_pat
     assert call("'190001'").isEmpty()
 
 
+def test_a_published_store_follows_later_writes(spark, table, prices, store):
+    def seen_by_a_new_session(source: str) -> dict:
+        analyst = spark.newSession()
+        analyst.sql("USE published")
+        return mapping(analyst.sql(f"SELECT * FROM {source}"), "currency_code", "retail_price")
+
+    store.prices.replace(prices(*(price(currency=code) for code in ("USD", "", "a/b 'c'"))))
+    for _ in range(2):
+        deploy_catalog(spark, store.path, "published")
+    later = PriceStore(spark.newSession(), store.path)
+    later.prices.merge(prices(price(amount=2)), F.col("currency_code") == "USD")
+    assert seen_by_a_new_session("retail_prices") == {"USD": 2, "": 1, "a/b 'c'": 1}
+
+    later.prices.append(prices(price(amount=3), price(currency="EUR")))
+    later.snapshot_map.append(table("snapshot_map", listing("m", "202601")))
+    later.runs.replace(table("snapshot_runs", run(count=2**40)))
+    for _ in range(2):
+        assert seen_by_a_new_session("current_prices") == {"USD": 3, "EUR": 1, "": 1, "a/b 'c'": 1}
+        assert seen_by_a_new_session("snapshot_prices('202601')") == {"USD": 3}
+        assert values(spark.table("published.snapshot_runs"), "item_count") == [(2**40,)]
+        maintain(later)
+
+
 def test_any_tables_can_be_exposed_to_one_session(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     catalog.expose(*read_tables(spark, data_dir, *catalog.TABLES))
@@ -44,7 +72,7 @@ def test_the_price_sheet_survives_csv(prices, tmp_path):
     )
     exports.export_price_sheet(prices(price("earlier")), str(tmp_path))
     exported = exports.export_price_sheet(rows, str(tmp_path))
-    assert values(exported.read()) == values(exports.price_sheet(rows))
+    assert values(exported) == values(exports.price_sheet(rows))
 
 
 def test_the_sheet_takes_names_from_one_row_and_no_older_price(prices):
@@ -60,9 +88,26 @@ def test_the_sheet_takes_names_from_one_row_and_no_older_price(prices):
 def test_a_refresh_replaces_the_published_panels(prices, tmp_path):
     exports.refresh_dashboard(prices(price(currency="EUR", service_name="Old")), str(tmp_path))
     published = exports.refresh_dashboard(prices(price(arm_region_name="")), str(tmp_path))
-    assert values(published.read(), "currency_code", "panel", "name") == [
+    assert values(published, "currency_code", "panel", "name") == [
         ("USD", "category", "Other"),
         ("USD", "region", ""),
     ]
-    (file,) = Path(*published.folders()).glob("currency_code=USD/panel=region/*.json")
+    (file,) = tmp_path.glob("current/currency_code=USD/panel=region/*.json")
     assert json.loads(file.read_text()) == {"name": "", "meter_count": 1, "avg_price": 1.0}
+    assert len(list(tmp_path.rglob("*.json"))) == 2
+
+
+def test_a_plain_reader_sees_only_the_newest_sheet(spark, prices, tmp_path, another_run):
+    with another_run():
+        exports.export_price_sheet(prices(price("first")), str(tmp_path))
+    for meter in ("second", "third"):
+        exports.export_price_sheet(prices(price(meter)), str(tmp_path))
+    assert values(spark.read.csv(f"{tmp_path}/current", header=True), "meter_id") == [("third",)]
+    (kept,) = tmp_path.glob("_*/*.csv")
+    assert "first" in kept.read_text()
+
+
+def test_an_export_never_takes_the_place_of_other_files(prices, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        exports.export_price_sheet(prices(price()), str(tmp_path))

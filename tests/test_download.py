@@ -1,19 +1,29 @@
 """The download, against a made-up price service that answers in place of the network."""
 
 import io
+import json
 import time
+from collections import defaultdict
+from contextlib import suppress
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from urllib3 import HTTPConnectionPool, HTTPResponse
 from urllib3.exceptions import ReadTimeoutError
 
-from ratebook.plans.download import download_snapshot
+from ratebook.plans.download import download_and_load, download_snapshot
 from ratebook.plans.snapshot_load import load_snapshot
+from ratebook.queries import operations
+from ratebook.queries.duckdb_sql import statement
 from ratebook.sources.feed import PriceService
 from ratebook.sources.landing import read_landed_pages
-from tests.support import at, body, mapping, values
+from ratebook.sources.saved_pages import PageFiles, ResponseLog
+from tests.support import at, body, duck, mapping, page, values, write_tables
 
 SERVICE = PriceService("https://catalog.example/prices", timeout_seconds=7)
+(USD,), (EUR,) = SERVICE.start_urls("USD"), SERVICE.start_urls("EUR")
+NOW = at("2027-01-01T01:00")
 
 
 @pytest.fixture
@@ -23,10 +33,10 @@ def answers(monkeypatch):
 
     def answer(pool, connection, method, url, timeout, **options):
         timeouts.append(timeout.read_timeout)
-        status, text = queue.pop(0)
+        status, text, *headers = queue.pop(0)
         if status is None:
             raise ReadTimeoutError(pool, url, "timed out")
-        return HTTPResponse(io.BytesIO(text.encode()), status=status, preload_content=False)
+        return HTTPResponse(io.BytesIO(text.encode()), dict(headers), status, preload_content=False)
 
     monkeypatch.setenv("no_proxy", "*")
     monkeypatch.setattr(HTTPConnectionPool, "_make_request", answer)
@@ -34,6 +44,19 @@ def answers(monkeypatch):
     return queue, timeouts, pauses
 
 
+@pytest.fixture
+def landing(tmp_path) -> str:
+    return str(tmp_path / "landing")
+
+
+def serving(site: dict, **options) -> PriceService:
+    class CannedService(PriceService):
+        def fetch(self, session, url):
+            return site.get(url)
+
+    return CannedService(SERVICE.base_url, **options)
+
+
 def test_each_slice_starts_a_chain():
     assert SERVICE.start_urls("EUR") == [
         "https://catalog.example/prices?api-version=2023-01-01-preview&currencyCode=EUR"
@@ -50,10 +73,19 @@ def test_busy_answers_and_timeouts_are_retried_with_growing_pauses(answers):
     first, second = body(link="https://catalog.example/2"), body(("é", 1), link=SERVICE.base_url)
     queue += [(429, ""), (None, ""), (503, ""), (200, first), (200, second)]
     assert [text for _, text in SERVICE.walk(SERVICE.base_url)] == [first, second]
-    assert pauses == [4, 8] and set(timeouts) == {7}
+    assert pauses == [2, 4, 8] and set(timeouts) == {7}
+
 
+def test_dropped_and_unreadable_bodies_are_retried(answers):
+    queue, _, pauses = answers
+    whole = body(("a", 1))
+    queue += [(200, whole[:9], ("Content-Length", "99")), (200, "<html>"), (200, whole[:-1])]
+    queue += [(429, "", ("Retry-After", "50")), (200, whole)]
+    assert list(SERVICE.walk(SERVICE.base_url)) == [(SERVICE.base_url, whole)]
+    assert pauses == [2, 4, 8, 50]
 
-@pytest.mark.parametrize("failures", [[(500, "")] * 6, [(404, "")]])
+
+@pytest.mark.parametrize("failures", [[(500, "")] * 5, [(404, "{}")] * 5, [(200, "[]")] * 5])
 def test_a_page_that_cannot_be_had_ends_its_chain(answers, failures):
     queue, _, _ = answers
     queue += failures
@@ -61,19 +93,13 @@ def test_a_page_that_cannot_be_had_ends_its_chain(answers, failures):
     assert not queue
 
 
-def test_only_complete_pulls_land_and_a_later_attempt_adds_the_rest(spark, store, tmp_path):
-    (usd,), (eur,) = SERVICE.start_urls("USD"), SERVICE.start_urls("EUR")
+def test_only_complete_pulls_land_and_a_later_attempt_adds_the_rest(spark, store, landing):
     site = {
-        usd: body(("a", 1), link="more"),
+        USD: body(("a", 1), link="more"),
         "more": body(("a", 2)),
-        eur: body(("a", 3), link="down"),
+        EUR: body(("a", 3), link="down"),
     }
-
-    class CannedService(PriceService):
-        def fetch(self, session, url):
-            return site.get(url)
-
-    service, landing = CannedService(SERVICE.base_url), str(tmp_path / "landing")
+    service = serving(site)
     pulls = download_snapshot(store, service, landing, clock=lambda: at("2027-01-01T01:00"))
     assert values(pulls, "currency_code", "pages", "landed", "status") == [
         ("EUR", 2, False, "FAILED"),
@@ -86,3 +112,95 @@ def test_only_complete_pulls_land_and_a_later_attempt_adds_the_rest(spark, store
     load_snapshot(store, read_landed_pages(spark, landing), clock=lambda: at("2027-01-01T01:30"))
     assert mapping(store.prices.read(), "currency_code", "retail_price") == {"USD": 2, "EUR": 3}
     assert values(store.runs.read(), "status") == [("SUCCEEDED",)] * 2
+
+
+def test_a_clean_download_repairs_a_bad_one_and_doubles_nothing(spark, store, landing):
+    for amount in ("n/a", 2, 2):
+        service = serving({USD: body(("a", 1), ("b", amount))})
+        download_snapshot(store, service, landing, ["USD"], lambda: NOW)
+    (outcome,) = load_snapshot(store, read_landed_pages(spark, landing), ["USD"], clock=lambda: NOW)
+    assert str(outcome) == "USD: 2 items"
+
+
+def test_one_call_keeps_its_month_and_loads_only_its_own_pages(store, landing):
+    ticks = count()
+
+    def clock():
+        return at("2027-02-01") if next(ticks) else at("2027-01-31T23:59:59")
+
+    download_and_load(store, serving({USD: body(("a", 1))}), landing, ["USD"], clock=clock)
+    assert values(store.runs.read(), "snapshot_id", "status") == [("202701", "SUCCEEDED")]
+    download_and_load(store, serving({EUR: body(("a", 1))}), landing, clock=lambda: NOW)
+    assert values(store.runs.read(), "currency_code", "status") == [("USD", "FAILED")]
+
+
+def test_chains_that_meet_land_their_pages_once(store, landing):
+    site = {"last": body(("b", 3))}
+    service = serving(site, slices=["z", "y"])
+    for amount, url in enumerate(service.start_urls("USD")):
+        site[url] = body(("a", amount), ("b", amount), link="last")
+    (outcome,) = download_and_load(store, service, landing, ["USD"], clock=lambda: NOW)
+    assert outcome.item_count == 5
+    assert mapping(store.prices.read(), "meter_id", "retail_price") == {"a": 0, "b": 3}
+
+
+def test_page_files_load_and_a_torn_or_missing_one_fails_only_its_pull(store, landing, tmp_path):
+    first, last = body(("a", 1), link="next").replace(", ", ",\n"), body(("a", 2))
+    saved = {"USD/page-1": first, "USD/page-2": last, "EUR/1": first, "EUR/2": last[:30]}
+    for name, text in (saved | {"GBP/1": first, "GBP/3": last}).items():
+        (tmp_path / "saved" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "saved" / f"{name}.json").write_text(text)
+    files = PageFiles(str(tmp_path / "saved"))
+    pulls = download_snapshot(store, files, landing, ["USD", "EUR", "GBP", "CHF"], lambda: NOW)
+    assert values(pulls.where("landed"), "currency_code", "pages") == [("USD", 2)]
+    assert values(store.rejected_pages.read(), "body") == [(last[:30],)]
+    download_and_load(store, files, landing, clock=lambda: NOW)
+    assert mapping(store.prices.read(), "currency_code", "retail_price") == {"USD": 2}
+
+
+def test_a_response_log_is_read_with_a_clients_patience(spark, table):
+    answers = [(200, 2001, "{}"), (None, None, None), (404, 5, "{}"), (200, 5, "{")]
+    answers += [(200, 2000, body(("a", 1))), (200, 5, "{}")]
+    rows = [
+        {"response_id": n, "currency_code": "USD", "page_url": "u", "is_start": n == 5}
+        | dict(zip(["http_status", "wait_ms", "body"], answer))
+        for n, answer in enumerate(answers)
+    ]
+    log = table("service_responses", *rows, rows[0])
+    for requests, expected in ((5, body(("a", 1))), (4, None)):
+        pages = ResponseLog(log, 2, requests).pages(spark, ["USD"])
+        assert values(pages.distinct(), "page_no", "body") == [(1, expected)]
+
+
+def test_a_refresh_equals_a_load_of_the_pages_that_a_plain_client_gets(spark, data_root, tmp_path):
+    data_dir, responses = f"{data_root}/sf0.01", defaultdict(dict)
+
+    def rows_of(name: str) -> list[dict]:
+        return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+    def fetch(request: tuple) -> str | None:
+        for _, response in sorted(responses[request].items())[:5]:
+            if (response["http_status"] or 500) < 400 and (response["wait_ms"] or 0) <= 120_000:
+                with suppress(TypeError, ValueError):
+                    json.loads(response["body"])
+                    return response["body"]
+
+    for row in rows_of("service_responses"):
+        responses[row["currency_code"], row["page_url"]][row["response_id"]] = row
+    starts = {url for url, rows in responses.items() if any(r["is_start"] for r in rows.values())}
+    pages, level = {}, starts
+    while level:
+        for currency, url in sorted(level):
+            text, is_start = fetch((currency, url)), (currency, url) in starts
+            pages[currency, url] = page(len(pages), text, currency, url, is_start)
+        texts = ((currency, pages[currency, url]["body"] or "{}") for currency, url in level)
+        links = {(currency, json.loads(text).get("NextPageLink")) for currency, text in texts}
+        level = {link for link in links if link[1]} - pages.keys()
+    stored = rows_of("retail_prices")
+    plain = write_tables(tmp_path, feed_pages=pages.values(), retail_prices=stored)
+
+    shown = "currency_code, status, item_count, price_rows, refreshed_rows, price_sum, mapped_keys"
+    loaded = "currency_code IN ('USD', 'EUR') AND status = 'SUCCEEDED'"
+    expected = duck(plain).sql(statement("restart_ingest")).filter(loaded).select(shown).fetchall()
+    report = operations.download_and_load(spark, data_dir).where(loaded)
+    assert values(report, *shown.split(", ")) == sorted(expected) != []

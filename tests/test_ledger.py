@@ -2,8 +2,12 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
+
 from ratebook.functions.times import snapshot_id_at
 from ratebook.operators import audits, ledger, status
+from ratebook.queries import runs as run_queries
+from ratebook.sources.store import PriceStore
 from tests.support import at, listing, mapping, price, run, values
 
 NOW = at("2026-03-08T05:00")
@@ -58,10 +62,27 @@ def test_starting_resets_a_run_and_finishing_ignores_unknown_ones(spark, table):
         "snapshot_id string, currency_code string, status string, item_count long",
     )
     assert values(ledger.finish_runs(started, outcomes, NOW)) == [
-        ("202601", "USD", NOW, NOW, "SUCCEEDED", None)
+        ("202601", "USD", NOW, NOW, "SUCCEEDED", 2**31)
     ]
 
 
+def test_a_count_beyond_32_bits_is_stored_and_reported_whole(spark, table, store, caplog):
+    huge = run(started="2026-01-01", finished="2026-01-01T00:00:02", count=2**31)
+    store.runs.replace(table("snapshot_runs", huge))
+    summary = run_queries.snapshot_run_summary(spark, store.path)
+    assert values(summary, "item_count", "items_per_second") == [(2**31, 2**30)]
+    assert "exceeds 32 bits" in caplog.text
+
+
+@pytest.mark.parametrize("job", [run_queries.expire_hung_runs, run_queries.fail_running_runs])
+def test_ledger_jobs_read_a_store_and_write_the_ledger(spark, table, store, tmp_path, job):
+    store.runs.replace(table("snapshot_runs", run("202612", "USD", "RUNNING", "2026-12-01"), run()))
+    job(spark, store.path, output=str(tmp_path / "output"))
+    written = PriceStore(spark, str(tmp_path / "output")).runs.read()
+    assert mapping(written, "snapshot_id", "status") == {"202601": "SUCCEEDED", "202612": "FAILED"}
+    assert mapping(store.runs.read(), "snapshot_id", "status")["202612"] == "RUNNING"
+
+
 def test_durations_count_second_boundaries(table):
     runs = table(
         "snapshot_runs",

@@ -4,7 +4,7 @@ from ratebook.operators import pages
 from ratebook.operators.items import checked_items
 from ratebook.plans.download import scan_landing_zone
 from ratebook.sources.landing import land_pages, read_landed_pages
-from tests.support import body, mapping, money, page, values
+from tests.support import body, mapping, money, page, shuffled_columns, values
 
 UNREADABLE = [
     None,
@@ -136,3 +136,27 @@ def test_unreadable_pages_are_quarantined_once_with_their_text(table, store, tmp
         "malformed": "<html>",
         "no_body": None,
     }
+
+
+def test_bodies_are_never_shuffled_and_copies_count_once(table):
+    rows = landed(table, [body(("a", 1), ("b", 2))])
+    rows = rows.union(rows)
+    assert shuffled_columns(pages.unpacked_pages(rows)) == []
+    assert pages.facts_of(pages.unpacked_pages(rows)).count() == 1
+    kinds = pages.member_kinds(rows)
+    assert shuffled_columns(kinds) and "body" not in str(shuffled_columns(kinds))
+    assert values(kinds, "item_count") == [(2,)] * 3
+
+
+def test_a_cut_off_page_is_set_aside_exactly_as_sent(table):
+    text = '{"Items": [{"retailPrice": 1.5e-3}, {"met'
+    unpacked = pages.unpacked_pages(landed(table, [text]))
+    assert values(pages.unreadable_pages(unpacked), "body") == [(text,)]
+
+
+def test_a_torn_line_is_one_unreadable_page(table, store, tmp_path):
+    land_pages(landed(table, ["{}"]), str(tmp_path / "landing"))
+    (folder,) = tmp_path.glob("landing/*/*/attempt=0")
+    (folder / "torn.json").write_text('{"page_id":7,"body":"{}"')
+    scanned = scan_landing_zone(store, str(tmp_path / "landing"))
+    assert values(scanned, "currency_code", "readable") == [("USD", False), ("USD", True)]

@@ -91,6 +91,12 @@ def test_broken_diagnostics_do_not_stop_the_load(table, store, monkeypatch):
     assert ledger_of(store) == [("USD", "SUCCEEDED", 3)]
 
 
+def test_an_error_in_expiring_runs_does_not_stop_the_load(table, store, monkeypatch):
+    monkeypatch.setattr("ratebook.operators.ledger.expire_hung_runs", raising(OSError("no space")))
+    load(store, table("feed_pages", *USD_PAGES), ["USD"])
+    assert ledger_of(store) == [("USD", "SUCCEEDED", 3)]
+
+
 def test_an_error_fails_the_open_runs_and_is_raised(table, store, monkeypatch):
     monkeypatch.setattr(store.prices, "merge", raising(OSError("no space")))
     with pytest.raises(OSError):

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratebook.operators.prices import current_prices
+from ratebook.plans.snapshot_load import load_snapshot
 from ratebook.queries import streams
 from ratebook.sources.inputs import read_prices
 from ratebook.sources.landing import land_pages, stream_landed_pages
@@ -19,11 +21,13 @@ from ratebook.streaming.throughput import FeedThroughput
 from tests.support import (
     arrow_table,
     assert_as_stated,
+    at,
     body,
     item,
     mapping,
     page,
     price,
+    shuffled_columns,
     values,
     write_tables,
 )
@@ -129,6 +133,48 @@ def test_the_incremental_query_takes_its_pages_in_several_batches(spark, tmp_pat
     assert len(list(tmp_path.glob("store/*/checkpoint/commits/[0-9]"))) == 2
 
 
+def test_even_one_small_pull_takes_several_batches_and_ends_compact(spark, tmp_path):
+    pages = [page(number, body(("a", number))) for number in range(50)]
+    data_dir = write_tables(tmp_path / "data", feed_pages=pages)
+    stored = streams.incremental_ingest(spark, data_dir, output=str(tmp_path / "store"))
+    assert values(stored, "retail_price") == [(49,)]
+    assert len(list(tmp_path.glob("store/*/checkpoint/commits/[0-9]"))) > 1
+    assert len(shuffled_columns(current_prices(stored))) == 1
+
+
+def test_a_late_page_undoes_nothing_of_a_batch_load(table, store):
+    failing = page(9, body(link="nowhere"), "EUR", start=True)
+    first, last = page(5, body(("a", 1), link="page/6"), start=True), page(6, body(("a", 2)))
+    load_snapshot(store, table("feed_pages", first, last, failing), clock=lambda: at("2027-01-01"))
+    older = page(77, body(("a", 7), ("b", 7)), snapshot="202612")
+    IncrementalIngest(store).add_batch(table("feed_pages", older, first, failing))
+    assert mapping(store.prices.read(), "meter_id", "retail_price") == {"a": 2, "b": 7}
+    assert values(store.runs.read(), "snapshot_id", "currency_code", "status") == [
+        ("202612", "USD", "RUNNING"),
+        ("202701", "EUR", "FAILED"),
+        ("202701", "USD", "SUCCEEDED"),
+    ]
+
+
+def test_a_batch_reads_no_state_of_earlier_snapshots(table, store, tmp_path):
+    job = IncrementalIngest(store)
+    job.add_batch(table("feed_pages", page(1, body(("a", 1)), start=True, snapshot="202612")))
+    earlier = list(tmp_path.glob("store/**/snapshot_id=202612/*/*.parquet"))
+    for file in earlier:
+        file.write_text("corrupted for the test, so that any read of it fails")
+    job.add_batch(table("feed_pages", page(2, body(("a", 2)), start=True)))
+    assert len(earlier) == 3 and values(job.result(), "retail_price") == [(2,)]
+
+
+def test_a_stream_counts_only_the_newest_attempt_of_a_pull(spark, table, store, tmp_path):
+    for attempt in (1, 2):
+        pages = table("feed_pages", page(attempt, body(("a", attempt), ("b", 1)), start=True))
+        land_pages(pages, f"{tmp_path}/landing", attempt=attempt)
+    stored = IncrementalIngest(store).catch_up(stream_landed_pages(spark, f"{tmp_path}/landing"))
+    assert mapping(stored, "meter_id", "retail_price") == {"a": 2, "b": 1}
+    assert values(store.runs.read(), "status", "item_count") == [("SUCCEEDED", 2)]
+
+
 def test_a_started_job_follows_new_files(spark, tmp_path):
     inbox = tmp_path / "feed_items.parquet"
     inbox.mkdir()
