@@ -6,19 +6,24 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from ratebook import queries
-from ratebook.functions.times import utc_now
+from ratebook.functions.times import iso_text, snapshot_id_at, utc_now
+from ratebook.operators import ledger
 from ratebook.operators.merge import CHUNK_SIZE
-from ratebook.plans.download import download_snapshot
-from ratebook.plans.snapshot_load import load_snapshot
+from ratebook.plans import catalog
+from ratebook.plans.download import download_and_load, download_snapshot
+from ratebook.plans.maintenance import maintain
+from ratebook.plans.snapshot_load import Clock, Outcome, load_snapshot
 from ratebook.schemas import DEFAULT_CURRENCIES
 from ratebook.session import build_session
-from ratebook.sources.feed import PriceService
-from ratebook.sources.landing import JSON_TIME_FORMAT, read_landed_pages, stream_landed_pages
+from ratebook.sources import feed
+from ratebook.sources.landing import read_landed_pages, stream_landed_pages
+from ratebook.sources.saved_pages import PageFiles
 from ratebook.sources.scratch import discard_scratch
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.ingest import IncrementalIngest
@@ -54,23 +59,42 @@ def _list(options: argparse.Namespace) -> int:
 
 def _query(options: argparse.Namespace) -> int:
     """run a ready-made query and show or save its result"""
-    result = named_queries()[options.name](_session(), options.data_dir)
+    query = named_queries()[options.name]
+    arguments = {parameter.name: vars(options)[parameter.name] for parameter in _options_of(query)}
+    result = query(_session(), options.data_dir, **arguments)
+    if options.format == "json":
+        times = (name for name, kind in result.dtypes if kind == "timestamp_ntz")
+        result = result.withColumns({name: iso_text(name) for name in times})
     if options.save:
-        result.write.save(options.save, options.format, timestampNTZFormat=JSON_TIME_FORMAT)
+        result.write.save(options.save, options.format)
     else:
         result.show(options.rows, truncate=40)
     discard_scratch(result.sparkSession)
     return 0
 
 
+def _refresh(options: argparse.Namespace) -> int:
+    """download this month's pages and load them into the store"""
+    store = _store(options)
+    outcomes = download_and_load(
+        store,
+        _source(options),
+        options.landing,
+        options.currencies,
+        chunk_size=options.chunk_size,
+        clock=_clock(options),
+    )
+    return _finish(store, options, outcomes)
+
+
 def _download(options: argparse.Namespace) -> int:
-    """fetch this month's pages from the price service into the landing zone"""
-    service = PriceService(options.url, slices=options.slice)
-    pulls = download_snapshot(_store(options), service, options.landing, options.currencies)
+    """bring this month's pages from the price service, or from files, into the landing zone"""
+    pulls = download_snapshot(
+        _store(options), _source(options), options.landing, options.currencies, _clock(options)
+    )
     pulls.show(len(options.currencies))
-    all_landed = pulls.where("NOT landed").isEmpty()
     discard_scratch(pulls.sparkSession)
-    return 0 if all_landed else 1
+    return 0 if pulls.where("NOT landed").isEmpty() else 1
 
 
 def _load(options: argparse.Namespace) -> int:
@@ -81,22 +105,56 @@ def _load(options: argparse.Namespace) -> int:
         read_landed_pages(store.spark, options.landing),
         options.currencies,
         chunk_size=options.chunk_size,
-        clock=(lambda: options.now) if options.now else utc_now,
+        clock=_clock(options),
     )
-    return 1 if any(outcome.problem for outcome in outcomes) else 0
+    return _finish(store, options, outcomes)
 
 
 def _follow(options: argparse.Namespace) -> int:
     """stream newly landed pages into the store"""
-    job = IncrementalIngest(_store(options))
-    pages = stream_landed_pages(job.spark, options.landing)
+    store = _store(options)
+    job, pages = IncrementalIngest(store), stream_landed_pages(store.spark, options.landing)
     if options.every:
         job.start(pages, options.every).awaitTermination()
     else:
         job.catch_up(pages)
+    return _finish(store, options)
+
+
+def _expire(options: argparse.Namespace) -> int:
+    """fail the store's runs that have been RUNNING for too long"""
+    _store(options).runs.update(ledger.expire_hung_runs, _clock(options)())
     return 0
 
 
+def _abort(options: argparse.Namespace) -> int:
+    """fail the unfinished runs of a snapshot, by default this month's"""
+    now = _clock(options)()
+    snapshot_id = options.snapshot_id or snapshot_id_at(now)
+    _store(options).runs.update(ledger.fail_running_runs, snapshot_id, now, options.currency)
+    return 0
+
+
+def _publish(options: argparse.Namespace) -> int:
+    """open the store to SQL, in a database that follows every later load"""
+    catalog.publish(_store(options), options.database)
+    return 0
+
+
+def _maintain(options: argparse.Namespace) -> int:
+    """compact the store, and list the superseded folders that may now be deleted"""
+    for folder in maintain(_store(options)):
+        print(folder)
+    return 0
+
+
+def _finish(store: PriceStore, options: argparse.Namespace, runs: Sequence[Outcome] = ()) -> int:
+    discard_scratch(store.spark)
+    if options.maintain:
+        _maintain(options)
+    return 1 if any(run.problem for run in runs) else 0
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -105,44 +163,98 @@ def _store(options: argparse.Namespace) -> PriceStore:
     return PriceStore(_session(), options.store, options.seed)
 
 
+def _clock(options: argparse.Namespace) -> Clock:
+    return (lambda: options.now) if options.now else utc_now
+
+
+def _source(options: argparse.Namespace) -> feed.PageSource:
+    if options.page_files:
+        return PageFiles(options.page_files)
+    return feed.PriceService(
+        options.url, options.api_version, options.slice, options.timeout, options.requests_per_fetch
+    )
+
+
+def _options_of(query: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _reader(kind: type) -> Callable[[str], object]:
+    """How to read a value of this type: lists have commas, and a range is like 2023-2026."""
+    if get_origin(kind) is Sequence:
+        return lambda text: list(map(_reader(*get_args(kind)), text.split(",")))
+    if kind is range:
+        return lambda text: range(int(text.split("-")[0]), int(text.split("-")[-1]) + 1)
+    kind, *_ = get_args(kind) or [kind]
+    return kind.fromisoformat if issubclass(kind, date) else kind
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratebook", description="Price catalog history on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
+    def add(command: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
+        name = command.__name__.removeprefix("_")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    add("list", _list)
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("data_dir", help="a folder of input tables, or a store")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    query.add_argument("--save", help="write all rows to this new folder instead")
-    query.add_argument("--format", choices=["parquet", "json"], default="parquet")
-
-    download, load, follow = add("download", _download), add("load", _load), add("follow", _follow)
-    for command in (download, load, follow):
+    add(_list)
+    _add_queries(add(_query))
+    refresh, download, load, follow = map(add, (_refresh, _download, _load, _follow))
+    expire, abort, publish, upkeep = map(add, (_expire, _abort, _publish, _maintain))
+    for command in (refresh, download, load, follow, expire, abort, publish, upkeep):
         command.add_argument("--store", required=True, help="the folder of the price store")
+        command.add_argument("--seed", help="the tables that unwritten ones of the store start as")
+    for command in (refresh, download, load, follow):
         command.add_argument("--landing", required=True, help="the folder of the landed pages")
-        command.add_argument(
-            "--seed", help="plain tables that unwritten ones of the store start as"
-        )
-    for command in (download, load):
+    for command in (refresh, download, load, expire, abort):
+        command.add_argument("--now", type=_reader(datetime), help="act as if at this UTC time")
+    for command in (refresh, download, load):
         command.add_argument(
             "--currencies",
-            type=lambda codes: codes.split(","),
+            type=_reader(Sequence[str]),
             default=DEFAULT_CURRENCIES,
             help="codes with commas between them, in the order of loading",
         )
-    download.add_argument("--url", required=True, help="the address of the price service")
-    download.add_argument(
+    for command in (refresh, load):
+        command.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
+    for command in (refresh, load, follow):
+        command.add_argument("--maintain", action="store_true", help="then maintain the store")
+    for command in (refresh, download):
+        _add_source(command)
+    follow.add_argument("--every", help="keep running, with a batch every '5 minutes' or so")
+    abort.add_argument("--snapshot-id")
+    abort.add_argument("--currency")
+    publish.add_argument("--database", required=True)
+    return parser
+
+
+def _add_queries(command: argparse.ArgumentParser) -> None:
+    """Each query takes its Python arguments as options. The time `now` is the real one."""
+    names = command.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in named_queries().items():
+        query = names.add_parser(name, description=inspect.getdoc(function))
+        query.add_argument("data_dir", help="a folder of input tables, or a store")
+        for parameter in _options_of(function):
+            query.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=_reader(parameter.annotation),
+                default=utc_now() if parameter.name == "now" else parameter.default,
+                help="by default %(default)s",
+            )
+        query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        query.add_argument("--save", help="write all rows to this new folder instead")
+        query.add_argument("--format", choices=["parquet", "json"], default="parquet")
+
+
+def _add_source(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="the address of the price service")
+    source.add_argument("--page-files", help="a folder of pages saved as <currency>/<n>.json")
+    command.add_argument(
         "--slice", action="append", default=[], help="a filter for one part of the catalog; repeat"
     )
-    load.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
-    load.add_argument("--now", type=datetime.fromisoformat, help="load as if at this UTC time")
-    follow.add_argument(
-        "--every", help="keep running with a batch every so often, like '5 minutes'"
-    )
-    return parser
+    command.add_argument("--api-version", default=feed.API_VERSION)
+    command.add_argument("--timeout", type=float, default=feed.TIMEOUT_SECONDS, help="in seconds")
+    command.add_argument("--requests-per-fetch", type=int, default=feed.REQUESTS_PER_FETCH)
