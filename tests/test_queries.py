@@ -1,8 +1,10 @@
 """Every ready-made query against its DuckDB statement, and the shape of its plan."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from ratebook.cli import named_queries
 from ratebook.queries.duckdb_sql import stated_queries
@@ -10,6 +12,11 @@ from tests.odd_tables import write_odd_tables
 from tests.support import assert_as_stated, write_tables
 
 QUERIES = named_queries()
+COLUMNS = dict(
+    line.split(": ", 1)
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+ROWS_WITHOUT_DATA = {"approx_catalog_counts": 1, "download_and_load": 6, "live_feed_download": 6}
 
 SPLITTING_QUERIES = [
     "currency_price_audit",
@@ -73,13 +80,14 @@ def test_splitting_heavy_keys_changes_no_result(spark, data_root, split_heavy_ke
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
+def test_query_has_its_columns_and_copes_with_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path)
     rows = QUERIES[name](spark, data_dir)
+    assert rows.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
     if name in stated_queries():
         assert_as_stated(rows, name, data_dir)
     else:
-        assert rows.count() == (name == "approx_catalog_counts")
+        assert rows.count() == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize("name, order", ORDERS.items())
@@ -106,3 +114,10 @@ def test_query_shuffles_once(spark, data_root, name, capsys):
 def test_top_rows_are_trimmed_before_the_shuffle(spark, data_root, name, capsys):
     plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys)
     assert re.search(r"row_number\(\), \d+, Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["price_periods", "price_outliers"])
+def test_splitting_does_not_multiply_the_scans(spark, data_root, split_heavy_keys, settings, name):
+    with settings({"spark.sql.shuffle.partitions": "64"}):
+        files = QUERIES[name](spark, f"{data_root}/sf0.01").inputFiles()
+    assert files and not any("retail_prices" in file for file in files)
