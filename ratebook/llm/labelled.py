@@ -11,16 +11,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     document with both labels counts as 1. Of rows that share an id, the greatest text is taken.
     Only ids are shuffled to draw the sample, and only the drawn ids are broadcast.
     """
-    drawn = (
+    labelled = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where("label IN (0, 1)")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_rows)
     )
+    # Hashes are even, so the least ones lie well below this. Without it, every task would send
+    # `max_rows` candidates to the one that picks among them.
+    share = (2 * max_rows + 100) / max(labelled.count(), 1)
+    drawn = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(max_rows)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")

@@ -90,6 +90,8 @@ def mix_documents(
     """Each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     plan = plan_mix(docs, weights, total_share, max_copies, seed)
     taken = materialize(plan.where("copies > 0").select("doc_id", "draw", "copies").distinct())
+    # The plan grows with the corpus, so it is never broadcast; a hash join spares sorting texts.
+    taken = taken.hint("shuffle_hash")
     docs, found = looked_up(docs, taken, doc_id=F.col("doc_id"), draw=_draw(seed))
     copy = spare_name(docs)
     copies = F.explode(F.sequence(F.lit(1), F.col(found)["copies"]))

@@ -40,9 +40,9 @@ def spans_in(spark, texts: list) -> list[list]:
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = ["a@b.cd", "@", "x", ".", " ", "-", "+", "0", "00", "7", "255", "256", "10.0.", "😀é\n"]
+    parts = ["a@b.cd", "@", "x", ".", " ", "-", "+", "0", "00", "7", "255", "256", "10.0."]
     parts += ["1.2.3.4", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999"]
-    parts += ["version ", "order "]
+    parts += ["version ", "order ", "😀é\n"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=n % 40)) for n in range(1500))]
     spans = spans_in(spark, texts)
     found = [[span[:3] for span in own if span.kind in PLAIN_RULES] for own in spans]

@@ -65,6 +65,12 @@ def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     assert labelled_sample(docs, marks, 1).count() == 1
 
 
+def test_the_sample_of_many_labels_has_the_least_hashes(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "'' AS text", "1 AS label")
+    least = values(rows.selectExpr("xxhash64(doc_id) AS draw"))[:20]
+    assert values(labelled_sample(rows, rows, 20), "draw") == least
+
+
 def test_flat_trees_learn_an_interaction_and_agree_with_a_plain_walk():
     rows = np.random.default_rng(0).normal(size=(3000, 4))
     truth = (rows[:, 0] * rows[:, 1] > 0.1).astype(int)
