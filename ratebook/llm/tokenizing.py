@@ -1,6 +1,13 @@
-"""Turning texts into the ids of a given tokenizer of the `tokenizers` library."""
+"""Turning texts into the ids of a given tokenizer of the `tokenizers` library.
+
+The library is by far the dearest step. So where a tokenizer is known to treat every word by
+itself, each distinct word is given to it only once. Any other tokenizer gets the whole texts.
+"""
 
 import json
+import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, chain
@@ -8,34 +15,41 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratebook.llm.batches import bounds_of, pack_bytes, per_worker, pieces
+from ratebook.llm.batches import bounds_of, pack_bytes, per_worker, pieces, unpack_bytes
 from ratebook.llm.words import AS_WRITTEN, WordMemo, split_words
 
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 16
+_WORDS_PER_TEXT = 64
 
-# The steps of a tokenizer file that are known not to look across white space: normalizers, first
-# splits that drop the white space, and splits that may follow those.
-_LOCAL_NORMALIZERS = [
+# The settings of a tokenizer that lower-cases, drops white space and encodes each run of letters
+# by itself, with a mark on its last token.
+_WORD_END = "</w>"
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-_SPLITS_AT_SPACE = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+_WORD_SPLITS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_LOCAL_SPLITS = {"ByteLevel", "Digits", "Punctuation", "Split"}
+
+_IS_LETTER, _IS_CAPITAL, _IS_SPACE, _IS_MARK = (
+    np.isin(np.arange(256), list(kind.encode()))
+    for kind in (string.ascii_letters, string.ascii_uppercase, string.whitespace, '.,;:!?")#$%&*')
+)
+# In UTF-8 this byte starts the letters from À to ÿ, except where it is followed as in × and ÷.
+_LATIN_LEAD, _LATIN_SIGNS = 0xC3, [0x97, 0xB7]
 
 
 class TextEncoder:
@@ -49,7 +63,7 @@ class TextEncoder:
 
     def packed_ids(self, spark: SparkSession, text: str) -> Column:
         """The ids of a whole text and the end id, as bytes of `id_type`. No other id is added."""
-        tokenize = per_worker(spark, partial(_load, self._definition))
+        tokenize = per_worker(spark, partial(load_tokenizer, self._definition))
         id_type, end_id = self.id_type, self._end_id
 
         @F.arrow_udf("binary")
@@ -66,27 +80,26 @@ class TextEncoder:
 def encodes_words_apart(definition: str) -> bool:
     """Whether the ids of a text are certain to be those of its words, one after another."""
     settings = json.loads(definition)
-
-    def steps(name: str, members: str) -> list[dict]:
-        return settings[name].get(members, [settings[name]]) if settings.get(name) else []
-
-    splits = steps("pre_tokenizer", "pretokenizers")
-    added_tokens = [token["content"] for token in settings["added_tokens"]]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and any(step in _SPLITS_AT_SPACE for step in splits[:1])
-        and all(step["type"] in _LOCAL_SPLITS for step in splits[1:])
-        and all(token.split() == [token] for token in added_tokens)
+        settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITS}
+        and settings["model"].get("end_of_word_suffix") == _WORD_END
+        and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in settings["added_tokens"])
     )
 
 
-def _load(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Where the result is the same, each distinct word is encoded once instead of every text."""
+def load_tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids, for the content of a tokenizer file."""
+    # A task has one core; further threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(_encode, tokenizer)
-    return partial(_encode_by_word, WordMemo(encode)) if encodes_words_apart(definition) else encode
+    if not encodes_words_apart(definition):
+        return partial(_encode, tokenizer)
+    vocabulary = tokenizer.get_vocab().items()
+    word_ends = np.array([number for token, number in vocabulary if token.endswith(_WORD_END)])
+    return partial(_encode_by_word, WordMemo(partial(_encode_new_words, tokenizer, word_ends)))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -97,7 +110,35 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.ListArray:
-    words = split_words(texts, AS_WRITTEN)
+    words = split_words(_with_fewer_spellings(texts), AS_WRITTEN)
     lists = memo(words.distinct).take(words.codes)
     bounds = bounds_of(lists.value_lengths().to_numpy())[words.bounds]
     return pa.ListArray.from_arrays(bounds, lists.flatten())
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids and fewer distinct words: "Word," becomes "word ,"."""
+    data, bounds = unpack_bytes(texts)
+    data = np.append(data, np.uint8(ord(" ")))
+    capitals = np.flatnonzero(_IS_CAPITAL.take(data))
+    # Before a combining accent the case could change how a letter is composed, so it stays.
+    after = data[capitals + 1]
+    data[capitals[_IS_SPACE[data[capitals - 1]] & ((after < 128) | (after == _LATIN_LEAD))]] += 32
+    marks = 2 + np.flatnonzero(_IS_MARK.take(data[2:]))
+    after_accent = (data[marks - 2] == _LATIN_LEAD) & ~np.isin(data[marks - 1], _LATIN_SIGNS)
+    gaps = marks[_IS_LETTER[data[marks - 1]] | after_accent]
+    return pack_bytes(np.insert(data, gaps, ord(" ")), bounds + np.searchsorted(gaps, bounds))
+
+
+def _encode_new_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> pa.Array:
+    """A call costs as much as a word, so plain words share one and are told apart by their ends."""
+    is_plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
+    plain = words.filter(is_plain)
+    groups = pa.ListArray.from_arrays([*range(0, len(plain), _WORDS_PER_TEXT), len(plain)], plain)
+    ids = _encode(tokenizer, pc.binary_join(groups, " ")).flatten()
+    ends = 1 + np.flatnonzero(np.isin(ids.to_numpy(), word_ends))
+    if len(ends) != len(plain):
+        return _encode(tokenizer, words)
+    lists = [_encode(tokenizer, words.filter(~is_plain))]
+    lists.append(pa.ListArray.from_arrays(np.append(0, ends), ids))
+    return pa.concat_arrays(lists).take(np.argsort(np.argsort(is_plain, kind="stable")))

@@ -1,6 +1,7 @@
 """Token files against the tokenizer itself, and their coding by round trip."""
 
 import os
+import random
 from collections import Counter
 from itertools import accumulate, chain
 from pathlib import Path
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from ratebook.llm import varbyte, words
 from ratebook.llm.token_files import read_token_files, write_token_files
-from ratebook.llm.tokenizing import encodes_words_apart
+from ratebook.llm.tokenizing import encodes_words_apart, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import values
 
@@ -67,6 +68,17 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, settings, tmp_path, name,
     assert ranked == sorted(counts, key=lambda token: (-counts[token], token))
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
+    tokenizer, draw = Tokenizer.from_file(tokenizer_file()), random.Random(0)
+    by_word = load_tokenizer(Path(tokenizer_file()).read_text())
+    parts = [*"aIJsTéÉß×İΣ字😀1 \n\x1c\xa0.,!'<|>\u0301\u030c\u0338", "'ll", "word", " Word", "..."]
+    parts += ["<|endoftext|>", "<|EndOfText|>", "</w>"]
+    for rare in ([], [], ["\u0958", "\u1100", "\u1161"]):
+        texts = ["".join(draw.choices(parts + rare, k=n % 12)) for n in range(3000)]
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert by_word(pa.array(texts)).to_pylist() == whole
+
+
 def test_every_row_is_written_and_nothing_is_overwritten(spark, tmp_path):
     docs = documents(spark, ["a b", "a b", "c", "d"], ids=[7, 7, None, 2])
     write_token_files(docs, str(tmp_path), tokenizer_file(), 2)
