@@ -55,6 +55,8 @@ def dedup_lines(
             .groupBy("doc_id", "digest")
             .agg(F.sort_array(F.collect_set("line")).alias("lines"))
         )
+    # Removals grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
+    removals = removals.hint("shuffle_hash")
     docs, found = looked_up(docs, removals, doc_id=F.col("doc_id"), digest=digest)
     removed = F.col(found)["lines"]
     results = {
