@@ -154,8 +154,7 @@ def _train_dictionary(windows: np.ndarray, counts: np.ndarray) -> bytes:
     if sum(map(len, samples)) <= _DICTIONARY_BYTES // 8:
         # The trainer refuses so little text, which can simply be the dictionary itself.
         return b"".join(map(_framed, windows[counts > 0]))
-    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL)
-    return trained.as_bytes()
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=3).as_bytes()
 
 
 def _framed(window: bytes) -> bytes:
