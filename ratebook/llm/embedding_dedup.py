@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ratebook.llm.batches import pieces
 from ratebook.llm.columns import let
 from ratebook.llm.components import spanning_links, with_components
-from ratebook.operators.skew import HeavyKeys
 from ratebook.sources.scratch import Scratch, materialize
 
 _KEY_BITS = 63
@@ -118,11 +117,11 @@ class _Search(NamedTuple):
         The core of a group lies within half the allowed angle of its centre, so all of the core
         is linked without a comparison. Only the rim is compared, in tiles of two blocks.
         """
-        heavy = HeavyKeys(members, ["component"])
         half_angle = math.cos(math.acos(self.min_cosine) / 2) + _CORE_MARGIN
         embedding, centre = F.col("embedding"), F.col("centre")
         in_core = _dot(embedding, centre) > half_angle * _length(embedding) * _length(centre)
-        members = heavy.join(members, _centres(members))
+        # Summaries are written before they are joined, which lets Spark split a huge group.
+        members = members.join(scratch.keep(_centres(members)), "component")
         members = scratch.keep(
             members.select("component", "node", "copies", "embedding", in_core.alias("in_core"))
         )
@@ -131,7 +130,7 @@ class _Search(NamedTuple):
             F.expr(f"ceil(count_if(in_core) / {self.window}) AS core_blocks"),
             F.expr(f"ceil(count_if(NOT in_core) / {self.window}) AS rim_blocks"),
         )
-        members = heavy.join(members, sizes)
+        members = members.join(scratch.keep(sizes), "component")
         block = """if(in_core, rim_blocks + pmod(xxhash64(node), core_blocks),
                                pmod(xxhash64(node), rim_blocks))"""
         partner = "explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1))"
