@@ -46,6 +46,9 @@ def simhash_groups(
         nodes = scratch.keep(prints.groupBy("node").agg(F.min("doc_id").alias("least_id")))
         buckets = _bounded_buckets(nodes, max_distance + 1, max_bucket, scratch)
         links = buckets.mapInArrow(partial(_links_in_buckets, max_distance), "a long, b long")
+        # Which links stand for a group depends on the order of rows. They are written before any
+        # shuffle, so that a task that is run again cannot mix two choices and leave a gap.
+        links = scratch.keep(links)
         groups = materialize(with_components(nodes, links, scratch).select("node", "component_id"))
     return prints.join(groups, "node").selectExpr("doc_id", "node AS fingerprint", "component_id")
 
