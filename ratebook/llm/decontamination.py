@@ -99,7 +99,11 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 
 def _index(items: pa.Table, window_words: int) -> dict:
-    """The items' words, and a hash set of their windows for each width that occurs."""
+    """The items' words, and a hash set of their windows for each width that occurs.
+
+    A set is its hash base, the sorted hashes, where the window of each starts among `codes`, and
+    the items that hold it. All are plain containers, which executors can load without this package.
+    """
     words = split_words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
     owners, windows = words.owners(), {}
     widths = np.minimum(np.diff(words.bounds), window_words)[owners]
@@ -141,6 +145,7 @@ def _scan(index: Broadcast) -> Column:
 
 
 def _hits(texts: pa.Array, index: dict) -> pa.StructArray:
+    """Per text, its number of words, those that are hit, and the items that hit them."""
     words = split_words(texts, LETTERS_AND_DIGITS)
     codes = positions_in(words.distinct, index["vocabulary"])[words.codes]
     owners, places = words.owners(), np.arange(len(codes))
@@ -159,14 +164,18 @@ def _hits(texts: pa.Array, index: dict) -> pa.StructArray:
         text, window = np.divmod(np.unique(owners[starts] * len(hashes) + found), len(hashes))
         items = holders.take(window)
         sources.append([text[items.value_parent_indices().to_numpy()], items.flatten().to_numpy()])
-    text, item = np.concatenate(sources, axis=1)
-    named = pa.table({"text": text, "id": index["ids"].take(item)})
-    named = named.group_by(["text", "id"], use_threads=False).aggregate([])
-    named = named.sort_by([("text", "ascending"), ("id", "ascending")])
     hit = np.flatnonzero(is_hit)
     results = {
         "n_words": np.diff(words.bounds),
         "hit_words": lists_of(hit - words.bounds[owners[hit]], owners[hit], len(texts)),
-        "item_ids": lists_of(named["id"].combine_chunks(), named["text"].to_numpy(), len(texts)),
+        "item_ids": _sorted_ids(*np.concatenate(sources, axis=1), index["ids"], len(texts)),
     }
     return pa.record_batch(results).to_struct_array()
+
+
+def _sorted_ids(owners: np.ndarray, items: np.ndarray, ids: pa.Array, texts: int) -> pa.ListArray:
+    """For each text, the distinct ids of the items that it is paired with."""
+    pairs = pa.table({"text": owners, "id": ids.take(items)})
+    pairs = pairs.group_by(["text", "id"], use_threads=False).aggregate([])
+    pairs = pairs.sort_by([("text", "ascending"), ("id", "ascending")])
+    return lists_of(pairs["id"].combine_chunks(), pairs["text"].to_numpy(), texts)

@@ -6,9 +6,9 @@ diff, and the common blocks are deleted from the later document.
 """
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -110,6 +110,7 @@ def _anchors(earlier: Sequence, later: Sequence) -> list[tuple[int, int]]:
 def _overlapping_pairs(
     outlines: DataFrame, max_holders: int, passage_chars: int, scratch: Scratch
 ) -> DataFrame:
+    """Each document with the `first_id` of every earlier one that it should be aligned with."""
     lines = (
         outlines.selectExpr("doc_id", "digest", "inline(arrays_zip(hashes, sizes)) AS (hash, size)")
         .where("size > 0")
@@ -130,10 +131,14 @@ def _overlapping_pairs(
 
 
 def _common_lines(min_block_chars: int) -> Column:
+    """For a pair of outlines, the later one's lines that lie in large enough aligned blocks."""
+
     def in_blocks(earlier: list[int], later: list[int], sizes: list[int]) -> Iterator[int]:
-        matches = enumerate(patience_matches(earlier, later))
-        for _, block in groupby(matches, lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
-            lines = [line for _, (_, line) in block]
+        # Within a block, both positions rise in step with the number of the match.
+        blocks = defaultdict(list)
+        for number, (earlier_line, line) in enumerate(patience_matches(earlier, later)):
+            blocks[earlier_line - number, line - number].append(line)
+        for lines in blocks.values():
             if sum(sizes[line] for line in lines) >= min_block_chars:
                 yield from lines
 

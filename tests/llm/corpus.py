@@ -44,7 +44,3 @@ def components(nodes, is_linked) -> dict:
             least |= dict.fromkeys(reached, start)
             stack += reached
     return least
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,8 +9,8 @@ import pytest
 
 from ratebook.llm import decontamination
 from ratebook.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
-from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashes
-from tests.support import values
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.support import plan_text, values
 
 
 def benchmark(spark, items):
@@ -58,7 +58,7 @@ def test_documents_or_spans_are_removed_without_a_shuffle(spark):
     docs, items = documents(spark, texts, ids=[1, 2, None, 1]), benchmark(spark, [(1, leak)])
     kept = drop_contaminated(docs, items)
     assert values(kept) == [(None, None, None), (1, clean, None), (1, clean, None)]
-    assert "Exchange" not in physical_plan(kept)
+    assert "Exchange" not in plan_text(kept)
     assert values(cut_contaminated(docs, items)) == [*values(kept), (2, "Before, and after.", None)]
 
 

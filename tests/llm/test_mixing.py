@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.llm.mixing import mix_documents, plan_mix
-from tests.llm.corpus import documents, physical_plan, with_clashes
-from tests.support import values
+from tests.llm.corpus import documents, with_clashes
+from tests.support import plan_text, values
 
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_copies": 2}
 
@@ -60,7 +60,7 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     assert mixed.columns == docs.columns
     twice = [None, None, 3, 3, 3, 3, 5, 5]
     assert values(mixed, "doc_id", "copies") == [(n, "mine") for n in twice]
-    assert not re.search("Python|Arrow", physical_plan(mixed))
+    assert not re.search("Python|Arrow", plan_text(mixed))
 
 
 def test_an_empty_table(spark):

@@ -4,8 +4,8 @@ import random
 import re
 
 from ratebook.llm.personal_data import find_personal_data, mask_personal_data
-from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, with_clashes
-from tests.support import mapping, values
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.support import mapping, plan_text, values
 
 
 def digits(match: str) -> list[int]:
@@ -88,7 +88,7 @@ def test_masking_merges_overlaps_and_keeps_every_row(spark):
         "<EMAIL>",
         *texts[3:],
     ]
-    assert not re.search("Python|Arrow|Exchange", physical_plan(masked))
+    assert not re.search("Python|Arrow|Exchange", plan_text(masked))
 
 
 def test_an_empty_table(spark):

@@ -8,8 +8,8 @@ import pytest
 from ratebook.llm.boosting import fit_forest
 from ratebook.llm.labelled import labelled_sample
 from ratebook.llm.quality import keep_good_documents, score_quality, train_quality_model
-from tests.llm.corpus import ODD_TEXTS, documents, labels, physical_plan, prose, with_clashes
-from tests.support import mapping, values
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, with_clashes
+from tests.support import mapping, plan_text, values
 
 # Made up for the test: ways to spoil a text.
 SPOILERS = [
@@ -32,7 +32,7 @@ def model(spark):
 def test_held_out_documents_are_told_apart(spark, model):
     kept = keep_good_documents(documents(spark, TEXTS).where("doc_id >= 200"), model, 0.7)
     assert values(kept, "doc_id") == [(n,) for n in range(200, 400) if TRUTH[n]]
-    assert "Exchange" not in physical_plan(kept)
+    assert "Exchange" not in plan_text(kept)
 
 
 def test_odd_rows_get_a_score_from_their_text_alone(spark, model):

@@ -5,8 +5,8 @@ import random
 import pytest
 
 from ratebook.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpus import ODD_TEXTS, documents, labels, physical_plan, prose, with_clashes
-from tests.support import mapping, values
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, with_clashes
+from tests.support import mapping, plan_text, values
 
 # Made up for the test: words that stand for insults.
 INSULTS = "grubwit snarf dolt blatherskite fopdoodle gnashgab mumpsimus zounderkite".split()
@@ -31,7 +31,7 @@ def model(spark):
 def test_held_out_documents_are_told_apart(spark, model):
     scored = score_toxicity(documents(spark, TEXTS).where("doc_id >= 600"), model)
     assert values(scored.where("score >= 0.7"), "doc_id") == [(n,) for n in range(600, 900, 5)]
-    assert "Exchange" not in physical_plan(scored)
+    assert "Exchange" not in plan_text(scored)
 
 
 def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
