@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import snapshot_id_at
+from ratebook.operators.merge import CHUNK_SIZE
 from ratebook.plans import catalog, download
 from ratebook.plans.maintenance import maintain, storage_report
 from ratebook.plans.snapshot_load import checked_currencies, load_report, load_snapshot
 from ratebook.plans.staged_load import backfill
 from ratebook.queries.defaults import LOAD_TIME
 from ratebook.schemas import CATALOG_CURRENCIES, DEFAULT_CURRENCIES, TEXT, schema_of
-from ratebook.sources.feed import PageSource, PriceService
+from ratebook.sources import feed
 from ratebook.sources.inputs import read_table
 from ratebook.sources.local import local_table
 from ratebook.sources.saved_pages import ResponseLog
@@ -42,13 +43,21 @@ def download_and_load(
     url: str | None = None,
     currencies: Sequence[str] = CATALOG_CURRENCIES,
     times: Sequence[datetime] = _REFRESH_TIMES,
+    api_version: str = feed.API_VERSION,
+    timeout_seconds: float = feed.TIMEOUT_SECONDS,
+    requests_per_fetch: int = feed.REQUESTS_PER_FETCH,
+    chunk_size: int = CHUNK_SIZE,
     output: str | None = None,
 ) -> DataFrame:
     """Run the whole refresh at each of `times`, and report the store per currency."""
-    store, source = PriceStore(spark, output, seed_dir=data_dir), _source(spark, data_dir, url)
+    store = PriceStore(spark, output, seed_dir=data_dir)
+    patience = {"timeout_seconds": timeout_seconds, "requests_per_fetch": requests_per_fetch}
+    source = _source(spark, data_dir, url, api_version, **patience)
     landing_dir = f"{store.path}/landing"
     for now in times:
-        download.download_and_load(store, source, landing_dir, currencies, clock=lambda: now)
+        download.download_and_load(
+            store, source, landing_dir, currencies, chunk_size=chunk_size, clock=lambda: now
+        )
     listed = local_table(spark, zip(checked_currencies(currencies)), schema_of(currency_code=TEXT))
     return load_report(store, snapshot_id_at(times[-1]), times[-1], listed).select(
         "currency_code",
@@ -88,7 +97,13 @@ def maintain_store(spark: SparkSession, data_dir: str, output: str | None = None
     return storage_report(store)
 
 
-def _source(spark: SparkSession, data_dir: str, url: str | None) -> PageSource:
+def _source(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None,
+    api_version: str = feed.API_VERSION,
+    **patience,
+) -> feed.PageSource:
     if url:
-        return PriceService(url)
-    return ResponseLog(read_table(spark, data_dir, "service_responses"))
+        return feed.PriceService(url, api_version, **patience)
+    return ResponseLog(read_table(spark, data_dir, "service_responses"), **patience)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ratebook.cli import named_queries
 from ratebook.queries.duckdb_sql import stated_queries
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_as_stated, write_tables
+from tests.support import assert_as_stated, plan_text, write_tables
 
 QUERIES = named_queries()
 COLUMNS = dict(
@@ -49,16 +49,16 @@ ORDERS = {
 }
 
 
-def plan_of(rows, capsys) -> str:
-    rows.explain("formatted")
-    return capsys.readouterr().out
+def assert_has_its_columns(rows, name: str) -> None:
+    assert rows.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_root, name, capsys):
+def test_query_matches_its_statement(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
     rows = QUERIES[name](spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(rows, capsys))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_text(rows))
+    assert_has_its_columns(rows, name)
     assert_as_stated(rows, name, data_dir)
 
 
@@ -83,7 +83,7 @@ def test_splitting_heavy_keys_changes_no_result(spark, data_root, split_heavy_ke
 def test_query_has_its_columns_and_copes_with_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path)
     rows = QUERIES[name](spark, data_dir)
-    assert rows.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+    assert_has_its_columns(rows, name)
     if name in stated_queries():
         assert_as_stated(rows, name, data_dir)
     else:
@@ -97,22 +97,22 @@ def test_rows_come_in_order_with_nulls_last(spark, data_root, name, order):
     assert known and column[: len(known)] == known
 
 
-def test_current_rows_are_filtered_pruned_and_reduced_before_the_shuffle(spark, data_root, capsys):
-    plan = plan_of(QUERIES["top_services"](spark, f"{data_root}/sf0.001"), capsys)
+def test_current_rows_are_filtered_pruned_and_reduced_before_the_shuffle(spark, data_root):
+    plan = plan_text(QUERIES["top_services"](spark, f"{data_root}/sf0.001"))
     assert "EqualTo(currency_code,USD)" in plan
     assert "product_name" not in plan
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["resolve_winners", "dedup_items", "price_periods"])
-def test_query_shuffles_once(spark, data_root, name, capsys):
-    plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys)
+def test_query_shuffles_once(spark, data_root, name):
+    plan = plan_text(QUERIES[name](spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
 @pytest.mark.parametrize("name", ["batch_price_search", "top_price_movers", "resolve_winners"])
-def test_top_rows_are_trimmed_before_the_shuffle(spark, data_root, name, capsys):
-    plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys)
+def test_top_rows_are_trimmed_before_the_shuffle(spark, data_root, name):
+    plan = plan_text(QUERIES[name](spark, f"{data_root}/sf0.001"))
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
