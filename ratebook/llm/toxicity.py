@@ -12,9 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressionDict, ZstdCompressor, train_dictionary
 
 from ratebook.llm.batches import per_worker, pieces
 from ratebook.llm.boosting import logistic
@@ -28,6 +28,7 @@ _DICTIONARY_BYTES = 2**17
 _MAX_TRAINING_WINDOWS = 300_000
 _MAX_TRAINING_WINDOW_BYTES = 64
 _WINDOWS_PER_SAMPLE = 64
+_MIN_SAMPLES = 20
 
 # A window is toxic text if toxic documents hold it this many times as often as others do, and
 # the log-likelihood ratio says that this is no accident.
@@ -95,14 +96,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _window_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Windows, and the number of documents that hold each, indexed by fold, label and window."""
-    cells = list(product(range(_FOLDS), (0, 1)))
     counts = (
         sample.mapInArrow(_count_holders, "window binary, cell long, holders long")
         .where(F.length("window") <= _MAX_TRAINING_WINDOW_BYTES)
         .groupBy("window")
         .agg(
             F.sum("holders").alias("holders"),
-            *(F.expr(f"sum(if(cell = {cell}, holders, 0))") for cell in range(len(cells))),
+            *(F.expr(f"sum(if(cell = {cell}, holders, 0))") for cell in range(2 * _FOLDS)),
         )
         .orderBy(F.desc("holders"), "window")
         .limit(_MAX_TRAINING_WINDOWS)
@@ -113,6 +113,7 @@ def _window_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents that hold each window, per `cell`: a combination of fold and label."""
     for piece in pieces(batches, "text"):
         words = split_words(piece["text"], LETTERS_AND_DIGITS)
         cells = 2 * piece["fold"].to_numpy() + piece["label"].to_numpy()
@@ -129,6 +130,7 @@ def _distinct_pairs(groups: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
 
 
 def _train_dictionaries(windows: np.ndarray, holders: np.ndarray) -> Dictionaries:
+    """Divide the windows by a G-test of their holders per label, and train on each part."""
     ordinary, toxic = holders
     shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
     expected = shares * np.maximum(holders.sum(axis=0), 1)
@@ -151,10 +153,10 @@ def _train_dictionary(windows: np.ndarray, counts: np.ndarray) -> bytes:
     size = min(10 * counts.sum(), _MAX_TRAINING_WINDOWS)
     text = np.random.default_rng(0).choice(windows, size, p=counts / counts.sum())
     samples = [b"".join(map(_framed, some)) for some in batched(text, _WINDOWS_PER_SAMPLE)]
-    if sum(map(len, samples)) <= _DICTIONARY_BYTES // 8:
+    if len(samples) < _MIN_SAMPLES:
         # The trainer refuses so little text, which can simply be the dictionary itself.
         return b"".join(map(_framed, windows[counts > 0]))
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=3).as_bytes()
+    return train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=3).as_bytes()
 
 
 def _framed(window: bytes) -> bytes:
@@ -162,28 +164,29 @@ def _framed(window: bytes) -> bytes:
     return b"<<<" + window + b">>>"
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    loaded = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(_LEVEL, loaded, write_content_size=False, write_dict_id=False)
+def _compressor(dictionary: bytes) -> ZstdCompressor:
+    loaded = ZstdCompressionDict(dictionary) if dictionary else None
+    return ZstdCompressor(_LEVEL, loaded, write_content_size=False, write_dict_id=False)
 
 
-def _compressed_lengths(compressor: zstandard.ZstdCompressor, windows: np.ndarray) -> np.ndarray:
+def _compressed_lengths(compressor: ZstdCompressor, windows: np.ndarray) -> np.ndarray:
     # Without the run of zeros, Zstandard would store so short an input as it is.
     packed = (compressor.compress(_framed(window) + bytes(16)) for window in windows)
     return np.fromiter(map(len, packed), np.int64, len(windows))
 
 
 def _passed_thresholds(
-    compressors: list[zstandard.ZstdCompressor], usual_length: int, distinct: pa.StringArray
+    toxic: ZstdCompressor, ordinary: ZstdCompressor, usual_length: int, distinct: pa.StringArray
 ) -> pa.Array:
     """For each window, one bit per threshold."""
     windows = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     max_excess, min_saving = np.transpose(_THRESHOLDS)
-    lengths = _compressed_lengths(compressors[0], windows)
+    lengths = _compressed_lengths(toxic, windows)
     is_short = lengths[:, None] <= usual_length + max_excess
-    savings, candidates = np.zeros_like(lengths), is_short.any(axis=1)
-    savings[candidates] = _compressed_lengths(compressors[1], windows[candidates])
-    passed = is_short & ((savings - lengths)[:, None] >= min_saving)
+    # The second compression cannot help a window that is too long for every threshold.
+    savings, short = np.zeros_like(lengths), is_short.any(axis=1)
+    savings[short] = _compressed_lengths(ordinary, windows[short]) - lengths[short]
+    passed = is_short & (savings[:, None] >= min_saving)
     return pa.array(passed @ (1 << np.arange(len(_THRESHOLDS))), pa.int32())
 
 
@@ -192,7 +195,7 @@ def _evidence(spark: SparkSession, dictionaries: Dictionaries) -> Column:
 
     def new_memo() -> WordMemo:
         compressors = [_compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)]
-        return WordMemo(partial(_passed_thresholds, compressors, dictionaries.usual_length))
+        return WordMemo(partial(_passed_thresholds, *compressors, dictionaries.usual_length))
 
     memo = per_worker(spark, new_memo)
 

@@ -52,3 +52,10 @@ def test_too_little_to_learn_from(spark):
     docs = documents(spark, [None, "one", "two words"])
     one_class = train_toxicity_model(docs, labels(spark, [(0, 0), (1, 0), (2, 0)]))
     assert score_toxicity(docs, one_class).where("score < 0.5").count() == 3
+
+
+@pytest.mark.parametrize("holders", [30, 500])
+def test_a_single_long_word_is_enough_to_train_on(spark, holders):
+    docs = documents(spark, ["x" * 64, "ordinary"] * holders)
+    model = train_toxicity_model(docs, labels(spark, ((n, 1 - n % 2) for n in range(2 * holders))))
+    assert score_toxicity(docs, model).where("(score > 0.5) = (doc_id % 2 = 1)").isEmpty()
