@@ -7,7 +7,7 @@ both the total and each document's chance. Small groups are settled like this in
 one undecided document of each moves up a tree, so no task ever holds a whole source.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -19,10 +19,12 @@ from ratebook.sources.scratch import Scratch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 
 def plan_mix(
     docs: DataFrame,
-    weights: Sequence[float],
+    weights: Weights,
     total_share: float,
     max_copies: int,
     seed: int = 0,
@@ -30,9 +32,10 @@ def plan_mix(
 ) -> DataFrame:
     """How often to take each document, so that every `source` gets its share of the words.
 
-    The positive `weights` repeat over the sources in the order of their code points, null last.
-    The sources share `total_share` times all words by weight. None gets more than `max_copies`
-    times its own, and the excess goes to the others.
+    `weights` are positive. They are given by source, which leaves out all others, or as a pattern
+    that repeats over the sources in the order of their code points, null last. The sources share
+    `total_share` times all words by weight. None gets more than `max_copies` times its own, and
+    the excess goes to the others.
 
     Returns per row `doc_id`, `source`, `size` in words, `source_size`, the source's `target`,
     `copies`, the words `taken` and the hash `draw` that stood in for chance. A source misses its
@@ -40,7 +43,8 @@ def plan_mix(
     A text without words is not taken. Repeated rows all count and get the same number of copies.
     Ids may be null, and other columns are ignored.
     """
-    if not weights or min(weights) <= 0 or fan_in < 2:
+    numbers = weights.values() if isinstance(weights, Mapping) else weights
+    if min(numbers, default=0) <= 0 or fan_in < 2:
         raise ValueError("weights must be positive, and a group must hold at least two documents")
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
     with Scratch(docs.sparkSession) as scratch:
@@ -85,7 +89,7 @@ def plan_mix(
 
 
 def mix_documents(
-    docs: DataFrame, weights: Sequence[float], total_share: float, max_copies: int, seed: int = 0
+    docs: DataFrame, weights: Weights, total_share: float, max_copies: int, seed: int = 0
 ) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     plan = plan_mix(docs, weights, total_share, max_copies, seed)
@@ -102,15 +106,17 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", F.isnull("source"), "source", "text")
 
 
-def _weighted_sources(units: DataFrame, weights: Sequence[float], scratch: Scratch) -> DataFrame:
-    """Sources can be as many as web sites, so they are numbered range by range."""
-    order = F.col("source").asc_nulls_last()
-    ranged = scratch.keep(
-        units.groupBy("source")
-        .agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units"))
-        .repartitionByRange(order)
-        .withColumn("range", F.spark_partition_id())
+def _weighted_sources(units: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
+    sources = units.groupBy("source").agg(
+        F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units")
     )
+    if isinstance(weights, Mapping):
+        named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items())
+        return scratch.keep(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
+    # Sources can be as many as web sites, so they are numbered range by range.
+    order = F.col("source").asc_nulls_last()
+    ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    ranged = scratch.keep(ranged)
     earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     ranges = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
     number = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
@@ -125,7 +131,7 @@ def _target(sources: DataFrame, total_share: float, max_copies: int) -> Column:
     while True:
         is_full = limit <= per_weight * weight
         left = total_share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
-        [raised] = sources.select(left / F.sum(F.when(~is_full, weight))).first()
+        [raised] = sources.select(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()
         if raised is None or raised <= per_weight:
             return F.least(limit, per_weight * weight)
         per_weight = raised

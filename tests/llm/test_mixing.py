@@ -26,6 +26,13 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     ]
 
 
+@pytest.mark.parametrize("total_share, taken", [(1, [40, 20, 0]), (9, [40, 40, 0])])
+def test_weights_by_name_leave_other_sources_out(spark, total_share, taken):
+    docs = documents(spark, ["word"] * 60, sources=[None, "books", "spam"] * 20)
+    plan = plan_mix(docs, {"books": 1, None: 2}, total_share, max_copies=2)
+    assert [words for _, words in values(plan.groupBy("source").sum("taken"))] == taken
+
+
 def test_a_deep_tree_meets_each_target_and_treats_documents_alike(spark, settings):
     draw = random.Random(0)
     sources = [draw.choice(["hot", f"s{draw.randrange(11)}"]) for _ in range(6000)]
@@ -60,7 +67,7 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     assert mixed.columns == docs.columns
     twice = [None, None, 3, 3, 3, 3, 5, 5]
     assert values(mixed, "doc_id", "copies") == [(n, "mine") for n in twice]
-    assert not re.search("Python|Arrow", plan_text(mixed))
+    assert not re.search("EvalPython|Arrow|Pandas", plan_text(mixed))
 
 
 def test_an_empty_table(spark):

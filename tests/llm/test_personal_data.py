@@ -88,7 +88,7 @@ def test_masking_merges_overlaps_and_keeps_every_row(spark):
         "<EMAIL>",
         *texts[3:],
     ]
-    assert not re.search("Python|Arrow|Exchange", plan_text(masked))
+    assert not re.search("EvalPython|Arrow|Pandas|Exchange", plan_text(masked))
 
 
 def test_an_empty_table(spark):

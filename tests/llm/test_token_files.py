@@ -71,8 +71,8 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, settings, tmp_path, name,
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
     tokenizer, draw = Tokenizer.from_file(tokenizer_file()), random.Random(0)
     by_word = load_tokenizer(Path(tokenizer_file()).read_text())
-    parts = [*"aIJsTéÉß×İΣ字😀1 \n\x1c\xa0.,!'<|>\u0301\u030c\u0338", "'ll", "word", " Word", "..."]
-    parts += ["<|endoftext|>", "<|EndOfText|>", "</w>"]
+    parts = [*"aIJsTéÉß×İΣ字😀1 \n\x1c\xa0.,!'<|>\u0301\u030c\u0338", "'ll", "word", " Word"]
+    parts += ["...", "<|endoftext|>", "<|EndOfText|>", "</w>"]
     for rare in ([], [], ["\u0958", "\u1100", "\u1161"]):
         texts = ["".join(draw.choices(parts + rare, k=n % 12)) for n in range(3000)]
         whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
