@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with `documents`,
 `labels` and `benchmark`. All but the last return documents with the columns that they were given.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.llm import settings
@@ -12,34 +16,46 @@ from ratebook.llm.mixing import mix_documents
 from ratebook.llm.quality import keep_good_documents, train_quality_model
 from ratebook.llm.queries import encode_and_verify
 from ratebook.llm.simhash import drop_near_duplicates
-from ratebook.sources.scratch import Scratch
+from ratebook.session import build_session
+from ratebook.sources.scratch import Scratch, discard_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Null is scored as empty text."""
     labels = settings.training_labels(spark, sf_dir, "quality", settings.QUALITY_HELD_OUT)
     return keep_good_documents(docs, train_quality_model(docs, labels), settings.MIN_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near duplicates."""
+    """Keep the first document of each group of SimHash near duplicates.
+
+    Repeated rows stay once, all texts without words are one group, and a row without an id goes.
+    """
     return drop_near_duplicates(docs, **settings.SIMHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark text."""
+    """Drop the documents that hold benchmark text. An empty or null text holds none."""
     benchmark = settings.read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, settings.BENCHMARK_WINDOW_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    A repeated document keeps its id. Null is a source, and texts without words are left out.
+    """
     return mix_documents(docs, **settings.MIX)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list each document's place, length and checksum in them."""
-    return encode_and_verify(docs)
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the token files, and list each document's place, length and checksum in them.
+
+    Every row is written, a repeated one again; an empty or null text is just the end id.
+    """
+    return encode_and_verify(docs, output)
 
 
 STAGES = [
@@ -51,11 +67,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each to the written result of the one before."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, each to the written result of the one before.
+
+    The token files go to the new folder `output`, by default one in the cluster's shared folder.
+    """
     docs = settings.read_corpus_table(spark, sf_dir)
     *preparing, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in preparing:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+        return last(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description="From raw documents to token files.")
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token files")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    written = run(spark, options.data_dir, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
