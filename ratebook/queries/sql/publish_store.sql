@@ -11,13 +11,15 @@ prices AS (
 ), shown AS (
     SELECT unnest(['retail_prices', 'price_history']) AS object_name, currency_code, retail_price
     FROM prices
-    UNION ALL SELECT 'current_prices', currency_code, arg_max_null(retail_price, effective_start_date)
+    UNION ALL
+    SELECT 'current_prices', currency_code, arg_max_null(retail_price, effective_start_date)
     FROM prices GROUP BY meter_id, currency_code
     UNION ALL SELECT 'snapshot_prices', currency_code, retail_price
     FROM prices JOIN listed USING (meter_id, effective_start_date, currency_code)
     WHERE snapshot_id = '202701'
     UNION ALL SELECT 'snapshot_map', currency_code, NULL FROM listed
-    UNION ALL SELECT unnest(['snapshot_runs', 'snapshot_run_summary']), currency_code, NULL FROM runs
+    UNION ALL SELECT unnest(['snapshot_runs', 'snapshot_run_summary']), currency_code, NULL
+    FROM runs
     UNION ALL SELECT 'service_pricing_summary', currency_code, NULL
     FROM prices WHERE retail_price > 0
     GROUP BY currency_code, lower(rtrim(service_family, ' ')), lower(rtrim(service_name, ' ')),
