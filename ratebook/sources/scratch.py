@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-from functools import cache
+import atexit
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
@@ -21,7 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(_local_folder().name)
+    stand_in = TemporaryDirectory(prefix="ratebook-", ignore_cleanup_errors=True)
+    atexit.register(stand_in.cleanup)
+    context.setCheckpointDir(stand_in.name)
     return context.getCheckpointDir()
 
 
@@ -60,12 +62,6 @@ def discard_scratch(spark: SparkSession) -> None:
     _remove(spark, f"{shared_folder(spark)}/{_THIS_RUN}/scratch")
 
 
-@cache
-def _local_folder() -> TemporaryDirectory:
-    """Stands in for the shared folder on a single machine, until the process ends."""
-    return TemporaryDirectory(prefix="ratebook-", ignore_cleanup_errors=True)
-
-
 def _remove(spark: SparkSession, own_folder: str) -> None:
     files, location = hadoop_path(spark, own_folder)
     files.delete(location, True)
