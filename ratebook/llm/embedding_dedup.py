@@ -83,6 +83,8 @@ def passes_needed(vectors: int, min_cosine: float, window: int, recall: float) -
 
 
 class _Search(NamedTuple):
+    """The steps of one search over distinct vectors, which are the `node`s of its graph."""
+
     min_cosine: float
     window: int
     seed: int
@@ -171,6 +173,7 @@ class _Search(NamedTuple):
             yield _either(links[:0], _border(last, task + 1, -len(last)))
 
     def _scan_seam(self, rows: pa.Table) -> pa.Table:
+        """The links between the last window of one task and the first of the next."""
         batches = rows.sort_by("place").to_batches()
         return pa.Table.from_batches([links for _, links in self._slide(batches)])
 
@@ -191,6 +194,7 @@ class _Search(NamedTuple):
                 before = [rows[-self.window :]]
 
     def _count_in_tile(self, rows: pa.Table) -> pa.Table:
+        """The links between the two blocks of a tile, or within its only one."""
         [(_, units)] = _unit_vectors(rows["embedding"].combine_chunks())
         low, high = rows["tile"][0].as_py()
         sides = rows["node" if low == high else "block"].to_numpy()

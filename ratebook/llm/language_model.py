@@ -207,6 +207,7 @@ def _grams(words: pa.ListArray, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of words and grams, handed on whenever they fill their share of memory."""
     words, grams = [], []
     for piece in pieces(batches, "text"):
         lists = word_lists(piece["text"], LOWER_CASE)
@@ -266,6 +267,7 @@ def _sum_common(
 
 
 def _sums(units: Words, positions: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Per text, the sum of `values` over its words or grams, and those without a position."""
     owners, texts = owners_of(units.bounds), len(units.bounds) - 1
     sums = np.bincount(owners, values[positions][units.codes], texts).astype(np.float64)
     rare = np.flatnonzero((positions < 0)[units.codes])

@@ -113,7 +113,8 @@ def _weighted_sources(units: DataFrame, weights: Weights, scratch: Scratch) -> D
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items())
         return scratch.keep(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
-    # Sources can be as many as web sites, so they are numbered range by range.
+    # Sources can be as many as web sites, so they are numbered range by range. Only the sizes of
+    # the ranges, one per shuffle partition, meet in one task.
     order = F.col("source").asc_nulls_last()
     ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
     ranged = scratch.keep(ranged)

@@ -141,6 +141,7 @@ def _longs(values: list[int]) -> Column:
 def _links_in_buckets(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Test the members of many buckets at once, one distance within their lists at a time."""
     for buckets in pieces(batches, "nodes", _FINGERPRINTS_AT_ONCE):
         nodes = buckets["nodes"].flatten().to_numpy()
         bounds = bounds_of(buckets["nodes"].value_lengths().to_numpy())

@@ -51,6 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             .withColumn("shard", F.spark_partition_id())
             .write.parquet(f"{folder}/tokens", compression="none")
         )
+    # There is one shard per shuffle partition, so their list fits one task and a broadcast.
     sizes = _read_coded(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     sizes.select("shard", start.alias("start")).write.parquet(f"{folder}/shards")
