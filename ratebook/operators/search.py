@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.wildcards import contains_sql, text_sql
 from ratebook.operators.groups import top_per_group
 from ratebook.operators.prices import current_rows, in_currency
+from ratebook.operators.skew import OrderedGroups, running_sum
 from ratebook.schemas import BASE_CURRENCY
 from ratebook.sources.scratch import materialize
 
@@ -82,10 +83,21 @@ def _ranked_hits(searchable: DataFrame, requests: Sequence[Row]) -> DataFrame:
         return ranked.where("hit_rank <= max_rows")
 
     hits = _hits(searchable, requests)
-    if deepest > _MAX_ROWS_TRIMMED_BY_SPARK:
+    if deepest <= _MAX_ROWS_TRIMMED_BY_SPARK:
+        ranked = best(hits, "search_id")
+    else:
         # The best hits overall are among the best of each salted part of a search.
-        hits = best(hits, "search_id", F.expr("pmod(xxhash64(meter_id), 1024)"))
-    return best(hits, "search_id").select("search_id", "hit_rank", "meter_id", "retail_price")
+        ranked = _ranked_in_slices(best(hits, "search_id", F.expr("xxhash64(meter_id) & 1023")))
+    return ranked.select("search_id", "hit_rank", "meter_id", "retail_price")
+
+
+def _ranked_in_slices(hits: DataFrame) -> DataFrame:
+    """The first `max_rows` hits of each search, where these may be too many for one task."""
+    hits = materialize(hits.drop("hit_rank"))
+    cheapness = F.expr("coalesce(-double(retail_price), 1e30)")
+    searches = OrderedGroups(hits, ["search_id"], _dearest_first(), cheapness)
+    ranked = searches.with_columns(hits, hit_rank=running_sum(F.lit(1)))
+    return ranked.where("hit_rank <= max_rows").withColumn("hit_rank", F.expr("int(hit_rank)"))
 
 
 def _hits(searchable: DataFrame, requests: Sequence[Row]) -> DataFrame:

@@ -123,7 +123,7 @@ class OrderedGroups(HeavyKeys):
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        order: Sequence[str],
+        order: Sequence[Column | str],
         position: Column,
         spread_by: str | None = None,
     ):

@@ -1,7 +1,7 @@
 """Dashboard figures and the search."""
 
 from ratebook.operators import dashboard, search
-from tests.support import mapping, price, values
+from tests.support import mapping, plan_text, price, values
 
 
 def test_an_older_version_never_stands_in(prices):
@@ -132,3 +132,17 @@ def test_many_searches_and_deep_ones(table, prices):
         for i, depth in enumerate(depths)
         for rank, meter in enumerate(ranking[:depth], 1)
     ]
+
+
+def test_a_deep_search_is_ranked_in_slices_and_leaves_others_trimmed(
+    table, prices, split_heavy_keys
+):
+    amounts = [None, -1, *range(40)] * 5
+    rows = prices(*(price(f"m{i:03}", amount=n, sku_name="a") for i, n in enumerate(amounts)))
+    searches = ({"search_id": n, "search_text": "a", "max_rows": n} for n in (2, 10**6))
+    hits = search.batch_search(rows, table("price_searches", *searches))
+    order = sorted(range(len(amounts)), key=lambda i: (amounts[i] is None, -(amounts[i] or 0), i))
+    assert values(hits, "search_id", "hit_rank", "meter_id") == [
+        (n, rank, f"m{i:03}") for n in (2, 10**6) for rank, i in enumerate(order[:n], 1)
+    ]
+    assert "row_number(), 2, Partial" in plan_text(hits)
