@@ -3,10 +3,11 @@
 import duckdb
 import pytest
 
-import corpus_pipeline
+from corpus_pipeline import STAGES, run
 from ratebook.llm import queries
 from ratebook.llm.settings import read_corpus_table
 from ratebook.sources.scratch import materialize
+from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_same_rows, values
 
 PREDICTIONS = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
@@ -59,7 +60,7 @@ def test_benchmark_overlap_matches_its_statement(spark, data_root):
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     results = [read_corpus_table(spark, data_dir)]
-    for _, stage in corpus_pipeline.STAGES:
+    for _, stage in STAGES:
         results.append(materialize(stage(spark, results[-1], data_dir)))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     raw, good, unique, clean, mixed, encoded = (values(result, "doc_id") for result in results)
@@ -68,11 +69,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
     assert results[2].select("text").distinct().count() == len(unique)
     assert set(clean) == set(unique) - set(leaks)
     assert encoded == mixed and len(mixed) > len(clean)
-    assert values(corpus_pipeline.run(spark, data_dir)) == values(results[-1])
+    assert values(run(spark, data_dir)) == values(results[-1])
+
+
+def test_every_stage_takes_odd_rows(spark, data_root):
+    texts, ids = [None, "", prose(0), prose(0), prose(1, 50_000), prose(2)], [1, 2, 3, 3, 4, None]
+    docs = with_clashes(documents(spark, texts, ids), "score", "copies", "start", "component_id")
+    results = {name: stage(spark, docs, f"{data_root}/sf0.001") for name, stage in STAGES}
+    kept = {name: [n for (n,) in values(rows, "doc_id")] for name, rows in results.items()}
+    assert all(results[name].columns == docs.columns for name, _ in STAGES[:-1])
+    assert kept["quality"].count(1) == kept["quality"].count(2) and kept["quality"].count(3) != 1
+    assert kept["near_duplicates"] == [1, 3, 4]
+    assert kept["decontamination"] == kept["token_files"] == [None, 1, 2, 3, 3, 4]
+    assert set(kept["mixing"]) == {None, 3, 4}
 
 
 def test_the_pipeline_on_empty_tables(spark, data_root, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = read_corpus_table(spark, f"{data_root}/sf0.001", name)
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert run(spark, str(tmp_path)).collect() == []
