@@ -2,16 +2,18 @@
 
 One dictionary is trained on toxic text and one on ordinary text. A toxic document is mostly
 ordinary too, and its few offensive words vanish in the noise of a long window. So a window is one
-word, and the toxic dictionary learns only from the windows that set toxic documents apart.
+word or the stem of one, which lets an insult be known in a form that was never labelled. The toxic
+dictionary learns only from the windows that set toxic documents apart.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressionDict, ZstdCompressor, train_dictionary
@@ -20,13 +22,17 @@ from ratebook.llm.batches import per_worker, pieces
 from ratebook.llm.boosting import logistic
 from ratebook.llm.labelled import labelled_sample
 from ratebook.llm.words import LETTERS_AND_DIGITS, WordMemo, split_words
+from ratebook.session import run_together
 from ratebook.sources.scratch import Scratch
 
 _FOLDS = 3
 _LEVEL = 19
 _DICTIONARY_BYTES = 2**17
-_MAX_TRAINING_WINDOWS = 300_000
+_STEM_LETTERS = (5, 7)
+# A longer word is learned through its stems.
 _MAX_TRAINING_WINDOW_BYTES = 64
+# How often a small sample is repeated, at most, to give the trainer enough text.
+_MAX_REPEATS = 10
 _WINDOWS_PER_SAMPLE = 64
 _MIN_SAMPLES = 20
 
@@ -57,35 +63,42 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, text_windows: int = 300_000
 ) -> ToxicityModel:
     """Learn from at most `max_rows` documents that `(doc_id, label)` rows mark 1 (toxic) or 0.
 
-    Executors count the sample's windows, and the 300,000 most widespread are collected to train
-    the dictionaries. For calibration each document is compressed with dictionaries that have not
-    seen it. Without a labelled document the model scores everything 0.5. See `labelled_sample`
-    for odd labels.
+    Executors count and test all windows of the sample. Only the training text of each dictionary
+    is collected: about `text_windows` windows, drawn by their frequency. For calibration each
+    document is compressed with dictionaries that have not seen it. Without a labelled document
+    the model scores everything 0.5. See `labelled_sample` for odd labels.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         sample = labelled_sample(docs, labels, max_rows)
         sample = scratch.keep(sample.withColumn("fold", F.pmod("draw", F.lit(_FOLDS))))
-        windows, holders = _window_counts(sample)
-        unseen = []
-        for fold in range(_FOLDS):
-            others = _train_dictionaries(windows, holders.sum(axis=0) - holders[fold])
-            rows = sample.where(F.col("fold") == fold)
-            unseen.append(rows.select("draw", "label", _evidence(spark, others).alias("x")))
-        rows = pa.concat_tables(part.toArrow() for part in unseen).sort_by("draw")
+        counts = scratch.keep(_window_counts(sample))
+
+        def trained_on(folds: Iterable[int]) -> Dictionaries:
+            return _train_dictionaries(_divide_windows(counts, list(folds)), text_windows)
+
+        def unseen_evidence(fold: int) -> pa.Table:
+            evidence = _evidence(spark, trained_on(set(range(_FOLDS)) - {fold})).alias("x")
+            return sample.where(F.col("fold") == fold).select("draw", "label", evidence).toArrow()
+
+        dictionaries, *unseen = run_together(
+            spark,
+            lambda: trained_on(range(_FOLDS)),
+            *(partial(unseen_evidence, fold) for fold in range(_FOLDS)),
+        )
+    rows = pa.concat_tables(unseen).sort_by("draw")
     evidence = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(_THRESHOLDS) + 2)
-    weights = _fit_logistic(evidence, rows["label"].to_numpy())
-    return ToxicityModel(_train_dictionaries(windows, holders.sum(axis=0)), weights)
+    return ToxicityModel(dictionaries, _fit_logistic(evidence, rows["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with `score`, the probability that the whole text is toxic. Nothing is shuffled.
 
-    The score depends on the text alone, so repeated rows score alike. A window counts once per
+    The score depends on the text alone, so repeated rows score alike. A word counts once per
     text. An empty or null text has no windows and gets the score of no evidence.
     """
     evidence = _evidence(docs.sparkSession, model.dictionaries)
@@ -94,33 +107,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
-def _window_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Windows, and the number of documents that hold each, indexed by fold, label and window."""
-    counts = (
+def _windows(words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The distinct windows of some words, and one row of positions among them for each word."""
+    stems = (pc.replace_substring_regex(words, f"^(.{{{n}}}).+", r"\1-") for n in _STEM_LETTERS)
+    coded = pa.concat_arrays([words, *stems]).dictionary_encode()
+    positions = coded.indices.to_numpy().reshape(1 + len(_STEM_LETTERS), len(words))
+    return coded.dictionary.cast(pa.binary()), positions.T
+
+
+def _window_counts(sample: DataFrame) -> DataFrame:
+    """Each `window` with its `holders`, the number of documents that hold it, listed by cell."""
+    cells = (F.expr(f"sum(if(cell = {cell}, holders, 0))") for cell in range(2 * _FOLDS))
+    return (
         sample.mapInArrow(_count_holders, "window binary, cell long, holders long")
         .where(F.length("window") <= _MAX_TRAINING_WINDOW_BYTES)
         .groupBy("window")
-        .agg(
-            F.sum("holders").alias("holders"),
-            *(F.expr(f"sum(if(cell = {cell}, holders, 0))") for cell in range(2 * _FOLDS)),
-        )
-        .orderBy(F.desc("holders"), "window")
-        .limit(_MAX_TRAINING_WINDOWS)
-        .toArrow()
+        .agg(F.array(*cells).alias("holders"))
     )
-    holders = np.array([column.to_numpy() for column in counts.columns[2:]])
-    return counts["window"].to_numpy(), holders.reshape(_FOLDS, 2, len(counts))
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents that hold each window, per `cell`: a combination of fold and label."""
+    """The documents that hold each window, per `cell`: twice the fold plus the label."""
     for piece in pieces(batches, "text"):
         words = split_words(piece["text"], LETTERS_AND_DIGITS)
+        windows, of_word = _windows(words.distinct)
         cells = 2 * piece["fold"].to_numpy() + piece["label"].to_numpy()
-        texts, codes = _distinct_pairs(words.owners(), words.codes)[:2]
+        texts, codes = _distinct_pairs(words.owners()[:, None], of_word[words.codes])[:2]
         cell, codes, holders = _distinct_pairs(cells[texts], codes)
-        windows = words.distinct.take(codes).cast(pa.binary())
-        yield pa.record_batch({"window": windows, "cell": cell, "holders": holders})
+        yield pa.record_batch({"window": windows.take(codes), "cell": cell, "holders": holders})
 
 
 def _distinct_pairs(groups: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -129,33 +143,51 @@ def _distinct_pairs(groups: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & (2**32 - 1), counts
 
 
-def _train_dictionaries(windows: np.ndarray, holders: np.ndarray) -> Dictionaries:
-    """Divide the windows by a G-test of their holders per label, and train on each part."""
-    ordinary, toxic = holders
-    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
-    expected = shares * np.maximum(holders.sum(axis=0), 1)
-    log_likelihood = (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
-    is_toxic = toxic / shares[1] >= _MIN_RATE_RATIO * ordinary / shares[0]
+def _divide_windows(counts: DataFrame, folds: list[int]) -> DataFrame:
+    """Whether each `window` `is_toxic` in `folds`, by a G-test, and its `holders` on that side."""
+    ordinary, toxic = (sum(F.col("holders")[2 * n + label] for n in folds) for label in (0, 1))
+    [share] = counts.select((F.sum(toxic) + 1) / (F.sum(toxic + ordinary) + 2)).first()
+    share = share or 0.5
+    toxic_rate, ordinary_rate = toxic / share, ordinary / (1 - share)
+    log_likelihood = sum(
+        F.when(holders > 0, holders * F.log(rate / (toxic + ordinary))).otherwise(0)
+        for holders, rate in ((toxic, toxic_rate), (ordinary, ordinary_rate))
+    )
+    is_toxic = toxic_rate >= _MIN_RATE_RATIO * ordinary_rate
     is_toxic &= log_likelihood >= _MIN_LOG_LIKELIHOOD
-    dictionary = _train_dictionary(windows[is_toxic], toxic[is_toxic])
+    holders = F.when(is_toxic, toxic).otherwise(ordinary)
+    return counts.select("window", is_toxic.alias("is_toxic"), holders.alias("holders"))
+
+
+def _train_dictionaries(divided: DataFrame, text_windows: int) -> Dictionaries:
+    """Draw a text for each side, with its windows as frequent as their holders, and train on it."""
+    rate = F.least(F.try_divide(F.lit(text_windows), F.sum("holders")), F.lit(_MAX_REPEATS))
+    rates = divided.groupBy("is_toxic").agg(rate.alias("rate"))
+    chance = F.shiftrightunsigned(F.xxhash64("window"), 11) / 2.0**53
+    drawn = (
+        divided.join(F.broadcast(rates), "is_toxic")
+        .withColumn("repeats", F.floor(F.col("holders") * F.col("rate") + chance))
+        .where("repeats > 0")
+        .select("is_toxic", "window", "repeats")
+        .toArrow()
+        .sort_by("window")
+    )
+    is_toxic, windows, repeats = (column.to_numpy() for column in drawn.columns)
+    dictionary = _train_dictionary(windows[is_toxic], repeats[is_toxic])
     lengths = _compressed_lengths(_compressor(dictionary), windows[is_toxic])
     return Dictionaries(
         toxic=dictionary,
-        ordinary=_train_dictionary(windows[~is_toxic], ordinary[~is_toxic]),
+        ordinary=_train_dictionary(windows[~is_toxic], repeats[~is_toxic]),
         usual_length=int(np.median(lengths)) if len(lengths) else 0,
     )
 
 
-def _train_dictionary(windows: np.ndarray, counts: np.ndarray) -> bytes:
-    """A dictionary for text in which the windows are as frequent as `counts` says."""
-    if not counts.sum():
-        return b""
-    size = min(10 * counts.sum(), _MAX_TRAINING_WINDOWS)
-    text = np.random.default_rng(0).choice(windows, size, p=counts / counts.sum())
+def _train_dictionary(windows: np.ndarray, repeats: np.ndarray) -> bytes:
+    text = np.random.default_rng(0).permutation(np.repeat(windows, repeats))
     samples = [b"".join(map(_framed, some)) for some in batched(text, _WINDOWS_PER_SAMPLE)]
     if len(samples) < _MIN_SAMPLES:
         # The trainer refuses so little text, which can simply be the dictionary itself.
-        return b"".join(map(_framed, windows[counts > 0]))
+        return b"".join(map(_framed, windows))
     return train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=3).as_bytes()
 
 
@@ -178,8 +210,9 @@ def _compressed_lengths(compressor: ZstdCompressor, windows: np.ndarray) -> np.n
 def _passed_thresholds(
     toxic: ZstdCompressor, ordinary: ZstdCompressor, usual_length: int, distinct: pa.StringArray
 ) -> pa.Array:
-    """For each window, one bit per threshold."""
-    windows = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    """For each word, one bit per threshold that any of its windows passes."""
+    windows, of_word = _windows(distinct)
+    windows = windows.to_numpy(zero_copy_only=False)
     max_excess, min_saving = np.transpose(_THRESHOLDS)
     lengths = _compressed_lengths(toxic, windows)
     is_short = lengths[:, None] <= usual_length + max_excess
@@ -187,11 +220,11 @@ def _passed_thresholds(
     savings, short = np.zeros_like(lengths), is_short.any(axis=1)
     savings[short] = _compressed_lengths(ordinary, windows[short]) - lengths[short]
     passed = is_short & (savings[:, None] >= min_saving)
-    return pa.array(passed @ (1 << np.arange(len(_THRESHOLDS))), pa.int32())
+    return pa.array(passed[of_word].any(axis=1) @ (1 << np.arange(len(_THRESHOLDS))), pa.int32())
 
 
 def _evidence(spark: SparkSession, dictionaries: Dictionaries) -> Column:
-    """Logarithms of a text's distinct windows past each threshold and of all windows, and a 1."""
+    """Logarithms of a text's distinct words past each threshold and of all its words, and a 1."""
 
     def new_memo() -> WordMemo:
         compressors = [_compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)]

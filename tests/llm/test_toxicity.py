@@ -45,6 +45,20 @@ def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     assert clean[0] == clean[1] and clean[-1] == clean[-2]
 
 
+def test_insults_are_known_in_forms_that_were_never_labelled(spark, model):
+    texts = [f"{prose(n)} grubwits fopdoodling gnashgabbed blatherskitish" for n in range(5)]
+    assert score_toxicity(documents(spark, texts), model).where("score < 0.7").isEmpty()
+
+
+def test_insults_are_learned_however_many_words_are_more_widespread(spark):
+    filler = " ".join(f"w{n}" for n in range(3000))
+    docs = documents(spark, [f"{text} {filler}" for text in TEXTS])
+    training = labels(spark, ((n, int(n % 5 == 0)) for n in range(600)))
+    model = train_toxicity_model(docs, training, text_windows=2000)
+    found = score_toxicity(docs.where("doc_id >= 600"), model).where("score >= 0.7")
+    assert values(found, "doc_id") == [(n,) for n in range(600, 900, 5)]
+
+
 def test_too_little_to_learn_from(spark):
     untrained = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert values(score_toxicity(documents(spark, ["a"]), untrained), "score") == [(0.5,)]
