@@ -2,7 +2,8 @@
 
 Documents are reduced to line hashes. A shared line pairs a document with the first one that holds
 it, never with all holders, so there is at most one pair per line. Each pair is aligned by patience
-diff, and the common blocks are deleted from the later document.
+diff, and the common blocks are deleted from the later document. A long document takes part only
+with the stretch that a pair's blocks can lie in, so it may have as many partners as lines.
 """
 
 from bisect import bisect_left
@@ -46,12 +47,12 @@ def dedup_lines(
             )
             .distinct()
         )
-        earlier = outlines.selectExpr("doc_id AS first_id", "hashes AS earlier_hashes")
+        pairs = _overlapping_pairs(outlines, max_holders, passage_chars, scratch)
+        for side in ("earlier", "later"):
+            pairs = _with_stretch(pairs, side, outlines)
         removals = materialize(
-            _overlapping_pairs(outlines, max_holders, passage_chars, scratch)
-            .join(outlines, ["doc_id", "digest"])
-            .join(earlier, "first_id")
-            .select("doc_id", "digest", F.explode(_common_lines(min_block_chars)).alias("line"))
+            pairs.select("later.*", F.explode(_common_lines(min_block_chars)).alias("line"))
+            .withColumn("line", F.col("start") + F.col("line"))
             .groupBy("doc_id", "digest")
             .agg(F.sort_array(F.collect_set("line")).alias("lines"))
         )
@@ -69,16 +70,17 @@ def dedup_lines(
 def patience_matches(earlier: Sequence, later: Sequence) -> list[tuple[int, int]]:
     """The positions of the lines that patience diff aligns, rising in both sequences.
 
-    Equal lines at both ends of a gap are matched first. The longest common order of the lines
-    that are unique on both sides then cuts it into smaller gaps.
+    The longest common order of the lines that are unique on both sides cuts a gap into smaller
+    ones. Equal lines next to these anchors are matched first. The outer ends of the sequences are
+    no anchors: matching them would take lines away from the block that they belong to.
     """
     matches, gaps = [], [(0, len(earlier), 0, len(later))]
     while gaps:
         a, a_end, b, b_end = gaps.pop()
-        while a < a_end and b < b_end and earlier[a] == later[b]:
+        while 0 < a < a_end and b < b_end and earlier[a] == later[b]:
             matches.append((a, b))
             a, b = a + 1, b + 1
-        while a < a_end and b < b_end and earlier[a_end - 1] == later[b_end - 1]:
+        while a < a_end < len(earlier) and b < b_end and earlier[a_end - 1] == later[b_end - 1]:
             a_end, b_end = a_end - 1, b_end - 1
             matches.append((a_end, b_end))
         if a < a_end and b < b_end:
@@ -110,28 +112,60 @@ def _anchors(earlier: Sequence, later: Sequence) -> list[tuple[int, int]]:
 def _overlapping_pairs(
     outlines: DataFrame, max_holders: int, passage_chars: int, scratch: Scratch
 ) -> DataFrame:
-    """Each document with the `first_id` of every earlier one that it should be aligned with."""
+    """The `earlier` and the `later` document of every pair that should be aligned.
+
+    Each has its `doc_id`, `digest`, `length` in lines, and the `first` and `last` of the lines
+    that brought the two together.
+    """
     lines = (
-        outlines.selectExpr("doc_id", "digest", "inline(arrays_zip(hashes, sizes)) AS (hash, size)")
+        outlines.withColumn("length", F.size("hashes"))
+        .selectExpr("*", "posexplode(arrays_zip(hashes, sizes)) AS (number, line)")
+        .withColumns({"hash": F.col("line.hashes"), "size": F.col("line.sizes")})
         .where("size > 0")
-        .distinct()
+        .groupBy("doc_id", "digest", "length", "hash", "size")
+        .agg(F.min("number").alias("first"), F.max("number").alias("last"))
+        .selectExpr("hash", "size", "struct(doc_id, digest, length, first, last) AS later")
     )
     shared = scratch.keep(
         lines.groupBy("hash")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
+        .agg(F.min("later").alias("earlier"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
+
+    def spanning(side: str) -> Column:
+        return F.min(side).withField("last", F.max(f"{side}.last")).alias(side)
+
     return (
         lines.join(shared, "hash")
-        .where("first_id < doc_id")
-        .groupBy("doc_id", "digest", "first_id")
-        .agg(F.min("holders").alias("holders"), F.sum("size").alias("size"))
-        .where((F.col("holders") <= max_holders) | (F.col("size") >= passage_chars))
+        .where("earlier.doc_id < later.doc_id")
+        .groupBy("earlier.doc_id", "earlier.digest", "later.doc_id", "later.digest")
+        .agg(
+            spanning("earlier"),
+            spanning("later"),
+            ((F.min("holders") <= max_holders) | (F.sum("size") >= passage_chars)).alias("overlap"),
+        )
+        .where("overlap")
+        .select("earlier", "later")
     )
 
 
+def _with_stretch(pairs: DataFrame, side: str, outlines: DataFrame) -> DataFrame:
+    """Add to one side of each pair its `hashes` and `sizes` to align, from line `start` on.
+
+    No common block is longer than the shorter document, so none reaches further than that from
+    the lines that made the pair.
+    """
+    own, reach = F.col(side), F.least("earlier.length", "later.length")
+    start = F.greatest(own["first"] - reach, F.lit(0))
+    stretch = own.withField("start", start)
+    for name in ("hashes", "sizes"):
+        stretch = stretch.withField(name, F.slice(name, start + 1, own["last"] + reach - start))
+    is_own = [own[key] == F.col(key) for key in ("doc_id", "digest")]
+    return pairs.join(outlines, is_own).withColumn(side, stretch).select("earlier", "later")
+
+
 def _common_lines(min_block_chars: int) -> Column:
-    """For a pair of outlines, the later one's lines that lie in large enough aligned blocks."""
+    """For a pair of stretches, the later one's lines that lie in large enough aligned blocks."""
 
     def in_blocks(earlier: list[int], later: list[int], sizes: list[int]) -> Iterator[int]:
         # Within a block, both positions rise in step with the number of the match.
@@ -148,7 +182,7 @@ def _common_lines(min_block_chars: int) -> Column:
         pairs = ([lines.values.to_numpy().tolist() for lines in row] for row in rows)
         return pa.array([list(in_blocks(*pair)) for pair in pairs], pa.list_(pa.int32()))
 
-    return align("earlier_hashes", "hashes", "sizes")
+    return align("earlier.hashes", "later.hashes", "later.sizes")
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

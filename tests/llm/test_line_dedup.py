@@ -28,6 +28,10 @@ def test_unique_lines_are_aligned_before_frequent_ones():
     assert patience_matches("1ABCD2", "3DABC4") == [(1, 2), (2, 3), (3, 4)]
 
 
+def test_a_block_keeps_lines_that_also_open_or_close_the_other_document():
+    assert patience_matches("(A)", "(x)(A)(y)") == [(0, 3), (1, 4), (2, 5)]
+
+
 def test_a_shared_block_leaves_the_later_document_only(spark):
     block, own = f"{prose('block', 30)}\n\nOk.\n{prose('more', 15)}", list(map(prose, range(5)))
     indented = block.replace("\n", " \r\n\t")
@@ -55,6 +59,17 @@ def test_a_long_document_loses_what_several_earlier_ones_hold(spark):
     assert texts_after(spark, texts) == parts
 
 
+def test_a_long_document_may_have_thousands_of_partners(spark):
+    # Only the middle line pairs a block with its own document; the others are common to all.
+    blocks = [f"Quote:\n\n{prose(n, 15)}\n\nEnd of quote." for n in range(2000)]
+    notes = [f"Note {n}" for n in range(2000)]
+    anthology = "\n".join(f"{note}\n{block}" for note, block in zip(notes, blocks))
+    assert texts_after(spark, [*blocks, anthology]) == [*blocks, "\n".join(notes)]
+    lines = [prose(n, 15) for n in range(2000)]
+    quoting = [f"{note}\n{line}" for note, line in zip(notes, lines)]
+    assert texts_after(spark, [anthology, *quoting]) == [anthology, *notes]
+
+
 def test_odd_and_repeated_rows(spark):
     text = prose(0, 30)
     texts, ids = [text] * 5 + ODD_TEXTS * 2, [None, 1, 1, 2, 2, *range(10, 22)]
