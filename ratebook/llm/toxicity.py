@@ -44,6 +44,8 @@ _MIN_LOG_LIKELIHOOD = 7
 # The thresholds that calibration weighs, as pairs: the most bytes that the toxic dictionary may
 # need beyond its usual for toxic text, and the fewest that it must save against the ordinary one.
 _THRESHOLDS = list(product((0, 1, 2), (1, 2, 3, 4, 6)))
+# Harmless words share stems with insults, so passing as a whole word is a signal of its own.
+_SIGNALS = 2 * len(_THRESHOLDS)
 _RIDGE = 0.3
 
 
@@ -56,7 +58,7 @@ class Dictionaries(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """Dictionaries, and logistic weights for the number of windows that pass each threshold."""
+    """Dictionaries, and logistic weights for the number of words that give each signal."""
 
     dictionaries: Dictionaries
     weights: np.ndarray
@@ -91,7 +93,7 @@ def train_toxicity_model(
             *(partial(unseen_evidence, fold) for fold in range(_FOLDS)),
         )
     rows = pa.concat_tables(unseen).sort_by("draw")
-    evidence = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(_THRESHOLDS) + 2)
+    evidence = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, _SIGNALS + 2)
     return ToxicityModel(dictionaries, _fit_logistic(evidence, rows["label"].to_numpy()))
 
 
@@ -108,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _windows(words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The distinct windows of some words, and one row of positions among them for each word."""
+    """The distinct windows of some words, and for each word where it and its stems are in them."""
     stems = (pc.replace_substring_regex(words, f"^(.{{{n}}}).+", r"\1-") for n in _STEM_LETTERS)
     coded = pa.concat_arrays([words, *stems]).dictionary_encode()
     positions = coded.indices.to_numpy().reshape(1 + len(_STEM_LETTERS), len(words))
@@ -210,7 +212,7 @@ def _compressed_lengths(compressor: ZstdCompressor, windows: np.ndarray) -> np.n
 def _passed_thresholds(
     toxic: ZstdCompressor, ordinary: ZstdCompressor, usual_length: int, distinct: pa.StringArray
 ) -> pa.Array:
-    """For each word, one bit per threshold that any of its windows passes."""
+    """For each word, one bit per signal: it passes a threshold whole, or with any window."""
     windows, of_word = _windows(distinct)
     windows = windows.to_numpy(zero_copy_only=False)
     max_excess, min_saving = np.transpose(_THRESHOLDS)
@@ -220,11 +222,12 @@ def _passed_thresholds(
     savings, short = np.zeros_like(lengths), is_short.any(axis=1)
     savings[short] = _compressed_lengths(ordinary, windows[short]) - lengths[short]
     passed = is_short & (savings[:, None] >= min_saving)
-    return pa.array(passed[of_word].any(axis=1) @ (1 << np.arange(len(_THRESHOLDS))), pa.int32())
+    signals = np.hstack([passed[of_word[:, 0]], passed[of_word].any(axis=1)])
+    return pa.array(signals @ (1 << np.arange(_SIGNALS, dtype=np.int32)))
 
 
 def _evidence(spark: SparkSession, dictionaries: Dictionaries) -> Column:
-    """Logarithms of a text's distinct words past each threshold and of all its words, and a 1."""
+    """Logarithms of a text's distinct words with each signal and of all its words, and a 1."""
 
     def new_memo() -> WordMemo:
         compressors = [_compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)]
@@ -239,10 +242,8 @@ def _evidence(spark: SparkSession, dictionaries: Dictionaries) -> Column:
             passed = memo()(words.distinct).to_numpy()
             hits = np.flatnonzero(passed[words.codes])
             owners, codes = _distinct_pairs(words.owners()[hits], words.codes[hits])[:2]
-            counts = [
-                np.bincount(owners, passed[codes] >> bit & 1, len(texts))
-                for bit in range(len(_THRESHOLDS))
-            ]
+            signals = (passed[codes] >> bit & 1 for bit in range(_SIGNALS))
+            counts = [np.bincount(owners, signal, len(texts)) for signal in signals]
             logs = np.log1p([*counts, np.diff(words.bounds)])
             yield pa.array(list(np.column_stack([*logs, np.ones(len(texts))])))
 
