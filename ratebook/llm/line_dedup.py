@@ -4,14 +4,19 @@ Documents are reduced to line hashes. A shared line pairs a document with the fi
 it, never with all holders, so there is at most one pair per line. Each pair is aligned by patience
 diff, and the common blocks are deleted from the later document. A long document takes part only
 with the stretch that a pair's blocks can lie in, so it may have as many partners as lines.
+
+An alignment misses blocks that changed places, and those whose lines first stood in different
+documents. So every block is also looked up by the short runs of lines that cover it, of which
+there are at most three per line.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +32,8 @@ def dedup_lines(
     Lines end at a line feed and compare without surrounding blanks. Two documents overlap if they
     share a rare line, one that at most `max_holders` documents hold. More common lines count if
     they add up to `passage_chars`: a stock phrase stays, but a passage or a whole text is deleted
-    however often it was copied. An aligned block is deleted if it has `min_block_chars`.
+    however often it was copied. A shared block is deleted if it has `min_block_chars`, wherever it
+    stands in the two documents.
 
     Earlier means a smaller id, and the first document with a line always keeps it. Repeated rows
     are one document and get the same result. Rows with a null id or a null or empty text pass
@@ -50,9 +56,10 @@ def dedup_lines(
         pairs = _overlapping_pairs(outlines, max_holders, passage_chars, scratch)
         for side in ("earlier", "later"):
             pairs = _with_stretch(pairs, side, outlines)
+        aligned = pairs.select("later.*", F.explode(_common_lines(min_block_chars)).alias("line"))
         removals = materialize(
-            pairs.select("later.*", F.explode(_common_lines(min_block_chars)).alias("line"))
-            .withColumn("line", F.col("start") + F.col("line"))
+            aligned.selectExpr("doc_id", "digest", "start + line AS line")
+            .union(_repeated_lines(outlines, max_holders, min_block_chars, passage_chars, scratch))
             .groupBy("doc_id", "digest")
             .agg(F.sort_array(F.collect_set("line")).alias("lines"))
         )
@@ -185,6 +192,74 @@ def _common_lines(min_block_chars: int) -> Column:
     return align("earlier.hashes", "later.hashes", "later.sizes")
 
 
+def _repeated_lines(
+    outlines: DataFrame,
+    max_holders: int,
+    min_block_chars: int,
+    passage_chars: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The `doc_id`, `digest` and `line` of all lines in runs that an earlier document holds."""
+    runs = scratch.keep(outlines.select("doc_id", "digest", F.inline(_runs(min_block_chars))))
+    shared = scratch.keep(
+        runs.groupBy("hash")
+        .agg(F.min("doc_id").alias("first_holder"), F.count_if("is_first").alias("holders"))
+        .where("holders > 1")
+    )
+    return (
+        runs.join(shared.hint("shuffle_hash"), "hash")
+        .where("first_holder < doc_id")
+        .where(f"holders <= {max_holders} OR size >= {passage_chars}")
+        .selectExpr("doc_id", "digest", "explode(sequence(first, last)) AS line")
+    )
+
+
+def _runs(min_block_chars: int) -> Column:
+    """The covering runs of an outline. `is_first` marks one of the equal runs in a document."""
+    fields = {
+        "hash": pa.int64(),
+        "first": pa.int32(),
+        "last": pa.int32(),
+        "size": pa.int32(),
+        "is_first": pa.bool_(),
+    }
+
+    def described(hashes: Sequence[int], sizes: list[int]) -> Iterator[tuple]:
+        seen = set()
+        for first, last in _covering_runs(sizes, min_block_chars):
+            run = xxhash.xxh3_64_intdigest(hashes[first : last + 1]) - 2**63
+            size = sum(sizes[first : last + 1])
+            yield run, first, last, size, run not in seen
+            seen.add(run)
+
+    @F.arrow_udf("array<struct<hash long, first int, last int, size int, is_first boolean>>")
+    def hashed_runs(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        rows = ([lines.values.to_numpy() for lines in row] for row in zip(hashes, sizes))
+        runs = [list(described(lines, lengths.tolist())) for lines, lengths in rows]
+        return pa.array(runs, pa.list_(pa.struct(fields)))
+
+    return hashed_runs("hashes", "sizes")
+
+
+def _covering_runs(sizes: list[int], min_chars: int) -> set[tuple[int, int]]:
+    """The first and last lines of runs with `min_chars`, enough to cover any block that has them.
+
+    These are the lines that suffice alone, and the shortest runs of several lines from and up to
+    each line. A line too near both ends of a block for either lies in the run from its start.
+    """
+    filled = [number for number, size in enumerate(sizes) if size]
+    before = [0, *accumulate(sizes[number] for number in filled)]
+    runs = {(number, number) for number in filled if sizes[number] >= min_chars}
+    for place, number in enumerate(filled):
+        end = max(bisect_left(before, before[place] + min_chars) - 1, place + 1)
+        if end < len(filled):
+            runs.add((number, filled[end]))
+        start = min(bisect_right(before, before[place + 1] - min_chars) - 1, place - 1)
+        if start >= 0:
+            runs.add((filled[start], number))
+    return runs
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

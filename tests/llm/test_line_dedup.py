@@ -53,6 +53,18 @@ def test_passages_and_copies_go_however_common_but_a_stock_phrase_stays(spark):
     ]
 
 
+def test_passages_that_changed_places_all_go(spark):
+    p, q, own = prose("p", 60), prose("q", 60), list(map(prose, range(30)))
+    texts = [f"{p}\n{q}", *(f"{text}\n{q}\n{p}" for text in own)]
+    assert texts_after(spark, texts) == [texts[0], *own]
+
+
+def test_a_block_goes_though_its_short_lines_first_stood_in_different_documents(spark):
+    block = prose("block", 24, 4)
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate([*block.split("\n"), block])]
+    assert texts_after(spark, [*texts, f"{block}\nThe end."]) == [*texts, "The end."]
+
+
 def test_a_long_document_loses_what_several_earlier_ones_hold(spark):
     parts = [prose(seed, 30_000, 8) for seed in range(3)]
     texts = [parts[0], parts[1], "\n".join([parts[1], parts[2], parts[0]])]
