@@ -7,7 +7,7 @@ with the stretch that a pair's blocks can lie in, so it may have as many partner
 
 An alignment misses blocks that changed places, and those whose lines first stood in different
 documents. So every block is also looked up by the short runs of lines that cover it, of which
-there are at most three per line.
+there are at most three per line and one for the whole text.
 """
 
 from bisect import bisect_left, bisect_right
@@ -29,11 +29,13 @@ def dedup_lines(
 ) -> DataFrame:
     """`docs` with repeated blocks cut from `text`, and `removed_lines`, their numbers from 0.
 
-    Lines end at a line feed and compare without surrounding blanks. Two documents overlap if they
-    share a rare line, one that at most `max_holders` documents hold. More common lines count if
-    they add up to `passage_chars`: a stock phrase stays, but a passage or a whole text is deleted
-    however often it was copied. A shared block is deleted if it has `min_block_chars`, wherever it
-    stands in the two documents.
+    Lines end at a line feed and compare without surrounding blanks. A block of consecutive lines
+    or a whole text is deleted if it has `min_block_chars` and any earlier document holds it,
+    wherever it stands and however often it was copied.
+
+    Only a stock phrase stays: a single line amid other text that is shorter than `passage_chars`
+    and that more than `max_holders` documents hold. It too goes where it is aligned with an
+    overlapping document, one that shares a rarer line or common ones of `passage_chars` in all.
 
     Earlier means a smaller id, and the first document with a line always keeps it. Repeated rows
     are one document and get the same result. Rows with a null id or a null or empty text pass
@@ -209,30 +211,37 @@ def _repeated_lines(
     return (
         runs.join(shared.hint("shuffle_hash"), "hash")
         .where("first_holder < doc_id")
-        .where(f"holders <= {max_holders} OR size >= {passage_chars}")
+        .where(f"NOT is_phrase OR holders <= {max_holders} OR size >= {passage_chars}")
         .selectExpr("doc_id", "digest", "explode(sequence(first, last)) AS line")
     )
 
 
 def _runs(min_block_chars: int) -> Column:
-    """The covering runs of an outline. `is_first` marks one of the equal runs in a document."""
+    """The covering runs of an outline.
+
+    `is_first` marks one of the equal runs in a document, `is_phrase` a single line amid other text.
+    """
     fields = {
         "hash": pa.int64(),
         "first": pa.int32(),
         "last": pa.int32(),
         "size": pa.int32(),
         "is_first": pa.bool_(),
+        "is_phrase": pa.bool_(),
     }
 
     def described(hashes: Sequence[int], sizes: list[int]) -> Iterator[tuple]:
-        seen = set()
+        seen, total = set(), sum(sizes)
         for first, last in _covering_runs(sizes, min_block_chars):
             run = xxhash.xxh3_64_intdigest(hashes[first : last + 1]) - 2**63
             size = sum(sizes[first : last + 1])
-            yield run, first, last, size, run not in seen
+            yield run, first, last, size, run not in seen, first == last and size < total
             seen.add(run)
 
-    @F.arrow_udf("array<struct<hash long, first int, last int, size int, is_first boolean>>")
+    @F.arrow_udf(
+        "array<struct<hash long, first int, last int, size int,"
+        "is_first boolean, is_phrase boolean>>"
+    )
     def hashed_runs(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = ([lines.values.to_numpy() for lines in row] for row in zip(hashes, sizes))
         runs = [list(described(lines, lengths.tolist())) for lines, lengths in rows]
@@ -246,10 +255,13 @@ def _covering_runs(sizes: list[int], min_chars: int) -> set[tuple[int, int]]:
 
     These are the lines that suffice alone, and the shortest runs of several lines from and up to
     each line. A line too near both ends of a block for either lies in the run from its start.
+    Only the run of the whole text can begin or end with blank lines.
     """
     filled = [number for number, size in enumerate(sizes) if size]
     before = [0, *accumulate(sizes[number] for number in filled)]
     runs = {(number, number) for number in filled if sizes[number] >= min_chars}
+    if filled and before[-1] >= min_chars:
+        runs.add((0, len(sizes) - 1))
     for place, number in enumerate(filled):
         end = max(bisect_left(before, before[place] + min_chars) - 1, place + 1)
         if end < len(filled):

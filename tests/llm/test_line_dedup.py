@@ -1,6 +1,7 @@
 """Line deduplication on planted blocks, and the properties of its alignment."""
 
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -65,6 +66,33 @@ def test_a_block_goes_though_its_short_lines_first_stood_in_different_documents(
     assert texts_after(spark, [*texts, f"{block}\nThe end."]) == [*texts, "The end."]
 
 
+def test_short_texts_and_blocks_go_however_many_documents_hold_them(spark):
+    short, block, own = prose("short", 15), prose("block", 15, 5), list(map(prose, range(30)))
+    assert all(40 <= len(text) < 100 for text in (short, block))
+    texts = [*[short] * 30, *(f"{text}\n{block}" for text in own)]
+    assert texts_after(spark, texts) == [short, *[""] * 29, texts[30], *own[1:]]
+
+
+def test_a_common_passage_goes_though_its_lines_first_stood_in_different_documents(spark):
+    passage, own = prose("passage", 60), list(map(prose, range(30)))
+    sources = [f"{prose(line)}\n{line}" for line in passage.split("\n")]
+    holders = [f"{text}\n{passage}" for text in own]
+    assert texts_after(spark, [*sources, *holders]) == [*sources, holders[0], *own[1:]]
+
+
+def test_removals_equal_those_from_comparing_all_blocks(spark):
+    draw = random.Random(0)
+    pool = [letter * size for letter, size in zip("abcde", [2, 9, 15, 24, 39])]
+    docs = [draw.choices(pool, k=draw.randint(1, 14)) for _ in range(300)]
+    expected, earlier = [], set()
+    for lines in docs:
+        blocks = {(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        gone = {n for span, block in blocks.items() if block in earlier for n in range(*span)}
+        expected.append("\n".join(line for n, line in enumerate(lines) if n not in gone))
+        earlier |= {block for block in blocks.values() if len("".join(block)) >= 40}
+    assert texts_after(spark, ["\n".join(lines) for lines in docs]) == expected
+
+
 def test_a_long_document_loses_what_several_earlier_ones_hold(spark):
     parts = [prose(seed, 30_000, 8) for seed in range(3)]
     texts = [parts[0], parts[1], "\n".join([parts[1], parts[2], parts[0]])]
