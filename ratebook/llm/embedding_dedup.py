@@ -2,8 +2,9 @@
 
 Each pass sorts the vectors by the signs of random projections, which puts similar ones close
 together, and verifies every vector against a window of its neighbours. The links of all passes
-are united into groups. A group can be larger than any window, so the links inside each group are
-then counted exactly.
+are united into groups. Where more vectors share a key prefix than a window holds, that whole range
+is compared, so a crowd cannot push a pair apart. A group can be larger than any window, so the
+links inside each group are then counted exactly.
 """
 
 import math
@@ -13,17 +14,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import pieces
 from ratebook.llm.columns import let
 from ratebook.llm.components import spanning_links, with_components
+from ratebook.operators.graphs import least_connected
 from ratebook.sources.scratch import Scratch, materialize
 
 _KEY_BITS = 63
 _MIN_WINDOWS_PER_TASK = 8
 _NUMBERS_AT_ONCE = 2**20
+_NUMBERS_PER_BLOCK = 2**18
 # Keeps rounding from putting a vector into a core that it only just misses.
 _CORE_MARGIN = 1e-9
 
@@ -39,8 +42,8 @@ def embedding_groups(
 
     Returns `vec_id`, `n_links` (other vectors that are similar enough), `component_id` (the least
     id that links lead to) and `kept` (whether that is its own). The number of passes grows slowly
-    with the table, so that a pair right at `min_cosine` meets in a window with probability
-    `recall`; closer pairs are likelier still. No link is ever below `min_cosine`.
+    with the table, so that a pair right at `min_cosine` is compared with probability `recall`,
+    however crowded its region; closer pairs are likelier still. No link is ever below `min_cosine`.
 
     A vector that is null, empty, zero or holds a null or non-finite number links with nothing,
     nor do vectors of different lengths. Repeated rows count once. A null id links, but never
@@ -56,7 +59,7 @@ def embedding_groups(
             .withColumn("node", F.monotonically_increasing_id())
         )
         search = _Search(min_cosine, window, seed)
-        nodes = scratch.keep(with_components(nodes, search.links(nodes, recall, scratch), scratch))
+        nodes = search.grouped(nodes, recall, scratch)
         counts = search.link_counts(nodes.where("component IS NOT NULL"), scratch)
         groups = materialize(
             nodes.join(counts, "node", "left").selectExpr(
@@ -75,13 +78,18 @@ def embedding_groups(
 
 
 def passes_needed(vectors: int, min_cosine: float, window: int, recall: float) -> int:
-    """A pair meets if it agrees on as many leading signs as it takes to narrow down a window."""
+    """A pair meets if it agrees on the leading signs that name a range."""
     if vectors <= window:
         return 1
-    meets = (1 - math.acos(min_cosine) / math.pi) ** math.log2(vectors / window)
+    meets = (1 - math.acos(min_cosine) / math.pi) ** _range_bits(vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-min(meets, recall)))
 
 
+def _range_bits(vectors: int, window: int) -> int:
+    """Enough signs that an average range fills at most half a window, so few exceed a whole one."""
+    return math.ceil(math.log2(2 * vectors / window))
+
+
 class _Search(NamedTuple):
     """The steps of one search over distinct vectors, which are the `node`s of its graph."""
 
@@ -89,10 +97,21 @@ class _Search(NamedTuple):
     window: int
     seed: int
 
-    def links(self, nodes: DataFrame, recall: float, scratch: Scratch) -> DataFrame:
-        """`(a, b)` links that connect all verified pairs. The passes are one sort, end to end."""
+    def grouped(self, nodes: DataFrame, recall: float, scratch: Scratch) -> DataFrame:
+        """`nodes` with their `component` and `component_id`."""
         total = nodes.count()
         passes = passes_needed(total, self.min_cosine, self.window, recall)
+        links = scratch.keep(self.links(nodes, total, passes, scratch))
+        groups = scratch.keep(with_components(nodes, links, scratch))
+        if total <= self.window:
+            return groups
+        missed = scratch.keep(self.crowded_links(groups, total, passes, scratch))
+        if missed.isEmpty():
+            return groups
+        return scratch.keep(with_components(nodes, links.union(missed), scratch))
+
+    def links(self, nodes: DataFrame, total: int, passes: int, scratch: Scratch) -> DataFrame:
+        """`(a, b)` links that connect all verified pairs. The passes are one sort, end to end."""
         tasks = min(
             int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")),
             1 + total * passes // (_MIN_WINDOWS_PER_TASK * self.window),
@@ -113,6 +132,39 @@ class _Search(NamedTuple):
         across = seams.applyInArrow(lambda rows: self._scan_seam(rows), "a long, b long")
         return found.where("link IS NOT NULL").select("link.*").union(across).distinct()
 
+    def crowded_links(
+        self, groups: DataFrame, total: int, passes: int, scratch: Scratch
+    ) -> DataFrame:
+        """`(a, b)` links between the groups that share a range of more vectors than a window.
+
+        The largest group of a range is its core. That is connected already and is compared only
+        with the rest, so a mass of near copies takes linear work.
+        """
+        prefix = F.shiftright("key", _KEY_BITS - _range_bits(total, self.window))
+        placed = (
+            groups.selectExpr("node", "embedding", "coalesce(component, node) AS component")
+            .select("*", F.posexplode(self._keys(passes)).alias("pass", "key"))
+            .withColumns({"dimensions": F.size("embedding"), "key": prefix})
+        )
+        scope = ["dimensions", "pass", "key"]
+        block = f"greatest({self.window}, {_NUMBERS_PER_BLOCK} / dimensions)"
+        crowded = scratch.keep(
+            placed.groupBy(*scope, "component")
+            .count()
+            .groupBy(scope)
+            .agg(F.sum("count").alias("vectors"), F.expr("max(struct(count, component)) AS core"))
+            .where(f"vectors > greatest({self.window}, core.count)")
+            .selectExpr(
+                *scope,
+                "core.component AS core",
+                f"ceil(core.count / {block}) AS core_blocks",
+                f"ceil((vectors - core.count) / {block}) AS rim_blocks",
+            )
+        )
+        members = placed.join(crowded, scope).withColumn("in_core", F.expr("component = core"))
+        tiles = _tiles(members, scope, "component")
+        return tiles.applyInArrow(lambda rows: self._scan_tile(rows), "a long, b long").distinct()
+
     def link_counts(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """For each `node`, its `links`: the copies of the other similar vectors in its group.
 
@@ -133,15 +185,9 @@ class _Search(NamedTuple):
             F.expr(f"ceil(count_if(NOT in_core) / {self.window}) AS rim_blocks"),
         )
         members = members.join(scratch.keep(sizes), "component")
-        block = """if(in_core, rim_blocks + pmod(xxhash64(node), core_blocks),
-                               pmod(xxhash64(node), rim_blocks))"""
-        partner = "explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1))"
-        with_rim = (
-            members.where("rim_blocks > 0")
-            .selectExpr("component", "node", "copies", "embedding", f"{block} AS block", partner)
-            .withColumn("tile", F.sort_array(F.array("block", "col")))
-            .groupBy("component", "tile")
-            .applyInArrow(lambda rows: self._count_in_tile(rows), "node long, links long")
+        tiles = _tiles(members, ["component"], "copies")
+        with_rim = tiles.applyInArrow(
+            lambda rows: self._count_in_tile(rows), "node long, links long"
         )
         within_core = members.where("in_core").selectExpr("node", "core_copies - copies AS links")
         return within_core.union(with_rim).groupBy("node").agg(F.sum("links").alias("links"))
@@ -193,6 +239,19 @@ class _Search(NamedTuple):
                 yield rows, spanning_links(rows["node"].to_numpy(), *np.concatenate(pairs, axis=1))
                 before = [rows[-self.window :]]
 
+    def _scan_tile(self, rows: pa.Table) -> pa.Table:
+        """The links that join groups across the two blocks of a tile, or within its only one."""
+        [(_, units)] = _unit_vectors(rows["embedding"].combine_chunks())
+        blocks = rows["block"].to_numpy()
+        left, right = (np.flatnonzero(blocks == block) for block in rows["tile"][0].as_py())
+        names, groups = np.unique(rows["component"].to_numpy(), return_inverse=True)
+        others, least = units[right].T, np.arange(len(names))
+        for part in np.array_split(left, 1 + len(left) * len(right) // _NUMBERS_AT_ONCE):
+            a, b = np.divmod(np.flatnonzero(units[part] @ others >= self.min_cosine), len(right))
+            joined = least[groups]
+            least = least_connected(joined[part[a]], joined[right[b]], len(names))[least]
+        return pa.table(spanning_links(names, np.arange(len(names)), least))
+
     def _count_in_tile(self, rows: pa.Table) -> pa.Table:
         """The links between the two blocks of a tile, or within its only one."""
         [(_, units)] = _unit_vectors(rows["embedding"].combine_chunks())
@@ -202,6 +261,19 @@ class _Search(NamedTuple):
         return pa.table({"node": rows["node"], "links": linked @ rows["copies"].to_numpy()})
 
 
+def _tiles(members: DataFrame, scope: list[str], *columns: str) -> GroupedData:
+    """Within each `scope`, every block of the rim with itself and with each other block."""
+    block = """if(in_core, rim_blocks + pmod(xxhash64(node), core_blocks),
+                           pmod(xxhash64(node), rim_blocks))"""
+    partner = "explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1))"
+    return (
+        members.where("rim_blocks > 0")
+        .selectExpr(*scope, *columns, "node", "embedding", f"{block} AS block", partner)
+        .withColumn("tile", F.sort_array(F.array("block", "col")))
+        .groupBy(*scope, "tile")
+    )
+
+
 def _border(rows: pa.RecordBatch, seam: int, first_place: int) -> pa.RecordBatch:
     rows = rows.append_column("seam", pa.array(np.full(len(rows), seam)))
     return rows.append_column("place", pa.array(first_place + np.arange(len(rows))))

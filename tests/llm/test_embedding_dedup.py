@@ -50,6 +50,29 @@ def test_pairs_right_at_the_threshold_are_found_at_the_stated_rate(spark):
     assert sum(links[500:1000]) == 0
 
 
+def test_pairs_in_a_crowd_of_unlinked_vectors_are_found_at_the_stated_rate(spark):
+    random = np.random.default_rng(4)
+    own, turn = np.linalg.qr(random.normal(size=(500, 255, 2))).Q.transpose(2, 0, 1)
+    # A shared axis gives all of the crowd a cosine of about 0.8, and each pair one of 0.9002.
+    offsets = np.vstack([own, 0.501 * own + math.sqrt(1 - 0.501**2) * turn])
+    crowd = np.hstack([np.full((1000, 1), math.sqrt(0.8)), math.sqrt(0.2) * offsets])
+    matrix = np.vstack([crowd, random.normal(size=(2000, 256))]).astype(np.float32)
+    groups = values(embedding_groups(vectors(spark, enumerate(matrix.tolist())), window=2))
+    expected = by_all_pairs(matrix)
+    assert len(set(groups[:1000]) & set(expected)) >= 0.98 * 1000
+    assert groups[1000:] == expected[1000:]
+
+
+def test_a_crowded_range_is_compared_across_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr("ratebook.llm.embedding_dedup._NUMBERS_PER_BLOCK", 16 * 32)
+    monkeypatch.setattr("ratebook.llm.embedding_dedup._range_bits", lambda *_: 0)
+    random = np.random.default_rng(5)
+    spreads = np.repeat([0.1, 0.6], [60, 140])[:, None]
+    matrix = (1 + spreads * random.normal(size=(200, 32))).astype(np.float32)
+    groups = embedding_groups(vectors(spark, enumerate(matrix.tolist())), window=2)
+    assert values(groups) == by_all_pairs(matrix)
+
+
 def test_windows_reach_across_the_ends_of_tasks(spark, settings):
     points = np.random.default_rng(3).normal(size=(150, 64))
     rows = vectors(spark, enumerate(np.vstack([points, 2 * points]).tolist()))
