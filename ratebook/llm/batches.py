@@ -35,6 +35,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def counted_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths, each element's run and its place in that run, from 0."""
+    bounds = bounds_of(lengths)
+    owners = owners_of(bounds)
+    return owners, np.arange(len(owners)) - bounds[owners]
+
+
 def lists_of(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
     """One list per row, from values that are sorted by the row that owns them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)), values)

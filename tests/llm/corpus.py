@@ -17,6 +17,11 @@ def prose(seed, words: int = 80, line_words: int = 15) -> str:
     return "\n".join(" ".join(line).capitalize() + "." for line in lines)
 
 
+def words_of(text: str | None) -> list[bytes]:
+    """The stretches between ASCII white space."""
+    return (text or "").encode().split()
+
+
 def documents(spark: SparkSession, texts, ids=None, sources=None) -> DataFrame:
     rows = zip(ids or range(len(texts)), texts, sources or [None] * len(texts), strict=True)
     return spark.createDataFrame(list(rows), "doc_id long, text string, source string")
