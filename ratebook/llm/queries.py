@@ -15,11 +15,14 @@ from ratebook.llm.personal_data import BASE_DETECTORS, find_personal_data
 from ratebook.llm.quality import score_quality, train_quality_model
 from ratebook.llm.settings import read_corpus_table, training_labels
 from ratebook.llm.simhash import simhash_groups
+from ratebook.llm.substring_dedup import remove_repeated_passages
 from ratebook.llm.token_files import read_token_files, write_token_files
 from ratebook.llm.toxicity import score_toxicity, train_toxicity_model
+from ratebook.llm.word_spans import single_spaced, word_count
 from ratebook.sources.scratch import new_folder
 
 BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql" / "benchmark_overlap.sql").read_text()
+REPEATED_PASSAGES_SQL = (files(__package__) / "sql" / "repeated_passages.sql").read_text()
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +123,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to earlier ones, and a digest of those that it keeps."""
+    docs = read_corpus_table(spark, data_dir)
+    removed = F.expr("aggregate(removed_spans, 0L, (words, span) -> words + span.end - span.start)")
+    return remove_repeated_passages(docs, settings.PASSAGE_WINDOW_WORDS).select(
+        "doc_id",
+        (word_count("text") + removed).alias("n_words"),
+        removed.alias("n_removed"),
+        F.sha2(single_spaced("text"), 256).alias("kept_sha256"),
+    )
+
+
 def encode_and_verify(docs: DataFrame, output: str | None = None) -> DataFrame:
     """Write token files, and read back each document's place, length and checksum."""
     spark = docs.sparkSession

@@ -29,6 +29,8 @@ MIN_SCORE = 0.7
 MIN_COSINE = 0.9
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 BENCHMARK_WINDOW_WORDS = 10
+PASSAGE_WINDOW_WORDS = 50
+PERIODIC_RUNS = {"min_repeats": 4, "min_words": 6}
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_copies": 2}
 END_ID = 2
 
