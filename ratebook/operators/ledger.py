@@ -4,7 +4,6 @@ Changes are functions from the old table to the new one, with the time passed in
 one row per snapshot and currency, so it and any list of pulls are safe to broadcast.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -97,15 +96,16 @@ def run_summary(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"duration_seconds": duration, "items_per_second": rate})
 
 
-def with_short_count(report: DataFrame, runs: DataFrame, count: str = "item_count") -> DataFrame:
-    """A `report` on `runs` with its count as the 32-bit number that dashboards expect.
+def with_count_as(report: DataFrame, count_type: str, count: str = "item_count") -> DataFrame:
+    """A `report` with its count as an `int`, which dashboards expect, or the ledger's `bigint`.
 
-    If any count is too large for that, the column keeps the ledger's 64 bits and a warning says so.
+    A count that does not fit fails the report; it is never cut, and the ledger keeps it whole.
     """
-    if runs.where("item_count IS NOT NULL AND try_cast(item_count AS INT) IS NULL").isEmpty():
-        return report.withColumn(count, F.col(count).cast("int"))
-    logging.getLogger(__name__).warning("%s exceeds 32 bits and is returned as a bigint", count)
-    return report
+    if count_type not in ("int", "bigint"):
+        raise ValueError(f"the count type must be int or bigint, not {count_type!r}")
+    overflow = F.raise_error(f"{count} exceeds 32 bits; ask for the count type bigint")
+    fitted = F.coalesce(F.col(count).try_cast(count_type), F.when(F.isnotnull(count), overflow))
+    return report.withColumn(count, fitted)
 
 
 def latest_runs(runs: DataFrame, limit: int = 1) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.groups import first_per_group
 from ratebook.schemas import PRICE_ITEM, PRICE_KEY, PULL_KEY
-from ratebook.sources.tables import INCOMING
 
 CHUNK_SIZE = 90
 MAX_CHUNK_SIZE = 95
@@ -120,10 +119,10 @@ def ingest_counts(checked: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame
 def upsert_with_actions(rows: DataFrame) -> DataFrame:
     """The price table's fold that also tells what the merge does to each row, in `merge_action`."""
     fields = F.expr(f"struct({', '.join(_PRICE_FIELDS)})")
-    newest_first = Window.partitionBy(PRICE_KEY).orderBy(F.desc("write"))
+    newest_first = Window.partitionBy(PRICE_KEY).orderBy(F.desc("is_incoming"))
     held = F.lead(fields).over(newest_first)
     action = (
-        F.when(F.col("write") != INCOMING, "untouched")
+        F.when(~F.col("is_incoming"), "untouched")
         .when(held.isNull(), "inserted")
         .when(held == fields, "refreshed")
         .otherwise("changed")

@@ -76,7 +76,7 @@ def scan_landing_zone(store: PriceStore, landing_dir: str) -> DataFrame:
 def account_for_pages(store: PriceStore, pages: DataFrame) -> DataFrame:
     """The facts of every page. Unreadable pages go to the store's quarantine on the way."""
     scanned = materialize(scanned_pages(pages))
-    store.rejected_pages.append(unreadable_pages(scanned))
+    store.rejected_pages.add_missing(unreadable_pages(scanned))
     return scanned.drop("body")
 
 

@@ -5,13 +5,14 @@ its superseded folders goes, so a stop at any point leaves all tables whole. It
 store's one writer, and a reader that began before the last write may lose its files.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.sources.folders import Folder
 from ratebook.sources.store import PriceStore
-from ratebook.sources.tables import Table
-from ratebook.streaming.ingest import IncrementalIngest
+from ratebook.sources.tables import Table, partition_of
 
 
 def maintain(store: PriceStore) -> list[str]:
@@ -20,17 +21,36 @@ def maintain(store: PriceStore) -> list[str]:
     Those of other runs are returned instead, because only the operator knows whether some reader
     still uses them.
     """
-    keyed = [store.prices, store.snapshot_map, store.places, store.rejected_items]
-    keyed += [store.rejected_pages, IncrementalIngest(store).page_log]
-    for table in keyed:
-        table.compact()
+    for table in store.tables():
+        compact(table)
     store.update_views()
-    folder = Folder(store.spark, store.path)
     return [
-        path
-        for table in (*keyed, store.runs, store.diagnostics)
-        for path in table.obsolete_writes()
-        if not folder.remove_if_own(path.removeprefix(f"{store.path}/"))
+        f"{table.path}/{folder}"
+        for table in store.tables()
+        for folder in superseded_folders(table)
+        if not Folder(store.spark, table.path).remove_if_own(folder)
+    ]
+
+
+def compact(table: Table) -> None:
+    """Rewrite the partitions that lie in several folders, as a stream leaves them."""
+    folders = table.version().folders
+    counts = Counter(map(partition_of, folders))
+    if scattered := [folder for folder in folders if counts[partition_of(folder)] > 1]:
+        table.replace_partitions(table.scan(scattered))
+
+
+def superseded_folders(table: Table) -> list[str]:
+    """The earlier or failed writes of a table that are out of use, or else their partitions."""
+    number, in_use = table.version()
+    writes_in_use = {folder.partition("/")[0] for folder in in_use}
+    under_way = f"write={number + 1:08d}"
+    return [
+        folder
+        for write in Folder(table.spark, table.path).matching("write=*")
+        if write < under_way
+        for folder in (table.written_folders(write) if write in writes_in_use else [write])
+        if folder not in in_use
     ]
 
 
@@ -38,10 +58,10 @@ def storage_report(store: PriceStore) -> DataFrame:
     """Per table and currency, the rows that a reader gets beside those in all files on disk."""
 
     def report(name: str, table: Table, *figures: str) -> DataFrame:
-        stored = table.stored_rows().groupBy("currency_code").agg(F.expr("count(*) AS stored_rows"))
+        on_disk = table.scan(table.written_folders()).groupBy("currency_code")
         read = table.read().groupBy(F.lit(name).alias("table_name"), "currency_code")
         counted = read.agg(*map(F.expr, ["count(*) AS row_count", *figures]))
-        return counted.join(stored, "currency_code")
+        return counted.join(on_disk.agg(F.expr("count(*) AS stored_rows")), "currency_code")
 
     figures = ["sum(retail_price) AS price_sum", "max(last_seen_utc) AS last_seen_utc"]
     both = report("retail_prices", store.prices, *figures).unionByName(

@@ -21,6 +21,7 @@ from ratebook.operators.items import rejected_items, typed_items
 from ratebook.operators.merge import CHUNK_SIZE, check_chunk_size, winners
 from ratebook.operators.pages import items_of, unreadable_pages
 from ratebook.operators.pulls import checked_pages, pull_verdicts
+from ratebook.plans.load_counts import counted
 from ratebook.schemas import DEFAULT_CURRENCIES, FAILED, LONG, SUCCEEDED, TEXT, schema_of
 from ratebook.session import run_together
 from ratebook.sources.local import local_table
@@ -111,7 +112,9 @@ class SnapshotLoad:
             # and then they are merged in one job rather than one after the other.
             self.open_runs(currencies[:1])
             with Scratch(self.store.spark) as scratch:
-                unpacked = scratch.keep(checked_pages(pages.where(self._is_pull_of(currencies))))
+                delivered = checked_pages(pages.where(self._is_pull_of(currencies)))
+                with counted(self.store, "snapshot", delivered) as checked:
+                    unpacked = scratch.keep(checked)
                 outcomes = self._check(unpacked, currencies)
                 self.open_runs([outcome.currency for outcome in outcomes[1:]])
                 self._write(unpacked, outcomes)
@@ -169,8 +172,9 @@ class SnapshotLoad:
             writes.append(partial(store.places.merge, items, self._is_pull_of(sound)))
         if outcomes[-1].problem:
             spoiled = unpacked.where(F.col("currency_code") == outcomes[-1].currency)
-            writes.append(partial(store.rejected_items.append, rejected_items(items_of(spoiled))))
-            writes.append(partial(store.rejected_pages.append, unreadable_pages(spoiled)))
+            invalid = rejected_items(items_of(spoiled))
+            writes.append(partial(store.rejected_items.add_missing, invalid))
+            writes.append(partial(store.rejected_pages.add_missing, unreadable_pages(spoiled)))
         run_together(store.spark, *writes)
 
 

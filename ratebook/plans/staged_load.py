@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.times import time_literal
 from ratebook.operators import ledger, merge
 from ratebook.operators.items import checked_items, rejected_items, valid_items
+from ratebook.plans.load_counts import counted
 from ratebook.schemas import PULL_KEY, TEXT, schema_of
 from ratebook.session import run_together
 from ratebook.sources.scratch import materialize
@@ -21,8 +22,10 @@ def upsert_snapshot(
     store: PriceStore, raw_items: DataFrame, snapshot_id: str, now: datetime
 ) -> DataFrame:
     """Merge one snapshot into the price table; returns the written table with `merge_action`."""
-    items = valid_items(raw_items.where(F.col("snapshot_id") == snapshot_id))
-    incoming = materialize(merge.winners(items).withColumn("last_seen_utc", time_literal(now)))
+    delivered = checked_items(raw_items.where(F.col("snapshot_id") == snapshot_id))
+    with counted(store, "upsert", delivered) as checked:
+        won = merge.winners(checked.where("is_valid"))
+        incoming = materialize(won.withColumn("last_seen_utc", time_literal(now)))
     prices, places = store.prices, store.places
     run_together(
         store.spark,
@@ -44,12 +47,13 @@ def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
     All times come from the feed, so running it again leaves every table as it is.
     """
     before = store.prices.read()
-    by_snapshot, totals, _ = run_together(
-        store.spark,
-        lambda: materialize(merge.snapshot_winners(valid_items(raw_items))),
-        lambda: materialize(merge.pull_totals(checked_items(raw_items))),
-        lambda: store.rejected_items.append(rejected_items(raw_items)),
-    )
+    with counted(store, "backfill", checked_items(raw_items)) as checked:
+        by_snapshot, totals, _ = run_together(
+            store.spark,
+            lambda: materialize(merge.snapshot_winners(valid_items(raw_items))),
+            lambda: materialize(merge.pull_totals(checked)),
+            lambda: store.rejected_items.add_missing(materialize(rejected_items(raw_items))),
+        )
     newest = merge.winners(by_snapshot).withColumnRenamed("fetched_utc", "last_seen_utc")
     currencies, pulls = store.prices.partitions_of(totals), store.places.partitions_of(totals)
     run_together(

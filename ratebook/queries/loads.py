@@ -1,4 +1,7 @@
-"""Loads into a price store that starts from the input tables."""
+"""Loads into a price store that starts from the input tables.
+
+`count_type` is that of the item counts in a report: `int`, or `bigint` for very large pulls.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.functions.times import snapshot_id_at
-from ratebook.operators.ledger import with_short_count
+from ratebook.operators.ledger import with_count_as
 from ratebook.operators.status import price_checksums
+from ratebook.plans.load_counts import read_load_counts
 from ratebook.plans.maintenance import maintain
 from ratebook.plans.snapshot_load import SnapshotLoad, load_report, load_snapshot
 from ratebook.plans.staged_load import backfill, extend_snapshot_map, upsert_snapshot
@@ -23,12 +27,12 @@ def ingest_snapshot(
     currencies: Sequence[str] = CATALOG_CURRENCIES,
     now: datetime = LOAD_TIME,
     output: str | None = None,
+    count_type: str = "int",
 ) -> DataFrame:
     """Run the whole quarterly load and return the ledger afterwards."""
     store = PriceStore(spark, output, seed_dir=data_dir)
     load_snapshot(store, read_table(spark, data_dir, "feed_pages"), currencies, clock=lambda: now)
-    runs = store.runs.read()
-    return with_short_count(runs, runs)
+    return with_count_as(store.runs.read(), count_type)
 
 
 def ingest_currency(
@@ -51,6 +55,7 @@ def restart_ingest(
     stopped_at: datetime = LOAD_TIME,
     now: datetime = datetime(2027, 1, 1, 5),
     output: str | None = None,
+    count_type: str = "int",
 ) -> DataFrame:
     """A recovery drill: stop a load in its last currency, start again, and report the store."""
     pages = read_table(spark, data_dir, "feed_pages")
@@ -63,7 +68,7 @@ def restart_ingest(
 
     reopened = PriceStore(spark, stopped.path, seed_dir=data_dir)
     load_snapshot(reopened, pages, DEFAULT_CURRENCIES, clock=lambda: now)
-    return with_short_count(load_report(reopened, snapshot_id_at(now), now), reopened.runs.read())
+    return with_count_as(load_report(reopened, snapshot_id_at(now), now), count_type)
 
 
 def backfill_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,6 +77,17 @@ def backfill_snapshots(spark: SparkSession, data_dir: str, output: str | None =
     return backfill(store, read_table(spark, data_dir, "feed_items"))
 
 
+def load_counts(
+    spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME, output: str | None = None
+) -> DataFrame:
+    """Load the staged and the landed snapshots, and show what each load counted on the way."""
+    store = PriceStore(spark, output, seed_dir=data_dir)
+    backfill(store, read_table(spark, data_dir, "feed_items"))
+    pages = read_table(spark, data_dir, "feed_pages")
+    load_snapshot(store, pages, CATALOG_CURRENCIES, clock=lambda: now)
+    return read_load_counts(store)
+
+
 def upsert_prices(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,8 @@
-"""Keeping the run ledger, and checking on the store."""
+"""Keeping the run ledger, and checking on the store.
+
+Reports give item counts as an `int`. For pulls of over two billion items, ask for the `count_type`
+`bigint`, in which the ledger keeps them.
+"""
 
 from datetime import date, datetime
 
@@ -15,13 +19,17 @@ from ratebook.sources.store import PriceStore
 
 
 def expire_hung_runs(
-    spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = LOAD_TIME,
+    output: str | None = None,
+    count_type: str = "int",
 ) -> DataFrame:
     """Fail the runs that have been RUNNING for too long, and write the ledger."""
     runs = PriceStore(spark, output, seed_dir=data_dir).runs
     updated = ledger.expire_hung_runs(runs.read(), now)
     runs.replace(updated)
-    return ledger.with_short_count(updated, updated)
+    return ledger.with_count_as(updated, count_type)
 
 
 def fail_running_runs(
@@ -31,12 +39,13 @@ def fail_running_runs(
     currency: str | None = None,
     now: datetime = LOAD_TIME,
     output: str | None = None,
+    count_type: str = "int",
 ) -> DataFrame:
     """After an aborted load, fail the snapshot's unfinished runs and write the ledger."""
     runs = PriceStore(spark, output, seed_dir=data_dir).runs
     updated = ledger.fail_running_runs(runs.read(), snapshot_id, now, currency)
     runs.replace(updated)
-    return ledger.with_short_count(updated, updated)
+    return ledger.with_count_as(updated, count_type)
 
 
 def start_runs(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
@@ -52,16 +61,18 @@ def finish_runs(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -
     return ledger.finish_runs(runs, outcomes, now)
 
 
-def snapshot_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_run_summary(spark: SparkSession, data_dir: str, count_type: str = "int") -> DataFrame:
     """The duration and throughput of every run."""
     runs = read_table(spark, data_dir, "snapshot_runs")
-    return ledger.with_short_count(ledger.run_summary(runs), runs)
+    return ledger.with_count_as(ledger.run_summary(runs), count_type)
 
 
-def snapshot_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def snapshot_history(
+    spark: SparkSession, data_dir: str, limit: int = 20, count_type: str = "int"
+) -> DataFrame:
     """The most recently started runs."""
     runs = read_table(spark, data_dir, "snapshot_runs")
-    return ledger.with_short_count(ledger.run_history(runs, limit), runs)
+    return ledger.with_count_as(ledger.run_history(runs, limit), count_type)
 
 
 def missed_snapshots(
@@ -72,10 +83,11 @@ def missed_snapshots(
     return ledger.missed_loads(runs, diagnostics, first, last, CATALOG_CURRENCIES)
 
 
-def progress_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def progress_check(spark: SparkSession, data_dir: str, count_type: str = "int") -> DataFrame:
     """Table sizes, freshness and the latest run, in one row."""
     prices, runs = read_tables(spark, data_dir, "retail_prices", "snapshot_runs")
-    return ledger.with_short_count(status.progress_check(prices, runs), runs, "latest_item_count")
+    report = status.progress_check(prices, runs)
+    return ledger.with_count_as(report, count_type, "latest_item_count")
 
 
 def price_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,6 +144,12 @@ SERVICE_RESPONSES = schema_of(
     body=TEXT,
 )
 
+PAGE_LOG = schema_of(
+    StructType([field for field in FEED_PAGES if field.name != "body"]),
+    readable=FLAG,
+    item_count=INT,
+    next_page_link=TEXT,
+)
 WINNING_PLACES = schema_of(SNAPSHOT_MAP, page_id=LONG, item_pos=INT)
 REJECTED_ITEMS = schema_of(
     FEED_ITEMS, problems=ArrayType(schema_of(column_name=TEXT, problem=TEXT))

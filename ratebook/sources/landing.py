@@ -14,7 +14,8 @@ from ratebook.sources.folders import Folder
 from ratebook.sources.local import local_table
 
 PAGES_PER_FILE = 500
-MAX_BATCH_BYTES = 2**37
+# About 60 million items, whose keys a Bloom filter still holds well.
+MAX_BATCH_BYTES = 2**35
 
 # By default Spark writes times to JSON with milliseconds only.
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

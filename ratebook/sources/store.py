@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.merge import snapshot_winners
 from ratebook.schemas import (
-    PRICE_KEY,
+    LONG,
+    PAGE_LOG,
     PULL_KEY,
     REJECTED_ITEMS,
     REJECTED_PAGES,
@@ -16,17 +17,19 @@ from ratebook.schemas import (
     SNAPSHOT_MAP,
     TABLE_SCHEMAS,
     WINNING_PLACES,
+    schema_of,
 )
 from ratebook.sources.folders import Folder
+from ratebook.sources.keyed_tables import KeyedTable, incoming_wins, row_set
 from ratebook.sources.plain import read_plain_table
 from ratebook.sources.scratch import new_folder
 from ratebook.sources.table_views import point_view_at
-from ratebook.sources.tables import KeyedTable, Table, last_write_wins, without_repeats
+from ratebook.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The tables that SQL users see, with the keys that appended rows can repeat.
-_PUBLISHED = {"retail_prices": PRICE_KEY, "snapshot_map": SNAPSHOT_MAP.names, "snapshot_runs": []}
+# The tables that SQL users see.
+_PUBLISHED = ("retail_prices", "snapshot_map", "snapshot_runs")
 
 _ATTRIBUTES = {
     "retail_prices": "prices",
@@ -60,33 +63,36 @@ class PriceStore:
             self.spark,
             f"{self.path}/retail_prices",
             RETAIL_PRICES,
-            last_write_wins(key),
+            key,
+            incoming_wins(key),
             partition_by=["currency_code"],
-            sort_by=key,
-            upsert_key=key,
+            is_sorted=True,
             **self._options("retail_prices"),
         )
 
     @cached_property
     def snapshot_map(self) -> KeyedTable:
         """Which price keys each snapshot saw, in a folder per snapshot and currency."""
-        return KeyedTable(
-            self.spark,
-            f"{self.path}/snapshot_map",
-            SNAPSHOT_MAP,
-            without_repeats,
-            partition_by=PULL_KEY,
-            **self._options("snapshot_map"),
-        )
+        path, options = f"{self.path}/snapshot_map", self._options("snapshot_map")
+        return row_set(self.spark, path, SNAPSHOT_MAP, partition_by=PULL_KEY, **options)
 
     @cached_property
     def places(self) -> KeyedTable:
         """Where in each pull the winner of each price key stood, in a folder per pull.
 
         Every load records this, so that a page that is streamed in late can be ranked against it.
+        A stream only adds the winners of its batches; the next merge drops the beaten ones.
         """
-        path = f"{self.path}/winning_places"
-        return KeyedTable(self.spark, path, WINNING_PLACES, snapshot_winners, partition_by=PULL_KEY)
+        path, key = f"{self.path}/winning_places", SNAPSHOT_MAP.names
+        return KeyedTable(
+            self.spark, path, WINNING_PLACES, key, snapshot_winners, partition_by=PULL_KEY
+        )
+
+    @cached_property
+    def streamed_pages(self) -> Table:
+        """The facts of every page that the stream has taken in, once or more, by pull."""
+        schema = schema_of(PAGE_LOG, attempt=LONG)
+        return Table(self.spark, f"{self.path}/streamed_pages", schema, partition_by=PULL_KEY)
 
     @cached_property
     def runs(self) -> Table:
@@ -101,14 +107,17 @@ class PriceStore:
     @cached_property
     def rejected_items(self) -> KeyedTable:
         """The quarantine for invalid items, raw and with their problems."""
-        path = f"{self.path}/rejected_items"
-        return KeyedTable(self.spark, path, REJECTED_ITEMS, without_repeats)
+        return row_set(self.spark, f"{self.path}/rejected_items", REJECTED_ITEMS)
 
     @cached_property
     def rejected_pages(self) -> KeyedTable:
         """The quarantine for unreadable pages, with their raw text and the problem."""
-        path = f"{self.path}/rejected_pages"
-        return KeyedTable(self.spark, path, REJECTED_PAGES, without_repeats)
+        return row_set(self.spark, f"{self.path}/rejected_pages", REJECTED_PAGES)
+
+    def tables(self) -> list[Table]:
+        """All tables of the store, written or not."""
+        members = vars(PriceStore).items()
+        return [getattr(self, name) for name, kind in members if isinstance(kind, cached_property)]
 
     def is_written(self) -> bool:
         """Whether any load has written to the store."""
@@ -138,10 +147,8 @@ class PriceStore:
             if not self.spark.catalog.databaseExists(database):
                 log.warning("This catalog has no database %s; its views fall behind", database)
                 continue
-            for name in _PUBLISHED.keys() & (names or _PUBLISHED):
-                table, key = self.table_named(name), _PUBLISHED[name]
-                repeated_key = key if key and not table.is_compact() else ()
-                point_view_at(self.spark, table, database, name, repeated_key)
+            for name in set(_PUBLISHED).intersection(names or _PUBLISHED):
+                point_view_at(self.spark, self.table_named(name), database, name)
 
     def _databases(self) -> list[str]:
         names = Folder(self.spark, f"{self.path}/_published").matching("*")

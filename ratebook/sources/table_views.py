@@ -4,7 +4,6 @@ An external table covers all folders of the table, and the view picks those of t
 Replacing the view is one step, so SQL users see a write whole or not at all.
 """
 
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -17,10 +16,8 @@ from ratebook.sources.tables import Table
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def point_view_at(
-    spark: SparkSession, table: Table, database: str, name: str, repeated_key: Sequence[str] = ()
-) -> None:
-    """Make the view `name` show `table` as it is now, with the newest row of a `repeated_key`."""
+def point_view_at(spark: SparkSession, table: Table, database: str, name: str) -> None:
+    """Make the view `name` show `table` as it is now."""
     view = f"{quoted_name(database)}.{name}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {view}_files ({table.schema.toDDL()}, write STRING) "
@@ -28,11 +25,7 @@ def point_view_at(
         f"LOCATION {quoted_text(Folder(spark, table.path).uri())}"
     )
     spark.sql(f"REPAIR TABLE {view}_files SYNC PARTITIONS")
-    folders = (folder.removeprefix(f"{table.path}/") for folder in table.folders())
-    rows = f"{view}_files WHERE {' OR '.join(map(_lies_in, folders))}"
-    if repeated_key:
-        age = f"row_number() OVER (PARTITION BY {', '.join(repeated_key)} ORDER BY write DESC)"
-        rows = f"(SELECT *, {age} AS age FROM {rows}) WHERE age = 1"
+    rows = f"{view}_files WHERE {' OR '.join(map(_lies_in, table.version().folders)) or 'false'}"
     columns = (
         f"coalesce({column}, '') AS {column}" if column in table.partition_by else column
         for column in table.schema.names

@@ -1,4 +1,4 @@
-"""Tables on plain files that can be rewritten while they are being read.
+"""Parquet tables that can be rewritten while they are being read.
 
 Spark cannot overwrite a folder that it reads from, and an overwrite that fails leaves nothing.
 So every write goes to a new folder and then creates a small version file that lists the folders
@@ -8,16 +8,15 @@ which now make up the table:
     retail_prices/write=00000001-5f0c1d2e/currency_code=EUR/part-*.parquet
     retail_prices/write=00000002-9a41b7c3/currency_code=USD/part-*.parquet
 
-A write that fails creates no version, and a DataFrame keeps the version it was read from.
-Superseded folders stay until `plans.maintenance` runs. A table has one writer at a time; a second
-one fails on commit.
+Reading is a plain scan of those folders. A write that fails creates no version, and a DataFrame
+keeps the version it was read from. A table has one writer at a time; a second one fails on commit.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,22 +27,21 @@ from ratebook.sources.local import local_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The `write` of rows that lie in no folder: the first sorts before all others, the second after.
-_INITIAL, INCOMING = "0", "incoming"
 
+class Version(NamedTuple):
+    """The folders that hold a table, one or more per partition. Number 0 is before any write."""
 
-class _Version(NamedTuple):
     number: int = 0
-    merged: Sequence[str] = ()
-    appended: Sequence[str] = ()
+    folders: Sequence[str] = ()
 
-    @property
-    def folders(self) -> list[str]:
-        return [*self.merged, *self.appended]
+
+def partition_of(folder: str) -> str:
+    """The partition that a folder of a version holds, such as `currency_code=USD`."""
+    return folder.partition("/")[2]
 
 
 class Table:
-    """A table that is replaced as a whole.
+    """A table whose rows are replaced, as a whole or by partition, or added to.
 
     `layout` spreads rows over files; by default a partitioned table gets evenly sized files per
     partition. Until its first write the table holds the rows of `initial`, or none. `on_commit`
@@ -61,48 +59,50 @@ class Table:
         initial: DataFrame | None = None,
         on_commit: Callable[[], None] = lambda: None,
     ):
+        self.spark = spark
         self.path = path
         self.schema = schema
-        self._spark = spark
         self.partition_by = list(partition_by)
         self._layout = layout or self._rebalanced
         self._on_commit = on_commit
         self._initial = initial
         self._folder = Folder(spark, path)
 
+    def version(self) -> Version:
+        """The newest version."""
+        name = self._folder.last_matching("_versions/*.json")
+        return Version(**json.loads(self._folder.read_text(name))) if name else Version()
+
     def is_written(self) -> bool:
         """Whether any write has succeeded."""
-        return self._version().number > 0
-
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self._read(self._version())
+        return self.version().number > 0
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table now."""
-        return [f"{self.path}/{folder}" for folder in self._version().folders]
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table as it is now, or as of a version."""
+        version = version or self.version()
+        if version.number == 0 and self._initial is not None:
+            return self._initial.select(self.schema.names)
+        return self.scan(version.folders).drop("write")
 
-    def obsolete_writes(self) -> list[str]:
-        """The folders of earlier or failed writes, or of their partitions, that are out of use."""
-        version = self._version()
-        in_use = set(version.folders)
-        partly_in_use = {folder.partition("/")[0] for folder in in_use}
-        under_way = f"write={version.number + 1:08d}"
-        return [
-            f"{self.path}/{folder}"
-            for write in self._folder.matching("write=*")
-            if write not in in_use and write < under_way
-            for folder in (self._partition_folders(write) if write in partly_in_use else [write])
-            if folder not in in_use
-        ]
+    def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some of the table's folders, with the `write` that they came from."""
+        schema = schema_of(schema or self.schema, write=TEXT)
+        if not folders:
+            return local_table(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.path)
+        # Spark files an empty partition value under null, and partition columns are never null.
+        filled = {name: f"coalesce({name}, '') AS {name}" for name in self.partition_by}
+        return rows.selectExpr(*(filled.get(name, name) for name in schema.names))
 
-    def stored_rows(self) -> DataFrame:
-        """The rows in all data files that are still there, superseded ones included."""
-        return self._scan(_Version(1, self._folder.matching("write=*"))).drop("write")
+    def written_folders(self, write: str = "write=*") -> list[str]:
+        """The folders of one write, or of all that are still there, superseded ones included."""
+        levels = (f"{name}=*" for name in self.partition_by)
+        return self._folder.matching("/".join([write, *levels]))
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition for the partitions that `rows` fall into, which prunes all others."""
-        touched = rows.select(self.partition_by).distinct().collect()
+        touched = rows.select(self.partition_by).distinct().collect() if self.partition_by else [()]
         conditions = (
             " AND ".join(["true", *map("{} = {}".format, self.partition_by, map(text_sql, values))])
             for values in touched
@@ -111,205 +111,36 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._replace(rows, self._version())
+        self._commit(self._laid_out(rows), self.version()._replace(folders=()))
 
     def update(self, change: Callable[..., DataFrame], *arguments) -> None:
         """Replace the table by `change(table, *arguments)`."""
-        version = self._version()
-        self._replace(change(self._read(version), *arguments), version)
+        version = self.version()
+        changed = change(self.read(version), *arguments)
+        self._commit(self._laid_out(changed), version._replace(folders=()))
 
-    def _read(self, version: _Version) -> DataFrame:
-        return self._scan(version).drop("write")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the partitions that they fall into; the other written ones stay."""
+        self._commit(self._laid_out(rows), self.version())
 
-    def _replace(self, rows: DataFrame, version: _Version) -> None:
-        number = version.number + 1
-        self._commit(_Version(number, [self._write(self._as_write(rows), number)]))
+    def add(self, rows: DataFrame) -> None:
+        """Write `rows` beside the written ones."""
+        self._commit(self._laid_out(rows), self.version(), replacing=False)
 
-    def _version(self) -> _Version:
-        name = self._folder.last_matching("_versions/*.json")
-        return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._layout(rows.select(self.schema.names))
 
-    def _commit(self, version: _Version) -> None:
-        name = f"_versions/{version.number:08d}.json"
-        self._folder.create_text(name, json.dumps(version._asdict()))
+    def _commit(self, rows: DataFrame, version: Version, replacing: bool = True) -> None:
+        """Write `rows` as they are, and make them part of the version after `version`."""
+        number = version.number + 1
+        write = own_name(f"write={number:08d}")
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by or None)
+        new = self.written_folders(write)
+        replaced = set(map(partition_of, new)) if replacing else ()
+        kept = [folder for folder in version.folders if partition_of(folder) not in replaced]
+        pointer = json.dumps(Version(number, kept + new)._asdict())
+        self._folder.create_text(f"_versions/{number:08d}.json", pointer)
         self._on_commit()
 
-    def _scan(self, version: _Version, schema: StructType | None = None) -> DataFrame:
-        """The rows of a version with the `write` that they came from, which sorts by age."""
-        if version.number == 0 and self._initial is not None:
-            return self._as_write(self._initial, _INITIAL)
-        schema = schema_of(schema or self.schema, write=TEXT)
-        if not version.folders:
-            return local_table(self._spark, [], schema)
-        folders = [f"{self.path}/{folder}" for folder in version.folders]
-        rows = self._spark.read.load(folders, "parquet", schema, basePath=self.path)
-        # Spark files an empty partition value under null, and partition columns are never null.
-        return rows.selectExpr(
-            *(
-                f"coalesce({name}, '') AS {name}" if name in self.partition_by else name
-                for name in schema.names
-            )
-        )
-
-    def _as_write(self, rows: DataFrame, write: str = INCOMING) -> DataFrame:
-        return rows.selectExpr(*self.schema.names, f"'{write}' AS write")
-
-    def _write(self, rows: DataFrame, number: int) -> str:
-        folder = own_name(f"write={number:08d}")
-        writer = self._layout(rows.drop("write")).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
-        return folder
-
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-
-class KeyedTable(Table):
-    """A table with one row per key, into which new rows are merged.
-
-    `fold` reduces rows to one per key; it sees the `write` column, so it can prefer newer rows.
-    Folding the same rows in twice must change nothing, which makes every write safe to repeat.
-    Partition columns must be part of the key.
-
-    `sort_by`, the key's columns in some order, makes every file a sorted range of keys. The same
-    shuffle that forms the ranges serves the fold, so a merge moves the data only once.
-
-    `upsert_key` tells that a newer row simply replaces the one with that key. Readers then fold
-    only the appended rows, and merely filter the others.
-    """
-
-    MAX_APPENDED_FOLDERS = 16
-    MAX_APPENDED_SHARE = 0.25
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        fold: Transform,
-        *,
-        sort_by: Sequence[str] = (),
-        upsert_key: Sequence[str] = (),
-        **options,
-    ):
-        if sort_by:
-            options["layout"] = lambda rows: rows.sortWithinPartitions(*sort_by)
-        super().__init__(spark, path, schema, **options)
-        self._fold = fold
-        self._sort_by = sort_by
-        self._upsert_key = list(upsert_key)
-
-    def merge(
-        self, rows: DataFrame, partitions: Column | None = None, fold: Transform | None = None
-    ) -> None:
-        """Fold `rows` in now, which suits a large load.
-
-        `partitions` is a condition on the partition columns that confines the merge: other
-        partitions are neither read nor rewritten, and rows for them are ignored. A `fold` in place
-        of the table's own may add columns, which only `read_with_notes` shows.
-        """
-        version = self._version()
-        number = version.number + 1
-        stored = self._scan(version)
-        # Initial rows lie elsewhere, so the first write has to take all of them along.
-        partial = partitions is not None and version.number > 0
-        if partitions is not None:
-            rows = rows.where(partitions)
-        if partial:
-            stored = stored.where(partitions)
-        folder = self._write(stored.union(self._as_write(rows)), number, fold)
-        if partial:
-            merged = [*self._partitions_not_in(folder, version.merged), folder]
-            appended = self._partitions_not_in(folder, version.appended)
-            self._commit(_Version(number, merged, appended))
-        else:
-            self._commit(_Version(number, [folder]))
-
-    def append(self, rows: DataFrame) -> None:
-        """Write only `rows` and let readers fold them in, which suits a stream's small batches.
-
-        Readers see the same table as after `merge`. Every so often the appended folders are
-        combined into one, and only once they are a fair share of the table is it compacted.
-        """
-        version = self._version()
-        if version.number == 0:
-            self.merge(rows)
-            return
-        is_crowded = len(version.appended) >= self.MAX_APPENDED_FOLDERS
-        is_due = is_crowded and self._is_worth_merging(version)
-        number = version.number + 1
-        rows, earlier = self._as_write(rows), version.appended
-        if is_crowded and not is_due:
-            rows, earlier = rows.union(self._scan(version._replace(merged=()))), []
-        self._commit(_Version(number, version.merged, [*earlier, self._write(rows, number)]))
-        if is_due:
-            self.compact()
-
-    def is_compact(self) -> bool:
-        """Whether every key is in one folder only, so that readers have nothing to fold."""
-        return not self._version().appended
-
-    def compact(self) -> None:
-        """Fold the appended rows in for good. Partitions without any keep their files."""
-        if not self.is_compact():
-            appended = self._scan(self._version()._replace(merged=()))
-            touched = self.partitions_of(appended) if self.partition_by else None
-            self.merge(appended.limit(0), touched)
-
-    def read_unfolded(self) -> DataFrame:
-        """The table without the shuffle of a fold, for lookups that do not mind outdated rows."""
-        return self._scan(self._version()).drop("write")
-
-    def read_with_notes(self, notes: StructType) -> DataFrame:
-        """The table with the columns that the last merge's fold added; null where it wrote none."""
-        version = self._version()
-        *earlier, last = version.merged
-        noted = self._scan(_Version(version.number, [last]), schema_of(self.schema, notes))
-        rest = self._read(version._replace(merged=earlier))
-        return noted.drop("write").unionByName(rest, allowMissingColumns=True)
-
-    def _is_worth_merging(self, version: _Version) -> bool:
-        merged_bytes = self._folder.size_of(version.merged)
-        return self._folder.size_of(version.appended) >= self.MAX_APPENDED_SHARE * merged_bytes
-
-    def _read(self, version: _Version) -> DataFrame:
-        merged = self._scan(version._replace(appended=()))
-        if not version.appended:
-            return merged.drop("write")
-        if not self._upsert_key:
-            return self._fold(self._scan(version)).drop("write")
-        appended = self._scan(version._replace(merged=()))
-        unchanged = merged.join(appended, self._upsert_key, "left_anti")
-        return self._fold(appended).unionByName(unchanged).drop("write")
-
-    def _write(self, rows: DataFrame, number: int, fold: Transform | None = None) -> str:
-        if self._sort_by:
-            rows = rows.repartitionByRange(*self._sort_by)
-        return super()._write((fold or self._fold)(rows), number)
-
-    def _partitions_not_in(self, new_write: str, folders: Sequence[str]) -> list[str]:
-        """The partition folders within `folders` whose partition `new_write` does not hold."""
-        rewritten = {leaf.partition("/")[2] for leaf in self._partition_folders(new_write)}
-        leaves = (leaf for folder in folders for leaf in self._partition_folders(folder))
-        return [leaf for leaf in leaves if leaf.partition("/")[2] not in rewritten]
-
-    def _partition_folders(self, folder: str) -> list[str]:
-        if "/" in folder:
-            return [folder]
-        levels = (f"{name}=*" for name in self.partition_by)
-        return self._folder.matching("/".join([folder, *levels]))
-
-
-def last_write_wins(key: Sequence[str]) -> Transform:
-    """The fold of an upsert: a row replaces the whole earlier row with its key, nulls included."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("write")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    return fold
-
-
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """The fold of a table whose rows are their own key."""
-    return rows.drop("write").distinct()

@@ -1,15 +1,15 @@
 """Alerts for arriving prices that are far from the stored current price."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from ratebook.operators.bloom import BloomFilter
 from ratebook.operators.items import valid_items
 from ratebook.operators.offers import base_rates, price_alerts
 from ratebook.operators.prices import current_rows
-from ratebook.schemas import DOUBLE, MONEY, PRICE_KEY, TEXT, TIME, schema_of
+from ratebook.schemas import DOUBLE, MONEY, SERIES_KEY, TEXT, TIME, schema_of
+from ratebook.sources.keyed_tables import row_set
 from ratebook.sources.scratch import Scratch
-from ratebook.sources.tables import KeyedTable, without_repeats
+from ratebook.sources.tables import Table
 from ratebook.streaming.job import StreamJob
 
 _VERSION = schema_of(meter_id=TEXT, effective_start_date=TIME, currency_code=TEXT)
@@ -21,8 +21,7 @@ class PriceAlerts(StreamJob):
     """Compares raw feed items with the current `prices` as they were at the job's first start.
 
     That baseline is written once, so batches do not recompute it and a restart does not move it.
-    It and the alerts lie in a folder per currency, sorted by meter, and a batch reads only the
-    currencies and the range of meters that it holds.
+    A batch reads it and the alerts only for its own currencies, and shuffles only its own series.
     """
 
     def __init__(
@@ -30,27 +29,18 @@ class PriceAlerts(StreamJob):
     ):
         super().__init__(spark, path)
         self._percent = percent
-        self._alerts = self._sorted_table("alerts", _ALERTS)
-        self._baseline = self._sorted_table("baseline", _BASELINE)
+        by_currency = {"partition_by": ["currency_code"]}
+        self._alerts = row_set(spark, f"{self.path}/alerts", _ALERTS, **by_currency)
+        self._baseline = Table(spark, f"{self.path}/baseline", _BASELINE, **by_currency)
         if not self._baseline.is_written():
             self._baseline.replace(current_rows(prices))
 
     def add_batch(self, batch: DataFrame) -> None:
-        alert = [*PRICE_KEY, "new_price"]
         with Scratch(self.spark) as scratch:
             rates = scratch.keep(base_rates(valid_items(batch)))
-            meters = rates.agg(F.min("meter_id"), F.max("meter_id")).first()
-            in_reach = self._alerts.partitions_of(rates) & F.col("meter_id").between(*meters)
-            raised = price_alerts(rates, self._baseline.read().where(in_reach), self._percent)
-            earlier = self._alerts.read_unfolded().where(in_reach).join(rates, alert, "left_semi")
-            self._alerts.append(raised.join(earlier, alert, "left_anti"))
+            baseline = self._baseline.read().where(self._baseline.partitions_of(rates))
+            baseline = BloomFilter(rates, SERIES_KEY, scratch).concerned(baseline)
+            self._alerts.add_missing(scratch.keep(price_alerts(rates, baseline, self._percent)))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
-
-    def _sorted_table(self, name: str, schema: StructType) -> KeyedTable:
-        order = ["currency_code", "meter_id", "effective_start_date"]
-        path = f"{self.path}/{name}"
-        return KeyedTable(
-            self.spark, path, schema, without_repeats, partition_by=order[:1], sort_by=order
-        )

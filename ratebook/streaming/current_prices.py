@@ -7,7 +7,7 @@ from ratebook.operators.groups import first_per_group
 from ratebook.operators.items import valid_items
 from ratebook.operators.merge import winner_first
 from ratebook.schemas import INT, LONG, MONEY, SERIES_KEY, TEXT, TIME, schema_of
-from ratebook.sources.tables import KeyedTable
+from ratebook.sources.keyed_tables import KeyedTable
 from ratebook.streaming.job import StreamJob
 
 _CURRENT = schema_of(
@@ -30,12 +30,11 @@ class CurrentPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, prices: DataFrame, path: str | None = None):
         super().__init__(spark, path)
-        self._table = KeyedTable(
-            spark, f"{self.path}/current_prices", _CURRENT, _newest, initial=prices.to(_CURRENT)
-        )
+        path, initial = f"{self.path}/current_prices", prices.to(_CURRENT)
+        self._table = KeyedTable(spark, path, _CURRENT, SERIES_KEY, _newest, initial=initial)
 
     def add_batch(self, batch: DataFrame) -> None:
-        self._table.append(valid_items(batch))
+        self._table.merge_batch(valid_items(batch))
 
     def result(self) -> DataFrame:
         rows = self._table.read()

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators import ledger
+from ratebook.operators.bloom import BloomFilter
 from ratebook.operators.items import rejected_items, typed_items
 from ratebook.operators.merge import chunk_tallies, precedence, winners
 from ratebook.operators.pages import facts_of, items_of, pull_progress, unreadable_pages
 from ratebook.operators.pulls import checked_pages
-from ratebook.schemas import LONG, PRICE_KEY, PULL_KEY, schema_of
+from ratebook.plans.load_counts import counted
+from ratebook.schemas import LONG, PRICE_KEY, PULL_KEY
 from ratebook.session import run_together
 from ratebook.sources.scratch import Scratch
 from ratebook.sources.store import PriceStore
 from ratebook.streaming.job import StreamJob
-from ratebook.streaming.progress import PAGE_LOG, page_log
 
 
 class IncrementalIngest(StreamJob):
@@ -21,12 +22,13 @@ class IncrementalIngest(StreamJob):
 
     Unlike the snapshot load it does not wait for a whole pull: every valid item counts at once.
     A late page does not overwrite what a later page has said, in this job or in any other load.
-    Of the state, a batch reads only the folders of its own pulls and of later snapshots.
+    Of the state, a batch reads only the folders of its own pulls and of later snapshots, and it
+    shuffles only the rows with its own keys. It rewrites the prices of its currencies, so batches
+    should be large; all other tables are only added to.
     """
 
     def __init__(self, store: PriceStore):
         super().__init__(store.spark, f"{store.path}/incremental_ingest")
-        self.page_log = page_log(self, schema_of(PAGE_LOG, attempt=LONG))
         self._store = store
 
     def add_batch(self, batch: DataFrame) -> None:
@@ -34,51 +36,44 @@ class IncrementalIngest(StreamJob):
         if "attempt" not in batch.columns:
             batch = batch.withColumn("attempt", F.lit(0).cast(LONG))
         with Scratch(self.spark) as scratch:
-            unpacked = scratch.keep(checked_pages(batch))
+            with counted(store, "stream", checked_pages(batch)) as checked:
+                unpacked = scratch.keep(checked)
             pulls = unpacked.select(PULL_KEY).distinct().collect()
             if not pulls:
                 return
             items = typed_items(items_of(unpacked).where("is_valid"))
             rejected = rejected_items(items_of(unpacked).where("NOT is_valid"))
-            new_prices = self._unbeaten_winners(items, _may_outrank(pulls))
+            rivals = store.places.read().where(_may_outrank(pulls))
             facts = _with_ledger_counts(facts_of(unpacked, "attempt"), items)
             run_together(
                 self.spark,
-                lambda: store.prices.append(new_prices),
-                lambda: store.places.append(items),
-                lambda: store.snapshot_map.append(items),
-                lambda: store.rejected_items.append(rejected),
-                lambda: store.rejected_pages.append(unreadable_pages(unpacked)),
-                lambda: self.page_log.append(facts),
+                lambda: store.prices.merge_batch(_unbeaten_winners(items, rivals, scratch)),
+                lambda: store.places.add(items),
+                lambda: store.snapshot_map.add_missing(items),
+                lambda: store.rejected_items.add_missing(rejected),
+                lambda: store.rejected_pages.add_missing(unreadable_pages(unpacked)),
+                lambda: store.streamed_pages.add(facts),
             )
             # The ledger comes last, so that no run is SUCCEEDED before its prices are readable.
-            logged = self.page_log.read().where(self.page_log.partitions_of(unpacked))
+            in_pulls = store.streamed_pages.partitions_of(unpacked)
+            logged = store.streamed_pages.read().where(in_pulls).distinct()
             newest = logged.groupBy(PULL_KEY).agg(F.max("attempt").alias("attempt"))
             progress = pull_progress(logged.join(F.broadcast(newest), [*PULL_KEY, "attempt"]))
             store.runs.update(ledger.record_pulls, progress, F.col("is_complete"))
 
-    def compact(self) -> None:
-        run_together(self.spark, self._store.prices.compact, self._store.snapshot_map.compact)
-
     def result(self) -> DataFrame:
         return self._store.prices.read()
 
-    def _unbeaten_winners(self, items: DataFrame, rival_pulls: Column) -> DataFrame:
-        """The price rows of those winners of a batch that no item loaded before outranks."""
-        # Narrowed to the batch's keys first, the history of a small batch is scanned, not shuffled.
-        rivals = (
-            self._store.places.read_unfolded()
-            .where(rival_pulls)
-            .join(items.select(PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
-            .groupBy(PRICE_KEY)
-            .agg(F.max(precedence()).alias("rival"))
-        )
-        return (
-            winners(items)
-            .join(rivals, PRICE_KEY, "left")
-            .where(F.isnull("rival") | (precedence() >= F.col("rival")))
-            .withColumnRenamed("fetched_utc", "last_seen_utc")
-        )
+
+def _unbeaten_winners(items: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
+    """The price rows of those winners of a batch that no item in earlier `places` outranks."""
+    rivals = BloomFilter(items, PRICE_KEY, scratch).concerned(places)
+    return (
+        winners(items)
+        .join(rivals.groupBy(PRICE_KEY).agg(F.max(precedence()).alias("rival")), PRICE_KEY, "left")
+        .where(F.isnull("rival") | (precedence() >= F.col("rival")))
+        .withColumnRenamed("fetched_utc", "last_seen_utc")
+    )
 
 
 def _may_outrank(pulls: list[tuple[str, str]]) -> Column:

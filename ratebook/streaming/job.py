@@ -1,9 +1,10 @@
 """What all streaming jobs share.
 
 Feed data counts however late it comes, so no watermark could ever release streaming state. The
-jobs therefore keep their state in tables. Each batch is reduced and appended to a `KeyedTable`
-whose fold does not care about order or repeats. Late rows, copies and a batch that is replayed
-after a crash are then all the same harmless thing, and a batch writes only as much as it brings.
+jobs therefore keep their state in tables. Each batch is folded into them in a way that does not
+care about order or repeats. Late rows, copies and a batch that is replayed after a crash are then
+all the same harmless thing. A Bloom filter of the batch's keys picks the state that it concerns,
+so a batch shuffles about as much as it brings, however long the history is.
 """
 
 from abc import ABC, abstractmethod
@@ -29,9 +30,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last batch."""
 
-    def compact(self) -> None:
-        """Tidy the tables that other jobs read, once the stream has caught up."""
-
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow the stream until the returned query is stopped."""
         return self._start(stream, processingTime=interval)
@@ -39,7 +37,6 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the `result`."""
         self._start(stream, availableNow=True).awaitTermination()
-        self.compact()
         return self.result()
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:

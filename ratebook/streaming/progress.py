@@ -1,25 +1,13 @@
 """Following each pull while its pages land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ratebook.operators.pages import page_facts, pull_progress
-from ratebook.schemas import FLAG, INT, LONG, PULL_KEY, TEXT, TIME, schema_of
+from ratebook.schemas import FLAG, LONG, PAGE_LOG, PULL_KEY, TEXT, TIME, schema_of
 from ratebook.sources.scratch import Scratch
-from ratebook.sources.tables import KeyedTable, Table, without_repeats
+from ratebook.sources.tables import Table
 from ratebook.streaming.job import StreamJob
 
-PAGE_LOG = schema_of(
-    page_id=LONG,
-    snapshot_id=TEXT,
-    currency_code=TEXT,
-    page_url=TEXT,
-    is_start=FLAG,
-    fetched_utc=TIME,
-    readable=FLAG,
-    item_count=INT,
-    next_page_link=TEXT,
-)
 _PROGRESS = schema_of(
     snapshot_id=TEXT,
     currency_code=TEXT,
@@ -32,26 +20,20 @@ _PROGRESS = schema_of(
 )
 
 
-def page_log(job: StreamJob, schema: StructType = PAGE_LOG) -> KeyedTable:
-    """A job's facts about every page, in a folder per pull so that a batch reads only its own."""
-    path = f"{job.path}/page_log"
-    return KeyedTable(job.spark, path, schema, without_repeats, partition_by=PULL_KEY)
-
-
 class RunProgress(StreamJob):
     """Takes in pages, logs a few facts about each and recounts the pulls that a batch touches."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        self._pages = page_log(self)
+        self._pages = Table(spark, f"{self.path}/page_log", PAGE_LOG, partition_by=PULL_KEY)
         self._progress = Table(spark, f"{self.path}/progress", _PROGRESS)
 
     def add_batch(self, batch: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
             facts = scratch.keep(page_facts(batch))
-            self._pages.append(facts)
+            self._pages.add(facts)
             touched = self._pages.partitions_of(facts)
-            recounted = pull_progress(self._pages.read().where(touched))
+            recounted = pull_progress(self._pages.read().where(touched).distinct())
             untouched = self._progress.read().where(~touched)
             self._progress.replace(untouched.unionByName(recounted.select(_PROGRESS.names)))
 

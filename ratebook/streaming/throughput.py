@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ratebook.functions.times import minute_start
 from ratebook.operators.items import is_valid
 from ratebook.schemas import INT, LONG, TEXT, TIME, schema_of
-from ratebook.sources.tables import KeyedTable
+from ratebook.sources.keyed_tables import KeyedTable
 from ratebook.streaming.job import StreamJob
 
 _MINUTE = ["currency_code", "minute_start"]
+_BLOCK = [*_MINUTE, "page_id", "block"]
 _BLOCKS = schema_of(
     currency_code=TEXT,
     minute_start=TIME,
@@ -30,7 +31,7 @@ class FeedThroughput(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        self._blocks = KeyedTable(spark, f"{self.path}/seen_positions", _BLOCKS, _united)
+        self._blocks = KeyedTable(spark, f"{self.path}/seen_positions", _BLOCKS, _BLOCK, _united)
 
     def add_batch(self, batch: DataFrame) -> None:
         bit = F.expr("shiftleft(1L, item_pos & 63)")
@@ -40,7 +41,7 @@ class FeedThroughput(StreamJob):
             "arrived": bit,
             "invalid": F.when(is_valid(), 0).otherwise(bit),
         }
-        self._blocks.append(batch.withColumns(marks))
+        self._blocks.merge_batch(_united(batch.withColumns(marks)))
 
     def result(self) -> DataFrame:
         return (
@@ -55,7 +56,7 @@ class FeedThroughput(StreamJob):
 
 
 def _united(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy(*_MINUTE, "page_id", "block").agg(
+    return blocks.groupBy(_BLOCK).agg(
         F.expr("bit_or(arrived) AS arrived"),
         F.expr("bit_or(invalid) AS invalid"),
         F.expr("max(fetched_utc) AS fetched_utc"),

@@ -3,22 +3,31 @@
 import json
 import math
 import re
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratebook.queries.duckdb_sql import statement
 from ratebook.schemas import TABLE_SCHEMAS
 
 
+class Work(NamedTuple):
+    jobs: int
+    rows_read: int
+    rows_shuffled: int
+
+
 def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
@@ -141,6 +150,23 @@ def shuffled_columns(rows: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_text(rows), re.MULTILINE)
 
 
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What Spark did for an action, by its own accounts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, accounts = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = list(map(accounts.lastStageAttempt, stage_ids))
+    read = sum(stage.inputRecords() for stage in stages)
+    return Work(len(jobs), read, sum(stage.shuffleWriteRecords() for stage in stages))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:

@@ -44,8 +44,8 @@ def test_a_published_store_follows_later_writes(spark, table, prices, store):
     later.prices.merge(prices(price(amount=2)), F.col("currency_code") == "USD")
     assert seen_by_a_new_session("retail_prices") == {"USD": 2, "": 1, "a/b 'c'": 1}
 
-    later.prices.append(prices(price(amount=3), price(currency="EUR")))
-    later.snapshot_map.append(table("snapshot_map", listing("m", "202601")))
+    later.prices.merge_batch(prices(price(amount=3), price(currency="EUR")))
+    later.snapshot_map.add_missing(table("snapshot_map", listing("m", "202601")))
     later.runs.replace(table("snapshot_runs", run(count=2**40)))
     for _ in range(2):
         assert seen_by_a_new_session("current_prices") == {"USD": 3, "EUR": 1, "": 1, "a/b 'c'": 1}

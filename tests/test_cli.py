@@ -4,6 +4,7 @@ import json
 
 from ratebook.cli import main
 from ratebook.functions.times import utc_now
+from ratebook.plans.maintenance import superseded_folders
 from tests.support import body, mapping, price, run, values
 
 
@@ -45,4 +46,4 @@ def test_a_published_store_is_refreshed_from_page_files(spark, store, tmp_path):
     assert main(["publish", "--store", store.path, "--database", "refreshed"]) == 0
     assert main(["refresh", "--store", store.path, *folders, "--currencies=USD", "--maintain"]) == 0
     assert values(spark.table("refreshed.current_prices"), "retail_price") == [(4,)]
-    assert store.runs.obsolete_writes() == []
+    assert superseded_folders(store.runs) == []

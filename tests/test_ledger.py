@@ -66,12 +66,15 @@ def test_starting_resets_a_run_and_finishing_ignores_unknown_ones(spark, table):
     ]
 
 
-def test_a_count_beyond_32_bits_is_stored_and_reported_whole(spark, table, store, caplog):
+def test_the_type_of_a_count_is_chosen_and_never_depends_on_its_size(spark, table, store):
     huge = run(started="2026-01-01", finished="2026-01-01T00:00:02", count=2**31)
     store.runs.replace(table("snapshot_runs", huge))
-    summary = run_queries.snapshot_run_summary(spark, store.path)
+    summary = run_queries.snapshot_run_summary(spark, store.path, count_type="bigint")
     assert values(summary, "item_count", "items_per_second") == [(2**31, 2**30)]
-    assert "exceeds 32 bits" in caplog.text
+    short = run_queries.snapshot_run_summary(spark, store.path)
+    assert ("item_count", "int") in short.dtypes
+    with pytest.raises(Exception, match="exceeds 32 bits"):
+        short.collect()
 
 
 @pytest.mark.parametrize("job", [run_queries.expire_hung_runs, run_queries.fail_running_runs])

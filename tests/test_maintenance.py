@@ -39,7 +39,7 @@ def test_other_currencies_and_past_snapshots_keep_their_files(table, prices, sto
 def test_every_row_ends_up_stored_once_and_other_files_stay(prices, store):
     store.prices.replace(prices(price(), price(currency="EUR")))
     for amount in (2, 3):
-        store.prices.append(prices(price(amount=amount)))
+        store.prices.merge_batch(prices(price(amount=amount)))
     note = Path(store.prices.path) / "notes.txt"
     note.write_text("not the store's")
     assert mapping(storage_report(store), "currency_code", "stored_rows") == {"EUR": 1, "USD": 3}
@@ -52,10 +52,20 @@ def test_every_row_ends_up_stored_once_and_other_files_stay(prices, store):
     assert note.exists()
 
 
+def test_only_scattered_partitions_are_compacted(table, store):
+    for listed in (listing("a", "202512"), listing("a", "202601"), listing("b", "202601")):
+        store.snapshot_map.add_missing(table("snapshot_map", listed))
+    before, untouched = values(store.snapshot_map.read()), files_of(store.snapshot_map, "=202512")
+    maintain(store)
+    assert values(store.snapshot_map.read()) == before
+    assert files_of(store.snapshot_map, "=202512") == untouched
+    assert len(store.snapshot_map.written_folders()) == 2
+
+
 def test_writes_of_other_runs_are_listed_but_not_removed(prices, store, another_run):
     with another_run():
         store.prices.replace(prices(price("old")))
-    (superseded,) = store.prices.folders()
+    (superseded,) = map(str, Path(store.prices.path).glob("write=*"))
     store.prices.replace(prices(price("new")))
     assert maintain(store) == [superseded]
     assert Path(superseded).exists()
@@ -63,7 +73,7 @@ def test_writes_of_other_runs_are_listed_but_not_removed(prices, store, another_
 
 def test_a_stop_halfway_leaves_the_table_whole(prices, store, monkeypatch):
     for amount in (1, 2, 3):
-        store.prices.append(prices(price(amount=amount), price(f"m{amount}")))
+        store.prices.merge_batch(prices(price(amount=amount), price(f"m{amount}")))
     before, remove = values(store.prices.read()), Folder.remove_if_own
 
     def remove_and_stop(folder, name):

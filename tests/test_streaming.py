@@ -29,6 +29,7 @@ from tests.support import (
     price,
     shuffled_columns,
     values,
+    work_of,
     write_tables,
 )
 
@@ -166,6 +167,33 @@ def test_a_batch_reads_no_state_of_earlier_snapshots(table, store, tmp_path):
     assert len(earlier) == 3 and values(job.result(), "retail_price") == [(2,)]
 
 
+def test_the_rows_that_a_batch_shuffles_do_not_grow_with_the_history(spark, table, store, settings):
+    def delivery(number: int, meters: int):
+        listed = body(*((f"m{number}-{n}", 1) for n in range(meters)), ("shared", number))
+        return table("feed_pages", page(number, listed))
+
+    job, shuffled = IncrementalIngest(store), []
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for number, meters in enumerate([100, 100, 20_000, 100]):
+            batch = delivery(number, meters)
+            shuffled.append(work_of(spark, lambda: job.add_batch(batch)).rows_shuffled)
+    assert 100 < shuffled[3] < 1.2 * shuffled[1]
+    stored = mapping(job.result(), "meter_id", "retail_price")
+    assert len(stored) == store.snapshot_map.read().count() == 20_301 and stored["shared"] == 3
+
+
+def test_alerts_shuffle_neither_the_baseline_nor_earlier_alerts(spark, table, prices, settings):
+    def doubled(meters: range):
+        items = (item(n, f"m{n}", "2", price_type="Consumption") for n in meters)
+        return table("feed_items", *items)
+
+    job = PriceAlerts(spark, prices(*(price(f"m{n}") for n in range(20_000))))
+    job.add_batch(doubled(range(10_000)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, lambda: job.add_batch(doubled(range(0, 20_000, 200))))
+    assert work.rows_shuffled < 1000 and job.result().count() == 10_050
+
+
 def test_a_stream_counts_only_the_newest_attempt_of_a_pull(spark, table, store, tmp_path):
     for attempt in (1, 2):
         pages = table("feed_pages", page(attempt, body(("a", attempt), ("b", 1)), start=True))

@@ -9,20 +9,23 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ratebook.operators.bloom import BloomFilter
+from ratebook.plans.maintenance import superseded_folders
 from ratebook.sources.folders import Folder
 from ratebook.sources.inputs import read_prices
 from ratebook.sources.scratch import Scratch, discard_scratch, materialize, shared_folder
 from ratebook.sources.store import PriceStore
-from tests.support import listing, mapping, price, run, values, write_tables
+from tests.support import listing, mapping, plan_text, price, run, values, write_tables
 
 
 def test_a_rewrite_replaces_the_table_and_spares_earlier_readers(prices, store):
     store.prices.replace(prices(price("old")))
-    earlier, earlier_folders = store.prices.read(), store.prices.folders()
+    earlier = store.prices.read()
     store.prices.replace(prices(price("new", currency="EUR"), price("odd", currency="")))
     assert mapping(store.prices.read(), "meter_id", "currency_code") == {"new": "EUR", "odd": ""}
     assert values(earlier, "meter_id") == [("old",)]
-    assert store.prices.obsolete_writes() == earlier_folders
+    (superseded,) = superseded_folders(store.prices)
+    assert superseded in earlier.inputFiles()[0]
 
 
 def test_a_failed_write_leaves_the_previous_table(prices, store):
@@ -51,18 +54,23 @@ def test_a_confined_merge_rewrites_only_its_partitions(spark, prices, tmp_path):
     assert euro_files() == before != []
 
 
-@pytest.mark.parametrize("share, folders_left", [(0.25, 1), (100, 2)])
-def test_appends_read_like_merges_and_get_folded_in(prices, store, share, folders_left):
+@pytest.mark.parametrize("keys, max_blocks, most", [(0, 9, 0), (3000, 99, 3500), (3000, 9, 10**5)])
+def test_a_bloom_filter_misses_no_key_and_passes_few_others(spark, keys, max_blocks, most):
+    rows = spark.range(10**5).selectExpr("id", "nullif(id, 0) AS number", "string(id % 7) AS name")
+    with Scratch(spark) as scratch:
+        batch = BloomFilter(rows.where(f"id < {keys}"), ["number", "name"], scratch, max_blocks)
+        passed = batch.concerned(rows).selectExpr("count(*)", f"count_if(id < {keys})").first()
+        assert passed[0] <= most and passed[1] == keys
+        assert batch.unconcerned(rows).count() == 10**5 - passed[0]
+
+
+def test_batches_leave_the_table_of_a_merge_and_readers_only_scan(prices, store):
     table = store.prices
-    table.MAX_APPENDED_FOLDERS, table.MAX_APPENDED_SHARE = 2, share
-    folder_counts = []
     for amount in range(4):
-        table.append(prices(price(amount=amount), price(f"m{amount}", currency="EUR")))
+        table.merge_batch(prices(price(amount=amount), price(f"m{amount}", currency="EUR")))
         assert mapping(table.read(), "meter_id", "retail_price")["m"] == amount
-        folder_counts.append(len(table.folders()))
-    assert folder_counts == [1, 2, 3, folders_left]
-
-    table.append(prices(price("m0", amount=7, currency="EUR")))
+    table.merge_batch(prices(price("m0", amount=7, currency="EUR")))
+    assert "Exchange" not in plan_text(table.read())
     table.merge(prices(price(amount=8)), F.col("currency_code") == "USD")
     assert mapping(table.read(), "meter_id", "retail_price") == {
         "m": 8,
@@ -75,7 +83,7 @@ def test_appends_read_like_merges_and_get_folded_in(prices, store, share, folder
 
 def test_empty_writes_mix_with_others(prices, store):
     for rows in ([], [price()], []):
-        store.prices.append(prices(*rows))
+        store.prices.merge_batch(prices(*rows))
     store.prices.merge(prices(), F.col("currency_code") == "EUR")
     assert values(store.prices.read(), "meter_id", "currency_code") == [("m", "USD")]
 
