@@ -6,6 +6,16 @@ Accents and leading spaces count, and empty text is not null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The collation under which SQL compares text as `folded` does.
+FOLDING_COLLATION = "UTF8_LCASE_RTRIM"
+
+_OTHER_NAMES = {"service_family", "unit_of_measure", "price_type", "reservation_term", "status"}
+
+
+def is_name_column(column: str) -> bool:
+    """Whether a column holds names, as opposed to ids, codes and other values."""
+    return column.endswith("_name") or column in _OTHER_NAMES
+
 
 def folded(name: Column | str) -> Column:
     """The form in which a name is compared, grouped and sorted."""
@@ -15,3 +25,13 @@ def folded(name: Column | str) -> Column:
 def is_named(name: Column | str, wanted: str) -> Column:
     """Whether a name is some spelling of `wanted`. A null name is not."""
     return folded(name).eqNullSafe(wanted.rstrip(" ").lower())
+
+
+def trigrams(text: Column) -> Column:
+    """The distinct runs of three code points in a text, which is computed only once."""
+
+    def runs_in(known: Column) -> Column:
+        places = F.array_repeat(F.lit(0), F.length(known) - 2)
+        return F.transform(places, lambda _, place: F.substring(known, place + 1, 3))
+
+    return F.array_distinct(F.flatten(F.transform(F.array(text), runs_in)))

@@ -1,5 +1,6 @@
 """The store for ad-hoc SQL: three tables, four views and the `snapshot_prices` table function."""
 
+from collections.abc import Sequence
 from hashlib import sha256
 from importlib.resources import files
 
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.schemas import TABLE_SCHEMAS
 from ratebook.sources.folders import Folder
 from ratebook.sources.plain import table_path
+from ratebook.sources.scratch import new_folder
 from ratebook.sources.store import PriceStore
 from ratebook.sources.table_views import quoted_name, quoted_text
 
 TABLES = ("retail_prices", "snapshot_runs", "snapshot_map")
 VIEWS = ("current_prices", "price_history", "snapshot_run_summary", "service_pricing_summary")
+SNAPSHOT_ARGUMENTS = "snapshot STRING, currency STRING DEFAULT NULL"
 
 
 def database_for(folder: str) -> str:
@@ -27,7 +30,7 @@ def deploy(spark: SparkSession, data_dir: str, database: str, location: str) ->
     are external, so no data is copied or touched and deploying again is always safe. Spark takes
     no database in a table function's name, so `USE` the database before calling the function.
     """
-    name = _create_database(spark, database, location)
+    name = create_database(spark, database, location)
     for table in TABLES:
         path = Folder(spark, table_path(data_dir, table)).uri()
         spark.sql(
@@ -45,12 +48,22 @@ def publish(store: PriceStore, database: str) -> None:
     The store remembers the database, and whichever job writes a table moves its view along.
     Writers must therefore use the same catalog as the analysts.
     """
-    _create_database(store.spark, database, Folder(store.spark, f"{store.path}/_database").uri())
+    create_database(store.spark, database, Folder(store.spark, f"{store.path}/_database").uri())
     store.publish_tables(database)
     create_views(store.spark, database)
     create_snapshot_function(store.spark, database)
 
 
+def deploy_folder(spark: SparkSession, data_dir: str, database: str | None = None) -> str:
+    """`publish` a store or `deploy` plain tables; returns the database, by default the folder's."""
+    database = database or database_for(data_dir)
+    if PriceStore(spark, str(data_dir)).is_written():
+        publish(PriceStore(spark, str(data_dir), seed_dir=data_dir), database)
+    else:
+        deploy(spark, data_dir, database, new_folder(spark, "database"))
+    return database
+
+
 def expose(prices: DataFrame, runs: DataFrame, snapshot_map: DataFrame) -> None:
     """The same objects for this session only, over any DataFrames, such as a store's tables."""
     for name, rows in zip(TABLES, (prices, runs, snapshot_map)):
@@ -59,26 +72,28 @@ def expose(prices: DataFrame, runs: DataFrame, snapshot_map: DataFrame) -> None:
     create_snapshot_function(prices.sparkSession)
 
 
-def create_views(spark: SparkSession, database: str | None = None) -> None:
-    """Create or replace the views in a database, or as temporary views without one."""
-    for view in VIEWS:
-        spark.sql(f"{_create('VIEW', view, database)} AS {_definition(view, database)}")
+def create_views(
+    spark: SparkSession, database: str | None = None, views: Sequence[str] = VIEWS, **parts
+) -> None:
+    """Create or replace views in a database, or as temporary views without one."""
+    for view in views:
+        spark.sql(f"{create_sql('VIEW', view, database)} AS {definition(view, database, **parts)}")
 
 
-def create_snapshot_function(spark: SparkSession, database: str | None = None) -> None:
+def create_snapshot_function(
+    spark: SparkSession, database: str | None = None, name: str = "snapshot_prices"
+) -> None:
     """Create or replace `snapshot_prices(snapshot [, currency])`, temporary without a database."""
-    spark.sql(
-        f"{_create('FUNCTION', 'snapshot_prices', database)}"
-        "(snapshot STRING, currency STRING DEFAULT NULL) "
-        f"RETURNS TABLE RETURN {_definition('snapshot_prices', database)}"
-    )
+    head = f"{create_sql('FUNCTION', name, database)}({SNAPSHOT_ARGUMENTS})"
+    rows = definition(name, database, snapshot="snapshot", currency="currency")
+    spark.sql(f"{head} RETURNS TABLE RETURN {rows}")
 
 
 def row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
     """The rows in each table and view as SQL sees them, which shows that all of them work."""
     counts = (
         f"SELECT '{name}' AS object_name, '{kind}' AS object_kind, count(*) AS row_count "
-        f"FROM {_prefix(database)}{name}"
+        f"FROM {prefix_of(database)}{name}"
         for kind, names in {"table": TABLES, "view": VIEWS}.items()
         for name in names
     )
@@ -97,19 +112,24 @@ def totals_by_currency(spark: SparkSession, snapshot_id: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(totals), {"snapshot": snapshot_id})
 
 
-def _create_database(spark: SparkSession, database: str, location: str) -> str:
+def create_database(spark: SparkSession, database: str, location: str) -> str:
+    """Create a database unless it exists; returns its name as SQL."""
     name = quoted_name(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted_text(location)}")
     return name
 
 
-def _create(kind: str, name: str, database: str | None) -> str:
-    return f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} {kind} {_prefix(database)}{name}"
+def create_sql(kind: str, name: str, database: str | None) -> str:
+    """The start of a statement that creates or replaces a view or a function."""
+    return f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} {kind} {prefix_of(database)}{name}"
 
 
-def _definition(name: str, database: str | None) -> str:
-    return (files(__package__) / "sql" / f"{name}.sql").read_text().format(prefix=_prefix(database))
+def definition(name: str, database: str | None, **parts) -> str:
+    """The statement in `sql/<name>.sql`, over the objects of a database and with `parts` put in."""
+    template = (files(__package__) / "sql" / f"{name}.sql").read_text()
+    return template.format(prefix=prefix_of(database), **parts)
 
 
-def _prefix(database: str | None) -> str:
+def prefix_of(database: str | None) -> str:
+    """What stands before the names of a database's objects."""
     return f"{quoted_name(database)}." if database else ""
