@@ -54,6 +54,16 @@ class HeavyKeys:
         self._sample = self._sample_heavy_rows(rows, position, total)
         self._shares = Counter(key for key, _ in self._sample)
 
+    def __bool__(self) -> bool:
+        """Whether any key is heavy."""
+        return bool(self._shares)
+
+    def slice(self, column: str, slices: int) -> Column:
+        """0 for the rows of light keys; for others, from 1 to `slices`, by a hash of `column`."""
+        if not self:
+            return F.lit(0)
+        return F.when(self._is_heavy(), 1 + F.pmod(F.hash(column), slices)).otherwise(0)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of `rows` to a `lookup` with few rows per key.
 
@@ -77,6 +87,9 @@ class HeavyKeys:
         """Splitting reads its input twice, so with heavy keys costly `rows` are written first."""
         return materialize(rows) if self._shares else rows
 
+    def _is_heavy(self) -> Column:
+        return _is_in(self._key_hash, (f"{key}L" for key in self._shares))
+
     def _sample_heavy_rows(
         self, rows: DataFrame, position: Column | None, total: int | None
     ) -> list[tuple[int, float | None]]:
@@ -156,9 +169,6 @@ class OrderedGroups(HeavyKeys):
         }
         return sliced.join(carried, slice_key, "left").withColumns(results).drop("_slice", *carries)
 
-    def _is_heavy(self) -> Column:
-        return _is_in(self._key_hash, (f"{key}L" for key in self._shares))
-
     def _sliced(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """`rows` with their `_slice`, and the most slices that a group can have."""
         cuts = {place for _, place in self._sample}
