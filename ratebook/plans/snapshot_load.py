@@ -22,7 +22,7 @@ from ratebook.operators.merge import CHUNK_SIZE, check_chunk_size, winners
 from ratebook.operators.pages import items_of, unreadable_pages
 from ratebook.operators.pulls import checked_pages, pull_verdicts
 from ratebook.plans.load_counts import counted
-from ratebook.schemas import DEFAULT_CURRENCIES, FAILED, LONG, SUCCEEDED, TEXT, schema_of
+from ratebook.schemas import DEFAULT_CURRENCIES, FAILED, LONG, PULLS, SUCCEEDED, TEXT, schema_of
 from ratebook.session import run_together
 from ratebook.sources.local import local_table
 from ratebook.sources.scratch import Scratch
@@ -32,8 +32,7 @@ log = logging.getLogger(__name__)
 
 Clock = Callable[[], datetime]
 
-_PULLS = schema_of(snapshot_id=TEXT, currency_code=TEXT)
-_OUTCOMES = schema_of(_PULLS, status=TEXT, item_count=LONG)
+_OUTCOMES = schema_of(PULLS, status=TEXT, item_count=LONG)
 
 
 class Outcome(NamedTuple):
@@ -128,7 +127,7 @@ class SnapshotLoad:
         """Record the currencies as RUNNING, in place of any earlier attempt."""
         if currencies:
             keys = [(self.snapshot_id, currency) for currency in currencies]
-            pulls = local_table(self.store.spark, keys, _PULLS)
+            pulls = local_table(self.store.spark, keys, PULLS)
             self.store.runs.update(ledger.start_runs, pulls, self.clock())
 
     def close_runs(self, outcomes: Sequence[Outcome]) -> None:

@@ -1,10 +1,12 @@
 """The stored prices: their views, lookups in them and their SQL catalog."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.operators import prices
-from ratebook.plans import catalog, exports
+from ratebook.plans import catalog, exports, folded_catalog, lookups
 from ratebook.queries.defaults import METER, SNAPSHOT
 from ratebook.schemas import BASE_CURRENCY
 from ratebook.sources.inputs import read_prices, read_table, read_tables
@@ -54,12 +56,35 @@ def deploy_catalog(spark: SparkSession, data_dir: str, database: str | None = No
 
     They go into `database`, by default one per data folder. Over a store they follow later loads.
     """
-    database = database or catalog.database_for(data_dir)
-    if PriceStore(spark, str(data_dir)).is_written():
-        catalog.publish(PriceStore(spark, str(data_dir), seed_dir=data_dir), database)
-    else:
-        catalog.deploy(spark, data_dir, database, new_folder(spark, "database"))
-    return catalog.row_counts(spark, database)
+    return catalog.row_counts(spark, catalog.deploy_folder(spark, data_dir, database))
+
+
+def folded_name_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Add the SQL objects that ignore case in names, and show what each spelling finds there."""
+    database = catalog.deploy_folder(spark, data_dir, database)
+    folded_catalog.create_folded_objects(spark, database)
+    names = ["service_family", "service_name", "arm_region_name", "product_name", "sku_name"]
+    reported = {"current_prices": names, "price_history": names, "snapshot_run_summary": ["status"]}
+    return folded_catalog.spelling_report(spark, reported, database)
+
+
+def find_prices(
+    spark: SparkSession,
+    data_dir: str,
+    region: str | None = None,
+    family: str | None = None,
+    service: str | None = None,
+    product: str | None = None,
+    sku: str | None = None,
+    starts_from: datetime | None = None,
+    starts_before: datetime | None = None,
+    currency: str | None = None,
+    meter_id: str | None = None,
+) -> DataFrame:
+    """The price rows that meet all given conditions, read cheaply if the store is indexed."""
+    conditions = (region, family, service, product, sku, starts_from, starts_before)
+    store = PriceStore(spark, str(data_dir), seed_dir=data_dir)
+    return lookups.find_prices(store, lookups.Lookup(*conditions, currency, meter_id))
 
 
 def family_current_prices(spark: SparkSession, data_dir: str, family: str = "Compute") -> DataFrame:

@@ -5,6 +5,7 @@ All times are UTC and carry no zone. Schemas are always declared, never inferred
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DecimalType,
@@ -155,6 +156,42 @@ REJECTED_ITEMS = schema_of(
     FEED_ITEMS, problems=ArrayType(schema_of(column_name=TEXT, problem=TEXT))
 )
 REJECTED_PAGES = schema_of(FEED_PAGES, problem=TEXT)
+PULLS = schema_of(snapshot_id=TEXT, currency_code=TEXT)
+
+# The names by which the clustered copy of the prices can skip data, and its hashes of them.
+CLUSTERED_NAMES = ("arm_region_name", "service_name", "product_name", "sku_name")
+CLUSTERED_PRICES = schema_of(RETAIL_PRICES, **{f"{name}_hash": INT for name in CLUSTERED_NAMES})
+
+METER_NUMBERS = schema_of(meter_id=TEXT, meter_no=LONG)
+SUMMARY_PARTS = schema_of(
+    currency_code=TEXT,
+    prices_write=TEXT,
+    is_paid=FLAG,
+    service_family=TEXT,
+    service_name=TEXT,
+    arm_region_name=TEXT,
+    bucket=LONG,
+    meters=BinaryType(),
+    versions=LONG,
+    price_sum=MONEY,
+    min_price=MONEY,
+    max_price=MONEY,
+    last_seen_utc=TIME,
+)
+
+OFFER = schema_of(
+    meter_id=TEXT,
+    effective_start_date=TIME,
+    currency_code=TEXT,
+    price_type=TEXT,
+    reservation_term=TEXT,
+    arm_region_name=TEXT,
+    sku_id=TEXT,
+    tier_minimum_units=MONEY,
+)
+OFFER_STRETCHES = schema_of(
+    OFFER, from_snapshot_id=TEXT, to_snapshot_id=TEXT, retail_price=MONEY, end_reason=TEXT
+)
 
 TABLE_SCHEMAS = {
     "feed_pages": FEED_PAGES,

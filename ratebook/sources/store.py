@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.merge import snapshot_winners
 from ratebook.schemas import (
+    CLUSTERED_PRICES,
     LONG,
+    METER_NUMBERS,
+    OFFER_STRETCHES,
     PAGE_LOG,
     PULL_KEY,
+    PULLS,
     REJECTED_ITEMS,
     REJECTED_PAGES,
     RETAIL_PRICES,
     SNAPSHOT_MAP,
+    SUMMARY_PARTS,
     TABLE_SCHEMAS,
+    TEXT,
     WINNING_PLACES,
     schema_of,
 )
@@ -114,6 +120,34 @@ class PriceStore:
         """The quarantine for unreadable pages, with their raw text and the problem."""
         return row_set(self.spark, f"{self.path}/rejected_pages", REJECTED_PAGES)
 
+    @cached_property
+    def clustered_prices(self) -> Table:
+        """The copy of the prices for lookups by name and date; see `plans.lookups`."""
+        return Table(self.spark, f"{self.path}/clustered_prices", CLUSTERED_PRICES)
+
+    @cached_property
+    def meter_numbers(self) -> Table:
+        """A lasting number for every meter that was ever summarized, from 1 without gaps."""
+        return Table(self.spark, f"{self.path}/meter_numbers", METER_NUMBERS)
+
+    @cached_property
+    def summary_parts(self) -> Table:
+        """The mergeable summaries of the prices; see `plans.summaries`."""
+        path = f"{self.path}/summary_parts"
+        return Table(self.spark, path, SUMMARY_PARTS, partition_by=["currency_code"])
+
+    @cached_property
+    def offer_archive(self) -> Table:
+        """Every price that any offer has had; see `plans.offer_archive`."""
+        path = f"{self.path}/offer_archive"
+        schema = schema_of(OFFER_STRETCHES, last_snapshot_id=TEXT, closed_in=TEXT)
+        return Table(self.spark, path, schema, partition_by=["currency_code", "closed_in"])
+
+    @cached_property
+    def archived_pulls(self) -> Table:
+        """The pulls that the offer archive holds."""
+        return Table(self.spark, f"{self.path}/archived_pulls", PULLS)
+
     def tables(self) -> list[Table]:
         """All tables of the store, written or not."""
         members = vars(PriceStore).items()
