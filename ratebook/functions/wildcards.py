@@ -38,6 +38,18 @@ def wildcard_regex(pattern: str) -> str:
     return r"(?s)\A" + "".join(f"(?>.*?{piece})" for piece in pieces if piece)
 
 
+def literal_pieces(pattern: str, length: int) -> list[str]:
+    """Pieces of up to `length` characters that every match holds; only "" if there are none."""
+    runs = [""]
+    for token in _TOKEN.finditer(pattern):
+        if token[0][0] in "%_[":
+            runs.append("")
+        else:
+            runs[-1] += token[0]
+    pieces = {run[n : n + length] for run in runs for n in range(max(len(run) - length, 0) + 1)}
+    return sorted(pieces - {""}) or [""]
+
+
 def _one_character(token: re.Match) -> str:
     if token["members"] is None:
         return {"_": ".", "[": _NOTHING}.get(token[0]) or _literal(token[0])

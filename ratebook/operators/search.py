@@ -1,23 +1,28 @@
-"""Searching the current prices by product, SKU, service or meter name, dearest hits first."""
+"""Searching the current prices by product, SKU, service or meter name, dearest hits first.
 
-from collections.abc import Sequence
-from itertools import batched, chain
+One search scans the prices. Many searches, or the same prices searched often, use a `SearchIndex`.
+"""
 
-from pyspark.sql import Column, DataFrame, Row
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.wildcards import contains_sql, text_sql
-from ratebook.operators.groups import top_per_group
+from ratebook.functions.wildcards import contains_sql
 from ratebook.operators.prices import current_rows, in_currency
 from ratebook.operators.skew import OrderedGroups, running_sum
+from ratebook.operators.trigrams import TrigramIndex
 from ratebook.schemas import BASE_CURRENCY
+from ratebook.session import run_together
 from ratebook.sources.scratch import materialize
 
 DEFAULT_MAX_ROWS = 50
 
 _SEARCHED = ["product_name", "sku_name", "service_name", "meter_name"]
-_SEARCHES_PER_PASS = 100
 _MAX_ROWS_TRIMMED_BY_SPARK = 1000
+# The tables of a written index, each with the column whose order lets a search skip most of it.
+_INDEX_TABLES = {"names": "name_id", "postings": "trigram", "counts": "trigram", "holders": "place"}
 
 
 def search_prices(
@@ -27,9 +32,10 @@ def search_prices(
     limit: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """The dearest current prices with `text` in one of their names. No text finds nothing."""
+    tests = [contains_sql(f"lower({name})", text.lower()) for name in _SEARCHED if text]
     return (
-        _searchable(in_currency(prices, currency))
-        .where(_matches_sql(text) if text else "false")
+        current_rows(in_currency(prices, currency))
+        .where(" OR ".join(tests) or "false")
         .orderBy(_dearest_first())
         .limit(limit)
         .selectExpr(
@@ -43,80 +49,83 @@ def search_prices(
     )
 
 
-def batch_search(prices: DataFrame, searches: DataFrame) -> DataFrame:
-    """The ranked hits of a whole table of searches.
+class SearchIndex(NamedTuple):
+    """The lower-cased names of the current prices by trigram, and the `holders` of each name.
 
-    The searches become constants of the plan, a hundred at a time: each pattern is compiled once,
-    and a price row is tested against all of them where it lies, without a join. Passes after the
-    first are written out, so that no plan grows with the number of searches. Searches for very
-    many rows get passes of their own, since they would keep the others from being trimmed early.
+    A holder has its `place` among those of its name and currency, dearest first. The first `n` hits
+    of a search are among the first `n` holders of the names that it matches, so a name that a third
+    of all meters share costs no more than any other.
     """
-    searchable = _searchable(prices)
-    is_deep = F.col("max_rows") > _MAX_ROWS_TRIMMED_BY_SPARK
-    passes = chain.from_iterable(
-        batched(_requests(searches).where(kind).toLocalIterator(), _SEARCHES_PER_PASS)
-        for kind in (~is_deep, is_deep)
-    )
-    answers = _ranked_hits(searchable, next(passes, ()))
-    for number, requests in enumerate(passes):
-        if number == 0:
-            searchable = materialize(searchable)
-        answers = answers.union(materialize(_ranked_hits(searchable, requests)))
-    return answers
-
-
-def _requests(searches: DataFrame) -> DataFrame:
-    """The searches that can find anything, with their defaults filled in."""
-    return searches.selectExpr(
-        "search_id",
-        "search_text",
-        f"coalesce(upper(rtrim(currency_code)), '{BASE_CURRENCY}') AS currency_code",
-        f"coalesce(max_rows, {DEFAULT_MAX_ROWS}) AS max_rows",
-    ).where("search_text != '' AND max_rows > 0")
-
-
-def _ranked_hits(searchable: DataFrame, requests: Sequence[Row]) -> DataFrame:
-    deepest = max((request.max_rows for request in requests), default=1)
-
-    def best(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        ranked = top_per_group(rows, keys, _dearest_first(), deepest, "hit_rank")
-        return ranked.where("hit_rank <= max_rows")
-
-    hits = _hits(searchable, requests)
-    if deepest <= _MAX_ROWS_TRIMMED_BY_SPARK:
-        ranked = best(hits, "search_id")
-    else:
-        # The best hits overall are among the best of each salted part of a search.
-        ranked = _ranked_in_slices(best(hits, "search_id", F.expr("xxhash64(meter_id) & 1023")))
-    return ranked.select("search_id", "hit_rank", "meter_id", "retail_price")
-
-
-def _ranked_in_slices(hits: DataFrame) -> DataFrame:
-    """The first `max_rows` hits of each search, where these may be too many for one task."""
-    hits = materialize(hits.drop("hit_rank"))
-    cheapness = F.expr("coalesce(-double(retail_price), 1e30)")
-    searches = OrderedGroups(hits, ["search_id"], _dearest_first(), cheapness)
-    ranked = searches.with_columns(hits, hit_rank=running_sum(F.lit(1)))
-    return ranked.where("hit_rank <= max_rows").withColumn("hit_rank", F.expr("int(hit_rank)"))
-
 
-def _hits(searchable: DataFrame, requests: Sequence[Row]) -> DataFrame:
-    matched = [
-        f"if(currency_code = {text_sql(currency)} AND ({_matches_sql(text)}), "
-        f"struct({search_id}L AS search_id, {max_rows} AS max_rows), NULL)"
-        for search_id, text, currency, max_rows in requests
-    ]
-    found = f"CAST(array({', '.join(matched)}) AS array<struct<search_id: long, max_rows: int>>)"
-    return searchable.selectExpr("meter_id", "retail_price", f"inline(array_compact({found}))")
+    names: TrigramIndex
+    holders: DataFrame
+
+    @classmethod
+    def of(cls, prices: DataFrame) -> "SearchIndex":
+        """The index of a price table as it is now."""
+        names = F.array_compact(F.array_distinct(F.array(*map(F.lower, _SEARCHED))))
+        shown = ["currency_code", "meter_id", "retail_price", F.explode(names).alias("name")]
+        holders = materialize(current_rows(prices).select(shown))
+        return cls(TrigramIndex.of(holders), _ranked(holders, ["name", "currency_code"], "place"))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "SearchIndex":
+        """An index that `write` has saved."""
+        *names, holders = (spark.read.parquet(f"{folder}/{table}") for table in _INDEX_TABLES)
+        return cls(TrigramIndex(*names), holders)
+
+    def write(self, folder: str) -> None:
+        """Save the index to a new folder, to answer searches until the next load."""
+
+        def save(table: str, rows: DataFrame) -> None:
+            rows.sortWithinPartitions(_INDEX_TABLES[table]).write.parquet(f"{folder}/{table}")
+
+        tables = zip(_INDEX_TABLES, (*self.names, self.holders))
+        run_together(self.holders.sparkSession, *(partial(save, *table) for table in tables))
+
+    def search(self, searches: DataFrame) -> DataFrame:
+        """The ranked hits of a whole table of searches, by joins alone."""
+        requests = searches.selectExpr(
+            "search_id",
+            "lower(search_text) AS pattern",
+            f"coalesce(upper(rtrim(currency_code)), '{BASE_CURRENCY}') AS currency_code",
+            f"coalesce(max_rows, {DEFAULT_MAX_ROWS}) AS max_rows",
+        ).where("pattern != '' AND max_rows > 0")
+        [deepest] = requests.select(F.zeroifnull(F.max("max_rows"))).first()
+        hits = (
+            requests.join(self.names.matches(requests), "pattern")
+            .join(self.holders.where(F.col("place") <= deepest), ["name", "currency_code"])
+            .where("place <= max_rows")
+            .select("search_id", "max_rows", "meter_id", "retail_price")
+        )
+        # A meter can match by several names. Dense ranks are not disturbed by such repeats, so
+        # Spark trims each search before the shuffle and the repeats go afterwards.
+        is_deep = F.col("max_rows") > _MAX_ROWS_TRIMMED_BY_SPARK
+        rank = F.dense_rank().over(Window.partitionBy("search_id").orderBy(_dearest_first()))
+        ranked = (
+            hits.where(~is_deep)
+            .withColumn("hit_rank", rank)
+            .where(F.col("hit_rank") <= min(deepest, _MAX_ROWS_TRIMMED_BY_SPARK))
+            .distinct()
+        )
+        if deepest > _MAX_ROWS_TRIMMED_BY_SPARK:
+            deep_hits = materialize(hits.where(is_deep).distinct())
+            ranked = ranked.union(_ranked(deep_hits, ["search_id"], "hit_rank"))
+        return ranked.where("hit_rank <= max_rows").selectExpr(
+            "search_id", "int(hit_rank) AS hit_rank", "meter_id", "retail_price"
+        )
 
 
-def _searchable(prices: DataFrame) -> DataFrame:
-    lowered = (f"lower({name}) AS lower_{name}" for name in _SEARCHED)
-    return current_rows(prices).selectExpr("*", *lowered)
+def batch_search(prices: DataFrame, searches: DataFrame) -> DataFrame:
+    """The ranked hits of a whole table of searches, from an index that is built for them."""
+    return SearchIndex.of(prices).search(searches)
 
 
-def _matches_sql(text: str) -> str:
-    return " OR ".join(contains_sql(f"lower_{name}", text.lower()) for name in _SEARCHED)
+def _ranked(rows: DataFrame, keys: list[str], rank: str) -> DataFrame:
+    """`rows` numbered from the dearest of each group, where a group may be too large for a task."""
+    cheapness = F.expr("coalesce(-double(retail_price), 1e30)")
+    groups = OrderedGroups(rows, keys, _dearest_first(), cheapness)
+    return groups.with_columns(rows, **{rank: running_sum(F.lit(1))})
 
 
 def _dearest_first() -> list[Column | str]:

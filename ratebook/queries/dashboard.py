@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import dashboard, search, status
 from ratebook.plans.exports import refresh_dashboard
+from ratebook.plans.lookups import Lookup, find_prices
 from ratebook.queries.defaults import METER, SKU
 from ratebook.schemas import BASE_CURRENCY
-from ratebook.sources.inputs import read_prices, read_tables
+from ratebook.sources.inputs import read_prices, read_table, read_tables
 from ratebook.sources.scratch import new_folder
+from ratebook.sources.store import PriceStore
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def service_price_trend(
     currency: str = BASE_CURRENCY,
 ) -> DataFrame:
     """The mean price of a service's versions by start date, newest first."""
-    return dashboard.price_trend(read_prices(spark, data_dir), currency, service=service)
+    store = PriceStore(spark, str(data_dir), seed_dir=data_dir)
+    versions = find_prices(store, Lookup(service_name=service or dashboard.DEFAULT_SERVICE))
+    return dashboard.price_trend(versions, currency, service=service)
 
 
 def meter_price_trend(
@@ -75,9 +79,12 @@ def search_prices(
     return search.search_prices(read_prices(spark, data_dir), text, currency, limit)
 
 
-def batch_price_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of every search in the table of price searches."""
-    return search.batch_search(*read_tables(spark, data_dir, "retail_prices", "price_searches"))
+def batch_price_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """The hits of every search in the table of searches, by a written `index` or a new one."""
+    searches = read_table(spark, data_dir, "price_searches")
+    if index:
+        return search.SearchIndex.read(spark, index).search(searches)
+    return search.batch_search(read_prices(spark, data_dir), searches)
 
 
 def hierarchical_pricing(
