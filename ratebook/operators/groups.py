@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.skew import OrderedGroups, over_group, running_sum
+from ratebook.sources.scratch import Scratch
 
 Columns = Sequence[Column | str]
 
@@ -45,6 +46,17 @@ def middle_values(groups: OrderedGroups, rows: DataFrame, value: str) -> DataFra
     )
 
 
+def numbered(rows: DataFrame, order: Sequence[str], number: str, scratch: Scratch) -> DataFrame:
+    """`rows` numbered from 1 in `order`, range by range. Only the ranges' sizes meet in a task."""
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = scratch.keep(ranged)
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    ranges = ranged.groupBy("_range").count().select("_range", earlier.alias(number))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = ranged.join(F.broadcast(ranges), "_range")
+    return placed.withColumn(number, F.col(number) + within).drop("_range")
+
+
 def side_by_side(*parts: DataFrame) -> DataFrame:
     """One row with the columns of several results of at most one row each."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

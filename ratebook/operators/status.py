@@ -14,7 +14,12 @@ def summary_stats(prices: DataFrame, runs: DataFrame) -> DataFrame:
     # Several distinct counts in one aggregation repeat every row once per count. The meters are
     # counted apart, and the small dimensions only after reducing them to their combinations.
     meters = prices.agg(F.count_distinct("meter_id").alias("total_meters"))
-    dimensions = (
+    return side_by_side(meters, dimension_figures(prices), ledger_figures(runs))
+
+
+def dimension_figures(prices: DataFrame) -> DataFrame:
+    """The distinct services, regions and currencies, and when a load last touched a price."""
+    return (
         prices.groupBy("service_name", "arm_region_name", "currency_code")
         .agg(F.max("last_seen_utc").alias("last_seen_utc"))
         .agg(
@@ -24,12 +29,15 @@ def summary_stats(prices: DataFrame, runs: DataFrame) -> DataFrame:
             F.max("last_seen_utc").alias("last_update"),
         )
     )
-    snapshots = runs.agg(
+
+
+def ledger_figures(runs: DataFrame) -> DataFrame:
+    """The runs, those that succeeded, and the latest start."""
+    return runs.agg(
         F.count("*").alias("total_snapshots"),
         F.sum(has_status(SUCCEEDED).cast("int")).alias("successful_snapshots"),
         F.max("started_utc").alias("last_snapshot_date"),
     )
-    return side_by_side(meters, dimensions, snapshots)
 
 
 def price_progress(prices: DataFrame) -> DataFrame:

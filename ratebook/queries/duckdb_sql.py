@@ -11,15 +11,24 @@ from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
+# Queries that reach the rows of another one by way of a written copy or summary.
+_SAME_ROWS = {
+    "bucketed_current_prices": "current_prices",
+    "bucketed_snapshot_prices": "snapshot_prices",
+    "indexed_price_search": "batch_price_search",
+    "merged_service_summary": "service_pricing_summary",
+    "merged_summary_stats": "summary_stats",
+}
+
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return _names_in(_FOLDER)
+    return sorted([*_names_in(_FOLDER), *_SAME_ROWS])
 
 
 def statement(query: str) -> str:
     """The self-contained statement of one query."""
-    body = (_FOLDER / f"{query}.sql").read_text()
+    body = (_FOLDER / f"{_SAME_ROWS.get(query, query)}.sql").read_text()
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_by(body).items())
     return f"WITH {shared}\nSELECT * FROM (\n{body})" if shared else body
 

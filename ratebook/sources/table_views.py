@@ -4,16 +4,11 @@ An external table covers all folders of the table, and the view picks those of t
 Replacing the view is one step, so SQL users see a write whole or not at all.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 from ratebook.functions.wildcards import text_sql
 from ratebook.sources.folders import Folder
-from ratebook.sources.tables import Table
-
-# The folder name that Spark gives to an empty partition value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from ratebook.sources.tables import Table, folder_values
 
 
 def point_view_at(spark: SparkSession, table: Table, database: str, name: str) -> None:
@@ -44,8 +39,7 @@ def quoted_text(text: str) -> str:
 
 
 def _lies_in(folder: str) -> str:
-    levels = (level.split("=") for level in folder.split("/"))
     return " AND ".join(
-        f"{name} IS NULL" if value == _EMPTY_PARTITION else f"{name} = {text_sql(unquote(value))}"
-        for name, value in levels
+        f"{name} = {text_sql(value)}" if value else f"{name} IS NULL"
+        for name, value in folder_values(folder).items()
     )

@@ -15,6 +15,7 @@ keeps the version it was read from. A table has one writer at a time; a second o
 import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from ratebook.sources.local import local_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The folder name that Spark gives to an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Version(NamedTuple):
     """The folders that hold a table, one or more per partition. Number 0 is before any write."""
@@ -40,6 +44,12 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def folder_values(folder: str) -> dict[str, str]:
+    """The `write` and the values of the partition columns that such a folder stands for."""
+    levels = (level.split("=") for level in folder.split("/"))
+    return {name: "" if value == _EMPTY_PARTITION else unquote(value) for name, value in levels}
+
+
 class Table:
     """A table whose rows are replaced, as a whole or by partition, or added to.
 
