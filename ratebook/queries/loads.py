@@ -13,6 +13,7 @@ from ratebook.operators.ledger import with_count_as
 from ratebook.operators.status import price_checksums
 from ratebook.plans.load_counts import read_load_counts
 from ratebook.plans.maintenance import maintain
+from ratebook.plans.offer_archive import archived_stretches, extend_archive, offers_in_snapshot
 from ratebook.plans.snapshot_load import SnapshotLoad, load_report, load_snapshot
 from ratebook.plans.staged_load import backfill, extend_snapshot_map, upsert_snapshot
 from ratebook.queries.defaults import LOAD_TIME
@@ -113,3 +114,19 @@ def write_prices(spark: SparkSession, data_dir: str, output: str | None = None)
     store.prices.replace(read_table(spark, data_dir, "retail_prices"))
     maintain(store)
     return price_checksums(store.prices.read())
+
+
+def archive_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive every reservation, tier and regional offer with the snapshots of each price."""
+    store = PriceStore(spark, output)
+    extend_archive(store, read_table(spark, data_dir, "feed_items"))
+    return archived_stretches(store)
+
+
+def archived_snapshot(
+    spark: SparkSession, data_dir: str, snapshot_id: str = "202604", output: str | None = None
+) -> DataFrame:
+    """Bring the archive up to date, and rebuild one snapshot's offers at their prices of then."""
+    store = PriceStore(spark, output)
+    extend_archive(store, read_table(spark, data_dir, "feed_items"))
+    return offers_in_snapshot(store, snapshot_id)
