@@ -7,7 +7,7 @@ rule with any candidate, the one with the most similar names and then the neares
 
 Meters that agree under a rule form a block. Sorting a block by price puts each retired meter
 between its two nearest candidates, so the best match is found exactly without forming pairs. For
-reworded names, a similarity join of the distinct names first tells which blocks to look in.
+reworded names, the meters that no closer rule has matched go through a similarity search.
 """
 
 import math
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.names import folded
 from ratebook.operators.ledger import load_times
-from ratebook.operators.similarity import similar_sets
-from ratebook.operators.skew import HeavyKeys, OrderedGroups, last_known
+from ratebook.operators.similarity import best_matches
+from ratebook.operators.skew import OrderedGroups, last_known
 from ratebook.operators.snapshots import loads_after
 from ratebook.schemas import SERIES_KEY
 from ratebook.sources.scratch import materialize
@@ -52,17 +52,22 @@ _BLOCK = ["names", "rule", "handover"]
 # Prices are placed on a scale of whole numbers, with free and unpriced meters far below the rest.
 _STEPS_PER_LOG = 1_000_000
 _UNPAID = -100 * _STEPS_PER_LOG
+_MAX_GAP = round(math.log(MAX_PRICE_FACTOR) * _STEPS_PER_LOG) + 1
 
 
 def meter_successors(prices: DataFrame, runs: DataFrame) -> DataFrame:
     """Every retired series with its successor and the `matched_by` rule, or nulls without one."""
     lives = materialize(_lives(prices, runs))
     retired = lives.where("loads_missed > 0")
+    seekers = _in_blocks(retired.selectExpr(*SERIES_KEY, "last.*", "loads_missed AS handover"))
+    offers, is_reworded = _offers(lives.where("is_new")), F.col("rule") == _REWORDED
+    nearest = materialize(_nearest_candidates(seekers.where(~is_reworded), offers))
+    matched = nearest.where(F.col("rule") < _REWORDED)
+    unmatched = seekers.where(is_reworded).join(matched, SERIES_KEY, "left_anti")
     best = (
-        _nearest_candidates(retired, lives.where("is_new"))
-        .where(f"gap <= {round(math.log(MAX_PRICE_FACTOR) * _STEPS_PER_LOG) + 1}")
+        nearest.unionByName(_reworded_candidates(unmatched, offers.where(is_reworded)))
         .groupBy(SERIES_KEY)
-        .agg(F.expr("min(struct(rule, -similarity, gap, candidate)) AS best"))
+        .agg(F.expr("min(struct(rule, gap, candidate)) AS best"))
     )
     return retired.join(best, SERIES_KEY, "left").select(
         *SERIES_KEY,
@@ -98,21 +103,24 @@ def _lives(prices: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_candidates(retired: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """Per retired series and rule, the nearest `candidate` from below and from above.
+def _offers(newcomers: DataFrame) -> DataFrame:
+    """Each new series as a `candidate`, per rule and `handover` that it may take part in.
 
-    Both sides must agree on the `handover`: the last load that saw the retired series.
+    A handover is named after the last load that saw the retired series.
     """
-    seekers = _in_blocks(retired.selectExpr(*SERIES_KEY, "last.*", "loads_missed AS handover"))
     handovers = F.expr("explode(sequence(loads_since_start - 1, loads_since_start + 1))")
     candidate = F.struct("meter_id", "effective_start_date", "retail_price", "place")
-    offers = (
+    return (
         _in_blocks(newcomers.select("*", "first.*"))
-        .withColumn("handover", handovers)
+        .withColumns({"handover": handovers, "candidate": candidate})
         .where("handover > loads_missed")
     )
-    candidates = offers.groupBy(*_BLOCK, "place").agg(F.min(candidate).alias("candidate"))
-    entries = _with_rewordings(seekers, offers).select(*_BLOCK, "place", "similarity", *SERIES_KEY)
+
+
+def _nearest_candidates(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per retired series and rule, the nearest `candidate` from below and from above."""
+    candidates = offers.groupBy(*_BLOCK, "place").agg(F.min("candidate").alias("candidate"))
+    entries = seekers.select(*_BLOCK, "place", *SERIES_KEY)
     both_ways = (
         materialize(entries.unionByName(candidates, allowMissingColumns=True))
         .withColumn("direction", F.expr("explode(array(1, -1))"))
@@ -124,27 +132,28 @@ def _nearest_candidates(retired: DataFrame, newcomers: DataFrame) -> DataFrame:
     return (
         blocks.with_columns(both_ways, candidate=last_known("candidate"))
         .where("meter_id IS NOT NULL")
-        .withColumn("gap", F.expr("abs(place - candidate.place)"))
+        .selectExpr(*SERIES_KEY, "rule", "abs(place - candidate.place) AS gap", "candidate")
+        .where(F.col("gap") <= _MAX_GAP)
     )
 
 
-def _with_rewordings(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    """`seekers` where, under the rule for reworded names, each stands in all similar blocks."""
-    is_reworded = F.col("rule") == _REWORDED
+def _reworded_candidates(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per retired series, the `candidate` that shares most of its stems, and then the nearest."""
     words = rf"regexp_extract_all(concat_ws(' ', {', '.join(_COMPARED_NAMES)}), r'[\pL\pN]+', 0)"
     numbers = r"sort_array(regexp_extract_all(sku_name, r'\d+', 0))"
     shared = ", ".join(f"coalesce({name}, '')" for name in _SHARED_NAMES)
     scope = F.expr(f"xxhash64(handover, currency_code, {shared}, {numbers})")
-
-    def stem_sets(rows: DataFrame) -> DataFrame:
-        stems = F.expr(f"array_distinct(transform({words}, word -> left(word, {_STEM_LETTERS})))")
-        return rows.where(is_reworded).select(scope, "names", stems).toDF("scope", "id", "tokens")
-
-    similar = similar_sets(stem_sets(seekers), stem_sets(offers), MIN_SHARED_STEMS)
-    seeking = seekers.where(is_reworded).withColumn("scope", scope).withColumnRenamed("names", "id")
-    moved = HeavyKeys(seeking, ["scope", "id"]).join(seeking, similar)
-    return seekers.where(~is_reworded).unionByName(
-        moved.withColumnRenamed("other_id", "names"), allowMissingColumns=True
+    stems = F.expr(f"array_distinct(transform({words}, word -> left(word, {_STEM_LETTERS})))")
+    sides = (
+        rows.select(scope, stems, record).toDF("scope", "tokens", "record")
+        for rows, record in ((seekers, F.struct(*SERIES_KEY, "place")), (offers, "candidate"))
+    )
+    gap = F.expr("abs(seeker.place - offer.place)")
+    return best_matches(*sides, [MIN_SHARED_STEMS], F.when(gap <= _MAX_GAP, 1), gap).select(
+        *(f"seeker.{name}" for name in SERIES_KEY),
+        F.lit(_REWORDED).alias("rule"),
+        gap.alias("gap"),
+        F.col("offer").alias("candidate"),
     )
 
 

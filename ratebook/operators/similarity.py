@@ -1,37 +1,105 @@
-"""An exact similarity join of sets, by prefix filtering."""
+"""The most similar set for each of many, exactly, without listing the similar pairs.
 
-from pyspark.sql import DataFrame, Window
+Two sets that reach a similarity must share one of their rarest tokens, and the higher it is, the
+fewer tokens that leaves. So the search starts high, where it is cheap, and only the seekers that
+are still without a match go on to a lower level. Under a token that many sets share, both sides
+are cut into tiles for different tasks, each of which passes on one best match per seeker.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.skew import HeavyKeys
-from ratebook.sources.scratch import materialize
+from ratebook.sources.scratch import Scratch, materialize
+
+TILE_SETS = 500
+
+_TOKEN = ["scope", "token"]
+_SCORE_DIGITS = 6
+# A score that is rounded up to a level still has to be found.
+_ROUNDING = 10.0**-_SCORE_DIGITS
 
 
-def similar_sets(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
-    """All `(scope, id, other_id, similarity)` between two tables of `(scope, id, tokens)` sets.
+def best_matches(
+    seekers: DataFrame,
+    offers: DataFrame,
+    levels: Sequence[float],
+    weight: Column,
+    tie_break: Column,
+    tile_sets: int = TILE_SETS,
+) -> DataFrame:
+    """For each `seeker` that has one, the `offer` with the highest `score` in its scope.
 
-    Sets are compared within a scope, by the share of their tokens that they have in common. Two
-    that reach `min_similarity` must share one of their rarest tokens, so only those are joined:
-    common tokens pair nothing, and yet no pair is missed.
+    Both sides are rows of `scope`, distinct `tokens` and a `record`, which is returned. A score is
+    the share of all their tokens that two sets have in common, times `weight`, to six places. That
+    is an expression of `seeker` and `offer`: at most 1, and null if they may not match. Of equal
+    scores, the least `tie_break` wins. `levels` fall, and the last is the least score that counts.
     """
-    sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
-    tokens = materialize(sides.distinct()).withColumn("token", F.explode("tokens"))
-    rarest_first = Window.partitionBy("scope", "id", "is_left").orderBy("count", "token")
-    may_differ = F.size("tokens") - F.ceil(F.size("tokens") * min_similarity - 1e-9)
-    prefixes = materialize(
-        HeavyKeys(tokens, ["scope", "token"])
-        .join(tokens, tokens.groupBy("scope", "token").count())
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where(F.col("rank") <= may_differ + 1)
+    columns = ["scope", "tokens", "record"]
+    sets = seekers.selectExpr(*columns, "true AS seeks").union(offers.selectExpr(*columns, "false"))
+    with Scratch(seekers.sparkSession) as scratch:
+        sets = scratch.keep(sets.withColumn("id", F.monotonically_increasing_id()))
+        postings, found = scratch.keep(_ranked_tokens(sets)), []
+        for level in levels:
+            tiled = _in_tiles(postings, level, tile_sets).join(sets.drop("scope", "seeks"), "id")
+            found.append(materialize(_best_in_tiles(scratch.keep(tiled), level, weight, tie_break)))
+            postings = postings.join(found[-1], "id", "left_anti")
+    return reduce(DataFrame.union, found).drop("id")
+
+
+def _ranked_tokens(sets: DataFrame) -> DataFrame:
+    """The tokens that both sides have, each with the share of its set that is `no_rarer`."""
+    tokens = sets.select("id", "seeks", "scope", F.explode("tokens").alias("token"))
+    pairs = tokens.groupBy(_TOKEN).agg(F.expr("count_if(seeks) * 1D * count_if(!seeks) AS pairs"))
+    return (
+        HeavyKeys(tokens, _TOKEN)
+        .join(tokens, pairs)
+        .groupBy("id", "seeks", "scope")
+        .agg(F.sort_array(F.collect_list(F.struct("pairs", "token"))).alias("ranked"))
+        .select("*", F.posexplode("ranked").alias("rarer", "entry"))
+        .where("entry.pairs > 0")
+        .selectExpr("id", "seeks", "scope", "entry.token", "1 - rarer / size(ranked) AS no_rarer")
     )
-    others = prefixes.where("NOT is_left").selectExpr(
-        "scope", "token", "id AS other_id", "tokens AS others"
+
+
+def _in_tiles(postings: DataFrame, level: float, tile_sets: int) -> DataFrame:
+    """The postings that can be the rarest common token at `level`, once per `tile` they are in."""
+    prefixes = postings.where(F.col("no_rarer") >= level - _ROUNDING)
+    grids = prefixes.groupBy(_TOKEN).agg(
+        F.expr(f"ceil(count_if(seeks) / {tile_sets}) AS height"),
+        F.expr(f"ceil(count_if(NOT seeks) / {tile_sets}) AS width"),
+    )
+    row, column = "pmod(xxhash64(id), height) * width", "pmod(xxhash64(id), width)"
+    tiles = f"""if(seeks, sequence({row}, {row} + width - 1),
+                          sequence({column}, height * width - 1, width))"""
+    return (
+        HeavyKeys(prefixes, _TOKEN)
+        .join(prefixes, grids.where("height * width > 0"))
+        .selectExpr("id", "seeks", *_TOKEN, "no_rarer", f"explode({tiles}) AS tile")
+    )
+
+
+def _best_in_tiles(tiled: DataFrame, level: float, weight: Column, tie_break: Column) -> DataFrame:
+    """Pairs are scored and reduced to the best per seeker in the task that forms them."""
+    tile = [*_TOKEN, "tile"]
+    seekers = tiled.where("seeks").withColumnRenamed("record", "seeker")
+    offers = tiled.where("NOT seeks").selectExpr(
+        *tile, "record AS offer", "tokens AS offered", "no_rarer AS offered_no_rarer"
     )
-    similarity = F.expr("size(array_intersect(tokens, others)) / size(array_union(tokens, others))")
+    # Two sets have nothing in common that is rarer than their rarest common token.
+    is_in_reach = F.least("no_rarer", "offered_no_rarer") * weight >= level - _ROUNDING
+    common = F.size(F.array_intersect("tokens", "offered"))
+    similarity = common / (F.size("tokens") + F.size("offered") - common)
+    score = F.round(similarity * weight, _SCORE_DIGITS)
+    best = F.min(F.struct(-F.col("score"), tie_break, "offer", "score", "seeker"))
     return (
-        prefixes.where("is_left")
-        .join(others, ["scope", "token"])
-        .select("scope", "id", "other_id", similarity.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .distinct()
+        seekers.join(offers.hint("merge"), tile)
+        .withColumn("score", F.when(is_in_reach, score))
+        .where(F.col("score") >= level)
+        .groupBy("id")
+        .agg(best.alias("best"))
+        .select("id", "best.seeker", "best.offer", "best.score")
     )

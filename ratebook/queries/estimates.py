@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.models import price_paths, region_factors, repricing, successors
 from ratebook.models.family_classifier import suggest_families
+from ratebook.models.likely_successors import likely_successors
 from ratebook.models.price_model import held_out_prices
 from ratebook.sources.inputs import read_prices, read_tables
 
@@ -43,13 +44,12 @@ def region_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_successors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each retired meter with the new meter that replaced it, if one did."""
-    prices, runs = read_tables(spark, data_dir, "retail_prices", "snapshot_runs")
-    return successors.meter_successors(prices, runs)
+    """Each retired meter of the reissued product lines with its likeliest successor and a score."""
+    return likely_successors(*read_tables(spark, data_dir, "reissued_prices", "snapshot_runs"))
 
 
 def reissue_successors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successors within the product lines that were withdrawn and issued anew."""
+    """The same meters matched by rules, which tell how the new names differ from the old."""
     prices, runs = read_tables(spark, data_dir, "reissued_prices", "snapshot_runs")
     return successors.meter_successors(prices, runs)
 

@@ -12,10 +12,10 @@ from ratebook.models.price_paths import price_path_clusters
 from ratebook.models.region_factors import region_price_factors
 from ratebook.models.repricing import reprice_risk, with_service_rates
 from ratebook.models.successors import meter_successors
-from ratebook.operators.similarity import similar_sets
+from ratebook.operators.similarity import best_matches
 from ratebook.queries import estimates
 from ratebook.sources.inputs import read_prices
-from tests.support import at, duck, mapping, price, run, values
+from tests.support import at, duck, mapping, price, run, values, work_of
 
 CUTOFF = at("2025-01-01")
 LOADS = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in (1, 4, 7, 10)]
@@ -230,20 +230,36 @@ def test_reworded_names_are_found_among_look_alikes(table, prices):
     ]
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.6])
-def test_the_similarity_join_misses_no_pair(spark, split_heavy_keys, threshold):
+SETS = "scope int, record int, tokens array<string>"
+
+
+def test_best_matches_equal_those_among_all_pairs(spark, split_heavy_keys):
     draw = random.Random(0)
     sets = [(n % 2, n, sorted(set(draw.choices("aaabbcdefghijk", k=n % 9)))) for n in range(160)]
-    left, right = sets[:80], sets[80:]
-    schema = "scope int, id int, tokens array<string>"
-    tables = (spark.createDataFrame(side, schema) for side in (left, right))
-    assert values(similar_sets(*tables, threshold), "id", "other_id") == [
-        (a, b)
-        for scope, a, ours in left
-        for other_scope, b, theirs in right
-        if scope == other_scope and ours
-        if len({*ours} & {*theirs}) / len({*ours, *theirs}) >= threshold
-    ]
+    seekers, offers, expected = sets[:80], sets[80:], []
+    for scope, seeker, ours in seekers:
+        scores = [
+            (round(len({*ours} & {*theirs}) / len({*ours, *theirs}) * (offer / 160), 6), offer)
+            for other_scope, offer, theirs in offers
+            if scope == other_scope and ours and (seeker + offer) % 3
+        ]
+        if scores and max(scores)[0] >= 0.3:
+            expected.append((seeker, *max(scores)))
+    sides = (spark.createDataFrame(side, SETS) for side in (seekers, offers))
+    weight = F.expr("if((seeker + offer) % 3 = 0, NULL, offer / 160)")
+    found = best_matches(*sides, [0.6, 0.3], weight, -F.col("offer"), tile_sets=3)
+    assert values(found, "seeker", "score", "offer") == expected
+
+
+def test_the_pairs_under_a_hot_token_are_never_listed(spark):
+    sets = [(0, n, ["a", "b", "c", str(n)]) for n in range(2000)]
+    sides = [spark.createDataFrame(side, SETS) for side in (sets[:1000], sets[1000:])]
+
+    def match():
+        found = best_matches(*sides, [0.5], F.lit(1), F.expr("abs(offer - seeker - 1000)"))
+        assert values(found, "seeker", "offer") == [(n, n + 1000) for n in range(1000)]
+
+    assert work_of(spark, match).rows_shuffled < 50_000
 
 
 def test_successors_equal_a_comparison_of_all_pairs(table, prices, split_heavy_keys):
