@@ -16,13 +16,20 @@ from ratebook.functions.times import iso_text, snapshot_id_at, utc_now
 from ratebook.operators import ledger
 from ratebook.operators.merge import CHUNK_SIZE
 from ratebook.plans import catalog
+from ratebook.plans.buckets import BucketedPrices
 from ratebook.plans.download import download_and_load, download_snapshot
+from ratebook.plans.folded_catalog import create_folded_objects
+from ratebook.plans.load_counts import read_load_counts
+from ratebook.plans.lookups import cluster_prices
 from ratebook.plans.maintenance import maintain
 from ratebook.plans.snapshot_load import Clock, Outcome, load_snapshot
+from ratebook.plans.summaries import refresh_summaries
 from ratebook.schemas import DEFAULT_CURRENCIES
 from ratebook.session import build_session
 from ratebook.sources import feed
+from ratebook.sources.attempts import PageSource
 from ratebook.sources.landing import read_landed_pages, stream_landed_pages
+from ratebook.sources.live_feed import LiveFeed
 from ratebook.sources.saved_pages import PageFiles
 from ratebook.sources.scratch import discard_scratch
 from ratebook.sources.store import PriceStore
@@ -83,18 +90,21 @@ def _refresh(options: argparse.Namespace) -> int:
         options.currencies,
         chunk_size=options.chunk_size,
         clock=_clock(options),
+        resume=options.resume,
     )
     return _finish(store, options, outcomes)
 
 
 def _download(options: argparse.Namespace) -> int:
     """bring this month's pages from the price service, or from files, into the landing zone"""
-    pulls = download_snapshot(
-        _store(options), _source(options), options.landing, options.currencies, _clock(options)
+    store, source = _store(options), _source(options)
+    attempt = download_snapshot(
+        store, source, options.landing, options.currencies, _clock(options), options.resume
     )
-    pulls.show(len(options.currencies))
-    discard_scratch(pulls.sparkSession)
-    return 0 if pulls.where("NOT landed").isEmpty() else 1
+    discard_scratch(store.spark)
+    if unfinished := attempt.unfinished():
+        print(f"Not complete: {', '.join(unfinished)}. Repeat with --resume to fetch the rest.")
+    return 1 if unfinished else 0
 
 
 def _load(options: argparse.Namespace) -> int:
@@ -138,6 +148,24 @@ def _abort(options: argparse.Namespace) -> int:
 def _publish(options: argparse.Namespace) -> int:
     """open the store to SQL, in a database that follows every later load"""
     catalog.publish(_store(options), options.database)
+    create_folded_objects(_session(), options.database)
+    return 0
+
+
+def _index(options: argparse.Namespace) -> int:
+    """after a load, bring the copies and summaries for cheap reads up to date"""
+    store = _store(options)
+    cluster_prices(store)
+    refresh_summaries(store)
+    if options.database:
+        copies = BucketedPrices(store.spark, options.database)
+        copies.write(store.prices.read(), store.snapshot_map.read(), f"{store.path}/buckets")
+    return _finish(store, options)
+
+
+def _counts(options: argparse.Namespace) -> int:
+    """show how many items the latest loads were handed, and how many were invalid"""
+    read_load_counts(_store(options)).orderBy("load_no", ascending=False).show()
     return 0
 
 
@@ -167,12 +195,13 @@ def _clock(options: argparse.Namespace) -> Clock:
     return (lambda: options.now) if options.now else utc_now
 
 
-def _source(options: argparse.Namespace) -> feed.PageSource:
+def _source(options: argparse.Namespace) -> PageSource:
     if options.page_files:
         return PageFiles(options.page_files)
-    return feed.PriceService(
+    service = feed.PriceService(
         options.url, options.api_version, options.slice, options.timeout, options.requests_per_fetch
     )
+    return LiveFeed(service, options.pages_per_commit)
 
 
 def _options_of(query: Callable) -> list[inspect.Parameter]:
@@ -203,7 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_queries(add(_query))
     refresh, download, load, follow = map(add, (_refresh, _download, _load, _follow))
     expire, abort, publish, upkeep = map(add, (_expire, _abort, _publish, _maintain))
-    for command in (refresh, download, load, follow, expire, abort, publish, upkeep):
+    index, counts = map(add, (_index, _counts))
+    for command in (refresh, download, load, follow, expire, abort, publish, upkeep, index, counts):
         command.add_argument("--store", required=True, help="the folder of the price store")
         command.add_argument("--seed", help="the tables that unwritten ones of the store start as")
     for command in (refresh, download, load, follow):
@@ -219,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for command in (refresh, load):
         command.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
-    for command in (refresh, load, follow):
+    for command in (refresh, load, follow, index):
         command.add_argument("--maintain", action="store_true", help="then maintain the store")
     for command in (refresh, download):
         _add_source(command)
@@ -227,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     abort.add_argument("--snapshot-id")
     abort.add_argument("--currency")
     publish.add_argument("--database", required=True)
+    index.add_argument("--database", help="also write the bucketed copies, as objects of this one")
     return parser
 
 
@@ -258,3 +289,7 @@ def _add_source(command: argparse.ArgumentParser) -> None:
     command.add_argument("--api-version", default=feed.API_VERSION)
     command.add_argument("--timeout", type=float, default=feed.TIMEOUT_SECONDS, help="in seconds")
     command.add_argument("--requests-per-fetch", type=int, default=feed.REQUESTS_PER_FETCH)
+    command.add_argument("--pages-per-commit", type=int, default=1, help="of each chain")
+    command.add_argument(
+        "--resume", action="store_true", help="fetch only what this month's last attempt lacks"
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.graphs import shortest_distances
 from ratebook.operators.skew import HeavyKeys
-from ratebook.schemas import PULL_KEY
+from ratebook.schemas import PAGE_LOG, PULL_KEY
 from ratebook.sources.scratch import materialize
 
 
@@ -45,6 +45,13 @@ def follow_links(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_page_numbers(urls: DataFrame) -> DataFrame:
+    """Of the facts of one snapshot's distinct URLs, those that links reach, with `page_no`."""
+    urls = materialize(urls.withColumn("page_id", F.monotonically_increasing_id()))
+    numbers = follow_links(urls.withColumn("snapshot_id", F.lit("")).to(PAGE_LOG))
+    return urls.join(numbers.select("page_id", "page_no"), "page_id").drop("page_id")
+
+
 def _with_nodes(facts: DataFrame, page_count: int) -> DataFrame:
     """Pages with a number for their own URL, `node`, and for the one they link to, `target`."""
     url, link = [*PULL_KEY, "page_url"], [*PULL_KEY, "next_page_link"]

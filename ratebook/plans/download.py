@@ -1,27 +1,22 @@
 """Getting pages into the landing zone, and accounting for what lies there."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.times import as_utc, snapshot_id_at, time_literal, utc_now
-from ratebook.operators.groups import first_per_group
+from ratebook.functions.times import snapshot_id_at, utc_now
+from ratebook.operators.links import with_page_numbers
 from ratebook.operators.merge import CHUNK_SIZE
-from ratebook.operators.pages import pull_progress, scanned_pages, unreadable_pages
+from ratebook.operators.pages import scanned_pages, unreadable_pages
 from ratebook.plans.snapshot_load import Clock, Outcome, SnapshotLoad, checked_currencies
-from ratebook.schemas import DEFAULT_CURRENCIES, FLAG, LONG, PULL_KEY, TEXT, schema_of
-from ratebook.sources.feed import PageSource
-from ratebook.sources.landing import land_pages, last_attempt, read_landed_pages
-from ratebook.sources.local import local_table
-from ratebook.sources.scratch import Scratch, materialize
+from ratebook.schemas import DEFAULT_CURRENCIES, FEED_PAGES
+from ratebook.sources.attempts import Attempt, PageSource
+from ratebook.sources.landing import read_landed_pages
+from ratebook.sources.scratch import materialize
 from ratebook.sources.store import PriceStore
 
-_PULLS = schema_of(
-    snapshot_id=TEXT, currency_code=TEXT, pages=LONG, unreadable_pages=LONG, items=LONG, landed=FLAG
-)
-_PAGE_ID_BITS = 31
+_URL = ["currency_code", "page_url"]
 
 
 def download_and_load(
@@ -32,18 +27,21 @@ def download_and_load(
     *,
     chunk_size: int = CHUNK_SIZE,
     clock: Clock = utc_now,
+    resume: bool = False,
 ) -> list[Outcome]:
     """The whole refresh under one snapshot id, even if the month ends while it runs.
 
-    It loads only what it has just downloaded. So calling it again doubles nothing, and a clean
+    It loads only what its own attempt has landed. So calling it again doubles nothing, and a clean
     download repairs a bad one. A currency whose download fails is a failed one of the load.
     """
     currencies = checked_currencies(currencies)
     load = SnapshotLoad(store, snapshot_id_at(clock()), chunk_size, clock)
     load.prepare()
+    attempt = Attempt.open(store.spark, landing_dir, load.snapshot_id, currencies, clock(), resume)
+    # Which other runs start is up to the load, which may fail a currency that came through whole.
     load.open_runs(currencies[:1])
-    attempt, _ = _download(load, source, landing_dir, currencies)
-    return load.run(read_landed_pages(store.spark, landing_dir, attempt), currencies)
+    _download(load, source, attempt)
+    return load.run(read_landed_pages(store.spark, landing_dir, attempt.number), currencies)
 
 
 def download_snapshot(
@@ -52,20 +50,47 @@ def download_snapshot(
     landing_dir: str,
     currencies: Sequence[str] = DEFAULT_CURRENCIES,
     clock: Clock = utc_now,
-) -> DataFrame:
-    """Fetch this month's pulls and land the complete ones; returns each pull with its run.
+    resume: bool = False,
+) -> Attempt:
+    """Land this month's pages, anew or, with `resume`, only those that the last attempt lacks.
 
-    A pull that breaks off is FAILED and lands nothing. A complete one takes the place of its
-    earlier attempts and stays RUNNING: only the load that merges it may call it SUCCEEDED.
+    The first currency that breaks off is FAILED and later ones do not start; what has landed of it
+    stays for resuming. A complete one takes the place of its earlier attempts and stays RUNNING:
+    only the load that merges it may call it SUCCEEDED.
     """
-    currencies = checked_currencies(currencies)
-    load = SnapshotLoad(store, snapshot_id_at(clock()), clock=clock)
-    load.open_runs(currencies)
-    _, pulls = _download(load, source, landing_dir, currencies)
-    if broken := [currency for _, currency, *_, landed in pulls if not landed]:
-        load.close_runs([Outcome(currency, problem="missing_pages") for currency in broken])
-    report = local_table(store.spark, pulls, _PULLS)
-    return report.join(store.runs.read().drop("item_count"), PULL_KEY)
+    currencies, now = checked_currencies(currencies), clock()
+    load = SnapshotLoad(store, snapshot_id_at(now), clock=clock)
+    attempt = Attempt.open(
+        store.spark, landing_dir, load.snapshot_id, currencies, now, resume, load.open_runs
+    )
+    _download(load, source, attempt)
+    for broken in attempt.unfinished()[:1]:
+        load.close_runs([Outcome(broken, problem="missing_pages")])
+    return attempt
+
+
+def fetch_report(store: PriceStore, attempt: Attempt) -> DataFrame:
+    """Every URL that an attempt fetched, with its page if that landed and the status of its run.
+
+    `requests` maps each pass to those that it made. `page_no` is counted anew, since a resumed
+    chain can turn out to be a shorter way to a page.
+    """
+    fetched = (
+        attempt.fetches()
+        .groupBy(_URL)
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(pass_no, requests))) AS requests"),
+            *(F.max(n).alias(n) for n in ("is_start", "readable", "item_count", "next_page_link")),
+        )
+    )
+    size = F.octet_length("body").cast("long").alias("body_bytes")
+    runs = store.runs.read().where(F.col("snapshot_id") == attempt.snapshot_id)
+    statuses = F.broadcast(runs.selectExpr("currency_code", "status AS run_status"))
+    return (
+        with_page_numbers(fetched)
+        .join(attempt.pages().select(*_URL, "fetched_utc", size), _URL, "left")
+        .join(statuses, "currency_code")
+    )
 
 
 def scan_landing_zone(store: PriceStore, landing_dir: str) -> DataFrame:
@@ -80,49 +105,13 @@ def account_for_pages(store: PriceStore, pages: DataFrame) -> DataFrame:
     return scanned.drop("body")
 
 
-def _download(
-    load: SnapshotLoad, source: PageSource, landing_dir: str, currencies: Sequence[str]
-) -> tuple[int, list[tuple]]:
-    """Land the complete pulls as a new attempt; returns its number and a row per pull."""
-    spark, started = load.store.spark, as_utc(load.clock())
+def _download(load: SnapshotLoad, source: PageSource, attempt: Attempt) -> None:
+    """Run the download and quarantine its failed fetches. An error fails the unfinished runs."""
     try:
-        seconds = int((started - datetime(1970, 1, 1)).total_seconds())
-        attempt = max(seconds, last_attempt(spark, landing_dir) + 1)
-        with Scratch(spark) as scratch:
-            # Written before anything reads it, so that the service is asked once per page.
-            fetched = scratch.keep(source.pages(spark, currencies))
-            ids = scratch.keep(_page_ids(fetched, first=attempt << _PAGE_ID_BITS))
-            pages = fetched.join(ids, "fetch_id").withColumns(
-                {
-                    "snapshot_id": F.lit(load.snapshot_id),
-                    "is_start": F.col("page_no") == 1,
-                    "fetched_utc": F.coalesce("fetched_utc", time_literal(started)),
-                }
-            )
-            found = {
-                currency: figures
-                for currency, *figures in pull_progress(account_for_pages(load.store, pages))
-                .select("currency_code", "pages", "unreadable_pages", "item_count", "is_complete")
-                .collect()
-            }
-            complete = [currency for currency, (*_, is_complete) in found.items() if is_complete]
-            landing = pages.where(F.col("currency_code").isin(complete))
-            land_pages(landing, landing_dir, attempt=attempt)
+        source.download(attempt)
+        if attempt.unfinished():
+            failed = attempt.fetches().where(f"pass_no = {attempt.pass_no} AND NOT readable")
+            account_for_pages(load.store, failed.select(FEED_PAGES.names))
     except Exception:
         load.abort()
         raise
-    nothing = (0, 0, 0, False)
-    return attempt, [(load.snapshot_id, code, *found.get(code, nothing)) for code in currencies]
-
-
-def _page_ids(fetched: DataFrame, first: int) -> DataFrame:
-    """One `fetch_id` per URL, with a `page_id` that rises with `page_no` and then with the URL.
-
-    Pages have one link each, so no `page_no` has more pages than there are chains.
-    """
-    url = ["currency_code", "page_url"]
-    once = first_per_group(fetched.drop("body"), url, ["page_no", "fetch_id"])
-    [chains] = once.groupBy("page_no").count().agg(F.zeroifnull(F.max("count"))).first()
-    rank = F.row_number().over(Window.partitionBy("page_no").orderBy(*url))
-    page_id = first + F.col("page_no").cast("long") * chains + rank
-    return once.select("fetch_id", page_id.alias("page_id"))

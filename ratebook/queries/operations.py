@@ -15,12 +15,17 @@ from ratebook.plans.staged_load import backfill
 from ratebook.queries.defaults import LOAD_TIME
 from ratebook.schemas import CATALOG_CURRENCIES, DEFAULT_CURRENCIES, TEXT, schema_of
 from ratebook.sources import feed
+from ratebook.sources.attempts import PageSource
 from ratebook.sources.inputs import read_table
+from ratebook.sources.live_feed import LiveFeed
 from ratebook.sources.local import local_table
 from ratebook.sources.saved_pages import ResponseLog
+from ratebook.sources.scratch import new_folder
 from ratebook.sources.store import PriceStore
 
 _REFRESH_TIMES = (datetime(2027, 2, 1, 9), datetime(2027, 2, 1, 15))
+_FETCH = ["currency_code", "page_url", "page_no"]
+_FETCH_OUTCOME = ["item_count", "body_bytes", "run_status"]
 
 
 def live_feed_download(
@@ -29,12 +34,49 @@ def live_feed_download(
     url: str | None = None,
     currencies: Sequence[str] = CATALOG_CURRENCIES,
     now: datetime = _REFRESH_TIMES[0],
+    api_version: str = feed.API_VERSION,
+    timeout_seconds: float = feed.TIMEOUT_SECONDS,
+    requests_per_fetch: int = feed.REQUESTS_PER_FETCH,
     output: str | None = None,
 ) -> DataFrame:
-    """Land the pages of the service at `url`, or of its logged responses, and record the runs."""
-    store, source = PriceStore(spark, output, seed_dir=data_dir), _source(spark, data_dir, url)
+    """Land the pages of the service at `url`, or of its logged responses, and list every fetch."""
+    store = PriceStore(spark, output, seed_dir=data_dir)
+    patience = {"timeout_seconds": timeout_seconds, "requests_per_fetch": requests_per_fetch}
+    source = _source(spark, data_dir, url, api_version, **patience)
     landing_dir = f"{store.path}/landing"
-    return download.download_snapshot(store, source, landing_dir, currencies, lambda: now)
+    attempt = download.download_snapshot(store, source, landing_dir, currencies, lambda: now)
+    return download.fetch_report(store, attempt).selectExpr(
+        *_FETCH, "requests[1] AS requests", *_FETCH_OUTCOME
+    )
+
+
+def resume_download(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    currencies: Sequence[str] = CATALOG_CURRENCIES,
+    stopped_at: datetime = _REFRESH_TIMES[0],
+    resumed_at: datetime = datetime(2027, 2, 1, 10),
+    hasty_requests: int = 2,
+    requests_per_fetch: int = feed.REQUESTS_PER_FETCH,
+    output: str | None = None,
+) -> DataFrame:
+    """A recovery drill: let a hasty download break off, resume it, and list what each requested."""
+    path = output or new_folder(spark, "store")
+    passes = [(stopped_at, hasty_requests, False), (resumed_at, requests_per_fetch, True)]
+    for now, requests, resume in passes:
+        store = PriceStore(spark, path, seed_dir=data_dir)
+        source = _source(spark, data_dir, url, requests_per_fetch=requests)
+        attempt = download.download_snapshot(
+            store, source, f"{path}/landing", currencies, lambda: now, resume
+        )
+    return download.fetch_report(store, attempt).selectExpr(
+        *_FETCH,
+        "coalesce(requests[1], 0) AS first_requests",
+        "coalesce(requests[2], 0) AS second_requests",
+        "fetched_utc",
+        *_FETCH_OUTCOME,
+    )
 
 
 def download_and_load(
@@ -103,7 +145,7 @@ def _source(
     url: str | None,
     api_version: str = feed.API_VERSION,
     **patience,
-) -> feed.PageSource:
+) -> PageSource:
     if url:
-        return feed.PriceService(url, api_version, **patience)
+        return LiveFeed(feed.PriceService(url, api_version, **patience))
     return ResponseLog(read_table(spark, data_dir, "service_responses"), **patience)

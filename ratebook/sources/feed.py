@@ -1,36 +1,29 @@
-"""Fetching pages from the live price service, on the executors."""
+"""Asking the price service for pages. This runs on the executors."""
 
 import json
 import logging
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import urlencode
 
-import pyarrow as pa
 import requests
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from ratebook.functions.times import utc_now
-from ratebook.schemas import INT, LONG, TEXT, TIME, schema_of
 
 API_VERSION = "2023-01-01-preview"
 REQUESTS_PER_FETCH = 5
 TIMEOUT_SECONDS = 120
 
-# `fetch_id` tells fetches apart, and `page_no` counts along the links from 1 at a start page.
-FETCHED_PAGES = schema_of(
-    fetch_id=LONG, currency_code=TEXT, page_url=TEXT, page_no=INT, fetched_utc=TIME, body=TEXT
-)
-
 
-class PageSource(Protocol):
-    """Anything that a download can take a month's pages from."""
+class Fetch(NamedTuple):
+    """What the requests for one URL came to. Without a `body`, all of them failed."""
 
-    def pages(self, spark: SparkSession, currencies: Sequence[str]) -> DataFrame:
-        """The `FETCHED_PAGES` of the currencies. A page may come twice, and its time be null."""
+    page_url: str
+    requests: int
+    body: str | None = None
+    item_count: int | None = None
+    next_page_link: str | None = None
 
 
 @dataclass(frozen=True)
@@ -39,6 +32,9 @@ class PriceService:
 
     The pages of a chain can only be fetched one after the other. `slices` are filter expressions
     that together cover the catalog; each makes a chain of its own per currency.
+
+    A `file://` address stands for a mirror of the service in a folder that all executors have
+    mounted. Its files are named like the URLs, query included, and link to one another.
     """
 
     base_url: str
@@ -49,67 +45,58 @@ class PriceService:
     backoff_seconds: float = 2
     max_backoff_seconds: float = 60
 
-    def pages(self, spark: SparkSession, currencies: Sequence[str]) -> DataFrame:
-        """The pages, fetched anew whenever they are read. A task walks one chain, page by page."""
-        chains = [(currency, url) for currency in currencies for url in self.start_urls(currency)]
-        schema = to_arrow_schema(FETCHED_PAGES)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chain in (chain for batch in batches for chain in batch["id"].to_pylist()):
-                currency, start_url = chains[chain]
-                for number, (url, body) in enumerate(self.walk(start_url), 1):
-                    page = [number * len(chains) + chain, currency, url, number, utc_now(), body]
-                    yield pa.record_batch([[value] for value in page], schema=schema)
-
-        tasks = spark.range(len(chains), numPartitions=max(len(chains), 1))
-        return tasks.mapInArrow(fetch, FETCHED_PAGES)
-
     def start_urls(self, currency: str) -> list[str]:
         """The first page of each of a currency's chains."""
         request = {"api-version": self.api_version, "currencyCode": currency}
         requests_by_slice = [{**request, "$filter": part} for part in self.slices] or [request]
         return [f"{self.base_url}?{urlencode(request)}" for request in requests_by_slice]
 
-    def walk(self, url: str | None) -> Iterator[tuple[str, str | None]]:
-        """The URL and body of each page from `url` on, until the links end or run in a circle.
-
-        A page that cannot be had ends the chain with no body, which fails its pull only.
-        """
+    def walk(self, url: str | None) -> Iterator[Fetch]:
+        """The fetch of each page from `url` on, until one fails or the links end or circle."""
         visited = set()
         with requests.Session() as session:
             while url and url not in visited:
                 visited.add(url)
-                body = self.fetch(session, url)
-                yield url, body
-                url = body and _next_link(body)
+                yield (fetch := self.fetch(session, url))
+                url = fetch.next_page_link
 
-    def fetch(self, session: requests.Session, url: str) -> str | None:
-        """The body of one page, or None once all requests for it have failed.
+    def fetch(self, session: requests.Session, url: str) -> Fetch:
+        """Request one page until it comes or patience ends.
 
         An error status, a timeout, a connection that drops at any point and a body that is no page
         all fail a request. The pauses between requests double, and honour `Retry-After`.
         """
-        for failures in range(self.requests_per_fetch):
-            pause = self.backoff_seconds * 2**failures
+        for request in range(1, self.requests_per_fetch + 1):
             try:
-                response = session.get(url, timeout=self.timeout_seconds)
-                if (asked := response.headers.get("Retry-After", "")).isdigit():
-                    pause = max(pause, int(asked))
-                response.raise_for_status()
-                body = response.content.decode("utf-8-sig")
-                _next_link(body)
-                return body
-            except (requests.RequestException, ValueError) as error:
+                body = self._request(session, url).decode("utf-8-sig")
+                return Fetch(url, request, body, *_size_and_link(body))
+            except (OSError, ValueError) as error:
                 logging.getLogger(__name__).warning("A request for %s failed: %s", url, error)
-            if failures + 1 < self.requests_per_fetch:
+                pause = max(self.backoff_seconds * 2 ** (request - 1), _pause_asked_by(error))
+            if request < self.requests_per_fetch:
                 time.sleep(min(pause, self.max_backoff_seconds))
-        return None
+        return Fetch(url, self.requests_per_fetch)
+
+    def _request(self, session: requests.Session, url: str) -> bytes:
+        # Only a mirror may link to files; a link from the network never opens one.
+        if self.base_url.startswith("file://") and url.startswith("file://"):
+            return Path(url.removeprefix("file://")).read_bytes()
+        response = session.get(url, timeout=self.timeout_seconds)
+        response.raise_for_status()
+        return response.content
+
+
+def _pause_asked_by(error: Exception) -> int:
+    is_answer = isinstance(error, requests.HTTPError)
+    asked = error.response.headers.get("Retry-After", "") if is_answer else ""
+    return int(asked) if asked.isdecimal() else 0
 
 
-def _next_link(body: str) -> str | None:
-    """The link of a page. Raises ValueError if the body is none."""
-    page = json.loads(body)
-    if not isinstance(page, dict) or not isinstance(page.get("Items", []), list):
+def _size_and_link(body: str) -> tuple[int, str | None]:
+    """The number of items and the link of a page. Raises ValueError if the body is none."""
+    # NaN and Infinity are no JSON, and `int` refuses them.
+    page = json.loads(body, parse_constant=int)
+    if not isinstance(page, dict) or not isinstance(items := page.get("Items", []), list):
         raise ValueError("the answer is not a page of items")
     link = page.get("NextPageLink")
-    return link if isinstance(link, str) else None
+    return len(items), link if link and isinstance(link, str) else None

@@ -68,6 +68,7 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a folder a name that is still free."""
         target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 

@@ -2,9 +2,11 @@
 
 Each line wraps one page with where and when it was fetched. The body stays an opaque string, so
 a damaged page survives exactly as it came, and many pages share one splittable file. Every
-download is an attempt of its own, and a load reads only the newest of each pull.
+download is an attempt of its own, and a load reads only the newest finished one of each pull.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,9 @@ PAGES_PER_FILE = 500
 # About 60 million items, whose keys a Bloom filter still holds well.
 MAX_BATCH_BYTES = 2**35
 
+# Marker files in the folder of a pull's attempt. One that has only the first is unfinished.
+BEGUN, COMPLETE = "_begun", "_complete"
+
 # By default Spark writes times to JSON with milliseconds only.
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -54,13 +59,19 @@ def landed_bytes(spark: SparkSession, landing_dir: str) -> int:
 def read_landed_pages(
     spark: SparkSession, landing_dir: str, attempt: int | None = None
 ) -> DataFrame:
-    """The pages of one attempt, by default of each pull's newest."""
-    chosen = {pull: n for n, pull in sorted(_attempts(spark, landing_dir)) if attempt in (None, n)}
-    if not chosen:
+    """The pages of one attempt, by default of each pull's newest. Unfinished pulls do not count."""
+    begun, complete = (_attempts(spark, landing_dir, f"/{state}") for state in (BEGUN, COMPLETE))
+    finished = sorted(_attempts(spark, landing_dir) - (begun - complete))
+    chosen = {pull: number for number, pull in finished if attempt in (None, number)}
+    return read_attempts(spark, landing_dir, [f"{pull}/attempt={n}" for pull, n in chosen.items()])
+
+
+def read_attempts(spark: SparkSession, landing_dir: str, folders: Sequence[str]) -> DataFrame:
+    """The pages in some folders of attempts."""
+    if not folders:
         return local_table(spark, [], FEED_PAGES)
-    folders = [f"{landing_dir}/{pull}/attempt={number}" for pull, number in chosen.items()]
-    lines = spark.read.load(folders, "json", _LANDED, basePath=landing_dir)
-    return _as_pages(lines).drop("attempt")
+    paths = [f"{landing_dir}/{folder}" for folder in folders]
+    return _as_pages(spark.read.load(paths, "json", _LANDED, basePath=landing_dir)).drop("attempt")
 
 
 def stream_landed_pages(
@@ -71,10 +82,11 @@ def stream_landed_pages(
     return _as_pages(reader.json(landing_dir, _LANDED))
 
 
-def _attempts(spark: SparkSession, landing_dir: str) -> list[tuple[int, str]]:
-    """The number of each attempt and the folder of its pull."""
-    folders = Folder(spark, landing_dir).matching("/".join(f"{name}=*" for name in _FOLDERS))
-    return [(int(n), pull) for pull, _, n in (name.rpartition("/attempt=") for name in folders)]
+def _attempts(spark: SparkSession, landing_dir: str, holding: str = "") -> set[tuple[int, str]]:
+    """The number of each attempt, or of those `holding` a file, and the folder of its pull."""
+    pattern = "/".join(f"{name}=*" for name in _FOLDERS) + holding
+    folders = (name.removesuffix(holding) for name in Folder(spark, landing_dir).matching(pattern))
+    return {(int(n), pull) for pull, _, n in (name.rpartition("/attempt=") for name in folders)}
 
 
 def _as_pages(lines: DataFrame) -> DataFrame:

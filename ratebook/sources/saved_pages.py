@@ -1,24 +1,93 @@
-"""Pages that someone else took from the price service: a log of its responses, or plain files."""
+"""Pages that someone else took from the price service: a log of its responses, or plain files.
 
-from collections.abc import Sequence
+All answers are at hand, so nothing has to be fetched link by link. Which of them a client would
+have taken is worked out from their facts alone. The bodies then go from the scan straight into the
+landing zone, a bounded set of files at a time, and are not shuffled.
+"""
+
+import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.groups import first_per_group, top_per_group
-from ratebook.operators.links import follow_links
-from ratebook.operators.pages import page_facts
-from ratebook.schemas import FEED_PAGES
-from ratebook.sources.feed import FETCHED_PAGES, REQUESTS_PER_FETCH, TIMEOUT_SECONDS
-from ratebook.sources.scratch import materialize
+from ratebook.operators.links import with_page_numbers
+from ratebook.operators.pages import scanned_pages
+from ratebook.schemas import FEED_PAGES, LONG, schema_of
+from ratebook.sources.attempts import Attempt
+from ratebook.sources.feed import REQUESTS_PER_FETCH, TIMEOUT_SECONDS
+from ratebook.sources.scratch import Scratch
+
+# About so many pages, up to half a terabyte of bodies, are committed at a time.
+PAGES_PER_STEP = 1_000_000
 
 _URL = ["currency_code", "page_url"]
+# Where an answer lies, which tells even copies apart: a hash of its file's path, and its row.
+_PLACE = ["file", "row"]
+_ANSWERS = schema_of(FEED_PAGES, file=LONG, row=LONG)
+
+
+class SavedPages(ABC):
+    """Answers to requests, from which a download is worked out."""
+
+    requests_per_fetch: int
+
+    @abstractmethod
+    def answers(self, spark: SparkSession) -> DataFrame:
+        """Pages with their `file` and `row`, whose `page_id` orders the answers for one URL."""
+
+    def facts(self, answers: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each answer once, with its body only if that is unreadable."""
+        return scratch.keep(first_per_group(scanned_pages(answers), ["page_id"], _PLACE))
+
+    def download(self, attempt: Attempt) -> None:
+        """See `PageSource`."""
+        answers, landed = self.answers(attempt.spark), attempt.fetches().where("readable")
+        answers = answers.to(_ANSWERS).where(F.col("currency_code").isin(attempt.currencies))
+        with Scratch(attempt.spark) as scratch:
+            outcomes = self._outcomes(self.facts(answers, scratch), landed)
+            reached = scratch.keep(with_page_numbers(outcomes))
+            by_currency = reached.groupBy("currency_code")
+            pulls = by_currency.agg(F.every("readable"), F.count_if("is_start")).collect()
+            whole = {currency for currency, is_whole, _ in pulls if is_whole}
+            complete = list(takewhile(lambda currency: currency in whole, attempt.currencies))
+            begun = attempt.currencies[: len(complete) + 1]
+            attempt.begin(begun)
+            is_begun, chains = F.col("currency_code").isin(begun), sum(n for *_, n in pulls)
+            new = reached.where(is_begun & (F.col("requests") > 0))
+            fetches = scratch.keep(_with_page_ids(new, landed, attempt, chains))
+            _commit_in_steps(attempt, fetches, answers.where(is_begun))
+        attempt.complete(complete)
+
+    def _outcomes(self, facts: DataFrame, landed: DataFrame) -> DataFrame:
+        """What a fetch of each URL would come to, and the `requests` that it would take.
+
+        A page that has landed takes none. A URL that is only linked to fails like one whose answers
+        are all bad.
+        """
+        patience = self.requests_per_fetch
+        tried = top_per_group(facts, _URL, ["page_id"], patience, "requests")
+        known = tried.drop("page_id", "is_start").unionByName(
+            landed.selectExpr(*_URL, "readable", "next_page_link", "0 AS requests"),
+            allowMissingColumns=True,
+        )
+        linked = known.selectExpr("currency_code", "next_page_link AS page_url").dropna()
+        mentioned = known.unionByName(linked, allowMissingColumns=True)
+        best = first_per_group(mentioned, _URL, [F.desc_nulls_last("readable"), "requests"])
+        starts = facts.where("is_start").select(*_URL, "is_start").distinct()
+        return (
+            best.withColumn("requests", F.expr(f"if(readable, requests, {patience})"))
+            .join(starts, _URL, "left")
+            .fillna(False, ["is_start", "readable"])
+        )
 
 
 @dataclass(frozen=True)
-class ResponseLog:
-    """A table of what the service answered to the successive requests for each URL.
+class ResponseLog(SavedPages):
+    """A Parquet table of what the service answered to the successive requests for each URL.
 
     It yields the pages that a client with this patience gets: for every URL that links lead to,
     the first of its first few responses that is in time, no error and a readable page.
@@ -28,25 +97,20 @@ class ResponseLog:
     timeout_seconds: float = TIMEOUT_SECONDS
     requests_per_fetch: int = REQUESTS_PER_FETCH
 
-    def pages(self, spark: SparkSession, currencies: Sequence[str]) -> DataFrame:
-        """A page that never came through is unreadable. Only facts, no bodies, are ranked."""
+    def answers(self, spark: SparkSession) -> DataFrame:
         in_time = F.zeroifnull("wait_ms") <= 1000 * self.timeout_seconds
-        answers = self.responses.where(F.col("currency_code").isin(currencies)).select(
+        return self.responses.select(
             *_URL,
             "is_start",
             F.col("response_id").alias("page_id"),
             F.when((F.col("http_status") < 400) & in_time, F.col("body")).alias("body"),
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row"),
         )
-        facts = _facts(answers)
-        tried = top_per_group(facts, _URL, ["page_id"], self.requests_per_fetch, "request")
-        taken = first_per_group(tried, _URL, [F.desc("readable"), "request"]).drop("is_start")
-        starts = facts.groupBy(_URL).agg(F.bool_or("is_start").alias("is_start"))
-        reached = follow_links(taken.join(starts, _URL)).select("page_id", "page_no")
-        return _as_fetched(answers.join(materialize(reached), "page_id"))
 
 
 @dataclass(frozen=True)
-class PageFiles:
+class PageFiles(SavedPages):
     """A folder with one JSON document per page, as the service sent it.
 
     The files are `<currency>/<n>.json`, with any prefix before the number, and count from 1 in the
@@ -55,28 +119,53 @@ class PageFiles:
     """
 
     folder: str
+    requests_per_fetch = 1
 
-    def pages(self, spark: SparkSession, currencies: Sequence[str]) -> DataFrame:
-        """A page's URL is the link of the one before it, or else the path of its file."""
+    def answers(self, spark: SparkSession) -> DataFrame:
         files = spark.read.text(
             self.folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
         ).selectExpr("_metadata.file_path AS page_url", "value AS body")
-        pages = files.selectExpr(
+        return files.selectExpr(
             "*",
-            "xxhash64(page_url) AS page_id",
             "split_part(page_url, '/', -2) AS currency_code",
-            r"try_cast(regexp_extract(page_url, r'(\d+)\.json$') AS INT) AS page_no",
-        ).where(F.col("currency_code").isin(currencies) & F.isnotnull("page_no"))
-        links = _facts(pages.withColumn("page_id", F.col("page_no"))).selectExpr(
-            "currency_code", "int(page_id) + 1 AS page_no", "next_page_link"
+            "xxhash64(page_url) AS page_id",
+            "xxhash64(page_url) AS file",
+            "0L AS row",
         )
-        linked = pages.join(links, ["currency_code", "page_no"], "left")
-        return _as_fetched(linked.withColumn("page_url", F.coalesce("next_page_link", "page_url")))
 
+    def facts(self, answers: DataFrame, scratch: Scratch) -> DataFrame:
+        """A page's URL is the link of the one before it, or else the path of its file."""
+        number = F.expr(r"try_cast(regexp_extract(page_url, r'(\d+)\.json$') AS INT)")
+        files = super().facts(answers, scratch).withColumn("number", number).dropna(subset="number")
+        links = files.selectExpr("currency_code", "number + 1 AS number", "next_page_link AS link")
+        named = {"page_url": F.coalesce("link", "page_url"), "is_start": F.col("number") == 1}
+        return files.join(links, ["currency_code", "number"], "left").withColumns(named)
 
-def _facts(pages: DataFrame) -> DataFrame:
-    return materialize(page_facts(pages.withColumn("snapshot_id", F.lit("")).to(FEED_PAGES)))
 
+def _with_page_ids(new: DataFrame, landed: DataFrame, attempt: Attempt, chains: int) -> DataFrame:
+    """Per `page_no`, the new fetches take the ids that landed pages have left, in order of URL.
+
+    Pages have one link each, so no `page_no` has more pages than there are chains.
+    """
 
-def _as_fetched(pages: DataFrame) -> DataFrame:
-    return pages.withColumnRenamed("page_id", "fetch_id").to(FETCHED_PAGES)
+    def ranked(rows: DataFrame, *order: str) -> DataFrame:
+        depth = Window.partitionBy("page_no").orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(depth) - 1)
+
+    seats = ranked(new.select("page_no").union(landed.select("page_no")), "page_no")
+    ids = seats.select("page_no", attempt.page_id(F.col("rank"), chains).alias("page_id"))
+    free = ranked(ids.join(landed, "page_id", "left_anti"), "page_id")
+    return ranked(new, *_URL).join(free, ["page_no", "rank"])
+
+
+def _commit_in_steps(attempt: Attempt, fetches: DataFrame, answers: DataFrame) -> None:
+    """Each step scans only its own files, to which the places of its pages are broadcast."""
+    steps = math.ceil(fetches.count() / PAGES_PER_STEP)
+    for number in range(steps):
+        in_step = F.pmod(F.zeroifnull("file"), steps) == number
+        step = fetches.where(in_step)
+        taken = step.where("readable").select(*_PLACE, "page_id", "page_url", "page_no")
+        # Only if single files hold millions of pages is a step too large for that.
+        if step.count() <= 2 * PAGES_PER_STEP:
+            taken = F.broadcast(taken)
+        attempt.commit(step, answers.where(in_step).drop("page_id", "page_url").join(taken, _PLACE))

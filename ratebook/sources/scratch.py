@@ -37,11 +37,11 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._path = new_folder(spark, "scratch")
+        self.path = new_folder(spark, "scratch")
 
     def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back, free of their lineage and with a known size."""
-        path = f"{self._path}/{uuid4().hex}"
+        path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -49,7 +49,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        _remove(self._spark, self._path)
+        _remove(self._spark, self.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -148,4 +148,27 @@ def write_odd_tables(folder: Path, seed: int) -> str:
                 for number in range(500)
             ]
         ),
+        service_responses=with_copies(_responses(draw)),
+        reissued_prices=[
+            price(meter, start, pick(AMOUNTS), currency, pick(TIMES[4:7]), **names())
+            | {"service_name": pick([None, ""]), "arm_region_name": pick(["north", "North "])}
+            for meter, start, currency in sorted(
+                {(f"r{draw.randrange(200)}", pick(TIMES), pick(CURRENCIES)) for _ in range(700)}
+            )
+        ],
     )
+
+
+def _responses(draw: random.Random) -> list[dict]:
+    """Chains that meet and circle. All of USD comes through in the end, but not all of EUR."""
+    rows, failures = [], [(None, 5, None), (404, 5, "{}"), (200, 120_001, "{}"), (200, 5, "[]")]
+    for currency, number in product(["USD", "EUR", "GBP", "usd"], range(12)):
+        link = f"u{min(number + draw.choice([1, 1, 3]), 11) if number < 11 else 4}"
+        link = "gone" if (currency, number) == ("EUR", 11) else link
+        text = json.dumps({"Items": [{"skuName": "é"}] * number, "NextPageLink": link})
+        answers = draw.choices(failures, k=draw.choice([0, 0, 1, 2, 4]))
+        for answer in [*answers, (399, draw.choice([None, 120_000]), text), (200, 5, "{}")]:
+            request = {"currency_code": currency, "page_url": f"u{number}", "is_start": number < 3}
+            response = dict(zip(["http_status", "wait_ms", "body"], answer))
+            rows.append({"response_id": 3 * len(rows), **request, **response})
+    return rows

@@ -45,5 +45,8 @@ def test_a_published_store_is_refreshed_from_page_files(spark, store, tmp_path):
     folders = ["--landing", f"{tmp_path}/landing", "--page-files", f"{tmp_path}/pages"]
     assert main(["publish", "--store", store.path, "--database", "refreshed"]) == 0
     assert main(["refresh", "--store", store.path, *folders, "--currencies=USD", "--maintain"]) == 0
-    assert values(spark.table("refreshed.current_prices"), "retail_price") == [(4,)]
+    assert main(["index", "--store", store.path, "--database", "refreshed"]) == 0
+    for kind in ("", "folded_", "bucketed_"):
+        assert values(spark.table(f"refreshed.{kind}current_prices"), "retail_price") == [(4,)]
+    assert main(["counts", "--store", store.path]) == 0
     assert superseded_folders(store.runs) == []

@@ -1,4 +1,4 @@
-"""The download, against a made-up price service that answers in place of the network."""
+"""The download, against made-up answers, mirrors of linked files and logs of responses."""
 
 import io
 import json
@@ -6,9 +6,11 @@ import time
 from collections import defaultdict
 from contextlib import suppress
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from urllib3 import HTTPConnectionPool, HTTPResponse
 from urllib3.exceptions import ReadTimeoutError
 
@@ -16,13 +18,17 @@ from ratebook.plans.download import download_and_load, download_snapshot
 from ratebook.plans.snapshot_load import load_snapshot
 from ratebook.queries import operations
 from ratebook.queries.duckdb_sql import statement
-from ratebook.sources.feed import PriceService
-from ratebook.sources.landing import read_landed_pages
+from ratebook.sources import saved_pages
+from ratebook.sources.attempts import Attempt
+from ratebook.sources.feed import Fetch, PriceService
+from ratebook.sources.inputs import read_table
+from ratebook.sources.landing import read_landed_pages, stream_landed_pages
+from ratebook.sources.live_feed import LiveFeed
 from ratebook.sources.saved_pages import PageFiles, ResponseLog
-from tests.support import at, body, duck, mapping, page, values, write_tables
+from ratebook.streaming.progress import RunProgress
+from tests.support import at, body, duck, mapping, page, shuffled_columns, values, write_tables
 
 SERVICE = PriceService("https://catalog.example/prices", timeout_seconds=7)
-(USD,), (EUR,) = SERVICE.start_urls("USD"), SERVICE.start_urls("EUR")
 NOW = at("2027-01-01T01:00")
 
 
@@ -49,12 +55,37 @@ def landing(tmp_path) -> str:
     return str(tmp_path / "landing")
 
 
-def serving(site: dict, **options) -> PriceService:
-    class CannedService(PriceService):
-        def fetch(self, session, url):
-            return site.get(url)
+@pytest.fixture
+def recorded(spark, tmp_path):
+    """Builds a log in which each URL, `<currency>/<n>`, answers with one body; 1 is a start."""
+    logs = count()
+
+    def build(site: dict) -> ResponseLog:
+        rows = [
+            {"response_id": n, "page_url": url, "http_status": 200, "body": text}
+            | {"currency_code": url[:3], "is_start": url.endswith("/1")}
+            for n, (url, text) in enumerate(site.items())
+        ]
+        data_dir = write_tables(tmp_path / f"log{next(logs)}", service_responses=rows * 2)
+        return ResponseLog(read_table(spark, data_dir, "service_responses"))
+
+    return build
+
+
+def mirror(site: dict) -> None:
+    for url, text in site.items():
+        Path(url.removeprefix("file://")).write_text(text)
 
-    return CannedService(SERVICE.base_url, **options)
+
+def stop_after(commits: int, monkeypatch) -> None:
+    commit, calls = Attempt.commit, count(1)
+
+    def commit_or_stop(attempt, fetches, pages):
+        if next(calls) == commits + 1:
+            raise OSError("power cut")
+        commit(attempt, fetches, pages)
+
+    monkeypatch.setattr(Attempt, "commit", commit_or_stop)
 
 
 def test_each_slice_starts_a_chain():
@@ -72,7 +103,8 @@ def test_busy_answers_and_timeouts_are_retried_with_growing_pauses(answers):
     queue, timeouts, pauses = answers
     first, second = body(link="https://catalog.example/2"), body(("é", 1), link=SERVICE.base_url)
     queue += [(429, ""), (None, ""), (503, ""), (200, first), (200, second)]
-    assert [text for _, text in SERVICE.walk(SERVICE.base_url)] == [first, second]
+    fetches = [(fetch.requests, fetch.body) for fetch in SERVICE.walk(SERVICE.base_url)]
+    assert fetches == [(4, first), (1, second)]
     assert pauses == [2, 4, 8] and set(timeouts) == {7}
 
 
@@ -81,7 +113,7 @@ def test_dropped_and_unreadable_bodies_are_retried(answers):
     whole = body(("a", 1))
     queue += [(200, whole[:9], ("Content-Length", "99")), (200, "<html>"), (200, whole[:-1])]
     queue += [(429, "", ("Retry-After", "50")), (200, whole)]
-    assert list(SERVICE.walk(SERVICE.base_url)) == [(SERVICE.base_url, whole)]
+    assert list(SERVICE.walk(SERVICE.base_url)) == [Fetch(SERVICE.base_url, 5, whole, 1)]
     assert pauses == [2, 4, 8, 50]
 
 
@@ -89,61 +121,106 @@ def test_dropped_and_unreadable_bodies_are_retried(answers):
 def test_a_page_that_cannot_be_had_ends_its_chain(answers, failures):
     queue, _, _ = answers
     queue += failures
-    assert list(SERVICE.walk(SERVICE.base_url)) == [(SERVICE.base_url, None)]
+    assert list(SERVICE.walk(SERVICE.base_url)) == [Fetch(SERVICE.base_url, 5)]
     assert not queue
 
 
-def test_only_complete_pulls_land_and_a_later_attempt_adds_the_rest(spark, store, landing):
-    site = {
-        USD: body(("a", 1), link="more"),
-        "more": body(("a", 2)),
-        EUR: body(("a", 3), link="down"),
-    }
-    service = serving(site)
-    pulls = download_snapshot(store, service, landing, clock=lambda: at("2027-01-01T01:00"))
-    assert values(pulls, "currency_code", "pages", "landed", "status") == [
-        ("EUR", 2, False, "FAILED"),
-        ("USD", 2, True, "RUNNING"),
+def test_a_link_from_the_network_never_opens_a_file(answers, tmp_path):
+    mirror({f"file://{tmp_path}/private": "{}"})
+    answers[0].append((200, body(link=f"file://{tmp_path}/private")))
+    assert [fetch.body is None for fetch in SERVICE.walk(SERVICE.base_url)] == [False, True]
+
+
+def test_a_stopped_stream_resumes_and_fetches_no_page_again(store, landing, tmp_path, monkeypatch):
+    service = PriceService(f"file://{tmp_path}/prices", backoff_seconds=0)
+    urls = [*service.start_urls("USD"), *(f"file://{tmp_path}/{n}" for n in (2, 3))]
+    site = {url: body(("a", n), link=urls[(n + 1) % 3]) for n, url in enumerate(urls)}
+    mirror(site)
+    stop_after(1, monkeypatch)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        download_snapshot(store, LiveFeed(service), landing, clock=lambda: NOW)
+    assert read_landed_pages(store.spark, landing).isEmpty()
+
+    mirror({urls[0]: "corrupted for the test, so that any further request for it fails"})
+    attempt = download_snapshot(store, LiveFeed(service), landing, clock=lambda: NOW, resume=True)
+    landed = values(read_landed_pages(store.spark, landing), "page_id", "page_url", "body")
+    assert [row[1:] for row in landed] == list(site.items())
+    assert values(attempt.fetches(), "currency_code", "page_no", "pass_no", "requests") == [
+        ("EUR", 1, 2, 5),
+        ("USD", 1, 1, 1),
+        ("USD", 2, 2, 1),
+        ("USD", 3, 2, 1),
     ]
-    assert values(store.rejected_pages.read(), "page_url") == [("down",)]
+    assert values(store.runs.read(), "status", "item_count") == [("FAILED", 0), ("RUNNING", None)]
 
-    site["down"] = body()
-    download_snapshot(store, service, landing, ["EUR"], lambda: at("2027-01-01T01:10"))
-    load_snapshot(store, read_landed_pages(spark, landing), clock=lambda: at("2027-01-01T01:30"))
-    assert mapping(store.prices.read(), "currency_code", "retail_price") == {"USD": 2, "EUR": 3}
-    assert values(store.runs.read(), "status") == [("SUCCEEDED",)] * 2
 
+@pytest.mark.parametrize("pages_per_commit", [1, 5])
+def test_chains_that_meet_land_their_pages_once(store, landing, tmp_path, pages_per_commit):
+    service = PriceService(f"file://{tmp_path}/prices", slices=["z", "y"])
+    mirror({f"file://{tmp_path}/last": body(("b", 3))})
+    for amount, url in enumerate(service.start_urls("USD")):
+        mirror({url: body(("a", amount), ("b", amount), link=f"file://{tmp_path}/last")})
+    source = LiveFeed(service, pages_per_commit)
+    (outcome,) = download_and_load(store, source, landing, ["USD"], clock=lambda: NOW)
+    assert outcome.item_count == 5
+    assert mapping(store.prices.read(), "meter_id", "retail_price") == {"a": 0, "b": 3}
 
-def test_a_clean_download_repairs_a_bad_one_and_doubles_nothing(spark, store, landing):
-    for amount in ("n/a", 2, 2):
-        service = serving({USD: body(("a", 1), ("b", amount))})
-        download_snapshot(store, service, landing, ["USD"], lambda: NOW)
+
+def test_saved_pages_resume_after_any_step_in_their_order(store, landing, tmp_path, monkeypatch):
+    (tmp_path / "saved/USD").mkdir(parents=True)
+    bodies = [body(("a", n), link=f"page {n + 1}" if n < 30 else None) for n in range(1, 31)]
+    for number, text in enumerate(bodies, 1):
+        (tmp_path / f"saved/USD/{number}.json").write_text(text)
+    monkeypatch.setattr(saved_pages, "PAGES_PER_STEP", 15)
+    stop_after(1, monkeypatch)
+    arguments = store, PageFiles(f"{tmp_path}/saved"), landing, ["USD"], lambda: NOW
+    with pytest.raises(OSError, match="power cut"):
+        download_snapshot(*arguments)
+    attempt = download_snapshot(*arguments, resume=True)
+    assert list(mapping(attempt.pages(), "page_id", "body").values()) == bodies
+    assert set(mapping(attempt.fetches(), "page_no", "pass_no").values()) == {1, 2}
+    streamed = RunProgress(store.spark).catch_up(stream_landed_pages(store.spark, landing))
+    assert values(streamed, "currency_code", "pages", "is_complete") == [("USD", 30, True)]
+    with pytest.raises(ValueError, match="only be resumed for"):
+        download_snapshot(*arguments[:3], ["EUR"], lambda: NOW, resume=True)
+
+
+def test_bodies_land_once_and_are_never_shuffled(store, landing, recorded, settings, monkeypatch):
+    commit, shuffled = Attempt.commit, []
+
+    def watched(attempt, fetches, pages):
+        shuffled.extend([*shuffled_columns(pages), *fetches.dropna(subset="body").collect()])
+        commit(attempt, fetches, pages)
+
+    monkeypatch.setattr(Attempt, "commit", watched)
+    site = {"USD/1": body(("a", 1), link="USD/2"), "USD/2": body()}
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        attempt = download_snapshot(store, recorded(site), landing, ["USD"], lambda: NOW)
+    assert mapping(attempt.pages(), "page_url", "body") == site and shuffled == []
+
+
+def test_a_load_takes_the_newest_download_that_came_through(spark, store, landing, recorded):
+    for amount, link in (("n/a", None), (2, None), (3, "USD/down")):
+        site = {"USD/1": body(("a", 1), ("b", amount), link=link)}
+        download_snapshot(store, recorded(site), landing, ["USD"], lambda: NOW)
+    assert values(store.rejected_pages.read(), "page_url") == [("USD/down",)]
     (outcome,) = load_snapshot(store, read_landed_pages(spark, landing), ["USD"], clock=lambda: NOW)
     assert str(outcome) == "USD: 2 items"
+    assert mapping(store.prices.read(), "meter_id", "retail_price") == {"a": 1, "b": 2}
 
 
-def test_one_call_keeps_its_month_and_loads_only_its_own_pages(store, landing):
+def test_one_call_keeps_its_month_and_loads_only_its_own_pages(store, landing, recorded):
     ticks = count()
 
     def clock():
         return at("2027-02-01") if next(ticks) else at("2027-01-31T23:59:59")
 
-    download_and_load(store, serving({USD: body(("a", 1))}), landing, ["USD"], clock=clock)
+    download_and_load(store, recorded({"USD/1": body(("a", 1))}), landing, ["USD"], clock=clock)
     assert values(store.runs.read(), "snapshot_id", "status") == [("202701", "SUCCEEDED")]
-    download_and_load(store, serving({EUR: body(("a", 1))}), landing, clock=lambda: NOW)
+    download_and_load(store, recorded({"EUR/1": body(("a", 1))}), landing, clock=lambda: NOW)
     assert values(store.runs.read(), "currency_code", "status") == [("USD", "FAILED")]
 
 
-def test_chains_that_meet_land_their_pages_once(store, landing):
-    site = {"last": body(("b", 3))}
-    service = serving(site, slices=["z", "y"])
-    for amount, url in enumerate(service.start_urls("USD")):
-        site[url] = body(("a", amount), ("b", amount), link="last")
-    (outcome,) = download_and_load(store, service, landing, ["USD"], clock=lambda: NOW)
-    assert outcome.item_count == 5
-    assert mapping(store.prices.read(), "meter_id", "retail_price") == {"a": 0, "b": 3}
-
-
 def test_page_files_load_and_a_torn_or_missing_one_fails_only_its_pull(store, landing, tmp_path):
     first, last = body(("a", 1), link="next").replace(", ", ",\n"), body(("a", 2))
     saved = {"USD/page-1": first, "USD/page-2": last, "EUR/1": first, "EUR/2": last[:30]}
@@ -151,14 +228,14 @@ def test_page_files_load_and_a_torn_or_missing_one_fails_only_its_pull(store, la
         (tmp_path / "saved" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "saved" / f"{name}.json").write_text(text)
     files = PageFiles(str(tmp_path / "saved"))
-    pulls = download_snapshot(store, files, landing, ["USD", "EUR", "GBP", "CHF"], lambda: NOW)
-    assert values(pulls.where("landed"), "currency_code", "pages") == [("USD", 2)]
-    assert values(store.rejected_pages.read(), "body") == [(last[:30],)]
+    attempt = download_snapshot(store, files, landing, ["USD", "GBP", "EUR"], lambda: NOW)
+    assert attempt.unfinished() == ["GBP", "EUR"] and attempt.pages().count() == 3
     download_and_load(store, files, landing, clock=lambda: NOW)
+    assert values(store.rejected_pages.read(), "body") == [(None,), (last[:30],)]
     assert mapping(store.prices.read(), "currency_code", "retail_price") == {"USD": 2}
 
 
-def test_a_response_log_is_read_with_a_clients_patience(spark, table):
+def test_a_response_log_is_read_with_a_clients_patience(spark, tmp_path):
     answers = [(200, 2001, "{}"), (None, None, None), (404, 5, "{}"), (200, 5, "{")]
     answers += [(200, 2000, body(("a", 1))), (200, 5, "{}")]
     rows = [
@@ -166,10 +243,12 @@ def test_a_response_log_is_read_with_a_clients_patience(spark, table):
         | dict(zip(["http_status", "wait_ms", "body"], answer))
         for n, answer in enumerate(answers)
     ]
-    log = table("service_responses", *rows, rows[0])
-    for requests, expected in ((5, body(("a", 1))), (4, None)):
-        pages = ResponseLog(log, 2, requests).pages(spark, ["USD"])
-        assert values(pages.distinct(), "page_no", "body") == [(1, expected)]
+    data_dir = write_tables(tmp_path, service_responses=[*rows, rows[0]])
+    for requests, expected in ((5, (5, 1, "RUNNING")), (4, (4, None, "FAILED"))):
+        fetched = operations.live_feed_download(
+            spark, data_dir, currencies=["USD"], timeout_seconds=2, requests_per_fetch=requests
+        )
+        assert values(fetched, "requests", "item_count", "run_status") == [expected]
 
 
 def test_a_refresh_equals_a_load_of_the_pages_that_a_plain_client_gets(spark, data_root, tmp_path):

@@ -28,10 +28,8 @@ def test_every_load_with_items_leaves_a_record(table, store):
     upsert_snapshot(store, table("feed_items", *ITEMS), "190001", at("2026-01-01"))
     pages = table("feed_pages", page(1, body(("a", 1), ("b", "n/a"))), page(2, body()))
     IncrementalIngest(store).add_batch(pages)
-    assert values(read_load_counts(store), "load_no", "job", "delivered_items", "invalid_items") == [
-        (1, "upsert", 3, 1),
-        (2, "stream", 2, 1),
-    ]
+    records = values(read_load_counts(store), "load_no", "job", "delivered_items", "invalid_items")
+    assert records == [(1, "upsert", 3, 1), (2, "stream", 2, 1)]
 
 
 def test_a_record_that_cannot_be_written_stops_nothing(table, store, monkeypatch, caplog):

@@ -16,7 +16,7 @@ COLUMNS = dict(
     line.split(": ", 1)
     for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
 )
-ROWS_WITHOUT_DATA = {"approx_catalog_counts": 1, "download_and_load": 6, "live_feed_download": 6}
+ROWS_WITHOUT_DATA = {"approx_catalog_counts": 1, "download_and_load": 6}
 
 SPLITTING_QUERIES = [
     "currency_price_audit",
@@ -113,7 +113,7 @@ def test_query_shuffles_once(spark, data_root, name):
 @pytest.mark.parametrize("name", ["batch_price_search", "top_price_movers", "resolve_winners"])
 def test_top_rows_are_trimmed_before_the_shuffle(spark, data_root, name):
     plan = plan_text(QUERIES[name](spark, f"{data_root}/sf0.001"))
-    assert re.search(r"row_number\(\), \d+, Partial", plan)
+    assert re.search(r"(row_number|dense_rank)\(.*\), \d+, Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["price_periods", "price_outliers"])
