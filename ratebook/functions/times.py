@@ -30,7 +30,12 @@ def snapshot_id_at(moment: datetime) -> str:
 
 def time_literal(moment: datetime) -> Column:
     """`moment` as a constant of the type that the tables use."""
-    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
+    return F.expr(time_sql(moment))
+
+
+def time_sql(moment: datetime) -> str:
+    """The same constant as SQL."""
+    return f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'"
 
 
 def boundaries_between(start: str, end: str, unit_seconds: int) -> Column:

@@ -5,9 +5,11 @@ second copy is therefore sorted along a Z-order curve through the five columns,
 the files, row groups and pages whose range cannot match. Conditions on several of them multiply.
 
 Names compare folded, which Parquet cannot do. So the copy holds a hash of each folded name, which
-is both its coordinate on the curve and the column that a lookup filters on first.
+is both its coordinate on the curve and the column that a lookup filters on first. It holds the
+start as a number too, because Spark hands no condition on a zone-less time down to Parquet.
 """
 
+import operator
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.names import folded, is_named
-from ratebook.functions.times import epoch_micros, time_literal
+from ratebook.functions.times import epoch_micros, time_literal, time_sql
 from ratebook.functions.z_order import z_value
 from ratebook.operators.prices import in_currency, of_meter
 from ratebook.schemas import CLUSTERED_NAMES, PRICE_KEY, RETAIL_PRICES
@@ -67,21 +69,22 @@ def find_prices(store: PriceStore, lookup: Lookup) -> DataFrame:
     They come from the price table itself for one meter, which is cheapest there, and whenever the
     copy is missing or out of date. The rows are the same either way.
     """
-    start = F.col("effective_start_date")
     wanted = {name: value for name, value in lookup._asdict().items() if value is not None}
-    names = {name: wanted[name] for name in ("service_family", *CLUSTERED_NAMES) if name in wanted}
-    conditions = [is_named(name, value) for name, value in names.items()]
-    if lookup.starts_from:
-        conditions.append(start >= time_literal(lookup.starts_from))
-    if lookup.starts_before:
-        conditions.append(start < time_literal(lookup.starts_before))
+    # Each shortcut follows from a condition, in a form that Parquet can test on the copy.
+    conditions, shortcuts = [], []
+    for name in wanted.keys() & {"service_family", *CLUSTERED_NAMES}:
+        conditions.append(is_named(name, wanted[name]))
+    for name in wanted.keys() & CLUSTERED_NAMES:
+        shortcuts.append(F.col(f"{name}_hash") == _name_hash(F.lit(wanted[name])))
+    for limit, holds in ((lookup.starts_from, operator.ge), (lookup.starts_before, operator.lt)):
+        if limit is not None:
+            conditions.append(holds(F.col("effective_start_date"), time_literal(limit)))
+            shortcuts.append(holds(F.col("start_micros"), epoch_micros(time_sql(limit))))
 
     if lookup.meter_id is not None:
         rows = of_meter(store.prices.read(), lookup.meter_id)
-    elif conditions and is_clustered(store):
-        rows = store.clustered_prices.read()
-        for name in names.keys() & CLUSTERED_NAMES:
-            conditions.append(F.col(f"{name}_hash") == _name_hash(F.lit(names[name])))
+    elif shortcuts and is_clustered(store):
+        rows = reduce(DataFrame.where, shortcuts, store.clustered_prices.read())
     else:
         rows = store.prices.read()
     if lookup.currency is not None:
@@ -104,7 +107,8 @@ def _in_z_order(prices: DataFrame) -> DataFrame:
 def _with_date_cells(prices: DataFrame) -> DataFrame:
     """The prices with `date_cell`, the quantile of their start, which stray dates cannot skew."""
     cells = 2**_COORDINATE_BITS
-    timed = prices.withColumn("time", epoch_micros("effective_start_date").cast("double"))
+    micros = epoch_micros("effective_start_date")
+    timed = prices.withColumns({"start_micros": micros, "time": micros.cast("double")})
     shares = F.expr(f"array({', '.join(f'{n / 256}D' for n in range(256))})")
     [quantiles] = timed.select(F.percentile_approx("time", shares)).first()
     splits = [-float("inf"), *sorted(set(quantiles or [0.0])), float("inf")]

@@ -160,7 +160,9 @@ PULLS = schema_of(snapshot_id=TEXT, currency_code=TEXT)
 
 # The names by which the clustered copy of the prices can skip data, and its hashes of them.
 CLUSTERED_NAMES = ("arm_region_name", "service_name", "product_name", "sku_name")
-CLUSTERED_PRICES = schema_of(RETAIL_PRICES, **{f"{name}_hash": INT for name in CLUSTERED_NAMES})
+CLUSTERED_PRICES = schema_of(
+    RETAIL_PRICES, start_micros=LONG, **{f"{name}_hash": INT for name in CLUSTERED_NAMES}
+)
 
 METER_NUMBERS = schema_of(meter_id=TEXT, meter_no=LONG)
 SUMMARY_PARTS = schema_of(
