@@ -1,19 +1,20 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
-Documents are reduced to line hashes. A shared line pairs a document with the first one that holds
-it, never with all holders, so there is at most one pair per line. Each pair is aligned by patience
-diff, and the common blocks are deleted from the later document. A long document takes part only
-with the stretch that a pair's blocks can lie in, so it may have as many partners as lines.
-
-An alignment misses blocks that changed places, and those whose lines first stood in different
-documents. So every block is also looked up by the short runs of lines that cover it, of which
-there are at most three per line and one for the whole text.
+Documents are reduced to line hashes. A shared line, or a short run of lines where one alone is too
+small to count, proposes its first holder as a partner, never all holders. Each document takes the
+partners of its rarest lines first, and further ones only for the lines that those leave over. So
+rarity decides whom a document is aligned with, but never whether a repeat goes.
+
+Each pair is then aligned by patience diff, and the common blocks are deleted from the later
+document. A pair is aligned stretch by stretch around its shared lines, so the work follows the
+repeated text, however long the documents are and however many partners they have.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -21,48 +22,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.columns import let, looked_up
+from ratebook.operators.skew import HeavyKeys
 from ratebook.sources.scratch import Scratch, materialize
 
+# Rows may share an id, so a document is an id together with a hash of the text.
+_DOCUMENT = ["doc_id", "digest"]
+# Shared lines with at most so many others between them, in both documents, are aligned together.
+_MAX_GAP_LINES = 8
 
-def dedup_lines(
-    docs: DataFrame, max_holders: int = 20, min_block_chars: int = 40, passage_chars: int = 100
-) -> DataFrame:
+
+def dedup_lines(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """`docs` with repeated blocks cut from `text`, and `removed_lines`, their numbers from 0.
 
     Lines end at a line feed and compare without surrounding blanks. A block of consecutive lines
     or a whole text is deleted if it has `min_block_chars` and any earlier document holds it,
-    wherever it stands and however often it was copied.
-
-    Only a stock phrase stays: a single line amid other text that is shorter than `passage_chars`
-    and that more than `max_holders` documents hold. It too goes where it is aligned with an
-    overlapping document, one that shares a rarer line or common ones of `passage_chars` in all.
+    wherever it stands and however often it was copied. Blank lines around a block stay.
 
     Earlier means a smaller id, and the first document with a line always keeps it. Repeated rows
     are one document and get the same result. Rows with a null id or a null or empty text pass
-    unchanged. Columns derived from the text are not updated.
+    unchanged, texts of any length are read whole, and an empty table stays empty. A column named
+    `removed_lines` is replaced; all others pass through, also those derived from the text.
     """
     text, digest = F.col("text"), F.xxhash64("text")
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.keep(
             docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-            .select("doc_id", digest.alias("digest"), trimmed.alias("lines"))
+            .select(F.col("doc_id").cast("long"), digest.alias("digest"), trimmed.alias("lines"))
             .selectExpr(
-                "doc_id",
-                "digest",
+                *_DOCUMENT,
                 "transform(lines, line -> xxhash64(line)) AS hashes",
                 "transform(lines, line -> length(line)) AS sizes",
             )
             .distinct()
         )
-        pairs = _overlapping_pairs(outlines, max_holders, passage_chars, scratch)
-        for side in ("earlier", "later"):
-            pairs = _with_stretch(pairs, side, outlines)
-        aligned = pairs.select("later.*", F.explode(_common_lines(min_block_chars)).alias("line"))
+        stretches = scratch.keep(
+            _shared_runs(outlines, min_block_chars, scratch)
+            .groupBy(_DOCUMENT)
+            .agg(F.collect_list(F.struct(*SharedRun._fields)).alias("runs"))
+            .select(*_DOCUMENT, F.explode(_stretches(F.col("runs"))).alias("runs"))
+        )
         removals = materialize(
-            aligned.selectExpr("doc_id", "digest", "start + line AS line")
-            .union(_repeated_lines(outlines, max_holders, min_block_chars, passage_chars, scratch))
-            .groupBy("doc_id", "digest")
+            _with_lines(stretches, outlines)
+            .select(*_DOCUMENT, F.explode(_aligned(min_block_chars)).alias("line"))
+            .groupBy(_DOCUMENT)
             .agg(F.sort_array(F.collect_set("line")).alias("lines"))
         )
     # Removals grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
@@ -76,6 +79,47 @@ def dedup_lines(
     return docs.withColumns(results).drop(found)
 
 
+class SharedRun(NamedTuple):
+    """The `lines` lines from `start` on, which first stood in a source, and how common they are."""
+
+    occurrences: int
+    source_id: int
+    source_digest: int
+    start: int
+    source_start: int
+    lines: int
+
+
+def partner_stretches(runs: Sequence[SharedRun]) -> list[list[SharedRun]]:
+    """The rarest runs that cover a document's shared lines, grouped by partner and nearness."""
+    chosen, covered = [], set()
+    for run in sorted(runs, key=lambda run: (run.occurrences, -run.lines, run)):
+        if not covered.issuperset(lines := range(run.start, run.start + run.lines)):
+            chosen.append(run)
+            covered.update(lines)
+
+    def goes_on(last: SharedRun, run: SharedRun) -> bool:
+        distance = max(run.start - last.start, abs(run.source_start - last.source_start))
+        return last[1:3] == run[1:3] and distance <= last.lines + _MAX_GAP_LINES
+
+    stretches = []
+    for run in sorted(chosen, key=lambda run: run[1:]):
+        if stretches and goes_on(stretches[-1][-1], run):
+            stretches[-1].append(run)
+        else:
+            stretches.append([run])
+    return stretches
+
+
+def common_blocks(earlier: Sequence, later: Sequence) -> list[list[int]]:
+    """The positions in `later` of each unbroken block of lines that patience diff aligns."""
+    # Within a block, both positions rise in step with the number of the match.
+    blocks = defaultdict(list)
+    for number, (earlier_line, line) in enumerate(patience_matches(earlier, later)):
+        blocks[earlier_line - number, line - number].append(line)
+    return list(blocks.values())
+
+
 def patience_matches(earlier: Sequence, later: Sequence) -> list[tuple[int, int]]:
     """The positions of the lines that patience diff aligns, rising in both sequences.
 
@@ -118,130 +162,98 @@ def _anchors(earlier: Sequence, later: Sequence) -> list[tuple[int, int]]:
     return anchors[::-1]
 
 
-def _overlapping_pairs(
-    outlines: DataFrame, max_holders: int, passage_chars: int, scratch: Scratch
-) -> DataFrame:
-    """The `earlier` and the `later` document of every pair that should be aligned.
-
-    Each has its `doc_id`, `digest`, `length` in lines, and the `first` and `last` of the lines
-    that brought the two together.
-    """
-    lines = (
-        outlines.withColumn("length", F.size("hashes"))
-        .selectExpr("*", "posexplode(arrays_zip(hashes, sizes)) AS (number, line)")
-        .withColumns({"hash": F.col("line.hashes"), "size": F.col("line.sizes")})
-        .where("size > 0")
-        .groupBy("doc_id", "digest", "length", "hash", "size")
-        .agg(F.min("number").alias("first"), F.max("number").alias("last"))
-        .selectExpr("hash", "size", "struct(doc_id, digest, length, first, last) AS later")
-    )
-    shared = scratch.keep(
-        lines.groupBy("hash")
-        .agg(F.min("later").alias("earlier"), F.count("*").alias("holders"))
-        .where("holders > 1")
+def _shared_runs(outlines: DataFrame, min_block_chars: int, scratch: Scratch) -> DataFrame:
+    """Each document with every `SharedRun` that an earlier one holds too."""
+    runs = scratch.keep(outlines.select(*_DOCUMENT, F.inline(_runs(min_block_chars))))
+    place = "struct(doc_id AS source_id, digest AS source_digest, start AS source_start)"
+    sources = scratch.keep(
+        runs.groupBy("hash")
+        .agg(F.expr(f"min({place}) AS first"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
+        .select("hash", "occurrences", "first.*")
     )
+    shared = HeavyKeys(runs, ["hash"]).join(runs, sources.hint("shuffle_hash"))
+    return shared.where("source_id < doc_id")
+
 
-    def spanning(side: str) -> Column:
-        return F.min(side).withField("last", F.max(f"{side}.last")).alias(side)
+def _stretches(runs: Column) -> Column:
+    fields = dict.fromkeys(SharedRun._fields, pa.int64())
 
+    @F.arrow_udf(f"array<array<struct<{', '.join(f'{name} long' for name in fields)}>>>")
+    def choose_partners(listed: pa.Array) -> pa.Array:
+        found = [partner_stretches([SharedRun(**run) for run in own.as_py()]) for own in listed]
+        return pa.array(found, pa.list_(pa.list_(pa.struct(fields))))
+
+    return choose_partners(runs)
+
+
+def _with_lines(stretches: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Stretches with the line hashes that their runs span, in the source and in the document."""
+
+    def spanned(lines: str, start: str) -> str:
+        first = f"array_min(runs.{start})"
+        end = f"array_max(transform(runs, run -> run.{start} + run.lines))"
+        return f"slice({lines}, {first} + 1, {end} - {first})"
+
+    source = ["source_id", "source_digest"]
+    stretches = stretches.selectExpr("*", *(f"runs[0].{name} AS {name}" for name in source))
+    sources = outlines.select(*_DOCUMENT, "hashes").toDF(*source, "hashes")
     return (
-        lines.join(shared, "hash")
-        .where("earlier.doc_id < later.doc_id")
-        .groupBy("earlier.doc_id", "earlier.digest", "later.doc_id", "later.digest")
-        .agg(
-            spanning("earlier"),
-            spanning("later"),
-            ((F.min("holders") <= max_holders) | (F.sum("size") >= passage_chars)).alias("overlap"),
+        HeavyKeys(stretches, source)
+        .join(stretches, sources.hint("merge"))
+        .selectExpr(*_DOCUMENT, "runs", f"{spanned('hashes', 'source_start')} AS earlier")
+        .join(outlines.hint("merge"), _DOCUMENT)
+        .selectExpr(
+            *_DOCUMENT,
+            "runs",
+            "earlier",
+            f"{spanned('hashes', 'start')} AS later",
+            f"{spanned('sizes', 'start')} AS sizes",
         )
-        .where("overlap")
-        .select("earlier", "later")
     )
 
 
-def _with_stretch(pairs: DataFrame, side: str, outlines: DataFrame) -> DataFrame:
-    """Add to one side of each pair its `hashes` and `sizes` to align, from line `start` on.
+def _aligned(min_block_chars: int) -> Column:
+    """The lines of a stretch that lie in large enough aligned blocks.
 
-    No common block is longer than the shorter document, so none reaches further than that from
-    the lines that made the pair.
+    One alignment keeps the order of both sides, so it misses blocks that have changed places. What
+    it leaves of a shared run is therefore aligned again, by itself.
     """
-    own, reach = F.col(side), F.least("earlier.length", "later.length")
-    start = F.greatest(own["first"] - reach, F.lit(0))
-    stretch = own.withField("start", start)
-    for name in ("hashes", "sizes"):
-        stretch = stretch.withField(name, F.slice(name, start + 1, own["last"] + reach - start))
-    is_own = [own[key] == F.col(key) for key in ("doc_id", "digest")]
-    return pairs.join(outlines, is_own).withColumn(side, stretch).select("earlier", "later")
-
-
-def _common_lines(min_block_chars: int) -> Column:
-    """For a pair of stretches, the later one's lines that lie in large enough aligned blocks."""
 
     def in_blocks(earlier: list[int], later: list[int], sizes: list[int]) -> Iterator[int]:
-        # Within a block, both positions rise in step with the number of the match.
-        blocks = defaultdict(list)
-        for number, (earlier_line, line) in enumerate(patience_matches(earlier, later)):
-            blocks[earlier_line - number, line - number].append(line)
-        for lines in blocks.values():
-            if sum(sizes[line] for line in lines) >= min_block_chars:
-                yield from lines
+        for block in common_blocks(earlier, later):
+            filled = [line for line in block if sizes[line]]
+            if filled and sum(sizes[line] for line in filled) >= min_block_chars:
+                yield from block if len(block) == len(later) else range(filled[0], filled[-1] + 1)
+
+    def in_stretch(runs: list[dict], earlier: list, later: list, sizes: list) -> list[int]:
+        first, source_first = (min(run[side] for run in runs) for side in ("start", "source_start"))
+        aligned = set(in_blocks(earlier, later, sizes))
+        for run in (SharedRun(**run) for run in runs):
+            a, b, n = run.source_start - source_first, run.start - first, run.lines
+            if not aligned.issuperset(range(b, b + n)):
+                again = in_blocks(earlier[a : a + n], later[b : b + n], sizes[b : b + n])
+                aligned.update(b + line for line in again)
+        return [first + line for line in aligned]
 
     @F.arrow_udf("array<int>")
-    def align(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
-        rows = zip(earlier, later, sizes)
-        pairs = ([lines.values.to_numpy().tolist() for lines in row] for row in rows)
-        return pa.array([list(in_blocks(*pair)) for pair in pairs], pa.list_(pa.int32()))
-
-    return align("earlier.hashes", "later.hashes", "later.sizes")
-
-
-def _repeated_lines(
-    outlines: DataFrame,
-    max_holders: int,
-    min_block_chars: int,
-    passage_chars: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """The `doc_id`, `digest` and `line` of all lines in runs that an earlier document holds."""
-    runs = scratch.keep(outlines.select("doc_id", "digest", F.inline(_runs(min_block_chars))))
-    shared = scratch.keep(
-        runs.groupBy("hash")
-        .agg(F.min("doc_id").alias("first_holder"), F.count_if("is_first").alias("holders"))
-        .where("holders > 1")
-    )
-    return (
-        runs.join(shared.hint("shuffle_hash"), "hash")
-        .where("first_holder < doc_id")
-        .where(f"NOT is_phrase OR holders <= {max_holders} OR size >= {passage_chars}")
-        .selectExpr("doc_id", "digest", "explode(sequence(first, last)) AS line")
-    )
+    def align(runs: pa.Array, earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
+        rows = ([part.as_py() for part in row] for row in zip(runs, earlier, later, sizes))
+        return pa.array([in_stretch(*row) for row in rows], pa.list_(pa.int32()))
 
+    return align("runs", "earlier", "later", "sizes")
 
-def _runs(min_block_chars: int) -> Column:
-    """The covering runs of an outline.
 
-    `is_first` marks one of the equal runs in a document, `is_phrase` a single line amid other text.
-    """
-    fields = {
-        "hash": pa.int64(),
-        "first": pa.int32(),
-        "last": pa.int32(),
-        "size": pa.int32(),
-        "is_first": pa.bool_(),
-        "is_phrase": pa.bool_(),
-    }
+def _runs(min_block_chars: int) -> Column:
+    """The covering runs of an outline, each with a `hash` of its line hashes."""
+    fields = {"hash": pa.int64(), "start": pa.int64(), "lines": pa.int64()}
 
     def described(hashes: Sequence[int], sizes: list[int]) -> Iterator[tuple]:
-        seen, total = set(), sum(sizes)
         for first, last in _covering_runs(sizes, min_block_chars):
-            run = xxhash.xxh3_64_intdigest(hashes[first : last + 1]) - 2**63
-            size = sum(sizes[first : last + 1])
-            yield run, first, last, size, run not in seen, first == last and size < total
-            seen.add(run)
-
-    @F.arrow_udf(
-        "array<struct<hash long, first int, last int, size int,"
-        "is_first boolean, is_phrase boolean>>"
-    )
+            lines = hashes[first : last + 1]
+            yield xxhash.xxh3_64_intdigest(lines) - 2**63, first, len(lines)
+
+    @F.arrow_udf("array<struct<hash long, start long, lines long>>")
     def hashed_runs(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = ([lines.values.to_numpy() for lines in row] for row in zip(hashes, sizes))
         runs = [list(described(lines, lengths.tolist())) for lines, lengths in rows]

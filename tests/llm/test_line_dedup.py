@@ -6,7 +6,8 @@ from itertools import combinations, pairwise
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ratebook.llm.line_dedup import dedup_lines, patience_matches
+from ratebook.llm import line_dedup
+from ratebook.llm.line_dedup import SharedRun, dedup_lines, partner_stretches, patience_matches
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import mapping, values
 
@@ -40,18 +41,29 @@ def test_a_shared_block_leaves_the_later_document_only(spark):
     assert texts_after(spark, texts) == [texts[0], f"{own[2]}\n{own[3]}", texts[2]]
 
 
-def test_passages_and_copies_go_however_common_but_a_stock_phrase_stays(spark):
-    phrase = "All rights reserved by whoever wrote this text."
-    passage, copied = prose("passage", 60, 60), prose("copy", 60, 3)
-    with_phrase = [f"{prose(n)}\n{phrase}" for n in range(30)]
-    with_passage = [f"{passage}\n{prose(n)}" for n in range(30, 60)]
-    assert texts_after(spark, [*with_phrase, *with_passage, *[copied] * 30]) == [
-        *with_phrase,
-        with_passage[0],
-        *map(prose, range(31, 60)),
-        copied,
-        *[""] * 29,
-    ]
+def test_phrases_passages_and_copies_go_alike_at_any_number_of_holders(spark, split_heavy_keys):
+    texts, expected = [], []
+    for holders in (20, 21, 2000):
+        phrase = f"All rights reserved by the {holders} who wrote this text."
+        passage, copied = prose(f"passage {holders}", 60, 60), prose(f"copy {holders}", 60, 3)
+        own = [f"{holders}/{n}" for n in range(holders)]
+        texts += [*(f"{passage}\n{text}\n{phrase}" for text in own), *[copied] * holders]
+        expected += [f"{passage}\n{own[0]}\n{phrase}", *own[1:], copied, *[""] * (holders - 1)]
+    assert texts_after(spark, texts) == expected
+
+
+def test_every_deletion_comes_from_the_alignment(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda earlier, later: [])
+    assert texts_after(spark, [prose(0)] * 2) == [prose(0)] * 2
+
+
+def test_the_rarest_lines_choose_the_partners_and_far_lines_are_aligned_apart():
+    def run(occurrences: int, source: int, start: int, lines: int = 1) -> SharedRun:
+        return SharedRun(occurrences, source, 0, start, start, lines)
+
+    rare, near, far, common = run(2, 7, 0, 3), run(2, 7, 9), run(2, 7, 5000), run(900, 1, 3)
+    runs = [run(900, 1, 2), common, far, near, rare]
+    assert partner_stretches(runs) == [[common], [rare, near], [far]]
 
 
 def test_passages_that_changed_places_all_go(spark):
@@ -82,8 +94,8 @@ def test_a_common_passage_goes_though_its_lines_first_stood_in_different_documen
 
 def test_removals_equal_those_from_comparing_all_blocks(spark):
     draw = random.Random(0)
-    pool = [letter * size for letter, size in zip("abcde", [2, 9, 15, 24, 39])]
-    docs = [draw.choices(pool, k=draw.randint(1, 14)) for _ in range(300)]
+    pool = [letter * size for letter, size in zip("abcdefgh", [2, 9, 15, 24, 39, 40, 99, 150])]
+    docs = [draw.choices(pool, [9] * 5 + [1] * 3, k=draw.randint(1, 14)) for _ in range(300)]
     expected, earlier = [], set()
     for lines in docs:
         blocks = {(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
