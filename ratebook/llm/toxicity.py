@@ -3,7 +3,8 @@
 One dictionary is trained on toxic text and one on ordinary text. A toxic document is mostly
 ordinary too, and its few offensive words vanish in the noise of a long window. So a window is one
 word or the stem of one, which lets an insult be known in a form that was never labelled. The toxic
-dictionary learns only from the windows that set toxic documents apart.
+dictionary learns only from the windows that set toxic documents apart. A long run without spaces
+is read as the overlapping words that start at each of its letters.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressionDict, ZstdCompressor, train_dictionary
 
-from ratebook.llm.batches import per_worker, pieces
+from ratebook.llm.batches import bounds_of, counted_out, per_worker, pieces
 from ratebook.llm.boosting import logistic
 from ratebook.llm.labelled import labelled_sample
-from ratebook.llm.words import LETTERS_AND_DIGITS, WordMemo, split_words
+from ratebook.llm.words import LETTERS_AND_DIGITS, WordMemo, Words, split_words
 from ratebook.session import run_together
 from ratebook.sources.scratch import Scratch
 
@@ -29,12 +30,14 @@ _FOLDS = 3
 _LEVEL = 19
 _DICTIONARY_BYTES = 2**17
 _STEM_LETTERS = (5, 7)
-# A longer word is learned through its stems.
-_MAX_TRAINING_WINDOW_BYTES = 64
-# How often a small sample is repeated, at most, to give the trainer enough text.
+# A longer run is cut into overlapping words, which are just long enough to have both stems.
+_MAX_WORD_BYTES = 64
+_CUT_LETTERS = max(_STEM_LETTERS) + 1
+# How often a window is drawn, at most, for each document that holds it.
 _MAX_REPEATS = 10
 _WINDOWS_PER_SAMPLE = 64
-_MIN_SAMPLES = 20
+# The trainer needs some amount of text, so a shorter one is read again and again.
+_MIN_TRAINING_WINDOWS = 20 * _WINDOWS_PER_SAMPLE
 
 # A window is toxic text if toxic documents hold it this many times as often as others do, and
 # the log-likelihood ratio says that this is no accident.
@@ -101,7 +104,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with `score`, the probability that the whole text is toxic. Nothing is shuffled.
 
     The score depends on the text alone, so repeated rows score alike. A word counts once per
-    text. An empty or null text has no windows and gets the score of no evidence.
+    text. An empty or null text has no windows and gets the score of no evidence, and an empty
+    table stays empty. A column named `score` is replaced.
     """
     evidence = _evidence(docs.sparkSession, model.dictionaries)
     terms = F.zip_with(evidence, F.lit(model.weights.tolist()), lambda x, weight: x * weight)
@@ -109,6 +113,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
+def _words_of(texts: pa.Array) -> Words:
+    """The words of some texts, with the overlapping pieces of every long run in its place."""
+    words = split_words(texts, LETTERS_AND_DIGITS)
+    is_long = pc.greater(pc.binary_length(words.distinct), _MAX_WORD_BYTES)
+    cut = [
+        " ".join(run[n : n + _CUT_LETTERS] for n in range(len(run) - min(_STEM_LETTERS)))
+        for run in words.distinct.filter(is_long).to_pylist()
+    ]
+    spaced = pc.replace_with_mask(words.distinct, is_long, pa.array(cut, pa.string()))
+    parts = Words.of(pc.split_pattern(spaced, " "))
+    counts = np.diff(parts.bounds)[words.codes]
+    whole, places = counted_out(counts)
+    codes = parts.codes[parts.bounds[words.codes[whole]] + places]
+    return Words(parts.distinct, codes, bounds_of(counts)[words.bounds])
+
+
 def _windows(words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
     """The distinct windows of some words, and for each word where it and its stems are in them."""
     stems = (pc.replace_substring_regex(words, f"^(.{{{n}}}).+", r"\1-") for n in _STEM_LETTERS)
@@ -122,7 +142,6 @@ def _window_counts(sample: DataFrame) -> DataFrame:
     cells = (F.expr(f"sum(if(cell = {cell}, holders, 0))") for cell in range(2 * _FOLDS))
     return (
         sample.mapInArrow(_count_holders, "window binary, cell long, holders long")
-        .where(F.length("window") <= _MAX_TRAINING_WINDOW_BYTES)
         .groupBy("window")
         .agg(F.array(*cells).alias("holders"))
     )
@@ -131,7 +150,7 @@ def _window_counts(sample: DataFrame) -> DataFrame:
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents that hold each window, per `cell`: twice the fold plus the label."""
     for piece in pieces(batches, "text"):
-        words = split_words(piece["text"], LETTERS_AND_DIGITS)
+        words = _words_of(piece["text"])
         windows, of_word = _windows(words.distinct)
         cells = 2 * piece["fold"].to_numpy() + piece["label"].to_numpy()
         texts, codes = _distinct_pairs(words.owners()[:, None], of_word[words.codes])[:2]
@@ -185,11 +204,10 @@ def _train_dictionaries(divided: DataFrame, text_windows: int) -> Dictionaries:
 
 
 def _train_dictionary(windows: np.ndarray, repeats: np.ndarray) -> bytes:
-    text = np.random.default_rng(0).permutation(np.repeat(windows, repeats))
+    # The empty window keeps the text from being empty itself.
+    text = np.random.default_rng(0).permutation(np.append(np.repeat(windows, repeats), b""))
+    text = np.resize(text, max(len(text), _MIN_TRAINING_WINDOWS))
     samples = [b"".join(map(_framed, some)) for some in batched(text, _WINDOWS_PER_SAMPLE)]
-    if len(samples) < _MIN_SAMPLES:
-        # The trainer refuses so little text, which can simply be the dictionary itself.
-        return b"".join(map(_framed, windows))
     return train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=3).as_bytes()
 
 
@@ -199,7 +217,7 @@ def _framed(window: bytes) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> ZstdCompressor:
-    loaded = ZstdCompressionDict(dictionary) if dictionary else None
+    loaded = ZstdCompressionDict(dictionary)
     return ZstdCompressor(_LEVEL, loaded, write_content_size=False, write_dict_id=False)
 
 
@@ -238,7 +256,7 @@ def _evidence(spark: SparkSession, dictionaries: Dictionaries) -> Column:
     @F.arrow_udf("array<double>")
     def compression_evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in pieces(batches):
-            words = split_words(texts, LETTERS_AND_DIGITS)
+            words = _words_of(texts)
             passed = memo()(words.distinct).to_numpy()
             hits = np.flatnonzero(passed[words.codes])
             owners, codes = _distinct_pairs(words.owners()[hits], words.codes[hits])[:2]

@@ -59,6 +59,17 @@ def test_insults_are_learned_however_many_words_are_more_widespread(spark):
     assert values(found, "doc_id") == [(n,) for n in range(600, 900, 5)]
 
 
+def test_insults_inside_long_runs_without_spaces_are_learned_and_found(spark):
+    def unspaced(seed: int) -> str:
+        before, after = ("".join(filter(str.isalpha, prose(f"{seed}{side}", 40))) for side in "<>")
+        return before + (INSULTS[3 + seed % 3] if seed % 5 == 0 else "") + after
+
+    docs = documents(spark, list(map(unspaced, range(900))))
+    model = train_toxicity_model(docs, labels(spark, ((n, int(n % 5 == 0)) for n in range(600))))
+    found = score_toxicity(docs.where("doc_id >= 600"), model).where("score >= 0.7")
+    assert values(found, "doc_id") == [(n,) for n in range(600, 900, 5)]
+
+
 def test_too_little_to_learn_from(spark):
     untrained = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert values(score_toxicity(documents(spark, ["a"]), untrained), "score") == [(0.5,)]
