@@ -15,6 +15,30 @@ from ratebook.llm.columns import let
 
 _CONTEXT_CHARS = 40
 _CONTEXT_WEIGHT = 0.3
+# No match that is followed by another has fewer characters, with the gap between them.
+_MIN_MATCH_CHARS = 3
+
+# The countries whose IBANs have each number of characters.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -38,6 +62,19 @@ def _is_card(fewest: int, most: int) -> Callable[[Column], Column]:
     return lambda match: _has_digits(fewest, most)(match) & passes_luhn(match)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so it never takes in a word that follows it.
+
+    That of any other country runs on for as long as it can.
+    """
+    known = (
+        f"(?<=(?:{countries})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(known)}|{other})\b"
+
+
 def _is_iban(match: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
@@ -99,7 +136,7 @@ BASE_DETECTORS = (
 FURTHER_DETECTORS = (
     Detector(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         _is_iban,
         0.85,
         "iban|account|bank|transfer",
@@ -133,7 +170,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     Positions count code points from 0, and `end` is exclusive. Within a kind, matches are leftmost
     and do not overlap, and one that fails its validator is dropped without a retry. Spans of
     different kinds may overlap. A null or empty text has none. Each row is handled by itself, over
-    its whole text, and nothing is shuffled.
+    its whole text, and nothing is shuffled. So repeated rows get equal spans and an empty table
+    stays empty. A column named `spans` is replaced.
     """
     return docs.withColumn("spans", personal_spans(F.col("text"), min_score))
 
@@ -170,7 +208,7 @@ def _detect(text: Column, detector: Detector) -> Column:
 
     def spans(matches: Column, gaps: Column) -> Column:
         def span(end: Column, n: Column) -> Column:
-            score = _score(detector, gaps[n], gaps[n + 1])
+            score = _score(detector, *_context(matches, gaps, n))
             return F.struct(
                 F.lit(detector.kind).alias("kind"),
                 (end - F.length(matches[n])).alias("start"),
@@ -190,6 +228,23 @@ def _detect(text: Column, detector: Detector) -> Column:
     )
 
 
+def _context(matches: Column, gaps: Column, n: Column) -> tuple[Column, Column]:
+    """Enough text before and after the `n`-th match, across any matches that stand close to it."""
+    neighbours = F.sequence(F.lit(1), F.lit(_CONTEXT_CHARS // _MIN_MATCH_CHARS + 1))
+
+    def widened(gap: Column, parts: Callable[[Column, Column], list[Column]]) -> Column:
+        def widen(text: Column, step: Column) -> Column:
+            is_short = F.length(F.left(text, F.lit(_CONTEXT_CHARS))) < _CONTEXT_CHARS
+            return F.when(is_short, F.concat_ws("", *parts(text, step))).otherwise(text)
+
+        return F.aggregate(neighbours, gap, widen)
+
+    return (
+        widened(gaps[n], lambda text, k: [F.get(gaps, n - k), F.get(matches, n - k), text]),
+        widened(gaps[n + 1], lambda text, k: [text, F.get(matches, n + k), F.get(gaps, n + k + 1)]),
+    )
+
+
 def _score(detector: Detector, before: Column, after: Column) -> Column:
     def adjusted(context: Column) -> Column:
         supported, opposed = (

@@ -69,6 +69,20 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert spans_in(spark, list(cases)) == list(cases.values())
 
 
+def test_an_iban_ends_before_the_next_word_and_context_reaches_across_a_list(spark):
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
+    numbers = ", ".join(f"212-555-010{n}" for n in range(3))
+    cases = {
+        f"{spanish} EUR": "<IBAN> EUR",
+        f"{belgian} BIC GEBABEBB": "<IBAN> BIC GEBABEBB",
+        f"{belgian} {spanish}": "<IBAN> <IBAN>",
+        f"phone: {numbers}, 212-555-0199": f"phone: {'<LOCAL_PHONE>, ' * 3}212-555-0199",
+        f"{numbers}, call": f"{'<LOCAL_PHONE>, ' * 3}call",
+    }
+    masked = mapping(mask_personal_data(documents(spark, list(cases))), "doc_id", "text")
+    assert list(masked.values()) == list(cases.values())
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000]
     *none, dotted, many = spans_in(spark, [*runs, "a@b" + ".c" * 100_000, "é a@b.cd" * 20_000])
