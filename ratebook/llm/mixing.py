@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.llm.columns import let, looked_up, spare_name
+from ratebook.operators.skew import OrderedGroups, running_sum
 from ratebook.sources.scratch import Scratch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -38,10 +39,10 @@ def plan_mix(
     the excess goes to the others.
 
     Returns per row `doc_id`, `source`, `size` in words, `source_size`, the source's `target`,
-    `copies`, the words `taken` and the hash `draw` that stood in for chance. A source misses its
-    target by at most half a document, and the result depends on `seed` but not on partitioning.
-    A text without words is not taken. Repeated rows all count and get the same number of copies.
-    Ids may be null, and other columns are ignored.
+    `copies`, the words `taken` and a `digest` of id, source and text. A source misses its target by
+    at most half a document, and the result depends on `seed` but not on partitioning. A text is
+    taken whole, however long, and one without words never. Each repeat of a row has its own draw.
+    Ids may be null, other columns are ignored, and an empty table gives an empty plan.
     """
     numbers = weights.values() if isinstance(weights, Mapping) else weights
     if min(numbers, default=0) <= 0 or fan_in < 2:
@@ -49,9 +50,10 @@ def plan_mix(
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
     with Scratch(docs.sparkSession) as scratch:
         units = scratch.keep(
-            docs.groupBy("doc_id", "source", _draw(seed).alias("draw"), size.alias("size")).agg(
-                F.count("*").alias("rows")
-            )
+            docs.groupBy("doc_id", "source", _digest(seed).alias("digest"), size.alias("size"))
+            .count()
+            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+            .withColumn("draw", F.expr("if(repeat = 1, digest, xxhash64(digest, repeat))"))
         )
         sources = _weighted_sources(units, weights, scratch)
         sources = sources.withColumn("target", _target(sources, total_share, max_copies))
@@ -61,13 +63,13 @@ def plan_mix(
             "doc_id",
             "source",
             "size",
-            "rows",
+            "digest",
             f"{source}.source_size AS source_size",
             f"{source}.target AS target",
             f"ceil({source}.units / {fan_in}) AS groups",
         ).selectExpr(
             "*",
-            "size * rows * (coalesce(try_divide(target, source_size), 0) % 1) AS share",
+            "size * (coalesce(try_divide(target, source_size), 0) % 1) AS share",
             "pmod(draw, groups) AS group",
         )
         decided = []
@@ -82,9 +84,8 @@ def plan_mix(
     return (
         reduce(DataFrame.unionByName, decided)
         .withColumn("copies", F.expr("if(size = 0, 0, floor(target / source_size) + extra)"))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", "taken", "draw")
+        .select("doc_id", "source", "size", "source_size", "target", "copies", "taken", "digest")
     )
 
 
@@ -93,22 +94,47 @@ def mix_documents(
 ) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     plan = plan_mix(docs, weights, total_share, max_copies, seed)
-    taken = materialize(plan.where("copies > 0").select("doc_id", "draw", "copies").distinct())
+    # The repeats of a row differ by at most one copy, which `extras` of them get.
+    taken = materialize(
+        plan.groupBy("doc_id", "digest")
+        .agg(F.expr("min(copies) AS copies"), F.expr("sum(copies) % count(*) AS extras"))
+        .where("copies + extras > 0")
+    )
     # The plan grows with the corpus, so it is never broadcast; a hash join spares sorting texts.
-    taken = taken.hint("shuffle_hash")
-    docs, found = looked_up(docs, taken, doc_id=F.col("doc_id"), draw=_draw(seed))
+    keys = {"doc_id": F.col("doc_id"), "digest": _digest(seed)}
+    docs, found = looked_up(docs, taken.hint("shuffle_hash"), **keys)
+    if not taken.where("extras > 0").isEmpty():
+        has_extras = F.col(found)["extras"] > 0
+        docs = docs.where(~has_extras).union(_with_extras(docs.where(has_extras), found))
     copy = spare_name(docs)
-    copies = F.explode(F.sequence(F.lit(1), F.col(found)["copies"]))
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(found)["copies"].cast("int")))
     return docs.withColumn(copy, copies).drop(found, copy)
 
 
-def _draw(seed: int) -> Column:
+def _with_extras(repeats: DataFrame, plan: str) -> DataFrame:
+    """Repeated rows, of which the first `extras` have one more of the `copies` in their `plan`."""
+    digest, row, number = (spare_name(repeats, name) for name in ("_digest", "_row", "_number"))
+    repeats = materialize(
+        repeats.withColumns({digest: F.col(plan)["digest"], row: F.monotonically_increasing_id()})
+    )
+    packed = repeats.select(digest, row, F.struct("*").alias(plan))
+    groups = OrderedGroups(packed, [digest], [row], F.col(row))
+    counted = groups.with_columns(packed, **{number: running_sum(F.lit(1))})
+    copies = F.expr(f"{plan}.copies + int({number} <= {plan}.extras)")
+    return (
+        counted.select(f"{plan}.*", number)
+        .withColumn(plan, F.col(plan).withField("copies", copies))
+        .drop(digest, row, number)
+    )
+
+
+def _digest(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", F.isnull("source"), "source", "text")
 
 
 def _weighted_sources(units: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     sources = units.groupBy("source").agg(
-        F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units")
+        F.expr("sum(size) AS source_size"), F.count("*").alias("units")
     )
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items())
@@ -145,11 +171,11 @@ def _settle_groups(undecided: DataFrame, level: int) -> DataFrame:
     document is rounded to whichever is nearer.
     """
     key = ["source", "source_size", "target", "groups", "group"]
-    member = F.struct("draw", "doc_id", "size", "rows", "share")
+    member = F.struct("draw", "doc_id", "size", "digest", "share")
     members = F.col("members")
 
     def words(n: Column) -> Column:
-        return members[n]["size"] * members[n]["rows"]
+        return members[n]["size"]
 
     def state(open_one: Column, share: Column, winners: Column) -> Column:
         return F.struct(open_one.alias("open"), share.alias("share"), winners.alias("winners"))

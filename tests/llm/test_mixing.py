@@ -70,5 +70,11 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     assert not re.search("EvalPython|Arrow|Pandas", plan_text(mixed))
 
 
+def test_each_repeat_of_a_row_is_rounded_by_itself(spark, split_heavy_keys):
+    docs = spark.range(1000).selectExpr("id", "7L AS doc_id", "'a b' AS text", "'s' AS source")
+    copies = mix_documents(with_clashes(docs, "_row", "_slice"), **MIX).groupBy("id").count()
+    assert values(copies.groupBy("count").agg(F.count("id"))) == [(1, 500), (2, 500)]
+
+
 def test_an_empty_table(spark):
     assert mix_documents(documents(spark, []), **MIX).collect() == []
