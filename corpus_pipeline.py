@@ -21,7 +21,11 @@ from ratebook.sources.scratch import Scratch, discard_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null is scored as empty text."""
+    """Drop the documents that the quality classifier rejects.
+
+    Texts of any length are scored whole, and null as empty. Repeated rows stay or go together, and
+    an empty table stays empty.
+    """
     labels = settings.training_labels(spark, sf_dir, "quality", settings.QUALITY_HELD_OUT)
     return keep_good_documents(docs, train_quality_model(docs, labels), settings.MIN_SCORE)
 
@@ -30,12 +34,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of SimHash near duplicates.
 
     Repeated rows stay once, all texts without words are one group, and a row without an id goes.
+    Texts of any length are fingerprinted whole, and an empty table stays empty.
     """
     return drop_near_duplicates(docs, **settings.SIMHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark text. An empty or null text holds none."""
+    """Drop the documents that hold benchmark text. An empty or null text holds none.
+
+    Texts of any length are scanned whole. Repeated rows stay or go together, and an empty table
+    stays empty.
+    """
     benchmark = settings.read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, settings.BENCHMARK_WINDOW_WORDS)
 
@@ -44,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words.
 
     A repeated document keeps its id. Null is a source, and texts without words are left out.
+    A long text is taken whole, each repeat of a row counts, and an empty table stays empty.
     """
     return mix_documents(docs, **settings.MIX)
 
@@ -54,6 +64,7 @@ def encode_tokens(
     """Write the token files, and list each document's place, length and checksum in them.
 
     Every row is written, a repeated one again; an empty or null text is just the end id.
+    A text of any length is encoded whole, and an empty table gives files without documents.
     """
     return encode_and_verify(docs, output)
 

@@ -39,6 +39,8 @@ def find_contamination(
     The benchmark's size is checked. Beyond `max_broadcast_bytes` of text it is dealt into parts,
     with one pass over the documents each. Null and empty texts have no words, on either side.
     Repeated documents get equal results, an item id counts once, and a null one reads as empty.
+    Texts of any length are scanned whole, an empty benchmark hits nothing, and an empty table stays
+    empty. Columns named like the three results are replaced.
     """
     docs, hits = _scanned(docs, benchmark, window_words, max_broadcast_bytes)
     return with_fields(docs, F.col(hits)).drop(hits)

@@ -47,7 +47,7 @@ def embedding_groups(
 
     A vector that is null, empty, zero or holds a null or non-finite number links with nothing,
     nor do vectors of different lengths. Repeated rows count once. A null id links, but never
-    names a group and is not kept. Other columns are ignored.
+    names a group and is not kept. Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select("vec_id", "embedding").distinct()
     length = _length(F.col("embedding"))

@@ -58,7 +58,8 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """`docs` with `score`, the probability that the whole text is good. Nothing is shuffled.
 
     The score depends on the text alone, so repeated rows score alike. An empty or null text has
-    all statistics zero and is scored like any other.
+    all statistics zero and is scored like any other, and an empty table stays empty. A column named
+    `score` is replaced.
     """
     return docs.withColumn("score", _score(model))
 

@@ -38,6 +38,7 @@ def simhash_groups(
 
     A text without words has fingerprint zero and links like any other. Repeated rows give
     repeated results. A null id links too, but never names a group. Other columns are ignored.
+    All shingles of a text count, however long it is, and an empty table gives no rows.
     """
     if max_bucket < 2**max_distance:
         raise ValueError("a bucket must have room for 2**max_distance fingerprints")

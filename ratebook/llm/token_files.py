@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     Texts are tokenized once, and only the coded bytes are shuffled. An empty or null text is just
     the end id. Every row is written: those that share an id follow each other, ordered by a hash
     of their content, and null ids come first. Ids of equal frequency rank in their own order.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives files without documents.
     """
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer_file, end_id)
     with Scratch(spark) as scratch:

@@ -48,13 +48,21 @@ def test_classifiers_on_held_out_documents(spark, data_root, query, label, accur
     assert judged.selectExpr(f"avg(int(predicted = {label}))").first()[0] >= accuracy
 
 
-def test_benchmark_overlap_matches_its_statement(spark, data_root):
+@pytest.mark.parametrize(
+    "query, statement, finding",
+    [
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL, "contaminated"),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL, "n_removed"),
+    ],
+    ids=["benchmark_overlap", "repeated_passages"],
+)
+def test_query_matches_its_statement(spark, data_root, query, statement, finding):
     data_dir, connection = f"{data_root}/sf0.01", duckdb.connect()
     for name in ("documents", "benchmark"):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    expected = connection.sql(queries.BENCHMARK_OVERLAP_SQL).to_arrow_table()
-    assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(queries.benchmark_overlap(spark, data_dir).toArrow(), expected)
+    expected = connection.sql(statement).to_arrow_table()
+    assert any(expected[finding].to_pylist())
+    assert_same_rows(query(spark, data_dir).toArrow(), expected)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
