@@ -40,6 +40,7 @@ class HeavyKeys:
 
     `rows` is counted and sampled right away, so pass something cheap to scan that has the same
     heavy keys as the rows to be processed. `total` saves the count where it is already known.
+    `row_weight` says that a row costs as much as so many plain ones, so fewer make a key heavy.
     """
 
     def __init__(
@@ -48,8 +49,9 @@ class HeavyKeys:
         keys: Sequence[str],
         position: Column | None = None,
         total: int | None = None,
+        row_weight: int = 1,
     ):
-        self.keys = list(keys)
+        self.keys, self._row_weight = list(keys), row_weight
         self._key_hash = f"xxhash64({', '.join(keys)})"
         self._sample = self._sample_heavy_rows(rows, position, total)
         self._shares = Counter(key for key, _ in self._sample)
@@ -96,6 +98,7 @@ class HeavyKeys:
         """The key hash and position of those sampled rows that have a heavy key."""
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS)))
+        min_rows /= self._row_weight
         total = rows.count() if total is None else total
         if total <= min_rows:
             return []
