@@ -29,6 +29,8 @@ from ratebook.sources.scratch import Scratch, materialize
 _DOCUMENT = ["doc_id", "digest"]
 # Shared lines with at most so many others between them, in both documents, are aligned together.
 _MAX_GAP_LINES = 8
+# A stretch carries its runs and their line hashes, and so weighs as much as many plain rows.
+_STRETCH_WEIGHT = 100
 
 
 def dedup_lines(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
@@ -199,7 +201,7 @@ def _with_lines(stretches: DataFrame, outlines: DataFrame) -> DataFrame:
     stretches = stretches.selectExpr("*", *(f"runs[0].{name} AS {name}" for name in source))
     sources = outlines.select(*_DOCUMENT, "hashes").toDF(*source, "hashes")
     return (
-        HeavyKeys(stretches, source)
+        HeavyKeys(stretches, source, row_weight=_STRETCH_WEIGHT)
         .join(stretches, sources.hint("merge"))
         .selectExpr(*_DOCUMENT, "runs", f"{spanned('hashes', 'source_start')} AS earlier")
         .join(outlines.hint("merge"), _DOCUMENT)
