@@ -20,15 +20,18 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa
     return pa.record_batch({"a": nodes[linked], "b": nodes[least[linked]]})
 
 
-def with_components(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def with_components(
+    nodes: DataFrame, links: DataFrame, scratch: Scratch, row_weight: int = 1
+) -> DataFrame:
     """`(node, least_id)` rows with `component_id`, the least id that `links` lead to.
 
     `component` tells linked groups apart even if their ids do not; it is null without a link.
+    `row_weight` is that of `HeavyKeys`.
     """
     components = connected_components(links)
     linked = scratch.keep(nodes.select("node", "least_id").join(components, "node"))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = HeavyKeys(linked, ["component"]).join(linked, names).drop("least_id")
-    return nodes.join(named, "node", "left").withColumn(
+    named = HeavyKeys(linked, ["component"], row_weight=row_weight).join(linked, names)
+    return nodes.join(named.drop("least_id"), "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "least_id")
     )

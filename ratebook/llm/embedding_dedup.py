@@ -5,6 +5,9 @@ together, and verifies every vector against a window of its neighbours. The link
 are united into groups. Where more vectors share a key prefix than a window holds, that whole range
 is compared, so a crowd cannot push a pair apart. A group can be larger than any window, so the
 links inside each group are then counted exactly.
+
+The passes are first run on short sketches of signs. A whole vector is sorted only for the passes
+in which some sketch in its window is close to its own.
 """
 
 import math
@@ -21,9 +24,13 @@ from ratebook.llm.batches import pieces
 from ratebook.llm.columns import let
 from ratebook.llm.components import spanning_links, with_components
 from ratebook.operators.graphs import least_connected
+from ratebook.operators.skew import HeavyKeys
 from ratebook.sources.scratch import Scratch, materialize
 
 _KEY_BITS = 63
+_SKETCH_WORDS = 4
+# The sketches of a pair right at the threshold differ by more once in 15,000 times.
+_SKETCH_DEVIATIONS = 4
 _MIN_WINDOWS_PER_TASK = 8
 _NUMBERS_AT_ONCE = 2**20
 _NUMBERS_PER_BLOCK = 2**18
@@ -49,11 +56,14 @@ def embedding_groups(
     nor do vectors of different lengths. Repeated rows count once. A null id links, but never
     names a group and is not kept. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = vectors.select("vec_id", "embedding").distinct()
     length = _length(F.col("embedding"))
+    hashes = (F.xxhash64(F.lit(n), F.size("embedding"), "embedding") for n in range(2))
+    digest = F.array(*hashes).alias("digest")
     with Scratch(vectors.sparkSession) as scratch:
         nodes = scratch.keep(
-            rows.where((length > 0) & (length < math.inf))
+            vectors.where((length > 0) & (length < math.inf))
+            .select("vec_id", "embedding")
+            .distinct()
             .groupBy("embedding")
             .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
@@ -62,12 +72,14 @@ def embedding_groups(
         nodes = search.grouped(nodes, recall, scratch)
         counts = search.link_counts(nodes.where("component IS NOT NULL"), scratch)
         groups = materialize(
-            nodes.join(counts, "node", "left").selectExpr(
-                "embedding", "component_id", "copies - 1 + coalesce(links, 0) AS n_links"
-            )
+            nodes.select("node", "component_id", "copies", digest)
+            .join(counts, "node", "left")
+            .selectExpr("digest", "component_id", "copies - 1 + coalesce(links, 0) AS n_links")
         )
+    rows = materialize(vectors.select("vec_id", digest).distinct())
     return (
-        rows.join(groups, "embedding", "left")
+        HeavyKeys(rows, ["digest"])
+        .join(rows, groups, "left")
         .selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
@@ -102,25 +114,34 @@ class _Search(NamedTuple):
         total = nodes.count()
         passes = passes_needed(total, self.min_cosine, self.window, recall)
         links = scratch.keep(self.links(nodes, total, passes, scratch))
-        groups = scratch.keep(with_components(nodes, links, scratch))
+        groups = scratch.keep(with_components(nodes, links, scratch, self.window))
         if total <= self.window:
             return groups
         missed = scratch.keep(self.crowded_links(groups, total, passes, scratch))
         if missed.isEmpty():
             return groups
-        return scratch.keep(with_components(nodes, links.union(missed), scratch))
+        return scratch.keep(with_components(nodes, links.union(missed), scratch, self.window))
 
     def links(self, nodes: DataFrame, total: int, passes: int, scratch: Scratch) -> DataFrame:
         """`(a, b)` links that connect all verified pairs. The passes are one sort, end to end."""
-        tasks = min(
-            int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            1 + total * passes // (_MIN_WINDOWS_PER_TASK * self.window),
+        described = ["node", "least_id", F.size("embedding").alias("dimensions")]
+        sketches = scratch.keep(
+            nodes.select(
+                *described,
+                self._keys(passes).alias("keys"),
+                self._replace(seed=self.seed + 1)._keys(_SKETCH_WORDS).alias("sketch"),
+            )
+        )
+        placed = sketches.select("*", F.posexplode("keys").alias("pass", "key"))
+        promising = scratch.keep(
+            self._sorted(placed, total * passes)
+            .select("node", "pass", "key", "sketch")
+            .mapInArrow(self._screen, "node long, pass int, key long")
         )
-        order = [F.size("embedding"), "pass", "key", "least_id"]
+        places = promising.groupBy("node").agg(F.collect_set(F.struct("pass", "key")).alias("at"))
+        placed = nodes.join(places, "node").select(*described, "embedding", F.inline("at"))
         found = scratch.keep(
-            nodes.select("*", F.posexplode(self._keys(passes)).alias("pass", "key"))
-            .repartitionByRange(tasks, *order)
-            .sortWithinPartitions(*order)
+            self._sorted(placed, promising.count())
             .select("node", F.col("embedding").cast("array<double>"))
             .mapInArrow(
                 self._scan_task,
@@ -174,17 +195,18 @@ class _Search(NamedTuple):
         half_angle = math.cos(math.acos(self.min_cosine) / 2) + _CORE_MARGIN
         embedding, centre = F.col("embedding"), F.col("centre")
         in_core = _dot(embedding, centre) > half_angle * _length(embedding) * _length(centre)
-        # Summaries are written before they are joined, which lets Spark split a huge group.
-        members = members.join(scratch.keep(_centres(members)), "component")
+        large_groups = HeavyKeys(members, ["component"], row_weight=self.window)
+        members = large_groups.join(members, scratch.keep(_centres(members)))
         members = scratch.keep(
             members.select("component", "node", "copies", "embedding", in_core.alias("in_core"))
         )
+        block = f"greatest({self.window}, {_NUMBERS_PER_BLOCK} / max(size(embedding)))"
         sizes = members.groupBy("component").agg(
             F.expr("sum(copies) FILTER (WHERE in_core) AS core_copies"),
-            F.expr(f"ceil(count_if(in_core) / {self.window}) AS core_blocks"),
-            F.expr(f"ceil(count_if(NOT in_core) / {self.window}) AS rim_blocks"),
+            F.expr(f"ceil(count_if(in_core) / {block}) AS core_blocks"),
+            F.expr(f"ceil(count_if(NOT in_core) / {block}) AS rim_blocks"),
         )
-        members = members.join(scratch.keep(sizes), "component")
+        members = large_groups.join(members, scratch.keep(sizes))
         tiles = _tiles(members, ["component"], "copies")
         with_rim = tiles.applyInArrow(
             lambda rows: self._count_in_tile(rows), "node long, links long"
@@ -206,6 +228,36 @@ class _Search(NamedTuple):
 
         return projection_keys("embedding")
 
+    def _sorted(self, placed: DataFrame, total: int) -> DataFrame:
+        """About `total` rows by pass and key, in tasks that each hold several windows."""
+        tasks = min(
+            int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            1 + total // (_MIN_WINDOWS_PER_TASK * self.window),
+        )
+        order = ["dimensions", "pass", "key", "least_id"]
+        return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows that have a close sketch within a window, or part of it in another task."""
+        bits, chance = _SKETCH_WORDS * _KEY_BITS, math.acos(self.min_cosine) / math.pi
+        most = bits * chance + _SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
+        held, passes, seen = [], np.zeros(0, bool), 0
+        for new in self._stretches(batches):
+            rows = pa.concat_batches([*held, new])
+            words = rows["sketch"].flatten().to_numpy().reshape(-1, _SKETCH_WORDS).T
+            is_close = sum(np.bitwise_count(w[-len(new) :, None] ^ w) for w in words) <= most
+            np.fill_diagonal(is_close[:, -len(new) :], False)
+            is_near_start = seen + np.arange(len(new)) < self.window
+            passes = np.append(passes, is_close.any(axis=1) | is_near_start) | is_close.any(axis=0)
+            done = max(len(rows) - self.window, 0)
+            yield rows.slice(0, done).filter(passes[:done]).drop_columns("sketch")
+            held, passes, seen = [rows.slice(done)], passes[done:], seen + len(new)
+        yield from (rows.drop_columns("sketch") for rows in held)
+
+    def _stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch.slice(n, self.window) for n in range(0, len(batch), self.window))
+
     def _scan_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links within a task's range, and the windows at its ends for the seams."""
         task, first, last = TaskContext.get().partitionId(), None, None
@@ -226,18 +278,16 @@ class _Search(NamedTuple):
     def _slide(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Each stretch of rows with the window before it, and the links that it adds."""
         before = []
-        for batch in batches:
-            for start in range(0, len(batch), self.window):
-                new = batch.slice(start, self.window)
-                rows, pairs = pa.concat_batches([*before, new]), []
-                for places, units in _unit_vectors(rows["embedding"]):
-                    is_new = places >= len(rows) - len(new)
-                    later, earlier = np.nonzero(units[is_new] @ units.T >= self.min_cosine)
-                    later, earlier = places[is_new][later], places[earlier]
-                    near = (earlier < later) & (later <= earlier + self.window)
-                    pairs.append([earlier[near], later[near]])
-                yield rows, spanning_links(rows["node"].to_numpy(), *np.concatenate(pairs, axis=1))
-                before = [rows[-self.window :]]
+        for new in self._stretches(batches):
+            rows, pairs = pa.concat_batches([*before, new]), []
+            for places, units in _unit_vectors(rows["embedding"]):
+                is_new = places >= len(rows) - len(new)
+                later, earlier = np.nonzero(units[is_new] @ units.T >= self.min_cosine)
+                later, earlier = places[is_new][later], places[earlier]
+                near = (earlier < later) & (later <= earlier + self.window)
+                pairs.append([earlier[near], later[near]])
+            yield rows, spanning_links(rows["node"].to_numpy(), *np.concatenate(pairs, axis=1))
+            before = [rows[-self.window :]]
 
     def _scan_tile(self, rows: pa.Table) -> pa.Table:
         """The links that join groups across the two blocks of a tile, or within its only one."""
@@ -255,10 +305,15 @@ class _Search(NamedTuple):
     def _count_in_tile(self, rows: pa.Table) -> pa.Table:
         """The links between the two blocks of a tile, or within its only one."""
         [(_, units)] = _unit_vectors(rows["embedding"].combine_chunks())
+        blocks, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
         low, high = rows["tile"][0].as_py()
-        sides = rows["node" if low == high else "block"].to_numpy()
-        linked = (units @ units.T >= self.min_cosine) & (sides[:, None] != sides)
-        return pa.table({"node": rows["node"], "links": linked @ rows["copies"].to_numpy()})
+        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        others, links = units[right].T, np.zeros(len(rows), np.int64)
+        for part in np.array_split(left, 1 + len(left) * len(right) // _NUMBERS_AT_ONCE):
+            linked = (units[part] @ others >= self.min_cosine) & (part[:, None] != right)
+            links[part] += linked @ copies[right]
+            links[right] += copies[part] @ linked if low != high else 0
+        return pa.table({"node": rows["node"], "links": links})
 
 
 def _tiles(members: DataFrame, scope: list[str], *columns: str) -> GroupedData:

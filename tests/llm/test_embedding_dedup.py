@@ -22,7 +22,10 @@ def by_all_pairs(matrix: np.ndarray) -> list[tuple]:
     return [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(units))]
 
 
-def test_groups_far_larger_than_the_window_are_whole_and_counted_exactly(spark, split_heavy_keys):
+def test_groups_far_larger_than_the_window_are_whole_and_counted_exactly(
+    spark, split_heavy_keys, monkeypatch
+):
+    monkeypatch.setattr("ratebook.llm.embedding_dedup._NUMBERS_PER_BLOCK", 1)
     random = np.random.default_rng(1)
 
     def around_a_point(count: int, spread: float) -> np.ndarray:
