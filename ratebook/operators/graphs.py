@@ -101,11 +101,12 @@ def _jump_back(edges: DataFrame, open_edges: int) -> DataFrame:
     ).unionByName(edges.where("source IS NULL"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, row_weight: int = 1) -> DataFrame:
     """Every `node` of the `(a, b)` edges with its `component`, named after some member.
 
     Each task merges the edges that it happens to hold into clusters. Clusters that share a node
     are the edges of the next, smaller graph. Loops and edges with a null end are ignored.
+    `row_weight` is that of `HeavyKeys`, for the nodes of a large component.
     """
     with Scratch(edges.sparkSession) as scratch:
         levels = []
@@ -118,7 +119,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for clusters in reversed(levels):
             finer = clusters.groupBy("node").agg(F.min("component").alias("component"))
             coarser = components.selectExpr("node AS component", "component AS merged")
-            joined = HeavyKeys(clusters, ["component"]).join(finer, coarser, "left")
+            large = HeavyKeys(clusters, ["component"], row_weight=row_weight)
+            joined = large.join(finer, coarser, "left")
             components = joined.selectExpr("node", "coalesce(merged, component) AS component")
         return materialize(components)
 

@@ -38,8 +38,10 @@ def best_matches(
     is an expression of `seeker` and `offer`: at most 1, and null if they may not match. Of equal
     scores, the least `tie_break` wins. `levels` fall, and the last is the least score that counts.
     """
-    columns = ["scope", "tokens", "record"]
-    sets = seekers.selectExpr(*columns, "true AS seeks").union(offers.selectExpr(*columns, "false"))
+    sets = seekers.selectExpr("scope", "tokens", "record AS seeker", "true AS seeks").unionByName(
+        offers.selectExpr("scope", "tokens", "record AS offer", "false AS seeks"),
+        allowMissingColumns=True,
+    )
     with Scratch(seekers.sparkSession) as scratch:
         sets = scratch.keep(sets.withColumn("id", F.monotonically_increasing_id()))
         postings, found = scratch.keep(_ranked_tokens(sets)), []
@@ -85,9 +87,9 @@ def _in_tiles(postings: DataFrame, level: float, tile_sets: int) -> DataFrame:
 def _best_in_tiles(tiled: DataFrame, level: float, weight: Column, tie_break: Column) -> DataFrame:
     """Pairs are scored and reduced to the best per seeker in the task that forms them."""
     tile = [*_TOKEN, "tile"]
-    seekers = tiled.where("seeks").withColumnRenamed("record", "seeker")
+    seekers = tiled.where("seeks").drop("offer")
     offers = tiled.where("NOT seeks").selectExpr(
-        *tile, "record AS offer", "tokens AS offered", "no_rarer AS offered_no_rarer"
+        *tile, "offer", "tokens AS offered", "no_rarer AS offered_no_rarer"
     )
     # Two sets have nothing in common that is rarer than their rarest common token.
     is_in_reach = F.least("no_rarer", "offered_no_rarer") * weight >= level - _ROUNDING

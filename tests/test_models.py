@@ -239,14 +239,14 @@ def test_best_matches_equal_those_among_all_pairs(spark, split_heavy_keys):
     seekers, offers, expected = sets[:80], sets[80:], []
     for scope, seeker, ours in seekers:
         scores = [
-            (round(len({*ours} & {*theirs}) / len({*ours, *theirs}) * (offer / 160), 6), offer)
+            (round(len({*ours} & {*theirs}) / len({*ours, *theirs}) * (offer / 163), 6), offer)
             for other_scope, offer, theirs in offers
             if scope == other_scope and ours and (seeker + offer) % 3
         ]
         if scores and max(scores)[0] >= 0.3:
             expected.append((seeker, *max(scores)))
     sides = (spark.createDataFrame(side, SETS) for side in (seekers, offers))
-    weight = F.expr("if((seeker + offer) % 3 = 0, NULL, offer / 160)")
+    weight = F.expr("if((seeker + offer) % 3 = 0, NULL, offer / 163)")
     found = best_matches(*sides, [0.6, 0.3], weight, -F.col("offer"), tile_sets=3)
     assert values(found, "seeker", "score", "offer") == expected
 
