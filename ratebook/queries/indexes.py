@@ -1,6 +1,7 @@
 """Copies and summaries that are written once after a load and make many reads cheap.
 
-Each query writes its copy to `output` and answers from what was written.
+Each query writes its copy to `output` and answers from what was written. To keep the copies of a
+working store up to date, name that store as `output` too.
 """
 
 from datetime import datetime
@@ -17,6 +18,7 @@ from ratebook.plans.lookups import Lookup, cluster_prices, find_prices
 from ratebook.plans.summaries import refresh_summaries
 from ratebook.queries.defaults import SKU, SNAPSHOT
 from ratebook.schemas import BASE_CURRENCY, PRICE_KEY
+from ratebook.sources.folders import Folder
 from ratebook.sources.inputs import read_prices, read_table, read_tables
 from ratebook.sources.scratch import new_folder
 from ratebook.sources.store import PriceStore
@@ -101,10 +103,12 @@ def meter_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def _store_of(spark: SparkSession, data_dir: str, output: str | None) -> PriceStore:
-    """A store with the prices of `data_dir`. A store that is its own `output` is used in place."""
+    """The store in `output`, with a fresh copy of the prices unless it has been loaded itself."""
     store = PriceStore(spark, output, seed_dir=data_dir)
-    if output != data_dir:
+    copies, version = Folder(spark, f"{store.prices.path}/_copied"), store.prices.version().number
+    if version == 0 or copies.exists(str(version)):
         store.prices.replace(read_prices(spark, data_dir))
+        copies.create_text(str(version + 1), "")
     return store
 
 

@@ -15,6 +15,7 @@ from ratebook.plans.buckets import BucketedPrices
 from ratebook.plans.lookups import Lookup, cluster_prices, find_prices, is_clustered
 from ratebook.plans.summaries import refresh_summaries
 from ratebook.queries.dashboard import service_price_trend
+from ratebook.queries.indexes import index_prices
 from ratebook.sources.inputs import read_prices
 from ratebook.sources.store import PriceStore
 from tests.support import at, listing, plan_text, price, run, values, work_of
@@ -91,6 +92,17 @@ def test_a_copy_is_not_used_after_a_load_until_it_is_written_again(prices, store
         cluster_prices(store)
 
 
+def test_indexing_again_follows_the_input_but_never_undoes_a_load(spark, prices, store, tmp_path):
+    def found() -> list:
+        return values(index_prices(spark, store.path, output=f"{tmp_path}/index"), "meter_id")
+
+    for meter in "ab":
+        store.prices.replace(prices(price(meter, sku_name="k4 g2")))
+        assert found() == [(meter,)]
+    PriceStore(spark, f"{tmp_path}/index").prices.merge(prices(price("c", sku_name="K4 G2")))
+    assert found() == [("b",), ("c",)]
+
+
 def test_merged_figures_equal_a_recount_without_reading_other_currencies(table, prices, store):
     euros = [price(f"m{n}", currency="EUR", service_name="A") for n in range(33_000)]
     store.prices.replace(prices(*euros, price("m0", service_name="a "), price("free", amount=0)))
