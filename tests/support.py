@@ -9,8 +9,8 @@ from datetime import datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
-from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -151,20 +151,30 @@ def shuffled_columns(rows: DataFrame) -> list[str]:
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """What Spark did for an action, by its own accounts."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setJobGroup(group, "measured")
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, accounts = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(group)
-    stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    stages = list(map(accounts.lastStageAttempt, stage_ids))
-    read = sum(stage.inputRecords() for stage in stages)
-    return Work(len(jobs), read, sum(stage.shuffleWriteRecords() for stage in stages))
+    """What Spark did for an action, from an event log that covers just that action."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    context.listenerBus().waitUntilEmpty()
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", jvm.scala.Option.empty(), jvm.java.net.URI(f"file:{folder}"), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        (file,) = Path(folder).glob("*/events_*")
+        events = list(map(json.loads, file.read_text().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        sum(event["Event"] == "SparkListenerJobStart" for event in events),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+    )
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
