@@ -179,7 +179,9 @@ def _with_first_holders(anchors: DataFrame, scratch: Scratch) -> DataFrame:
     """
     place = [*_DOCUMENT, "start"]
     holders = Window.partitionBy("hash", "salt").orderBy(place)
-    first = F.first(F.struct(*place)).over(holders.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = holders.rowsBetween(Window.unboundedPreceding, 0)
+    # Field by field, or Spark would build the struct first and shuffle it beside its fields.
+    first = F.struct(*(F.first(name).over(so_far).alias(name) for name in place))
     is_later = F.col("first") != F.struct(*place)
     shared = scratch.keep(anchors.withColumn("first", first).where(F.col("recurs") | is_later))
     sent, held_back = shared.where("salt = 0"), shared.where("salt != 0").drop("first")
