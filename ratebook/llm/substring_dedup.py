@@ -33,6 +33,8 @@ from ratebook.sources.scratch import Scratch, materialize
 # Rows may share an id, so a document is an id together with a hash of the text.
 _DOCUMENT = ["doc_id", "digest"]
 _STRETCHES_PER_READING = 4096
+# A stretch stands for an excerpt of a hundred words or more.
+_STRETCH_WEIGHT = 100
 _EXTENDED_BYTES = 2**20
 
 
@@ -197,7 +199,7 @@ def _by_source(stretches: DataFrame) -> DataFrame:
     counts = stretches.groupBy("source").count().hint("merge")
     reading = F.expr(f"pmod(xxhash64(doc_id, digest), ceil(count / {_STRETCHES_PER_READING}))")
     return (
-        HeavyKeys(stretches, ["source"])
+        HeavyKeys(stretches, ["source"], row_weight=_STRETCH_WEIGHT)
         .join(stretches, counts)
         .groupBy("source", reading)
         .agg(F.collect_list(F.struct(*_DOCUMENT, "start", "end", "shift")).alias("stretches"))
