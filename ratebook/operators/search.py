@@ -91,30 +91,30 @@ class SearchIndex(NamedTuple):
             f"coalesce(upper(rtrim(currency_code)), '{BASE_CURRENCY}') AS currency_code",
             f"coalesce(max_rows, {DEFAULT_MAX_ROWS}) AS max_rows",
         ).where("pattern != '' AND max_rows > 0")
-        [deepest] = requests.select(F.zeroifnull(F.max("max_rows"))).first()
-        hits = (
-            requests.join(self.names.matches(requests), "pattern")
-            .join(self.holders.where(F.col("place") <= deepest), ["name", "currency_code"])
-            .where("place <= max_rows")
-            .select("search_id", "max_rows", "meter_id", "retail_price")
-        )
+        is_deep = F.col("max_rows") > _MAX_ROWS_TRIMMED_BY_SPARK
+        depths = dict(requests.groupBy(is_deep).max("max_rows").collect())
+        matched = requests.join(self.names.matches(requests), "pattern")
         # A meter can match by several names. Dense ranks are not disturbed by such repeats, so
         # Spark trims each search before the shuffle and the repeats go afterwards.
-        is_deep = F.col("max_rows") > _MAX_ROWS_TRIMMED_BY_SPARK
         rank = F.dense_rank().over(Window.partitionBy("search_id").orderBy(_dearest_first()))
-        ranked = (
-            hits.where(~is_deep)
-            .withColumn("hit_rank", rank)
-            .where(F.col("hit_rank") <= min(deepest, _MAX_ROWS_TRIMMED_BY_SPARK))
-            .distinct()
-        )
-        if deepest > _MAX_ROWS_TRIMMED_BY_SPARK:
-            deep_hits = materialize(hits.where(is_deep).distinct())
-            ranked = ranked.union(_ranked(deep_hits, ["search_id"], "hit_rank"))
+        hits = self._hits(matched.where(~is_deep), depth := depths.get(False, 0))
+        ranked = hits.withColumn("hit_rank", rank).where(F.col("hit_rank") <= depth).distinct()
+        # Searches for very many rows go apart, or they would keep the others from being trimmed.
+        if True in depths:
+            hits = materialize(self._hits(matched.where(is_deep), depths[True]).distinct())
+            ranked = ranked.union(_ranked(hits, ["search_id"], "hit_rank"))
         return ranked.where("hit_rank <= max_rows").selectExpr(
             "search_id", "int(hit_rank) AS hit_rank", "meter_id", "retail_price"
         )
 
+    def _hits(self, matched: DataFrame, depth: int) -> DataFrame:
+        """The first holders of each search's names. No search asks for more than `depth` rows."""
+        return (
+            matched.join(self.holders.where(F.col("place") <= depth), ["name", "currency_code"])
+            .where("place <= max_rows")
+            .select("search_id", "max_rows", "meter_id", "retail_price")
+        )
+
 
 def batch_search(prices: DataFrame, searches: DataFrame) -> DataFrame:
     """The ranked hits of a whole table of searches, from an index that is built for them."""

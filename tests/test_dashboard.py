@@ -1,5 +1,7 @@
 """Dashboard figures and the search."""
 
+import re
+
 from ratebook.operators import dashboard, search
 from tests.support import mapping, plan_text, price, values
 
@@ -145,4 +147,4 @@ def test_a_deep_search_is_ranked_in_slices_and_leaves_others_trimmed(
     assert values(hits, "search_id", "hit_rank", "meter_id") == [
         (n, rank, f"m{i:03}") for n in (2, 10**6) for rank, i in enumerate(order[:n], 1)
     ]
-    assert "row_number(), 2, Partial" in plan_text(hits)
+    assert re.search(r"dense_rank\(.*\), 2, Partial", plan_text(hits))
