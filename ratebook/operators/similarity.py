@@ -17,7 +17,6 @@ from ratebook.sources.scratch import Scratch, materialize
 
 TILE_SETS = 500
 
-_TOKEN = ["scope", "token"]
 _SCORE_DIGITS = 6
 # A score that is rounded up to a level still has to be found.
 _ROUNDING = 10.0**-_SCORE_DIGITS
@@ -43,34 +42,41 @@ def best_matches(
         allowMissingColumns=True,
     )
     with Scratch(seekers.sparkSession) as scratch:
-        sets = scratch.keep(sets.withColumn("id", F.monotonically_increasing_id()))
+        numbered = sets.hint("rebalance").withColumn("id", F.monotonically_increasing_id())
+        sets = scratch.keep(numbered)
         postings, found = scratch.keep(_ranked_tokens(sets)), []
         for level in levels:
-            tiled = _in_tiles(postings, level, tile_sets).join(sets.drop("scope", "seeks"), "id")
+            tiled = _in_tiles(postings, level, tile_sets).join(sets.drop("seeks"), "id")
             found.append(materialize(_best_in_tiles(scratch.keep(tiled), level, weight, tie_break)))
             postings = postings.join(found[-1], "id", "left_anti")
     return reduce(DataFrame.union, found).drop("id")
 
 
 def _ranked_tokens(sets: DataFrame) -> DataFrame:
-    """The tokens that both sides have, each with the share of its set that is `no_rarer`."""
-    tokens = sets.select("id", "seeks", "scope", F.explode("tokens").alias("token"))
-    pairs = tokens.groupBy(_TOKEN).agg(F.expr("count_if(seeks) * 1D * count_if(!seeks) AS pairs"))
+    """The tokens that both sides have, each with the share of its set that is `no_rarer`.
+
+    A token is hashed together with its scope. A collision only proposes pairs that fail later.
+    """
+    tokens = sets.selectExpr("id", "seeks", "scope", "explode(tokens) AS token").selectExpr(
+        "id", "seeks", "xxhash64(scope, token) AS token"
+    )
+    pairs = tokens.groupBy("token").agg(F.expr("count_if(seeks) * 1D * count_if(!seeks) AS pairs"))
     return (
-        HeavyKeys(tokens, _TOKEN)
+        HeavyKeys(tokens, ["token"])
         .join(tokens, pairs)
-        .groupBy("id", "seeks", "scope")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "token"))).alias("ranked"))
-        .select("*", F.posexplode("ranked").alias("rarer", "entry"))
+        .groupBy("id", "seeks")
+        .agg(F.expr("sort_array(collect_list(struct(pairs, token))) AS ranked"), F.count("*"))
+        .toDF("id", "seeks", "ranked", "size")
+        .selectExpr("id", "seeks", "size", "posexplode(ranked) AS (rarer, entry)")
         .where("entry.pairs > 0")
-        .selectExpr("id", "seeks", "scope", "entry.token", "1 - rarer / size(ranked) AS no_rarer")
+        .selectExpr("id", "seeks", "entry.token", "1 - rarer / size AS no_rarer")
     )
 
 
 def _in_tiles(postings: DataFrame, level: float, tile_sets: int) -> DataFrame:
     """The postings that can be the rarest common token at `level`, once per `tile` they are in."""
     prefixes = postings.where(F.col("no_rarer") >= level - _ROUNDING)
-    grids = prefixes.groupBy(_TOKEN).agg(
+    grids = prefixes.groupBy("token").agg(
         F.expr(f"ceil(count_if(seeks) / {tile_sets}) AS height"),
         F.expr(f"ceil(count_if(NOT seeks) / {tile_sets}) AS width"),
     )
@@ -78,21 +84,24 @@ def _in_tiles(postings: DataFrame, level: float, tile_sets: int) -> DataFrame:
     tiles = f"""if(seeks, sequence({row}, {row} + width - 1),
                           sequence({column}, height * width - 1, width))"""
     return (
-        HeavyKeys(prefixes, _TOKEN)
+        HeavyKeys(prefixes, ["token"])
         .join(prefixes, grids.where("height * width > 0"))
-        .selectExpr("id", "seeks", *_TOKEN, "no_rarer", f"explode({tiles}) AS tile")
+        .selectExpr("id", "seeks", "token", "no_rarer", f"explode({tiles}) AS tile")
     )
 
 
 def _best_in_tiles(tiled: DataFrame, level: float, weight: Column, tie_break: Column) -> DataFrame:
     """Pairs are scored and reduced to the best per seeker in the task that forms them."""
-    tile = [*_TOKEN, "tile"]
+    tile = ["token", "tile", "scope"]
     seekers = tiled.where("seeks").drop("offer")
     offers = tiled.where("NOT seeks").selectExpr(
         *tile, "offer", "tokens AS offered", "no_rarer AS offered_no_rarer"
     )
     # Two sets have nothing in common that is rarer than their rarest common token.
     is_in_reach = F.least("no_rarer", "offered_no_rarer") * weight >= level - _ROUNDING
+    # An estimate that compares the sets only once spares most pairs the exact score.
+    estimate = F.expr("(size(tokens) + size(offered)) / size(array_union(tokens, offered)) - 1")
+    is_in_reach &= estimate * weight >= level - _ROUNDING
     common = F.size(F.array_intersect("tokens", "offered"))
     similarity = common / (F.size("tokens") + F.size("offered") - common)
     score = F.round(similarity * weight, _SCORE_DIGITS)
