@@ -3,11 +3,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratebook.llm.boosting import fit_forest
 from ratebook.llm.labelled import labelled_sample
-from ratebook.llm.quality import keep_good_documents, score_quality, train_quality_model
+from ratebook.llm.quality import (
+    keep_good_documents,
+    score_quality,
+    text_statistics,
+    train_quality_model,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, with_clashes
 from tests.support import mapping, plan_text, values
 
@@ -87,3 +93,26 @@ def test_flat_trees_learn_an_interaction_and_agree_with_a_plain_walk():
         return 1 / (1 + math.exp(-margin))
 
     assert forest.probabilities(rows[:50]) == pytest.approx(list(map(walked, rows[:50])))
+
+
+def test_a_histogram_split_is_the_best_of_all_splits():
+    random = np.random.default_rng(0)
+    column = random.integers(0, 40, 500).astype(float)
+    marks = (random.random(500) < column / 40).astype(int)
+    chance = (marks.sum() + 1) / 502
+
+    def fit(side: np.ndarray) -> float:
+        return (marks[side] - chance).sum() ** 2 / (side.sum() * chance * (1 - chance) + 1)
+
+    best = max(range(39), key=lambda value: fit(column <= value) + fit(column > value))
+    [[threshold]] = fit_forest(column[:, None], marks, 1, 1, 1.0).thresholds
+    assert best <= threshold < best + 1
+
+
+def test_the_statistics_of_a_text_counted_by_hand():
+    text = "AB ab.\nAB ab.\n1?"
+    entropy = -sum(text.count(c) / 16 * np.log2(text.count(c) / 16) for c in set(text))
+    kinds = np.array([4, 4, 1, 4, 2, 1, 0, 0]) / 16
+    words = [np.log(6), np.log(4), 12 / 5, 1, 2 / 5, 3 / 5, 2 / 5, 0, 3 / 5]
+    [found] = text_statistics(pa.array([text]))
+    assert found == pytest.approx([entropy, *kinds, *words, 1 / 3, 1])

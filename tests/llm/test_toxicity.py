@@ -1,8 +1,13 @@
 """The compression classifier on held-out rows."""
 
 import random
+import re
+from functools import cache
+from itertools import product
 
+import numpy as np
 import pytest
+from zstandard import ZstdCompressionDict, ZstdCompressor
 
 from ratebook.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, with_clashes
@@ -34,6 +39,32 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert "Exchange" not in plan_text(scored)
 
 
+def test_scores_equal_those_from_compressing_word_by_word(spark, model):
+    toxic, ordinary, usual = model.dictionaries
+
+    @cache
+    def size(dictionary: bytes, window: str) -> int:
+        return len(compressors[dictionary].compress(f"<<<{window}>>>".encode() + bytes(16)))
+
+    def passes(window: str, excess: int, saving: int) -> bool:
+        return size(toxic, window) <= min(usual + excess, size(ordinary, window) - saving)
+
+    def plain_score(text: str) -> float:
+        words = re.findall("[a-z0-9\x80-\uffff]+", text.encode().lower().decode())
+        forms = [[word, *(f"{word[:n]}-" for n in (5, 7) if len(word) > n)] for word in set(words)]
+        counts = [
+            sum(any(passes(window, *limits) for window in own[:used]) for own in forms)
+            for used in (1, 3)
+            for limits in product((0, 1, 2), (1, 2, 3, 4, 6))
+        ]
+        return 1 / (1 + np.exp(-model.weights @ [*np.log1p([*counts, len(words)]), 1]))
+
+    bare = {"write_content_size": False, "write_dict_id": False}
+    compressors = {d: ZstdCompressor(19, ZstdCompressionDict(d), **bare) for d in (toxic, ordinary)}
+    scores = mapping(score_toxicity(documents(spark, TEXTS[-30:]), model), "doc_id", "score")
+    assert list(scores.values()) == pytest.approx(list(map(plain_score, TEXTS[-30:])))
+
+
 def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     long = prose(0, 50_000)
     texts = [*ODD_TEXTS, "q" * 200_000, long, long, f"{long} {' '.join(INSULTS[:5])}"]
