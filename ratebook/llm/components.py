@@ -28,7 +28,7 @@ def with_components(
     `component` tells linked groups apart even if their ids do not; it is null without a link.
     `row_weight` is that of `HeavyKeys`.
     """
-    components = connected_components(links)
+    components = connected_components(links, row_weight)
     linked = scratch.keep(nodes.select("node", "least_id").join(components, "node"))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = HeavyKeys(linked, ["component"], row_weight=row_weight).join(linked, names)
