@@ -89,7 +89,9 @@ def test_a_common_passage_goes_though_its_lines_first_stood_in_different_documen
     passage, own = prose("passage", 60), list(map(prose, range(30)))
     sources = [f"{prose(line)}\n{line}" for line in passage.split("\n")]
     holders = [f"{text}\n{passage}" for text in own]
-    assert texts_after(spark, [*sources, *holders]) == [*sources, holders[0], *own[1:]]
+    # Each line is a block by itself, so even the first holder of the whole passage loses it.
+    assert min(map(len, passage.split("\n"))) >= 40
+    assert texts_after(spark, [*sources, *holders]) == [*sources, *own]
 
 
 def test_removals_equal_those_from_comparing_all_blocks(spark):
