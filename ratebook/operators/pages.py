@@ -40,9 +40,9 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
     return _decoded(pages, _SKIPPED_ITEM).drop("items").distinct()
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
+def page_facts(pages: DataFrame, *further: str) -> DataFrame:
     """Each page once: where it came from, whether it is readable, its item count and its link."""
-    return _decoded(pages, _SKIPPED_ITEM).select(PAGE_FACTS).distinct()
+    return _decoded(pages, _SKIPPED_ITEM).select(*PAGE_FACTS, *further).distinct()
 
 
 def unpacked_pages(pages: DataFrame) -> DataFrame:
@@ -82,13 +82,14 @@ def unreadable_pages(decoded: DataFrame) -> DataFrame:
     return decoded.where("NOT readable").select(REJECTED_PAGES.names)
 
 
-def pull_progress(facts: DataFrame) -> DataFrame:
+def pull_progress(facts: DataFrame, chains: str = "1") -> DataFrame:
     """Per pull, what has landed and whether that is everything.
 
-    A pull is complete with a start page, no unreadable page and no link that leads nowhere. Pages
-    and links meet by grouping on the URL, which is safe however many share one.
+    A pull is complete with a start page for each of its `chains`, which is a SQL expression, no
+    unreadable page and no link that leads nowhere. Pages and links meet by grouping on the URL,
+    which is safe however many share one.
     """
-    page = "struct(is_start, readable, item_count, fetched_utc)"
+    page = f"struct(is_start, readable, item_count, fetched_utc, {chains} AS chains)"
     mentions = facts.selectExpr(
         *PULL_KEY, f"stack(2, page_url, {page}, next_page_link, NULL) AS (url, page)"
     ).where("url IS NOT NULL")
@@ -96,22 +97,35 @@ def pull_progress(facts: DataFrame) -> DataFrame:
         F.expr("count(page) AS pages"),
         F.expr("count_if(page IS NULL) AS links"),
         F.expr("count_if(page.is_start) AS starts"),
+        F.expr("max(page.chains) AS chains"),
         F.expr("count_if(NOT page.readable) AS unreadable"),
         F.expr("sum(coalesce(page.item_count, 0)) AS items"),
         F.expr("min(page.fetched_utc) AS first_fetched"),
         F.expr("max(page.fetched_utc) AS last_fetched"),
     )
+    is_complete = F.expr("sum(starts) >= max(chains) AND sum(unreadable) = 0 AND min(pages) > 0")
     return urls.groupBy(PULL_KEY).agg(
         F.expr("sum(pages) AS pages"),
         F.expr("sum(unreadable) AS unreadable_pages"),
         F.expr("sum(items) AS item_count"),
         F.expr("sum(if(pages = 0, links, 0)) AS open_links"),
-        F.expr("sum(starts) > 0 AND sum(unreadable) = 0 AND min(pages) > 0 AS is_complete"),
+        is_complete.alias("is_complete"),
         F.expr("min(first_fetched) AS first_fetched_utc"),
         F.expr("max(last_fetched) AS last_fetched_utc"),
     )
 
 
+def newest_attempt_progress(logged: DataFrame) -> DataFrame:
+    """The `pull_progress` of each pull's newest attempt, from a log of `STREAMED_PAGES`.
+
+    A start page that never came leaves no open link, so only `start_urls` shows that it is missing.
+    Pages that no download has described count as one attempt, with at least one chain.
+    """
+    logged = logged.fillna({"attempt": 0, "start_urls": 1}).distinct()
+    newest = logged.groupBy(PULL_KEY).agg(F.max("attempt").alias("attempt"))
+    return pull_progress(logged.join(F.broadcast(newest), [*PULL_KEY, "attempt"]), "start_urls")
+
+
 def member_kinds(pages: DataFrame) -> DataFrame:
     """Per snapshot, how many items send each JSON member with each kind of value."""
     # Items come in few shapes. Counting those first leaves little to take apart member by member.

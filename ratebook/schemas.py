@@ -151,6 +151,10 @@ PAGE_LOG = schema_of(
     item_count=INT,
     next_page_link=TEXT,
 )
+# What a download tells of each page: its attempt, and how many chains its pull has.
+DOWNLOAD_FACTS = schema_of(attempt=LONG, start_urls=INT)
+DOWNLOADED_PAGES = schema_of(FEED_PAGES, DOWNLOAD_FACTS)
+STREAMED_PAGES = schema_of(PAGE_LOG, DOWNLOAD_FACTS)
 WINNING_PLACES = schema_of(SNAPSHOT_MAP, page_id=LONG, item_pos=INT)
 REJECTED_ITEMS = schema_of(
     FEED_ITEMS, problems=ArrayType(schema_of(column_name=TEXT, problem=TEXT))

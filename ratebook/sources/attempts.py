@@ -31,6 +31,7 @@ FETCHES = schema_of(
     currency_code=TEXT,
     page_url=TEXT,
     page_no=INT,
+    start_urls=INT,
     fetched_utc=TIME,
     requests=INT,
     readable=FLAG,
@@ -98,7 +99,10 @@ class Attempt:
         return [code for code in self.currencies if not self._folder(code).exists(COMPLETE)]
 
     def commit(self, fetches: DataFrame, pages: DataFrame) -> None:
-        """Land `pages`, the readable ones of the `FETCHES` with their bodies, and log all."""
+        """Land `pages`, the readable ones of the `FETCHES` with their bodies, and log all.
+
+        Each page tells the `start_urls` of its pull, by which a stream knows what is still to come.
+        """
         step, zone = own_name("step"), Folder(self.spark, self.landing_dir)
         staged = f"_staging/{step}"
         logged = self._stamped(fetches).withColumn("currency", F.col("currency_code")).write

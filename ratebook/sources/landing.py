@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebook.schemas import FEED_PAGES, LONG, PULL_KEY, TEXT, schema_of
+from ratebook.schemas import DOWNLOADED_PAGES, FEED_PAGES, PULL_KEY, TEXT, schema_of
 from ratebook.sources.folders import Folder
 from ratebook.sources.local import local_table
 
@@ -26,7 +26,7 @@ BEGUN, COMPLETE = "_begun", "_complete"
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _FOLDERS = [*PULL_KEY, "attempt"]
-_LINE = schema_of(FEED_PAGES, _corrupt_record=TEXT, attempt=LONG)
+_LINE = schema_of(DOWNLOADED_PAGES, _corrupt_record=TEXT)
 # Folder columns go last. A stream that starts on an empty zone cannot find that out by itself.
 _LANDED = StructType(sorted(_LINE, key=lambda field: field.name in _FOLDERS))
 
@@ -35,7 +35,7 @@ def land_pages(
     pages: DataFrame, landing_dir: str, pages_per_file: int = PAGES_PER_FILE, attempt: int = 0
 ) -> None:
     """Add `pages` to an attempt in the landing zone. Landing one twice makes a harmless copy."""
-    pages.select(*FEED_PAGES.names, F.lit(attempt).alias("attempt")).write.save(
+    pages.withColumn("attempt", F.lit(attempt)).to(DOWNLOADED_PAGES).write.save(
         landing_dir,
         format="json",
         mode="append",
@@ -71,13 +71,14 @@ def read_attempts(spark: SparkSession, landing_dir: str, folders: Sequence[str])
     if not folders:
         return local_table(spark, [], FEED_PAGES)
     paths = [f"{landing_dir}/{folder}" for folder in folders]
-    return _as_pages(spark.read.load(paths, "json", _LANDED, basePath=landing_dir)).drop("attempt")
+    lines = spark.read.load(paths, "json", _LANDED, basePath=landing_dir)
+    return _as_pages(lines).select(FEED_PAGES.names)
 
 
 def stream_landed_pages(
     spark: SparkSession, landing_dir: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The pages in the landing zone, and those that land later, with their `attempt`."""
+    """The pages in the landing zone, and those that land later, as `DOWNLOADED_PAGES`."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return _as_pages(reader.json(landing_dir, _LANDED))
 
@@ -102,4 +103,4 @@ def _as_pages(lines: DataFrame) -> DataFrame:
         {name: F.when(line.isNull(), F.col(name)).otherwise(value) for name, value in torn.items()}
     )
     # Spark reads the folder of an empty partition value back as null.
-    return pages.fillna("", PULL_KEY).select(*FEED_PAGES.names, "attempt")
+    return pages.fillna("", PULL_KEY).select(DOWNLOADED_PAGES.names)

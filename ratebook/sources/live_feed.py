@@ -98,6 +98,7 @@ class _Pull:
         described = {
             "page_id": self._attempt.page_id(F.col("chain"), self._chains),
             "currency_code": F.lit(self._currency),
+            "start_urls": F.lit(len(self._starts)),
             "readable": F.isnotnull("item_count"),
         }
         with Scratch(self._attempt.spark) as scratch:

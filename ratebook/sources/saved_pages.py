@@ -59,6 +59,8 @@ class SavedPages(ABC):
             is_begun, chains = F.col("currency_code").isin(begun), sum(n for *_, n in pulls)
             new = reached.where(is_begun & (F.col("requests") > 0))
             fetches = scratch.keep(_with_page_ids(new, landed, attempt, chains))
+            starts = (F.when(F.col("currency_code") == code, n) for code, _, n in pulls)
+            answers = answers.withColumn("start_urls", F.coalesce(*starts, F.lit(0)))
             _commit_in_steps(attempt, fetches, answers.where(is_begun))
         attempt.complete(complete)
 

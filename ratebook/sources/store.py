@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.operators.merge import snapshot_winners
 from ratebook.schemas import (
     CLUSTERED_PRICES,
-    LONG,
     METER_NUMBERS,
     OFFER_STRETCHES,
-    PAGE_LOG,
     PULL_KEY,
     PULLS,
     REJECTED_ITEMS,
     REJECTED_PAGES,
     RETAIL_PRICES,
     SNAPSHOT_MAP,
+    STREAMED_PAGES,
     SUMMARY_PARTS,
     TABLE_SCHEMAS,
     TEXT,
@@ -97,8 +96,8 @@ class PriceStore:
     @cached_property
     def streamed_pages(self) -> Table:
         """The facts of every page that the stream has taken in, once or more, by pull."""
-        schema = schema_of(PAGE_LOG, attempt=LONG)
-        return Table(self.spark, f"{self.path}/streamed_pages", schema, partition_by=PULL_KEY)
+        path = f"{self.path}/streamed_pages"
+        return Table(self.spark, path, STREAMED_PAGES, partition_by=PULL_KEY)
 
     @cached_property
     def runs(self) -> Table:

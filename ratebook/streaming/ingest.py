@@ -7,10 +7,10 @@ from ratebook.operators import ledger
 from ratebook.operators.bloom import BloomFilter
 from ratebook.operators.items import rejected_items, typed_items
 from ratebook.operators.merge import chunk_tallies, precedence, winners
-from ratebook.operators.pages import facts_of, items_of, pull_progress, unreadable_pages
+from ratebook.operators.pages import facts_of, items_of, newest_attempt_progress, unreadable_pages
 from ratebook.operators.pulls import checked_pages
 from ratebook.plans.load_counts import counted
-from ratebook.schemas import LONG, PRICE_KEY, PULL_KEY
+from ratebook.schemas import DOWNLOAD_FACTS, DOWNLOADED_PAGES, PRICE_KEY, PULL_KEY
 from ratebook.session import run_together
 from ratebook.sources.scratch import Scratch
 from ratebook.sources.store import PriceStore
@@ -32,9 +32,7 @@ class IncrementalIngest(StreamJob):
         self._store = store
 
     def add_batch(self, batch: DataFrame) -> None:
-        store = self._store
-        if "attempt" not in batch.columns:
-            batch = batch.withColumn("attempt", F.lit(0).cast(LONG))
+        store, batch = self._store, batch.to(DOWNLOADED_PAGES)
         with Scratch(self.spark) as scratch:
             with counted(store, "stream", checked_pages(batch)) as checked:
                 unpacked = scratch.keep(checked)
@@ -44,7 +42,7 @@ class IncrementalIngest(StreamJob):
             items = typed_items(items_of(unpacked).where("is_valid"))
             rejected = rejected_items(items_of(unpacked).where("NOT is_valid"))
             rivals = store.places.read().where(_may_outrank(pulls))
-            facts = _with_ledger_counts(facts_of(unpacked, "attempt"), items)
+            facts = _with_ledger_counts(facts_of(unpacked, *DOWNLOAD_FACTS.names), items)
             run_together(
                 self.spark,
                 lambda: store.prices.merge_batch(_unbeaten_winners(items, rivals, scratch)),
@@ -56,9 +54,7 @@ class IncrementalIngest(StreamJob):
             )
             # The ledger comes last, so that no run is SUCCEEDED before its prices are readable.
             in_pulls = store.streamed_pages.partitions_of(unpacked)
-            logged = store.streamed_pages.read().where(in_pulls).distinct()
-            newest = logged.groupBy(PULL_KEY).agg(F.max("attempt").alias("attempt"))
-            progress = pull_progress(logged.join(F.broadcast(newest), [*PULL_KEY, "attempt"]))
+            progress = newest_attempt_progress(store.streamed_pages.read().where(in_pulls))
             store.runs.update(ledger.record_pulls, progress, F.col("is_complete"))
 
     def result(self) -> DataFrame:

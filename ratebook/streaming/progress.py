@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators.pages import page_facts, pull_progress
-from ratebook.schemas import FLAG, LONG, PAGE_LOG, PULL_KEY, TEXT, TIME, schema_of
+from ratebook.operators.pages import newest_attempt_progress, page_facts
+from ratebook.schemas import (
+    DOWNLOAD_FACTS,
+    DOWNLOADED_PAGES,
+    FLAG,
+    LONG,
+    PULL_KEY,
+    STREAMED_PAGES,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from ratebook.sources.scratch import Scratch
 from ratebook.sources.tables import Table
 from ratebook.streaming.job import StreamJob
@@ -25,15 +35,15 @@ class RunProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        self._pages = Table(spark, f"{self.path}/page_log", PAGE_LOG, partition_by=PULL_KEY)
+        self._pages = Table(spark, f"{self.path}/page_log", STREAMED_PAGES, partition_by=PULL_KEY)
         self._progress = Table(spark, f"{self.path}/progress", _PROGRESS)
 
     def add_batch(self, batch: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
-            facts = scratch.keep(page_facts(batch))
+            facts = scratch.keep(page_facts(batch.to(DOWNLOADED_PAGES), *DOWNLOAD_FACTS.names))
             self._pages.add(facts)
             touched = self._pages.partitions_of(facts)
-            recounted = pull_progress(self._pages.read().where(touched).distinct())
+            recounted = newest_attempt_progress(self._pages.read().where(touched))
             untouched = self._progress.read().where(~touched)
             self._progress.replace(untouched.unionByName(recounted.select(_PROGRESS.names)))
 

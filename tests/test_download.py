@@ -25,6 +25,7 @@ from ratebook.sources.inputs import read_table
 from ratebook.sources.landing import read_landed_pages, stream_landed_pages
 from ratebook.sources.live_feed import LiveFeed
 from ratebook.sources.saved_pages import PageFiles, ResponseLog
+from ratebook.streaming.ingest import IncrementalIngest
 from ratebook.streaming.progress import RunProgress
 from tests.support import at, body, duck, mapping, page, shuffled_columns, values, write_tables
 
@@ -166,6 +167,24 @@ def test_chains_that_meet_land_their_pages_once(store, landing, tmp_path, pages_
     assert mapping(store.prices.read(), "meter_id", "retail_price") == {"a": 0, "b": 3}
 
 
+def test_a_stream_ends_a_run_only_once_every_chain_has_started(spark, store, landing, tmp_path):
+    service = PriceService(f"file://{tmp_path}/prices", slices=["y", "z"], backoff_seconds=0)
+    for url, run in zip(service.start_urls("USD"), [("FAILED", 0), ("SUCCEEDED", 2)]):
+        mirror({url: body((url[-1], 1))})
+        download_snapshot(store, LiveFeed(service), landing, ["USD"], lambda: NOW, resume=True)
+        IncrementalIngest(store).catch_up(stream_landed_pages(spark, landing))
+        assert values(store.runs.read(), "status", "item_count") == [run]
+
+
+def test_progress_is_that_of_the_newest_attempt_and_waits_for_all_starts(store, landing, recorded):
+    progress = RunProgress(store.spark)
+    for second_start, expected in (("<html>", (1, False)), (body(), (2, True))):
+        site = {"USD/y/1": body(("a", 1)), "USD/z/1": second_start}
+        download_snapshot(store, recorded(site), landing, ["USD"], lambda: NOW)
+        pulls = progress.catch_up(stream_landed_pages(store.spark, landing))
+        assert values(pulls, "pages", "is_complete") == [expected]
+
+
 def test_saved_pages_resume_after_any_step_in_their_order(store, landing, tmp_path, monkeypatch):
     (tmp_path / "saved/USD").mkdir(parents=True)
     bodies = [body(("a", n), link=f"page {n + 1}" if n < 30 else None) for n in range(1, 31)]
