@@ -158,8 +158,7 @@ def _index(options: argparse.Namespace) -> int:
     cluster_prices(store)
     refresh_summaries(store)
     if options.database:
-        copies = BucketedPrices(store.spark, options.database)
-        copies.write(store.prices.read(), store.snapshot_map.read(), f"{store.path}/buckets")
+        BucketedPrices(store.spark, options.database).refresh(store)
     return _finish(store, options)
 
 

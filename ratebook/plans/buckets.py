@@ -7,12 +7,12 @@ Both are asked for far more often than a load changes them, so the shuffle is pa
 - `prices_by_key` and `map_by_key` are bucketed alike on the whole price key, for their join. The
   key is unique, so these buckets are even whatever the meters are.
 
-Spark knows buckets only from its catalog, so the copies are objects of a database. They show the
-rows that they were written from; write them again after a load.
+Spark knows buckets only from its catalog, so the copies are objects of a database. Those of a store
+never fall behind it: from a load until the next `refresh`, they read the store's own tables.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,8 @@ from ratebook.plans import catalog
 from ratebook.schemas import PRICE_KEY, SERIES_KEY
 from ratebook.session import run_together
 from ratebook.sources.folders import Folder, own_name
+from ratebook.sources.store import PriceStore
+from ratebook.sources.table_views import COPY_VIEWS, copy_note, note_for, quoted_text
 
 ROWS_PER_BUCKET = 4_000_000
 # The most that Spark accepts unless `spark.sql.sources.bucketing.maxBuckets` is raised.
@@ -41,13 +43,27 @@ class BucketedPrices:
     spark: SparkSession
     database: str
 
+    def refresh(self, store: PriceStore, buckets: int | None = None) -> None:
+        """Publish a store in the database, and bucket it unless that was done since its last load."""
+        catalog.publish(store, self.database)
+        notes = {name: note_for(store.table_named(of)) for name, (of, _) in COPY_VIEWS.items()}
+        if any(copy_note(self.spark, self.database, name) != notes[name] for name in notes):
+            tables = store.prices.read(), store.snapshot_map.read()
+            self.write(*tables, f"{store.path}/buckets", buckets, notes)
+
     def write(
-        self, prices: DataFrame, snapshot_map: DataFrame, folder: str, buckets: int | None = None
+        self,
+        prices: DataFrame,
+        snapshot_map: DataFrame,
+        folder: str,
+        buckets: int | None = None,
+        notes: Mapping[str, str] | None = None,
     ) -> None:
         """Write new copies below `folder`, and only then point the SQL objects at them.
 
         A bucket is one file and one task. By default there are enough to keep all cores busy, and
-        more as the table grows. Earlier copies are left for their readers.
+        more as the table grows. Earlier copies are left for their readers. `notes` say for each
+        copy what it was written from.
         """
         spark, database, total = self.spark, self.database, prices.count()
         wanted = max(math.ceil(total / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
@@ -64,7 +80,9 @@ class BucketedPrices:
         save = partial(self._save, location, buckets)
         tables = run_together(spark, *(partial(save, name, *copy) for name, copy in copies.items()))
         for name, table in zip(copies, tables):
-            spark.sql(f"{catalog.create_sql('VIEW', name, database)} AS SELECT * FROM {table}")
+            note = quoted_text(notes[name] if notes else "A copy")
+            head = catalog.create_sql("VIEW", name, database)
+            spark.sql(f"{head} COMMENT {note} AS SELECT * FROM {table}")
         catalog.create_views(spark, database, ["bucketed_current_prices"], is_sliced=bool(series))
         catalog.create_snapshot_function(spark, database, "bucketed_snapshot_prices")
 

@@ -7,13 +7,25 @@ Replacing the view is one step, so SQL users see a write whole or not at all.
 from pyspark.sql import SparkSession
 
 from ratebook.functions.wildcards import text_sql
+from ratebook.operators.prices import CURRENT_COLUMNS
 from ratebook.sources.folders import Folder
 from ratebook.sources.tables import Table, folder_values
 
+# The views that may show a copy of a table, each with what gives its rows from the table itself.
+COPY_VIEWS = {
+    "prices_by_series": ("retail_prices", f"{', '.join(CURRENT_COLUMNS)}, 0 AS slice"),
+    "prices_by_key": ("retail_prices", "*"),
+    "map_by_key": ("snapshot_map", "DISTINCT *"),
+}
+
 
 def point_view_at(spark: SparkSession, table: Table, database: str, name: str) -> None:
-    """Make the view `name` show `table` as it is now."""
+    """Make the view `name` show `table` as it is now, and so the views of any outdated copies."""
     view = f"{quoted_name(database)}.{name}"
+    for copy, (source, shown) in COPY_VIEWS.items():
+        if source == name and copy_note(spark, database, copy) not in (None, note_for(table)):
+            head = f"CREATE OR REPLACE VIEW {quoted_name(database)}.{copy}"
+            spark.sql(f"{head} AS SELECT {shown} FROM {view}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {view}_files ({table.schema.toDDL()}, write STRING) "
         f"USING parquet PARTITIONED BY ({', '.join(['write', *table.partition_by])}) "
@@ -28,6 +40,17 @@ def point_view_at(spark: SparkSession, table: Table, database: str, name: str) -
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {rows}")
 
 
+def note_for(table: Table) -> str:
+    """The comment on a view that shows a copy of `table` as it is now."""
+    return f"A copy of version {table.version().number}"
+
+
+def copy_note(spark: SparkSession, database: str, name: str) -> str | None:
+    """The comment on one of the `COPY_VIEWS`; None if it is missing or shows no copy."""
+    view = f"{quoted_name(database)}.{name}"
+    return spark.catalog.getTable(view).description if spark.catalog.tableExists(view) else None
+
+
 def quoted_name(name: str) -> str:
     """A name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

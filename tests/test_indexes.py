@@ -13,6 +13,7 @@ from ratebook.operators import status, summaries
 from ratebook.operators.trigrams import TrigramIndex
 from ratebook.plans.buckets import BucketedPrices
 from ratebook.plans.lookups import Lookup, cluster_prices, find_prices, is_clustered
+from ratebook.plans.maintenance import maintain
 from ratebook.plans.summaries import refresh_summaries
 from ratebook.queries.dashboard import service_price_trend
 from ratebook.queries.indexes import index_prices
@@ -39,6 +40,30 @@ def test_bucketed_reads_need_no_shuffle_and_follow_a_second_write(spark, table,
         assert "Exchange" not in plan_text(bucketed)
 
 
+def test_the_bucketed_objects_of_a_store_never_fall_behind_a_load(spark, table, prices, store):
+    def shown() -> list[tuple]:
+        analyst = spark.newSession()
+        analyst.sql("USE following")
+        objects = ["bucketed_current_prices", "bucketed_snapshot_prices('202601')"]
+        reads = (analyst.sql(f"SELECT meter_id, retail_price FROM {name}") for name in objects)
+        return [(dict(values(rows)), "Exchange" in plan_text(rows)) for rows in reads]
+
+    copies = BucketedPrices(spark, "following")
+    store.prices.replace(prices(price()))
+    store.snapshot_map.replace(table("snapshot_map", listing("m", "202601")))
+    copies.refresh(store, buckets=3)
+    maintain(store)
+    copies.refresh(store, buckets=3)
+    assert shown() == [({"m": 1}, False)] * 2
+    assert len(list(Path(store.path).glob("buckets/map_by_key*"))) == 1
+
+    store.prices.merge(prices(price(amount=2), price("new")))
+    store.snapshot_map.add_missing(table("snapshot_map", listing("new", "202601")))
+    assert shown() == [({"m": 2, "new": 1}, True)] * 2
+    copies.refresh(store, buckets=3)
+    assert shown() == [({"m": 2, "new": 1}, False)] * 2
+
+
 def test_a_long_series_is_dealt_over_all_buckets(spark, table, prices, tmp_path, split_heavy_keys):
     versions = [price("hot", f"2025-01-01T00:00:00.{n:06d}", n) for n in range(3000)]
     rows = prices(*versions, *(price(f"m{n}") for n in range(1000)))
