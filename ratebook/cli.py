@@ -22,6 +22,7 @@ from ratebook.plans.folded_catalog import create_folded_objects
 from ratebook.plans.load_counts import read_load_counts
 from ratebook.plans.lookups import cluster_prices
 from ratebook.plans.maintenance import maintain
+from ratebook.plans.search_index import refresh_search_index
 from ratebook.plans.snapshot_load import Clock, Outcome, load_snapshot
 from ratebook.plans.summaries import refresh_summaries
 from ratebook.schemas import DEFAULT_CURRENCIES
@@ -157,6 +158,7 @@ def _index(options: argparse.Namespace) -> int:
     store = _store(options)
     cluster_prices(store)
     refresh_summaries(store)
+    refresh_search_index(store)
     if options.database:
         BucketedPrices(store.spark, options.database).refresh(store)
     return _finish(store, options)

@@ -3,10 +3,9 @@
 One search scans the prices. Many searches, or the same prices searched often, use a `SearchIndex`.
 """
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.wildcards import contains_sql
@@ -14,15 +13,12 @@ from ratebook.operators.prices import current_rows, in_currency
 from ratebook.operators.skew import OrderedGroups, running_sum
 from ratebook.operators.trigrams import TrigramIndex
 from ratebook.schemas import BASE_CURRENCY
-from ratebook.session import run_together
 from ratebook.sources.scratch import materialize
 
 DEFAULT_MAX_ROWS = 50
 
 _SEARCHED = ["product_name", "sku_name", "service_name", "meter_name"]
 _MAX_ROWS_TRIMMED_BY_SPARK = 1000
-# The tables of a written index, each with the column whose order lets a search skip most of it.
-_INDEX_TABLES = {"names": "name_id", "postings": "trigram", "counts": "trigram", "holders": "place"}
 
 
 def search_prices(
@@ -61,27 +57,15 @@ class SearchIndex(NamedTuple):
     holders: DataFrame
 
     @classmethod
-    def of(cls, prices: DataFrame) -> "SearchIndex":
-        """The index of a price table as it is now."""
+    def of(cls, prices: DataFrame, known_names: DataFrame | None = None) -> "SearchIndex":
+        """The index of a price table as it is now, less the trigrams of any `known_names`."""
         names = F.array_compact(F.array_distinct(F.array(*map(F.lower, _SEARCHED))))
         shown = ["currency_code", "meter_id", "retail_price", F.explode(names).alias("name")]
         holders = materialize(current_rows(prices).select(shown))
-        return cls(TrigramIndex.of(holders), _ranked(holders, ["name", "currency_code"], "place"))
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "SearchIndex":
-        """An index that `write` has saved."""
-        *names, holders = (spark.read.parquet(f"{folder}/{table}") for table in _INDEX_TABLES)
-        return cls(TrigramIndex(*names), holders)
-
-    def write(self, folder: str) -> None:
-        """Save the index to a new folder, to answer searches until the next load."""
-
-        def save(table: str, rows: DataFrame) -> None:
-            rows.sortWithinPartitions(_INDEX_TABLES[table]).write.parquet(f"{folder}/{table}")
-
-        tables = zip(_INDEX_TABLES, (*self.names, self.holders))
-        run_together(self.holders.sparkSession, *(partial(save, *table) for table in tables))
+        new = holders.select("name").distinct()
+        if known_names is not None:
+            new = new.join(known_names, "name", "left_anti")
+        return cls(TrigramIndex.of(new), _ranked(holders, ["name", "currency_code"], "place"))
 
     def search(self, searches: DataFrame) -> DataFrame:
         """The ranked hits of a whole table of searches, by joins alone."""

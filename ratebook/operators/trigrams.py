@@ -21,6 +21,8 @@ class TrigramIndex(NamedTuple):
     """Every `name` with a `name_id`; the ids under each `trigram`; the `holders` of each trigram.
 
     All names are also listed under the empty trigram, for patterns without a literal character.
+    An id is a hash, so indexes of different names can be put together. Two names with one id are
+    proposed together, and verified apart.
     """
 
     names: DataFrame
@@ -31,7 +33,7 @@ class TrigramIndex(NamedTuple):
     def of(cls, names: DataFrame) -> "TrigramIndex":
         """The index of the distinct values in the column `name`."""
         distinct = names.select("name").dropna().distinct()
-        names = materialize(distinct.withColumn("name_id", F.monotonically_increasing_id()))
+        names = materialize(distinct.withColumn("name_id", F.xxhash64("name")))
         listed = F.array_append(trigrams(F.concat("name", F.lit("  "))), "")
         postings = names.select(F.explode(listed).alias("trigram"), "name_id")
         return cls(names, postings, postings.groupBy("trigram").agg(F.count("*").alias("holders")))

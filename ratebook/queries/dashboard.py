@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import dashboard, search, status
+from ratebook.plans import search_index
 from ratebook.plans.exports import refresh_dashboard
 from ratebook.plans.lookups import Lookup, find_prices
 from ratebook.queries.defaults import METER, SKU
@@ -76,15 +77,14 @@ def search_prices(
     limit: int = search.DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """The dearest current prices whose product, SKU, service or meter name holds a text."""
-    return search.search_prices(read_prices(spark, data_dir), text, currency, limit)
+    store = PriceStore(spark, str(data_dir), seed_dir=data_dir)
+    return search_index.search_prices(store, text, currency, limit)
 
 
-def batch_price_search(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
-    """The hits of every search in the table of searches, by a written `index` or a new one."""
-    searches = read_table(spark, data_dir, "price_searches")
-    if index:
-        return search.SearchIndex.read(spark, index).search(searches)
-    return search.batch_search(read_prices(spark, data_dir), searches)
+def batch_price_search(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The hits of every search in the table of searches, in this folder's prices or a `store`'s."""
+    searched = PriceStore(spark, store or str(data_dir), seed_dir=store or data_dir)
+    return search_index.batch_search(searched, read_table(spark, data_dir, "price_searches"))
 
 
 def hierarchical_pricing(

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.operators import summaries
-from ratebook.operators.search import SearchIndex
 from ratebook.plans.buckets import BucketedPrices
 from ratebook.plans.catalog import database_for
 from ratebook.plans.lookups import Lookup, cluster_prices, find_prices
+from ratebook.plans.search_index import batch_search, refresh_search_index
 from ratebook.plans.summaries import refresh_summaries
 from ratebook.queries.defaults import SKU, SNAPSHOT
 from ratebook.schemas import BASE_CURRENCY, PRICE_KEY
@@ -77,9 +77,9 @@ def indexed_price_search(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the trigram index of the current prices, and answer the table of searches from it."""
-    folder = output or new_folder(spark, "search-index")
-    SearchIndex.of(read_prices(spark, data_dir)).write(folder)
-    return SearchIndex.read(spark, folder).search(read_table(spark, data_dir, "price_searches"))
+    store = _store_of(spark, data_dir, output)
+    refresh_search_index(store)
+    return batch_search(store, read_table(spark, data_dir, "price_searches"))
 
 
 def merged_service_summary(

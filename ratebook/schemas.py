@@ -168,6 +168,13 @@ CLUSTERED_PRICES = schema_of(
     RETAIL_PRICES, start_micros=LONG, **{f"{name}_hash": INT for name in CLUSTERED_NAMES}
 )
 
+SEARCH_NAMES = schema_of(name=TEXT, name_id=LONG)
+NAME_POSTINGS = schema_of(trigram=TEXT, name_id=LONG)
+TRIGRAM_COUNTS = schema_of(trigram=TEXT, holders=LONG)
+NAME_HOLDERS = schema_of(
+    currency_code=TEXT, name=TEXT, place=LONG, meter_id=TEXT, retail_price=MONEY
+)
+
 METER_NUMBERS = schema_of(meter_id=TEXT, meter_no=LONG)
 SUMMARY_PARTS = schema_of(
     currency_code=TEXT,

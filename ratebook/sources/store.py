@@ -5,22 +5,27 @@ from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratebook.operators.merge import snapshot_winners
 from ratebook.schemas import (
     CLUSTERED_PRICES,
     METER_NUMBERS,
+    NAME_HOLDERS,
+    NAME_POSTINGS,
     OFFER_STRETCHES,
     PULL_KEY,
     PULLS,
     REJECTED_ITEMS,
     REJECTED_PAGES,
     RETAIL_PRICES,
+    SEARCH_NAMES,
     SNAPSHOT_MAP,
     STREAMED_PAGES,
     SUMMARY_PARTS,
     TABLE_SCHEMAS,
     TEXT,
+    TRIGRAM_COUNTS,
     WINNING_PLACES,
     schema_of,
 )
@@ -124,6 +129,26 @@ class PriceStore:
         """The copy of the prices for lookups by name and date; see `plans.lookups`."""
         return Table(self.spark, f"{self.path}/clustered_prices", CLUSTERED_PRICES)
 
+    @cached_property
+    def search_names(self) -> Table:
+        """Every name that the search index has taken in; see `plans.search_index`."""
+        return Table(self.spark, f"{self.path}/search_names", SEARCH_NAMES)
+
+    @cached_property
+    def name_postings(self) -> Table:
+        """The ids of those names under each of their trigrams."""
+        return self._sorted_table("name_postings", NAME_POSTINGS, "trigram")
+
+    @cached_property
+    def trigram_counts(self) -> Table:
+        """How many names each refresh of the index has added under each trigram."""
+        return Table(self.spark, f"{self.path}/trigram_counts", TRIGRAM_COUNTS)
+
+    @cached_property
+    def name_holders(self) -> Table:
+        """The meters of each name by their place, so that a search reads only the dearest."""
+        return self._sorted_table("name_holders", NAME_HOLDERS, "place", "currency_code")
+
     @cached_property
     def meter_numbers(self) -> Table:
         """A lasting number for every meter that was ever summarized, from 1 without gaps."""
@@ -197,6 +222,16 @@ class PriceStore:
             **self._options(name),
         )
 
+    def _sorted_table(self, name: str, schema: StructType, order: str, *partition_by: str) -> Table:
+        """A table whose files are each sorted by one column, without a shuffle."""
+        return Table(
+            self.spark,
+            f"{self.path}/{name}",
+            schema,
+            partition_by=partition_by,
+            layout=lambda rows: rows.sortWithinPartitions(*partition_by, order),
+        )
+
     def _options(self, name: str) -> dict:
         seed = read_table(self.spark, self._seed_dir, name) if self._seed_dir else None
         return {"initial": seed, "on_commit": partial(self.update_views, name)}

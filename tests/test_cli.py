@@ -5,6 +5,7 @@ import json
 from ratebook.cli import main
 from ratebook.functions.times import utc_now
 from ratebook.plans.maintenance import superseded_folders
+from ratebook.plans.search_index import indexed_currencies
 from tests.support import body, mapping, price, run, values
 
 
@@ -48,5 +49,6 @@ def test_a_published_store_is_refreshed_from_page_files(spark, store, tmp_path):
     assert main(["index", "--store", store.path, "--database", "refreshed"]) == 0
     for kind in ("", "folded_", "bucketed_"):
         assert values(spark.table(f"refreshed.{kind}current_prices"), "retail_price") == [(4,)]
+    assert indexed_currencies(store) == {"USD"}
     assert main(["counts", "--store", store.path]) == 0
     assert superseded_folders(store.runs) == []
