@@ -44,7 +44,7 @@ class BucketedPrices:
     database: str
 
     def refresh(self, store: PriceStore, buckets: int | None = None) -> None:
-        """Publish a store in the database, and bucket it unless that was done since its last load."""
+        """Publish a store in the database, and write its copies unless they are up to date."""
         catalog.publish(store, self.database)
         notes = {name: note_for(store.table_named(of)) for name, (of, _) in COPY_VIEWS.items()}
         if any(copy_note(self.spark, self.database, name) != notes[name] for name in notes):
