@@ -6,6 +6,7 @@ where they lie, and every hash that matches is verified word by word.
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import lists_of, pieces, positions_in
-from ratebook.llm.columns import spare_name, with_fields
+from ratebook.llm.columns import looked_up, spare_name, with_fields
 from ratebook.llm.words import LETTERS_AND_DIGITS, split_words
-from ratebook.sources.scratch import materialize
+from ratebook.sources.scratch import Scratch, materialize
 
 _MAX_BROADCAST_TEXT_BYTES = 16 * 2**20
 _WORD_AND_GAP = re.compile(rb"([0-9A-Za-z\x80-\xff]+[^0-9A-Za-z\x80-\xff]*)")
 _FIRST_HASH_BASE = 0x9E3779B97F4A7C15
+_HIT_LISTS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -75,18 +77,33 @@ def _scanned(
     docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: int
 ) -> tuple[DataFrame, str]:
     """`docs` with their hits in a new struct column, and its name."""
-    hits, more = spare_name(docs, "_hits"), spare_name(docs, "_more")
-    context = docs.sparkSession.sparkContext
-    indexes = (_index(part.toArrow(), window_words) for part in _parts(benchmark, max_bytes))
-    docs = docs.withColumn(hits, _scan(context.broadcast(next(indexes))))
-    for index in indexes:
-        merged = F.col(hits)
-        for field in ("hit_words", "item_ids"):
-            both = F.array_union(F.col(hits)[field], F.col(more)[field])
-            merged = merged.withField(field, F.sort_array(both))
-        docs = materialize(docs).withColumn(more, _scan(context.broadcast(index)))
-        docs = docs.withColumn(hits, merged).drop(more)
-    return docs, hits
+    context, parts = docs.sparkSession.sparkContext, _parts(benchmark, max_bytes)
+    indexes = (context.broadcast(_index(part.toArrow(), window_words)) for part in parts)
+    hits, first = spare_name(docs, "_hits"), _scan(next(indexes))
+    if len(parts) == 1:
+        return docs.withColumn(hits, first), hits
+    key = {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
+    docs, more = looked_up(docs, _written_hits(docs, indexes), **key)
+    merged = F.col(hits)
+    for field in _HIT_LISTS:
+        both = F.array_union(F.col(hits)[field], F.coalesce(F.col(more)[field], F.array()))
+        merged = merged.withField(field, F.sort_array(both))
+    return docs.withColumn(hits, first).withColumn(hits, merged).drop(more), hits
+
+
+def _written_hits(docs: DataFrame, indexes: Iterator[Broadcast]) -> DataFrame:
+    """The hits of several indexes, by `doc_id` and a `digest` of the text, since ids may repeat.
+
+    Executors hold one index at a time. Its pass writes only the rows that it hits, and no text.
+    """
+    texts, found = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text"), []
+    with Scratch(docs.sparkSession) as scratch:
+        for index in indexes:
+            scanned = with_fields(texts, _scan(index)).where(F.size("hit_words") > 0)
+            found.append(scratch.keep(scanned.select("doc_id", "digest", *_HIT_LISTS)))
+            index.destroy()
+        lists = (F.flatten(F.collect_set(name)).alias(name) for name in _HIT_LISTS)
+        return materialize(reduce(DataFrame.union, found).groupBy("doc_id", "digest").agg(*lists))
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:

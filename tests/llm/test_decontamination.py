@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ratebook.llm import decontamination
@@ -62,6 +63,21 @@ def test_documents_or_spans_are_removed_without_a_shuffle(spark):
     assert values(cut_contaminated(docs, items)) == [*values(kept), (2, "Before, and after.", None)]
 
 
+def test_a_benchmark_in_parts_writes_no_texts_and_mixes_up_no_rows(spark, monkeypatch, tmp_path):
+    leaks = [prose(f"leak {n}", 12) for n in range(3)]
+    texts = [*leaks, *leaks, " ".join(leaks), prose("clean"), None]
+    docs = documents(spark, texts * 2, ids=[1, 1, 1, None, None, None, 2, 1, None] * 2)
+    docs, items = with_clashes(docs, "digest", "_result", "_hits"), list(enumerate(leaks))
+    monkeypatch.setattr("ratebook.sources.scratch.shared_folder", lambda spark: tmp_path)
+    found = find_contamination(docs, benchmark(spark, items), max_broadcast_bytes=1)
+    assert found.columns == [*docs.columns, "n_words", "hit_words", "item_ids"]
+    assert values(found, "doc_id", "text") == values(docs, "doc_id", "text")
+    for text, *results in values(found, "text", "n_words", "hit_words", "item_ids"):
+        assert tuple(results) == searched(text, items, 10)
+    written = [pq.read_schema(file).names for file in tmp_path.rglob("*.parquet")]
+    assert written and not any("text" in names for names in written)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ["a"]), benchmark(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
