@@ -134,6 +134,41 @@ def missing_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return listed.subtract(docs.select("doc_id").distinct())
 
 
+def changed_documents(old: Manifest, new: Manifest) -> DataFrame:
+    """What differs between two releases of a dataset, from their manifests alone.
+
+    Returns `group`, `doc_id` and the `change`: added, removed or changed. Groups with equal
+    subroots are equal, so their leaves are not compared. A row that moves is removed from one group
+    and added to the other. Null is an id and a group like any other, and an id has changed if any
+    of its rows has, or their number. A manifest of an empty table holds no ids.
+    """
+    if list(old.fields) != list(new.fields):
+        raise ValueError("manifests of different fields cannot be compared")
+    before, after = (
+        _leaves_of_other_groups(one, other).withColumn("is_new", F.lit(is_new))
+        for one, other, is_new in ((old, new, False), (new, old, True))
+    )
+    change = """CASE WHEN sum(before) = 0 THEN 'added'
+                     WHEN sum(after) = 0 THEN 'removed'
+                     WHEN any(before != after) THEN 'changed' END AS change"""
+    return (
+        before.union(after)
+        .groupBy("group", F.col("key").alias("doc_id"), "digest")
+        .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
+        .groupBy("group", "doc_id")
+        .agg(F.expr(change))
+        .dropna(subset="change")
+    )
+
+
+def _leaves_of_other_groups(manifest: Manifest, known: Manifest) -> DataFrame:
+    """The leaves of those groups of `manifest` that `known` does not hold with the same subroot."""
+    subroot = F.struct("group", "size", "digest").alias("subroot")
+    ours, theirs = (each.documents.roots().select("tree", subroot) for each in (manifest, known))
+    leaves, trees = manifest.documents.leaves(), ours.join(theirs, "subroot", "left_anti")
+    return HeavyKeys(leaves, ["tree"]).join(leaves, trees).select("group", "key", "digest")
+
+
 def _with_leaves(claims: DataFrame, leaves: DataFrame, scratch: Scratch) -> DataFrame:
     """Distinct `(key, claim)` rows with the `tree`, `size`, `index` and digest of their `leaf`."""
     first = F.expr("min(struct(tree, size, index, digest AS leaf)) AS place")

@@ -1,6 +1,7 @@
 """The manifest against trees that are built level by level in plain Python."""
 
 import random
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched, groupby
 from pathlib import Path
@@ -9,7 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm.manifest import missing_documents, read_manifest, verify_documents, write_manifest
+from ratebook.llm.manifest import (
+    changed_documents,
+    missing_documents,
+    read_manifest,
+    verify_documents,
+    write_manifest,
+)
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import mapping, shuffled_columns, values
 
@@ -112,6 +119,27 @@ def test_changed_added_and_missing_rows_are_found(spark, manifest):
     assert values(missing_documents(docs, manifest)) == sorted(row[:1] for row in ROWS[3:])
 
 
+def test_two_releases_are_compared_by_their_manifests(spark, manifest, tmp_path):
+    dropped, edited, moved, doubled = [row for row in ROWS if row[2] == "en"][:4]
+    rows = [row for row in ROWS if row not in (dropped, edited, moved)]
+    rows += [(*edited[:4], None), (*moved[:2], None, *moved[3:]), doubled, (None, *doubled[1:])]
+    later = write_manifest(spark.createDataFrame(rows, SCHEMA), str(tmp_path), fan_out=3)
+    assert sorted(values(changed_documents(manifest, later)), key=str) == sorted(
+        [
+            ("en", dropped[0], "removed"),
+            ("en", edited[0], "changed"),
+            ("en", moved[0], "removed"),
+            (None, moved[0], "added"),
+            ("en", doubled[0], "changed"),
+            ("en", None, "added"),
+        ],
+        key=str,
+    )
+    assert changed_documents(later, later).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        changed_documents(manifest, replace(later, fields=["text"]))
+
+
 def test_nulls_long_texts_shared_ids_and_a_mass_of_repeats(spark, tmp_path, split_heavy_keys):
     rows = [(n, None, None, None, text) for n in (None, 1) for text in ODD_TEXTS]
     rows += [(2, "-", "en", 0, prose(0, 50_000)), *[(3, "", "en", -1, "1:a")] * 70]
@@ -122,7 +150,7 @@ def test_nulls_long_texts_shared_ids_and_a_mass_of_repeats(spark, tmp_path, spli
 def test_an_empty_table_has_no_root_and_proves_nothing(spark, tmp_path):
     docs = spark.createDataFrame(ROWS[:1], SCHEMA)
     manifest = write_manifest(docs.limit(0), str(tmp_path))
-    assert manifest.root is None
+    assert manifest.root is None and changed_documents(manifest, manifest).isEmpty()
     assert values(verify_documents(docs, manifest), "root", "verified") == [(None, False)]
 
 
