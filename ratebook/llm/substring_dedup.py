@@ -192,7 +192,7 @@ def _with_first_holders(anchors: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _by_source(stretches: DataFrame) -> DataFrame:
-    """Per source document, bounded lists of the `stretches` that need some of its words.
+    """Per source document and `reading`, a bounded list of the `stretches` that need its words.
 
     So a source with many partners is neither read once for each nor by one task for all.
     """
@@ -201,9 +201,9 @@ def _by_source(stretches: DataFrame) -> DataFrame:
     return (
         HeavyKeys(stretches, ["source"], row_weight=_STRETCH_WEIGHT)
         .join(stretches, counts)
-        .groupBy("source", reading)
+        .groupBy("source", reading.alias("reading"))
         .agg(F.collect_list(F.struct(*_DOCUMENT, "start", "end", "shift")).alias("stretches"))
-        .select("source.*", "stretches")
+        .select("source.*", "reading", "stretches")
     )
 
 
@@ -226,7 +226,23 @@ def _with_excerpts(readings: DataFrame, texts: DataFrame) -> DataFrame:
             yield quoted.append_column("excerpt", pa.array(excerpts, "binary"))
 
     schema = "doc_id long, digest long, start int, end int, shift int, excerpt binary"
-    return _texts_for(readings, texts).mapInArrow(quote, schema)
+    return _with_source_texts(readings, texts).mapInArrow(quote, schema)
+
+
+def _with_source_texts(readings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every reading with the `text` of its source.
+
+    A first reading goes to where the text is. For each further one, a copy of the text goes to the
+    reading instead, so the excerpts of a much-copied source are cut by many tasks.
+    """
+    first, further = readings.where("reading = 0"), readings.where("reading > 0")
+    last = further.groupBy(_DOCUMENT).agg(F.max("reading").alias("reading"))
+    copies = _texts_for(last, texts).withColumn("reading", F.expr("explode(sequence(1, reading))"))
+    # A reading is small beside its excerpts, so Spark must not pack the tasks by its size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = [*_DOCUMENT, "reading"]
+    further, copies = (side.repartition(tasks, *key) for side in (further, copies))
+    return _texts_for(first, texts).unionByName(further.join(copies.hint("merge"), key))
 
 
 def _beside(docs: DataFrame, table: DataFrame) -> tuple[DataFrame, str]:

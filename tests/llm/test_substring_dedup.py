@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ratebook.llm import substring_dedup
 from ratebook.llm.difference_cover import DifferenceCover, period_for
 from ratebook.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -78,6 +80,21 @@ def test_masses_of_copies_and_a_long_source_with_thousands_of_partners(spark, sp
     assert_as_plain(spark, [" ".join(anthology), *quotes, *[prose("copy", 70)] * 5000])
 
 
+def test_the_excerpts_of_a_much_copied_source_are_cut_by_many_tasks(spark, monkeypatch):
+    with_excerpts, per_task = substring_dedup._with_excerpts, []
+
+    def watched(readings, texts):
+        excerpts = with_excerpts(readings, texts)
+        tasks = excerpts.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        per_task.extend(mapping(tasks, "task", "count").values())
+        return excerpts
+
+    monkeypatch.setattr(substring_dedup, "_with_excerpts", watched)
+    monkeypatch.setattr(substring_dedup, "_STRETCHES_PER_READING", 10)
+    assert_as_plain(spark, [prose("copy", 70)] * 1001)
+    assert sum(per_task) == 1000 and max(per_task) < 300
+
+
 def test_the_layout_stays_and_the_texts_are_shuffled_once(spark, tmp_path):
     passage = prose("passage", 50)
     texts = [passage, f" Before.\n\n{passage.replace(' ', '  ')}\n\nAfter.\n"]
