@@ -4,14 +4,15 @@ The price key leaves out type, term, tier, SKU and region, and a merge overwrite
 These operators work on valid, typed feed items, before that loss.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.money import change_ratio, is_paid, weighted_sum
 from ratebook.functions.names import folded, is_named
 from ratebook.operators.merge import precedence, snapshot_winners, with_overwritten
-from ratebook.operators.skew import HeavyKeys
+from ratebook.operators.skew import HeavyKeys, OrderedGroups, previous, running_sum
 from ratebook.schemas import PRICE_KEY, SERIES_KEY
+from ratebook.sources.scratch import materialize
 
 HOURS_PER_YEAR = 8760
 RESERVATION_YEARS = {"1 Year": 1, "3 Years": 3}
@@ -111,19 +112,27 @@ def reservation_savings(items: DataFrame) -> DataFrame:
 
 
 def tariffs(items: DataFrame, snapshot_id: str) -> DataFrame:
-    """The volume tiers of each series' newest version in a snapshot; the last has no `tier_end`."""
+    """The volume tiers of each series' newest version in a snapshot.
+
+    Each has its `tier_no` from 1 and `cost_below`, the cost of all units before its start. So the
+    one tier that a quantity ends in is enough to price it. A series with very many tiers is sliced.
+    """
     offered = items.where((F.col("snapshot_id") == snapshot_id) & is_consumption())
-    series = Window.partitionBy(SERIES_KEY)
-    return (
+    tiers = materialize(
         offered.where("retail_price IS NOT NULL")
         .groupBy(*PRICE_KEY, F.expr("greatest(tier_minimum_units, 0)").alias("tier_start"))
         .agg(F.min("retail_price").alias("tier_price"))
-        # Spark applies this rank before the shuffle too, so older versions never leave their task.
-        .withColumn("age", F.rank().over(series.orderBy(F.desc("effective_start_date"))))
-        .where("age = 1")
-        .withColumn("tier_end", F.lead("tier_start").over(series.orderBy("tier_start")))
-        .select(*SERIES_KEY, "tier_start", "tier_end", "tier_price")
     )
+    series = OrderedGroups(tiers, SERIES_KEY, ["tier_start"], F.col("tier_start"))
+    starts = tiers.groupBy(SERIES_KEY).agg(F.max("effective_start_date").alias("newest"))
+    newest = series.computed_once(series.join(tiers, starts).where("effective_start_date = newest"))
+    steps = series.with_columns(newest, below=previous("tier_start", "tier_price"))
+    units_below = weighted_sum((1, "tier_start"), (-1, "below.tier_start"))
+    return series.with_columns(
+        series.computed_once(steps),
+        tier_no=running_sum(F.lit(1)),
+        cost_below=running_sum(F.zeroifnull(units_below * F.expr("double(below.tier_price)"))),
+    ).select(*SERIES_KEY, "tier_no", "tier_start", "tier_price", "cost_below")
 
 
 def base_rates(items: DataFrame) -> DataFrame:

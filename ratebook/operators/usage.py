@@ -10,6 +10,7 @@ from ratebook.functions.times import epoch_micros, month_start, time_literal
 from ratebook.operators.prices import paid_current_rows
 from ratebook.operators.skew import HeavyKeys, OrderedGroups, last_known, over_group
 from ratebook.schemas import SERIES_KEY
+from ratebook.sources.scratch import materialize
 
 
 def usage_costs(usage: DataFrame, prices: DataFrame) -> DataFrame:
@@ -85,20 +86,36 @@ def region_move_savings(usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def tiered_costs(usage: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """The monthly cost per account and meter under volume tiers, from `offers.tariffs`."""
-    monthly = _positive_totals(usage, month_start("used_utc").alias("usage_month"))
-    # Spark rounds decimals of 38 digits to compare or subtract them. A month's sum needs fewer.
-    used = "CAST(quantity AS DECIMAL(36, 10))"
-    units_in_tier = " - ".join(
-        f"CAST(least({used}, {bound}) AS DECIMAL(36, 10))" for bound in ("tier_end", "tier_start")
+    """The monthly cost per account and meter under volume tiers, from `offers.tariffs`.
+
+    Totals and tiers are sorted into one scale per series, up which each tier is carried. So a total
+    meets only the tier that it ends in, however many the series has.
+    """
+    # A quantity is a whole number of ten-thousandths. A tier stands at the first one that uses it.
+    totals = _positive_totals(usage, month_start("used_utc").alias("usage_month")).selectExpr(
+        "*", "floor(quantity * 10000) AS mark", "xxhash64(account_id, usage_month) AS total_id"
     )
+    tiers = tariffs.selectExpr(
+        *SERIES_KEY,
+        "floor(floor(tier_start, 4) * 10000) + 1 AS mark",
+        "struct(tier_no, tier_start, tier_price, cost_below) AS tier",
+    )
+    scale = materialize(totals.unionByName(tiers, allowMissingColumns=True))
+    order = ["mark", "total_id", "tier.tier_no"]
+    series = OrderedGroups(scale, SERIES_KEY, order, F.col("mark"), "total_id")
+    has_tariff = over_group(F.max, F.isnotnull("tier"))
+    units_in_last = weighted_sum((1, "quantity"), (-1, "tier.tier_start"))
+    cost = F.col("tier.cost_below") + units_in_last * F.expr("double(tier.tier_price)")
     return (
-        HeavyKeys(usage, SERIES_KEY)
-        .join(monthly, tariffs)
-        .groupBy("account_id", *SERIES_KEY, "usage_month", "quantity")
-        .agg(
-            F.expr(f"int(count_if(tier_start < {used})) AS tiers_used"),
-            F.expr(f"sum(double({units_in_tier}) * double(tier_price)) AS cost"),
+        series.with_columns(scale, tier=last_known("tier"), has_tariff=has_tariff)
+        .where("total_id IS NOT NULL AND has_tariff")
+        .select(
+            "account_id",
+            *SERIES_KEY,
+            "usage_month",
+            "quantity",
+            F.expr("int(zeroifnull(tier.tier_no)) AS tiers_used"),
+            F.zeroifnull(cost).alias("cost"),
         )
     )
 

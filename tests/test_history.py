@@ -6,7 +6,7 @@ import pytest
 
 from ratebook.operators import anomalies, history, offers, regions, snapshots, usage
 from ratebook.operators.items import valid_items
-from tests.support import at, item, listing, mapping, money, price, run, use, values
+from tests.support import at, item, listing, mapping, money, price, run, use, values, work_of
 
 YEAR_2025 = history.Quarters(date(2025, 1, 1), date(2025, 10, 1))
 
@@ -150,6 +150,36 @@ def test_tiers_charge_only_the_units_within_them(table):
     ]
 
 
+def tariff_of(table, tiers: dict[str, str]):
+    """The tariff of one series, from its prices by the start of their tiers."""
+    listed = enumerate(tiers.items())
+    items = (item(n, amount=amount, tier_minimum_units=start) for n, (start, amount) in listed)
+    raw = table("feed_items", *items).fillna("Consumption", ["price_type"])
+    return offers.tariffs(valid_items(raw), "202601")
+
+
+def test_tiers_may_start_between_two_quantities(table):
+    tariff = tariff_of(table, {"0.9999999999": "10000000000", "1": "20000", "1.00005": "40000"})
+    quantities = enumerate(["0.9999", "1", "1.0001"])
+    lines = table("meter_usage", *(use(n, quantity=used, account=n) for n, used in quantities))
+    costs = values(usage.tiered_costs(lines, tariff), "account_id", "tiers_used", "cost")
+    assert costs == [(0, 0, 0), (1, 1, pytest.approx(1)), (2, 3, pytest.approx(4))]
+
+
+def test_a_total_meets_only_one_of_very_many_tiers(spark, table, split_heavy_keys):
+    tariff = tariff_of(table, {str(start): str(start % 7) for start in range(1000)})
+    # Half of the accounts use the same amount, which is also where a tier starts.
+    used = [500 if account % 2 else account + 1 for account in range(1200)]
+    lines = table("meter_usage", *(use(n, quantity=used[n], account=n) for n in range(1200)))
+    found, shown = [], ["account_id", "tiers_used", "cost"]
+    work = work_of(spark, lambda: found.extend(values(usage.tiered_costs(lines, tariff), *shown)))
+    assert found == [
+        (account, min(units, 1000), sum(min(unit, 999) % 7 for unit in range(units)))
+        for account, units in enumerate(used)
+    ]
+    assert work.rows_shuffled < 5 * (1000 + 1200)
+
+
 @pytest.mark.parametrize(
     "second_start, cost", [("0.99996", 99.99604), ("0.0009765625", 1.0966796875)]
 )
