@@ -7,6 +7,9 @@ the files, row groups and pages whose range cannot match. Conditions on several
 Names compare folded, which Parquet cannot do. So the copy holds a hash of each folded name, which
 is both its coordinate on the curve and the column that a lookup filters on first. It holds the
 start as a number too, because Spark hands no condition on a zone-less time down to Parquet.
+
+All currencies share one curve, which cuts it finer than one each would. After a load, the copy
+still serves the currencies that the load left alone.
 """
 
 import operator
@@ -23,7 +26,7 @@ from ratebook.functions.times import epoch_micros, time_literal, time_sql
 from ratebook.functions.z_order import z_value
 from ratebook.operators.prices import in_currency, of_meter
 from ratebook.schemas import CLUSTERED_NAMES, PRICE_KEY, RETAIL_PRICES
-from ratebook.sources.folders import Folder
+from ratebook.sources.copies import CopyState
 from ratebook.sources.store import PriceStore
 
 _COORDINATE_BITS = 12
@@ -50,24 +53,22 @@ class Lookup(NamedTuple):
 def cluster_prices(store: PriceStore) -> None:
     """Write the clustered copy of the price table as it is now, in place of any earlier one."""
     store.write_seeds("retail_prices")
-    if is_clustered(store):
-        return
-    version = store.prices.version()
-    store.clustered_prices.replace(_in_z_order(store.prices.read(version)))
-    Folder(store.spark, store.clustered_prices.path).create_text(_source(version.number), "")
+    state = CopyState(store.clustered_prices, store.prices)
+    if state.behind:
+        store.clustered_prices.replace(_in_z_order(state.prices()))
+        state.record_refresh()
 
 
 def is_clustered(store: PriceStore) -> bool:
     """Whether the store has a clustered copy, and no load has changed the prices since."""
-    copy = Folder(store.spark, store.clustered_prices.path)
-    return copy.exists(_source(store.prices.version().number))
+    return store.prices.is_written() and not CopyState(store.clustered_prices, store.prices).behind
 
 
 def find_prices(store: PriceStore, lookup: Lookup) -> DataFrame:
     """The price rows that match, over all versions.
 
-    They come from the price table itself for one meter, which is cheapest there, and whenever the
-    copy is missing or out of date. The rows are the same either way.
+    They come from the price table itself for one meter, which is cheapest there, and for the
+    currencies in which the copy is missing or out of date. The rows are the same either way.
     """
     wanted = {name: value for name, value in lookup._asdict().items() if value is not None}
     # Each shortcut follows from a condition, in a form that Parquet can test on the copy.
@@ -83,8 +84,10 @@ def find_prices(store: PriceStore, lookup: Lookup) -> DataFrame:
 
     if lookup.meter_id is not None:
         rows = of_meter(store.prices.read(), lookup.meter_id)
-    elif shortcuts and is_clustered(store):
-        rows = reduce(DataFrame.where, shortcuts, store.clustered_prices.read())
+    elif shortcuts and (state := CopyState(store.clustered_prices, store.prices)).current:
+        rows = reduce(DataFrame.where, shortcuts, state.current_rows())
+        if state.behind:
+            rows = rows.select(RETAIL_PRICES.names).union(state.other_prices())
     else:
         rows = store.prices.read()
     if lookup.currency is not None:
@@ -118,8 +121,3 @@ def _with_date_cells(prices: DataFrame) -> DataFrame:
 
 def _name_hash(name: Column) -> Column:
     return F.shiftrightunsigned(F.hash(folded(name)), 1)
-
-
-def _source(version: int) -> str:
-    """The note that the copy was written from this version of the price table."""
-    return f"_copy_of/{version:08d}"

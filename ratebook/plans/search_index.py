@@ -5,7 +5,7 @@ holders of a currency are replaced once its prices have been. Until then a searc
 reads the prices themselves, so its hits are never out of date.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,9 @@ from ratebook.operators import search
 from ratebook.operators.trigrams import TrigramIndex
 from ratebook.schemas import BASE_CURRENCY, PRICE_SEARCHES, TEXT, schema_of
 from ratebook.session import run_together
-from ratebook.sources.folders import Folder
+from ratebook.sources.copies import CopyState
 from ratebook.sources.local import local_table
 from ratebook.sources.store import PriceStore
-from ratebook.sources.tables import Version, folder_values
 
 # A single search names its meters to the scan of the prices. A deeper one scans the currency.
 _MAX_LISTED_METERS = 1000
@@ -31,14 +30,13 @@ def refresh_search_index(store: PriceStore) -> None:
     repaired by calling this again.
     """
     store.write_seeds("retail_prices")
-    version = store.prices.version()
-    if not (folders := _unindexed_folders(store, version)):
+    state = _state_of(store)
+    if not state.behind:
         return
-    currencies = _currencies_in(folders)
-    prices = store.prices.read(version).where(F.col("currency_code").isin(*currencies))
-    new, holders = search.SearchIndex.of(prices, known_names=store.search_names.read())
+    known_names = store.search_names.read()
+    new, holders = search.SearchIndex.of(state.other_prices(), known_names=known_names)
     # A row without a name, so that a currency is replaced even if it has no names left.
-    blanks = local_table(store.spark, zip(currencies), schema_of(currency_code=TEXT))
+    blanks = local_table(store.spark, zip(state.behind), schema_of(currency_code=TEXT))
     holders = holders.unionByName(blanks, allowMissingColumns=True)
     run_together(
         store.spark,
@@ -47,18 +45,16 @@ def refresh_search_index(store: PriceStore) -> None:
         lambda: store.name_holders.replace_partitions(holders),
     )
     store.search_names.add(new.names)
-    for folder in folders:
-        _notes(store).create_text(folder, "")
+    state.record_refresh()
 
 
 def batch_search(store: PriceStore, searches: DataFrame) -> DataFrame:
     """The ranked hits of a table of searches. What the index lacks is indexed for this call."""
-    version, hits = store.prices.version(), []
-    if indexed := indexed_currencies(store, version):
-        hits.append(_stored_index(store, indexed).search(searches))
-    if not indexed or indexed != _currencies_in(version.folders):
-        others = store.prices.read(version).where(~F.col("currency_code").isin(*indexed))
-        hits.append(search.batch_search(others, searches))
+    state, hits = _state_of(store), []
+    if state.current:
+        hits.append(_stored_index(store, state.current).search(searches))
+    if state.behind or not state.current:
+        hits.append(search.batch_search(state.other_prices(), searches))
     return reduce(DataFrame.union, hits)
 
 
@@ -69,19 +65,18 @@ def search_prices(
     limit: int = search.DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """One search. Where the index can tell its meters, only their part of the prices is read."""
-    version, currency = store.prices.version(), currency.rstrip(" ").upper()
-    prices = store.prices.read(version)
-    if limit <= _MAX_LISTED_METERS and currency in indexed_currencies(store, version):
+    state, currency = _state_of(store), currency.rstrip(" ").upper()
+    prices = state.prices()
+    if limit <= _MAX_LISTED_METERS and currency in state.current:
         asked = local_table(store.spark, [(0, text, currency, limit)], PRICE_SEARCHES)
         hits = _stored_index(store, [currency]).search(asked).collect()
         prices = prices.where(F.col("meter_id").isin([hit.meter_id for hit in hits]))
     return search.search_prices(prices, text, currency, limit)
 
 
-def indexed_currencies(store: PriceStore, version: Version | None = None) -> set[str]:
-    """The currencies that the index shows as they are now, or in a version of the prices."""
-    version = version or store.prices.version()
-    return _currencies_in(version.folders) - _currencies_in(_unindexed_folders(store, version))
+def indexed_currencies(store: PriceStore) -> set[str]:
+    """The currencies that the index shows as they are now."""
+    return _state_of(store).current
 
 
 def _stored_index(store: PriceStore, currencies: Collection[str]) -> search.SearchIndex:
@@ -91,14 +86,5 @@ def _stored_index(store: PriceStore, currencies: Collection[str]) -> search.Sear
     return search.SearchIndex(names, holders)
 
 
-def _unindexed_folders(store: PriceStore, version: Version) -> list[str]:
-    return [folder for folder in version.folders if not _notes(store).exists(folder)]
-
-
-def _currencies_in(folders: Iterable[str]) -> set[str]:
-    return {folder_values(folder)["currency_code"] for folder in folders}
-
-
-def _notes(store: PriceStore) -> Folder:
-    """Holds an empty file for every folder of the price table that has been indexed."""
-    return Folder(store.spark, f"{store.name_holders.path}/_copy_of")
+def _state_of(store: PriceStore) -> CopyState:
+    return CopyState(store.name_holders, store.prices)

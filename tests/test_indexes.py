@@ -117,6 +117,23 @@ def test_a_copy_is_not_used_after_a_load_until_it_is_written_again(prices, store
         cluster_prices(store)
 
 
+def test_a_load_leaves_the_clustered_copy_of_other_currencies_in_use(prices, store):
+    def found() -> list[tuple]:
+        return values(find_prices(store, Lookup(sku_name="a")), "currency_code", "retail_price")
+
+    store.prices.replace(prices(*(price(currency=of, sku_name="A") for of in ("", "EUR", "USD"))))
+    cluster_prices(store)
+    store.prices.merge(prices(price(amount=2, sku_name="a ")), F.expr("currency_code = 'USD'"))
+    for file in Path(store.prices.path).glob("*/currency_code=EUR/*.parquet"):
+        file.write_text("corrupted for the test, so that any read of it fails")
+    assert found() == [("", 1), ("EUR", 1), ("USD", 2)] and not is_clustered(store)
+
+    store.prices.replace(prices(price(amount=3, sku_name="A")))
+    assert found() == [("USD", 3)]
+    cluster_prices(store)
+    assert values(store.clustered_prices.read(), "currency_code", "retail_price") == found()
+
+
 def test_indexing_again_follows_the_input_but_never_undoes_a_load(spark, prices, store, tmp_path):
     def found() -> list:
         return values(index_prices(spark, store.path, output=f"{tmp_path}/index"), "meter_id")
