@@ -10,13 +10,14 @@ group can be checked or handed on by itself. The subroots form a tree with the r
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm.postorder_log import PROOF, PostorderLog, folded_up
 from ratebook.operators.skew import HeavyKeys
+from ratebook.session import run_together
 from ratebook.sources.folders import Folder
 from ratebook.sources.scratch import Scratch, materialize
 
@@ -32,6 +33,7 @@ class Manifest:
     spark: SparkSession
     folder: str
     fields: Sequence[str]
+    group_by: str
     fan_out: int
     root: str | None
 
@@ -71,17 +73,35 @@ def write_manifest(
     The result depends neither on partitioning nor on `builder_levels`, which only says that a task
     builds subtrees of `fan_out ** builder_levels` leaves.
     """
-    if fan_out < 2 or builder_levels < 1:
-        raise ValueError("a parent needs room for two children, and a builder at least one level")
-    spark, settings = docs.sparkSession, {"fields": list(fields), "fan_out": fan_out}
-    draft = Manifest(spark, folder, **settings, root=None)
-    leaves = docs.select(group_by, "doc_id", leaf_digest(fields)).toDF("group", "key", "digest")
-    draft.documents.write(leaves, builder_levels)
-    subroots = draft.documents.roots().selectExpr("0 AS group", "group AS key", "digest")
-    draft.groups.write(subroots, builder_levels)
-    [root] = draft.groups.roots().select(F.max("digest")).first()
-    Folder(spark, folder).create_text(_HEADER, json.dumps(settings | {"root": root}))
-    return read_manifest(spark, folder)
+    draft = Manifest(docs.sparkSession, folder, list(fields), group_by, fan_out, root=None)
+    return _write(draft, _leaves_of(docs, draft), builder_levels)
+
+
+def amend_manifest(
+    old: Manifest,
+    folder: str,
+    docs: DataFrame,
+    removed: DataFrame | None = None,
+    builder_levels: int = 4,
+) -> Manifest:
+    """Write the manifest of the next release to a new `folder`, from only the rows that differ.
+
+    The rows with a `doc_id` of `removed` or `docs` go, in whichever group they are, and then all of
+    `docs` come in. Null is an id like any other. The result is what `write_manifest` gives for the
+    whole release, but the other leaves are taken from `old`, so their texts are not read again.
+    Odd rows and columns are handled as there, and empty tables change nothing.
+    """
+    leaves, new = old.documents.leaves(), _leaves_of(docs, old)
+    named = docs.select("doc_id")
+    if removed is not None:
+        named = named.union(removed.select("doc_id"))
+    # Structs are equal also where their fields are null.
+    as_key = F.col("doc_id").cast(leaves.schema["key"].dataType).alias("key")
+    outdated = named.select(F.struct(as_key).alias("id"), F.lit(True).alias("goes")).distinct()
+    listed = leaves.withColumn("id", F.struct("key"))
+    kept = HeavyKeys(listed, ["id"]).join(listed, outdated, "left").where("goes IS NULL")
+    draft = replace(old, folder=folder, root=None)
+    return _write(draft, kept.select(new.columns).union(new), builder_levels)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> Manifest:
@@ -107,11 +127,15 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """
     claims = docs.groupBy(F.col("doc_id").alias("key"), leaf_digest(manifest.fields).alias("claim"))
     with Scratch(docs.sparkSession) as scratch:
-        placed = materialize(_with_leaves(claims.count(), manifest.documents.leaves(), scratch))
+        placed, subroots = run_together(
+            docs.sparkSession,
+            lambda: materialize(_with_leaves(claims.count(), manifest.documents.leaves(), scratch)),
+            lambda: materialize(manifest.subroots()),
+        )
     known, unknown = placed.where("leaf IS NOT NULL"), placed.where("leaf IS NULL")
     root = F.lit(manifest.root).cast("string")
     return (
-        manifest.documents.with_proofs(known, materialize(manifest.subroots()))
+        manifest.documents.with_proofs(known, subroots)
         .withColumnRenamed("root", "subroot")
         .unionByName(unknown, allowMissingColumns=True)
         .withColumns({"root": root, "folded_root": folded_up(F.col("claim"), F.col("proof"))})
@@ -161,6 +185,24 @@ def changed_documents(old: Manifest, new: Manifest) -> DataFrame:
     )
 
 
+def _leaves_of(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    leaves = docs.select(manifest.group_by, "doc_id", leaf_digest(manifest.fields))
+    return leaves.toDF("group", "key", "digest")
+
+
+def _write(draft: Manifest, leaves: DataFrame, builder_levels: int) -> Manifest:
+    """Grow the trees of the groups and then that of their subroots; the header completes it."""
+    if draft.fan_out < 2 or builder_levels < 1:
+        raise ValueError("a parent needs room for two children, and a builder at least one level")
+    draft.documents.write(leaves, builder_levels)
+    subroots = draft.documents.roots().selectExpr("0 AS group", "group AS key", "digest")
+    draft.groups.write(subroots, builder_levels)
+    [root] = draft.groups.roots().select(F.max("digest")).first()
+    header = dict(fields=draft.fields, group_by=draft.group_by, fan_out=draft.fan_out, root=root)
+    Folder(draft.spark, draft.folder).create_text(_HEADER, json.dumps(header))
+    return read_manifest(draft.spark, draft.folder)
+
+
 def _leaves_of_other_groups(manifest: Manifest, known: Manifest) -> DataFrame:
     """The leaves of those groups of `manifest` that `known` does not hold with the same subroot."""
     subroot = F.struct("group", "size", "digest").alias("subroot")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.llm.manifest import (
+    amend_manifest,
     changed_documents,
     missing_documents,
     read_manifest,
@@ -140,6 +141,22 @@ def test_two_releases_are_compared_by_their_manifests(spark, manifest, tmp_path)
         changed_documents(manifest, replace(later, fields=["text"]))
 
 
+def test_an_amended_manifest_is_that_of_the_whole_release(spark, manifest, tmp_path):
+    dropped, moved = ROWS[:2]
+    [alone] = [row for row in ROWS if row[2] is None]
+    new = [(*moved[:2], "fr", *moved[3:]), *[(None, None, "en", None, None)] * 2]
+    docs = with_clashes(spark.createDataFrame(new, SCHEMA), "id", "key", "goes")
+    ids = [dropped[0], dropped[0], alone[0], moved[0], -99]
+    removed = spark.createDataFrame(zip(ids), "doc_id int")
+    second = amend_manifest(manifest, f"{tmp_path}/2", docs, removed)
+    release = [row for row in ROWS if row[0] not in ids] + new
+    assert second.root == plain_manifest(release, fan_out=3)[0]
+
+    no_id = spark.sql("SELECT bigint(NULL) AS doc_id")
+    third = amend_manifest(second, f"{tmp_path}/3", docs.limit(0), no_id)
+    assert third.root == plain_manifest(release[:-2], fan_out=3)[0]
+
+
 def test_nulls_long_texts_shared_ids_and_a_mass_of_repeats(spark, tmp_path, split_heavy_keys):
     rows = [(n, None, None, None, text) for n in (None, 1) for text in ODD_TEXTS]
     rows += [(2, "-", "en", 0, prose(0, 50_000)), *[(3, "", "en", -1, "1:a")] * 70]
