@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 PIECE_BYTES = 4 * 2**20
+# For work of many passes: the arrays made from so much text stay in the processor's cache.
+CACHED_BYTES = 2**19
 
 
 def pieces(batches: Iterable, column: str | None = None, size: int = PIECE_BYTES) -> Iterator:

@@ -1,8 +1,8 @@
 """Telling good prose from junk with boosted trees over statistics of each whole text."""
 
 import string
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from math import log1p
 
 import numpy as np
@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import owners_of, pieces, unpack_bytes
+from ratebook.llm.batches import CACHED_BYTES, owners_of, pack_bytes, pieces, unpack_bytes
 from ratebook.llm.boosting import Forest, fit_forest
 from ratebook.llm.labelled import labelled_sample
+from ratebook.llm.words import LOWER_CASE, SpacedWords, translated
 
 # The kinds of bytes whose shares of a text are statistics.
 _BYTE_KINDS = (
@@ -27,6 +28,8 @@ _BYTE_KINDS = (
 )
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 _SHORT_WORD_BYTES = 3
+_CAPITAL, _SMALL = 1, 2
+_CASES = bytes(_CAPITAL * bytes([n]).isupper() + _SMALL * bytes([n]).islower() for n in range(256))
 
 
 def train_quality_model(
@@ -72,38 +75,69 @@ def keep_good_documents(docs: DataFrame, model: Forest, min_score: float) -> Dat
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of language-neutral figures per text: on its bytes, then its words and lines."""
     data, bounds = unpack_bytes(texts)
-    counts = np.bincount(owners_of(bounds) * 256 + data, minlength=256 * len(texts))
+    counts = np.array([np.bincount(data[a:b], minlength=256) for a, b in pairwise(bounds)])
     shares = counts.reshape(-1, 256) / np.maximum(np.diff(bounds), 1)[:, None]
     entropy = -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=1)
     kinds = [shares[:, list(kind)].sum(axis=1) for kind in _BYTE_KINDS]
-    layout = [_layout(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+    layout = [row for some in pieces([texts], size=CACHED_BYTES) for row in _layout(some)]
     return np.column_stack([entropy, *kinds, layout])
 
 
-def _layout(text: bytes) -> list[float]:
-    words = text.lower().split()
-    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
-    counts, lengths = Counter(words), Counter(map(len, words))
-    triples = max(len(words) - 2, 0)
+def _layout(texts: pa.Array) -> np.ndarray:
+    data, cuts, bounds = SpacedWords.of(texts)
+    words, owners, lengths = np.diff(bounds), owners_of(bounds), np.diff(cuts) - 1
+    codes = pack_bytes(translated(data, LOWER_CASE), cuts).dictionary_encode().indices.to_numpy()
+    cases = np.bitwise_or.reduceat(translated(data, _CASES), cuts[:-1])
+    counts, count_bounds = _tallies(codes, owners, len(texts), width=1)
+    triples, triple_bounds = _tallies(codes, owners, len(texts), width=3)
+    raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    lines, *per_line = np.array(list(map(_line_counts, raw))).T
     per_word = [
-        sum(length * count for length, count in lengths.items()),
-        sum(count for length, count in lengths.items() if length <= _SHORT_WORD_BYTES),
-        sum(map(bytes.isupper, text.split())),
-        len(counts),
-        max(counts.values(), default=0),
-        triples - len(set(zip(words, words[1:], words[2:]))),
-        len(lines),
-    ]
-    per_line = [
-        len(lines) - len(set(lines)),
-        sum(line.endswith(_SENTENCE_ENDS) for line in lines),
+        _per_text(np.add, lengths, bounds),
+        _per_text(np.add, lengths <= _SHORT_WORD_BYTES, bounds),
+        _per_text(np.add, cases == _CAPITAL, bounds),
+        np.diff(count_bounds),
+        _per_text(np.maximum, counts, count_bounds),
+        _per_text(np.add, triples - 1, triple_bounds),
+        lines,
     ]
-    return [
-        log1p(len(words)),
-        log1p(max(lengths, default=0)),
-        *(figure / max(len(words), 1) for figure in per_word),
-        *(figure / max(len(lines), 1) for figure in per_line),
+    figures = [
+        list(map(log1p, words)),
+        list(map(log1p, _per_text(np.maximum, lengths, bounds))),
+        *(figure / np.maximum(words, 1) for figure in per_word),
+        *(figure / np.maximum(lines, 1) for figure in per_line),
     ]
+    return np.column_stack(figures)
+
+
+def _tallies(
+    codes: np.ndarray, owners: np.ndarray, texts: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How often each distinct run of `width` words occurs in its text, and the texts' bounds."""
+    runs, base = max(len(codes) - width + 1, 0), int(codes.max(initial=0)) + 1
+    keys = owners[:runs]
+    for skip in range(width):
+        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + codes[skip : skip + runs]
+    # A key starts with its text's number, so sorting leaves every text's runs in their stretch.
+    in_one_text = owners[:runs] == owners[width - 1 :]
+    keys = np.sort(keys[in_one_text])
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1) != 0)
+    bounds = np.searchsorted(owners[:runs][in_one_text], np.arange(texts + 1))
+    return np.diff(firsts, append=len(keys)), np.searchsorted(firsts, bounds)
+
+
+def _per_text(combine: np.ufunc, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum or the maximum of each text's values; 0 if it has none."""
+    return np.where(np.diff(bounds) > 0, combine.reduceat(np.append(values, 0), bounds[:-1]), 0)
+
+
+def _line_counts(text: bytes) -> tuple[int, int, int]:
+    """The lines that are not blank, the repeats among them, and those that end a sentence."""
+    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
+    ended = sum(line.endswith(_SENTENCE_ENDS) for line in lines)
+    return len(lines), len(lines) - len(set(lines)), ended
 
 
 def _score(model: Forest) -> Column:

@@ -8,21 +8,23 @@ serves as a bucket key. Longer chains prune a bucket's candidates before the ful
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count, islice, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from ratebook.llm.batches import bounds_of, owners_of, pieces
+from ratebook.llm.batches import CACHED_BYTES, bounds_of, owners_of, pieces
 from ratebook.llm.columns import spare_name
 from ratebook.llm.components import spanning_links, with_components
+from ratebook.llm.hashing import hash_slices
+from ratebook.llm.words import LOWER_CASE, SpacedWords, translated
 from ratebook.sources.scratch import Scratch, materialize
 
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+_LOWEST_BITS = 0x0101010101010101
+_VOTES_PER_BYTE = 255
 _FINGERPRINTS_AT_ONCE = 2**16
 _BUCKET = ["start", "mask", "shared"]
 
@@ -80,22 +82,33 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in pieces(batches):
-            texts = piece.cast(pa.binary()).fill_null(b"").to_pylist()
-            yield pa.array([_fingerprint(text, shingle_words) for text in texts], pa.int64())
+        for texts in pieces(batches, size=CACHED_BYTES):
+            yield pa.array(_fingerprints(texts, shingle_words))
 
     return simhash(text)
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(_HASH_SEED))
-    votes = np.zeros(64, np.int64)
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(words) - width + 1).view(np.int64).item()
+def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    data, cuts, word_bounds = SpacedWords.of(texts)
+    words = np.diff(word_bounds)
+    widths = np.clip(words, 1, shingle_words)
+    shingles = words - widths + 1
+    bounds = bounds_of(shingles)
+    firsts = np.arange(bounds[-1]) + np.repeat((word_bounds - bounds)[:-1], shingles)
+    ends = cuts[firsts + np.repeat(widths, shingles)] - 1
+    hashes = hash_slices(translated(data, LOWER_CASE), cuts[firsts], ends, _HASH_SEED)
+    is_set = 2 * _votes(hashes, bounds) > shingles[:, None]
+    return np.packbits(is_set, bitorder="little").view(np.int64)
+
+
+def _votes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each run of hashes, how many have each bit set. One sum counts a bit in all 8 bytes."""
+    cuts = np.union1d(bounds, np.arange(0, len(hashes), _VOTES_PER_BYTE))
+    votes = np.zeros((len(cuts), 8, 8), np.int64)
+    for bit in range(8):
+        sums = np.add.reduceat(hashes >> bit & _LOWEST_BITS, cuts[:-1])
+        votes[1:, :, bit] = sums.view(np.uint8).reshape(-1, 8)
+    return np.diff(votes.reshape(-1, 64).cumsum(axis=0)[np.searchsorted(cuts, bounds)], axis=0)
 
 
 def _segments(mask: int, parts: int) -> list[int]:

@@ -18,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ratebook.llm.batches import bounds_of, pack_bytes, per_worker, pieces, unpack_bytes
-from ratebook.llm.words import AS_WRITTEN, WordMemo, split_words
+from ratebook.llm.words import AS_WRITTEN, WordMemo, split_words, translated
 
 _TEXTS_PER_CALL = 16
 _WORDS_PER_TEXT = 64
@@ -99,7 +99,11 @@ def load_tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         return partial(_encode, tokenizer)
     vocabulary = tokenizer.get_vocab().items()
     word_ends = np.array([number for token, number in vocabulary if token.endswith(_WORD_END)])
-    return partial(_encode_by_word, WordMemo(partial(_encode_new_words, tokenizer, word_ends)))
+    # Words of the letters a to z pass all earlier steps unchanged, so they need only the model.
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    memo = WordMemo(partial(_encode_new_words, tokenizer, bare, word_ends))
+    return partial(_encode_by_word, memo)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -110,35 +114,50 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.ListArray:
-    words = split_words(_with_fewer_spellings(texts), AS_WRITTEN)
+    # A training mix repeats documents next to each other.
+    texts = texts.dictionary_encode(null_encoding="encode")
+    words = split_words(_with_fewer_spellings(texts.dictionary), AS_WRITTEN)
     lists = memo(words.distinct).take(words.codes)
     bounds = bounds_of(lists.value_lengths().to_numpy())[words.bounds]
-    return pa.ListArray.from_arrays(bounds, lists.flatten())
+    ids = pa.ListArray.from_arrays(bounds, lists.flatten())
+    return ids if len(ids) == len(texts) else ids.take(texts.indices)
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     """Texts with the same ids and fewer distinct words: "Word," becomes "word ,"."""
     data, bounds = unpack_bytes(texts)
     data = np.append(data, np.uint8(ord(" ")))
-    capitals = np.flatnonzero(_IS_CAPITAL.take(data))
+    capitals = np.flatnonzero(translated(data, _IS_CAPITAL.tobytes()).view(bool))
     # Before a combining accent the case could change how a letter is composed, so it stays.
     after = data[capitals + 1]
     data[capitals[_IS_SPACE[data[capitals - 1]] & ((after < 128) | (after == _LATIN_LEAD))]] += 32
-    marks = 2 + np.flatnonzero(_IS_MARK.take(data[2:]))
+    marks = 2 + np.flatnonzero(translated(data[2:], _IS_MARK.tobytes()).view(bool))
     after_accent = (data[marks - 2] == _LATIN_LEAD) & ~np.isin(data[marks - 1], _LATIN_SIGNS)
     gaps = marks[_IS_LETTER[data[marks - 1]] | after_accent]
     return pack_bytes(np.insert(data, gaps, ord(" ")), bounds + np.searchsorted(gaps, bounds))
 
 
-def _encode_new_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> pa.Array:
+def _encode_new_words(
+    tokenizer: Tokenizer, bare: Tokenizer, word_ends: np.ndarray, words: pa.Array
+) -> pa.Array:
+    is_plain, is_bare = (
+        pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+        for pattern in (r"^\pL+$", "^[a-z]+$")
+    )
+    lists = [
+        _encode(tokenizer, words.filter(~is_plain)),
+        _encode_plain_words(tokenizer, word_ends, words.filter(is_plain & ~is_bare)),
+        _encode_plain_words(bare, word_ends, words.filter(is_bare)),
+    ]
+    kinds = is_plain.astype(np.uint8) + is_bare
+    return pa.concat_arrays(lists).take(np.argsort(np.argsort(kinds, kind="stable")))
+
+
+def _encode_plain_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> pa.Array:
     """A call costs as much as a word, so plain words share one and are told apart by their ends."""
-    is_plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
-    plain = words.filter(is_plain)
-    groups = pa.ListArray.from_arrays([*range(0, len(plain), _WORDS_PER_TEXT), len(plain)], plain)
+    groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
     ids = _encode(tokenizer, pc.binary_join(groups, " ")).flatten()
     ends = 1 + np.flatnonzero(np.isin(ids.to_numpy(), word_ends))
-    if len(ends) != len(plain):
+    if len(ends) != len(words):
         return _encode(tokenizer, words)
-    lists = [_encode(tokenizer, words.filter(~is_plain))]
-    lists.append(pa.ListArray.from_arrays(np.append(0, ends), ids))
-    return pa.concat_arrays(lists).take(np.argsort(np.argsort(is_plain, kind="stable")))
+    return pa.ListArray.from_arrays(np.append(0, ends), ids)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratebook.llm.batches import bounds_of, owners_of, pack_bytes, positions_in, unpack_bytes
+from ratebook.llm.batches import bounds_of, owners_of, pack_bytes, unpack_bytes
+from ratebook.llm.hashing import hash_slices
 
 # Byte translations to apply before splitting at ASCII white space.
 AS_WRITTEN = bytes(range(256))
@@ -18,14 +19,15 @@ LETTERS_AND_DIGITS = bytes(
     for byte in LOWER_CASE
 )
 
+_PLAIN_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _MAX_MEMO_BYTES = 64 * 2**20
 
 
 def word_lists(texts: pa.Array, translation: bytes) -> pa.ListArray:
     """The words of each text; null if it has none."""
     data, bounds = unpack_bytes(texts)
-    translated = pack_bytes(data.tobytes().translate(translation), bounds).view(pa.string())
-    trimmed = pc.ascii_trim_whitespace(translated)
+    changed = pack_bytes(translated(data, translation), bounds).view(pa.string())
+    trimmed = pc.ascii_trim_whitespace(changed)
     return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
 
 
@@ -52,22 +54,74 @@ def split_words(texts: pa.Array, translation: bytes) -> Words:
     return Words.of(word_lists(texts, translation))
 
 
+class SpacedWords(NamedTuple):
+    """The words of several texts as one run of bytes, with a single space after each.
+
+    `cuts` are the bounds of the words in `data`, and `bounds` those of the texts among the words.
+    """
+
+    data: np.ndarray
+    cuts: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "SpacedWords":
+        data, bounds = unpack_bytes(texts)
+        data = translated(np.insert(data, bounds[1:], ord(" ")), _PLAIN_SPACES)
+        in_word = data != ord(" ")
+        after_word = np.roll(in_word, 1)
+        ends = np.flatnonzero(after_word > in_word)
+        spaced = data[in_word | after_word]
+        cuts = np.append(0, np.flatnonzero(spaced == ord(" ")) + 1)
+        return cls(spaced, cuts, np.searchsorted(ends, bounds + np.arange(len(bounds))))
+
+
+def translated(data: np.ndarray, translation: bytes) -> np.ndarray:
+    """Each byte's entry in a table of 256, which is far quicker than indexing by the bytes."""
+    return np.frombuffer(data.tobytes().translate(translation), np.uint8)
+
+
 class WordMemo:
     """Remembers the results of a costly function of words, as long as there is room.
 
-    Frequent words come early, so a full memo still answers most requests.
+    Frequent words come early, so a full memo still answers most requests. Words are found by
+    their sorted hashes and then compared, so a request reads only the entries that it asks for.
     """
 
     def __init__(self, compute: Callable[[pa.StringArray], pa.Array]):
         self._compute = compute
         self._words = pa.array([], pa.string())
         self._results = compute(self._words)
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def __call__(self, distinct: pa.StringArray) -> pa.Array:
-        positions = positions_in(distinct, self._words)
-        new = distinct.filter(positions < 0)
-        positions[positions < 0] = len(self._words) + np.arange(len(new))
-        results = pa.concat_arrays([self._results, self._compute(new)])
-        if self._words.nbytes + new.nbytes + results.nbytes <= _MAX_MEMO_BYTES:
-            self._words, self._results = pa.concat_arrays([self._words, new]), results
-        return results.take(positions)
+        data, cuts = unpack_bytes(distinct)
+        hashes = hash_slices(data, cuts[:-1], cuts[1:], seed=0)
+        places = self._places_of(distinct, hashes)
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        known, computed = self._results.take(places[~is_new]), self._compute(new)
+        held = sum(part.nbytes for part in (self._words, self._results, new, computed))
+        if len(new) and held <= _MAX_MEMO_BYTES:
+            self._remember(new, hashes[is_new], computed)
+        order = np.where(is_new, len(known) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([known, computed]).take(order)
+
+    def _places_of(self, words: pa.StringArray, hashes: np.ndarray) -> np.ndarray:
+        """Where each word stands in the memo, or -1."""
+        places = np.full(len(words), -1)
+        if len(self._words):
+            order = np.argsort(hashes)
+            nearest = np.searchsorted(self._hashes, hashes[order])
+            places[order] = self._places.take(nearest, mode="clip")
+            differs = pc.not_equal(self._words.take(places), words)
+            places[differs.to_numpy(zero_copy_only=False)] = -1
+        return places
+
+    def _remember(self, words: pa.StringArray, hashes: np.ndarray, results: pa.Array) -> None:
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._results = pa.concat_arrays([self._results, results])

@@ -101,3 +101,24 @@ def test_a_full_memo_still_answers(monkeypatch):
     for _ in range(2):
         assert memo(pa.array(["c", "a"])).to_pylist() == ["c", "a"]
     assert asked == ["a", "b", "c", "c"]
+
+
+def test_a_request_does_not_copy_the_memo():
+    known = pa.array([f"word{n}" for n in range(200_000)])
+    memo = words.WordMemo(lambda new: new)
+    memo(known)
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(watched := pa.proxy_memory_pool(usual))
+    try:
+        answers = memo(known[7:9]).to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert answers == ["word7", "word8"]
+    assert watched.max_memory() < known.nbytes / 100
+
+
+def test_words_with_one_hash_keep_their_own_results(monkeypatch):
+    monkeypatch.setattr(words, "hash_slices", lambda _, starts, *__, seed: np.uint64(0 * starts))
+    memo = words.WordMemo(lambda new: new)
+    for asked in (["a", "b"], ["b", "c", "a"], ["c"]):
+        assert memo(pa.array(asked)).to_pylist() == asked
