@@ -54,6 +54,8 @@ def likely_successors(
     ).selectExpr(
         "seeker.meter_id", "seeker.currency_code", "offer.meter_id AS successor_meter_id", "score"
     )
+    # The matches grow with the catalog, so they are never broadcast.
+    matches = matches.hint("merge")
     return retired.select(*SERIES_KEY, "last_seen_utc").join(matches, SERIES_KEY, "left")
 
 

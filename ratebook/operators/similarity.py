@@ -1,21 +1,29 @@
 """The most similar set for each of many, exactly, without listing the similar pairs.
 
-Two sets that reach a similarity must share one of their rarest tokens, and the higher it is, the
-fewer tokens that leaves. So the search starts high, where it is cheap, and only the seekers that
-are still without a match go on to a lower level. Under a token that many sets share, both sides
-are cut into tiles for different tasks, each of which passes on one best match per seeker.
+Small scopes share a tile, and a large one is cut into a grid of tiles for different tasks, each of
+which passes on one best match per seeker. Only the pairs that share enough tokens to reach a level
+are scored, and the higher it is, the fewer they are. So the search starts high, and only the
+seekers that are still without a match go on to a lower level.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.skew import HeavyKeys
 from ratebook.sources.scratch import Scratch, materialize
 
-TILE_SETS = 500
+TILE_SETS = 8192
+
+_TILE = ["grid", "tile"]
+_SHARED_TILE_SETS = 1024
+# Bounds on a task's memory: the table of which offer has which token, and the pairs on their way.
+_MAX_CELLS = 2**25
+_PAIRS_AT_ONCE = 2**15
 
 _SCORE_DIGITS = 6
 # A score that is rounded up to a level still has to be found.
@@ -42,73 +50,106 @@ def best_matches(
         allowMissingColumns=True,
     )
     with Scratch(seekers.sparkSession) as scratch:
-        numbered = sets.hint("rebalance").withColumn("id", F.monotonically_increasing_id())
-        sets = scratch.keep(numbered)
-        postings, found = scratch.keep(_ranked_tokens(sets)), []
+        sets = sets.where("scope IS NOT NULL AND size(tokens) > 0")
+        sets = scratch.keep(sets.withColumn("id", F.monotonically_increasing_id()))
+        unmatched, offers, found = sets.where("seeks"), sets.where("NOT seeks"), []
+        shared_tiles = 1 + sets.count() // _SHARED_TILE_SETS
         for level in levels:
-            tiled = _in_tiles(postings, level, tile_sets).join(sets.drop("seeks"), "id")
-            found.append(materialize(_best_in_tiles(scratch.keep(tiled), level, weight, tie_break)))
-            postings = postings.join(found[-1], "id", "left_anti")
+            tiled = _in_tiles(unmatched.unionByName(offers), tile_sets, shared_tiles)
+            pairs = _similar_pairs(tiled, level)
+            found.append(materialize(_best_pairs(pairs, level, weight, tie_break)))
+            # The matches grow with the input, so they are never broadcast.
+            unmatched = unmatched.join(found[-1].hint("shuffle_hash"), "id", "left_anti")
+            if level != levels[-1]:
+                unmatched = scratch.keep(unmatched)
     return reduce(DataFrame.union, found).drop("id")
 
 
-def _ranked_tokens(sets: DataFrame) -> DataFrame:
-    """The tokens that both sides have, each with the share of its set that is `no_rarer`.
-
-    A token is hashed together with its scope. A collision only proposes pairs that fail later.
-    """
-    tokens = sets.selectExpr("id", "seeks", "scope", "explode(tokens) AS token").selectExpr(
-        "id", "seeks", "xxhash64(scope, token) AS token"
-    )
-    pairs = tokens.groupBy("token").agg(F.expr("count_if(seeks) * 1D * count_if(!seeks) AS pairs"))
-    return (
-        HeavyKeys(tokens, ["token"])
-        .join(tokens, pairs)
-        .groupBy("id", "seeks")
-        .agg(F.expr("sort_array(collect_list(struct(pairs, token))) AS ranked"), F.count("*"))
-        .toDF("id", "seeks", "ranked", "size")
-        .selectExpr("id", "seeks", "size", "posexplode(ranked) AS (rarer, entry)")
-        .where("entry.pairs > 0")
-        .selectExpr("id", "seeks", "entry.token", "1 - rarer / size AS no_rarer")
-    )
-
-
-def _in_tiles(postings: DataFrame, level: float, tile_sets: int) -> DataFrame:
-    """The postings that can be the rarest common token at `level`, once per `tile` they are in."""
-    prefixes = postings.where(F.col("no_rarer") >= level - _ROUNDING)
-    grids = prefixes.groupBy("token").agg(
-        F.expr(f"ceil(count_if(seeks) / {tile_sets}) AS height"),
-        F.expr(f"ceil(count_if(NOT seeks) / {tile_sets}) AS width"),
+def _in_tiles(sets: DataFrame, tile_sets: int, shared_tiles: int) -> DataFrame:
+    """The sets once per tile, with their `scope` numbered within it. Each pair is in one tile."""
+    grids = sets.groupBy("scope").agg(
+        F.expr(f"greatest(ceil(count_if(seeks) / {tile_sets}), 1) AS height"),
+        F.expr(f"greatest(ceil(count_if(NOT seeks) / {tile_sets}), 1) AS width"),
     )
+    # There is at most one large scope for every `tile_sets` sets.
+    large = F.broadcast(grids.where("height * width > 1"))
     row, column = "pmod(xxhash64(id), height) * width", "pmod(xxhash64(id), width)"
     tiles = f"""if(seeks, sequence({row}, {row} + width - 1),
                           sequence({column}, height * width - 1, width))"""
+    grid = f"if(height * width > 1, xxhash64(scope), pmod(xxhash64(scope), {shared_tiles}))"
     return (
-        HeavyKeys(prefixes, ["token"])
-        .join(prefixes, grids.where("height * width > 0"))
-        .selectExpr("id", "seeks", "token", "no_rarer", f"explode({tiles}) AS tile")
+        sets.join(large, "scope", "left")
+        .fillna(1, ["height", "width"])
+        .selectExpr(*sets.columns, f"{grid} AS grid", f"explode({tiles}) AS tile")
+        .withColumn("scope", F.dense_rank().over(Window.partitionBy(_TILE).orderBy("scope")))
     )
 
 
-def _best_in_tiles(tiled: DataFrame, level: float, weight: Column, tie_break: Column) -> DataFrame:
+def _similar_pairs(tiled: DataFrame, level: float) -> DataFrame:
+    """The pairs whose `similarity` may reach `level`, with the `id` of their seeker."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = pa.concat_batches(list(batches))
+        seeks = sets["seeks"].to_numpy(zero_copy_only=False)
+        seekers, offers = sets.filter(seeks), sets.filter(~seeks)
+        for ours, theirs, shares in _overlaps(seekers, offers, level):
+            pairs = seekers.select(["id", "seeker"]).take(ours)
+            pairs = pairs.append_column("offer", offers["offer"].take(theirs))
+            yield pairs.append_column("similarity", pa.array(shares))
+
+    schema = tiled.selectExpr("id", "seeker", "offer", "double(NULL) AS similarity").schema
+    return tiled.groupBy(_TILE).applyInArrow(compare, schema)
+
+
+def _overlaps(seekers: pa.RecordBatch, offers: pa.RecordBatch, level: float) -> Iterator[tuple]:
+    """In batches, the positions of the pairs in reach of `level`, and their similarities."""
+    sizes, offered = _sizes(seekers), _sizes(offers)
+    least, held, pairs = level - _ROUNDING, [], 0
+    for seeker, first, common in _common_tokens(seekers, offers):
+        near = np.flatnonzero(common >= max(int(least * sizes[seeker]), 1))
+        shares = common[near] / (sizes[seeker] + offered[first + near] - common[near])
+        near, shares = first + near[shares >= least], shares[shares >= least]
+        held.append((np.full(len(near), seeker), near, shares))
+        pairs += len(near)
+        if pairs >= _PAIRS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, pairs = [], 0
+    if pairs:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _common_tokens(seekers: pa.RecordBatch, offers: pa.RecordBatch) -> Iterator[tuple]:
+    """Each seeker, the first of a run of offers, and how many tokens it shares with each."""
+    codes, distinct = _token_codes(pa.concat_batches([seekers, offers]))
+    sizes, offered = _sizes(seekers), _sizes(offers)
+    ours = np.append(0, np.cumsum(sizes))
+    theirs = ours[-1] + np.append(0, np.cumsum(offered))
+    width, count_type = max(_MAX_CELLS // distinct, 1), np.min_scalar_type(sizes.max(initial=0))
+    for first, last in pairwise([*range(0, len(offers), width), len(offers)]):
+        holders = np.repeat(np.arange(last - first), offered[first:last])
+        has_token = np.zeros((distinct, last - first), np.uint8)
+        has_token[codes[theirs[first] : theirs[last]], holders] = 1
+        for seeker, (start, end) in enumerate(pairwise(ours)):
+            yield seeker, first, has_token[codes[start:end]].sum(axis=0, dtype=count_type)
+
+
+def _token_codes(sets: pa.RecordBatch) -> tuple[np.ndarray, int]:
+    """All tokens, end to end, as numbers that no two scopes share, and how many those are."""
+    tokens = sets["tokens"].flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    scopes = np.repeat(sets["scope"].to_numpy().astype(np.int64), _sizes(sets))
+    coded = pa.array(scopes << 32 | tokens).dictionary_encode()
+    return coded.indices.to_numpy(), len(coded.dictionary)
+
+
+def _sizes(sets: pa.RecordBatch) -> np.ndarray:
+    return sets["tokens"].value_lengths().to_numpy()
+
+
+def _best_pairs(pairs: DataFrame, level: float, weight: Column, tie_break: Column) -> DataFrame:
     """Pairs are scored and reduced to the best per seeker in the task that forms them."""
-    tile = ["token", "tile", "scope"]
-    seekers = tiled.where("seeks").drop("offer")
-    offers = tiled.where("NOT seeks").selectExpr(
-        *tile, "offer", "tokens AS offered", "no_rarer AS offered_no_rarer"
-    )
-    # Two sets have nothing in common that is rarer than their rarest common token.
-    is_in_reach = F.least("no_rarer", "offered_no_rarer") * weight >= level - _ROUNDING
-    # An estimate that compares the sets only once spares most pairs the exact score.
-    estimate = F.expr("(size(tokens) + size(offered)) / size(array_union(tokens, offered)) - 1")
-    is_in_reach &= estimate * weight >= level - _ROUNDING
-    common = F.size(F.array_intersect("tokens", "offered"))
-    similarity = common / (F.size("tokens") + F.size("offered") - common)
-    score = F.round(similarity * weight, _SCORE_DIGITS)
     best = F.min(F.struct(-F.col("score"), tie_break, "offer", "score", "seeker"))
     return (
-        seekers.join(offers.hint("merge"), tile)
-        .withColumn("score", F.when(is_in_reach, score))
+        pairs.withColumn("score", F.round(F.col("similarity") * weight, _SCORE_DIGITS))
         .where(F.col("score") >= level)
         .groupBy("id")
         .agg(best.alias("best"))

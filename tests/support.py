@@ -151,7 +151,23 @@ def shuffled_columns(rows: DataFrame) -> list[str]:
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """What Spark did for an action, from an event log that covers just that action."""
+    """What Spark did for an action."""
+    events = events_of(spark, action)
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        sum(event["Event"] == "SparkListenerJobStart" for event in events),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+    )
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    tasks = (event["Task Metrics"] for event in events_of(spark, action) if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def events_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The entries of an event log that covers just one action."""
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     context.listenerBus().waitUntilEmpty()
@@ -168,13 +184,7 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
             context.removeSparkListener(log)
             log.stop()
         (file,) = Path(folder).glob("*/events_*")
-        events = list(map(json.loads, file.read_text().splitlines()))
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return Work(
-        sum(event["Event"] == "SparkListenerJobStart" for event in events),
-        sum(task["Input Metrics"]["Records Read"] for task in tasks),
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
-    )
+        return list(map(json.loads, file.read_text().splitlines()))
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

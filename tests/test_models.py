@@ -15,7 +15,7 @@ from ratebook.models.successors import meter_successors
 from ratebook.operators.similarity import best_matches
 from ratebook.queries import estimates
 from ratebook.sources.inputs import read_prices
-from tests.support import at, duck, mapping, price, run, values, work_of
+from tests.support import at, duck, events_of, mapping, price, run, values, work_of
 
 CUTOFF = at("2025-01-01")
 LOADS = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in (1, 4, 7, 10)]
@@ -262,6 +262,29 @@ def test_the_pairs_under_a_hot_token_are_never_listed(spark):
     assert work_of(spark, match).rows_shuffled < 50_000
 
 
+def test_a_set_is_not_moved_once_for_each_of_its_tokens(spark):
+    sets = [(0, n, [f"{n % 200}-{token}" for token in range(100)]) for n in range(400)]
+    sides = [spark.createDataFrame(side, SETS) for side in (sets[:200], sets[200:])]
+
+    def match():
+        found = best_matches(*sides, [0.4], F.lit(1), F.col("offer"))
+        assert values(found, "seeker", "offer") == [(n, n + 200) for n in range(200)]
+
+    assert work_of(spark, match).rows_shuffled < 2 * len(sets)
+
+
+def test_sets_that_are_small_on_disk_stay_off_the_driver(spark):
+    tokens = "transform(sequence(1, 300), n -> string(n)) AS tokens"
+    side = spark.range(4000).selectExpr("id DIV 4 AS scope", "id AS record", tokens)
+
+    def match():
+        found = best_matches(side, side, [0.99], F.lit(1), F.expr("abs(offer - seeker)"))
+        assert found.where("offer = seeker AND score = 1").count() == 4000
+
+    tasks = [event["Task Metrics"] for event in events_of(spark, match) if "Task Metrics" in event]
+    assert max(task["Result Size"] for task in tasks) < 50_000
+
+
 def test_successors_equal_a_comparison_of_all_pairs(table, prices, split_heavy_keys):
     draw = random.Random(0)
     days = ["2023-06-01", *(f"{load[:8]}20" for load in LOADS)]
