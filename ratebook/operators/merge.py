@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.groups import first_per_group
+from ratebook.operators.skew import HeavyKeys
 from ratebook.schemas import PRICE_ITEM, PRICE_KEY, PULL_KEY
 
 CHUNK_SIZE = 90
@@ -48,6 +49,20 @@ def snapshot_winners(items: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFram
     return first_per_group(items, [*PRICE_KEY, "snapshot_id"], winner_first(chunk_size))
 
 
+def contenders(items: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """`items`, of which a key with too many for one task keeps only its `snapshot_winners`.
+
+    The other items are not shuffled, so the merge that they go to is the only one to move them.
+    """
+    heavy = HeavyKeys(items, PRICE_KEY)
+    return heavy.reduced(items, lambda rows: snapshot_winners(rows, chunk_size))
+
+
+def latest_rows(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """The price table's fold for items that still have their place: the winner replaces the row."""
+    return first_per_group(rows, PRICE_KEY, [F.desc("is_incoming"), *winner_first(chunk_size)])
+
+
 def chunk_survivors(items: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The first item of each key in each chunk, with the number of others that it displaces."""
     return (

@@ -85,6 +85,12 @@ class HeavyKeys:
         lookup = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
         return rows.join(lookup, [*self.keys, "_salt"], how).drop("_salt")
 
+    def reduced(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of the light keys as they are, and what `reduce` leaves of the others."""
+        if not self._shares:
+            return rows
+        return rows.where(~self._is_heavy()).unionByName(reduce(rows.where(self._is_heavy())))
+
     def computed_once(self, rows: DataFrame) -> DataFrame:
         """Splitting reads its input twice, so with heavy keys costly `rows` are written first."""
         return materialize(rows) if self._shares else rows

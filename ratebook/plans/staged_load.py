@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import time_literal
 from ratebook.operators import ledger, merge
-from ratebook.operators.items import checked_items, rejected_items, valid_items
+from ratebook.operators.items import ITEM_PLACE, checked_items, rejected_items, valid_items
 from ratebook.plans.load_counts import counted
-from ratebook.schemas import PULL_KEY, TEXT, schema_of
+from ratebook.schemas import PULL_KEY, SNAPSHOT_MAP, TEXT, schema_of
 from ratebook.session import run_together
-from ratebook.sources.scratch import materialize
+from ratebook.sources.scratch import Scratch, materialize
 from ratebook.sources.store import PriceStore
 
 
@@ -38,7 +38,8 @@ def upsert_snapshot(
 
 def extend_snapshot_map(store: PriceStore, raw_items: DataFrame) -> None:
     """Add the keys that the items' snapshots saw to the snapshot map."""
-    store.snapshot_map.merge(valid_items(raw_items), store.snapshot_map.partitions_of(raw_items))
+    seen = valid_items(raw_items).select(SNAPSHOT_MAP.names).distinct()
+    store.snapshot_map.merge(seen, store.snapshot_map.partitions_of(raw_items))
 
 
 def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
@@ -48,21 +49,25 @@ def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
     """
     before = store.prices.read()
     with counted(store, "backfill", checked_items(raw_items)) as checked:
-        by_snapshot, totals, _ = run_together(
+        typed, _ = run_together(
             store.spark,
-            lambda: materialize(merge.snapshot_winners(valid_items(raw_items))),
-            lambda: materialize(merge.pull_totals(checked)),
+            lambda: Scratch(store.spark).keep(checked, compression="zstd"),
             lambda: store.rejected_items.add_missing(materialize(rejected_items(raw_items))),
         )
-    newest = merge.winners(by_snapshot).withColumnRenamed("fetched_utc", "last_seen_utc")
+    items, totals = run_together(
+        store.spark,
+        lambda: merge.contenders(typed.where("is_valid")),
+        lambda: materialize(merge.pull_totals(typed)),
+    )
+    seen = items.withColumnRenamed("fetched_utc", "last_seen_utc")
     currencies, pulls = store.prices.partitions_of(totals), store.places.partitions_of(totals)
     run_together(
         store.spark,
-        lambda: store.prices.merge(newest, currencies),
-        lambda: store.snapshot_map.merge(by_snapshot, pulls),
-        lambda: store.places.merge(by_snapshot, pulls),
+        lambda: store.prices.merge(seen, currencies, merge.latest_rows, ranked_by=ITEM_PLACE),
+        lambda: store.snapshot_map.merge(items, pulls),
+        lambda: store.places.merge(items, pulls),
     )
     store.runs.update(ledger.record_pulls, totals, F.lit(True))
     received = totals.select(*PULL_KEY, "received", "rejected")
-    effects = merge.pull_effects(before.where(currencies), by_snapshot)
+    effects = merge.pull_effects(before.where(currencies), merge.snapshot_winners(items))
     return received.join(effects, PULL_KEY, "left").fillna(0)

@@ -38,13 +38,18 @@ class KeyedTable(Table):
         self._key, self._fold, self._is_sorted = list(key), fold, is_sorted
 
     def merge(
-        self, rows: DataFrame, partitions: Column | None = None, fold: Transform | None = None
+        self,
+        rows: DataFrame,
+        partitions: Column | None = None,
+        fold: Transform | None = None,
+        ranked_by: Sequence[str] = (),
     ) -> None:
         """Fold `rows` in by one shuffle with the stored ones, which suits a large load.
 
         `partitions` is a condition on the partition columns that confines the merge: other
         partitions are neither read nor rewritten, and rows for them are ignored. A `fold` in place
-        of the table's own may add columns, which only `read_with_notes` shows.
+        of the table's own may add columns, which only `read_with_notes` shows. It also sees the
+        columns `ranked_by` of `rows`, which are not stored.
         """
         version = self.version()
         stored = self.read(version)
@@ -52,7 +57,7 @@ class KeyedTable(Table):
             rows = rows.where(partitions)
             # Initial rows lie elsewhere, so the first write has to take all of them along.
             stored = stored.where(partitions) if version.number else stored
-        self._commit(self._laid_out(rows, stored, fold), version)
+        self._commit(self._laid_out(rows, stored, fold, ranked_by), version)
 
     def merge_batch(self, rows: DataFrame) -> None:
         """The same for a small batch: only the stored rows that it may concern are shuffled.
@@ -89,27 +94,35 @@ class KeyedTable(Table):
         return rows.withColumns(fresh).drop("write")
 
     def _laid_out(
-        self, rows: DataFrame, stored: DataFrame | None = None, fold: Transform | None = None
+        self,
+        rows: DataFrame,
+        stored: DataFrame | None = None,
+        fold: Transform | None = None,
+        ranked_by: Sequence[str] = (),
     ) -> DataFrame:
-        rows = rows.selectExpr(*self.schema.names, "true AS is_incoming")
+        rows = rows.selectExpr(*self.schema.names, "true AS is_incoming", *ranked_by)
         if stored is not None:
-            rows = stored.selectExpr("*", "false AS is_incoming").union(rows)
+            stored = stored.selectExpr("*", "false AS is_incoming")
+            rows = stored.unionByName(rows, allowMissingColumns=True)
         if self._is_sorted:
             rows = rows.repartitionByRange(*self._key)
-        folded = (fold or self._fold)(rows).drop("is_incoming")
+        folded = (fold or self._fold)(rows).drop("is_incoming", *ranked_by)
         return self._in_order(folded) if self._is_sorted else self._layout(folded)
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._key) if self._is_sorted else rows
 
 
-def row_set(spark: SparkSession, path: str, schema: StructType, **options) -> KeyedTable:
-    """A table whose rows are their own key."""
+def row_set(
+    spark: SparkSession, path: str, schema: StructType, order: Sequence[str] = (), **options
+) -> KeyedTable:
+    """A table whose rows are their own key. With an `order` of all its columns, it is sorted."""
 
     def without_repeats(rows: DataFrame) -> DataFrame:
         return rows.drop("is_incoming").distinct()
 
-    return KeyedTable(spark, path, schema, schema.names, without_repeats, **options)
+    key = order or schema.names
+    return KeyedTable(spark, path, schema, key, without_repeats, is_sorted=bool(order), **options)
 
 
 def incoming_wins(key: Sequence[str]) -> Transform:

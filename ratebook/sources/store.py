@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 # The tables that SQL users see.
 _PUBLISHED = ("retail_prices", "snapshot_map", "snapshot_runs")
 
+_PULL_ORDER = [*PULL_KEY, "meter_id", "effective_start_date"]
+
 _ATTRIBUTES = {
     "retail_prices": "prices",
     "snapshot_map": "snapshot_map",
@@ -83,8 +85,9 @@ class PriceStore:
     @cached_property
     def snapshot_map(self) -> KeyedTable:
         """Which price keys each snapshot saw, in a folder per snapshot and currency."""
-        path, options = f"{self.path}/snapshot_map", self._options("snapshot_map")
-        return row_set(self.spark, path, SNAPSHOT_MAP, partition_by=PULL_KEY, **options)
+        path = f"{self.path}/snapshot_map"
+        options = {"partition_by": PULL_KEY, **self._options("snapshot_map")}
+        return row_set(self.spark, path, SNAPSHOT_MAP, _PULL_ORDER, **options)
 
     @cached_property
     def places(self) -> KeyedTable:
@@ -93,9 +96,9 @@ class PriceStore:
         Every load records this, so that a page that is streamed in late can be ranked against it.
         A stream only adds the winners of its batches; the next merge drops the beaten ones.
         """
-        path, key = f"{self.path}/winning_places", SNAPSHOT_MAP.names
+        path, options = f"{self.path}/winning_places", {"partition_by": PULL_KEY, "is_sorted": True}
         return KeyedTable(
-            self.spark, path, WINNING_PLACES, key, snapshot_winners, partition_by=PULL_KEY
+            self.spark, path, WINNING_PLACES, _PULL_ORDER, snapshot_winners, **options
         )
 
     @cached_property

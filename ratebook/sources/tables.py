@@ -144,7 +144,9 @@ class Table:
         """Write `rows` as they are, and make them part of the version after `version`."""
         number = version.number + 1
         write = own_name(f"write={number:08d}")
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by or None)
+        rows.write.parquet(
+            f"{self.path}/{write}", partitionBy=self.partition_by or None, compression="zstd"
+        )
         new = self.written_folders(write)
         replaced = set(map(partition_of, new)) if replacing else ()
         kept = [folder for folder in version.folders if partition_of(folder) not in replaced]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratebook.operators import ledger
 from ratebook.operators.bloom import BloomFilter
 from ratebook.operators.items import rejected_items, typed_items
-from ratebook.operators.merge import chunk_tallies, precedence, winners
+from ratebook.operators.merge import chunk_tallies, contenders, precedence, winners
 from ratebook.operators.pages import facts_of, items_of, newest_attempt_progress, unreadable_pages
 from ratebook.operators.pulls import checked_pages
 from ratebook.plans.load_counts import counted
@@ -43,11 +43,12 @@ class IncrementalIngest(StreamJob):
             rejected = rejected_items(items_of(unpacked).where("NOT is_valid"))
             rivals = store.places.read().where(_may_outrank(pulls))
             facts = _with_ledger_counts(facts_of(unpacked, *DOWNLOAD_FACTS.names), items)
+            placed = contenders(items)
             run_together(
                 self.spark,
                 lambda: store.prices.merge_batch(_unbeaten_winners(items, rivals, scratch)),
-                lambda: store.places.add(items),
-                lambda: store.snapshot_map.add_missing(items),
+                lambda: store.places.add(placed),
+                lambda: store.snapshot_map.add_missing(placed),
                 lambda: store.rejected_items.add_missing(rejected),
                 lambda: store.rejected_pages.add_missing(unreadable_pages(unpacked)),
                 lambda: store.streamed_pages.add(facts),

@@ -7,7 +7,7 @@ import pytest
 from ratebook.plans.maintenance import maintain, storage_report
 from ratebook.plans.staged_load import backfill, extend_snapshot_map, upsert_snapshot
 from ratebook.sources.folders import Folder
-from tests.support import at, item, listing, mapping, plan_text, price, values
+from tests.support import at, item, listing, mapping, plan_text, price, values, work_of
 
 
 def files_of(table, part: str) -> list[str]:
@@ -84,3 +84,10 @@ def test_a_stop_halfway_leaves_the_table_whole(prices, store, monkeypatch):
     with pytest.raises(SystemExit):
         maintain(store)
     assert values(store.prices.read()) == before
+
+
+def test_the_snapshot_map_is_written_with_one_shuffle(spark, table, store):
+    listed = [listing(f"m{n}", snapshot) for n in range(500) for snapshot in ("202510", "202512")]
+    rows = table("snapshot_map", *listed, listed[0])
+    assert work_of(spark, lambda: store.snapshot_map.replace(rows)).rows_shuffled <= 1001
+    assert values(store.snapshot_map.read()) == values(rows.distinct())

@@ -8,7 +8,7 @@ import pytest
 from ratebook.operators import merge
 from ratebook.operators.items import checked_items, valid_items
 from ratebook.plans.staged_load import backfill, upsert_snapshot
-from tests.support import at, item, mapping, price, values
+from tests.support import at, bytes_shuffled, item, mapping, price, values
 
 
 def load_in_order(items: list[dict], chunk_size: int) -> tuple[dict, int]:
@@ -112,3 +112,22 @@ def test_backfill_writes_everything_and_is_repeatable(table, prices, store):
     first = [values(written.read()) for written in tables]
     backfill(store, raw)
     assert [values(written.read()) for written in tables] == first
+
+
+def test_a_backfill_shuffles_the_names_of_its_items_once(spark, table, store):
+    # Made up for the test: names that do not compress, so that they outweigh everything else.
+    names = [random.Random(n).randbytes(250).hex() for n in range(1000)]
+    raw = table("feed_items", *(item(n, f"m{n}", product_name=x) for n, x in enumerate(names)))
+    assert bytes_shuffled(spark, lambda: backfill(store, raw)) < 1.6 * sum(map(len, names))
+    stored = mapping(store.prices.read(), "meter_id", "product_name")
+    assert stored == {f"m{n}": name for n, name in enumerate(names)}
+
+
+def test_a_flooded_key_is_reduced_before_the_merge(table, store, split_heavy_keys):
+    flood = [item(n, amount=str(n), snapshot=s) for s in ("202601", "202604") for n in range(200)]
+    raw = table("feed_items", *flood, item(200, "calm", "1"), item(201, "calm", "2"))
+    left = values(merge.contenders(valid_items(raw)), "meter_id", "item_pos")
+    assert left == [("calm", 200), ("calm", 201), ("m", 180), ("m", 180)]
+    backfill(store, raw)
+    assert mapping(store.prices.read(), "meter_id", "retail_price") == {"m": 180, "calm": 1}
+    assert values(store.places.read(), "item_pos") == [(180,), (180,), (200,)]
