@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import snapshot_id_at, time_literal, utc_now
 from ratebook.operators import ledger
-from ratebook.operators.items import rejected_items, typed_items
-from ratebook.operators.merge import CHUNK_SIZE, check_chunk_size, winners
+from ratebook.operators.items import ITEM_PLACE, rejected_items, typed_items
+from ratebook.operators.merge import CHUNK_SIZE, check_chunk_size, contenders, latest_rows
 from ratebook.operators.pages import items_of, unreadable_pages
 from ratebook.operators.pulls import checked_pages, pull_verdicts
 from ratebook.plans.load_counts import counted
@@ -113,7 +113,7 @@ class SnapshotLoad:
             with Scratch(self.store.spark) as scratch:
                 delivered = checked_pages(pages.where(self._is_pull_of(currencies)))
                 with counted(self.store, "snapshot", delivered) as checked:
-                    unpacked = scratch.keep(checked)
+                    unpacked = scratch.keep(checked, compression="zstd")
                 outcomes = self._check(unpacked, currencies)
                 self.open_runs([outcome.currency for outcome in outcomes[1:]])
                 self._write(unpacked, outcomes)
@@ -163,10 +163,11 @@ class SnapshotLoad:
         """Merge the sound currencies and quarantine what spoiled the failed one."""
         store, writes = self.store, []
         if sound := [outcome.currency for outcome in outcomes if not outcome.problem]:
-            items = typed_items(items_of(unpacked))
-            seen = time_literal(self.clock())
-            rows = winners(items, self.chunk_size).withColumn("last_seen_utc", seen)
-            writes.append(partial(store.prices.merge, rows, F.col("currency_code").isin(sound)))
+            is_sound = F.col("currency_code").isin(sound)
+            items = contenders(typed_items(items_of(unpacked.where(is_sound))), self.chunk_size)
+            rows = items.withColumn("last_seen_utc", time_literal(self.clock()))
+            fold = partial(latest_rows, chunk_size=self.chunk_size)
+            writes.append(partial(store.prices.merge, rows, is_sound, fold, ranked_by=ITEM_PLACE))
             writes.append(partial(store.snapshot_map.merge, items, self._is_pull_of(sound)))
             writes.append(partial(store.places.merge, items, self._is_pull_of(sound)))
         if outcomes[-1].problem:

@@ -1,5 +1,8 @@
 """The snapshot load, its failures and its recovery. Broken pages are made up for these tests."""
 
+import json
+import random
+
 import pytest
 
 from ratebook.cli import main
@@ -7,7 +10,7 @@ from ratebook.plans.snapshot_load import load_snapshot
 from ratebook.queries import loads
 from ratebook.sources.landing import land_pages
 from ratebook.sources.store import PriceStore
-from tests.support import at, body, mapping, page, price, run, values, write_tables
+from tests.support import at, body, bytes_shuffled, mapping, page, price, run, values, write_tables
 
 NOW = at("2027-01-01T01:30")
 
@@ -146,3 +149,16 @@ def test_the_command_line_loads_and_then_queries_the_store(spark, table, store,
     assert mapping(spark.read.parquet(saved), "meter_id", "retail_price") == {"a": 3, "b": None}
     assert main(["list"]) == 0
     assert "top_services" in capsys.readouterr().out
+
+
+def test_a_load_shuffles_the_names_of_its_items_once(spark, table, store):
+    # Made up for the test: names that do not compress, so that they outweigh everything else.
+    names = {f"m{n}": random.Random(n).randbytes(250).hex() for n in range(1000)}
+    items = [
+        {"meterId": meter, "effectiveStartDate": "2025-01-01", "productName": name}
+        for meter, name in names.items()
+    ]
+    pages = table("feed_pages", page(1, json.dumps({"Items": items}), start=True))
+    moved = bytes_shuffled(spark, lambda: load_snapshot(store, pages, ["USD"], clock=lambda: NOW))
+    assert moved < 1.6 * sum(map(len, names.values()))
+    assert mapping(store.prices.read(), "meter_id", "product_name") == names
