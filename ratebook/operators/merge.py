@@ -155,12 +155,16 @@ def with_overwritten(by_snapshot: DataFrame, *columns: str) -> DataFrame:
     return by_snapshot.withColumn("overwritten", F.lag(F.struct(*columns)).over(in_turn))
 
 
-def pull_effects(stored: DataFrame, by_snapshot: DataFrame) -> DataFrame:
-    """Per pull, the keys that it inserts, updates and reprices when snapshots load in order."""
+def pull_effects(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """Per pull, the keys that it inserts, updates and reprices when snapshots load in order.
+
+    The rows of a key meet in one shuffle, so `items` should be `contenders` or winners.
+    """
     held = stored.select(*PRICE_KEY, "retail_price")
-    sent = by_snapshot.select(*PRICE_KEY, "retail_price", "snapshot_id")
+    sent = items.select(*PRICE_KEY, "retail_price", "snapshot_id", "page_id", "item_pos")
+    both = sent.unionByName(held, allowMissingColumns=True).repartition(*PRICE_KEY)
     return (
-        with_overwritten(sent.unionByName(held, allowMissingColumns=True), "retail_price")
+        with_overwritten(snapshot_winners(both), "retail_price")
         .where("snapshot_id IS NOT NULL")
         .groupBy(PULL_KEY)
         .agg(

@@ -69,5 +69,5 @@ def backfill(store: PriceStore, raw_items: DataFrame) -> DataFrame:
     )
     store.runs.update(ledger.record_pulls, totals, F.lit(True))
     received = totals.select(*PULL_KEY, "received", "rejected")
-    effects = merge.pull_effects(before.where(currencies), merge.snapshot_winners(items))
+    effects = merge.pull_effects(before.where(currencies), items)
     return received.join(effects, PULL_KEY, "left").fillna(0)

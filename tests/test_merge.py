@@ -8,7 +8,7 @@ import pytest
 from ratebook.operators import merge
 from ratebook.operators.items import checked_items, valid_items
 from ratebook.plans.staged_load import backfill, upsert_snapshot
-from tests.support import at, bytes_shuffled, item, mapping, price, values
+from tests.support import at, bytes_shuffled, item, mapping, price, values, work_of
 
 
 def load_in_order(items: list[dict], chunk_size: int) -> tuple[dict, int]:
@@ -131,3 +131,14 @@ def test_a_flooded_key_is_reduced_before_the_merge(table, store, split_heavy_key
     backfill(store, raw)
     assert mapping(store.prices.read(), "meter_id", "retail_price") == {"m": 180, "calm": 1}
     assert values(store.places.read(), "item_pos") == [(180,), (180,), (200,)]
+
+
+def test_the_report_of_a_backfill_moves_each_key_once(spark, table, prices, store):
+    store.prices.replace(prices(*(price(f"m{n}", "2026-01-01") for n in range(100))))
+    raw = table("feed_items", *(item(n, f"m{n}", str(n % 2)) for n in range(500)))
+    effects = merge.pull_effects(store.prices.read(), valid_items(raw.union(raw)))
+
+    def report():
+        assert values(effects, "inserted", "updated", "repriced") == [(400, 100, 50)]
+
+    assert work_of(spark, report).rows_shuffled < 1200
