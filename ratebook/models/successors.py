@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.names import folded
 from ratebook.operators.ledger import load_times
 from ratebook.operators.similarity import best_matches
-from ratebook.operators.skew import OrderedGroups, last_known
+from ratebook.operators.skew import OrderedGroups, last_known, next_known
 from ratebook.operators.snapshots import loads_after
 from ratebook.schemas import SERIES_KEY
 from ratebook.sources.scratch import materialize
@@ -57,26 +57,38 @@ _MAX_GAP = round(math.log(MAX_PRICE_FACTOR) * _STEPS_PER_LOG) + 1
 
 def meter_successors(prices: DataFrame, runs: DataFrame) -> DataFrame:
     """Every retired series with its successor and the `matched_by` rule, or nulls without one."""
-    lives = materialize(_lives(prices, runs))
-    retired = lives.where("loads_missed > 0")
-    seekers = _in_blocks(retired.selectExpr(*SERIES_KEY, "last.*", "loads_missed AS handover"))
-    offers, is_reworded = _offers(lives.where("is_new")), F.col("rule") == _REWORDED
-    nearest = materialize(_nearest_candidates(seekers.where(~is_reworded), offers))
-    matched = nearest.where(F.col("rule") < _REWORDED)
-    unmatched = seekers.where(is_reworded).join(matched, SERIES_KEY, "left_anti")
+    # A series is in many blocks, so only its number goes there. Numbers rise with the meter ids.
+    lives = _lives(prices, runs).orderBy(SERIES_KEY)
+    lives = materialize(lives.withColumn("series", F.monotonically_increasing_id()))
+    retired, newcomers = lives.where("loads_missed > 0"), lives.where("is_new")
+    named = retired.where("meter_id IS NOT NULL").withColumnRenamed("loads_missed", "handover")
+    seekers = _in_blocks(named.select("series", "currency_code", "last.*", "handover"))
+    offers, is_reworded = _offers(newcomers), F.col("rule") == _REWORDED
+    nearest = _nearest_candidates(seekers.where(~is_reworded), offers.where(~is_reworded))
+    nearest = materialize(nearest)
+    matched = nearest.where(F.col("rule") < _REWORDED).hint("shuffle_hash")
+    unmatched = seekers.where(is_reworded).join(matched, "series", "left_anti")
+    successors = newcomers.selectExpr(
+        "series AS candidate",
+        "meter_id AS successor_meter_id",
+        "first.effective_start_date AS successor_start_date",
+        "first.retail_price AS successor_price",
+    )
     best = (
         nearest.unionByName(_reworded_candidates(unmatched, offers.where(is_reworded)))
-        .groupBy(SERIES_KEY)
+        .groupBy("series")
         .agg(F.expr("min(struct(rule, gap, candidate)) AS best"))
+        .select("series", "best.rule", "best.candidate")
+        .join(successors.hint("merge"), "candidate")
     )
-    return retired.join(best, SERIES_KEY, "left").select(
+    return retired.join(best.hint("merge"), "series", "left").select(
         *SERIES_KEY,
         "last_seen_utc",
         F.col("last.retail_price").alias("last_price"),
-        F.col("best.candidate.meter_id").alias("successor_meter_id"),
-        F.col("best.candidate.effective_start_date").alias("successor_start_date"),
-        F.col("best.candidate.retail_price").alias("successor_price"),
-        F.get(F.lit(list(_NAME_RULES)), "best.rule").alias("matched_by"),
+        "successor_meter_id",
+        "successor_start_date",
+        "successor_price",
+        F.get(F.lit(list(_NAME_RULES)), "rule").alias("matched_by"),
     )
 
 
@@ -109,31 +121,32 @@ def _offers(newcomers: DataFrame) -> DataFrame:
     A handover is named after the last load that saw the retired series.
     """
     handovers = F.expr("explode(sequence(loads_since_start - 1, loads_since_start + 1))")
-    candidate = F.struct("meter_id", "effective_start_date", "retail_price", "place")
     return (
         _in_blocks(newcomers.select("*", "first.*"))
-        .withColumns({"handover": handovers, "candidate": candidate})
+        .withColumns({"handover": handovers, "candidate": F.col("series")})
         .where("handover > loads_missed")
     )
 
 
 def _nearest_candidates(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per retired series and rule, the nearest `candidate` from below and from above."""
+    """Per retired series and rule, the nearer `candidate` of those next below and next above."""
     candidates = offers.groupBy(*_BLOCK, "place").agg(F.min("candidate").alias("candidate"))
-    entries = seekers.select(*_BLOCK, "place", *SERIES_KEY)
-    both_ways = (
-        materialize(entries.unionByName(candidates, allowMissingColumns=True))
-        .withColumn("direction", F.expr("explode(array(1, -1))"))
-        .withColumn("position", F.expr("direction * place"))
+    entries = seekers.select(*_BLOCK, "place", "series")
+    entries = materialize(entries.unionByName(candidates, allowMissingColumns=True))
+    entries = entries.selectExpr("*", "if(series IS NULL, struct(place, candidate), NULL) AS offer")
+    # Candidates have no `series` here, so they sort before retired meters of the same price.
+    blocks = OrderedGroups(entries, _BLOCK, ["place", "series"], F.col("place"), "series")
+    below, above = (
+        f"""if(abs(place - {side}.place) <= {_MAX_GAP},
+               struct(abs(place - {side}.place) AS gap, {side}.candidate AS candidate), NULL)"""
+        for side in ("below", "above")
     )
-    # Candidates have no `meter_id` here, so they sort before retired meters of the same price.
-    order = ["position", "meter_id"]
-    blocks = OrderedGroups(both_ways, [*_BLOCK, "direction"], order, F.col("position"), "meter_id")
     return (
-        blocks.with_columns(both_ways, candidate=last_known("candidate"))
-        .where("meter_id IS NOT NULL")
-        .selectExpr(*SERIES_KEY, "rule", "abs(place - candidate.place) AS gap", "candidate")
-        .where(F.col("gap") <= _MAX_GAP)
+        blocks.with_columns(entries, below=last_known("offer"), above=next_known("offer"))
+        .where("series IS NOT NULL")
+        .selectExpr("series", "rule", f"least({below}, {above}) AS nearest")
+        .where("nearest IS NOT NULL")
+        .select("series", "rule", "nearest.*")
     )
 
 
@@ -145,15 +158,12 @@ def _reworded_candidates(seekers: DataFrame, offers: DataFrame) -> DataFrame:
     scope = F.expr(f"xxhash64(handover, currency_code, {shared}, {numbers})")
     stems = F.expr(f"array_distinct(transform({words}, word -> left(word, {_STEM_LETTERS})))")
     sides = (
-        rows.select(scope, stems, record).toDF("scope", "tokens", "record")
-        for rows, record in ((seekers, F.struct(*SERIES_KEY, "place")), (offers, "candidate"))
+        rows.select(scope, stems, F.struct(number, "place")).toDF("scope", "tokens", "record")
+        for rows, number in ((seekers, "series"), (offers, "candidate"))
     )
     gap = F.expr("abs(seeker.place - offer.place)")
     return best_matches(*sides, [MIN_SHARED_STEMS], F.when(gap <= _MAX_GAP, 1), gap).select(
-        *(f"seeker.{name}" for name in SERIES_KEY),
-        F.lit(_REWORDED).alias("rule"),
-        gap.alias("gap"),
-        F.col("offer").alias("candidate"),
+        "seeker.series", F.lit(_REWORDED).alias("rule"), gap.alias("gap"), "offer.candidate"
     )
 
 

@@ -258,6 +258,15 @@ def last_known(column: str) -> GroupFunction:
     )
 
 
+def next_known(column: str) -> GroupFunction:
+    """The first non-null value of `column` after this row."""
+    return GroupFunction(
+        within=lambda rows: F.expr(f"lead({column}) IGNORE NULLS").over(rows),
+        summary=lambda order: F.min_by(column, F.when(F.isnotnull(column), order)),
+        across=lambda summary, slices: F.expr(f"lead({summary}) IGNORE NULLS").over(slices),
+    )
+
+
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 

@@ -15,7 +15,7 @@ from ratebook.models.successors import meter_successors
 from ratebook.operators.similarity import best_matches
 from ratebook.queries import estimates
 from ratebook.sources.inputs import read_prices
-from tests.support import at, duck, events_of, mapping, price, run, values, work_of
+from tests.support import at, bytes_shuffled, duck, events_of, mapping, price, run, values, work_of
 
 CUTOFF = at("2025-01-01")
 LOADS = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in (1, 4, 7, 10)]
@@ -330,3 +330,26 @@ def test_successors_equal_a_comparison_of_all_pairs(table, prices, split_heavy_k
         for meter, _, ended, amount, names in meters
         if ended < len(LOADS)
     )
+
+
+def test_meter_ids_are_not_moved_once_for_each_rule(spark, table, prices):
+    # Made up for the test: ids that do not compress, so that they outweigh everything else.
+    ids = [random.Random(n).randbytes(2000).hex() for n in range(400)]
+    old, new = ids[:200], ids[200:]
+    rows = prices(
+        *(
+            price(meter, start, seen=seen, product_name=f"p{n}", sku_name=f"s{n}")
+            for meters, start, seen in (
+                (old, "2023-06-01", "2024-07-20"),
+                (new, "2024-07-20", "2025-10-20"),
+            )
+            for n, meter in enumerate(meters)
+        )
+    )
+    runs = table("snapshot_runs", *(run(day, started=day) for day in LOADS))
+
+    def match():
+        found = mapping(meter_successors(rows, runs), "meter_id", "successor_meter_id")
+        assert found == dict(zip(old, new))
+
+    assert bytes_shuffled(spark, match) < 4 * sum(map(len, ids))
