@@ -147,7 +147,7 @@ def _sizes(sets: pa.RecordBatch) -> np.ndarray:
 
 def _best_pairs(pairs: DataFrame, level: float, weight: Column, tie_break: Column) -> DataFrame:
     """Pairs are scored and reduced to the best per seeker in the task that forms them."""
-    best = F.min(F.struct(-F.col("score"), tie_break, "offer", "score", "seeker"))
+    best = F.min(F.struct(-F.col("score"), tie_break.alias("tie"), "offer", "score", "seeker"))
     return (
         pairs.withColumn("score", F.round(F.col("similarity") * weight, _SCORE_DIGITS))
         .where(F.col("score") >= level)
