@@ -167,7 +167,7 @@ class SnapshotLoad:
             items = contenders(typed_items(items_of(unpacked.where(is_sound))), self.chunk_size)
             rows = items.withColumn("last_seen_utc", time_literal(self.clock()))
             fold = partial(latest_rows, chunk_size=self.chunk_size)
-            writes.append(partial(store.prices.merge, rows, is_sound, fold, ranked_by=ITEM_PLACE))
+            writes.append(partial(store.prices.merge, rows, is_sound, fold, ITEM_PLACE))
             writes.append(partial(store.snapshot_map.merge, items, self._is_pull_of(sound)))
             writes.append(partial(store.places.merge, items, self._is_pull_of(sound)))
         if outcomes[-1].problem:
